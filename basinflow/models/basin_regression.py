@@ -22,10 +22,14 @@ def fit_basin_regressions(
     The intercept is not penalised, and `nse` is the Nash-Sutcliffe efficiency on the same samples. Spark
     reduces each basin to its covariance matrix; only those small systems are solved in NumPy.
     """
+
+    @F.arrow_udf("array<double>")
+    def solve(scatter: pa.Array) -> pa.Array:
+        return _solve(scatter, max_lag + 1, penalty)
+
     lags = range(max_lag + 1)
     terms = [*(f"rain[{lag}]" for lag in lags), "q_obs"]
     covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a, b in product(terms, repeat=2))
-    solve = F.arrow_udf(lambda scatter: _solve(scatter, len(lags), penalty), "array<double>", F.ArrowUDFType.SCALAR)
     explained = " + ".join(f"fit[{lag}] * means[{lag}]" for lag in lags)
     return (
         with_earlier_rain(discharge, weather, max_lag)

@@ -35,7 +35,8 @@ def cluster_basins(
         *(F.avg(name).alias(name) for name in traits),
     )
     distance = "sqrt(aggregate(zip_with(point, centre, (p, c) -> pow(p - c, 2)), 0D, (a, b) -> a + b))"
-    placed = members.join(F.broadcast(centres.select("cluster", "centre")), "cluster")
+    centre_of = centres.selectExpr("map_from_entries(collect_list(struct(cluster, centre)))").scalar()
+    placed = members.withColumn("centre", F.element_at(centre_of, F.col("cluster")))
     return placed.selectExpr(*BASIN, "cluster", f"{distance} AS distance"), centres
 
 

@@ -88,19 +88,28 @@ def reduce_local_days(samples: DataFrame, attributes: DataFrame, rules: Sequence
     return _reduce(local, rules, (*BASIN, "local_date", "utc_offset_min"))
 
 
-def align_days(tables: Sequence[DataFrame]) -> DataFrame:
-    """The full outer join of tables keyed by basin and date, with `n_tables` counting those that have a day.
+def gather_days(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per basin and date of any table, with each table's values as a struct under its name.
 
-    A chain of outer joins would shuffle again at every link. Stacking the tables and grouping them reuses the
-    partitioning that their own reductions left behind.
+    This is a full outer join, but a chain of those would shuffle again at every link. Stacking the tables and
+    grouping them reuses the partitioning that their own reductions left behind.
     """
-    stacked = union_all(tables)
-    values = [quoted(name) for name in stacked.columns if name not in BASIN_DAY]
-    if len(values) != sum(len(table.columns) - len(BASIN_DAY) for table in tables):
-        raise ValueError("Tables to be aligned must not share a value column")
-    return stacked.groupBy(*BASIN_DAY).agg(
-        F.expr("int(count(*)) AS n_tables"), *(F.expr(f"max({name}) AS {name}") for name in values)
+    packed = (
+        rows.selectExpr(*BASIN_DAY, f"struct(* EXCEPT ({', '.join(BASIN_DAY)})) AS {quoted(name)}")
+        for name, rows in tables.items()
     )
+    found = (F.expr(f"any_value({name}, true) AS {name}") for name in map(quoted, tables))
+    return union_all(packed).groupBy("date", *BASIN).agg(*found)
+
+
+def align_days(tables: Sequence[DataFrame]) -> DataFrame:
+    """The full outer join of tables keyed by basin and date, with `n_tables` counting those that have a day."""
+    values = [name for rows in tables for name in rows.columns if name not in BASIN_DAY]
+    if len(set(values)) < len(values):
+        raise ValueError("Tables to be aligned must not share a value column")
+    named = {f"table_{place}": rows for place, rows in enumerate(tables)}
+    n_tables = " + ".join(f"int({name} IS NOT NULL)" for name in named)
+    return gather_days(named).selectExpr(*BASIN_DAY, f"{n_tables} AS n_tables", *(f"{name}.*" for name in named))
 
 
 def align_sources(

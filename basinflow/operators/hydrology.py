@@ -105,7 +105,7 @@ def separate_baseflow(discharge: DataFrame) -> DataFrame:
 
     Each unbroken run of days is filtered on its own.
     """
-    baseflow = F.arrow_udf(_filter_runs, "array<double>", F.ArrowUDFType.SCALAR)
+    baseflow = F.arrow_udf(_filter_runs, "array<double>")
     return (
         with_day_number(discharge)
         .withColumn("run", F.col("day_number") - F.row_number().over(by_day()))
@@ -117,7 +117,7 @@ def separate_baseflow(discharge: DataFrame) -> DataFrame:
     )
 
 
-def _filter_runs(runs: pa.ListArray) -> pa.ListArray:
+def _filter_runs(runs: pa.Array) -> pa.Array:
     """Filter a batch of runs at once, laid end to end."""
     flow = runs.flatten().to_numpy()
     run = runs.value_parent_indices().to_numpy()

@@ -81,7 +81,11 @@ def check_areas(outlines: DataFrame, attributes: DataFrame) -> DataFrame:
 
 def simplify_outlines(outlines: DataFrame, *keep: str, tolerance: float = 0.01) -> DataFrame:
     """The vertices of each ring that the Douglas-Peucker rule keeps, with their original positions."""
-    kept = F.arrow_udf(lambda rings: _kept_positions(rings, tolerance), "array<int>", F.ArrowUDFType.SCALAR)
+
+    @F.arrow_udf("array<int>")
+    def kept(rings: pa.Array) -> pa.Array:
+        return _kept_positions(rings, tolerance)
+
     return (
         outline_rings(non_empty(outlines), *keep)
         .withColumn("vertex_no", F.explode(kept("ring")))

@@ -9,21 +9,16 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.dates import DAY_US, micros_between
 from basinflow.operators.cadence import infer_cadence
-from basinflow.operators.joins import lookup_join
+from basinflow.operators.joins import lookup_join, union_all
 from basinflow.operators.selection import stack_sources
 from basinflow.settings import BASIN, DEFAULTS, SERIES, Settings, Source
 from basinflow.storage import materialize
 
-# What validation needs to know of each day of a series. Discharge is a series too, under the name TARGET.
-DAY_FACTS = {
-    "n_rows": "count(ts)",
-    "first_ts": "min(ts)",
-    "last_ts": "max(ts)",
-    "min_hru": "min(hru)",
-    "max_hru": "max(hru)",
-}
-TARGET = "observations"
-WHOLE_BASIN = "all"
+# The aggregate that validation needs of each day of a series.
+DAY_FACTS = (
+    "struct(count(ts) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts, "
+    "min(hru) AS min_hru, max(hru) AS max_hru)"
+)
 
 
 def has_enough_sources(n_sources: Column, settings: Settings = DEFAULTS) -> Column:
@@ -31,78 +26,84 @@ def has_enough_sources(n_sources: Column, settings: Settings = DEFAULTS) -> Colu
     return n_sources.isin(1, len(settings.sources))
 
 
-def _profile_from_days(days: DataFrame) -> DataFrame:
+def validate_basins(
+    days: DataFrame, basins: DataFrame, forcing: Mapping[Source, DataFrame], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One row per basin, with its `failures` (source and reason) and its `daily_sources`.
+
+    Args:
+        days: The `DAY_FACTS` of every basin, source and day.
+        basins: Further basins to judge, in any number of rows. One that has discharge has `observed` true.
+        forcing: The samples, which are read again only for the rare series whose cadence the facts leave open.
+    """
+    series = _profile(days)
+    verdicts = materialize(_judge(series, basins, settings), "verdicts")
+    undecided = verdicts.selectExpr(*BASIN, "explode(undecided_sources) AS source")
+    if not undecided.isEmpty():
+        stamps = stack_sources(forcing, "ts").where("ts IS NOT NULL")
+        cadence = infer_cadence(lookup_join(stamps, undecided, SERIES, "left_semi", spread_by="ts"))
+        series = series.join(cadence.selectExpr(*SERIES, "is_daily AS exact"), list(SERIES), "left")
+        series = series.withColumn("is_daily", F.coalesce("is_daily", "exact"))
+        verdicts = materialize(_judge(series, basins, settings), "verdicts")
+    return verdicts.drop("undecided_sources")
+
+
+def _profile(days: DataFrame) -> DataFrame:
     """Summarise each series. `is_daily` is null where the days' first and last stamps cannot tell.
 
-    A step of 24 hours always leads from one day's last stamp to the next day's first, so all such steps are
-    seen here. The unseen steps within days matter only if there are enough of them to outnumber those.
+    A step of 24 hours always leads from one day's last stamp to the next day's first, so all of them are seen
+    here. Steps hidden inside a day matter only if they could lift another length to as many.
     """
     previous = F.lag("last_ts").over(Window.partitionBy(*SERIES).orderBy("first_ts"))
-    return (
-        days.withColumn("step", micros_between(previous, "first_ts"))
-        .groupBy(*SERIES)
+    has_one_step = "n_rows = 2 AND first_ts < last_ts"
+    lengths = (
+        days.withColumns({"into": micros_between(previous, "first_ts"), "across": micros_between("first_ts", "last_ts")})
+        .selectExpr("*", f"explode(if({has_one_step}, array(into, across), array(into))) AS step")
+        .groupBy(*SERIES, "step")
         .agg(
-            F.expr("sum(n_rows) = 0 AS no_samples"),
-            F.expr("min(min_hru) < max(max_hru) AS several_hru"),
-            F.expr("min(first_ts) = max(last_ts) AS one_sample"),
-            F.expr("max(n_rows) > 1 AS shares_dates"),
-            F.mode("step", deterministic=True).alias("commonest_step"),
-            F.expr(f"count_if(step = {DAY_US}) - count_if(step <> {DAY_US}) AS daily_lead"),
-            F.expr("sum(if(first_ts < last_ts, n_rows - 1, 0)) AS max_unseen_steps"),
-        )
-        .selectExpr(
-            *SERIES,
-            "no_samples",
-            "several_hru",
-            "one_sample",
-            "shares_dates",
-            f"""CASE WHEN NOT commonest_step <=> {DAY_US} THEN false
-                     WHEN max_unseen_steps = 0 OR max_unseen_steps < daily_lead THEN true
-                END AS is_daily""",
+            F.expr("count(step) AS n"),
+            F.expr("sum(if(n_rows > 2 AND first_ts < last_ts, n_rows - 1, 0)) AS n_hidden"),
+            F.expr("max(n_rows) AS n_rows"),
+            F.expr("min(min_hru) AS min_hru"),
+            F.expr("max(max_hru) AS max_hru"),
         )
     )
+    # Ties go to the shorter step, so against a longer one it is enough to draw.
+    rival = f"max(CASE WHEN step < {DAY_US} THEN n WHEN step > {DAY_US} THEN n - 1 ELSE 0 END)"
+    lead = f"max(if(step = {DAY_US}, n, 0)) - {rival}"
+    return lengths.groupBy(*SERIES).agg(
+        F.expr("max(n_rows) AS most_rows_on_a_day"),
+        F.expr("min(min_hru) < max(max_hru) AS several_hru"),
+        F.expr("sum(n + n_hidden) = 0 AS no_step"),
+        F.expr(f"CASE WHEN {lead} <= 0 THEN false WHEN {lead} > sum(n_hidden) THEN true END AS is_daily"),
+    )
 
 
-def profile_series(days: DataFrame, forcing: Mapping[Source, DataFrame]) -> DataFrame:
-    """One row per basin and source, with `is_daily` and its first `fault`, if any.
-
-    `days` holds the `DAY_FACTS` of every series. The samples in `forcing` are read again only for the rare
-    series whose cadence those facts leave open.
-    """
-    series = materialize(_profile_from_days(days), "series")
-    undecided = series.where("is_daily IS NULL AND NOT several_hru").select(*SERIES)
-    if not undecided.isEmpty():
-        stamps = stack_sources(forcing, "ts").where("ts IS NOT NULL")
-        stamps = lookup_join(stamps, undecided, SERIES, "left_semi", spread_by="ts")
-        exact = materialize(infer_cadence(stamps).selectExpr(*SERIES, "is_daily AS exact"), "cadence")
-        series = series.join(exact, list(SERIES), "left")
-        series = series.withColumn("is_daily", F.coalesce("is_daily", "exact"))
-    return series.selectExpr(
+def _judge(series: DataFrame, basins: DataFrame, settings: Settings) -> DataFrame:
+    faults = series.selectExpr(
         *SERIES,
         "is_daily",
-        """CASE WHEN no_samples THEN 'only_tmp'
+        """CASE WHEN most_rows_on_a_day = 0 THEN 'only_tmp'
                 WHEN several_hru THEN 'several_hru'
-                WHEN one_sample THEN 'one_sample'
-                WHEN is_daily AND shares_dates THEN 'repeated_day'
-           END AS fault""",
+                WHEN no_step THEN 'one_sample'
+                WHEN is_daily AND most_rows_on_a_day > 1 THEN 'repeated_day'
+           END AS reason""",
     )
 
+    def unless(passed: Column, reason: str) -> Column:
+        return F.when(~passed, F.expr(f"struct('all' AS source, '{reason}' AS reason)"))
 
-def judge_basins(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per basin, with its `failures` (source and reason) and its `daily_sources`.
-
-    A row of `series` without a source stands for a basin that was expected, whether or not it has data.
-    """
-
-    def failure(condition: Column, reason: str) -> Column:
-        return F.when(condition, F.expr(f"struct('{WHOLE_BASIN}' AS source, '{reason}' AS reason)"))
-
-    of_whole_basin = F.array(
-        failure(~has_enough_sources(F.expr(f"count_if(source <> '{TARGET}')"), settings), "source_count"),
-        failure(F.expr(f"count_if(source = '{TARGET}') = 0"), "no_observations"),
+    of_basin = F.array(
+        unless(has_enough_sources(F.count("source"), settings), "source_count"),
+        unless(F.expr("count_if(observed) > 0"), "no_observations"),
     )
-    of_sources = F.expr("collect_list(struct(source, fault AS reason)) FILTER (WHERE fault IS NOT NULL)")
-    return series.groupBy(*BASIN).agg(
-        F.concat(F.array_compact(of_whole_basin), of_sources).alias("failures"),
-        F.expr("collect_list(source) FILTER (WHERE is_daily) AS daily_sources"),
+    of_sources = F.expr("collect_list(struct(source, reason)) FILTER (WHERE reason IS NOT NULL)")
+    return (
+        union_all([faults, basins])
+        .groupBy(*BASIN)
+        .agg(
+            F.concat(F.array_compact(of_basin), of_sources).alias("failures"),
+            F.expr("collect_list(source) FILTER (WHERE is_daily) AS daily_sources"),
+            F.expr("collect_list(source) FILTER (WHERE is_daily IS NULL AND reason IS NULL) AS undecided_sources"),
+        )
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from basinflow.operators.catalog import basin_files, source_files
 from basinflow.operators.joins import union_all
-from basinflow.operators.validation import TARGET
 from basinflow.settings import BASIN, DEFAULTS, DISCHARGE_FLAGS, Settings, Source
 from basinflow.sources import netcdf
 from basinflow.sources.files import unpack_files
@@ -74,7 +73,7 @@ def decode_basins(listing: DataFrame, root: str, settings: Settings = DEFAULTS)
     entries = netcdf.discharge_entries(blocks.where("is_discharge"), _target_types(settings.targets), *BASIN)
     failures = basin_files(netcdf.unreadable_files(blocks), settings).selectExpr(
         *BASIN,
-        f"explode(if(is_discharge, array('{TARGET}'), sources)) AS source",
+        "explode(if(is_discharge, array('observations'), sources)) AS source",
         "concat(file_name, ': ', reason) AS reason",
     )
     return BasinData(

@@ -13,14 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.functions.columns import nan_to_null, quoted
+from basinflow.functions.columns import nan_to_null, quoted, text_literal
 from basinflow.functions.dates import floor_to_day, is_midnight
 from basinflow.functions.ids import is_unfinished
-from basinflow.operators.daily import aggregates, align_days, zero_empty_sums
+from basinflow.operators.daily import aggregates, gather_days
 from basinflow.operators.joins import union_all
+from basinflow.operators.observations import first_values
 from basinflow.operators.selection import exclude_unusable, in_countries
-from basinflow.operators.validation import DAY_FACTS, TARGET, judge_basins, profile_series
-from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS, Rule, Settings, Source
+from basinflow.operators.validation import DAY_FACTS, validate_basins
+from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS, SERIES, Rule, Settings, Source
 from basinflow.sources.tables import read_forcing, read_table
 from basinflow.storage import materialize
 
@@ -63,20 +64,17 @@ def build_training_data(
         source: [rule for rule in settings.rules(source) if rule.variable in forcing[source].columns]
         for source in settings.sources
     }
-    days = align_days(
-        [
-            *(_source_days(forcing[source], source, rules[source]) for source in settings.sources),
-            _target_days(observations, settings),
-        ]
-    )
+    tables = {source.suffix: _source_days(forcing[source], own) for source, own in rules.items()}
+    days = gather_days({**tables, "target": _target_days(observations, settings)})
     days = materialize(in_countries(days, settings.countries), "aligned-days")
 
-    series = profile_series(_day_facts(days, settings), forcing)
+    observed = days.where("target.n_entries > 0").selectExpr(*BASIN, "true AS observed").distinct()
+    expected = observed if basins is None else union_all([observed, basins.select(*BASIN)])
+    verdicts = validate_basins(_day_facts(days, settings), expected, forcing, settings)
     if basins is not None:
-        series = union_all([series.join(basins, list(BASIN), "left_semi"), basins.select(*BASIN)])
+        verdicts = verdicts.join(basins, list(BASIN), "left_semi")
     if register is not None:
-        series = exclude_unusable(series, register)
-    verdicts = judge_basins(series, settings)
+        verdicts = exclude_unusable(verdicts, register)
     rejected = verdicts.select(*BASIN, F.inline("failures"))
     stop_if_strict(rejected, settings)
 
@@ -99,55 +97,50 @@ def stop_if_strict(rejected: DataFrame, settings: Settings) -> None:
         raise RejectedBasinError(f"{first.country}_{first.station_id}, source {first.source}: {first.reason}")
 
 
-def _fact(fact: str, source: Source) -> str:
-    return quoted(f"_{fact}_{source.suffix}")
-
-
-def _source_days(samples: DataFrame, source: Source, rules: Sequence[Rule]) -> DataFrame:
+def _source_days(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Daily values and facts. Unfinished files only show that the source exists, in a row without a date."""
     finished = ~is_unfinished()
     return (
         nan_to_null(samples)
         .withColumns({name: F.when(finished, F.col(name)) for name in ("ts", "hru")})
         .groupBy(*BASIN, floor_to_day().alias("date"))
-        .agg(
-            *(F.expr(f"{value} AS {_fact(fact, source)}") for fact, value in DAY_FACTS.items()),
-            *aggregates(rules),
-        )
+        .agg(F.expr(f"{DAY_FACTS} AS _facts"), *aggregates(rules))
     )
 
 
 def _target_days(observations: DataFrame, settings: Settings) -> DataFrame:
     """Each day's first entry. Entries that match no day only show that the basin has observations."""
     date = floor_to_day() if settings.floor_targets else F.when(is_midnight(), floor_to_day())
-    targets = (F.expr(f"min_by({name}, seq) AS {name}") for name in map(quoted, settings.targets))
-    return (
-        nan_to_null(observations)
-        .groupBy(*BASIN, date.alias("date"))
-        .agg(F.expr("count(*) AS _n_entries"), *targets)
-    )
+    days = nan_to_null(observations).groupBy(*BASIN, date.alias("date"))
+    return days.agg(F.expr("count(*) AS n_entries"), *first_values(settings.targets)).drop("seq")
 
 
 def _day_facts(days: DataFrame, settings: Settings) -> DataFrame:
-    """Turn the fact columns of the aligned days into a row per source and day."""
-    rows = [[f"'{source.name}'", *(_fact(fact, source) for fact in DAY_FACTS)] for source in settings.sources]
-    rows.append([f"'{TARGET}'", *("_n_entries" if fact == "n_rows" else "NULL" for fact in DAY_FACTS)])
-    cells = ", ".join(cell for row in rows for cell in row)
-    stacked = days.selectExpr(*BASIN, f"stack({len(rows)}, {cells}) AS (source, {', '.join(DAY_FACTS)})")
-    return stacked.where("n_rows IS NOT NULL")
+    cells = ", ".join(f"{text_literal(source.name)}, {quoted(source.suffix)}._facts" for source in settings.sources)
+    stacked = days.selectExpr(*BASIN, f"stack({len(settings.sources)}, {cells}) AS (source, facts)")
+    return stacked.where("facts IS NOT NULL").selectExpr(*SERIES, "facts.*")
 
 
 def _training_rows(
     days: DataFrame, accepted: DataFrame, rules: Mapping[Source, Sequence[Rule]], settings: Settings
 ) -> DataFrame:
-    totals = {}
-    for source, own in rules.items():
-        was_summed = F.expr(f"{_fact('n_rows', source)} > 0") & ~F.array_contains("daily_sources", source.name)
-        totals |= zero_empty_sums(own, was_summed)
-    outputs = [rule.output for own in rules.values() for rule in own]
+    def has_samples(source: Source) -> str:
+        return f"{quoted(source.suffix)}._facts.n_rows > 0"
+
+    def column(source: Source, rule: Rule) -> str:
+        value = f"{quoted(source.suffix)}.{quoted(rule.output)}"
+        if rule.statistic == "sum":
+            # A total over missing samples is 0, but a daily source's missing value is just missing.
+            summed = f"{has_samples(source)} AND NOT array_contains(daily_sources, {text_literal(source.name)})"
+            value = f"coalesce({value}, if({summed}, 0D, NULL))"
+        return f"{value} AS {quoted(rule.output)}"
+
     return (
-        days.where("date IS NOT NULL AND _n_entries > 0 AND n_tables > 1")
+        days.where(f"date IS NOT NULL AND target.n_entries > 0 AND ({' OR '.join(map(has_samples, rules))})")
         .join(accepted, list(BASIN))
-        .withColumns(totals)
-        .selectExpr(*BASIN_DAY, *map(quoted, [*outputs, *settings.targets]))
+        .selectExpr(
+            *BASIN_DAY,
+            *(column(source, rule) for source, own in rules.items() for rule in own),
+            *(f"target.{quoted(name)}" for name in settings.targets),
+        )
     )

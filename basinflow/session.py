@@ -12,6 +12,8 @@ _OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and loops repeat a few hundred generated classes, which should not be compiled each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -80,7 +80,7 @@ def read_basin_csvs(spark: SparkSession, folder: str, label: str, columns: Seque
     """
     schema = ", ".join(["date date", *(f"{quoted(name)} double" for name in columns)])
     countries = [f"{folder}/{name}" for name in _country_folders(Folder(spark, folder), label)]
-    rows = spark.read.csv(
+    rows = spark.read.options(positiveInf="inf", negativeInf="-inf").csv(
         countries, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
     )
     return rows.select(
