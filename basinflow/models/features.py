@@ -54,7 +54,7 @@ SEASON = ("sin(2 * pi() * dayofyear(date) / 365.25)", "cos(2 * pi() * dayofyear(
 
 def feature_array(features: Sequence[str]) -> Column:
     """The column `features`, from SQL expressions. An unknown feature is 0."""
-    return F.expr(f"array({', '.join(f'coalesce(double({feature}), 0D)' for feature in features)}) AS features")
+    return F.expr(f"array({', '.join(f'coalesce(float({feature}), 0F)' for feature in features)}) AS features")
 
 
 def with_feature_vector(rows: DataFrame) -> DataFrame:

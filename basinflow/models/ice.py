@@ -7,7 +7,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinflow.models.features import SEASON, feature_array, is_held_out, model_weather, trailing_mean, with_feature_vector
+from basinflow.models.features import (
+    SEASON,
+    feature_array,
+    is_held_out,
+    model_weather,
+    trailing_mean,
+    with_feature_vector,
+)
+from basinflow.operators.joins import join_days
 from basinflow.operators.observations import midnight_entries
 from basinflow.settings import BASIN_DAY
 from basinflow.storage import materialize
@@ -28,8 +36,7 @@ def ice_probability(daymet: DataFrame, observations: DataFrame, model_dir: str)
         *BASIN_DAY, "true AS observed", f"if({_FLAG} IN (0, 1), {_FLAG}, NULL) AS label"
     )
     rows = (
-        model_weather(daymet)
-        .join(entries, list(BASIN_DAY), "left")
+        join_days(model_weather(daymet), entries, "left")
         .select("*", feature_array(features))
         .where("observed AND tmax IS NOT NULL AND tmin IS NOT NULL")
         .select(*BASIN_DAY, is_held_out(), "label", "features")

@@ -22,7 +22,14 @@ from basinflow.settings import BASIN, BASIN_DAY
 # A day's precipitation in millimetres and temperature in °C, from the first source that has it.
 _WATER = ("prcp_daymet", "prcp_em_earth", "mtpr * 3600", "rdrs_v2_1_a_pr0_sfc * 24000")
 _WARMTH = ("(tmax + tmin) / 2", "tmean", f"t - {ZERO_CELSIUS_K}", "rdrs_v2_1_p_tt_1_5m")
-_INPUTS = ("water / 40", "if(warmth < 0, 0, water) / 40", "warmth / 60", *(f"{trait} / 2" for trait in BASIN_TRAITS), "0.3")
+# The network's inputs, scaled so that its units seldom saturate. The last is a constant bias.
+_INPUTS = (
+    "water / 40",
+    "if(warmth < 0, 0, water) / 40",
+    "warmth / 60",
+    *(f"{trait} / 2" for trait in BASIN_TRAITS),
+    "0.3",
+)
 # After a longer gap in a record, what the network remembers is out of date and it starts afresh.
 _MAX_GAP_DAYS = 30
 
@@ -50,7 +57,7 @@ class Reservoir:
 
 
 def predict_discharge(
-    days: DataFrame, attributes: DataFrame, model_dir: str, n_units: int = 48, seed: int = 0
+    days: DataFrame, attributes: DataFrame, model_dir: str, n_units: int = 32, seed: int = 0
 ) -> DataFrame:
     """Train on the basins of a default training table that are not held out, and predict all of its days.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.columns import finite
 from basinflow.models.features import feature_array, is_held_out, model_weather, trailing_mean, with_feature_vector
 from basinflow.operators.hydrology import runoff_mm
+from basinflow.operators.joins import join_days
 from basinflow.operators.selection import basin_attributes
 from basinflow.settings import BASIN, BASIN_DAY
 from basinflow.storage import materialize
@@ -49,8 +50,7 @@ def regional_runoff(daymet: DataFrame, discharge: DataFrame, attributes: DataFra
         *(trailing_mean(value, 0, days) for value in ("warmth", "demand") for days in (6, 30)),
     ]
     rows = (
-        model_weather(daymet)
-        .join(discharge, list(BASIN_DAY), "left")
+        join_days(model_weather(daymet), discharge, "left")
         .join(basins, list(BASIN))
         .select(*BASIN_DAY, is_held_out(), runoff_mm().alias("runoff_mm"), "prcp", feature_array(features))
         .where("runoff_mm IS NOT NULL AND prcp IS NOT NULL")

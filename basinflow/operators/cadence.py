@@ -1,8 +1,8 @@
 """The steps between the stamps of a series: its sampling cadence and its gaps.
 
 Sorting a whole series would put the longest one in a single task, and would shuffle every sample. Instead
-stamps are folded into bit masks of their day's hours before any shuffle, steps inside a day are found day by
-day, and only one row per day is ever ordered along the series.
+stamps are folded into bit masks of their day's hours before any shuffle, steps are found week by week, and only
+one row per week is ever ordered along the series.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinflow.functions.dates import DAY_US, HOUR_US, from_micros, to_micros
-from basinflow.operators.joins import salted_join
+from basinflow.operators.joins import lookup_join
 from basinflow.settings import SERIES
+from basinflow.storage import materialize
 
 
 def _hour_masks(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,26 +31,30 @@ def _hour_masks(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "day", "phase")
         .agg(F.expr("bit_or(hour_bit) AS hours"))
         .selectExpr(
-            "*", "bit_count((hours & -hours) - 1) AS first_hour", "length(bin(hours)) - 1 AS last_hour"
+            "*",
+            f"day - pmod(day, {7 * DAY_US}) AS week",
+            "bit_count((hours & -hours) - 1) AS first_hour",
+            "length(bin(hours)) - 1 AS last_hour",
         )
     )
 
 
-def _steps_into_days(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    days = masks.groupBy(*keys, "day").agg(
+def _steps_into_weeks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    weeks = masks.groupBy("week", *keys).agg(
         F.expr(f"min(day + phase + first_hour * {HOUR_US}) AS end_us"),
         F.expr(f"max(day + phase + last_hour * {HOUR_US}) AS last_us"),
     )
-    step = F.col("end_us") - F.lag("last_us").over(Window.partitionBy(*keys).orderBy("day"))
-    return days.select(*keys, "end_us", step.alias("step_us"), F.expr("1 AS n_stamps"))
+    step = F.col("end_us") - F.lag("last_us").over(Window.partitionBy(*keys).orderBy("week"))
+    return weeks.select(*keys, "end_us", step.alias("step_us"), F.expr("1 AS n_stamps"))
 
 
-def _steps_within_days(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    day = Window.partitionBy(*keys, "day")
+def _steps_within_weeks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    week = Window.partitionBy("week", *keys)
+    earlier, later = (neighbour("day").over(week.orderBy("day")) for neighbour in (F.lag, F.lead))
     # The usual day, an unbroken stretch of hourly stamps, stays one block. Others give a block per stamp.
-    unbroken = (F.count("*").over(day) == 1) & F.expr("bit_count(hours) = last_hour - first_hour + 1")
+    only_phase = ~(earlier.eqNullSafe(F.col("day")) | later.eqNullSafe(F.col("day")))
     blocks = (
-        masks.withColumn("unbroken", unbroken)
+        masks.withColumn("unbroken", only_phase & F.expr("bit_count(hours) = last_hour - first_hour + 1"))
         .selectExpr(
             "*",
             "explode(if(unbroken, array(first_hour), sequence(first_hour, last_hour))) AS hour",
@@ -63,7 +68,7 @@ def _steps_within_days(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     return (
-        blocks.withColumn("previous_us", F.lag("last_us").over(day.orderBy("first_us")))
+        blocks.withColumn("previous_us", F.lag("last_us").over(week.orderBy("first_us")))
         .selectExpr(
             *keys,
             f"""stack(2, first_us, first_us - previous_us, 1, last_us, {HOUR_US}, n_hourly)
@@ -79,7 +84,7 @@ def _step_runs(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     The first stamp of a series is a run with a null step.
     """
     masks = _hour_masks(samples, keys)
-    return _steps_into_days(masks, keys).unionByName(_steps_within_days(masks, keys))
+    return _steps_into_weeks(masks, keys).unionByName(_steps_within_weeks(masks, keys))
 
 
 def _single_steps(runs: DataFrame) -> DataFrame:
@@ -122,9 +127,9 @@ def infer_cadence(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
 
 def series_gaps(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Neighbouring stamps that lie further apart than their series' cadence, and how many samples lack."""
-    runs = _step_runs(samples, keys)
-    cadence = _cadence_of(runs, keys).select(*keys, "cadence_us")
-    long_runs = salted_join(runs, cadence, keys, spread_by="end_us").where("step_us > cadence_us")
+    runs = materialize(_step_runs(samples, keys), "steps")
+    cadence = materialize(_cadence_of(runs, keys).select(*keys, "cadence_us"), "cadence")
+    long_runs = lookup_join(runs, cadence, keys, spread_by="end_us").where("step_us > cadence_us")
     return _single_steps(long_runs).select(
         *keys,
         from_micros(F.expr("end_us - step_us")).alias("last_before"),

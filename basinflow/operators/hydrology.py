@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.dates import water_year
 from basinflow.functions.stats import correlation, nearest_rank, share, varies
-from basinflow.operators.daily import align_days
+from basinflow.operators.joins import join_days
 from basinflow.operators.selection import basin_attributes
 from basinflow.settings import BASIN, BASIN_DAY
 
@@ -141,7 +141,7 @@ def _filter_forward(flow: np.ndarray, run: np.ndarray) -> np.ndarray:
 def monthly_water_balance(discharge: DataFrame, weather: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each month's runoff against its precipitation, over the days that have both."""
     months = (
-        discharge.join(weather.where("prcp IS NOT NULL"), list(BASIN_DAY))
+        join_days(discharge, weather.where("prcp IS NOT NULL"))
         .groupBy(*BASIN, F.trunc("date", "month").alias("month_start"))
         .agg(F.expr("int(count(*)) AS n_days"), F.expr("sum(prcp) AS prcp_mm"), F.expr("sum(q_obs) AS volume"))
     )
@@ -155,7 +155,7 @@ def monthly_water_balance(discharge: DataFrame, weather: DataFrame, attributes:
 
 def with_earlier_rain(discharge: DataFrame, weather: DataFrame, max_lag: int) -> DataFrame:
     """Each day's discharge with the array `rain`: that day's precipitation, the day before's, and so on."""
-    days = with_day_number(align_days([discharge, weather.select(*BASIN_DAY, "prcp")]))
+    days = with_day_number(join_days(discharge, weather, "full"))
     rain = F.array("prcp", *(_days_ago("prcp", lag) for lag in range(1, max_lag + 1)))
     return days.select(*BASIN_DAY, "q_obs", rain.alias("rain")).where("q_obs IS NOT NULL")
 

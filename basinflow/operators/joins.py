@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
+from basinflow.settings import BASIN_DAY
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 SALTS = 32
@@ -26,6 +27,14 @@ def union_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(rows.withColumn(tag, F.lit(name)) for name, rows in tables.items())
 
 
+def join_days(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two daily tables where their reductions left them, without a further shuffle.
+
+    Series compress so well that the planner would take millions of days for a table small enough to broadcast.
+    """
+    return left.join(right.hint("merge"), list(BASIN_DAY), how)
+
+
 def fits_broadcast(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure whether a table of flat columns is small enough to send to every executor. Runs a job."""
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)
@@ -34,6 +43,15 @@ def fits_broadcast(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return (size or 0) <= limit_bytes
 
 
+def sized(side: DataFrame) -> DataFrame:
+    """Mark one side of a join to be broadcast if it measures small, and to be shuffled otherwise."""
+    return side.hint("broadcast" if fits_broadcast(side) else "merge")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.expr(f"pmod(hash({quoted(spread_by)}), {SALTS})"))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
@@ -41,8 +59,16 @@ def salted_join(
 
     The lookup is repeated once per salt, so `how` must be inner or one of the left joins.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({quoted(spread_by)}), {SALTS})"))
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return _salted(rows, spread_by).join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def sparse_salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """As `salted_join`, for when most keys have just a row or two: a key is repeated only for the salts it uses."""
+    salted = _salted(rows, spread_by)
+    repeated = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -62,4 +88,4 @@ def lookup_join(
     """
     if fits_broadcast(lookup, limit_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup.hint("merge"), on, how, spread_by=spread_by)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.ids import pad_station_id
 from basinflow.functions.stats import minmax_scale
 from basinflow.operators.coverage import with_decade_class
-from basinflow.operators.joins import salted_join, union_tagged
+from basinflow.operators.joins import lookup_join, sparse_salted_join, union_tagged
 from basinflow.operators.outlines import NAD83, assign_crs, project_outlines, with_centroid
 from basinflow.operators.selection import exclude_unusable, first_rows, in_countries
 from basinflow.settings import BASIN
@@ -74,7 +74,7 @@ def country_layer(outlines: DataFrame, borders: DataFrame, register: DataFrame)
 
 def outlines_with_coverage(outlines: DataFrame, report: DataFrame) -> DataFrame:
     """Each outline with its basin's row of the coverage report, matched by key and never by position."""
-    return outlines.join(report, list(BASIN))
+    return lookup_join(outlines, report, BASIN, spread_by="feature_id")
 
 
 def coverage_layer(outlines: DataFrame, report: DataFrame) -> DataFrame:
@@ -94,17 +94,21 @@ def scale_fail_counts(flagged: DataFrame) -> DataFrame:
         F.min("fail_count").alias("_least"), F.max("fail_count").alias("_greatest")
     )
     return (
-        salted_join(flagged, limits, ["list_name"], spread_by="station_id")
+        lookup_join(flagged, limits, ["list_name"], spread_by="station_id")
         .withColumn("scaled_count", minmax_scale("fail_count", "_least", "_greatest"))
         .drop("_least", "_greatest")
     )
 
 
-def locate_flagged(flagged: DataFrame, outlines: DataFrame, country: str = "USA") -> DataFrame:
-    """Each flagged row with the `feature_id` and centroid of its station's first outline, null without one."""
-    wanted = in_countries(outlines, [country]).join(flagged, "station_id", "left_semi")
-    places = with_centroid(wanted).select("station_id", "feature_id", "lon", "lat")
-    return flagged.join(first_rows(places, "feature_id", keys=["station_id"]), "station_id", "left")
+def station_places(outlines: DataFrame, country: str = "USA") -> DataFrame:
+    """The `feature_id` and centroid of each station's first outline in one country."""
+    centres = with_centroid(in_countries(outlines, [country])).select("station_id", "feature_id", "lon", "lat")
+    return first_rows(centres, "feature_id", keys=["station_id"])
+
+
+def locate_flagged(flagged: DataFrame, places: DataFrame) -> DataFrame:
+    """Each flagged row with its station's place, which is null if there is none."""
+    return sparse_salted_join(flagged, places, ["station_id"], "left", spread_by="list_name")
 
 
 def marker_layer(flagged: DataFrame, outlines: DataFrame, register: DataFrame, strict: bool = False) -> DataFrame:
@@ -112,7 +116,8 @@ def marker_layer(flagged: DataFrame, outlines: DataFrame, register: DataFrame, s
 
     A basin that is unusable or has no outline with an area is left out, or is an error if `strict`.
     """
-    located = locate_flagged(scale_fail_counts(flagged), exclude_unusable(outlines, register))
+    places = exclude_unusable(station_places(outlines), register)
+    located = locate_flagged(scale_fail_counts(flagged), places)
     if strict and (lost := located.where("lon IS NULL").first()):
         raise UnplacedBasinError(f"Flagged basin {lost.station_id} has no usable outline")
     return located.where("lon IS NOT NULL").selectExpr(
@@ -133,7 +138,7 @@ def flagged_outline_layer(
     shown = exclude_unusable(in_countries(outlines, [country]), register, spread_by="feature_id")
     listed = flagged.select("station_id").distinct().withColumn("flagged", F.lit(True))
     layer = (
-        shown.join(listed, "station_id", "left")
+        lookup_join(shown, listed, ["station_id"], "left", spread_by="feature_id")
         .fillna({"flagged": False})
         .withColumn("colour", F.when(F.col("flagged"), FLAGGED_COLOUR).otherwise(UNFLAGGED_COLOUR))
         .withColumn("n_shown", shown.selectExpr("count(*)").scalar())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from basinflow.operators.joins import salted_join, union_all
+from basinflow.operators.joins import sparse_salted_join, union_all
 from basinflow.operators.selection import basin_attributes
 from basinflow.settings import BASIN
 from basinflow.storage import materialize
@@ -50,55 +50,48 @@ def river_outlets(attributes: DataFrame) -> DataFrame:
 def _first_links(attributes: DataFrame) -> DataFrame:
     """The state at a reach of one link.
 
-    `target` is the gauge at the reach, or the outlet if that comes first, and `hops` the links to it. `least`
+    `target` is the gauge at the reach, or the outlet if that comes first, and `hops` the links to it. `least_id`
     is the least id on the way there. `n_within_reach` counts the gauge and those less than a reach upstream.
     """
     basins = basin_attributes(attributes)
     links = basins.selectExpr(*BASIN, "downstream_id AS target")
     known = basins.selectExpr("country", "station_id AS target", "1L AS hops")
-    return salted_join(links, known, ["country", "target"], "left", spread_by="station_id").selectExpr(
+    return sparse_salted_join(links, known, ["country", "target"], "left", spread_by="station_id").selectExpr(
         *BASIN,
         "if(hops = 1, target, station_id) AS target",
         "coalesce(hops, 0) AS hops",
-        "station_id AS least",
+        "station_id AS least_id",
         "1L AS n_within_reach",
     )
 
 
 def _double(gauges: DataFrame, reach: int) -> DataFrame:
-    """The state at twice the reach.
-
-    Many gauges can share a target. Their counts are summed before the shuffle, and adaptive execution splits
-    that target's share of the join.
-    """
+    """The state at twice the reach. Any number of gauges may share a target, so they are summed or salted."""
     inflow = (
         gauges.where(f"hops = {reach}")
         .groupBy("country", F.col("target").alias("station_id"))
         .agg(F.expr("sum(n_within_reach) AS n_beyond"))
     )
     onward = gauges.selectExpr(
-        "country", "station_id AS target", "target AS next_target", "hops AS next_hops", "least AS next_least"
+        "country", "station_id AS target", "target AS next_target", "hops AS next_hops", "least_id AS next_least_id"
     )
-    return (
-        gauges.join(inflow, list(BASIN), "left")
-        .join(onward, ["country", "target"], "left")
-        .selectExpr(
-            *BASIN,
-            "coalesce(next_target, target) AS target",
-            "hops + coalesce(next_hops, 0) AS hops",
-            "least(least, next_least) AS least",
-            "n_within_reach + coalesce(n_beyond, 0) AS n_within_reach",
-            "next_least AS loop",
-            "next_least < least AS least_changed",
-            "n_beyond IS NOT NULL AS targeted",
-            f"next_hops <=> {reach} AS moving",
-        )
+    advanced = sparse_salted_join(gauges, onward, ["country", "target"], "left", spread_by="station_id")
+    return advanced.join(inflow, list(BASIN), "left").selectExpr(
+        *BASIN,
+        "coalesce(next_target, target) AS target",
+        "hops + coalesce(next_hops, 0) AS hops",
+        "least(least_id, next_least_id) AS least_id",
+        "n_within_reach + coalesce(n_beyond, 0) AS n_within_reach",
+        "next_least_id AS loop",
+        "next_least_id < least_id AS least_changed",
+        "n_beyond IS NOT NULL AS targeted",
+        f"next_hops <=> {reach} AS moving",
     )
 
 
 def _count_in_loops(trapped: DataFrame) -> DataFrame:
     """Upstream counts of gauges whose path never ends. Each knows its `loop` by the least id in it."""
     systems = trapped.groupBy("country", "loop").agg(F.count("*").alias("n_in_system"))
-    return trapped.join(systems, ["country", "loop"]).selectExpr(
+    return sparse_salted_join(trapped, systems, ["country", "loop"], spread_by="station_id").selectExpr(
         *BASIN, "if(targeted, n_in_system, n_within_reach) - 1 AS n_upstream"
     )

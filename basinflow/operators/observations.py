@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.columns import columns_like, nan_to_null, quoted
 from basinflow.functions.dates import floor_to_day, is_midnight
 from basinflow.functions.stats import share
+from basinflow.operators.joins import join_days
 from basinflow.operators.selection import in_countries, restrict_to_stations
 from basinflow.settings import BASIN, BASIN_DAY
 
@@ -46,7 +47,7 @@ def daily_discharge(observations: DataFrame) -> DataFrame:
 
 def attach_target(days: DataFrame, observations: DataFrame, targets: Sequence[str] = ("q_obs",)) -> DataFrame:
     """Keep the days that have an entry at midnight, and add its values, even if they are missing."""
-    return days.join(midnight_entries(observations, targets), list(BASIN_DAY))
+    return join_days(days, midnight_entries(observations, targets))
 
 
 def missing_entries(observations: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.geometry import area_and_centroid, closed_rings, is_empty
 from basinflow.functions.projection import NORTH_AMERICA_ALBERS, Albers
+from basinflow.operators.joins import lookup_join
 from basinflow.operators.selection import basin_attributes
 from basinflow.settings import BASIN
 
@@ -72,7 +73,7 @@ def check_areas(outlines: DataFrame, attributes: DataFrame) -> DataFrame:
     )
     reported = basin_attributes(attributes).selectExpr(*BASIN, "area_km2 AS reported_km2")
     return (
-        measured.join(reported, list(BASIN), "left")
+        lookup_join(measured, reported, BASIN, "left", spread_by="feature_id")
         .select("feature_id", *BASIN, "outline_km2", "reported_km2")
         .withColumn("ratio", F.expr("if(reported_km2 > 0, outline_km2 / reported_km2, NULL)"))
         .withColumn("suspect", ~F.col("ratio").between(*PLAUSIBLE_AREA_RATIO))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,32 +44,34 @@ def source_completeness(forcing: Mapping[Source, DataFrame], settings: Settings
 
 def variable_catalog(forcing: Mapping[Source, DataFrame]) -> DataFrame:
     """Each source's variables: how widely they are filled, their range, and their name in the daily table."""
-    catalogs = {}
-    for source, samples in forcing.items():
-        elsewhere = {name for other, rows in forcing.items() if other != source for name in rows.columns}
-        variables = [name for name in float_columns(samples) if name not in COORDINATES]
-        summaries = ", ".join(
-            f"struct(count({name}) AS n, min({name}) AS least, max({name}) AS greatest)"
-            for name in map(quoted, variables)
-        )
-        entries = ", ".join(
-            f"""struct(
-                {text_literal(name)} AS variable,
-                coalesce(sum(summaries[{place}].n), 0) AS n_values,
-                count_if(summaries[{place}].n > 0) AS n_basins,
-                min(summaries[{place}].least) AS min_value,
-                max(summaries[{place}].greatest) AS max_value,
-                {name in elsewhere} AS shared)"""
-            for place, name in enumerate(variables)
+    summaries = {source.name: _summaries_per_basin(samples) for source, samples in forcing.items()}
+    carriers = Counter(name for samples in forcing.values() for name in samples.columns)
+    suffixes = F.create_map(*(F.lit(text) for source in forcing for text in (source.name, source.suffix)))
+    return (
+        union_tagged(summaries, "source")
+        .groupBy("source", "variable")
+        .agg(
+            F.expr("sum(n) AS n_values"),
+            F.expr("count_if(n > 0) AS n_basins"),
+            F.expr("min(least) AS min_value"),
+            F.expr("max(greatest) AS max_value"),
         )
-        per_basin = finished_samples(samples).groupBy(*BASIN).agg(F.expr(f"array({summaries}) AS summaries"))
-        catalogs[source.name] = per_basin.selectExpr(f"inline(array({entries}))")
-    catalog = union_tagged(catalogs, "source")
-    return catalog.selectExpr(
-        "source",
-        *catalog.drop("source").columns,
-        "if(shared, concat(variable, '_', lower(source)), variable) AS output_name",
+        .withColumn("shared", F.col("variable").isin([name for name, n in carriers.items() if n > 1]))
+        .withColumn("output_name", F.concat_ws("_", "variable", F.when(F.col("shared"), suffixes[F.col("source")])))
+    )
+
+
+def _summaries_per_basin(samples: DataFrame) -> DataFrame:
+    """Each variable's count and range in each basin, and a blank row that lists it even without samples."""
+    variables = [name for name in float_columns(samples) if name not in COORDINATES]
+    entries = ", ".join(
+        f"struct({text_literal(name)} AS variable, count({quoted(name)}) AS n, "
+        f"min({quoted(name)}) AS least, max({quoted(name)}) AS greatest)"
+        for name in variables
     )
+    per_basin = finished_samples(samples).groupBy(*BASIN).agg(F.expr(f"array({entries}) AS entries"))
+    blanks = samples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(variables)).alias("variable"))
+    return union_all([per_basin.select(F.inline("entries")), blanks.withColumn("n", F.lit(0))])
 
 
 def partial_days(

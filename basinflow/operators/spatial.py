@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import finite
 from basinflow.functions.geometry import BOUNDS, bounds, rising_edges, x_at
-from basinflow.operators.joins import lookup_join
+from basinflow.operators.joins import lookup_join, union_all
 from basinflow.operators.outlines import non_empty
 from basinflow.operators.selection import basin_attributes, with_known_basin
 from basinflow.settings import BASIN
@@ -29,8 +29,8 @@ _SCAN_COLUMNS = 2**16
 
 def gauge_points(attributes: DataFrame) -> DataFrame:
     """The `x` (longitude) and `y` (latitude) of each basin's gauge, where both are known."""
-    points = basin_attributes(attributes).select(*BASIN, finite("gauge_lon").alias("x"), finite("gauge_lat").alias("y"))
-    return points.dropna()
+    x, y = finite("gauge_lon").alias("x"), finite("gauge_lat").alias("y")
+    return basin_attributes(attributes).select(*BASIN, x, y).dropna()
 
 
 def _with_extent(outlines: DataFrame) -> DataFrame:
@@ -44,6 +44,11 @@ def _cell(coordinate: str, size: str | float) -> str:
     return f"floor(greatest(least({coordinate}, 360), -360) / {size})"
 
 
+def _each_cell(low: str, high: str, size: str | float) -> Column:
+    """A row for each grid cell from one coordinate to another."""
+    return F.expr(f"explode(sequence({_cell(low, size)}, {_cell(high, size)}))")
+
+
 def _power_of_four(size: str) -> str:
     return f"pow(4, ceil(log(4, greatest({size}, {_MIN_CELL_DEGREES}))))"
 
@@ -68,9 +73,8 @@ def points_in_outlines(
     )
     edges = (
         gridded.select(*outline_keys, "min_x", "cell_width", "cell_height", F.inline(rising_edges()))
-        .withColumn("row", F.expr(f"explode(sequence({_cell('south.y', 'cell_height')}, {_cell('north.y', 'cell_height')}))"))
-        .withColumn("east", F.expr("greatest(south.x, north.x)"))
-        .withColumn("column", F.expr(f"explode(sequence({_cell('min_x', 'cell_width')}, {_cell('east', 'cell_width')}))"))
+        .withColumn("row", _each_cell("south.y", "north.y", "cell_height"))
+        .withColumn("column", _each_cell("min_x", "greatest(south.x, north.x)", "cell_width"))
     )
     # Cell sizes are powers of four, so only a few dozen grids can be in use.
     in_use = gridded.selectExpr("collect_set(struct(cell_width, cell_height))").scalar()
@@ -114,19 +118,22 @@ def gauged_area_share(divisions: DataFrame, outlines: DataFrame, n_lines: int =
     being intersected. Marks are rounded to a fine lattice and summed before the shuffle, which bounds a line's
     rows however many basins pile up on it.
     """
-    framed = _with_extent(divisions).selectExpr("division_id", "rings", *(f"{side} AS frame_{side}" for side in BOUNDS))
-    basins = _within_frames(_with_extent(outlines).select("rings", *BOUNDS), framed.drop("rings"))
-    shapes = framed.withColumn("is_basin", F.lit(False)).unionByName(
-        basins.select(*framed.columns).withColumn("is_basin", F.lit(True))
-    )
-    # A line crosses a closed shape an even number of times, so the sorted crossings alternately enter and leave.
+    frame = [f"{side} AS frame_{side}" for side in BOUNDS]
+    framed = _with_extent(divisions).selectExpr("division_id", "rings", *frame)
+    basins = _within_frames(_with_extent(outlines).select("feature_id", "rings", *BOUNDS), framed.drop("rings"))
+    shapes = union_all([framed, basins.select("feature_id", *framed.columns)])
+    # Along a line, the crossings of one closed shape alternately enter and leave it.
+    place = F.row_number().over(Window.partitionBy("line", "division_id", "feature_id").orderBy("column"))
     marks = (
-        shapes.select("division_id", "is_basin", F.posexplode(_crossings(n_lines)).alias("place", "at"))
-        .selectExpr("*", "1 - 2 * (place % 2) AS turn")
-        .groupBy("division_id", "at.line", "at.column")
-        .agg(F.expr("sum(if(is_basin, turn, 0)) AS basins"), F.expr("sum(if(is_basin, 0, turn)) AS division"))
+        _crossings(shapes, n_lines)
+        .withColumn("turn", 2 * (place % 2) - 1)
+        .groupBy("division_id", "line", "column")
+        .agg(
+            F.expr("sum(if(feature_id IS NULL, 0, turn)) AS basins"),
+            F.expr("sum(if(feature_id IS NULL, turn, 0)) AS division"),
+        )
     )
-    eastward = Window.partitionBy("division_id", "line").orderBy("column")
+    eastward = Window.partitionBy("line", "division_id").orderBy("column")
     shares = (
         marks.select(
             "division_id",
@@ -143,8 +150,8 @@ def gauged_area_share(divisions: DataFrame, outlines: DataFrame, n_lines: int =
 
 def _in_cells(boxes: DataFrame, prefix: str = "") -> DataFrame:
     for axis in "xy":
-        first, last = (_cell(f"{prefix}{side}_{axis}", _REGION_CELL_DEGREES) for side in ("min", "max"))
-        boxes = boxes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
+        cells = _each_cell(f"{prefix}min_{axis}", f"{prefix}max_{axis}", _REGION_CELL_DEGREES)
+        boxes = boxes.withColumn(f"cell_{axis}", cells)
     return boxes
 
 
@@ -159,29 +166,19 @@ def _within_frames(basins: DataFrame, frames: DataFrame) -> DataFrame:
     return pairs
 
 
-def _crossings(n_lines: int) -> Column:
-    """Where a shape's edges cross the lines of its frame, as sorted structs of `line` and lattice `column`."""
-    west, south = F.col("frame_min_x"), F.col("frame_min_y")
-    width, height = F.col("frame_max_x") - west, F.col("frame_max_y") - south
+def _crossings(shapes: DataFrame, n_lines: int) -> DataFrame:
+    """A row for each crossing of a shape's edge with a `line` of its frame, at the nearest lattice `column`."""
 
-    def on_lattice(point: Column) -> Column:
-        x, y = (point.x - west) / width * _SCAN_COLUMNS, (point.y - south) / height * n_lines - 0.5
-        return F.struct(x.alias("x"), y.alias("y"))
+    def next_line(end: str) -> str:
+        return f"ceil(greatest(least(({end}.y - frame_min_y) / spacing - 0.5, {n_lines}), 0))"
 
-    def clamp(value: Column, limit: int) -> Column:
-        return F.greatest(F.least(value, F.lit(limit)), F.lit(0)).cast("int")
-
-    def of_edge(edge: Column) -> Column:
-        first, end = clamp(F.ceil(edge.south.y), n_lines), clamp(F.ceil(edge.north.y), n_lines)
-        return F.transform(
-            F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array()),
-            lambda line: F.struct(
-                line.alias("line"), clamp(F.rint(x_at(edge.south, edge.north, line)), _SCAN_COLUMNS).alias("column")
-            ),
-        )
-
-    edges = F.transform(
-        rising_edges(),
-        lambda edge: F.struct(on_lattice(edge.south).alias("south"), on_lattice(edge.north).alias("north")),
+    x = x_at(F.col("south"), F.col("north"), F.expr("frame_min_y + (line + 0.5D) * spacing"))
+    return (
+        shapes.withColumn("spacing", F.expr(f"(frame_max_y - frame_min_y) / {n_lines}"))
+        .select("*", F.inline(rising_edges()))
+        .selectExpr("*", f"{next_line('south')} AS first_line", f"{next_line('north')} - 1 AS last_line")
+        .where("first_line <= last_line")
+        .withColumn("line", F.expr("explode(sequence(first_line, last_line))"))
+        .withColumn("across", (x - F.col("frame_min_x")) / F.expr("frame_max_x - frame_min_x"))
+        .withColumn("column", F.expr(f"int(rint(greatest(least(across, 1), 0) * {_SCAN_COLUMNS}))"))
     )
-    return F.sort_array(F.flatten(F.transform(edges, of_edge)))

@@ -7,15 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basinflow.functions.dates import DAY_US, micros_between
+from basinflow.functions.dates import DAY_US, floor_to_day, micros_between
+from basinflow.functions.ids import is_unfinished
 from basinflow.operators.cadence import infer_cadence
-from basinflow.operators.joins import lookup_join, union_all
+from basinflow.operators.joins import lookup_join, union_all, union_tagged
 from basinflow.operators.selection import stack_sources
 from basinflow.settings import BASIN, DEFAULTS, SERIES, Settings, Source
 from basinflow.storage import materialize
 
-# The aggregate that validation needs of each day of a series.
-DAY_FACTS = (
+# What validation needs to know of each day of a series.
+_DAY_FACTS = (
     "struct(count(ts) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts, "
     "min(hru) AS min_hru, max(hru) AS max_hru)"
 )
@@ -26,26 +27,60 @@ def has_enough_sources(n_sources: Column, settings: Settings = DEFAULTS) -> Colu
     return n_sources.isin(1, len(settings.sources))
 
 
-def validate_basins(
-    days: DataFrame, basins: DataFrame, forcing: Mapping[Source, DataFrame], settings: Settings = DEFAULTS
+def days_with_facts(samples: DataFrame, *aggregates: Column) -> DataFrame:
+    """Reduce samples to the struct `_facts` and further aggregates, per basin and date.
+
+    Unfinished files only show that the basin has the source, in a row without a date.
+    """
+    finished = ~is_unfinished()
+    return (
+        samples.withColumns({name: F.when(finished, F.col(name)) for name in ("ts", "hru")})
+        .groupBy(*BASIN, floor_to_day().alias("date"))
+        .agg(F.expr(f"{_DAY_FACTS} AS _facts"), *aggregates)
+    )
+
+
+def rejected_basins(
+    forcing: Mapping[Source, DataFrame], observations: DataFrame, basins: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check some basins without converting them: one row per failure, with its `source` and `reason`."""
+    days = union_tagged({source.name: days_with_facts(samples) for source, samples in forcing.items()}, "source")
+    verdicts = judge_basins(days, observations, basins, forcing, settings)
+    return verdicts.select(*BASIN, F.inline("failures"))
+
+
+def judge_basins(
+    days: DataFrame,
+    observed: DataFrame,
+    basins: DataFrame | None,
+    forcing: Mapping[Source, DataFrame],
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One row per basin, with its `failures` (source and reason) and its `daily_sources`.
 
     Args:
-        days: The `DAY_FACTS` of every basin, source and day.
-        basins: Further basins to judge, in any number of rows. One that has discharge has `observed` true.
+        days: The `_facts` of every basin, source and day, from `days_with_facts`.
+        observed: Any number of rows of each basin that has discharge entries.
+        basins: The basins to judge, whether or not they have data. By default all that have.
         forcing: The samples, which are read again only for the rare series whose cadence the facts leave open.
     """
-    series = _profile(days)
-    verdicts = materialize(_judge(series, basins, settings), "verdicts")
+    series = _profile(days.select(*SERIES, "_facts.*"))
+    mentions = observed.selectExpr(*BASIN, "true AS observed", "false AS listed").distinct()
+    if basins is not None:
+        mentions = union_all([mentions, basins.selectExpr(*BASIN, "true AS listed")])
+
+    def verdicts_on(series: DataFrame) -> DataFrame:
+        verdicts = _judge(series, mentions, settings)
+        return materialize(verdicts if basins is None else verdicts.where("listed"), "verdicts")
+
+    verdicts = verdicts_on(series)
     undecided = verdicts.selectExpr(*BASIN, "explode(undecided_sources) AS source")
     if not undecided.isEmpty():
         stamps = stack_sources(forcing, "ts").where("ts IS NOT NULL")
         cadence = infer_cadence(lookup_join(stamps, undecided, SERIES, "left_semi", spread_by="ts"))
         series = series.join(cadence.selectExpr(*SERIES, "is_daily AS exact"), list(SERIES), "left")
-        series = series.withColumn("is_daily", F.coalesce("is_daily", "exact"))
-        verdicts = materialize(_judge(series, basins, settings), "verdicts")
-    return verdicts.drop("undecided_sources")
+        verdicts = verdicts_on(series.withColumn("is_daily", F.coalesce("is_daily", "exact")))
+    return verdicts.drop("listed", "undecided_sources")
 
 
 def _profile(days: DataFrame) -> DataFrame:
@@ -57,7 +92,8 @@ def _profile(days: DataFrame) -> DataFrame:
     previous = F.lag("last_ts").over(Window.partitionBy(*SERIES).orderBy("first_ts"))
     has_one_step = "n_rows = 2 AND first_ts < last_ts"
     lengths = (
-        days.withColumns({"into": micros_between(previous, "first_ts"), "across": micros_between("first_ts", "last_ts")})
+        days.withColumn("into", micros_between(previous, "first_ts"))
+        .withColumn("across", micros_between("first_ts", "last_ts"))
         .selectExpr("*", f"explode(if({has_one_step}, array(into, across), array(into))) AS step")
         .groupBy(*SERIES, "step")
         .agg(
@@ -79,7 +115,7 @@ def _profile(days: DataFrame) -> DataFrame:
     )
 
 
-def _judge(series: DataFrame, basins: DataFrame, settings: Settings) -> DataFrame:
+def _judge(series: DataFrame, mentions: DataFrame, settings: Settings) -> DataFrame:
     faults = series.selectExpr(
         *SERIES,
         "is_daily",
@@ -99,9 +135,10 @@ def _judge(series: DataFrame, basins: DataFrame, settings: Settings) -> DataFram
     )
     of_sources = F.expr("collect_list(struct(source, reason)) FILTER (WHERE reason IS NOT NULL)")
     return (
-        union_all([faults, basins])
+        union_all([faults, mentions])
         .groupBy(*BASIN)
         .agg(
+            F.expr("bool_or(listed) AS listed"),
             F.concat(F.array_compact(of_basin), of_sources).alias("failures"),
             F.expr("collect_list(source) FILTER (WHERE is_daily) AS daily_sources"),
             F.expr("collect_list(source) FILTER (WHERE is_daily IS NULL AND reason IS NULL) AS undecided_sources"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.columns import quoted
 from basinflow.functions.stats import correlation, varies
 from basinflow.operators.daily import align_days, dated_samples, means, reduce_days
+from basinflow.operators.joins import join_days
 from basinflow.settings import BASIN, BASIN_DAY, DAYMET, EM_EARTH, ERA5, RDRS, Source
 
 WET_DAY_MM = 1.0
@@ -92,8 +93,7 @@ def precipitation_agreement(forcing: Mapping[Source, DataFrame]) -> DataFrame:
 def temperature_bias_fit(era5: DataFrame, em_earth: DataFrame) -> DataFrame:
     """Per basin with five or more shared days, the least-squares line from ERA5's to EM-Earth's temperature."""
     days = (
-        daily_weather(era5, "t")
-        .join(daily_weather(em_earth, "tmean"), list(BASIN_DAY))
+        join_days(daily_weather(era5, "t"), daily_weather(em_earth, "tmean"))
         .selectExpr(*BASIN, f"t - {ZERO_CELSIUS_K}D AS x", "tmean - x AS bias")
         .where("bias IS NOT NULL")
     )

@@ -26,7 +26,8 @@ def report_on_outputs(spark: SparkSession, output_dir: str, settings: Settings =
 def write_coverage_report(report: DataFrame, folder: str) -> str:
     """Write the report as one sorted CSV whose name holds its number of basins, and return its path."""
     report = materialize(report, "coverage")
-    return write_single_csv(report, folder, f"coverage_{report.count()}_basins.csv", BASIN, REPORT_COLUMNS)
+    headings = [f"{name} AS {name.capitalize()}" for name in REPORT_COLUMNS]
+    return write_single_csv(report, folder, f"coverage_{report.count()}_basins.csv", BASIN, headings)
 
 
 def read_coverage_report(spark: SparkSession, path: str) -> DataFrame:

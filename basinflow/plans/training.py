@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import nan_to_null, quoted, text_literal
 from basinflow.functions.dates import floor_to_day, is_midnight
-from basinflow.functions.ids import is_unfinished
 from basinflow.operators.daily import aggregates, gather_days
 from basinflow.operators.joins import union_all
 from basinflow.operators.observations import first_values
 from basinflow.operators.selection import exclude_unusable, in_countries
-from basinflow.operators.validation import DAY_FACTS, validate_basins
-from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS, SERIES, Rule, Settings, Source
+from basinflow.operators.validation import days_with_facts, judge_basins
+from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS, Rule, Settings, Source
 from basinflow.sources.tables import read_forcing, read_table
 from basinflow.storage import materialize
 
@@ -64,15 +63,15 @@ def build_training_data(
         source: [rule for rule in settings.rules(source) if rule.variable in forcing[source].columns]
         for source in settings.sources
     }
-    tables = {source.suffix: _source_days(forcing[source], own) for source, own in rules.items()}
+    tables = {
+        source.suffix: days_with_facts(nan_to_null(forcing[source]), *aggregates(own))
+        for source, own in rules.items()
+    }
     days = gather_days({**tables, "target": _target_days(observations, settings)})
     days = materialize(in_countries(days, settings.countries), "aligned-days")
 
-    observed = days.where("target.n_entries > 0").selectExpr(*BASIN, "true AS observed").distinct()
-    expected = observed if basins is None else union_all([observed, basins.select(*BASIN)])
-    verdicts = validate_basins(_day_facts(days, settings), expected, forcing, settings)
-    if basins is not None:
-        verdicts = verdicts.join(basins, list(BASIN), "left_semi")
+    observed = days.where("target.n_entries > 0")
+    verdicts = judge_basins(_day_facts(days, settings), observed, basins, forcing, settings)
     if register is not None:
         verdicts = exclude_unusable(verdicts, register)
     rejected = verdicts.select(*BASIN, F.inline("failures"))
@@ -97,17 +96,6 @@ def stop_if_strict(rejected: DataFrame, settings: Settings) -> None:
         raise RejectedBasinError(f"{first.country}_{first.station_id}, source {first.source}: {first.reason}")
 
 
-def _source_days(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Daily values and facts. Unfinished files only show that the source exists, in a row without a date."""
-    finished = ~is_unfinished()
-    return (
-        nan_to_null(samples)
-        .withColumns({name: F.when(finished, F.col(name)) for name in ("ts", "hru")})
-        .groupBy(*BASIN, floor_to_day().alias("date"))
-        .agg(F.expr(f"{DAY_FACTS} AS _facts"), *aggregates(rules))
-    )
-
-
 def _target_days(observations: DataFrame, settings: Settings) -> DataFrame:
     """Each day's first entry. Entries that match no day only show that the basin has observations."""
     date = floor_to_day() if settings.floor_targets else F.when(is_midnight(), floor_to_day())
@@ -117,8 +105,8 @@ def _target_days(observations: DataFrame, settings: Settings) -> DataFrame:
 
 def _day_facts(days: DataFrame, settings: Settings) -> DataFrame:
     cells = ", ".join(f"{text_literal(source.name)}, {quoted(source.suffix)}._facts" for source in settings.sources)
-    stacked = days.selectExpr(*BASIN, f"stack({len(settings.sources)}, {cells}) AS (source, facts)")
-    return stacked.where("facts IS NOT NULL").selectExpr(*SERIES, "facts.*")
+    stacked = days.selectExpr(*BASIN, f"stack({len(settings.sources)}, {cells}) AS (source, _facts)")
+    return stacked.where("_facts IS NOT NULL")
 
 
 def _training_rows(

@@ -2,8 +2,8 @@
 
 
 def measured(*columns: str) -> str:
-    """The columns with NaN as null."""
-    return ", ".join(f"if(isnan({column}), NULL, {column}) AS {column}" for column in columns)
+    """The columns with NaN as null. DuckDB answers `isnan` from Parquet statistics, which leave NaN out."""
+    return ", ".join(f"if({column}::VARCHAR LIKE '%nan', NULL, {column}) AS {column}" for column in columns)
 
 
 def averaged(*columns: str) -> str:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basinflow.operators import validation
 from basinflow.operators.catalog import BASIN_FOLDER, listed_basins
 from basinflow.operators.daily import reduce_days
 from basinflow.operators.observations import midnight_entries
 from basinflow.plans.conversion import convert_archive
 from basinflow.plans.ingest import unpack_delivery
-from basinflow.plans.training import build_training_data, training_data_from_tables
+from basinflow.plans.training import training_data_from_tables
 from basinflow.settings import DAYMET, DEFAULTS, Settings
 from basinflow.sources import basin_csv
-from basinflow.sources.tables import SCHEMAS, read_forcing, read_samples, read_table
+from basinflow.sources.tables import SCHEMAS, read_forcing, read_samples, read_table, read_tables
 from basinflow.sources.text_files import copy_csv, read_csv, write_csv
 from basinflow.storage import scratch_path, write_table
 
@@ -42,13 +43,10 @@ def rejected_basins(
 ) -> DataFrame:
     """Validate the archive's basins without converting them, and write one row per failed check."""
     output_dir = output_dir or scratch_path(spark, "validation")
-    training = build_training_data(
-        read_forcing(spark, data_dir, settings.sources),
-        read_table(spark, data_dir, "flow_observations"),
-        settings.without_weather_columns(),
-        basins=listed_basins(read_table(spark, data_dir, "archive_listing"), settings),
-    )
-    return write_table(training.rejected, f"{output_dir}/rejected_basins")
+    listing, entries = read_tables(spark, data_dir, "archive_listing", "flow_observations")
+    forcing = read_forcing(spark, data_dir, settings.sources)
+    rejected = validation.rejected_basins(forcing, entries, listed_basins(listing, settings), settings)
+    return write_table(rejected, f"{output_dir}/rejected_basins")
 
 
 def basin_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

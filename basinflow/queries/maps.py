@@ -25,7 +25,8 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_map_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the projected basins, classed by their record's decades, and list their classes and bounds."""
-    shapes, entries, register = read_tables(spark, data_dir, "basin_outlines", "flow_observations", "exclusion_register")
+    shapes, entries = read_tables(spark, data_dir, "basin_outlines", "flow_observations")
+    register = read_table(spark, data_dir, "exclusion_register")
     report = materialize(exclude_unusable(record_spans(in_countries(entries), "ts"), register), "coverage")
     layer = _write_layer(layers.coverage_layer(shapes, report), output_dir, "coverage_layer")
     return layer.withColumns(bounds()).select("feature_id", *BASIN, *DECADES, "class_index", "label", *BOUNDS)
@@ -71,7 +72,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first outline and its centroid for each badly modelled basin, null where there is none."""
-    located = layers.locate_flagged(_flagged(spark, data_dir), read_table(spark, data_dir, "basin_outlines"))
+    places = layers.station_places(read_table(spark, data_dir, "basin_outlines"))
+    located = layers.locate_flagged(_flagged(spark, data_dir), places)
     return located.select("list_name", "station_id", "fail_count", "feature_id", "lon", "lat")
 
 

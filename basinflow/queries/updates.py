@@ -1,6 +1,7 @@
 """Stored tables that are kept current, by monthly batches or from streams. Each query returns the final table.
 
 The streaming queries replay their input in several deliveries, and are restarted from their checkpoint for each.
+Run again on the same `output_dir`, every query here carries on from where it stopped.
 """
 
 from __future__ import annotations
@@ -31,10 +32,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str, folder: str, *togeth
 def upsert_late_forcing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_before: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """Daily EM-Earth, stored from the first load and then updated with each month's late files.
-
-    Run again on the same `output_dir`, it takes in only the batches that the table lacks.
-    """
+    """Daily EM-Earth, stored from the first load and then updated with each month's late files."""
     store = DailyStore(spark, output_dir or scratch_path(spark, "daily-store"), DEFAULTS.rules(EM_EARTH))
     for batch, samples in monthly_batches(read_samples(spark, data_dir, EM_EARTH), first_before):
         store.add(batch, samples)

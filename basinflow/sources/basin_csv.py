@@ -7,20 +7,28 @@ it changes when the file is whole: a stopped run keeps what it finished, and a r
 
 from __future__ import annotations
 
-import re
+import csv
+import io
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from basinflow.functions.columns import nan_to_null, quoted
 from basinflow.functions.ids import UNFINISHED_MARK
 from basinflow.operators.joins import union_all
-from basinflow.settings import BASIN
+from basinflow.settings import BASIN, BASIN_DAY
 from basinflow.sources.text_files import source_file_name
 from basinflow.storage import Folder, materialize, open_folder
 
@@ -30,42 +38,77 @@ _MANIFEST_SCHEMA = "country string, station_id string, file_path string, n_rows
 def write_basin_csvs(
     days: DataFrame, folder: str, label: str, *, basins: DataFrame | None = None, resume: bool = False
 ) -> DataFrame:
-    """Write each basin's days in date order, and return `file_path` and `n_rows` for each basin.
+    """Write each basin's dates and numbers in date order, and return `file_path` and `n_rows` per basin.
 
-    `days` has one row per basin and date, so the calendar bounds what a task holds at a time.
+    `days` has one row per basin and date, so the calendar bounds the size of a file.
 
     Args:
         basins: Basins that get a file, if only a header, even when they have no day.
         resume: Add to the files of an earlier run, none of which is replaced. Otherwise they are an error.
     """
+    values = [field for field in days.schema if field.name not in BASIN_DAY]
+    if texts := [field.name for field in values if not isinstance(field.dataType, NumericType)]:
+        raise ValueError(f"Columns {texts} are not numeric")
     target = Folder(days.sparkSession, folder)
     if not resume and _country_folders(target, label):
         raise FileExistsError(f"{folder} already holds '{label}' outputs")
     target.create()
-    uri = target.uri
 
-    def write(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        country, station_id = (part.as_py() for part in key)
-        if "/" in country + station_id:
-            raise ValueError(f"Basin {country!r}, {station_id!r} cannot name a file")
-        path = f"{country}_{label}/{station_id}.csv"
-        dated = rows.drop_columns(list(BASIN)).sort_by("date").slice(0, len(rows) - rows["date"].null_count)
-        _write_whole(open_folder(uri), path, dated)
-        return pa.Table.from_pylist(
-            [{"country": country, "station_id": station_id, "file_path": path, "n_rows": len(dated)}]
-        )
+    columns = ["date", *(field.name for field in values)]
+    rows = days if basins is None else union_all([days, basins.select(*BASIN)])
+    ordered = rows.repartition(*BASIN).sortWithinPartitions("station_id", "country", "date")
+    write = partial(_write_partition, target.uri, label, columns)
+    written = nan_to_null(ordered).mapInArrow(write, _MANIFEST_SCHEMA)
+    return materialize(written, "written-files")
+
 
-    rows = nan_to_null(days if basins is None else union_all([days, basins.select(*BASIN)]))
-    return materialize(rows.groupBy(*BASIN).applyInArrow(write, _MANIFEST_SCHEMA), "written-files")
+class _Piece(NamedTuple):
+    """Consecutive rows of one basin, as CSV lines."""
 
+    basin: tuple[str, str]
+    n_rows: int
+    text: memoryview
 
-def _write_whole(folder: fs.FileSystem, path: str, rows: pa.Table) -> None:
+
+def _write_partition(
+    uri: str, label: str, columns: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    folder, header, written = open_folder(uri), io.StringIO(), []
+    csv.writer(header, lineterminator="\n").writerow(columns)
+    pieces = (piece for batch in batches for piece in _pieces(batch, columns))
+    for (country, station_id), group in groupby(pieces, key=attrgetter("basin")):
+        if "/" in country + station_id:
+            raise ValueError(f"Basin {country!r}, {station_id!r} cannot name a file")
+        path, own = f"{country}_{label}/{station_id}.csv", list(group)
+        _write_whole(folder, path, b"".join([header.getvalue().encode(), *(piece.text for piece in own)]))
+        n_rows = sum(piece.n_rows for piece in own)
+        written.append({"country": country, "station_id": station_id, "file_path": path, "n_rows": n_rows})
+    if written:
+        yield pa.RecordBatch.from_pylist(written)
+
+
+def _pieces(batch: pa.RecordBatch, columns: list[str]) -> Iterator[_Piece]:
+    """Format a sorted batch in one go, and cut the text where the basin changes. Undated rows give no line."""
+    sink = pa.BufferOutputStream()
+    options = pyarrow.csv.WriteOptions(include_header=False, batch_size=len(batch))
+    pyarrow.csv.write_csv(batch.select(columns), sink, options)
+    text = memoryview(sink.getvalue())
+    line_starts = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")) + 1)
+    start = 0
+    for end in np.union1d(*(pc.run_end_encode(batch[key]).run_ends for key in BASIN)):
+        first = start + batch["date"][start:end].null_count
+        basin = tuple(batch[key][start].as_py() for key in BASIN)
+        yield _Piece(basin, int(end - first), text[line_starts[first] : line_starts[end]])
+        start = end
+
+
+def _write_whole(folder: fs.FileSystem, path: str, content: bytes) -> None:
     if folder.get_file_info(path).is_file:
         return
     folder.create_dir(path.partition("/")[0])
     unfinished = f"{path}.{uuid.uuid4().hex}{UNFINISHED_MARK}"
     with folder.open_output_stream(unfinished) as file:
-        pyarrow.csv.write_csv(rows, file, pyarrow.csv.WriteOptions(quoting_header="none"))
+        file.write(content)
     folder.move(unfinished, path)
 
 
@@ -83,8 +126,9 @@ def read_basin_csvs(spark: SparkSession, folder: str, label: str, columns: Seque
     rows = spark.read.options(positiveInf="inf", negativeInf="-inf").csv(
         countries, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
     )
+    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
     return rows.select(
-        F.regexp_extract("_metadata.file_path", rf"([^/]*)_{re.escape(label)}/[^/]*$", 1).alias("country"),
-        F.regexp_replace(source_file_name(), r"\.csv$", "").alias("station_id"),
+        F.substring_index(folder_and_file, "_", 1).alias("country"),
+        F.substring_index(source_file_name(), ".csv", 1).alias("station_id"),
         "*",
     )

@@ -12,11 +12,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basinflow.functions.columns import quoted
+from basinflow.operators.joins import sized
 from basinflow.storage import Folder, cached
 
 DELETED = "_deleted"
@@ -91,7 +92,7 @@ class KeyedTable(_BatchTable):
         self.max_changes = max_changes
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changed ones are ranked; the bulk is just checked against their keys."""
+        """The current rows. Only the changed ones are grouped; the bulk is just checked against their keys."""
         live = self._live_commits()
         whole = self._scan(live[:1]).selectExpr(*self._columns)
         return self._apply(whole, self._scan(live[1:])) if live[1:] else whole
@@ -99,7 +100,7 @@ class KeyedTable(_BatchTable):
     def lookup(self, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
         """The current rows that match `wanted` in its key columns and meet a condition on the keys."""
         versions = self._scan(self._live_commits()).where(where)
-        return self._newest(versions.join(wanted, wanted.columns, "left_semi"))
+        return self._newest(versions.join(sized(wanted), wanted.columns, "left_semi"))
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Replace or add rows by key. A row whose optional column `DELETED` is true removes its key."""
@@ -113,6 +114,9 @@ class KeyedTable(_BatchTable):
         elif n_live > self.max_changes:
             current = self._apply(self.read(), changes.selectExpr("*", "0 AS _version"))
             changes, kind = current.selectExpr("*", f"false AS {DELETED}"), "whole"
+        else:
+            # Changes are usually few, and should not be scattered over a file per shuffle partition.
+            changes = changes.hint("rebalance")
         self._commit(batch, kind, changes.sortWithinPartitions(self.along) if self.along else changes)
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -149,8 +153,10 @@ class KeyedTable(_BatchTable):
         return self.spark.read.schema(schema).parquet(*map(self._folder_of, commits))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return versions.withColumn("_age", age).where(f"_age = 1 AND NOT {DELETED}").selectExpr(*self._columns)
+        values = [quoted(name) for name in (*self.schema.names, DELETED) if name not in self.keys]
+        newest = versions.groupBy(*self.keys).agg(*(F.expr(f"max_by({v}, _version) AS {v}") for v in values))
+        return newest.where(f"NOT {DELETED}").selectExpr(*self._columns)
 
     def _apply(self, current: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._newest(changes).unionByName(current.join(changes, self.keys, "left_anti"))
+        unchanged = current.join(sized(changes.select(*self.keys)), self.keys, "left_anti")
+        return self._newest(changes).unionByName(unchanged)

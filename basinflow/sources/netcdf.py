@@ -7,6 +7,7 @@ Blocks are compact to store, and Spark flattens them into whichever shape a job
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -42,13 +43,16 @@ def decode_contents(files: DataFrame) -> DataFrame:
     return map_files(files.select("file_path", "file_bytes"), None, _decode, _BLOCK_SCHEMA)
 
 
-def _decode(folder: fs.FileSystem | None, file_path: str, file_bytes: bytes | None = None) -> list[dict]:
+def _decode(folder: fs.FileSystem | None, file_path: str, file_bytes: bytes | None = None) -> Iterator[dict]:
     # Storage errors are left to fail the task, which Spark retries. Only bad content goes to quarantine.
-    content = read_bytes(folder, file_path) if file_bytes is None else file_bytes
+    blocks = _blocks(read_bytes(folder, file_path) if file_bytes is None else file_bytes)
     try:
-        return [{"file_path": file_path, **block} for block in _blocks(content)]
+        # Whatever is wrong with a file shows by its first block.
+        first = next(blocks)
     except (ValueError, TypeError, OverflowError) as error:
-        return [{"file_path": file_path, "error": str(error)}]
+        first = {"error": str(error)}
+    for block in chain([first], blocks):
+        yield {"file_path": file_path, **block}
 
 
 def _blocks(content: bytes) -> Iterator[dict]:

@@ -1,14 +1,17 @@
 """Decoding polygon shapefiles into outlines.
 
-A shapefile is a `.shp` with the shapes and a `.dbf` with their fields, matched by position. The format limits
-each to 2 GB, so a pair is one task's work.
+A shapefile is a `.shp` with the shapes and a `.dbf` with their fields, matched by position. One often holds a
+whole continent's basins, so it is decoded in two steps: a task checks each pair by its record headers and cuts it
+into stretches of records, and the stretches are then decoded in parallel.
 """
 
 from __future__ import annotations
 
+import io
 import struct
 from collections.abc import Iterator, Mapping
 from functools import partial
+from typing import BinaryIO
 
 import numpy as np
 from pyarrow import fs
@@ -17,17 +20,19 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
 from basinflow.functions.geometry import RINGS_TYPE
-from basinflow.sources.files import UnreadableFile, map_files, read_bytes, spread_by_size
+from basinflow.sources.files import UnreadableFile, map_files, spread_by_size
 from basinflow.storage import materialize
 
 # The fields that identify a basin, by the column that each becomes.
 BASIN_FIELDS = {"country": "Country", "station_id": "Station_id"}
+RECORDS_PER_STRETCH = 64
 
 _SHP_SIGNATURE = (9994).to_bytes(4, "big")
 _SHP_HEADER_BYTES = 100
 _NULL_SHAPE = 0
-# Polygon, PolygonZ and PolygonM, whose records all begin with the same planar part.
+# Polygon, PolygonZ and PolygonM. Each begins with its type, box, ring count and point count.
 _POLYGON_SHAPES = (5, 15, 25)
+_POLYGON_HEADER_BYTES = 44
 _DBF_VERSIONS = (0x03, 0x83, 0x8B)
 
 
@@ -41,92 +46,123 @@ def read_outlines(
     all of its outlines or none.
     """
     pairs = (
-        listing.where(r"file_path RLIKE '\\.(shp|dbf)\\z'")
-        .groupBy(F.expr("left(file_path, length(file_path) - 4)").alias("base"))
+        listing.where(F.col("file_path").rlike(r"\.(shp|dbf)\z"))
+        .groupBy(F.expr("left(file_path, length(file_path) - 4) AS base"))
         .agg(F.expr("collect_list(file_path) AS paths"), F.expr("sum(size_bytes) AS size_bytes"))
     )
-    records = map_files(
+    stretches = map_files(
         spread_by_size(pairs).select("base", "paths"),
         root,
-        partial(_decode_pair, list(fields.values())),
-        "file_path string, reason string, stem string, record_no int, fields array<string>, "
-        "xs array<array<double>>, ys array<array<double>>",
+        _check_and_cut,
+        "file_path string, reason string, base string, first int, offsets array<bigint>, size_bytes bigint",
+    )
+    stretches = materialize(stretches, "stretches")
+    records = map_files(
+        spread_by_size(stretches.where("reason IS NULL")).select("base", "first", "offsets"),
+        root,
+        partial(_decode_stretch, list(fields.values())),
+        "base string, record_no int, fields array<string>, xs array<array<double>>, ys array<array<double>>",
     )
-    records = materialize(records, "shapes")
-    outlines = records.where("reason IS NULL").selectExpr(
-        "stem",
+    outlines = records.selectExpr(
+        "substring_index(base, '/', -1) AS stem",
         "record_no",
         *(f"fields[{place}] AS {quoted(column)}" for place, column in enumerate(fields)),
         f"CAST(zip_with(xs, ys, (x, y) -> arrays_zip(x, y)) AS {RINGS_TYPE}) AS rings",
     )
-    return outlines, records.where("reason IS NOT NULL").select("file_path", "reason")
+    return outlines, stretches.where("reason IS NOT NULL").select("file_path", "reason")
+
+
+def _open(folder: fs.FileSystem, path: str) -> BinaryIO:
+    return io.BufferedReader(folder.open_input_file(path), 2**16)
 
 
-def _decode_pair(fields: list[str], folder: fs.FileSystem, base: str, paths: list[str]) -> list[dict]:
+def _check_and_cut(folder: fs.FileSystem, base: str, paths: list[str]) -> Iterator[dict]:
     try:
         if len(paths) < 2:
             raise UnreadableFile("no .dbf file" if paths[0].endswith(".shp") else "no .shp file")
-        shapes = list(_shapes(read_bytes(folder, f"{base}.shp")))
-        records = list(_records(read_bytes(folder, f"{base}.dbf"), fields))
-        if len(shapes) != len(records):
-            raise UnreadableFile(f"{len(shapes)} shapes but {len(records)} records")
-    except (ValueError, struct.error) as error:
-        reason = str(error) if isinstance(error, UnreadableFile) else "damaged record"
-        return [{"file_path": path, "reason": reason} for path in paths]
-    return [
-        {
-            "stem": base.rpartition("/")[2],
-            "record_no": number,
-            "fields": record,
-            "xs": [ring[:, 0] for ring in rings],
-            "ys": [ring[:, 1] for ring in rings],
-        }
-        for number, (rings, record) in enumerate(zip(shapes, records), 1)
-        if rings is not None and record is not None
-    ]
-
-
-def _shapes(content: bytes) -> Iterator[list[np.ndarray] | None]:
-    """The rings of each record of a `.shp`, or None for a null shape. The format counts 16-bit words."""
-    if not content.startswith(_SHP_SIGNATURE):
+        with _open(folder, f"{base}.shp") as shp, _open(folder, f"{base}.dbf") as dbf:
+            bounds, n_records = _shape_bounds(shp), _FieldTable(dbf).n_records
+        if len(bounds) - 1 != n_records:
+            raise UnreadableFile(f"{len(bounds) - 1} shapes but {n_records} records")
+    except UnreadableFile as error:
+        yield from ({"file_path": path, "reason": str(error)} for path in paths)
+        return
+    for first in range(0, n_records, RECORDS_PER_STRETCH):
+        *offsets, end = bounds[first : first + RECORDS_PER_STRETCH + 1]
+        yield {"base": base, "first": first, "offsets": offsets, "size_bytes": end - offsets[0]}
+
+
+def _decode_stretch(
+    fields: list[str], folder: fs.FileSystem, base: str, first: int, offsets: list[int]
+) -> Iterator[dict]:
+    with _open(folder, f"{base}.shp") as shp, _open(folder, f"{base}.dbf") as dbf:
+        table = _FieldTable(dbf)
+        for place, offset in enumerate(offsets, first):
+            (_, counts), texts = _shape_header(shp, offset), table.record(place, fields)
+            if counts is None or texts is None:
+                continue
+            n_rings, n_points = counts
+            starts = np.frombuffer(shp.read(4 * n_rings), "<i4")
+            points = np.frombuffer(shp.read(16 * n_points), "<f8")
+            xs, ys = (np.split(points[axis::2], starts)[1:] for axis in (0, 1))
+            yield {"base": base, "record_no": place + 1, "fields": texts, "xs": xs, "ys": ys}
+
+
+def _shape_bounds(shp: BinaryIO) -> list[int]:
+    """Where each record of a `.shp` starts, and where the last one ends. The format counts 16-bit words."""
+    header = shp.read(_SHP_HEADER_BYTES)
+    if not header.startswith(_SHP_SIGNATURE):
         raise UnreadableFile("not a .shp file")
-    end = 2 * int.from_bytes(content[24:28], "big")
-    if len(content) < max(end, _SHP_HEADER_BYTES):
+    end = max(2 * int.from_bytes(header[24:28], "big"), _SHP_HEADER_BYTES)
+    if shp.seek(0, io.SEEK_END) < end:
         raise UnreadableFile(".shp file cut off")
-    position = _SHP_HEADER_BYTES
-    while position < end:
-        (words,) = struct.unpack_from(">4xI", content, position)
-        record = content[position + 8 : position + 8 + 2 * words]
-        position += 8 + 2 * words
-        (shape_type,) = struct.unpack_from("<i", record)
-        if shape_type == _NULL_SHAPE:
-            yield None
-        elif shape_type in _POLYGON_SHAPES:
-            n_rings, n_points = struct.unpack_from("<36xII", record)
-            starts = np.frombuffer(record, "<i4", n_rings, 44)
-            points = np.frombuffer(record, "<f8", 2 * n_points, 44 + 4 * n_rings).reshape(-1, 2)
-            yield np.split(points, starts)[1:]
-        else:
-            raise UnreadableFile("not polygons")
-
-
-def _records(content: bytes, fields: list[str]) -> Iterator[list[str | None] | None]:
-    """The wanted fields of each record of a `.dbf`, or None for a deleted record."""
-    if len(content) < 32 or content[0] not in _DBF_VERSIONS:
-        raise UnreadableFile("not a .dbf file")
-    n_records, header_bytes, record_bytes = struct.unpack_from("<4xIHH", content)
-    end = header_bytes + n_records * record_bytes
-    if len(content) < end:
-        raise UnreadableFile(".dbf file cut off")
-    spans, offset = {}, 1
-    for position in range(32, header_bytes - 32, 32):
-        name, width = struct.unpack_from("11s5xB", content, position)
-        spans[_text(name.partition(b"\0")[0])] = slice(offset, offset + width)
-        offset += width
-    for position in range(header_bytes, end, record_bytes):
-        record = content[position : position + record_bytes]
-        deleted = record.startswith(b"*")
-        yield None if deleted else [_text(record[spans[name]]) if name in spans else None for name in fields]
+    bounds = [_SHP_HEADER_BYTES]
+    while bounds[-1] < end:
+        bounds.append(_shape_header(shp, bounds[-1])[0])
+    if bounds[-1] > end:
+        raise UnreadableFile("damaged record")
+    return bounds
+
+
+def _shape_header(shp: BinaryIO, offset: int) -> tuple[int, tuple[int, int] | None]:
+    """Read a record up to its rings. Returns its end, and its ring and point counts unless it is a null shape."""
+    shp.seek(offset)
+    length = 2 * int.from_bytes(shp.read(8)[4:], "big")
+    start = shp.read(min(length, _POLYGON_HEADER_BYTES)).ljust(_POLYGON_HEADER_BYTES, b"\0")
+    shape_type = int.from_bytes(start[:4], "little")
+    if shape_type == _NULL_SHAPE:
+        return offset + 8 + length, None
+    if shape_type not in _POLYGON_SHAPES:
+        raise UnreadableFile("not polygons")
+    n_rings, n_points = struct.unpack("<36xII", start)
+    if _POLYGON_HEADER_BYTES + 4 * n_rings + 16 * n_points > length:
+        raise UnreadableFile("damaged record")
+    return offset + 8 + length, (n_rings, n_points)
+
+
+class _FieldTable:
+    """The records of a `.dbf`, which all have the same length and so can be read in any order."""
+
+    def __init__(self, dbf: BinaryIO) -> None:
+        header = dbf.read(32)
+        if len(header) < 32 or header[0] not in _DBF_VERSIONS:
+            raise UnreadableFile("not a .dbf file")
+        self.n_records, self._start, self._record_bytes = struct.unpack_from("<4xIHH", header)
+        descriptors = dbf.read(32 * max((self._start - 33) // 32, 0))
+        if dbf.seek(0, io.SEEK_END) < self._start + self.n_records * self._record_bytes:
+            raise UnreadableFile(".dbf file cut off")
+        self._dbf, self._spans, offset = dbf, {}, 1
+        for name, width in struct.iter_unpack("11s5xB15x", descriptors):
+            self._spans[_text(name.partition(b"\0")[0])] = slice(offset, offset + width)
+            offset += width
+
+    def record(self, place: int, fields: list[str]) -> list[str | None] | None:
+        """The wanted fields of a record, or None if it is marked as deleted."""
+        self._dbf.seek(self._start + place * self._record_bytes)
+        record = self._dbf.read(self._record_bytes)
+        if record.startswith(b"*"):
+            return None
+        return [_text(record[self._spans[name]]) if name in self._spans else None for name in fields]
 
 
 def _text(padded: bytes) -> str | None:

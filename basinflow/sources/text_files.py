@@ -22,7 +22,8 @@ _PREFIXED_LIST = "allow_"
 
 def source_file_name() -> Column:
     """The name of the file that a row was read from, which Spark reports in URL encoding."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    name = "_metadata.file_name"
+    return F.expr(f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

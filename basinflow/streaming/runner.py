@@ -7,6 +7,7 @@ a table, which recognises a batch that is repeated after a restart.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from basinflow.storage import Folder
 
 DELIVERIES = 3
 
+BatchHandler = Callable[[str, DataFrame], None]
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int = 10_000
@@ -28,7 +31,7 @@ def watch_parquet(
 
 
 def start_feeding(
-    stream: DataFrame, add: Callable[[str, DataFrame], None], checkpoint_dir: str, every: str | None = None
+    stream: DataFrame, add: BatchHandler, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Pass each micro-batch to a store's `add`, under a name that stays the same when the batch is repeated.
 
@@ -43,28 +46,35 @@ def start_feeding(
 class Replay:
     """A stored table cut into deliveries that can be released to a stream one by one, as for a backfill.
 
-    Rows that agree in `together` arrive together, and otherwise in no particular order.
+    Rows that agree in `together` arrive together, and otherwise in no particular order. On the folder of a stopped
+    replay, it carries on with the deliveries that were still waiting.
     """
 
     def __init__(self, rows: DataFrame, folder: str, together: Sequence[str], deliveries: int = DELIVERIES) -> None:
         spark = rows.sparkSession
-        numbered = rows.withColumn("delivery", F.pmod(F.xxhash64(*together), deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        Folder(spark, f"{folder}/inbox").create()
-        self.stream = watch_parquet(spark, f"{folder}/inbox", rows.schema)
         self._folder = Folder(spark, folder)
-        self._waiting = [name for name in Folder(spark, f"{folder}/waiting").names() if "=" in name]
+        complete = Folder(spark, f"{folder}/complete")
+        if not complete.names():
+            attempt = f"waiting-{uuid.uuid4().hex}"
+            numbered = rows.withColumn("delivery", F.pmod(F.xxhash64(*together), deliveries))
+            numbered.write.partitionBy("delivery").parquet(f"{folder}/{attempt}")
+            Folder(spark, f"{folder}/inbox").create()
+            complete.touch(attempt)
+        (self._attempt,) = complete.names()
+        self._waiting = [name for name in Folder(spark, f"{folder}/{self._attempt}").names() if "=" in name]
+        self.stream = watch_parquet(spark, f"{folder}/inbox", rows.schema)
 
     def release(self) -> bool:
-        """Let the next delivery arrive. False if none was left."""
-        if not self._waiting:
-            return False
-        name = self._waiting.pop(0)
-        self._folder.rename(f"waiting/{name}", f"inbox/{name.replace('=', '-')}")
-        return True
+        """Let the next delivery arrive, if there is one, and tell whether more are waiting."""
+        if self._waiting:
+            name = self._waiting.pop(0)
+            self._folder.rename(f"{self._attempt}/{name}", f"inbox/{name.replace('=', '-')}")
+        return bool(self._waiting)
 
 
-def play(replays: Sequence[Replay], stream: DataFrame, add: Callable[[str, DataFrame], None], checkpoint_dir: str) -> None:
+def play(replays: Sequence[Replay], stream: DataFrame, add: BatchHandler, checkpoint_dir: str) -> None:
     """Release all deliveries. After each, the query is started from its checkpoint, catches up and stops."""
-    while sum(replay.release() for replay in replays):
+    more = [True]
+    while any(more):
+        more = [replay.release() for replay in replays]
         start_feeding(stream, add, checkpoint_dir).awaitTermination()

@@ -55,7 +55,12 @@ class StormStore:
             finished_samples(samples)
             .where("prcp > 0")
             .selectExpr(
-                *BASIN, "ts AS storm_start", "ts AS storm_end", "1 AS n_samples", "prcp AS total_prcp", "prcp AS peak_prcp"
+                *BASIN,
+                "ts AS storm_start",
+                "ts AS storm_end",
+                "1 AS n_samples",
+                "prcp AS total_prcp",
+                "prcp AS peak_prcp",
             )
             .groupBy(*BASIN, (micros - F.pmod(micros, self.gap_hours * HOUR_US)).alias("slot"))
             .agg(*map(F.expr, _JOINED))

@@ -43,7 +43,8 @@ _FAULTY_RHYTHMS = [
 def tables(seed=0):
     """The rows of each table."""
     dice = random.Random(seed)
-    starts = {basin: datetime(dice.choice([1955, 1969, 1979, 2007, 2019]), *dice.choice([(3, 9), (9, 20), (12, 28)])) for basin in BASINS}
+    years, days = [1955, 1969, 1979, 2007, 2019], [(3, 9), (9, 20), (12, 28)]
+    starts = {basin: datetime(dice.choice(years), *dice.choice(days)) for basin in BASINS}
     return {
         **_forcing(dice, starts),
         "flow_observations": [row for basin in BASINS[1:] for row in _entries(dice, basin, starts[basin])],
@@ -83,14 +84,20 @@ def _series(dice, basin, source, start):
     rows = []
     for name, own in files.items():
         loaded_at = dice.choice([datetime(2023, 12, 5), datetime(2024, 2, 29, 23, 59), datetime(2024, 3, 1)])
+        file = {**_key(basin), "file_name": f"{source.name}_{name}", "loaded_at": loaded_at}
         for ts in own:
             for hru in units:
-                choices = [None, NAN] if ts.date() == blank_day else [None, NAN, 0.0, 0.0, 1.0, -2.5, 400.0]
-                values = {v: dice.choice(choices + [dice.randrange(999) / 8] * 5 * (len(choices) > 2)) for v in source.variables}
-                rows.append({**_key(basin), "file_name": f"{source.name}_{name}", "hru": hru, "ts": ts, "loaded_at": loaded_at, **values})
+                values = {variable: _measurement(dice, ts.date() == blank_day) for variable in source.variables}
+                rows.append({**file, "hru": hru, "ts": ts, **values})
     return rows
 
 
+def _measurement(dice, is_missing):
+    if is_missing:
+        return dice.choice([None, NAN])
+    return dice.choice([None, NAN, 0.0, 0.0, 1.0, -2.5, 400.0] + [dice.randrange(999) / 8] * 5)
+
+
 def _entries(dice, basin, start):
     first = start + dice.choice([-3, -3, -3, -3, 5000]) * DAY + dice.choice([0] * 15 + [6]) * HOUR
     stamps = [first + offset * DAY for offset in range(dice.choice([1, 12, 80, 80, 80])) if dice.random() < 0.95]
@@ -179,7 +186,8 @@ def _flagged(dice):
 
 
 def _attributes(dice):
-    texts = [None, "", " both ends ", 'a "b", c\\', "one\ntwo\r\nthree\rfour\n", "n/a", "#ñ\t", '""', "null", "x" * 30_000]
+    texts = [None, "", " both ends ", 'a "b", c\\', "one\ntwo\r\nthree\rfour\n", "n/a", "#ñ\t", '""', "null"]
+    texts.append("long" * 8000)
     keys = [*BASINS[2:], *dice.sample(BASINS, 6), (None, "00000001"), ("USA", None)]
     dice.shuffle(keys)
 
@@ -206,7 +214,8 @@ def _attributes(dice):
 
 
 def _outlines(dice):
-    def shapes(x, y):
+    def shapes():
+        x, y = dice.randint(-101, -95), dice.randint(39, 45)
         square = box(x, y, x + 4, y + 4)
         return [
             [square],
@@ -232,7 +241,7 @@ def _outlines(dice):
     dice.shuffle(keys)
     kinds = [*range(17), *(number % 8 for number in range(len(keys)))]
     return [
-        {**_key(basin), "crs": dice.choice([None, "EPSG:4326"]), "rings": shapes(dice.randint(-101, -95), dice.randint(39, 45))[kind]}
+        {**_key(basin), "crs": dice.choice([None, "EPSG:4326"]), "rings": shapes()[kind]}
         for basin, kind in zip(keys, kinds)
     ]
 

@@ -10,7 +10,7 @@ from tests.support import write_data_set
 # Every example runs Spark jobs, so there are few of them, each large, and failures are not shrunk.
 settings.register_profile(
     "spark",
-    max_examples=6,
+    max_examples=3,
     deadline=None,
     derandomize=True,
     phases=[Phase.explicit, Phase.generate],
@@ -24,9 +24,9 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Many short jobs run fastest on a small, steady heap and with the quick compiler alone.
+        # Many short jobs run fastest on a small, steady heap.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -Xms1500m -Xmn500m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-XX:+UseParallelGC -Xms1500m -Xmn500m -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m"
         ),
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),

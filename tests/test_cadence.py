@@ -21,7 +21,7 @@ def many_series(draw):
     """Stamps by station. Each series mixes just a few step lengths, so that ties are common."""
     dice = draw(st.randoms(use_true_random=True))
     series = {}
-    for station in range(150):
+    for station in range(400):
         steps = dice.choices(dice.sample(STEPS, 3), k=dice.choice([0, 1, 2, 4, 6, 9, 40]))
         start = at(dice.choice(["1969-12-30 22:00", "2019-03-09 02:30"]))
         series[f"{station:03d}"] = list(accumulate(steps, initial=start))

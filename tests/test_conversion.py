@@ -95,10 +95,12 @@ def test_the_command_line_converts_and_reports(spark, archive, tmp_path, capsys)
     }
     write_files(tmp_path, inputs)
     chosen = ["--settings", f"{tmp_path}/settings.json"]
-    main(["convert", archive, f"{tmp_path}/out", "--register", f"{tmp_path}/register.csv", "--lists", f"{tmp_path}/lists", *chosen])
+    filters = ["--register", f"{tmp_path}/register.csv", "--lists", f"{tmp_path}/lists"]
+    main(["convert", archive, f"{tmp_path}/out", *filters, *chosen])
     main(["coverage", f"{tmp_path}/out", f"{tmp_path}/reports", *chosen])
 
-    assert capsys.readouterr().out.splitlines() == ["skipped: 1", "written: 2", f"{tmp_path}/reports/coverage_2_basins.csv"]
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["skipped: 1", "written: 2", f"{tmp_path}/reports/coverage_2_basins.csv"]
     lines = (tmp_path / "out/MEX_1sources/05.csv").read_text().splitlines()
     assert lines[:3] == ["date,prcp,q_obs", "1999-12-30,1,0.5", "1999-12-31,,0.5"]
     report = (tmp_path / "reports/coverage_2_basins.csv").read_text().splitlines()

@@ -58,7 +58,8 @@ def test_malformed_metadata_records_go_to_quarantine(spark, tmp_path):
     folder = write_data_set(tmp_path / "in", raw_files=[{"file_path": p, "file_bytes": b} for p, b in files.items()])
     stations = ingest.scan_csv_table(spark, folder, f"{tmp_path}/out")
 
-    records = [("#", "02", None, 0.5, 3), *[("CAN", None, " blank \\", None, None)] * 2, ("USA", "001", 'a, "b"\r\nc', 1.5, -2)]
+    blank = ("CAN", None, " blank \\", None, None)
+    records = [("#", "02", None, 0.5, 3), blank, blank, ("USA", "001", 'a, "b"\r\nc', 1.5, -2)]
     paths = list(files)[:2]
     assert rows_of(stations) == [(path, *record) for path in paths for record in records]
     quarantine = spark.read.parquet(f"{tmp_path}/out/stations_quarantine")
@@ -86,13 +87,14 @@ def test_a_copied_csv_keeps_its_header_and_the_spelling_of_every_value(spark, tm
 def test_the_coverage_report_is_one_sorted_file_named_by_its_size(spark, awkward_dir, tmp_path):
     report = rows_of(coverage.coverage_report(spark, awkward_dir, str(tmp_path)))
     header, *records = records_in(tmp_path / f"coverage_{len(report)}_basins.csv")
-    assert [name.lower() for name in header[:3]] == ["country", "station_id", "start_date"]
+    assert ",".join(header) == "Country,Station_id,Start_date,End_date,Total_years,Start_decade,End_decade"
     assert records == [list(map(str, row)) for row in report]
     assert all(Path(tmp_path, f"{row[0]}_4sources", f"{row[1]}.csv").exists() for row in report)
 
 
 def test_the_worst_basins_are_written_as_a_flagged_list(spark, data_dir, tmp_path):
-    worst = rows_of(hydrology.worst_basins_by_nse(spark, data_dir, str(tmp_path)), "position", "station_id", "fail_count")
+    ranked = hydrology.worst_basins_by_nse(spark, data_dir, str(tmp_path))
+    worst = rows_of(ranked, "position", "station_id", "fail_count")
     (path,) = tmp_path.glob("*.csv")
     assert records_in(path) == [["basin", "count"], *([station, str(count)] for _, station, count in worst)]
     assert rows_of(read_flagged_lists(spark, str(tmp_path))) == sorted((path.stem, *row[1:]) for row in worst)

@@ -81,7 +81,8 @@ def test_ice_classifier(spark, folder, data_dir, tmp_path):
 
 def test_the_recurrent_network_predicts_every_day_of_the_training_table(spark, folder, data_dir):
     result = models.sequence_discharge_model(spark, folder).toArrow()
-    assert_same_table(result.select([*DAY, "q_obs"]), run_sql(conversion_sql.TRAINING_TABLE, folder).select([*DAY, "q_obs"]))
+    training_table = run_sql(conversion_sql.TRAINING_TABLE, folder)
+    assert_same_table(result.select([*DAY, "q_obs"]), training_table.select([*DAY, "q_obs"]))
     rows = result.to_pandas()
     assert np.isfinite(rows.predicted_mm).all() and (rows.predicted_mm >= 0).all()
     known = rows.dropna(subset="runoff_mm")

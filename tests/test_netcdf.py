@@ -27,12 +27,13 @@ HDF5_START = b"\x89HDF\r\n\x1a\n"
 
 
 def packed_file(**options):
+    packing = {"scale_factor": 0.5, "add_offset": 10.0, "_FillValue": -9}
     variables = {
         "time": (("time",), "i", [0, 1, 1], {"units": "hours since 1950-01-01 06:00:00"}),
         "latitude": (("hru",), "d", [45.0, 46.0], {}),
         "time_bnds": (("time", "bounds"), "d", [0.0] * 6, {}),
         "flag": (("time",), "b", [0, 1, -1], {"_FillValue": -1}),
-        "T_1.5m": (("time", "hru"), "h", [1, 2, -9, 4, 5, 6], {"scale_factor": 0.5, "add_offset": 10.0, "_FillValue": -9}),
+        "T_1.5m": (("time", "hru"), "h", [1, 2, -9, 4, 5, 6], packing),
         "mtpr": (("time", "hru"), "f", [0.25, 1e20, NAN, 0, 0, 0], {"_FillValue": 1e20}),
     }
     return netcdf_bytes({"time": 3, "hru": 2, "bounds": 2}, variables, **options)
@@ -134,15 +135,16 @@ def made_up_dir(spark, tmp_path_factory):
     ramp = [float(step) for step in range(len(long))]
     weather = series_file(HOURS, {"mtpr": [None] * 3, "RDRS_v2.1_P_TT_1.5m": [1.0, 2.0, NAN]}, n_hru=1)
     discharge = series_file([START, HOURS[1], START], {"q_obs": [None, 1.0, 2.0], DISCHARGE_FLAGS[2]: [1.0, None, 0.0]})
+    no_steps, three_units = series_file([], {"t": []}, n_hru=1), series_file(long, {"t": ramp * 3}, n_hru=3)
     basins = {
         "USA_01": ({"ERA5_EM_Earth_RDRS_daymet (é).nc": weather, "ERA5.nc.tmp": b"half", "era5.nc": b""}, discharge),
         "USA_02": ({"ERA5_long.nc": series_file(long, {"t": ramp}, n_hru=1)}, series_file(long[::-1], {"q_obs": ramp})),
-        "USA_03": ({"ERA5_a.nc": weather, "ERA5_b.nc": weather, "ERA5_c.nc": series_file([], {"t": []}, n_hru=1)}, discharge),
+        "USA_03": ({"ERA5_a.nc": weather, "ERA5_b.nc": weather, "ERA5_c.nc": no_steps}, discharge),
         "USA_04": ({"ERA5_a.nc": weather, "ERA5_b.nc": b""}, discharge),
         "USA_05": ({"ERA5.nc": weather, "RDRS.nc.tmp": weather}, discharge),
         "USA_06": ({"ERA5.nc": weather}, series_file(long, {"stage": ramp})),
         "USA_07": ({"ERA5.nc": weather}, discharge[:-1]),
-        "CAN_01": ({"ERA5.nc": packed_file(version=2), "ERA5_long.nc": series_file(long, {"t": ramp * 3}, n_hru=3)}, discharge),
+        "CAN_01": ({"ERA5.nc": packed_file(version=2), "ERA5_long.nc": three_units}, discharge),
         "MEX_01": ({"ERA5.nc": weather, "old/ERA5.nc": weather}, discharge),
     }
     files = {"basin_data/USA_01/observations/notes.nc": discharge, "basin_data/usa_01/forcing/lumped/ERA5.nc": weather}
@@ -177,8 +179,9 @@ def delivery(request):
 def cells_of(file):
     for variable, (dimensions, rows) in file.variables.items():
         for step, row in enumerate(rows if dimensions == ("time", "hru") and file.finished else []):
+            shared = {**file.keys, "variable": variable, "time_index": step, "ts": file.stamps[step]}
             for hru, value in enumerate(row):
-                yield {**file.keys, "variable": variable, "time_index": step, "hru": hru, "ts": file.stamps[step], "value": value}
+                yield {**shared, "hru": hru, "value": value}
 
 
 def samples_of(file):
@@ -214,14 +217,16 @@ def test_scan_forcing(spark, delivery, tmp_path):
     expected = [{**cell, "source": s.name} for file in files for s in file.sources for cell in cells_of(file)]
     assert_rows(ingest.scan_forcing(spark, folder, str(tmp_path)), expected)
     quarantine = spark.read.parquet(f"{tmp_path}/forcing_values_quarantine").where("reason <> ''")
-    assert rows_of(quarantine, "file_path") == paths_of(f for f in files if f.sources and f.finished and not f.variables)
+    unreadable = [file for file in files if file.sources and file.finished and not file.variables]
+    assert rows_of(quarantine, "file_path") == paths_of(unreadable)
 
 
 def test_scan_observations(spark, delivery, tmp_path):
     folder, files = delivery
     assert_rows(ingest.scan_observations(spark, folder, str(tmp_path)), [e for f in files for e in entries_of(f)])
     quarantine = spark.read.parquet(f"{tmp_path}/flow_observations_quarantine").where("reason <> ''")
-    assert rows_of(quarantine, "file_path") == paths_of(f for f in files if f.is_discharge and "q_obs" not in f.variables)
+    unusable = [file for file in files if file.is_discharge and "q_obs" not in file.variables]
+    assert rows_of(quarantine, "file_path") == paths_of(unusable)
 
 
 def test_concat_time_chunks(spark, delivery):

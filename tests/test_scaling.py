@@ -75,7 +75,13 @@ def test_ranking_splits_a_hot_group(skewed, as_if_large):
 
 @pytest.mark.parametrize(
     "query",
-    [daily.align_sources, quality.forcing_gaps, coverage.coverage_report, maps.nested_gauges, maps.flagged_marker_layer],
+    [
+        daily.align_sources,
+        quality.forcing_gaps,
+        coverage.coverage_report,
+        maps.nested_gauges,
+        maps.flagged_marker_layer,
+    ],
 )
 def test_results_do_not_depend_on_broadcasts_or_partition_counts(spark, awkward_dir, as_if_large, query):
     assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(sql_of(query), awkward_dir))

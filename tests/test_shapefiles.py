@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.geometry import area_and_centroid, closed_rings
 from basinflow.queries.ingest import scan_outlines
 from basinflow.sources.files import list_files
-from basinflow.sources.shapefiles import read_outlines
+from basinflow.sources.shapefiles import RECORDS_PER_STRETCH, read_outlines
 from tests.file_formats import dbf_bytes, shp_bytes
 from tests.support import rows_of, write_data_set, write_files
 
@@ -54,7 +54,9 @@ def test_borders_make_an_exact_round_trip_with_their_own_fields(spark, data_dir,
     borders = pq.read_table(f"{data_dir}/border_outlines.parquet", columns=["division_name", "rings"]).to_pylist()
     shapes = [[[(p["x"], p["y"]) for p in ring] for ring in border["rings"]] for border in borders]
     records = [{"NAME": border["division_name"] or ""} for border in borders]
-    root = write_files(tmp_path, {"states.shp": shp_bytes(shapes), "states.dbf": dbf_bytes(records, fields=[("NAME", 60)])})
+    files = {"states.shp": shp_bytes(shapes), "states.dbf": dbf_bytes(records, fields=[("NAME", 60)])}
+    root = write_files(tmp_path, files)
+    assert len(borders) > RECORDS_PER_STRETCH
 
     outlines, quarantine = read_outlines(list_files(spark, root), root, {"division_name": "NAME"})
     assert outlines.orderBy("record_no").select("division_name", "rings").toArrow().to_pylist() == borders

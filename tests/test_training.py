@@ -59,7 +59,10 @@ def test_a_hand_worked_basin(training):
 
 def test_a_failing_basin_is_set_aside_with_all_its_failures(training):
     assert rows_of(training.accepted) == [("USA", "01")]
-    assert rows_of(training.rejected) == [("USA", "02", "all", "no_observations"), ("USA", "02", "daymet", "one_sample")]
+    assert rows_of(training.rejected) == [
+        ("USA", "02", "all", "no_observations"),
+        ("USA", "02", "daymet", "one_sample"),
+    ]
 
 
 def test_strict_settings_stop_at_a_failing_basin(forcing, observations):

@@ -1,5 +1,7 @@
 """Stored tables under repeated batches, stops and restarts."""
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -19,27 +21,50 @@ from basinflow.streaming.arrivals import IngestStore, watch_archive
 from basinflow.streaming.discharge import FirstEntryStore
 from basinflow.streaming.storms import StormStore
 from tests.file_formats import series_file
-from tests.support import NAN, arrow_table, assert_same_table, at, rows_of, run_sql, snapshot, sql_of, table, write_files
+from tests.support import (
+    NAN,
+    arrow_table,
+    assert_same_table,
+    at,
+    rows_of,
+    run_sql,
+    snapshot,
+    sql_of,
+    table,
+    write_files,
+)
+
+HOUR = timedelta(hours=1)
 
 
 class Stopped(Exception):
     """Stands for the loss of the process."""
 
 
-def stop_at_commit(monkeypatch, before=(), after=()):
-    """Fail just before or just after the markers with the given numbers, from 1, are written."""
-    touch, calls = Folder.touch, []
+@pytest.fixture
+def stops(monkeypatch, tmp_path):
+    """Each job below `tmp_path` dies twice: just before its second marker is written, and just after its third."""
+    touch, calls = Folder.touch, Counter()
 
     def failing(folder, name):
-        calls.append(name)
-        if len(calls) not in before:
+        job = folder.uri.partition(f"{tmp_path}/")[2].split("/")[0] if folder.uri.endswith("/commits") else None
+        calls[job] += job is not None
+        if calls[job] != 2:
             touch(folder, name)
-        if len(calls) in (*before, *after):
+        if calls[job] in (2, 3):
             raise Stopped
 
     monkeypatch.setattr(Folder, "touch", failing)
 
 
+def run_through_stops(query, *arguments):
+    for _ in range(2):
+        with pytest.raises((Stopped, StreamingQueryException)) as failure:
+            query(*arguments)
+        assert "Stopped" in failure.exconly()
+    return query(*arguments)
+
+
 def test_a_keyed_table_follows_upserts_and_deletions_across_rewrites(spark, tmp_path):
     stored, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], max_changes=2), {}
     assert stored.read().isEmpty()
@@ -62,73 +87,50 @@ def test_an_append_table_takes_each_batch_once(spark, tmp_path):
         stored.append("../a", spark.range(2))
 
 
-def test_late_files_resume_after_a_stop_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
-    stop_at_commit(monkeypatch, before=[2], after=[3])
-    for _ in range(2):
-        with pytest.raises(Stopped):
-            updates.upsert_late_forcing(spark, awkward_dir, str(tmp_path))
-    updates.upsert_late_forcing(spark, awkward_dir, str(tmp_path))
+def test_late_files_resume_after_a_stop_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, stops):
+    run_through_stops(updates.upsert_late_forcing, spark, awkward_dir, str(tmp_path))
     finished = snapshot(tmp_path)
     result = updates.upsert_late_forcing(spark, awkward_dir, str(tmp_path))
     assert snapshot(tmp_path) == finished
     assert_same_table(result.toArrow(), run_sql(updates_sql.UPSERT_LATE_FORCING, awkward_dir))
 
 
-def test_reissued_samples_merge_in_any_order_and_survive_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+def test_reissued_samples_merge_in_any_order_and_survive_a_stop(spark, awkward_dir, tmp_path, stops):
     store = SampleStore(spark, str(tmp_path), EM_EARTH.variables)
     newest, *older = reversed(list(monthly_batches(read_table(spark, awkward_dir, EM_EARTH.table))))
-    stop_at_commit(monkeypatch, before=[2])
     store.add(*newest)
     earlier = store.read().toArrow()
     with pytest.raises(Stopped):
         store.add(*older[0])
     assert_same_table(store.read().toArrow(), earlier)
+    with pytest.raises(Stopped):
+        store.add(*older[0])
     for name, samples in [*older, ("once-more", older[0][1])]:
         store.add(name, samples)
     assert_same_table(store.read().toArrow(), run_sql(updates_sql.MERGE_REISSUED_SAMPLES, awkward_dir))
 
 
-@pytest.fixture
-def stops(monkeypatch):
-    """Streams die twice, with a batch's data written and with its marker written, and are started again."""
-    stop_at_commit(monkeypatch, before=[2], after=[3])
-    start_feeding, seen = runner.start_feeding, []
-
-    def restarting(*arguments):
-        while True:
-            query = start_feeding(*arguments)
-            try:
-                query.awaitTermination()
-                return query
-            except StreamingQueryException as error:
-                assert "Stopped" in str(error)
-                seen.append(error)
-
-    monkeypatch.setattr(runner, "start_feeding", restarting)
-    return seen
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_restarted_streams_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, stops):
+    def check(query):
+        result = run_through_stops(query, spark, awkward_dir, f"{tmp_path}/{query.__name__}")
+        assert_same_table(result.toArrow(), run_sql(sql_of(query), awkward_dir))
+
+    streams = [
         updates.stream_daily_forcing,
         updates.stream_storm_events,
         updates.stream_dedup_observations,
         updates.stream_coverage,
         updates.stream_attach_target,
         updates.stream_basin_readiness,
-    ],
-)
-def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, awkward_dir, stops, query):
-    assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(sql_of(query), awkward_dir))
-    assert len(stops) == 2
+    ]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, streams))
 
 
-def test_a_restarted_ingest_loads_no_file_twice(spark, data_dir, stops, tmp_path):
-    log = updates.stream_raw_ingest(spark, data_dir, str(tmp_path))
+def test_a_restarted_ingest_loads_no_file_twice(spark, data_dir, tmp_path, stops):
+    log = run_through_stops(updates.stream_raw_ingest, spark, data_dir, str(tmp_path))
     store = IngestStore(spark, f"{tmp_path}/table")
     values = store.values.read()
-    assert len(stops) == 2
     assert values.count() == values.distinct().count()
     assert rows_of(values.select("file_path").distinct()) == rows_of(log.where("status = 'loaded'"), "file_path")
     assert rows_of(store.quarantine.read(), "file_path") == rows_of(log.where("status = 'unreadable'"), "file_path")
@@ -138,10 +140,10 @@ def test_a_late_sample_joins_two_storms(spark, tmp_path):
     start, store = at("1969-12-31 20:00"), StormStore(spark, str(tmp_path))
 
     def add(batch, rain_by_hour):
-        rows = [{"ts": start + timedelta(hours=hour), "prcp": prcp} for hour, prcp in rain_by_hour.items()]
+        rows = [{"ts": start + hour * HOUR, "prcp": prcp} for hour, prcp in rain_by_hour.items()]
         store.add(batch, table(spark, EM_EARTH.table, rows))
         storms = rows_of(store.read(), "storm_start", "storm_end", "total_prcp")
-        return [((first - start) / timedelta(hours=1), (last - start) / timedelta(hours=1), total) for first, last, total in storms]
+        return [((first - start) / HOUR, (last - start) / HOUR, total) for first, last, total in storms]
 
     assert add("first", {0: 1, 3: 0, 7: NAN, 12: 2, 18.25: 4}) == [(0, 0, 1), (12, 12, 2), (18.25, 18.25, 4)]
     assert add("bridge", {6: 8}) == [(0, 12, 11), (18.25, 18.25, 4)]
