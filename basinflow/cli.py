@@ -12,6 +12,7 @@ from basinflow.operators.catalog import basin_files
 from basinflow.operators.selection import restrict_to_stations
 from basinflow.plans.conversion import convert_archive
 from basinflow.plans.reports import report_on_outputs, write_coverage_report
+from basinflow.plans.training import RejectedBasinError
 from basinflow.queries import all_queries
 from basinflow.session import build_session
 from basinflow.settings import DEFAULTS, Settings
@@ -21,7 +22,10 @@ from basinflow.sources.text_files import copy_csv, read_id_lists, read_register
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (FileExistsError, RejectedBasinError) as error:
+        raise SystemExit(f"basinflow: {error}") from error
 
 
 def _convert(options: argparse.Namespace) -> None:
@@ -29,7 +33,7 @@ def _convert(options: argparse.Namespace) -> None:
     spark = build_session()
     listing = list_files(spark, options.archive)
     if listing.isEmpty():
-        raise SystemExit(f"There are no files in {options.archive}")
+        raise SystemExit(f"basinflow: there are no files in {options.archive}")
     if options.lists:
         allowed = read_id_lists(spark, options.lists)
         listing = restrict_to_stations(basin_files(listing, options.settings), allowed, spread_by="file_path")
@@ -56,7 +60,11 @@ def _copy_csv(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = all_queries()[options.name](build_session(), options.data_dir)
+    query = all_queries()[options.name]
+    destination = {"output_dir": options.output_dir} if options.output_dir else {}
+    if not destination.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"basinflow: {options.name} writes no files of its own; use --save")
+    result = query(build_session(), options.data_dir, **destination)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -70,7 +78,10 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 
 def _settings_file(path: str) -> Settings:
-    return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,5 +107,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--save", help="new folder for the result, as Parquet; otherwise a few rows are shown")
+    query.add_argument("--output-dir", help="where the query writes its own files, such as a layer or a model")
     command("queries", _list_queries)
     return parser

@@ -20,12 +20,10 @@ _CANCELLATION = 1e-12
 
 def is_empty(rings: str = "rings") -> Column:
     """Whether an outline has no vertex, or has a null ring, a null vertex or a missing coordinate."""
-    return F.expr(f"""
-        NOT coalesce(
-            exists({quoted(rings)}, ring -> array_size(ring) > 0)
-            AND forall({quoted(rings)}, ring ->
-                forall(ring, p -> nanvl(p.x, NULL) IS NOT NULL AND nanvl(p.y, NULL) IS NOT NULL)),
-            false)""")
+    # Flattening gives null if a ring is null, and a search that finds nothing gives null if an element is.
+    vertices = f"flatten({quoted(rings)})"
+    has_nan = " OR ".join(f"array_contains({vertices}.{axis}, double('NaN'))" for axis in "xy")
+    return F.expr(f"coalesce(array_size({vertices}) = 0 OR {has_nan}, true)")
 
 
 def closed_rings(rings: str = "rings") -> Column:
@@ -36,13 +34,13 @@ def closed_rings(rings: str = "rings") -> Column:
 
 
 def vertex_count(rings: str = "rings") -> Column:
-    return F.expr(f"aggregate({quoted(rings)}, 0L, (total, ring) -> total + size(ring))")
+    return F.expr(f"bigint(array_size(flatten({quoted(rings)})))")
 
 
 def bounds(rings: str = "rings") -> dict[str, Column]:
     """The four columns of an outline's bounding box, for `withColumns`."""
     return {
-        f"{side}_{axis}": F.expr(f"array_{side}(transform({quoted(rings)}, r -> array_{side}(r.{axis})))")
+        f"{side}_{axis}": F.expr(f"array_{side}(flatten({quoted(rings)}).{axis})")
         for side in ("min", "max")
         for axis in "xy"
     }
@@ -84,17 +82,18 @@ def area_and_centroid(rings: str = "rings") -> Column:
 
 
 def rising_edges(rings: str = "rings") -> Column:
-    """The edges that are not horizontal, as structs of their `south` and `north` ends. Open rings close.
+    """The edges that are not horizontal, as structs of `south_x`, `south_y`, `north_x` and `north_y`.
 
-    Giving every edge the same direction makes two outlines that share one agree on where it runs.
+    Open rings are closed. Giving all edges one direction makes outlines that share one agree on where it runs.
     """
+    edge = "struct({0}.x AS south_x, {0}.y AS south_y, {1}.x AS north_x, {1}.y AS north_y)"
     return F.expr(f"""
         flatten(transform(filter({quoted(rings)}, ring -> size(ring) > 1), ring -> filter(
             zip_with(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)), (a, b) ->
-                if(a.y < b.y, struct(a AS south, b AS north), struct(b AS south, a AS north))),
-            edge -> edge.south.y < edge.north.y)))""")
+                if(a.y < b.y, {edge.format("a", "b")}, {edge.format("b", "a")})),
+            edge -> edge.south_y < edge.north_y)))""")
 
 
-def x_at(south: Column, north: Column, y: Column) -> Column:
-    """Where a rising edge crosses the latitude `y`."""
-    return south.x + (y - south.y) * (north.x - south.x) / (north.y - south.y)
+def edge_x_at(y: str) -> Column:
+    """Where the rising edge in a row's four columns crosses the latitude in the column `y`."""
+    return F.expr(f"south_x + ({quoted(y)} - south_y) * (north_x - south_x) / (north_y - south_y)")

@@ -6,7 +6,6 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinflow.functions.columns import finite
 from basinflow.models.features import feature_array, is_held_out, model_weather, trailing_mean, with_feature_vector
 from basinflow.operators.hydrology import runoff_mm
 from basinflow.operators.joins import join_days
@@ -18,6 +17,8 @@ from basinflow.storage import materialize
 _RECENT = ((0, 0), (1, 1), (2, 2), (3, 3), (4, 6))
 _EARLIER = ((7, 14), (15, 30), (31, 90))
 _RIDGE_PENALTY = 0.001
+# More runoff than this in a day means a wrong area or unit, which must not be learnt from.
+_MAX_RUNOFF_MM = 500
 # Basin traits between -1 and 1, which are 0 for a middling basin.
 BASIN_TRAITS = ("tanh(ln(area_km2 / 1000) / 4)", "tanh(soil_depth_m - 1.5)")
 
@@ -29,7 +30,7 @@ def fit_and_predict_runoff(rows: DataFrame, model_dir: str) -> DataFrame:
     in `model_dir`, and it is the saved copy that predicts. With nothing to learn from, every prediction is 0.
     """
     rows = with_feature_vector(materialize(rows, "runoff-features"))
-    training = rows.where(~F.col("held_out") & finite("runoff_mm").isNotNull())
+    training = rows.where(f"NOT held_out AND runoff_mm <= {_MAX_RUNOFF_MM}")
     if training.isEmpty():
         return rows.drop("features").withColumn("predicted_mm", F.lit(0.0))
     LinearRegression(labelCol="runoff_mm", regParam=_RIDGE_PENALTY, solver="normal").fit(training).save(model_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinflow.functions.ids import country_of, is_unfinished, sources_of, station_of
-from basinflow.operators.joins import salted_join, union_tagged
+from basinflow.operators.joins import lookup_join, union_tagged
 from basinflow.operators.ranking import rank_within
 from basinflow.operators.selection import exclude_unusable, in_countries, mark_unusable, with_known_basin
 from basinflow.operators.validation import has_enough_sources
@@ -29,6 +29,11 @@ _COUNTRY = "[A-Z]{3}"
 _STATION = "[A-Za-z0-9]+"
 
 
+def path_pattern(*folders: str) -> str:
+    """A regular expression for the paths of files directly in one of these folders of any basin."""
+    return f"{BASIN_FOLDER}/{_COUNTRY}_{_STATION}/({'|'.join(map(re.escape, folders))})/[^/]+"
+
+
 def basin_files(listing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The files below a basin's folder, with what their paths say.
 
@@ -135,7 +140,7 @@ def stale_outputs(listing: DataFrame, register: DataFrame, settings: Settings =
     outputs = finished_outputs(listing, settings).selectExpr(*BASIN, "file_path", "modified_at AS written_at")
     inputs = basin_files(listing, settings).where("(in_forcing OR in_target) AND NOT unfinished")
     newer = (
-        salted_join(inputs, outputs.drop("file_path"), BASIN, spread_by="file_name")
+        lookup_join(inputs, outputs.drop("file_path"), BASIN, spread_by="file_name")
         .where("modified_at > written_at")
         .groupBy(*BASIN)
         .agg(F.count("*").alias("n_newer"))

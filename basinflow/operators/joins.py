@@ -12,9 +12,12 @@ from basinflow.functions.columns import quoted
 from basinflow.settings import BASIN_DAY
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-SALTS = 32
+# A session option that replaces the limit above.
+BROADCAST_LIMIT_OPTION = "spark.basinflow.broadcastLimitBytes"
 
 _ROW_OVERHEAD_BYTES = 32
+# A hot key is cut into pieces of which this many make up an average shuffle partition.
+_PIECES_PER_PARTITION = 8
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -35,57 +38,57 @@ def join_days(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFram
     return left.join(right.hint("merge"), list(BASIN_DAY), how)
 
 
-def fits_broadcast(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure whether a table of flat columns is small enough to send to every executor. Runs a job."""
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in lookup.dtypes if kind == "string"]
-    size = lookup.selectExpr(f"sum({' + '.join([str(fixed), *texts])})").first()[0]
-    return (size or 0) <= limit_bytes
+    (size,) = lookup.selectExpr(f"coalesce(sum({' + '.join([str(fixed), *texts])}), 0)").first()
+    return size <= int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(BROADCAST_LIMIT_BYTES)))
 
 
 def sized(side: DataFrame) -> DataFrame:
-    """Mark one side of a join to be broadcast if it measures small, and to be shuffled otherwise."""
+    """Mark one side of a join on unique keys to be broadcast if it measures small, and shuffled otherwise."""
     return side.hint("broadcast" if fits_broadcast(side) else "merge")
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.expr(f"pmod(hash({quoted(spread_by)}), {SALTS})"))
-
-
-def salted_join(
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
-    """Join with the rows of each key spread over many tasks by the column `spread_by`.
+    """Join rows, any number of which may share a key, to a lookup such as a list of stations.
 
-    The lookup is repeated once per salt, so `how` must be inner or one of the left joins.
+    Lookups grow with the number of basins, so the size is measured first. A small one is broadcast and `rows` is
+    not shuffled at all; a large one goes through `salted_join`.
     """
-    repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return _salted(rows, spread_by).join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
-def sparse_salted_join(
+def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
-    """As `salted_join`, for when most keys have just a row or two: a key is repeated only for the salts it uses."""
-    salted = _salted(rows, spread_by)
-    repeated = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    """An inner or left join in which the rows of each hot key are spread over tasks by the column `spread_by`.
 
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
-    """Join many rows to a lookup with one row per key, such as a list of stations.
-
-    Such lookups grow with the number of basins, so the size is measured first. A small one is broadcast and
-    `rows` is not shuffled at all; a large one goes through `salted_join`.
+    A key is cut into as many pieces as its share of the rows calls for, and only then is its lookup row repeated.
+    There cannot be more hot keys than pieces, whose number the cluster fixes, so they are broadcast.
     """
-    if fits_broadcast(lookup, limit_bytes):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, spread_by=spread_by)
+    on = list(on)
+    n_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*on).agg(F.expr("count(*) AS _rows"))
+    hot = F.broadcast(
+        counts.withColumn("_all_rows", counts.selectExpr("sum(_rows)").scalar())
+        .selectExpr(*on, f"ceil(_rows / _all_rows * {n_pieces}) AS _pieces")
+        .where("_pieces > 1")
+    )
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, on, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
+
+    salted = with_salt(rows, f"pmod(xxhash64({quoted(spread_by)}), {_pieces_or_any(on, n_pieces)})")
+    repeated = with_salt(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _pieces_or_any(keys: Sequence[str], n_pieces: int) -> str:
+    """How widely a row may be sent. One with a null key matches nothing, and so can go anywhere."""
+    return f"if({' OR '.join(f'{quoted(key)} IS NULL' for key in keys)}, {n_pieces}, coalesce(_pieces, 1))"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.ids import pad_station_id
 from basinflow.functions.stats import minmax_scale
 from basinflow.operators.coverage import with_decade_class
-from basinflow.operators.joins import lookup_join, sparse_salted_join, union_tagged
+from basinflow.operators.joins import lookup_join, union_tagged
 from basinflow.operators.outlines import NAD83, assign_crs, project_outlines, with_centroid
 from basinflow.operators.selection import exclude_unusable, first_rows, in_countries
 from basinflow.settings import BASIN
@@ -108,7 +108,7 @@ def station_places(outlines: DataFrame, country: str = "USA") -> DataFrame:
 
 def locate_flagged(flagged: DataFrame, places: DataFrame) -> DataFrame:
     """Each flagged row with its station's place, which is null if there is none."""
-    return sparse_salted_join(flagged, places, ["station_id"], "left", spread_by="list_name")
+    return lookup_join(flagged, places, ["station_id"], "left", spread_by="list_name")
 
 
 def marker_layer(flagged: DataFrame, outlines: DataFrame, register: DataFrame, strict: bool = False) -> DataFrame:

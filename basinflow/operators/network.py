@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from basinflow.operators.joins import sparse_salted_join, union_all
+from basinflow.operators.joins import lookup_join, union_all
 from basinflow.operators.selection import basin_attributes
 from basinflow.settings import BASIN
 from basinflow.storage import materialize
@@ -22,7 +22,7 @@ def river_outlets(attributes: DataFrame) -> DataFrame:
     A link that leads to no basin of the same country ends the river. A path that runs into a loop has no
     outlet; every member of the loop then has the rest of its system upstream.
     """
-    gauges, reach, n_targeted = _first_links(attributes), 1, None
+    gauges, reach, n_targeted = materialize(_first_links(attributes), "links"), 1, None
     settled = []
     while True:
         progress = Observation()
@@ -44,7 +44,7 @@ def river_outlets(attributes: DataFrame) -> DataFrame:
     draining = union_all([*settled, gauges.where("NOT moving")]).selectExpr(
         *BASIN, "target AS outlet_id", "int(hops) AS hops", "n_within_reach - 1 AS n_upstream"
     )
-    return union_all([draining, _count_in_loops(gauges.where("moving"))])
+    return union_all([draining, _count_in_loops(gauges.where("moving"))]) if only_loops else draining
 
 
 def _first_links(attributes: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def _first_links(attributes: DataFrame) -> DataFrame:
     basins = basin_attributes(attributes)
     links = basins.selectExpr(*BASIN, "downstream_id AS target")
     known = basins.selectExpr("country", "station_id AS target", "1L AS hops")
-    return sparse_salted_join(links, known, ["country", "target"], "left", spread_by="station_id").selectExpr(
+    return lookup_join(links, known, ["country", "target"], "left", spread_by="station_id").selectExpr(
         *BASIN,
         "if(hops = 1, target, station_id) AS target",
         "coalesce(hops, 0) AS hops",
@@ -66,7 +66,7 @@ def _first_links(attributes: DataFrame) -> DataFrame:
 
 
 def _double(gauges: DataFrame, reach: int) -> DataFrame:
-    """The state at twice the reach. Any number of gauges may share a target, so they are summed or salted."""
+    """The state at twice the reach. Any number of gauges may share a target, so they are summed or spread."""
     inflow = (
         gauges.where(f"hops = {reach}")
         .groupBy("country", F.col("target").alias("station_id"))
@@ -75,7 +75,7 @@ def _double(gauges: DataFrame, reach: int) -> DataFrame:
     onward = gauges.selectExpr(
         "country", "station_id AS target", "target AS next_target", "hops AS next_hops", "least_id AS next_least_id"
     )
-    advanced = sparse_salted_join(gauges, onward, ["country", "target"], "left", spread_by="station_id")
+    advanced = lookup_join(gauges, onward, ["country", "target"], "left", spread_by="station_id")
     return advanced.join(inflow, list(BASIN), "left").selectExpr(
         *BASIN,
         "coalesce(next_target, target) AS target",
@@ -92,6 +92,6 @@ def _double(gauges: DataFrame, reach: int) -> DataFrame:
 def _count_in_loops(trapped: DataFrame) -> DataFrame:
     """Upstream counts of gauges whose path never ends. Each knows its `loop` by the least id in it."""
     systems = trapped.groupBy("country", "loop").agg(F.count("*").alias("n_in_system"))
-    return sparse_salted_join(trapped, systems, ["country", "loop"], spread_by="station_id").selectExpr(
+    return lookup_join(trapped, systems, ["country", "loop"], spread_by="station_id").selectExpr(
         *BASIN, "if(targeted, n_in_system, n_within_reach) - 1 AS n_upstream"
     )

@@ -11,20 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import finite
-from basinflow.functions.geometry import BOUNDS, bounds, rising_edges, x_at
+from basinflow.functions.geometry import BOUNDS, bounds, edge_x_at, rising_edges
 from basinflow.operators.joins import lookup_join, union_all
 from basinflow.operators.outlines import non_empty
 from basinflow.operators.selection import basin_attributes, with_known_basin
 from basinflow.settings import BASIN
+from basinflow.storage import materialize
 
+# An outline's grid cells aim to hold this many of its edges, within these limits on their size and number.
 _EDGES_PER_BAND = 8
-_MAX_BAND_DEGREES = 0.25
+_MIN_CELL_DEGREES, _MAX_BAND_DEGREES = 1e-4, 0.25
 _MAX_BANDS = 4096
-_MIN_CELL_DEGREES = 1e-4
+_GRID_CELL = ("cell_width", "cell_height", "row", "column")
 
+# The grid on which basins find their divisions, and the lattice on which a division is then measured.
 _REGION_CELL_DEGREES = 4
-_SCAN_LINES = 2048
-_SCAN_COLUMNS = 2**16
+_SCAN_LINES, _SCAN_COLUMNS = 2048, 2**16
 
 
 def gauge_points(attributes: DataFrame) -> DataFrame:
@@ -62,31 +64,19 @@ def points_in_outlines(
     edges pass through one. Edges and points are joined on those cells and the crossings are counted. A crowd
     of small outlines is thus spread over fine cells, and a point never meets more than a sliver of a long ring.
     """
-    height = "(max_y - min_y)"
-    band = f"least({height} * {_EDGES_PER_BAND} / size(flatten(rings)), {_MAX_BAND_DEGREES})"
-    gridded = _with_extent(outlines).selectExpr(
-        *outline_keys,
-        "rings",
-        "min_x",
-        f"{_power_of_four('max_x - min_x')} AS cell_width",
-        f"{_power_of_four(f'greatest({band}, {height} / {_MAX_BANDS})')} AS cell_height",
-    )
-    edges = (
-        gridded.select(*outline_keys, "min_x", "cell_width", "cell_height", F.inline(rising_edges()))
-        .withColumn("row", _each_cell("south.y", "north.y", "cell_height"))
-        .withColumn("column", _each_cell("min_x", "greatest(south.x, north.x)", "cell_width"))
-    )
+    edges = materialize(_edges_by_cell(outlines, outline_keys), "edges")
     # Cell sizes are powers of four, so only a few dozen grids can be in use.
-    in_use = gridded.selectExpr("collect_set(struct(cell_width, cell_height))").scalar()
+    in_use = edges.selectExpr("collect_set(struct(cell_width, cell_height))").scalar()
     placed = (
         points.withColumn("grids", in_use)
         .selectExpr(*point_keys, "x", "y", "inline(grids)")
         .selectExpr("*", f"{_cell('y', 'cell_height')} AS row", f"{_cell('x', 'cell_width')} AS column")
+        .withColumn("point", F.xxhash64(*point_keys))
     )
     return (
-        placed.join(edges, ["cell_width", "cell_height", "row", "column"])
-        .where("x >= min_x AND south.y <= y AND y < north.y")
-        .where(F.col("x") < x_at(F.col("south"), F.col("north"), F.col("y")))
+        lookup_join(placed, edges, _GRID_CELL, spread_by="point")
+        .where("x >= min_x AND south_y <= y AND y < north_y")
+        .where(F.col("x") < edge_x_at("y"))
         .groupBy(*outline_keys, *point_keys)
         .count()
         .where("count % 2 = 1")
@@ -94,6 +84,20 @@ def points_in_outlines(
     )
 
 
+def _edges_by_cell(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each edge once for every cell of its outline's grid from which it can lie due east."""
+    height = "(max_y - min_y)"
+    band = f"least({height} * {_EDGES_PER_BAND} / size(flatten(rings)), {_MAX_BAND_DEGREES})"
+    sizes = {"cell_width": "max_x - min_x", "cell_height": f"greatest({band}, {height} / {_MAX_BANDS})"}
+    return (
+        _with_extent(outlines)
+        .withColumns({name: F.expr(_power_of_four(size)) for name, size in sizes.items()})
+        .select(*keys, "min_x", *sizes, F.inline(rising_edges()))
+        .withColumn("row", _each_cell("south_y", "north_y", "cell_height"))
+        .withColumn("column", _each_cell("min_x", "greatest(south_x, north_x)", "cell_width"))
+    )
+
+
 def nested_gauges(outlines: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each outline with each gauge of another basin inside it. Their records are not independent."""
     inner = ("inner_country", "inner_station_id")
@@ -115,7 +119,7 @@ def gauged_area_share(divisions: DataFrame, outlines: DataFrame, n_lines: int =
 
     Each division is crossed by `n_lines` parallels. Every shape marks where a line enters and leaves it, and a
     running sum along the line tells how deeply each stretch is covered, so overlaps count once without shapes
-    being intersected. Marks are rounded to a fine lattice and summed before the shuffle, which bounds a line's
+    being intersected. Marks are rounded to a fine lattice and summed, which bounds a line's
     rows however many basins pile up on it.
     """
     frame = [f"{side} AS frame_{side}" for side in BOUNDS]
@@ -170,15 +174,15 @@ def _crossings(shapes: DataFrame, n_lines: int) -> DataFrame:
     """A row for each crossing of a shape's edge with a `line` of its frame, at the nearest lattice `column`."""
 
     def next_line(end: str) -> str:
-        return f"ceil(greatest(least(({end}.y - frame_min_y) / spacing - 0.5, {n_lines}), 0))"
+        return f"ceil(greatest(least(({end}_y - frame_min_y) / spacing - 0.5, {n_lines}), 0))"
 
-    x = x_at(F.col("south"), F.col("north"), F.expr("frame_min_y + (line + 0.5D) * spacing"))
     return (
         shapes.withColumn("spacing", F.expr(f"(frame_max_y - frame_min_y) / {n_lines}"))
         .select("*", F.inline(rising_edges()))
         .selectExpr("*", f"{next_line('south')} AS first_line", f"{next_line('north')} - 1 AS last_line")
         .where("first_line <= last_line")
         .withColumn("line", F.expr("explode(sequence(first_line, last_line))"))
-        .withColumn("across", (x - F.col("frame_min_x")) / F.expr("frame_max_x - frame_min_x"))
+        .withColumn("y", F.expr("frame_min_y + (line + 0.5D) * spacing"))
+        .withColumn("across", (edge_x_at("y") - F.col("frame_min_x")) / F.expr("frame_max_x - frame_min_x"))
         .withColumn("column", F.expr(f"int(rint(greatest(least(across, 1), 0) * {_SCAN_COLUMNS}))"))
     )

@@ -20,7 +20,7 @@ from basinflow.settings import BASIN, DEFAULTS, Settings
 from basinflow.sources.basin_csv import write_basin_csvs
 from basinflow.sources.files import list_files
 from basinflow.sources.tables import read_forcing, read_table
-from basinflow.storage import Folder, materialize
+from basinflow.storage import Folder, empty_table, materialize
 
 REJECTIONS_FOLDER = "rejections"
 
@@ -86,8 +86,8 @@ def convert_tables(
 def read_rejections(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every distinct failure that the runs into `output_dir` have met."""
     path = f"{output_dir}/{REJECTIONS_FOLDER}"
-    reader = spark.read.schema("country string, station_id string, source string, reason string")
-    return reader.parquet(path) if Folder(spark, path).exists() else reader.parquet()
+    schema = "country string, station_id string, source string, reason string"
+    return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else empty_table(spark, schema)
 
 
 def _resume(
@@ -136,6 +136,6 @@ def _convert(data: BasinData, basins: DataFrame, output_dir: str, settings: Sett
 
 def _record_rejections(rejected: DataFrame, output_dir: str) -> None:
     known = read_rejections(rejected.sparkSession, output_dir)
-    new = materialize(rejected.join(known, known.columns, "left_anti"), "rejections")
+    new = rejected.join(known, known.columns, "left_anti")
     if not new.isEmpty():
         new.write.mode("append").parquet(f"{output_dir}/{REJECTIONS_FOLDER}")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.operators.catalog import basin_files, source_files
+from basinflow.operators.catalog import basin_files
 from basinflow.operators.joins import union_all
 from basinflow.settings import BASIN, DEFAULTS, DISCHARGE_FLAGS, Settings, Source
 from basinflow.sources import netcdf
@@ -32,8 +32,12 @@ def unpack_delivery(spark: SparkSession, data_dir: str, pattern: str) -> tuple[s
     return root, unpack_files(read_delivered(spark, data_dir, pattern), root)
 
 
-def _decode(files: DataFrame, root: str) -> DataFrame:
-    return materialize(netcdf.decode_listed(files, root), "blocks")
+def _decode(listing: DataFrame, root: str, settings: Settings, wanted: str) -> DataFrame:
+    """The blocks of the files that meet `wanted`, with what their paths say. An unfinished file gives a blank."""
+    files = basin_files(listing, settings).where(wanted)
+    decoded = netcdf.decode_listed(files.where("NOT unfinished"), root)
+    blocks = basin_files(union_all([decoded, files.where("unfinished").select("file_path")]), settings)
+    return materialize(netcdf.require_variables(blocks, settings.targets, where="is_discharge"), "blocks")
 
 
 def _target_types(names: Sequence[str]) -> dict[str, str]:
@@ -42,42 +46,38 @@ def _target_types(names: Sequence[str]) -> dict[str, str]:
 
 def decode_forcing(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """Every value of the finished weather files as a row, and the unreadable files with a reason."""
-    blocks = _decode(basin_files(listing, settings).where("size(sources) > 0 AND NOT unfinished"), root)
-    values = netcdf.unit_values(source_files(blocks, settings), "file_path", "source", *BASIN)
+    blocks = _decode(listing, root, settings, "size(sources) > 0 AND NOT unfinished")
+    values = netcdf.unit_values(blocks.withColumn("source", F.explode("sources")), "file_path", "source", *BASIN)
     ordered = values.select("file_path", "source", "variable", "time_index", "hru", *BASIN, "ts", "value")
     return ordered, netcdf.unreadable_files(blocks)
 
 
-def decode_observations(
-    listing: DataFrame, root: str, settings: Settings = DEFAULTS
-) -> tuple[DataFrame, DataFrame]:
+def decode_observations(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """The discharge files' entries with their flags, and the files that are unreadable or lack a target."""
-    blocks = _decode(basin_files(listing, settings).where("is_discharge"), root)
-    blocks = netcdf.require_variables(basin_files(blocks, settings), settings.targets)
+    blocks = _decode(listing, root, settings, "is_discharge")
     entries = netcdf.discharge_entries(blocks, _target_types([*settings.targets, *DISCHARGE_FLAGS]), *BASIN)
     return entries, netcdf.unreadable_files(blocks)
 
 
 def decode_basins(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> BasinData:
     """Everything that the conversion of the listed basins needs, reading each file once."""
-    files = basin_files(listing, settings).where("size(sources) > 0 OR is_discharge")
-    blocks = basin_files(_decode(files.where("NOT unfinished"), root), settings)
-    blocks = netcdf.require_variables(blocks, settings.targets, where="is_discharge")
+    blocks = _decode(listing, root, settings, "size(sources) > 0 OR is_discharge")
 
-    # Every file also gives one row without a stamp, so that validation knows of files that have no samples.
+    # Every block also gives one row without a stamp, so that validation knows of files that have no samples.
     def samples_of(source: Source) -> DataFrame:
-        own = F.array_contains("sources", source.name)
-        samples = netcdf.weather_samples(blocks.where(own), source.variables, *BASIN, "file_name")
-        return union_all([samples, files.where(own).select(*BASIN, "file_name")])
+        own = blocks.where(F.array_contains("sources", source.name))
+        samples = netcdf.weather_samples(own, source.variables, *BASIN, "file_name")
+        return union_all([samples, own.select(*BASIN, "file_name")])
 
-    entries = netcdf.discharge_entries(blocks.where("is_discharge"), _target_types(settings.targets), *BASIN)
-    failures = basin_files(netcdf.unreadable_files(blocks), settings).selectExpr(
+    discharge = blocks.where("is_discharge")
+    entries = netcdf.discharge_entries(discharge, _target_types(settings.targets), *BASIN)
+    failures = netcdf.unreadable_files(blocks, *BASIN, "file_name", "is_discharge", "sources").selectExpr(
         *BASIN,
         "explode(if(is_discharge, array('observations'), sources)) AS source",
         "concat(file_name, ': ', reason) AS reason",
     )
     return BasinData(
         forcing={source: samples_of(source) for source in settings.sources},
-        observations=union_all([entries, files.where("is_discharge").select(*BASIN)]),
+        observations=union_all([entries, discharge.select(*BASIN)]),
         failures=failures,
     )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from basinflow.functions.columns import nan_to_null, quoted, text_literal
 from basinflow.functions.dates import floor_to_day, is_midnight
 from basinflow.operators.daily import aggregates, gather_days
-from basinflow.operators.joins import union_all
 from basinflow.operators.observations import first_values
 from basinflow.operators.selection import exclude_unusable, in_countries
 from basinflow.operators.validation import days_with_facts, judge_basins

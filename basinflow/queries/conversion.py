@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.operators import validation
-from basinflow.operators.catalog import BASIN_FOLDER, listed_basins
+from basinflow.operators.catalog import listed_basins, path_pattern
 from basinflow.operators.daily import reduce_days
 from basinflow.operators.observations import midnight_entries
 from basinflow.plans.conversion import convert_archive
@@ -33,7 +33,7 @@ def convert_raw_files(
 ) -> DataFrame:
     """Convert delivered NetCDF files into per-basin CSVs, skipping basins done before, and read the CSVs."""
     output_dir = output_dir or scratch_path(spark, "converted")
-    root, listing = unpack_delivery(spark, data_dir, f"{BASIN_FOLDER}/.*")
+    root, listing = unpack_delivery(spark, data_dir, path_pattern(settings.forcing_folder, settings.target_folder))
     convert_archive(spark, root, output_dir, settings, listing=listing)
     return basin_csv.read_basin_csvs(spark, output_dir, settings.output_label, settings.value_columns)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.operators.catalog import BASIN_FOLDER, basin_files
+from basinflow.operators.catalog import basin_files, path_pattern
 from basinflow.operators.outlines import outline_vertices
 from basinflow.plans.ingest import decode_forcing, decode_observations, unpack_delivery
 from basinflow.settings import BASIN, DEFAULTS, ERA5
@@ -30,13 +30,13 @@ def _unpack_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 def scan_forcing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the NetCDF weather files into a table with a row per value, and quarantine unreadable files."""
-    root, listing = unpack_delivery(spark, data_dir, f"{BASIN_FOLDER}/[^/]+/{DEFAULTS.forcing_folder}/.*")
+    root, listing = unpack_delivery(spark, data_dir, path_pattern(DEFAULTS.forcing_folder))
     return _store(*decode_forcing(listing, root), output_dir, "forcing_values")
 
 
 def scan_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the NetCDF discharge files into a table that keeps file order, and quarantine unusable files."""
-    root, listing = unpack_delivery(spark, data_dir, f"{BASIN_FOLDER}/[^/]+/{DEFAULTS.target_folder}/.*")
+    root, listing = unpack_delivery(spark, data_dir, path_pattern(DEFAULTS.target_folder))
     return _store(*decode_observations(listing, root), output_dir, "flow_observations")
 
 

@@ -115,6 +115,8 @@ class Settings:
         """Build settings from parsed JSON or YAML. A source is a built-in name or `{name, variables}`."""
         built_in = {source.name: source for source in SOURCES}
         chosen = {key: tuple(value) if isinstance(value, list) else value for key, value in values.items()}
+        if unknown := [item for item in chosen.get("sources", ()) if isinstance(item, str) and item not in built_in]:
+            raise ValueError(f"Sources {unknown} are not among the built-in {list(built_in)}")
         if "sources" in chosen:
             chosen["sources"] = tuple(
                 built_in[item] if isinstance(item, str) else Source(item["name"], tuple(item["variables"]))

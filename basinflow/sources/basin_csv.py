@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -21,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -29,10 +30,10 @@ from basinflow.functions.columns import nan_to_null, quoted
 from basinflow.functions.ids import UNFINISHED_MARK
 from basinflow.operators.joins import union_all
 from basinflow.settings import BASIN, BASIN_DAY
-from basinflow.sources.text_files import source_file_name
 from basinflow.storage import Folder, materialize, open_folder
 
 _MANIFEST_SCHEMA = "country string, station_id string, file_path string, n_rows bigint"
+_EMPTY_KEY = "%"
 
 
 def write_basin_csvs(
@@ -77,9 +78,7 @@ def _write_partition(
     csv.writer(header, lineterminator="\n").writerow(columns)
     pieces = (piece for batch in batches for piece in _pieces(batch, columns))
     for (country, station_id), group in groupby(pieces, key=attrgetter("basin")):
-        if "/" in country + station_id:
-            raise ValueError(f"Basin {country!r}, {station_id!r} cannot name a file")
-        path, own = f"{country}_{label}/{station_id}.csv", list(group)
+        path, own = f"{_escaped(country)}_{label}/{_escaped(station_id)}.csv", list(group)
         _write_whole(folder, path, b"".join([header.getvalue().encode(), *(piece.text for piece in own)]))
         n_rows = sum(piece.n_rows for piece in own)
         written.append({"country": country, "station_id": station_id, "file_path": path, "n_rows": n_rows})
@@ -112,6 +111,17 @@ def _write_whole(folder: fs.FileSystem, path: str, content: bytes) -> None:
     folder.move(unfinished, path)
 
 
+def _escaped(key: str) -> str:
+    """A key as part of a path. Letters and digits, which is all that usual keys have, stay as they are."""
+    return re.sub("[^A-Za-z0-9-]", lambda other: "%" + other[0].encode().hex("%").upper(), key) or _EMPTY_KEY
+
+
+def _unescaped(reported: str) -> Column:
+    """The key behind part of a path as Spark reports it, that is, with each percent sign escaped once more."""
+    decoded = f"if(url_decode({reported}) = '{_EMPTY_KEY}', '', url_decode(url_decode({reported})))"
+    return F.expr(f"if(contains({reported}, '%'), {decoded}, {reported})")
+
+
 def _country_folders(folder: Folder, label: str) -> list[str]:
     return [name for name in folder.names() if name.endswith(f"_{label}")]
 
@@ -126,9 +136,8 @@ def read_basin_csvs(spark: SparkSession, folder: str, label: str, columns: Seque
     rows = spark.read.options(positiveInf="inf", negativeInf="-inf").csv(
         countries, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
     )
-    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
     return rows.select(
-        F.substring_index(folder_and_file, "_", 1).alias("country"),
-        F.substring_index(source_file_name(), ".csv", 1).alias("station_id"),
+        _unescaped("substring_index(substring_index(_metadata.file_path, '/', -2), '_', 1)").alias("country"),
+        _unescaped("substring_index(_metadata.file_name, '.', 1)").alias("station_id"),
         "*",
     )

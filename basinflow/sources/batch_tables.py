@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basinflow.functions.columns import quoted
-from basinflow.operators.joins import sized
-from basinflow.storage import Folder, cached
+from basinflow.operators.joins import lookup_join, sized
+from basinflow.storage import Folder, materialize
 
 DELETED = "_deleted"
 
@@ -97,10 +97,10 @@ class KeyedTable(_BatchTable):
         whole = self._scan(live[:1]).selectExpr(*self._columns)
         return self._apply(whole, self._scan(live[1:])) if live[1:] else whole
 
-    def lookup(self, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
-        """The current rows that match `wanted` in its key columns and meet a condition on the keys."""
-        versions = self._scan(self._live_commits()).where(where)
-        return self._newest(versions.join(sized(wanted), wanted.columns, "left_semi"))
+    def lookup(self, groups: DataFrame) -> DataFrame:
+        """The current rows of some groups, such as basins, which are given by distinct leading key columns."""
+        versions = self._scan(self._live_commits())
+        return self._newest(lookup_join(versions, groups, groups.columns, "left_semi", spread_by=self.keys[-1]))
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Replace or add rows by key. A row whose optional column `DELETED` is true removes its key."""
@@ -123,12 +123,12 @@ class KeyedTable(_BatchTable):
         """Upsert `rows`, one per key, after `combine` has folded them together with their stored namesakes."""
         if self.has_batch(batch):
             return
-        if not self._commits():
-            self.upsert(batch, rows)
-            return
-        with cached(rows):
-            stored = self.lookup(rows.select(*self.keys), self._period_of(rows))
-            self.upsert(batch, combine(stored.unionByName(rows)))
+        if self._commits():
+            rows = materialize(rows, "batch")
+            versions = self._scan(self._live_commits()).where(self._period_of(rows))
+            stored = self._newest(versions.join(sized(rows.select(*self.keys)), self.keys, "left_semi"))
+            rows = combine(stored.unionByName(rows))
+        self.upsert(batch, rows)
 
     def superseded_folders(self) -> list[str]:
         """Folders that are no longer read, which their owner may clear away. The markers must stay."""

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basinflow.sources.tables import SCHEMAS
-from basinflow.storage import Folder, materialize, open_folder
+from basinflow.storage import Folder, empty_table, materialize, open_folder
 
 _ROWS_PER_BATCH = 128
 _BYTES_PER_TASK = 128 * 2**20
@@ -63,7 +63,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """
     schema = f"{SCHEMAS['archive_listing']}, is_folder boolean"
     if not Folder(spark, root).exists():
-        return spark.createDataFrame([], SCHEMAS["archive_listing"]).limit(0)
+        return empty_table(spark, SCHEMAS["archive_listing"])
     top = map_files(spark.range(1, numPartitions=1), root, _list_top_levels, schema)
     files = map_files(top.repartition(spark.sparkContext.defaultParallelism), root, _list_below, schema)
     return materialize(files.where("NOT is_folder").drop("is_folder"), "listing")

@@ -78,17 +78,17 @@ def _blocks(content: bytes) -> Iterator[dict]:
         }
 
 
-def require_variables(blocks: DataFrame, names: Sequence[str], where: str = "true") -> DataFrame:
+def require_variables(blocks: DataFrame, names: Sequence[str], where: str) -> DataFrame:
     """Mark as unreadable the files, among those that meet `where`, that lack one of some variables over time."""
     lacking = F.array_except(F.lit(list(names)).cast("array<string>"), "by_time.variable")
     complaint = F.when(F.expr(where) & (F.size(lacking) > 0), F.concat(F.lit("no "), F.array_join(lacking, ", ")))
     return blocks.withColumn("error", F.coalesce("error", complaint))
 
 
-def unreadable_files(blocks: DataFrame) -> DataFrame:
-    """Each unreadable file once, with its `reason`."""
+def unreadable_files(blocks: DataFrame, *keep: str) -> DataFrame:
+    """Each unreadable file once, with its `reason`, beside the columns `keep`."""
     first_blocks = blocks.where("error IS NOT NULL AND coalesce(first_step, 0) = 0")
-    return first_blocks.selectExpr("file_path", "error AS reason")
+    return first_blocks.selectExpr(*keep, "file_path", "error AS reason")
 
 
 def file_summaries(blocks: DataFrame) -> DataFrame:

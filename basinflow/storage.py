@@ -48,7 +48,7 @@ class Folder:
         """Rename a path inside the folder, failing if the new name is taken."""
         target = self._child(new)
         if self._fs.exists(target):
-            raise FileExistsError(f"{self.uri}/{new}")
+            raise FileExistsError(f"{self.uri}/{new} already exists")
         if not self._fs.rename(self._child(old), target):
             raise OSError(f"Could not rename {old} to {new} in {self.uri}")
 
@@ -78,6 +78,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the planner knows to have no rows, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path)

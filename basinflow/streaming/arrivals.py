@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import text_literal
 from basinflow.operators.catalog import BASIN_FOLDER, basin_files
-from basinflow.operators.joins import salted_join, union_all
+from basinflow.operators.joins import lookup_join, union_all
 from basinflow.settings import BASIN, DEFAULTS, Settings
 from basinflow.sources import netcdf
 from basinflow.sources.batch_tables import AppendTable, KeyedTable
-from basinflow.storage import cached
+from basinflow.storage import cached, materialize
 
 
 def watch_archive(spark: SparkSession, root: str, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -57,9 +57,11 @@ class ReadinessStore:
         )
 
     def add(self, batch: str, listing: DataFrame) -> None:
-        arrived = basin_files(listing, self.settings).withColumn("sources", F.expr("if(unfinished, array(), sources)"))
+        arrived = basin_files(listing, self.settings)
+        arrived = arrived.withColumn("sources", F.expr("if(unfinished, array(), sources)"))
         self.files.upsert(batch, arrived)
-        self.table.upsert(batch, self._judge(self.files.lookup(arrived.select(*BASIN).distinct())))
+        known = materialize(self.files.lookup(arrived.select(*BASIN).distinct()), "basin-files")
+        self.table.upsert(batch, self._judge(known))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -84,7 +86,7 @@ class ReadinessStore:
             )
         )
         later = "count_if((size(sources) > 0 OR is_discharge) AND modified_at > ready_at) AS n_later_files"
-        return salted_join(files, status, BASIN, spread_by="file_path").groupBy(*status.columns).agg(F.expr(later))
+        return lookup_join(files, status, BASIN, spread_by="file_path").groupBy(*status.columns).agg(F.expr(later))
 
 
 class IngestStore:

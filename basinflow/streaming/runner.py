@@ -22,6 +22,16 @@ DELIVERIES = 3
 BatchHandler = Callable[[str, DataFrame], None]
 
 
+def session_for_state(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A sibling session whose streams split their state into `partitions`, by default one per core.
+
+    Unlike other shuffles, that of a stateful stream is never coalesced, and each partition writes files per batch.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
+    return session
+
+
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int = 10_000
 ) -> DataFrame:

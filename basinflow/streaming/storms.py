@@ -10,7 +10,7 @@ from basinflow.operators.joins import union_all
 from basinflow.operators.selection import finished_samples
 from basinflow.settings import BASIN
 from basinflow.sources.batch_tables import DELETED, KeyedTable
-from basinflow.storage import cached
+from basinflow.storage import materialize
 
 _SCHEMA = (
     "country string, station_id string, storm_start timestamp_ntz, storm_end timestamp_ntz, "
@@ -37,10 +37,10 @@ class StormStore:
         self.table = KeyedTable(spark, path, _SCHEMA, (*BASIN, "storm_start"))
 
     def add(self, batch: str, samples: DataFrame) -> None:
-        with cached(self._spells(samples)) as spells:
-            stored = self.table.lookup(spells.select(*BASIN).distinct())
-            stretches = union_all([stored.selectExpr("*", "storm_start AS stored_start"), spells])
-            self.table.upsert(batch, self._changes(stretches))
+        spells = materialize(self._spells(samples), "spells")
+        stored = self.table.lookup(spells.select(*BASIN).distinct())
+        stretches = union_all([stored.selectExpr("*", "storm_start AS stored_start"), spells])
+        self.table.upsert(batch, self._changes(stretches))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -13,9 +13,16 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basinflow.operators.joins import BROADCAST_LIMIT_OPTION
 from basinflow.sources.tables import SCHEMAS
 
 NAN = float("nan")
+# Session options under which nothing is small enough to be broadcast or gathered into one partition.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_OPTION: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 _DEFAULTS = {
     "country": "USA",
     "station_id": "01",

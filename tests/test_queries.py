@@ -7,7 +7,7 @@ import pytest
 
 from basinflow.operators.selection import UnknownBasinError
 from basinflow.queries import all_queries
-from tests.support import assert_same_table, plan_of, run_sql, sql_of
+from tests.support import AS_IF_LARGE, assert_same_table, plan_of, run_sql, sql_of
 
 QUERIES = all_queries()
 NEEDS_ROWS = {"basin_series"}
@@ -21,18 +21,25 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """Start the selected cases a few at a time, since one small query leaves most cores idle."""
+    """Start the selected cases a few at a time, since one small query leaves most cores idle.
 
-    def run(name, folder):
-        result = QUERIES[name](spark, folder)
+    The sample data takes the plans for small lookups, and the awkward data those for large ones.
+    """
+    as_if_large = spark.newSession()
+    for option, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(option, value)
+
+    def run(query, session, path):
+        result = query(session, path)
         return result.toArrow(), plan_of(result)
 
+    def start(name, folder):
+        session = as_if_large if folder == "awkward_dir" else spark
+        return pool.submit(run, QUERIES[name], session, request.getfixturevalue(folder))
+
     chosen = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in chosen
-    }
+    yield {(case["name"], case["folder"]): start(**case) for case in chosen}
     pool.shutdown(cancel_futures=True)
 
 

@@ -8,31 +8,28 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basinflow.operators.daily import align_days
-from basinflow.operators.joins import fits_broadcast, lookup_join
+from basinflow.operators.joins import BROADCAST_LIMIT_OPTION, fits_broadcast, lookup_join
 from basinflow.operators.ranking import rank_within
 from basinflow.operators.selection import UnknownBasinError
-from basinflow.queries import coverage, daily, maps, quality, selection
+from basinflow.queries import coverage, daily, quality, selection
 from basinflow.settings import ERA5
-from tests.support import assert_same_table, plan_of, rows_of, run_sql, sql_of
+from tests.support import AS_IF_LARGE, plan_of, rows_of
 
 
 @contextmanager
-def configured(spark, **options):
-    options = {f"spark.sql.{name.replace('_', '.')}": value for name, value in options.items()}
-    before = {name: spark.conf.get(name) for name in options}
+def configured(spark, options):
     for name, value in options.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in options:
+            spark.conf.unset(name)
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing is small enough to be broadcast unasked, or to be gathered into one partition."""
-    with configured(spark, autoBroadcastJoinThreshold=-1, adaptive_coalescePartitions_enabled=False):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 
@@ -50,18 +47,22 @@ def largest_partition(rows):
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed, how):
     lookup = spark.range(0, 60, 3).selectExpr("id AS key", "string(id) AS text")
     small = lookup_join(skewed, lookup, ["key"], how, spread_by="id")
-    large = lookup_join(skewed, lookup, ["key"], how, spread_by="id", limit_bytes=100)
-    assert "BroadcastHashJoin" in plan_of(small) and "Broadcast" not in plan_of(large)
+    with configured(spark, {BROADCAST_LIMIT_OPTION: 100}):
+        large = lookup_join(skewed, lookup, ["key"], how, spread_by="id")
+    assert "SortMergeJoin" not in plan_of(small) and "SortMergeJoin" in plan_of(large)
     assert rows_of(small) == rows_of(large) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_long_texts_count_towards_the_size_of_a_lookup(spark):
-    assert fits_broadcast(spark.range(5).selectExpr("'short' AS text"), limit_bytes=1000)
-    assert not fits_broadcast(spark.range(5).selectExpr("repeat('long', 100) AS text"), limit_bytes=1000)
+    with configured(spark, {BROADCAST_LIMIT_OPTION: 1000}):
+        assert fits_broadcast(spark.range(5).selectExpr("'short' AS text"))
+        assert not fits_broadcast(spark.range(5).selectExpr("repeat('long', 100) AS text"))
 
 
-def test_a_salted_join_spreads_a_hot_key(spark, skewed, as_if_large):
-    joined = lookup_join(skewed, spark.range(101).toDF("key"), ["key"], spread_by="id", limit_bytes=0)
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_a_salted_join_spreads_a_hot_or_null_key(spark, skewed, as_if_large, key):
+    rows = skewed.withColumn("key", F.expr(key))
+    joined = lookup_join(rows, spark.range(101).toDF("key"), ["key"], "left", spread_by="id")
     assert largest_partition(joined) < 5_000
 
 
@@ -73,20 +74,6 @@ def test_ranking_splits_a_hot_group(skewed, as_if_large):
     assert largest_partition(ranked.where("position > 0")) < 10_000
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        daily.align_sources,
-        quality.forcing_gaps,
-        coverage.coverage_report,
-        maps.nested_gauges,
-        maps.flagged_marker_layer,
-    ],
-)
-def test_results_do_not_depend_on_broadcasts_or_partition_counts(spark, awkward_dir, as_if_large, query):
-    assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(sql_of(query), awkward_dir))
-
-
 def test_aligning_sources_adds_no_shuffle_to_their_reductions(spark, data_dir):
     plan = plan_of(daily.align_sources(spark, data_dir))
     assert plan.count("Exchange") == plan.count("FileScan") == 4
@@ -112,7 +99,7 @@ def test_the_first_rows_are_picked_before_the_shuffle(spark, data_dir):
 
 
 def test_one_series_is_read_with_its_basin_and_variable_pushed_into_the_scan(spark, data_dir):
-    with configured(spark, maxMetadataStringLength=1000):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(selection.basin_series(spark, data_dir, ("USA", "00542928"), ERA5, "rh"))
     assert "EqualTo(station_id,00542928)" in plan
     assert "rh:double" in plan and "mtpr" not in plan

@@ -103,6 +103,13 @@ def test_each_basin_gets_one_headed_csv_in_date_order(spark, training, tmp_path)
         write_basin_csvs(days, str(tmp_path), "2sources")
 
 
+def test_any_key_comes_back_from_its_path(spark, tmp_path):
+    keys = sorted(["", "..", "_hidden", "a/b", "a_b.csv", "50%25 é+", "x:*[y]"])
+    rows = [(key, key, day("1950-01-01")) for key in keys]
+    write_basin_csvs(spark.createDataFrame(rows, "country string, station_id string, date date"), str(tmp_path), "x")
+    assert rows_of(read_basin_csvs(spark, str(tmp_path), "x", [])) == rows
+
+
 def test_numbers_come_back_from_csv_to_the_last_digit(spark, tmp_path):
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, 1e22, float("inf"), float("-inf"), None]
     rows = [("USA", f"00{place}", day("1950-01-01"), number) for place, number in enumerate(numbers)]
