@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.dates import water_year
 from basinflow.functions.stats import correlation, nearest_rank, share, varies
 from basinflow.operators.joins import join_days
+from basinflow.operators.ranking import rank_few
 from basinflow.operators.selection import basin_attributes
 from basinflow.settings import BASIN, BASIN_DAY
 
@@ -26,13 +27,13 @@ MM_PER_DISCHARGE = 86.4
 _RECESSION, _INFLOW = 0.925, 0.0375
 
 
-def by_day() -> WindowSpec:
+def _by_day() -> WindowSpec:
     """A basin's days in order. Its range frames count calendar days, so they never bridge a gap."""
     return Window.partitionBy(*BASIN).orderBy("day_number")
 
 
 def with_day_number(days: DataFrame) -> DataFrame:
-    """Add the column that `by_day` orders by."""
+    """Add the column that windows over a basin's days are ordered by."""
     return days.withColumn("day_number", F.unix_date("date"))
 
 
@@ -42,12 +43,12 @@ def runoff_mm(discharge: str = "q_obs") -> Column:
 
 
 def _days_ago(value: str, days: int) -> Column:
-    return F.max(value).over(by_day().rangeBetween(-days, -days))
+    return F.max(value).over(_by_day().rangeBetween(-days, -days))
 
 
 def _with_yesterday(discharge: DataFrame) -> DataFrame:
-    follows = F.lag("day_number").over(by_day()) == F.col("day_number") - 1
-    return with_day_number(discharge).withColumn("yesterday", F.when(follows, F.lag("q_obs").over(by_day())))
+    follows = F.lag("day_number").over(_by_day()) == F.col("day_number") - 1
+    return with_day_number(discharge).withColumn("yesterday", F.when(follows, F.lag("q_obs").over(_by_day())))
 
 
 def flow_signatures(discharge: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def flow_duration_curve(discharge: DataFrame, percentiles: Sequence[int] = FLOW_
 
 def annual_extremes(discharge: DataFrame) -> DataFrame:
     """Per basin and water year: the flood peak, and the least mean of seven consecutive days that ends in it."""
-    week = by_day().rangeBetween(-6, 0)
+    week = _by_day().rangeBetween(-6, 0)
     return (
         with_day_number(discharge)
         .withColumn("week_mean", F.when(F.count("*").over(week) == 7, F.avg("q_obs").over(week)))
@@ -108,7 +109,7 @@ def separate_baseflow(discharge: DataFrame) -> DataFrame:
     baseflow = F.arrow_udf(_filter_runs, "array<double>")
     return (
         with_day_number(discharge)
-        .withColumn("run", F.col("day_number") - F.row_number().over(by_day()))
+        .withColumn("run", F.col("day_number") - F.row_number().over(_by_day()))
         .groupBy(*BASIN, "run")
         .agg(F.expr("min(date) AS run_start"), F.expr("sort_array(collect_list(struct(date, q_obs))).q_obs AS q_obs"))
         .withColumn("baseflow", baseflow("q_obs"))
@@ -197,8 +198,4 @@ def persistence_failures(discharge: DataFrame, min_days: int = 10) -> DataFrame:
 def worst_basins(failures: DataFrame, count: int = 20) -> DataFrame:
     """The basins with the most failures, with their `position` from 1. Only those are ranked in one task."""
     top = failures.orderBy(F.desc("fail_count"), *BASIN).limit(count)
-    return top.selectExpr(
-        "posexplode(sort_array(collect_list(struct(-fail_count, *)))) AS (place, basin)"
-    ).selectExpr(
-        "basin.country", "basin.station_id", "place + 1 AS position", "basin.n_cases", "basin.fail_count"
-    )
+    return rank_few(top, "-fail_count", *BASIN).select(*BASIN, "position", "n_cases", "fail_count")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from basinflow.functions.ids import pad_station_id
 from basinflow.functions.stats import minmax_scale
 from basinflow.operators.coverage import with_decade_class
-from basinflow.operators.joins import lookup_join, union_tagged
+from basinflow.operators.joins import lookup_join, union_all, union_tagged
 from basinflow.operators.outlines import NAD83, assign_crs, project_outlines, with_centroid
+from basinflow.operators.ranking import rank_few
 from basinflow.operators.selection import exclude_unusable, first_rows, in_countries
 from basinflow.settings import BASIN
 
@@ -32,16 +33,10 @@ def basins_per_country(outlines: DataFrame, register: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(F.expr("sum(count) AS n_outlines"), F.expr("count(station_id) AS n_basins"))
     )
-    overall = countries.selectExpr(
-        "sort_array(collect_list(struct(-n_outlines, *))) AS ranked",
-        "coalesce(sum(n_outlines), 0) AS n_outlines",
-        "coalesce(sum(n_basins), 0) AS n_basins",
+    total = countries.selectExpr(
+        "'TOTAL' AS country", "coalesce(sum(n_outlines), 0) AS n_outlines", "coalesce(sum(n_basins), 0) AS n_basins"
     )
-    return overall.selectExpr("""
-        inline(array_append(
-            transform(ranked, (c, place) -> struct(
-                c.country AS country, c.n_outlines AS n_outlines, c.n_basins AS n_basins, place + 1 AS position)),
-            struct('TOTAL' AS country, n_outlines, n_basins, int(NULL) AS position)))""")
+    return union_all([rank_few(countries, "-n_outlines", "country"), total])
 
 
 def stack_layers(basins: DataFrame, borders: DataFrame) -> DataFrame:

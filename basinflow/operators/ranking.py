@@ -1,4 +1,4 @@
-"""Numbering the rows of groups that may be too large for one task."""
+"""Numbering rows: of short reports, and of groups that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from basinflow.storage import materialize
 
 
+def rank_few(rows: DataFrame, *ascending: str) -> DataFrame:
+    """Add `position`, from 1, to a report that is known to be short, such as a top twenty."""
+    ordered = f"sort_array(collect_list(struct(struct({', '.join(ascending)}) AS key, struct(*) AS row))).row"
+    return rows.selectExpr(f"posexplode({ordered}) AS (place, row)").selectExpr("row.*", "place + 1 AS position")
+
+
 def rank_within(rows: DataFrame, keys: Sequence[str], order_by: str, output: str) -> DataFrame:
     """Number each group's rows from 1, as `row_number` would, without gathering a group in one task.
 

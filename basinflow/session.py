@@ -14,6 +14,8 @@ _OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and loops repeat a few hundred generated classes, which should not be compiled each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a larger method, and a stage over some fifty columns would be one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,8 @@
 """Daily tables as one CSV file per basin: `{folder}/{country}_{label}/{station_id}.csv`.
 
 Model trainers expect exactly these names. Spark's partitioned writer cannot give them, and it would finish no
-basin before the whole job commits. So each task writes its basins' files itself, under a temporary name that
-it changes when the file is whole: a stopped run keeps what it finished, and a repeated task does no harm.
+basin before the whole job commits. So Spark formats and sorts the lines, and each task writes its basins' files
+itself, one whole file at a time: a stopped run keeps what it finished, and a repeated task does no harm.
 """
 
 from __future__ import annotations
@@ -10,26 +10,22 @@ from __future__ import annotations
 import csv
 import io
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.csv
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from basinflow.functions.columns import nan_to_null, quoted
-from basinflow.functions.ids import UNFINISHED_MARK
 from basinflow.operators.joins import union_all
 from basinflow.settings import BASIN, BASIN_DAY
+from basinflow.sources.files import write_once
 from basinflow.storage import Folder, materialize, open_folder
 
 _MANIFEST_SCHEMA = "country string, station_id string, file_path string, n_rows bigint"
@@ -56,59 +52,61 @@ def write_basin_csvs(
     target.create()
 
     columns = ["date", *(field.name for field in values)]
-    rows = days if basins is None else union_all([days, basins.select(*BASIN)])
-    ordered = rows.repartition(*BASIN).sortWithinPartitions("station_id", "country", "date")
-    write = partial(_write_partition, target.uri, label, columns)
-    written = nan_to_null(ordered).mapInArrow(write, _MANIFEST_SCHEMA)
-    return materialize(written, "written-files")
+    fields = ", ".join(map(quoted, columns))
+    lines = nan_to_null(days).selectExpr(*BASIN_DAY, rf"to_csv(struct({fields})) || '\n' AS line")
+    if basins is not None:
+        lines = union_all([lines, basins.selectExpr(*BASIN, "'' AS line")])
+    ordered = lines.repartition(*BASIN).sortWithinPartitions("station_id", "country", "date").drop("date")
+    write = partial(_write_partition, target.uri, label, _header(columns))
+    return materialize(ordered.mapInArrow(write, _MANIFEST_SCHEMA), "written-files")
 
 
-class _Piece(NamedTuple):
-    """Consecutive rows of one basin, as CSV lines."""
+def read_basin_csvs(spark: SparkSession, folder: str, label: str, columns: Sequence[str]) -> DataFrame:
+    """Read the files back as one table, taking each row's basin from its path.
 
-    basin: tuple[str, str]
-    n_rows: int
-    text: memoryview
+    `columns` names the numeric columns that follow the date. A file with another header is an error.
+    """
+    schema = ", ".join(["date date", *(f"{quoted(name)} double" for name in columns)])
+    countries = [f"{folder}/{name}" for name in _country_folders(Folder(spark, folder), label)]
+    rows = spark.read.csv(
+        countries, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
+    )
+    return rows.select(
+        _unescaped("substring_index(substring_index(_metadata.file_path, '/', -2), '_', 1)").alias("country"),
+        _unescaped("substring_index(_metadata.file_name, '.', 1)").alias("station_id"),
+        "*",
+    )
+
+
+def _country_folders(folder: Folder, label: str) -> list[str]:
+    return [name for name in folder.names() if name.endswith(f"_{label}")]
+
+
+def _header(columns: Sequence[str]) -> bytes:
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerow(columns)
+    return text.getvalue().encode()
 
 
 def _write_partition(
-    uri: str, label: str, columns: list[str], batches: Iterator[pa.RecordBatch]
+    uri: str, label: str, header: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    folder, header, written = open_folder(uri), io.StringIO(), []
-    csv.writer(header, lineterminator="\n").writerow(columns)
-    pieces = (piece for batch in batches for piece in _pieces(batch, columns))
-    for (country, station_id), group in groupby(pieces, key=attrgetter("basin")):
-        path, own = f"{_escaped(country)}_{label}/{_escaped(station_id)}.csv", list(group)
-        _write_whole(folder, path, b"".join([header.getvalue().encode(), *(piece.text for piece in own)]))
-        n_rows = sum(piece.n_rows for piece in own)
-        written.append({"country": country, "station_id": station_id, "file_path": path, "n_rows": n_rows})
+    folder, written = open_folder(uri), []
+    pieces = (piece for batch in batches for piece in _text_by_basin(batch))
+    for (country, station_id), own in groupby(pieces, key=itemgetter(0, 1)):
+        path, text = f"{_escaped(country)}_{label}/{_escaped(station_id)}.csv", b"".join(map(itemgetter(2), own))
+        write_once(folder, path, header + text)
+        written.append({"country": country, "station_id": station_id, "file_path": path, "n_rows": text.count(b"\n")})
     if written:
         yield pa.RecordBatch.from_pylist(written)
 
 
-def _pieces(batch: pa.RecordBatch, columns: list[str]) -> Iterator[_Piece]:
-    """Format a sorted batch in one go, and cut the text where the basin changes. Undated rows give no line."""
-    sink = pa.BufferOutputStream()
-    options = pyarrow.csv.WriteOptions(include_header=False, batch_size=len(batch))
-    pyarrow.csv.write_csv(batch.select(columns), sink, options)
-    text = memoryview(sink.getvalue())
-    line_starts = np.append(0, np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")) + 1)
-    start = 0
-    for end in np.union1d(*(pc.run_end_encode(batch[key]).run_ends for key in BASIN)):
-        first = start + batch["date"][start:end].null_count
-        basin = tuple(batch[key][start].as_py() for key in BASIN)
-        yield _Piece(basin, int(end - first), text[line_starts[first] : line_starts[end]])
-        start = end
-
-
-def _write_whole(folder: fs.FileSystem, path: str, content: bytes) -> None:
-    if folder.get_file_info(path).is_file:
-        return
-    folder.create_dir(path.partition("/")[0])
-    unfinished = f"{path}.{uuid.uuid4().hex}{UNFINISHED_MARK}"
-    with folder.open_output_stream(unfinished) as file:
-        file.write(content)
-    folder.move(unfinished, path)
+def _text_by_basin(batch: pa.RecordBatch) -> Iterator[tuple[str, str, bytes]]:
+    """Each basin of a sorted batch with its lines joined. A basin may go on in the next batch."""
+    ends = np.union1d(*(pc.run_end_encode(batch[key]).run_ends for key in BASIN))
+    offsets = np.append(0, ends)
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["line"].cast(pa.binary())), b"")
+    return zip(*(batch[key].take(offsets[:-1]).to_pylist() for key in BASIN), texts.to_pylist())
 
 
 def _escaped(key: str) -> str:
@@ -120,24 +118,3 @@ def _unescaped(reported: str) -> Column:
     """The key behind part of a path as Spark reports it, that is, with each percent sign escaped once more."""
     decoded = f"if(url_decode({reported}) = '{_EMPTY_KEY}', '', url_decode(url_decode({reported})))"
     return F.expr(f"if(contains({reported}, '%'), {decoded}, {reported})")
-
-
-def _country_folders(folder: Folder, label: str) -> list[str]:
-    return [name for name in folder.names() if name.endswith(f"_{label}")]
-
-
-def read_basin_csvs(spark: SparkSession, folder: str, label: str, columns: Sequence[str]) -> DataFrame:
-    """Read the files back as one table, taking each row's basin from its path.
-
-    `columns` names the numeric columns that follow the date. A file with another header is an error.
-    """
-    schema = ", ".join(["date date", *(f"{quoted(name)} double" for name in columns)])
-    countries = [f"{folder}/{name}" for name in _country_folders(Folder(spark, folder), label)]
-    rows = spark.read.options(positiveInf="inf", negativeInf="-inf").csv(
-        countries, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
-    )
-    return rows.select(
-        _unescaped("substring_index(substring_index(_metadata.file_path, '/', -2), '_', 1)").alias("country"),
-        _unescaped("substring_index(_metadata.file_name, '.', 1)").alias("station_id"),
-        "*",
-    )

@@ -39,12 +39,18 @@ class _BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._columns = [quoted(name) for name in self.schema.names]
         self._markers = Folder(spark, f"{path}/commits")
+        self._known: list[_Commit] = []
 
     def has_batch(self, batch: str) -> bool:
         return any(commit.batch == batch for commit in self._commits())
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in self._markers.names()]
+        """All commits in order. Markers are only ever added, so just those after the known ones are fetched."""
+        commits = list(self._known)
+        while names := self._markers.names(f"{len(commits):09d}-*" if commits else "*"):
+            commits += [_Commit(*name.split("-", 3)) for name in names]
+        self._known = commits
+        return commits
 
     def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
         if not re.fullmatch(r"[\w.-]+", batch):
@@ -95,7 +101,10 @@ class KeyedTable(_BatchTable):
         """The current rows. Only the changed ones are grouped; the bulk is just checked against their keys."""
         live = self._live_commits()
         whole = self._scan(live[:1]).selectExpr(*self._columns)
-        return self._apply(whole, self._scan(live[1:])) if live[1:] else whole
+        if len(live) <= 1:
+            return whole
+        changes = self._scan(live[1:])
+        return self._newest(changes).unionByName(self._unchanged(whole, changes))
 
     def lookup(self, groups: DataFrame) -> DataFrame:
         """The current rows of some groups, such as basins, which are given by distinct leading key columns."""
@@ -107,20 +116,18 @@ class KeyedTable(_BatchTable):
         if self.has_batch(batch):
             return
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
-        changes, kind = rows.selectExpr(*self._columns, deleted), "changes"
-        n_live = len(self._live_commits())
-        if n_live == 0:
-            changes, kind = changes.where(f"NOT {DELETED}"), "whole"
-        elif n_live > self.max_changes:
-            current = self._apply(self.read(), changes.selectExpr("*", "0 AS _version"))
-            changes, kind = current.selectExpr("*", f"false AS {DELETED}"), "whole"
-        else:
+        changes, live = rows.selectExpr(*self._columns, deleted), self._live_commits()
+        if 0 < len(live) <= self.max_changes:
             # Changes are usually few, and should not be scattered over a file per shuffle partition.
-            changes = changes.hint("rebalance")
-        self._commit(batch, kind, changes.sortWithinPartitions(self.along) if self.along else changes)
+            kind, content = "changes", changes.hint("rebalance")
+        else:
+            kind, content = "whole", changes.where(f"NOT {DELETED}")
+            if live:
+                content = content.unionByName(self._unchanged(self.read(), changes).withColumn(DELETED, F.lit(False)))
+        self._commit(batch, kind, content.sortWithinPartitions(self.along) if self.along else content)
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert `rows`, one per key, after `combine` has folded them together with their stored namesakes."""
+        """Upsert `rows`, one per key, after `combine` has folded each together with the stored row of its key."""
         if self.has_batch(batch):
             return
         if self._commits():
@@ -157,6 +164,5 @@ class KeyedTable(_BatchTable):
         newest = versions.groupBy(*self.keys).agg(*(F.expr(f"max_by({v}, _version) AS {v}") for v in values))
         return newest.where(f"NOT {DELETED}").selectExpr(*self._columns)
 
-    def _apply(self, current: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = current.join(sized(changes.select(*self.keys)), self.keys, "left_anti")
-        return self._newest(changes).unionByName(unchanged)
+    def _unchanged(self, current: DataFrame, changes: DataFrame) -> DataFrame:
+        return current.join(sized(changes.select(*self.keys)), self.keys, "left_anti")

@@ -8,6 +8,7 @@ only the files that are left.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timezone
 from itertools import islice
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basinflow.functions.ids import UNFINISHED_MARK
 from basinflow.sources.tables import SCHEMAS
 from basinflow.storage import Folder, empty_table, materialize, open_folder
 
@@ -56,6 +58,21 @@ def read_bytes(folder: fs.FileSystem, path: str) -> bytes:
         return file.read()
 
 
+def write_once(folder: fs.FileSystem, path: str, content: bytes) -> None:
+    """Write a file unless it exists. It gets its name only when whole, so a task may die or run twice."""
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"{path!r} is not a plain relative path")
+    if folder.get_file_info(path).is_file:
+        return
+    parent = posixpath.dirname(path)
+    if parent:
+        folder.create_dir(parent)
+    unfinished = posixpath.join(parent, uuid.uuid4().hex + UNFINISHED_MARK)
+    with folder.open_output_stream(unfinished) as file:
+        file.write(content)
+    folder.move(unfinished, path)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`, with its relative `file_path`, `size_bytes` and `modified_at` in UTC.
 
@@ -109,10 +126,5 @@ def unpack_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def _write_file(folder: fs.FileSystem, file_path: str, file_bytes: bytes) -> Iterator[dict]:
-    if {"", ".", ".."} & set(file_path.split("/")):
-        raise ValueError(f"{file_path!r} is not a plain relative path")
-    if parent := posixpath.dirname(file_path):
-        folder.create_dir(parent)
-    with folder.open_output_stream(file_path, compression=None) as file:
-        file.write(file_bytes)
+    write_once(folder, file_path, file_bytes)
     yield {"file_path": file_path, "size_bytes": len(file_bytes)}

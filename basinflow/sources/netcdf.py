@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import column_name, nan_to_null, quoted, text_literal
@@ -60,10 +60,13 @@ def _blocks(content: bytes) -> Iterator[dict]:
     stamps = read_stamps(variables)
 
     def numbers_over(*dimensions: str) -> dict:
-        return {n: v for n, v in variables.items() if v.dimensions == dimensions and v.stored.dtype.kind in "iuf"}
+        return {
+            name: variable
+            for name, variable in variables.items()
+            if name != "time" and variable.dimensions == dimensions and variable.stored.dtype.kind in "iuf"
+        }
 
     by_unit, by_time = numbers_over("time", "hru"), numbers_over("time")
-    by_time.pop("time", None)
     n_hru = max((variable.stored.shape[1] for variable in by_unit.values()), default=0)
     steps_per_block = max(CELLS_PER_BLOCK // max(n_hru, 1), 1)
     for first in range(0, max(len(stamps), 1), steps_per_block):
@@ -127,26 +130,26 @@ def time_values(blocks: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _pick(group: str, names: Sequence[str], spellings: Sequence[str]) -> list[str]:
-    """The cells of each wanted variable, found by its place in `spelt`. An absent one has none."""
-    return [
-        f"coalesce(get({group}, int(array_position(spelt, {text_literal(spelling)})) - 1).cells, array()) "
-        f"AS {quoted(name)}"
-        for name, spelling in zip(names, spellings)
-    ]
-
-
-def weather_samples(blocks: DataFrame, variables: Sequence[str], *keep: str) -> DataFrame:
-    """One row per time step and unit, with a column per variable that is null where a file lacks it.
+def _cells_by_column(blocks: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Add each column with the cells of the variable in `group` that it is named after, or none if there is none.
 
     Names match whatever their case, and a dot matches an underscore.
     """
+
+    def cells(column: str) -> Column:
+        place = f"array_position(_names, {text_literal(column.lower().replace('.', '_'))})"
+        return F.expr(f"coalesce(get({group}, int({place}) - 1).cells, array())")
+
+    named = blocks.withColumn("_names", F.transform(f"{group}.variable", column_name))
+    return named.withColumns({column: cells(column) for column in columns})
+
+
+def weather_samples(blocks: DataFrame, variables: Sequence[str], *keep: str) -> DataFrame:
+    """One row per time step and unit, with a column per variable that is null where a file lacks it."""
     names = list(map(quoted, variables))
-    spellings = [variable.lower().replace(".", "_") for variable in variables]
     samples = (
-        blocks.where("error IS NULL AND n_hru > 0")
-        .withColumn("spelt", F.transform("by_unit.variable", column_name))
-        .selectExpr(*keep, _POSITIONS, *_pick("by_unit", variables, spellings))
+        _cells_by_column(blocks.where("error IS NULL AND n_hru > 0"), "by_unit", variables)
+        .selectExpr(*keep, _POSITIONS, *names)
         .selectExpr(*keep, f"inline(arrays_zip({', '.join(['positions', *names])}))")
     )
     return nan_to_null(samples.selectExpr(*keep, "positions.hru", "positions.ts", *names))
@@ -154,15 +157,10 @@ def weather_samples(blocks: DataFrame, variables: Sequence[str], *keep: str) ->
 
 def discharge_entries(blocks: DataFrame, types: Mapping[str, str], *keep: str) -> DataFrame:
     """One row per time step, with its position `seq` in the file and the variables cast to their `types`."""
-    entries = (
-        blocks.where("error IS NULL")
-        .withColumn("spelt", F.col("by_time.variable"))
-        .selectExpr(*keep, "first_step", "stamps", *_pick("by_time", list(types), list(types)))
-        .selectExpr(
-            *keep,
-            "first_step",
-            f"posexplode(arrays_zip({', '.join(['stamps', *map(quoted, types)])})) AS (step, entry)",
-        )
+    names = list(map(quoted, types))
+    values = (f"try_cast(nanvl(entry.{name}, NULL) AS {kind}) AS {name}" for name, kind in zip(names, types.values()))
+    return (
+        _cells_by_column(blocks.where("error IS NULL"), "by_time", list(types))
+        .selectExpr(*keep, "first_step", f"posexplode(arrays_zip({', '.join(['stamps', *names])})) AS (step, entry)")
+        .selectExpr(*keep, "bigint(first_step + step) AS seq", "entry.stamps AS ts", *values)
     )
-    values = (f"try_cast(nanvl(entry.{quoted(n)}, NULL) AS {kind}) AS {quoted(n)}" for n, kind in types.items())
-    return entries.selectExpr(*keep, "bigint(first_step + step) AS seq", "entry.stamps AS ts", *values)

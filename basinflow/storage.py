@@ -35,10 +35,9 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of the direct children. Large trees are for `sources.files.list_files`."""
-        children = self._fs.listStatus(self._location) if self.exists() else []
-        return sorted(child.getPath().getName() for child in children)
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the direct children that fit a glob. Large trees are for `files.list_files`."""
+        return sorted(child.getPath().getName() for child in self._fs.globStatus(self._child(pattern)) or [])
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""

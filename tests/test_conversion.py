@@ -102,7 +102,7 @@ def test_the_command_line_converts_and_reports(spark, archive, tmp_path, capsys)
     printed = capsys.readouterr().out.splitlines()
     assert printed == ["skipped: 1", "written: 2", f"{tmp_path}/reports/coverage_2_basins.csv"]
     lines = (tmp_path / "out/MEX_1sources/05.csv").read_text().splitlines()
-    assert lines[:3] == ["date,prcp,q_obs", "1999-12-30,1,0.5", "1999-12-31,,0.5"]
+    assert lines[:3] == ["date,prcp,q_obs", "1999-12-30,1.0,0.5", "1999-12-31,,0.5"]
     report = (tmp_path / "reports/coverage_2_basins.csv").read_text().splitlines()
     assert report[1:] == [f"{basin},1999-12-30,2000-01-02,0.0,1990,2000" for basin in ("MEX,05", "USA,01")]
 

@@ -6,7 +6,7 @@ import pytest
 from basinflow.plans.training import RejectedBasinError, build_training_data
 from basinflow.settings import DAYMET, ERA5, Settings, Source
 from basinflow.sources.basin_csv import read_basin_csvs, write_basin_csvs
-from tests.support import NAN, at, day, rows_of, table
+from tests.support import NAN, at, day, rows_of, snapshot, table
 
 SETTINGS = Settings(sources=(ERA5, DAYMET), inputs=("t", "e", "e", "prcp", "prcp"))
 
@@ -98,11 +98,18 @@ def test_each_basin_gets_one_headed_csv_in_date_order(spark, training, tmp_path)
     assert len(list(tmp_path.rglob("*.*"))) == 2
     assert Path(tmp_path, "CAN_2sources/01.csv").read_text() == "date,t,q_obs\n"
     lines = Path(tmp_path, "USA_2sources/01.csv").read_text().splitlines()
-    assert lines == ["date,t,q_obs", "1980-01-01,272,", "1980-01-02,281,1.5", "1980-01-03,,2.5"]
+    assert lines == ["date,t,q_obs", "1980-01-01,272.0,", "1980-01-02,281.0,1.5", "1980-01-03,,2.5"]
     with pytest.raises(FileExistsError):
         write_basin_csvs(days, str(tmp_path), "2sources")
 
 
+def test_writing_again_as_after_a_lost_executor_reports_the_same_and_changes_no_file(training, tmp_path):
+    first = rows_of(write_basin_csvs(training.table, str(tmp_path), "2sources"))
+    files = snapshot(tmp_path)
+    assert rows_of(write_basin_csvs(training.table, str(tmp_path), "2sources", resume=True)) == first
+    assert snapshot(tmp_path) == files
+
+
 def test_any_key_comes_back_from_its_path(spark, tmp_path):
     keys = sorted(["", "..", "_hidden", "a/b", "a_b.csv", "50%25 é+", "x:*[y]"])
     rows = [(key, key, day("1950-01-01")) for key in keys]
