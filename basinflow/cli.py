@@ -8,32 +8,37 @@ import json
 from collections.abc import Sequence
 from pathlib import Path
 
-from basinflow.operators.catalog import basin_files
+from pyspark.sql import SparkSession
+
+from basinflow.operators.catalog import BASIN_FOLDER, basin_files
 from basinflow.operators.selection import restrict_to_stations
 from basinflow.plans.conversion import convert_archive
+from basinflow.plans.ingest import ingest_archive, ingest_shapefile
 from basinflow.plans.reports import report_on_outputs, write_coverage_report
 from basinflow.plans.training import RejectedBasinError
 from basinflow.queries import all_queries
 from basinflow.session import build_session
 from basinflow.settings import DEFAULTS, Settings
-from basinflow.sources.files import list_files
-from basinflow.sources.text_files import copy_csv, read_id_lists, read_register
+from basinflow.sources.files import UnreadableFile, list_files
+from basinflow.sources.shapefiles import BASIN_FIELDS
+from basinflow.sources.tables import SCHEMAS, table_path
+from basinflow.sources.text_files import copy_csv, read_flagged_lists, read_id_lists, read_register
+from basinflow.storage import Folder, empty_table, write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (FileExistsError, RejectedBasinError) as error:
+    except (FileExistsError, FileNotFoundError, RejectedBasinError, UnreadableFile) as error:
         raise SystemExit(f"basinflow: {error}") from error
 
 
 def _convert(options: argparse.Namespace) -> None:
     """Convert an archive of NetCDF files into one CSV per basin, resuming an earlier run."""
     spark = build_session()
+    _require_folder(spark, options.archive)
     listing = list_files(spark, options.archive)
-    if listing.isEmpty():
-        raise SystemExit(f"basinflow: there are no files in {options.archive}")
     if options.lists:
         allowed = read_id_lists(spark, options.lists)
         listing = restrict_to_stations(basin_files(listing, options.settings), allowed, spread_by="file_path")
@@ -47,6 +52,24 @@ def _convert(options: argparse.Namespace) -> None:
         report.write.parquet(options.save)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Decode an archive and its side files into the Parquet tables that the queries read."""
+    spark, data_dir = build_session(), options.data_dir
+    _require_folder(spark, options.archive)
+    print(f"unreadable files: {ingest_archive(spark, options.archive, data_dir, options.settings).count()}")
+    if options.register:
+        register = read_register(spark, options.register)
+    else:
+        register = empty_table(spark, SCHEMAS["exclusion_register"])
+    write_table(register, table_path(data_dir, "exclusion_register"))
+    if options.flagged:
+        write_table(read_flagged_lists(spark, options.flagged), table_path(data_dir, "flagged_basins"))
+    if options.outlines:
+        ingest_shapefile(spark, options.outlines, data_dir, "basin_outlines", BASIN_FIELDS)
+    if options.borders:
+        ingest_shapefile(spark, options.borders, data_dir, "border_outlines", {"division_name": options.name_field})
+
+
 def _coverage(options: argparse.Namespace) -> None:
     """Write the coverage report of a conversion's CSV files."""
     report = report_on_outputs(build_session(), options.output, options.settings)
@@ -77,6 +100,11 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name:<28}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _require_folder(spark: SparkSession, archive: str) -> None:
+    if not Folder(spark, f"{archive}/{BASIN_FOLDER}").exists():
+        raise FileNotFoundError(f"{archive} has no folder {BASIN_FOLDER}")
+
+
 def _settings_file(path: str) -> Settings:
     try:
         return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
@@ -99,8 +127,14 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--register", help="CSV exclusion register whose barred stations are left out")
     convert.add_argument("--lists", help="folder of allow_*.txt or ids_*.txt; convert only their stations")
     convert.add_argument("--save", help="new folder for each basin's status, as Parquet")
+    ingest = command("ingest", _ingest, "archive", "data_dir")
+    ingest.add_argument("--register", help="CSV exclusion register")
+    ingest.add_argument("--flagged", help="basin,count CSV of badly modelled basins, or a folder of them")
+    ingest.add_argument("--outlines", help="shapefile of basins, in degrees, with fields Country and Station_id")
+    ingest.add_argument("--borders", help="shapefile of states and provinces, in degrees")
+    ingest.add_argument("--name-field", default="NAME", help="the field of --borders that names a division")
     coverage = command("coverage", _coverage, "output", "report_dir")
-    for own in (convert, coverage):
+    for own in (convert, ingest, coverage):
         own.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of settings")
     command("copy-csv", _copy_csv, "source", "target")
     query = command("query", _query)

@@ -27,7 +27,7 @@ _INPUTS = (
     "water / 40",
     "if(warmth < 0, 0, water) / 40",
     "warmth / 60",
-    *(f"{trait} / 2" for trait in BASIN_TRAITS),
+    *(f"{trait} / 8" for trait in BASIN_TRAITS),
     "0.3",
 )
 # After a longer gap in a record, what the network remembers is out of date and it starts afresh.

@@ -16,7 +16,8 @@ from basinflow.storage import materialize
 # Periods, in days ago, whose precipitation a river still carries.
 _RECENT = ((0, 0), (1, 1), (2, 2), (3, 3), (4, 6))
 _EARLIER = ((7, 14), (15, 30), (31, 90))
-_RIDGE_PENALTY = 0.001
+# The ridge penalty has a floor, and a part that fades as rows accrue: a few basins' quirks are not to be trusted.
+_LEAST_PENALTY, _PENALTY_ROWS = 0.001, 1000
 # More runoff than this in a day means a wrong area or unit, which must not be learnt from.
 _MAX_RUNOFF_MM = 500
 # Basin traits between -1 and 1, which are 0 for a middling basin.
@@ -31,9 +32,11 @@ def fit_and_predict_runoff(rows: DataFrame, model_dir: str) -> DataFrame:
     """
     rows = with_feature_vector(materialize(rows, "runoff-features"))
     training = rows.where(f"NOT held_out AND runoff_mm <= {_MAX_RUNOFF_MM}")
-    if training.isEmpty():
+    n_rows = training.count()
+    if n_rows == 0:
         return rows.drop("features").withColumn("predicted_mm", F.lit(0.0))
-    LinearRegression(labelCol="runoff_mm", regParam=_RIDGE_PENALTY, solver="normal").fit(training).save(model_dir)
+    penalty = _LEAST_PENALTY + _PENALTY_ROWS / n_rows
+    LinearRegression(labelCol="runoff_mm", regParam=penalty, solver="normal").fit(training).save(model_dir)
     predicted = LinearRegressionModel.load(model_dir).transform(rows)
     return predicted.withColumn("predicted_mm", F.expr("greatest(prediction, 0D)")).drop("features", "prediction")
 

@@ -1,20 +1,23 @@
-"""Decoding an archive's NetCDF files into tables, setting aside those that cannot be read."""
+"""Decoding an archive's files into tables, setting aside those that cannot be read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basinflow.operators.catalog import basin_files
 from basinflow.operators.joins import union_all
 from basinflow.settings import BASIN, DEFAULTS, DISCHARGE_FLAGS, Settings, Source
 from basinflow.sources import netcdf
-from basinflow.sources.files import unpack_files
-from basinflow.sources.tables import read_delivered
-from basinflow.storage import materialize, scratch_path
+from basinflow.sources.files import UnreadableFile, list_files, unpack_files
+from basinflow.sources.shapefiles import read_outlines
+from basinflow.sources.tables import SCHEMAS, read_delivered, table_path
+from basinflow.storage import materialize, scratch_path, write_table
 
 
 @dataclass(frozen=True)
@@ -81,3 +84,38 @@ def decode_basins(listing: DataFrame, root: str, settings: Settings = DEFAULTS)
         observations=union_all([entries, discharge.select(*BASIN)]),
         failures=failures,
     )
+
+
+def ingest_archive(spark: SparkSession, archive_dir: str, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Decode an archive once into the listing, weather and discharge tables that the queries read.
+
+    Unfinished files and steps without a time are left out. Returns the quarantine, which is written beside them.
+    """
+    listing = write_table(list_files(spark, archive_dir), table_path(data_dir, "archive_listing"))
+    blocks = _decode(listing, archive_dir, settings, "(size(sources) > 0 OR is_discharge) AND NOT unfinished")
+    blocks = blocks.withColumnRenamed("modified_at", "loaded_at")
+    types = _target_types([*settings.targets, *DISCHARGE_FLAGS])
+    tables = {"flow_observations": netcdf.discharge_entries(blocks.where("is_discharge"), types, *BASIN)}
+    for source in settings.sources:
+        own = blocks.where(F.array_contains("sources", source.name))
+        tables[source.table] = netcdf.weather_samples(own, source.variables, *BASIN, "file_name", "loaded_at")
+    for name, rows in tables.items():
+        write_table(rows.where("ts IS NOT NULL"), table_path(data_dir, name))
+    return write_table(netcdf.unreadable_files(blocks), table_path(data_dir, "quarantine"))
+
+
+def ingest_shapefile(spark: SparkSession, path: str, data_dir: str, table: str, fields: Mapping[str, str]) -> None:
+    """Store one `.shp` in degrees as `basin_outlines` or `border_outlines`, numbering its shapes by position.
+
+    `fields` names the shapefile's field for each of the table's text columns.
+    """
+    folder, stem = posixpath.dirname(path) or ".", posixpath.basename(path).removesuffix(".shp")
+    names = Folder(spark, folder).names(stem + ".{shp,dbf}")
+    if not names:
+        raise FileNotFoundError(f"{path} does not exist")
+    listing = spark.createDataFrame([(name, 0) for name in names], "file_path string, size_bytes bigint")
+    outlines, quarantine = read_outlines(listing, folder, fields)
+    if damaged := quarantine.first():
+        raise UnreadableFile(f"{path}: {damaged.reason}")
+    key = StructType.fromDDL(SCHEMAS[table]).names[0]
+    write_table(outlines.selectExpr(f"bigint(record_no) AS {key}", *fields, "rings"), table_path(data_dir, table))

@@ -17,7 +17,7 @@ from basinflow.sources.tables import read_samples, read_table
 from basinflow.storage import scratch_path
 from basinflow.streaming.arrivals import IngestStore, ReadinessStore
 from basinflow.streaming.discharge import CoverageStore, FirstEntryStore, JoinedDayStore
-from basinflow.streaming.runner import Replay, play, session_for_state
+from basinflow.streaming.runner import Replay, play
 from basinflow.streaming.storms import StormStore
 
 # Weather arrives a file at a time, and discharge an entry at a time.
@@ -78,8 +78,9 @@ def stream_coverage(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The coverage report, kept current as discharge entries stream in."""
     folder = output_dir or scratch_path(spark, "stream")
     store = CoverageStore(spark, f"{folder}/table")
-    entries = _replay(session_for_state(spark), data_dir, "flow_observations", folder, *_ENTRY)
-    play([entries], store.updates(entries.stream), store.add, f"{folder}/checkpoint")
+    entries = _replay(spark, data_dir, "flow_observations", folder, *_ENTRY)
+    one_per_core = spark.sparkContext.defaultParallelism
+    play([entries], store.updates(entries.stream), store.add, f"{folder}/checkpoint", partitions=one_per_core)
     return store.read()
 
 

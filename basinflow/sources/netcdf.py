@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basinflow.functions.columns import column_name, nan_to_null, quoted, text_literal
+from basinflow.functions.columns import column_name, columns_like, nan_to_null, quoted, text_literal
 from basinflow.sources.files import map_files, read_bytes, spread_by_size
 from basinflow.sources.netcdf_format import read_stamps, read_variables
 
@@ -33,9 +33,9 @@ _POSITIONS = """
 
 
 def decode_listed(listing: DataFrame, root: str) -> DataFrame:
-    """The blocks of the files that a listing of `root` names. No other file is opened."""
-    paths = spread_by_size(listing.select("file_path", "size_bytes")).select("file_path")
-    return map_files(paths, root, _decode, _BLOCK_SCHEMA)
+    """The blocks of the files that a listing of `root` names, with their `modified_at` if it is listed."""
+    paths = spread_by_size(listing).select("file_path", *columns_like(listing, "modified_at"))
+    return map_files(paths, root, _decode, f"{_BLOCK_SCHEMA}, modified_at timestamp_ntz")
 
 
 def decode_contents(files: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def decode_contents(files: DataFrame) -> DataFrame:
     return map_files(files.select("file_path", "file_bytes"), None, _decode, _BLOCK_SCHEMA)
 
 
-def _decode(folder: fs.FileSystem | None, file_path: str, file_bytes: bytes | None = None) -> Iterator[dict]:
+def _decode(folder: fs.FileSystem | None, file_path: str, file_bytes: bytes | None = None, **kept) -> Iterator[dict]:
     # Storage errors are left to fail the task, which Spark retries. Only bad content goes to quarantine.
     blocks = _blocks(read_bytes(folder, file_path) if file_bytes is None else file_bytes)
     try:
@@ -52,7 +52,7 @@ def _decode(folder: fs.FileSystem | None, file_path: str, file_bytes: bytes | No
     except (ValueError, TypeError, OverflowError) as error:
         first = {"error": str(error)}
     for block in chain([first], blocks):
-        yield {"file_path": file_path, **block}
+        yield {"file_path": file_path, **kept, **block}
 
 
 def _blocks(content: bytes) -> Iterator[dict]:

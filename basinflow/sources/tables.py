@@ -45,9 +45,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `{data_dir}/{name}.parquet`, which may be a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the `SCHEMAS`. A column that the files lack is null."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -57,7 +62,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_samples(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """The weather samples of one source, built-in or your own."""
     schema = SCHEMAS[source.table] if source in SOURCES else forcing_schema(source.variables)
-    return spark.read.schema(schema).parquet(f"{data_dir}/{source.table}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, source.table))
 
 
 def read_forcing(

@@ -22,16 +22,6 @@ DELIVERIES = 3
 BatchHandler = Callable[[str, DataFrame], None]
 
 
-def session_for_state(spark: SparkSession, partitions: int | None = None) -> SparkSession:
-    """A sibling session whose streams split their state into `partitions`, by default one per core.
-
-    Unlike other shuffles, that of a stateful stream is never coalesced, and each partition writes files per batch.
-    """
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
-    return session
-
-
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int = 10_000
 ) -> DataFrame:
@@ -41,16 +31,30 @@ def watch_parquet(
 
 
 def start_feeding(
-    stream: DataFrame, add: BatchHandler, checkpoint_dir: str, every: str | None = None
+    stream: DataFrame, add: BatchHandler, checkpoint_dir: str, every: str | None = None, partitions: int | None = None
 ) -> StreamingQuery:
     """Pass each micro-batch to a store's `add`, under a name that stays the same when the batch is repeated.
 
-    The query runs at the interval `every`, such as `5 minutes`, or else stops once it has caught up. A store
-    and its checkpoint belong together: batch names count from the checkpoint's start.
+    A store and its checkpoint belong together, because batch names count from the checkpoint's start.
+
+    Args:
+        every: The interval between batches, such as `5 minutes`. Without one the query stops once it has caught up.
+        partitions: The stream's own number of shuffle partitions. Those of a stateful stream are never coalesced,
+            and each writes files for every batch, so the session's number can be far too many.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda rows, number: add(f"stream-{number}", rows)).start()
+    writer = writer.foreachBatch(lambda rows, number: add(f"stream-{number}", rows))
+    if partitions is None:
+        return writer.start()
+    # A query copies the session's options as it starts.
+    options, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = options.get(name)
+    options.set(name, partitions)
+    try:
+        return writer.start()
+    finally:
+        options.set(name, usual)
 
 
 class Replay:
@@ -82,9 +86,11 @@ class Replay:
         return bool(self._waiting)
 
 
-def play(replays: Sequence[Replay], stream: DataFrame, add: BatchHandler, checkpoint_dir: str) -> None:
+def play(
+    replays: Sequence[Replay], stream: DataFrame, add: BatchHandler, checkpoint_dir: str, partitions: int | None = None
+) -> None:
     """Release all deliveries. After each, the query is started from its checkpoint, catches up and stops."""
     more = [True]
     while any(more):
         more = [replay.release() for replay in replays]
-        start_feeding(stream, add, checkpoint_dir).awaitTermination()
+        start_feeding(stream, add, checkpoint_dir, partitions=partitions).awaitTermination()

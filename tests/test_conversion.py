@@ -9,9 +9,12 @@ from basinflow.cli import main
 from basinflow.plans.conversion import convert_archive, convert_tables, read_rejections
 from basinflow.plans.training import RejectedBasinError
 from basinflow.queries import conversion_sql
+from basinflow.queries.conversion import training_table
+from basinflow.queries.maps import flagged_marker_layer
 from basinflow.settings import DEFAULTS, Settings
 from basinflow.sources.basin_csv import read_basin_csvs
-from tests.file_formats import series_file
+from basinflow.sources.tables import read_table
+from tests.file_formats import dbf_bytes, series_file, shp_bytes
 from tests.support import assert_same_table, at, rows_of, run_sql, snapshot, table, write_files
 
 DAYS = [at("1999-12-30") + timedelta(days=offset) for offset in range(4)]
@@ -107,6 +110,34 @@ def test_the_command_line_converts_and_reports(spark, archive, tmp_path, capsys)
     assert report[1:] == [f"{basin},1999-12-30,2000-01-02,0.0,1990,2000" for basin in ("MEX,05", "USA,01")]
 
 
+def test_an_ingested_archive_serves_the_queries(spark, archive, tmp_path, capsys):
+    square = shp_bytes([[[(-98, 38), (-98, 42), (-94, 42), (-94, 38), (-98, 38)]]])
+    side_files = {
+        "basins.shp": square,
+        "basins.dbf": dbf_bytes([{"Country": "USA", "Station_id": "00000001"}]),
+        "states.shp": square,
+        "states.dbf": dbf_bytes([{"NAME": "Midland"}], fields=[("NAME", 20)]),
+        "worst.csv": b"basin,count\n1,50\n2,10\n",
+    }
+    side, tables = write_files(tmp_path / "side", side_files), f"{tmp_path}/tables"
+    shapes = ["--outlines", f"{side}/basins.shp", "--borders", f"{side}/states.shp"]
+    main(["ingest", archive, tables, "--flagged", f"{side}/worst.csv", *shapes])
+
+    assert capsys.readouterr().out == "unreadable files: 1\n"
+    basins = [("CAN", "01"), *(("USA", station) for station in ("01", "02", "03", "04"))]
+    days = [(stamp.date(), prcp, 0.5) for stamp, prcp in zip(DAYS, [1, None, 3, 4])]
+    rows = rows_of(training_table(spark, tables), "country", "station_id", "date", "prcp_daymet", "q_obs")
+    assert rows == [(*basin, *day) for basin in basins for day in days]
+    assert read_table(spark, tables, "daymet_forcing").where("loaded_at IS NULL").isEmpty()
+    assert rows_of(flagged_marker_layer(spark, tables)) == [("worst", "00000001", 50, 1, -96, 40, 41)]
+    assert rows_of(read_table(spark, tables, "border_outlines"), "division_id", "division_name") == [(1, "Midland")]
+
+
+def test_the_command_line_refuses_a_folder_that_is_no_archive(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no folder basin_data"):
+        main(["convert", str(tmp_path), f"{tmp_path}/out"])
+
+
 def test_the_command_line_lists_and_runs_queries(spark, data_dir, tmp_path, capsys):
     main(["queries"])
     assert "training_table" in capsys.readouterr().out
