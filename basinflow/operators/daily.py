@@ -99,7 +99,8 @@ def gather_days(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     )
     found = (F.expr(f"any_value({name}, true) AS {name}") for name in map(quoted, tables))
-    return union_all(packed).groupBy("date", *BASIN).agg(*found)
+    # This grouping sorts, which goes faster when the first key tells most rows apart.
+    return union_all(packed).groupBy("station_id", "country", "date").agg(*found)
 
 
 def align_days(tables: Sequence[DataFrame]) -> DataFrame:

@@ -66,7 +66,11 @@ def _first_links(attributes: DataFrame) -> DataFrame:
 
 
 def _double(gauges: DataFrame, reach: int) -> DataFrame:
-    """The state at twice the reach. Any number of gauges may share a target, so they are summed or spread."""
+    """The state at twice the reach. Any number of gauges may share a target, so they are summed or spread.
+
+    A gauge is `moving` while its path is at least as long as the reach, and `targeted` if a moving one pointed at
+    it. One that is neither has its final figures, and no other gauge will need them.
+    """
     inflow = (
         gauges.where(f"hops = {reach}")
         .groupBy("country", F.col("target").alias("station_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinflow.operators.catalog import basin_files, finished_outputs, listed_basins
-from basinflow.operators.joins import fits_broadcast, union_all
+from basinflow.operators.joins import fits_broadcast, lookup_join, union_all
 from basinflow.operators.selection import mark_unusable
 from basinflow.plans.ingest import BasinData, decode_basins
 from basinflow.plans.training import build_training_data, stop_if_strict
@@ -51,7 +51,7 @@ def convert_archive(
     listing = list_files(spark, archive_dir) if listing is None else listing
 
     def load(pending: DataFrame) -> BasinData:
-        own = basin_files(listing, settings).join(pending, list(BASIN), "left_semi")
+        own = lookup_join(basin_files(listing, settings), pending, BASIN, "left_semi", spread_by="file_path")
         return decode_basins(own.select("file_path", "size_bytes"), archive_dir, settings)
 
     return _resume(listing, load, output_dir, settings, register, remove_outputs)

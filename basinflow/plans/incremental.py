@@ -20,7 +20,8 @@ _SAMPLE = (*BASIN, "hru", "ts")
 def monthly_batches(samples: DataFrame, first_before: date | None = None) -> Iterator[tuple[str, DataFrame]]:
     """Split samples into named batches by the calendar month of `loaded_at`, in order.
 
-    Everything loaded before `first_before`, the first day of a month, makes one initial batch.
+    Everything loaded before `first_before`, the first day of a month, makes one initial batch. A store takes each
+    batch once, so offer it a month only when that month is over; samples that are still arriving call for a stream.
     """
     if first_before:
         yield f"before-{first_before}", samples.where(f"loaded_at < TIMESTAMP_NTZ '{first_before}'")

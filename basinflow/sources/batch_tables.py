@@ -106,9 +106,14 @@ class KeyedTable(_BatchTable):
         changes = self._scan(live[1:])
         return self._newest(changes).unionByName(self._unchanged(whole, changes))
 
-    def lookup(self, groups: DataFrame) -> DataFrame:
-        """The current rows of some groups, such as basins, which are given by distinct leading key columns."""
+    def lookup(self, groups: DataFrame, since: str | None = None) -> DataFrame:
+        """The current rows of some groups, such as basins, which are given by distinct leading key columns.
+
+        Rows whose `along` lies before `since` are not read. For that, an update must never move a row back in time.
+        """
         versions = self._scan(self._live_commits())
+        if since:
+            versions = versions.where(F.col(self.along) >= self._time(since))
         return self._newest(lookup_join(versions, groups, groups.columns, "left_semi", spread_by=self.keys[-1]))
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
@@ -146,8 +151,11 @@ class KeyedTable(_BatchTable):
         if not self.along:
             return "true"
         first, last = rows.selectExpr(f"string(min({self.along}))", f"string(max({self.along}))").first()
-        kind = self.schema[self.along].dataType
-        return F.col(self.along).between(F.lit(first).cast(kind), F.lit(last).cast(kind))
+        return F.col(self.along).between(self._time(first), self._time(last))
+
+    def _time(self, text: str | None) -> Column:
+        """Times pass through Python as text, which no time zone can shift."""
+        return F.lit(text).cast(self.schema[self.along].dataType)
 
     def _live_commits(self) -> list[_Commit]:
         """The last commit of the whole table, and the changes since."""

@@ -34,11 +34,13 @@ class StormStore:
 
     def __init__(self, spark: SparkSession, path: str, gap_hours: int = 6) -> None:
         self.gap_hours = gap_hours
-        self.table = KeyedTable(spark, path, _SCHEMA, (*BASIN, "storm_start"))
+        self._gap = f"INTERVAL '{gap_hours}' HOUR"
+        self.table = KeyedTable(spark, path, _SCHEMA, (*BASIN, "storm_start"), along="storm_end")
 
     def add(self, batch: str, samples: DataFrame) -> None:
         spells = materialize(self._spells(samples), "spells")
-        stored = self.table.lookup(spells.select(*BASIN).distinct())
+        (within_reach,) = spells.selectExpr(f"string(min(storm_start) - {self._gap})").first()
+        stored = self.table.lookup(spells.select(*BASIN).distinct(), since=within_reach)
         stretches = union_all([stored.selectExpr("*", "storm_start AS stored_start"), spells])
         self.table.upsert(batch, self._changes(stretches))
 
@@ -71,7 +73,7 @@ class StormStore:
         """The storms that new spells take part in, and a deletion for each stored start that they swallow."""
         in_order = Window.partitionBy(*BASIN).orderBy("storm_start")
         wet_until = F.max("storm_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        follows_dry_spell = F.expr(f"storm_start > wet_until + INTERVAL '{self.gap_hours}' HOUR")
+        follows_dry_spell = F.expr(f"storm_start > wet_until + {self._gap}")
         return (
             stretches.withColumn("wet_until", wet_until)
             .withColumn("storm", F.count_if(follows_dry_spell).over(in_order))

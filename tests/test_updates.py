@@ -148,6 +148,8 @@ def test_a_late_sample_joins_two_storms(spark, tmp_path):
     assert add("first", {0: 1, 3: 0, 7: NAN, 12: 2, 18.25: 4}) == [(0, 0, 1), (12, 12, 2), (18.25, 18.25, 4)]
     assert add("bridge", {6: 8}) == [(0, 12, 11), (18.25, 18.25, 4)]
     assert add("earlier", {-6: 16, 1: 32}) == [(-6, 12, 59), (18.25, 18.25, 4)]
+    assert add("onward", {24.25: 64}) == [(-6, 12, 59), (18.25, 24.25, 68)]
+    assert add("just-in-reach", {18: 128}) == [(-6, 24.25, 255)]
 
 
 def test_a_running_stream_takes_an_earlier_entry_that_arrives_late(spark, tmp_path):
@@ -160,6 +162,7 @@ def test_a_running_stream_takes_an_earlier_entry_that_arrives_late(spark, tmp_pa
             entry = arrow_table("flow_observations", [{"seq": seq, "ts": at("1950-01-01"), "q_obs": q_obs}])
             pq.write_table(entry, tmp_path / "next.parquet")
             (tmp_path / "next.parquet").rename(tmp_path / f"inbox/{seq}.parquet")
+            # The first wait can end with a look at the folder that began just before the file appeared.
             query.processAllAvailable()
             query.processAllAvailable()
             assert rows_of(store.read(), "seq", "q_obs", "n_seen") == [expected]
