@@ -22,7 +22,7 @@ from basinflow.settings import DEFAULTS, Settings
 from basinflow.sources.files import UnreadableFile, list_files
 from basinflow.sources.shapefiles import BASIN_FIELDS
 from basinflow.sources.tables import SCHEMAS, table_path
-from basinflow.sources.text_files import copy_csv, read_flagged_lists, read_id_lists, read_register
+from basinflow.sources.text_files import copy_csv, read_attributes, read_flagged_lists, read_id_lists, read_register
 from basinflow.storage import Folder, empty_table, write_table
 
 
@@ -64,6 +64,8 @@ def _ingest(options: argparse.Namespace) -> None:
     write_table(register, table_path(data_dir, "exclusion_register"))
     if options.flagged:
         write_table(read_flagged_lists(spark, options.flagged), table_path(data_dir, "flagged_basins"))
+    if options.attributes:
+        write_table(read_attributes(spark, options.attributes), table_path(data_dir, "basin_attributes"))
     if options.outlines:
         ingest_shapefile(spark, options.outlines, data_dir, "basin_outlines", BASIN_FIELDS)
     if options.borders:
@@ -130,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "archive", "data_dir")
     ingest.add_argument("--register", help="CSV exclusion register")
     ingest.add_argument("--flagged", help="basin,count CSV of badly modelled basins, or a folder of them")
+    ingest.add_argument("--attributes", help="CSV with row_id and any other columns of basin_attributes")
     ingest.add_argument("--outlines", help="shapefile of basins, in degrees, with fields Country and Station_id")
     ingest.add_argument("--borders", help="shapefile of states and provinces, in degrees")
     ingest.add_argument("--name-field", default="NAME", help="the field of --borders that names a division")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basinflow.functions.columns import nan_to_null
 from basinflow.functions.ids import listed_station_id
@@ -62,6 +63,14 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS["exclusion_register"])
 
 
+def read_attributes(spark: SparkSession, path: str) -> DataFrame:
+    """Read those columns of `basin_attributes` that a CSV's header names. It must name `row_id`."""
+    rows = read_csv(spark, path)
+    fields = StructType.fromDDL(SCHEMAS["basin_attributes"])
+    wanted = [field for field in fields if field.name in ("row_id", *rows.columns)]
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in wanted))
+
+
 def read_flagged_lists(spark: SparkSession, path: str) -> DataFrame:
     """Read `basin,count` lists of badly modelled basins. Each list is named after its file."""
     list_name = F.regexp_replace(source_file_name(), r"\.csv$", "").alias("list_name")

@@ -10,7 +10,7 @@ from basinflow.plans.conversion import convert_archive, convert_tables, read_rej
 from basinflow.plans.training import RejectedBasinError
 from basinflow.queries import conversion_sql
 from basinflow.queries.conversion import training_table
-from basinflow.queries.maps import flagged_marker_layer
+from basinflow.queries.maps import flagged_marker_layer, gauges_per_division
 from basinflow.settings import DEFAULTS, Settings
 from basinflow.sources.basin_csv import read_basin_csvs
 from basinflow.sources.tables import read_table
@@ -117,11 +117,13 @@ def test_an_ingested_archive_serves_the_queries(spark, archive, tmp_path, capsys
         "basins.dbf": dbf_bytes([{"Country": "USA", "Station_id": "00000001"}]),
         "states.shp": square,
         "states.dbf": dbf_bytes([{"NAME": "Midland"}], fields=[("NAME", 20)]),
+        "attributes.csv": b"station_id,country,geology,gauge_lon,gauge_lat,row_id\n007,USA,chalk,-96,40.5,1\n",
         "worst.csv": b"basin,count\n1,50\n2,10\n",
     }
     side, tables = write_files(tmp_path / "side", side_files), f"{tmp_path}/tables"
     shapes = ["--outlines", f"{side}/basins.shp", "--borders", f"{side}/states.shp"]
-    main(["ingest", archive, tables, "--flagged", f"{side}/worst.csv", *shapes])
+    lists = ["--flagged", f"{side}/worst.csv", "--attributes", f"{side}/attributes.csv"]
+    main(["ingest", archive, tables, *lists, *shapes])
 
     assert capsys.readouterr().out == "unreadable files: 1\n"
     basins = [("CAN", "01"), *(("USA", station) for station in ("01", "02", "03", "04"))]
@@ -130,7 +132,8 @@ def test_an_ingested_archive_serves_the_queries(spark, archive, tmp_path, capsys
     assert rows == [(*basin, *day) for basin in basins for day in days]
     assert read_table(spark, tables, "daymet_forcing").where("loaded_at IS NULL").isEmpty()
     assert rows_of(flagged_marker_layer(spark, tables)) == [("worst", "00000001", 50, 1, -96, 40, 41)]
-    assert rows_of(read_table(spark, tables, "border_outlines"), "division_id", "division_name") == [(1, "Midland")]
+    assert rows_of(read_table(spark, tables, "basin_attributes"), "station_id", "area_km2") == [("007", None)]
+    assert rows_of(gauges_per_division(spark, tables)) == [(1, None, "Midland", 1)]
 
 
 def test_the_command_line_refuses_a_folder_that_is_no_archive(spark, tmp_path):
