@@ -1,0 +1,13 @@
+import pytest
+
+from tests.support import AS_IF_LARGE
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """No lookup is small enough to be broadcast."""
+    for name, value in AS_IF_LARGE.items():
+        spark.conf.set(name, value)
+    yield
+    for name in AS_IF_LARGE:
+        spark.conf.unset(name)
