@@ -11,34 +11,56 @@ import numpy as np
 
 from basinflow.llm.arrays import first_of_runs
 
-_MAX_ROUNDS, _MAX_NEWTON_STEPS = 40, 8
+_MAX_NEWTON_STEPS = 5
 _NEW_COLUMNS_PER_ROUND = 24
+# A feature is considered if it is at least this many times likelier in positive rows.
+_LEAST_ODDS_RATIO = 1.5
 # Keeps the intercept finite when all targets are equal.
 _INTERCEPT_PENALTY = 1e-3
 # Every feature is taken to have this much further weight, shared between the classes as the rows are.
 _PRIOR_MASS = 20.0
 
 
-class SparseColumns:
-    """A matrix given by the row, feature and value of its entries, and stored by feature."""
+class SparseColumns(NamedTuple):
+    """A matrix stored by feature: column i has the `rows` and `values` from `bounds[i]` to `bounds[i + 1]`."""
 
-    def __init__(self, n_rows: int, rows: np.ndarray, features: np.ndarray, values: np.ndarray) -> None:
+    n_rows: int
+    features: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of_entries(cls, n_rows: int, rows: np.ndarray, features: np.ndarray, values: np.ndarray) -> SparseColumns:
         order = np.argsort(features)
-        self.n_rows, self._rows, self._values = n_rows, rows.astype(np.int32)[order], values[order]
-        self._bounds = np.append(np.flatnonzero(first_of_runs(features[order])), len(features))
-        self.features = features[order[self._bounds[:-1]]]
+        features = features[order]
+        bounds = np.append(np.flatnonzero(first_of_runs(features)), len(features))
+        return cls(n_rows, features[bounds[:-1]], bounds, rows.astype(np.int32)[order], values[order])
+
+    def select(self, wanted: np.ndarray) -> SparseColumns:
+        sizes = np.diff(self.bounds)
+        entries, bounds = np.repeat(wanted, sizes), np.append(0, np.cumsum(sizes[wanted]))
+        return SparseColumns(self.n_rows, self.features[wanted], bounds, self.rows[entries], self.values[entries])
 
     def products(self, per_row: np.ndarray) -> np.ndarray:
         """The inner product of each column with a vector."""
-        return np.add.reduceat(per_row.astype(np.float32)[self._rows] * self._values, self._bounds[:-1])
+        return np.add.reduceat(per_row.astype(np.float32)[self.rows] * self.values, self.bounds[:-1])
 
     def dense(self, columns: np.ndarray) -> np.ndarray:
         matrix = np.zeros((len(columns), self.n_rows))
-        for line, first, end in zip(matrix, self._bounds[columns], self._bounds[columns + 1]):
-            line[self._rows[first:end]] = self._values[first:end]
+        for line, first, end in zip(matrix, self.bounds[columns], self.bounds[columns + 1]):
+            line[self.rows[first:end]] = self.values[first:end]
         return matrix.T
 
 
+class ElasticNet(NamedTuple):
+    """The penalties of a fit, and how often at most it admits further features."""
+
+    l1: float = 0.1
+    l2: float = 0.02
+    max_rounds: int = 10
+
+
 class Logistic(NamedTuple):
     """The chosen features with their weights, the weights of the dense inputs, and every row's probability."""
 
@@ -53,22 +75,25 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    matrix: SparseColumns, inputs: np.ndarray, targets: np.ndarray, train: np.ndarray, l1: float, l2: float
+    matrix: SparseColumns, inputs: np.ndarray, targets: np.ndarray, train: np.ndarray, net: ElasticNet = ElasticNet()
 ) -> Logistic:
     """Fit the rows marked in `train`. The first of the dense `inputs` is the constant 1; their weights are free.
 
     A feature's penalties are divided by the log of how much likelier it is in positive rows (Wang and Manning,
     2012), which keeps chance features out of a small sample's model. Each round admits the features that promise
-    most and refits the admitted ones, until no other would lower the loss.
+    most and refits the admitted ones, until no other would help more than a row or two.
     """
     positive, negative = train & (targets > 0), train & (targets == 0)
     prior = (positive.sum() + 0.5) / (train.sum() + 1)
-    odds = (matrix.products(positive) + _PRIOR_MASS * prior) / (matrix.products(negative) + _PRIOR_MASS * (1 - prior))
-    strength = np.log(odds * (1 - prior) / prior).clip(min=1e-6)
+    ratios = (matrix.products(positive) / prior + _PRIOR_MASS) / (matrix.products(negative) / (1 - prior) + _PRIOR_MASS)
+    telling = ratios >= _LEAST_ODDS_RATIO
+    matrix, strength = matrix.select(telling), np.log(ratios[telling])
+    squares = matrix._replace(values=matrix.values**2)
 
+    l1, l2, max_rounds = net
     n_inputs = inputs.shape[1]
     columns, coefficients = np.empty(0, np.int64), np.zeros(n_inputs)
-    for remaining in reversed(range(_MAX_ROUNDS)):
+    for remaining in reversed(range(max_rounds)):
         design = np.hstack([inputs, matrix.dense(columns)])
         lasso = np.append(np.zeros(n_inputs), l1 / strength[columns])
         ridge = np.concatenate([[_INTERCEPT_PENALTY], np.full(n_inputs - 1, l2), l2 / strength[columns] ** 2])
@@ -77,14 +102,16 @@ def fit_logistic(
         useful = coefficients[n_inputs:] > 0
         columns, coefficients = columns[useful], np.append(coefficients[:n_inputs], coefficients[n_inputs:][useful])
 
-        gains = matrix.products((targets - fitted) * train) * strength - l1
+        errors = (targets - fitted) * train
+        slopes = matrix.products(errors)
+        gains = slopes * strength - l1
         gains[columns] = 0
-        promising = np.flatnonzero(gains > 0.1 * l1)
+        promising = np.flatnonzero((gains > 0.1 * l1) & (slopes**2 > 2 * squares.products(errors**2)))
         if not (len(promising) and remaining):
             break
         admitted = promising[np.argsort(-gains[promising], kind="stable")[:_NEW_COLUMNS_PER_ROUND]]
         columns, coefficients = np.append(columns, admitted), np.append(coefficients, np.zeros(len(admitted)))
-    return Logistic(columns, coefficients[n_inputs:], coefficients[:n_inputs], fitted)
+    return Logistic(np.flatnonzero(telling)[columns], coefficients[n_inputs:], coefficients[:n_inputs], fitted)
 
 
 def _newton(

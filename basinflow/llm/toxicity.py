@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
 from basinflow.llm.arrays import KeySet, as_matrix, run_owners
-from basinflow.llm.logistic import SparseColumns, fit_logistic, sigmoid
+from basinflow.llm.logistic import ElasticNet, SparseColumns, fit_logistic, sigmoid
 from basinflow.llm.sampling import balanced_sample, within_characters
 from basinflow.llm.text import Characters, Tokens, map_texts
 
@@ -69,16 +69,15 @@ def fit_classifier_chain(
     *,
     max_rows: int = 8000,
     max_characters: int = 40_000_000,
-    n_folds: int = 5,
-    l1: float = 0.1,
-    l2: float = 0.02,
+    n_folds: int = 3,
+    net: ElasticNet = ElasticNet(),
 ) -> ClassifierChain:
     """Learn `categories`, in their order, from (`doc_id`, `text`) and labels of `doc_id` and a 0 or 1 for each.
 
     At most `max_rows` labels are drawn, equally from every combination of categories, and no more whole texts are
     taken once they hold `max_characters`; one task fits that sample. Labels with a null, or without a document, are
     ignored. Equal texts with equal labels count once, and equal texts share a fold. A category without a positive
-    example gets a probability near 0. `l1` and `l2` are the penalties of the elastic net.
+    example gets a probability near 0.
     """
     if not categories or n_folds < 2:
         raise ValueError("A chain needs a category and two folds at least")
@@ -98,9 +97,9 @@ def fit_classifier_chain(
             rows = pa.Table.from_batches(batches)
             owners = run_owners(np.asarray(pc.list_value_length(rows["values"])))
             entries = (np.asarray(pc.list_flatten(rows[name])) for name in ("features", "values"))
-            matrix = SparseColumns(rows.num_rows, owners, *entries)
+            matrix = SparseColumns.of_entries(rows.num_rows, owners, *entries)
             inputs, targets = as_matrix(rows["inputs"]), as_matrix(rows["labels"])
-            weights, dense = fit_links(matrix, inputs, targets, rows["fold"].to_numpy(), l1, l2)
+            weights, dense = fit_links(matrix, inputs, targets, rows["fold"].to_numpy(), net)
             used = weights.any(axis=1)
             parts = {"features": matrix.features[used], "weights": weights[used], "dense_weights": dense}
             yield pa.record_batch({name: [part.ravel()] for name, part in parts.items()})
@@ -117,20 +116,20 @@ def fit_classifier_chain(
 
 
 def fit_links(
-    matrix: SparseColumns, inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray, l1: float, l2: float
+    matrix: SparseColumns, inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray, net: ElasticNet = ElasticNet()
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights and dense weights of a chain over the columns of `labels`."""
     n_rows, n_links = labels.shape
     weights = np.zeros((len(matrix.features), n_links))
     dense_weights = np.zeros((n_links, inputs.shape[1] + n_links - 1))
     for link, targets in enumerate(labels.T):
-        model = fit_logistic(matrix, inputs, targets, np.ones(n_rows, bool), l1, l2)
+        model = fit_logistic(matrix, inputs, targets, np.ones(n_rows, bool), net)
         weights[model.columns, link], dense_weights[link, : inputs.shape[1]] = model.weights, model.dense_weights
         if link + 1 < n_links:
             unseen = np.zeros(n_rows)
             for fold in np.unique(folds):
                 left_out = folds == fold
-                unseen[left_out] = fit_logistic(matrix, inputs, targets, ~left_out, l1, l2).fitted[left_out]
+                unseen[left_out] = fit_logistic(matrix, inputs, targets, ~left_out, net).fitted[left_out]
             inputs = np.column_stack([inputs, unseen])
     return weights, dense_weights
 

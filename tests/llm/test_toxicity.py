@@ -26,14 +26,14 @@ def chain(spark):
 
 def sparse(matrix):
     rows, columns = np.nonzero(matrix)
-    return SparseColumns(len(matrix), rows, columns, matrix[rows, columns].astype(np.float32))
+    return SparseColumns.of_entries(len(matrix), rows, columns, matrix[rows, columns].astype(np.float32))
 
 
 def test_logistic_regression_recovers_positive_weights_and_leaves_out_the_rest():
     draw = np.random.default_rng(0)
     matrix = draw.random((20_000, 4)) < 0.3
     targets = (draw.random(20_000) < 1 / (1 + np.exp(1.5 - matrix @ [2.0, 1.0, 0.0, -0.3]))).astype(float)
-    model = fit_logistic(sparse(matrix), np.ones((20_000, 1)), targets, np.ones(20_000, bool), 1.0, 0.01)
+    model = fit_logistic(sparse(matrix), np.ones((20_000, 1)), targets, np.ones(20_000, bool))
     assert model.columns.tolist() == [0, 1]
     np.testing.assert_allclose(model.weights, [2, 1], atol=0.1)
 
@@ -41,8 +41,8 @@ def test_logistic_regression_recovers_positive_weights_and_leaves_out_the_rest()
 def test_a_later_link_does_not_trust_what_an_earlier_one_only_memorised():
     coin = (np.random.default_rng(1).random(200) < 0.5).astype(float)
     labels, folds, constant = np.column_stack([coin, coin]), np.arange(200) % 5, np.ones((200, 1))
-    _, memorised = fit_links(sparse(np.eye(200) * 5), constant, labels, folds, 0.1, 0.02)
-    _, learned = fit_links(sparse(coin[:, None]), constant, labels, folds, 0.1, 0.02)
+    _, memorised = fit_links(sparse(np.eye(200) * 5), constant, labels, folds)
+    _, learned = fit_links(sparse(coin[:, None]), constant, labels, folds)
     assert memorised[1, 1] < 0.5 and learned[1, 1] > 3
 
 
