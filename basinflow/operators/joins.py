@@ -39,10 +39,11 @@ def join_days(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFram
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to send to every executor. Runs a job."""
+    """Measure whether a table of flat columns and arrays of doubles may be sent to every executor. Runs a job."""
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in lookup.dtypes if kind == "string"]
-    (size,) = lookup.selectExpr(f"coalesce(sum({' + '.join([str(fixed), *texts])}), 0)").first()
+    measures = {"string": "octet_length({})", "array<double>": "8L * array_size({})"}
+    sizes = [f"coalesce({measures[kind].format(quoted(name))}, 0)" for name, kind in lookup.dtypes if kind in measures]
+    (size,) = lookup.selectExpr(f"coalesce(sum({' + '.join([str(fixed), *sizes])}), 0)").first()
     return size <= int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(BROADCAST_LIMIT_BYTES)))
 
 
@@ -64,29 +65,54 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], *, spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. `right` is broadcast if it measures small."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on))
+    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+    left, right = _salt(left, right, hot_left, spread_by[0], "_left_salt")
+    right, left = _salt(right, left, hot_right, spread_by[1], "_right_salt")
+    return left.join(right.hint("merge"), [*on, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
     """An inner or left join in which the rows of each hot key are spread over tasks by the column `spread_by`.
 
     A key is cut into as many pieces as its share of the rows calls for, and only then is its lookup row repeated.
-    There cannot be more hot keys than pieces, whose number the cluster fixes, so they are broadcast.
     """
-    on = list(on)
-    n_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted, repeated = _salt(rows, lookup, _hot_keys(rows, on), spread_by, "_salt")
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _n_pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that need several `_pieces`. There cannot be more of them than pieces, so they are broadcast."""
     counts = rows.groupBy(*on).agg(F.expr("count(*) AS _rows"))
-    hot = F.broadcast(
+    return F.broadcast(
         counts.withColumn("_all_rows", counts.selectExpr("sum(_rows)").scalar())
-        .selectExpr(*on, f"ceil(_rows / _all_rows * {n_pieces}) AS _pieces")
+        .selectExpr(*on, f"ceil(_rows / _all_rows * {_n_pieces(rows)}) AS _pieces")
         .where("_pieces > 1")
     )
 
+
+def _salt(
+    spread: DataFrame, repeated: DataFrame, hot: DataFrame, spread_by: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of `spread` one piece of its key, and repeat each row of `repeated` for all of them."""
+    on = hot.columns[:-1]
+
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, on, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
+        return side.join(hot, on, "left").withColumn(name, F.expr(salt)).drop("_pieces")
 
-    salted = with_salt(rows, f"pmod(xxhash64({quoted(spread_by)}), {_pieces_or_any(on, n_pieces)})")
-    repeated = with_salt(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return (
+        with_salt(spread, f"pmod(xxhash64({quoted(spread_by)}), {_pieces_or_any(on, _n_pieces(spread))})"),
+        with_salt(repeated, "explode(sequence(0, coalesce(_pieces, 1) - 1))"),
+    )
 
 
 def _pieces_or_any(keys: Sequence[str], n_pieces: int) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import float_columns, nan_to_null, quoted, text_literal
 from basinflow.functions.dates import decade_of, floor_to_day, is_midnight
-from basinflow.operators.joins import lookup_join, union_all, union_tagged
+from basinflow.operators.joins import lookup_join, many_to_many_join, union_all, union_tagged
 from basinflow.operators.observations import first_values
 from basinflow.operators.selection import finished_samples, stack_sources
 from basinflow.operators.validation import has_enough_sources
@@ -100,7 +100,8 @@ def overlapping_files(forcing: Mapping[Source, DataFrame]) -> DataFrame:
     """Pairs of files that share a unit and a stamp, which a conversion would count twice.
 
     Only samples of days with several files are shuffled. Stamps that lie in the same set of files are counted
-    together, so a set is expanded into its pairs, which are result rows, once rather than once per stamp.
+    together, so a set is expanded into its pairs, which are result rows, once rather than once per stamp, and by as
+    many tasks as it has files.
     """
     samples = stack_sources(forcing, "file_name", "hru", "ts").withColumn("date", floor_to_day())
     day = (*SERIES, "date")
@@ -113,9 +114,13 @@ def overlapping_files(forcing: Mapping[Source, DataFrame]) -> DataFrame:
         .groupBy(*SERIES, "files")
         .agg(F.expr("count(*) AS n_shared"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
     )
+    members = file_sets.withColumn("file_set", F.expr("md5(to_json(files))"))
+    members = materialize(members.withColumn("file_a", F.explode("files")).drop("files"), "file-sets")
+    partners = members.selectExpr(*SERIES, "file_set", "file_a AS file_b")
+    spread = members.repartition(*SERIES, "file_a")
     return (
-        file_sets.selectExpr("*", "posexplode(files) AS (place, file_a)")
-        .selectExpr("*", "explode(slice(files, place + 2, size(files))) AS file_b")
+        many_to_many_join(spread, partners, [*SERIES, "file_set"], spread_by=("file_a", "file_b"))
+        .where("file_a < file_b")
         .groupBy(*SERIES, "file_a", "file_b")
         .agg(
             F.sum("n_shared").alias("n_shared"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import finite
 from basinflow.functions.geometry import BOUNDS, bounds, edge_x_at, rising_edges
-from basinflow.operators.joins import lookup_join, union_all
+from basinflow.operators.joins import lookup_join, many_to_many_join, union_all
 from basinflow.operators.outlines import non_empty
 from basinflow.operators.selection import basin_attributes, with_known_basin
 from basinflow.settings import BASIN
@@ -24,9 +24,15 @@ _MIN_CELL_DEGREES, _MAX_BAND_DEGREES = 1e-4, 0.25
 _MAX_BANDS = 4096
 _GRID_CELL = ("cell_width", "cell_height", "row", "column")
 
-# The grid on which basins find their divisions, and the lattice on which a division is then measured.
+# The grid on which basins find their divisions, and the rows of a division's frame in which edges find its lines.
 _REGION_CELL_DEGREES = 4
-_SCAN_LINES, _SCAN_COLUMNS = 2048, 2**16
+_FRAME_ROWS = 1024
+_FRAME_ROW = ("division_id", "frame_row")
+_LINE = ("division_id", "band", "line")
+# A share is settled when this many standard errors fit in the tolerance.
+_STANDARD_ERRORS = 5
+# An area as large as the tolerance is met by this many lines at first, and by this many points of a line.
+_LINES_PER_TOLERANCE, _POINTS_PER_TOLERANCE = 8, 128
 
 
 def gauge_points(attributes: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def points_in_outlines(
         .withColumn("point", F.xxhash64(*point_keys))
     )
     return (
-        lookup_join(placed, edges, _GRID_CELL, spread_by="point")
+        many_to_many_join(placed, edges, _GRID_CELL, spread_by=("point", outline_keys[0]))
         .where("x >= min_x AND south_y <= y AND y < north_y")
         .where(F.col("x") < edge_x_at("y"))
         .groupBy(*outline_keys, *point_keys)
@@ -114,42 +120,110 @@ def gauges_per_division(divisions: DataFrame, attributes: DataFrame) -> DataFram
     return named.join(counts, "division_id", "left").fillna({"n_gauges": 0})
 
 
-def gauged_area_share(divisions: DataFrame, outlines: DataFrame, n_lines: int = _SCAN_LINES) -> DataFrame:
+def gauged_area_share(divisions: DataFrame, outlines: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """The share of each division that at least one basin covers, null for a division without area.
 
-    Each division is crossed by `n_lines` parallels. Every shape marks where a line enters and leaves it, and a
-    running sum along the line tells how deeply each stretch is covered, so overlaps count once without shapes
-    being intersected. Marks are rounded to a fine lattice and summed, which bounds a line's
-    rows however many basins pile up on it.
+    A division is cut into bands at the latitudes of its vertices, and each band is crossed by parallels in
+    proportion to its area, so the sea between islands takes none. Each line lies at a hashed place within its own
+    strip, which no pattern of shapes can dodge, and neighbouring lines give the standard error. A division is
+    measured again with eight times as many lines until five standard errors lie within `tolerance`.
     """
     frame = [f"{side} AS frame_{side}" for side in BOUNDS]
     framed = _with_extent(divisions).selectExpr("division_id", "rings", *frame)
     basins = _within_frames(_with_extent(outlines).select("feature_id", "rings", *BOUNDS), framed.drop("rings"))
-    shapes = union_all([framed, basins.select("feature_id", *framed.columns)])
+    bands = materialize(_bands_with_area(framed), "bands")
+    n_pairs, n_points, settled = _LINES_PER_TOLERANCE / tolerance / 2, round(_POINTS_PER_TOLERANCE / tolerance), []
+    while True:
+        lines = _lay_lines(framed, bands.withColumn("n_pairs", F.ceil(F.col("area_share") * n_pairs)))
+        shares = materialize(_covered_shares(materialize(lines, "lines"), basins, n_points), "shares")
+        precise = F.col("variance") <= (tolerance / _STANDARD_ERRORS) ** 2
+        settled.append(shares.where(precise).drop("variance"))
+        if shares.where(~precise).isEmpty():
+            return divisions.select("division_id", "division_name").join(union_all(settled), "division_id", "left")
+        bands, n_pairs = bands.join(shares.where(~precise), "division_id", "left_semi"), 8 * n_pairs
+
+
+def _bands_with_area(framed: DataFrame) -> DataFrame:
+    """The bands in which a division has any area, with their rough share of it from a pair of lines each."""
+    bands = (
+        framed.selectExpr("* EXCEPT (rings)", "array_sort(array_distinct(flatten(rings).y)) AS ys")
+        .selectExpr("* EXCEPT (ys)", "posexplode(arrays_zip(ys, slice(ys, 2, size(ys)))) AS (band, sides)")
+        .selectExpr("* EXCEPT (sides)", "sides.ys AS south", "sides.`1` - sides.ys AS height")
+        .where("height > 0")
+    )
+    probed = _lay_lines(framed, bands.withColumn("n_pairs", F.lit(1)))
+    areas = probed.groupBy("division_id", "band").agg(F.sum("area").alias("area"))
+    share = F.col("area") / F.sum("area").over(Window.partitionBy("division_id"))
+    return bands.join(areas.select("division_id", "band", share.alias("area_share")), ["division_id", "band"])
+
+
+def _lay_lines(framed: DataFrame, bands: DataFrame) -> DataFrame:
+    """The lines that pass through their division, with their sorted `crossings`, `width` inside it and strip `area`."""
+    lines = (
+        bands.selectExpr("*", "explode(sequence(0L, 2 * n_pairs - 1)) AS line", "height / (2 * n_pairs) AS strip")
+        .withColumn("y", F.expr(f"south + (line + {_jitter('y')}) * strip"))
+        .selectExpr(*_LINE, "strip", "y", f"{_frame_row('y')} AS frame_row")
+    )
+    return (
+        _crossings(framed, lines)
+        .groupBy(*lines.columns)
+        .agg(F.expr("sort_array(collect_list(x)) AS crossings"))
+        .withColumn("width", F.expr(_length_west_of("double('inf')")))
+        # Anything narrower is the rounding error of edges that coincide.
+        .where("width > 1e-14 * greatest(abs(array_min(crossings)), abs(array_max(crossings))) * size(crossings)")
+        .selectExpr("* EXCEPT (strip)", "strip * width AS area")
+    )
+
+
+def _covered_shares(lines: DataFrame, basins: DataFrame, n_points: int) -> DataFrame:
+    """Each division's `gauged_share` along the lines, and its `variance`.
+
+    Every basin marks where a line enters and leaves it, and a running sum tells how deeply each stretch is covered,
+    so overlaps count once without shapes being intersected. Marks are summed at `n_points` points, spread over the
+    parts of the line inside the division, which bounds a line's rows however many basins pile up on it.
+    """
+    point = f"floor(greatest(least({_length_west_of('x')} / width, 1), 0) * {n_points} + {_jitter('x')})"
     # Along a line, the crossings of one closed shape alternately enter and leave it.
-    place = F.row_number().over(Window.partitionBy("line", "division_id", "feature_id").orderBy("column"))
-    marks = (
-        _crossings(shapes, n_lines)
+    place = F.row_number().over(Window.partitionBy("line", "band", "division_id", "feature_id").orderBy("point"))
+    eastward = Window.partitionBy(*reversed(_LINE)).orderBy("point")
+    covered = (
+        _crossings(basins, lines)
+        .selectExpr(*_LINE, "feature_id", "area", f"{point} AS point")
         .withColumn("turn", 2 * (place % 2) - 1)
-        .groupBy("division_id", "line", "column")
+        .groupBy(*_LINE, "area", "point")
+        .agg(F.sum("turn").alias("turn"))
+        .withColumns({"depth": F.sum("turn").over(eastward), "next_point": F.lead("point").over(eastward)})
+        .where("depth > 0")
+        .selectExpr(*_LINE, f"area * (next_point - point) / {n_points} AS covered", "0D AS area")
+    )
+    pairs = (
+        union_all([covered, lines.selectExpr(*_LINE, "0D AS covered", "area")])
+        .groupBy("division_id", "band", F.expr("line div 2"))
         .agg(
-            F.expr("sum(if(feature_id IS NULL, 0, turn)) AS basins"),
-            F.expr("sum(if(feature_id IS NULL, turn, 0)) AS division"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("covered", "area")),
+            *(F.expr(f"sum(if(line % 2 = 0, {name}, -{name})) AS {name}_gap") for name in ("covered", "area")),
         )
     )
-    eastward = Window.partitionBy("line", "division_id").orderBy("column")
-    shares = (
-        marks.select(
-            "division_id",
-            (F.lead("column").over(eastward) - F.col("column")).alias("width"),
-            F.sum("basins").over(eastward).alias("depth"),
-            F.sum("division").over(eastward).alias("inside"),
-        )
-        .where("inside > 0")
-        .groupBy("division_id")
-        .agg(F.expr("sum(if(depth > 0, width, 0)) / sum(width) AS gauged_share"))
+    share = "least(sum(covered) / sum(area), 1)"
+    scatter = f"""sum(covered_gap * covered_gap) - 2 * {share} * sum(covered_gap * area_gap)
+                  + pow({share}, 2) * sum(area_gap * area_gap)"""
+    return pairs.groupBy("division_id").agg(
+        F.expr(f"{share} AS gauged_share"), F.expr(f"nanvl(({scatter}) / sum(area) / sum(area), 0D) AS variance")
     )
-    return divisions.select("division_id", "division_name").join(shares, "division_id", "left")
+
+
+def _jitter(axis: str) -> str:
+    """A number from 0 to 1 that looks random, and is the same whenever a line is computed again."""
+    return f"shiftrightunsigned(xxhash64('{axis}', {', '.join(_LINE)}), 11) / {2**53}D"
+
+
+def _length_west_of(x: str) -> str:
+    """How much of a line west of `x` lies in the division: the alternating sum of its crossings, cut off at `x`."""
+    return f"aggregate(crossings, 0D, (total, crossing) -> least(crossing, {x}) - total)"
+
+
+def _frame_row(y: str) -> str:
+    return f"floor(greatest(least(({y} - frame_min_y) / (frame_max_y - frame_min_y), 1), 0) * {_FRAME_ROWS})"
 
 
 def _in_cells(boxes: DataFrame, prefix: str = "") -> DataFrame:
@@ -170,19 +244,13 @@ def _within_frames(basins: DataFrame, frames: DataFrame) -> DataFrame:
     return pairs
 
 
-def _crossings(shapes: DataFrame, n_lines: int) -> DataFrame:
-    """A row for each crossing of a shape's edge with a `line` of its frame, at the nearest lattice `column`."""
-
-    def next_line(end: str) -> str:
-        return f"ceil(greatest(least(({end}_y - frame_min_y) / spacing - 0.5, {n_lines}), 0))"
-
-    return (
-        shapes.withColumn("spacing", F.expr(f"(frame_max_y - frame_min_y) / {n_lines}"))
-        .select("*", F.inline(rising_edges()))
-        .selectExpr("*", f"{next_line('south')} AS first_line", f"{next_line('north')} - 1 AS last_line")
-        .where("first_line <= last_line")
-        .withColumn("line", F.expr("explode(sequence(first_line, last_line))"))
-        .withColumn("y", F.expr("frame_min_y + (line + 0.5D) * spacing"))
-        .withColumn("across", (edge_x_at("y") - F.col("frame_min_x")) / F.expr("frame_max_x - frame_min_x"))
-        .withColumn("column", F.expr(f"int(rint(greatest(least(across, 1), 0) * {_SCAN_COLUMNS}))"))
+def _crossings(shapes: DataFrame, lines: DataFrame) -> DataFrame:
+    """A row, with its `x`, for each crossing of a shape's edge with a line of the division that frames it."""
+    edges = (
+        shapes.select("*", F.inline(rising_edges()))
+        .drop("rings")
+        .where("north_y > frame_min_y AND south_y < frame_max_y")
+        .withColumn("frame_row", F.expr(f"explode(sequence({_frame_row('south_y')}, {_frame_row('north_y')}))"))
     )
+    crossed = many_to_many_join(edges, lines, _FRAME_ROW, spread_by=("south_x", "line"))
+    return crossed.where("south_y <= y AND y < north_y").withColumn("x", edge_x_at("y"))

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from basinflow.session import build_session
 from tests import awkward_data
-from tests.support import write_data_set
+from tests.support import AS_IF_LARGE, configured, write_data_set
 
 # Every example runs Spark jobs, so there are few of them, each large, and failures are not shrunk.
 settings.register_profile(
@@ -24,9 +24,10 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Many short jobs run fastest on a small, steady heap.
+        # Many short jobs run fastest on a small, steady heap, and without the optimising compiler.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -Xms1500m -Xmn500m -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m"
+            "-XX:+UseParallelGC -Xms1500m -Xmn500m -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m "
+            "-XX:TieredStopAtLevel=1"
         ),
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
@@ -38,9 +39,18 @@ def spark(tmp_path_factory):
     return build_session("local[*]", options)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Nothing is small enough to be broadcast or gathered into one partition."""
+    with configured(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

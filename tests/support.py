@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -35,6 +36,17 @@ _DEFAULTS = {
 _NUMBERED = ("seq", "row_id", "feature_id", "division_id")
 
 
+@contextmanager
+def configured(spark, options):
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in options:
+            spark.conf.unset(name)
+
+
 def at(text):
     return datetime.fromisoformat(text)
 

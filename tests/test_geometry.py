@@ -134,6 +134,21 @@ def test_gauged_share_counts_overlaps_once_and_leaves_out_lakes(spark):
     assert shares == pytest.approx([(25 - 4 + 10) / 96, 0.16, 1, 0, None, None], abs=0.0005)
 
 
+def test_gauged_share_holds_for_far_islands_slivers_and_stripes(spark):
+    stripes = [box(39, step / 2000, 42, (step + 0.2) / 2000) for step in range(2000)]
+    cases = [
+        ([box(0, 0, 1, 1), box(0, 20, 0.01, 20.01)], [box(0, 0, 1, 0.503)], 0.50295),
+        ([box(10, 0, 11, 0.004), box(10, 20, 11, 20.004)], [box(9, -1, 12, 1)], 0.5),
+        ([box(-170, 30, -169.9999, 31), box(170, 30, 170.0003, 31)], [box(-171, 29, -169, 32)], 0.25),
+        ([ring((20, 0), (22, 2), (20, 2), (22, 0))], [box(19, -1, 23, 0.5)], 0.375),
+        ([box(40, 0, 41, 1)], stripes, 0.2),
+        ([ring((50, 0), (50.1, 0.1), (50.3, 0.3))], [box(49, -1, 51, 1)], None),
+    ]
+    divisions, basins, expected = zip(*cases)
+    found = spatial.gauged_area_share(shapes(spark, *divisions, name="border_outlines"), shapes(spark, *basins))
+    assert tuple(share for *_, share in rows_of(found)) == pytest.approx(expected, abs=0.002)
+
+
 def test_gauged_share_of_the_sample_map_agrees_with_counting_points(spark, data_dir):
     basins = [(rings, np.concatenate(rings)) for rings in drawable(data_dir, "basin_outlines", "feature_id").values()]
     shares = dict(rows_of(maps.gauged_area_share(spark, data_dir), "division_id", "gauged_share"))

@@ -1,36 +1,18 @@
 """The plans that the jobs rely on at scale, and the paths that only large inputs take."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basinflow.operators.daily import align_days
-from basinflow.operators.joins import BROADCAST_LIMIT_OPTION, fits_broadcast, lookup_join
+from basinflow.operators.joins import BROADCAST_LIMIT_OPTION, fits_broadcast, lookup_join, many_to_many_join
 from basinflow.operators.ranking import rank_within
 from basinflow.operators.selection import UnknownBasinError
-from basinflow.queries import coverage, daily, quality, selection
+from basinflow.queries import coverage, daily, maps, quality, selection
 from basinflow.settings import ERA5
-from tests.support import AS_IF_LARGE, plan_of, rows_of
-
-
-@contextmanager
-def configured(spark, options):
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in options:
-            spark.conf.unset(name)
-
-
-@pytest.fixture
-def as_if_large(spark):
-    with configured(spark, AS_IF_LARGE):
-        yield
+from tests.support import configured, plan_of, rows_of
 
 
 @pytest.fixture
@@ -66,6 +48,27 @@ def test_a_salted_join_spreads_a_hot_or_null_key(spark, skewed, as_if_large, key
     assert largest_partition(joined) < 5_000
 
 
+def test_a_key_that_is_hot_on_either_side_of_a_join_is_spread(spark, skewed, as_if_large):
+    few = spark.range(202).selectExpr("id div 2 AS key", "id AS other")
+    expected = rows_of(skewed.join(few, "key"), "id", "other")
+    for sides, spread_by in ((skewed, few), ("id", "other")), ((few, skewed), ("other", "id")):
+        joined = many_to_many_join(*sides, ["key"], spread_by=spread_by)
+        assert rows_of(joined, "id", "other") == expected and largest_partition(joined) < 10_000
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "n_scans"),
+    [
+        (daily.daily_passthrough, "daymet_forcing", 1),
+        (coverage.union_countries, "flow_observations", 1),
+        (maps.outlines_with_coverage, "flow_observations", 0),
+    ],
+)
+def test_a_result_scans_its_table_once_or_reads_what_was_stored_of_it(spark, data_dir, query, name, n_scans):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert plan_of(query(spark, data_dir)).count(f"{name}.parquet") == n_scans
+
+
 def test_ranking_splits_a_hot_group(skewed, as_if_large):
     rows = skewed.dropna()
     ranked = rank_within(rows, ["key"], "id", "position")
@@ -108,3 +111,7 @@ def test_one_series_is_read_with_its_basin_and_variable_pushed_into_the_scan(spa
 def test_asking_for_an_unknown_basin_is_an_error(spark, data_dir):
     with pytest.raises(UnknownBasinError, match="CAN_00542928"):
         selection.basin_series(spark, data_dir, ("CAN", "00542928"))
+    with pytest.raises(UnknownBasinError, match="USA_none"):
+        selection.basin_discharge_series(spark, data_dir, ("USA", "none"))
+    with pytest.raises(ValueError, match="stage"):
+        selection.basin_discharge_series(spark, data_dir, variables=["q_obs", "stage"])
