@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,30 @@ from basinflow.operators.hydrology import with_day_number
 from basinflow.operators.weather import daily_weather
 
 
+@dataclass(frozen=True)
+class ModelOptions:
+    """The choices that change what the models learn. None of them leaves out a row.
+
+    Attributes:
+        water_mm, warmth_c, demand_mm: The plausible range of a day's precipitation, mean temperature and potential
+            evaporation. An input outside its range counts as unknown.
+        least_penalty, penalty_rows: The ridge penalty is `least_penalty + penalty_rows / training rows`, because the
+            quirks of a few basins are not to be trusted.
+        outlier_ratio: Runoff beyond this multiple of the training rows' geometric mean suggests a wrong area or
+            unit. Such a row's weight falls with the square of its excess.
+    """
+
+    water_mm: tuple[float, float] = (0, 2000)
+    warmth_c: tuple[float, float] = (-90, 60)
+    demand_mm: tuple[float, float] = (-10, 50)
+    least_penalty: float = 0.001
+    penalty_rows: float = 1000
+    outlier_ratio: float = 200
+
+
+MODEL_DEFAULTS = ModelOptions()
+
+
 def is_held_out() -> Column:
     """Whether a basin is kept out of training, to judge the model by: its id ends in 0 or 5."""
     return F.expr("right(station_id, 1) IN ('0', '5') AS held_out")
@@ -22,13 +47,13 @@ def plausible(value: str, low: float, high: float) -> str:
     return f"if({value} BETWEEN {low} AND {high}, {value}, NULL)"
 
 
-def model_weather(daymet: DataFrame) -> DataFrame:
+def model_weather(daymet: DataFrame, options: ModelOptions = MODEL_DEFAULTS) -> DataFrame:
     """Daily weather with the models' inputs: `water` and its liquid part `rain`, `warmth` and `demand`."""
     return with_day_number(daily_weather(daymet, "prcp", "tmax", "tmin", "pet")).selectExpr(
         "*",
-        f"{plausible('prcp', 0, 2000)} AS water",
-        f"{plausible('(tmax + tmin) / 2', -90, 60)} AS warmth",
-        f"{plausible('pet', -10, 50)} AS demand",
+        f"{plausible('prcp', *options.water_mm)} AS water",
+        f"{plausible('(tmax + tmin) / 2', *options.warmth_c)} AS warmth",
+        f"{plausible('pet', *options.demand_mm)} AS demand",
         "if(warmth < 0, 0, water) AS rain",
     )
 

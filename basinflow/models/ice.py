@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.models.features import (
+    MODEL_DEFAULTS,
     SEASON,
+    ModelOptions,
     feature_array,
     is_held_out,
     model_weather,
@@ -25,7 +27,9 @@ _FLAG = "q_obs_is_ice_affected"
 _MEMORY_DAYS = (0, 2, 6, 14, 30)
 
 
-def ice_probability(daymet: DataFrame, observations: DataFrame, model_dir: str) -> DataFrame:
+def ice_probability(
+    daymet: DataFrame, observations: DataFrame, model_dir: str, options: ModelOptions = MODEL_DEFAULTS
+) -> DataFrame:
     """Each observed day with known temperatures, its `label` if flagged either way, and its `ice_probability`.
 
     A logistic regression on season and recent temperature is fitted to the labelled days of basins that are not
@@ -36,7 +40,7 @@ def ice_probability(daymet: DataFrame, observations: DataFrame, model_dir: str)
         *BASIN_DAY, "true AS observed", f"if({_FLAG} IN (0, 1), {_FLAG}, NULL) AS label"
     )
     rows = (
-        join_days(model_weather(daymet), entries, "left")
+        join_days(model_weather(daymet, options), entries, "left")
         .select("*", feature_array(features))
         .where("observed AND tmax IS NOT NULL AND tmin IS NOT NULL")
         .select(*BASIN_DAY, is_held_out(), "label", "features")

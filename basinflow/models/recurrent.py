@@ -7,84 +7,153 @@ on their own, and training is a single pass of least squares rather than thousan
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass, replace
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.models.features import feature_array, is_held_out, plausible
-from basinflow.models.runoff import BASIN_TRAITS, fit_and_predict_runoff
+from basinflow.functions.columns import finite, quoted
+from basinflow.models.features import MODEL_DEFAULTS, ModelOptions, feature_array, is_held_out, plausible
+from basinflow.models.runoff import BASIN_TRAITS, fit_and_predict_runoff, predict_runoff
 from basinflow.operators.hydrology import MM_PER_DISCHARGE, runoff_mm
 from basinflow.operators.selection import basin_attributes
 from basinflow.operators.weather import ZERO_CELSIUS_K
-from basinflow.settings import BASIN, BASIN_DAY
+from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS
 
+# The training table that the network reads. ERA5's precipitation is a rate, whose mean suits any sampling step.
+TABLE_SETTINGS = replace(DEFAULTS, summed=("prcp",))
 # A day's precipitation in millimetres and temperature in °C, from the first source that has it.
-_WATER = ("prcp_daymet", "prcp_em_earth", "mtpr * 3600", "rdrs_v2_1_a_pr0_sfc * 24000")
+_WATER = ("prcp_daymet", "prcp_em_earth", "mtpr * 86400", "rdrs_v2_1_a_pr0_sfc * 24000")
 _WARMTH = ("(tmax + tmin) / 2", "tmean", f"t - {ZERO_CELSIUS_K}", "rdrs_v2_1_p_tt_1_5m")
-# The network's inputs, scaled so that its units seldom saturate. The last is a constant bias.
-_INPUTS = (
+# The inputs that every source can give, scaled so that the units seldom saturate. The last is a constant bias.
+_SHARED_INPUTS = (
     "water / 40",
     "if(warmth < 0, 0, water) / 40",
     "warmth / 60",
     *(f"{trait} / 8" for trait in BASIN_TRAITS),
     "0.3",
 )
-# After a longer gap in a record, what the network remembers is out of date and it starts afresh.
-_MAX_GAP_DAYS = 30
 
 
+@dataclass(frozen=True)
 class Reservoir:
-    """The recurrent layer. Its units leak at rates that give them memories from one day to two months."""
+    """The recurrent layer, with the centre and spread by which each weather column is scaled.
+
+    After a gap of over `max_gap_days` in a record, what the units remember is out of date and they start afresh.
+    """
+
+    columns: list[str]
+    centres: list[float]
+    spreads: list[float]
+    input_weights: list[list[float]]
+    recurrent_weights: list[list[float]]
+    leak: list[float]
+    max_gap_days: int
+
+    @classmethod
+    def draw(
+        cls, days: DataFrame, n_units: int = 32, column_gain: float = 0.02, max_gap_days: int = 30, seed: int = 0
+    ) -> Reservoir:
+        """A layer for all weather columns of a table, whose units have memories from one day to two months.
 
-    def __init__(self, n_inputs: int, n_units: int, seed: int) -> None:
+        Many basins lack a source, so a column weighs `column_gain` times as much as the inputs that all can give.
+        """
+        columns = [name for name in days.columns if name not in BASIN_DAY and not name.startswith("q_obs")]
+        deciles = (F.percentile_approx(finite(name), [0.1, 0.9]) for name in columns)
+        low, high = np.array([found or (0, 0) for found in days.where(~is_held_out()).select(*deciles).first()]).T
         random = np.random.default_rng(seed)
-        self.input_weights = random.uniform(-1, 1, (n_inputs, n_units))
+        shared = random.uniform(-1, 1, (len(_SHARED_INPUTS), n_units))
         recurrent = random.normal(size=(n_units, n_units))
-        self.recurrent_weights = 0.3 * recurrent / np.abs(np.linalg.eigvals(recurrent)).max()
-        self.leak = np.geomspace(1, 1 / 60, n_units)
+        return cls(
+            columns,
+            ((low + high) / 2).tolist(),
+            np.where(high > low, high - low, 1.0).tolist(),
+            np.vstack([shared, random.uniform(-column_gain, column_gain, (len(columns), n_units))]).tolist(),
+            (0.3 * recurrent / np.abs(np.linalg.eigvals(recurrent)).max()).tolist(),
+            np.geomspace(1, 1 / 60, n_units).tolist(),
+            max_gap_days,
+        )
 
-    def states(self, day_numbers: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """The units' values after each of one basin's days, which must be in order."""
-        states = inputs @ self.input_weights
-        state = np.zeros_like(self.leak)
-        for day, gap in enumerate(np.diff(day_numbers, prepend=day_numbers[0])):
-            if gap > _MAX_GAP_DAYS:
-                state[:] = 0
-            state += self.leak * (np.tanh(states[day] + state @ self.recurrent_weights) - state)
-            states[day] = state
-        return states
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Reservoir:
+        return cls(**spark.read.parquet(path).first().asDict())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(pa.Table.from_pylist([asdict(self)])).write.parquet(path)
 
-def predict_discharge(
-    days: DataFrame, attributes: DataFrame, model_dir: str, n_units: int = 32, seed: int = 0
+    @property
+    def inputs(self) -> list[str]:
+        """SQL for each input. A wild value saturates, and so cannot swamp the others."""
+        scaled = zip(map(quoted, self.columns), self.centres, self.spreads)
+        return [*_SHARED_INPUTS, *(f"tanh(({name} - {centre}D) / {spread}D)" for name, centre, spread in scaled)]
+
+    def states(self, dates: pa.Array, inputs: pa.Array) -> pa.Array:
+        """For a batch of basins' ordered days, the units' values after each. All basins advance together."""
+        leak, recurrent = np.array(self.leak), np.array(self.recurrent_weights)
+        drive = np.asarray(inputs.flatten().flatten()).reshape(-1, len(self.input_weights)) @ self.input_weights
+        basin, day_numbers = np.asarray(dates.value_parent_indices()), np.asarray(dates.flatten().cast(pa.int32()))
+        follows = np.append(False, (np.diff(basin) == 0) & (np.diff(day_numbers) <= self.max_gap_days))
+        goes_on = np.append(follows[1:], False)
+        states, today = leak * np.tanh(drive), np.flatnonzero(~follows)
+        while len(today := today[goes_on[today]] + 1):
+            before = states[today - 1]
+            states[today] = before + leak * (np.tanh(drive[today] + before @ recurrent) - before)
+        by_day = pa.FixedSizeListArray.from_arrays(states.ravel(), len(leak)).cast(pa.list_(pa.float32()))
+        return pa.ListArray.from_arrays(np.searchsorted(basin, np.arange(len(dates) + 1)), by_day)
+
+
+def fit_and_predict_discharge(
+    days: DataFrame,
+    attributes: DataFrame,
+    model_dir: str,
+    options: ModelOptions = MODEL_DEFAULTS,
+    reservoir: Reservoir | None = None,
 ) -> DataFrame:
-    """Train on the basins of a default training table that are not held out, and predict all of its days.
+    """Train on the basins that are not held out, save the whole network, and predict all days with the saved copy.
 
-    The network predicts runoff (`predicted_mm`), which a basin's area turns into discharge (`predicted_q`).
-    Days without an observation are predicted too.
+    `days` is a training table under `TABLE_SETTINGS`. The network predicts runoff (`predicted_mm`), which a basin's
+    area turns into discharge (`predicted_q`). Days without an observation are predicted too.
     """
-    reservoir = Reservoir(len(_INPUTS), n_units, seed)
+    (reservoir or Reservoir.draw(days)).save(days.sparkSession, f"{model_dir}/reservoir")
+    states = _with_states(days, attributes, model_dir, options)
+    return _as_discharge(fit_and_predict_runoff(states, f"{model_dir}/readout", options))
+
+
+def predict_discharge(
+    days: DataFrame, attributes: DataFrame, model_dir: str, options: ModelOptions = MODEL_DEFAULTS
+) -> DataFrame:
+    """As `fit_and_predict_discharge`, with the network that it saved."""
+    return _as_discharge(predict_runoff(_with_states(days, attributes, model_dir, options), f"{model_dir}/readout"))
 
-    def run(basin: pa.Table) -> pa.Table:
-        basin = basin.sort_by("date").combine_chunks()
-        inputs = basin["features"].chunk(0).flatten().to_numpy().reshape(len(basin), -1)
-        states = reservoir.states(basin["date"].cast(pa.int32()).to_numpy(), inputs)
-        features = pa.FixedSizeListArray.from_arrays(states.ravel(), n_units).cast(basin["features"].type)
-        return basin.drop_columns("features").append_column("features", features)
 
-    rows = (
+def _with_states(days: DataFrame, attributes: DataFrame, model_dir: str, options: ModelOptions) -> DataFrame:
+    """Each day with the units' values as `features`. The calendar bounds the array of a basin's days."""
+    reservoir = Reservoir.load(days.sparkSession, f"{model_dir}/reservoir")
+
+    @F.arrow_udf("array<array<float>>")
+    def states(dates: pa.Array, inputs: pa.Array) -> pa.Array:
+        return reservoir.states(dates, inputs)
+
+    return (
         days.join(basin_attributes(attributes), list(BASIN), "left")
         .selectExpr(
             "*",
-            f"coalesce({', '.join(plausible(value, 0, 2000) for value in _WATER)}) AS water",
-            f"coalesce({', '.join(plausible(value, -90, 60) for value in _WARMTH)}) AS warmth",
+            f"coalesce({', '.join(plausible(value, *options.water_mm) for value in _WATER)}) AS water",
+            f"coalesce({', '.join(plausible(value, *options.warmth_c) for value in _WARMTH)}) AS warmth",
         )
-        .select(*BASIN_DAY, is_held_out(), "q_obs", "area_km2", feature_array(_INPUTS))
+        .select(*BASIN_DAY, "q_obs", "area_km2", feature_array(reservoir.inputs))
+        .groupBy(*BASIN, "area_km2")
+        .agg(F.expr("sort_array(collect_list(struct(date, q_obs, features))) AS days"))
+        .select(*BASIN, "area_km2", "days.date", "days.q_obs", states("days.date", "days.features").alias("features"))
+        .select(*BASIN, "area_km2", F.inline(F.arrays_zip("date", "q_obs", "features")))
+        .select("*", is_held_out(), F.when(F.col("q_obs") >= 0, runoff_mm()).alias("runoff_mm"))
     )
-    states = rows.groupBy(*BASIN).applyInArrow(run, rows.schema)
-    labelled = states.withColumn("runoff_mm", F.when(F.col("q_obs") >= 0, runoff_mm()))
-    return fit_and_predict_runoff(labelled, model_dir).selectExpr(
+
+
+def _as_discharge(predicted: DataFrame) -> DataFrame:
+    return predicted.selectExpr(
         *BASIN_DAY,
         "held_out",
         "q_obs",

@@ -6,42 +6,61 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinflow.models.features import feature_array, is_held_out, model_weather, trailing_mean, with_feature_vector
+from basinflow.functions.columns import finite
+from basinflow.models.features import (
+    MODEL_DEFAULTS,
+    ModelOptions,
+    feature_array,
+    is_held_out,
+    model_weather,
+    trailing_mean,
+    with_feature_vector,
+)
 from basinflow.operators.hydrology import runoff_mm
 from basinflow.operators.joins import join_days
 from basinflow.operators.selection import basin_attributes
 from basinflow.settings import BASIN, BASIN_DAY
-from basinflow.storage import materialize
+from basinflow.storage import Folder, materialize
 
 # Periods, in days ago, whose precipitation a river still carries.
 _RECENT = ((0, 0), (1, 1), (2, 2), (3, 3), (4, 6))
 _EARLIER = ((7, 14), (15, 30), (31, 90))
-# The ridge penalty has a floor, and a part that fades as rows accrue: a few basins' quirks are not to be trusted.
-_LEAST_PENALTY, _PENALTY_ROWS = 0.001, 1000
-# More runoff than this in a day means a wrong area or unit, which must not be learnt from.
-_MAX_RUNOFF_MM = 500
 # Basin traits between -1 and 1, which are 0 for a middling basin.
 BASIN_TRAITS = ("tanh(ln(area_km2 / 1000) / 4)", "tanh(soil_depth_m - 1.5)")
 
 
-def fit_and_predict_runoff(rows: DataFrame, model_dir: str) -> DataFrame:
+def fit_and_predict_runoff(rows: DataFrame, model_dir: str, options: ModelOptions = MODEL_DEFAULTS) -> DataFrame:
     """Fit `runoff_mm` to the array `features` by ridge regression, and add `predicted_mm` to every row.
 
-    Only rows that are not `held_out` are fitted, in one pass that sums the normal equations. The model is saved
-    in `model_dir`, and it is the saved copy that predicts. With nothing to learn from, every prediction is 0.
+    Every row with a finite runoff that is not `held_out` is fitted, in one pass that sums the normal equations. The
+    model is saved in `model_dir`, and it is the saved copy that predicts.
     """
-    rows = with_feature_vector(materialize(rows, "runoff-features"))
-    training = rows.where(f"NOT held_out AND runoff_mm <= {_MAX_RUNOFF_MM}")
-    n_rows = training.count()
-    if n_rows == 0:
+    rows = materialize(rows, "runoff-features")
+    training = with_feature_vector(rows).where(~F.col("held_out") & finite("runoff_mm").isNotNull())
+    n_rows, typical = training.selectExpr("count(*)", "coalesce(exp(avg(ln(runoff_mm))), 1)").first()
+    if n_rows:
+        excess = F.greatest(F.col("runoff_mm") / (options.outlier_ratio * typical), F.lit(1.0))
+        penalty = options.least_penalty + options.penalty_rows / n_rows
+        regression = LinearRegression(labelCol="runoff_mm", weightCol="weight", regParam=penalty, solver="normal")
+        regression.fit(training.withColumn("weight", excess**-2)).save(model_dir)
+    return predict_runoff(rows, model_dir)
+
+
+def predict_runoff(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Replace `features` by `predicted_mm`. It is 0 if no model was saved, for want of rows to learn from."""
+    if not Folder(rows.sparkSession, model_dir).exists():
         return rows.drop("features").withColumn("predicted_mm", F.lit(0.0))
-    penalty = _LEAST_PENALTY + _PENALTY_ROWS / n_rows
-    LinearRegression(labelCol="runoff_mm", regParam=penalty, solver="normal").fit(training).save(model_dir)
-    predicted = LinearRegressionModel.load(model_dir).transform(rows)
+    predicted = LinearRegressionModel.load(model_dir).transform(with_feature_vector(rows))
     return predicted.withColumn("predicted_mm", F.expr("greatest(prediction, 0D)")).drop("features", "prediction")
 
 
-def regional_runoff(daymet: DataFrame, discharge: DataFrame, attributes: DataFrame, model_dir: str) -> DataFrame:
+def regional_runoff(
+    daymet: DataFrame,
+    discharge: DataFrame,
+    attributes: DataFrame,
+    model_dir: str,
+    options: ModelOptions = MODEL_DEFAULTS,
+) -> DataFrame:
     """Observed and predicted runoff of each day with discharge and precipitation, in basins of known area.
 
     The model is a unit hydrograph: a weight per period of past precipitation and of past rain, whose recent
@@ -54,10 +73,10 @@ def regional_runoff(daymet: DataFrame, discharge: DataFrame, attributes: DataFra
         *(trailing_mean(value, 0, days) for value in ("warmth", "demand") for days in (6, 30)),
     ]
     rows = (
-        join_days(model_weather(daymet), discharge, "left")
+        join_days(model_weather(daymet, options), discharge, "left")
         .join(basins, list(BASIN))
         .select(*BASIN_DAY, is_held_out(), runoff_mm().alias("runoff_mm"), "prcp", feature_array(features))
         .where("runoff_mm IS NOT NULL AND prcp IS NOT NULL")
         .drop("prcp")
     )
-    return fit_and_predict_runoff(rows, model_dir)
+    return fit_and_predict_runoff(rows, model_dir, options)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.models.basin_regression import fit_basin_regressions
 from basinflow.models.clusters import cluster_basins
+from basinflow.models.features import MODEL_DEFAULTS, ModelOptions
 from basinflow.models.ice import ice_probability
-from basinflow.models.recurrent import predict_discharge
+from basinflow.models.recurrent import TABLE_SETTINGS, fit_and_predict_discharge
 from basinflow.models.runoff import regional_runoff
 from basinflow.operators.observations import daily_discharge
 from basinflow.operators.weather import daily_weather
@@ -28,17 +29,21 @@ def basin_discharge_regression(spark: SparkSession, data_dir: str, output_dir: s
     return write_table(fits, _model_path(spark, output_dir, "basin_coefficients"))
 
 
-def regional_runoff_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def regional_runoff_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ModelOptions = MODEL_DEFAULTS
+) -> DataFrame:
     """Daily runoff as predicted by one model for all basins, held-out ones included."""
     daymet, entries, attributes = read_tables(spark, data_dir, DAYMET.table, "flow_observations", "basin_attributes")
     path = _model_path(spark, output_dir, "runoff_model")
-    return regional_runoff(daymet, daily_discharge(entries), attributes, path)
+    return regional_runoff(daymet, daily_discharge(entries), attributes, path, options)
 
 
-def ice_flag_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ice_flag_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ModelOptions = MODEL_DEFAULTS
+) -> DataFrame:
     """The probability that ice affected each day's discharge reading."""
     daymet, entries = read_tables(spark, data_dir, DAYMET.table, "flow_observations")
-    return ice_probability(daymet, entries, _model_path(spark, output_dir, "ice_model"))
+    return ice_probability(daymet, entries, _model_path(spark, output_dir, "ice_model"), options)
 
 
 def basin_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,8 +53,10 @@ def basin_clusters(spark: SparkSession, data_dir: str, output_dir: str | None =
     return members
 
 
-def sequence_discharge_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sequence_discharge_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ModelOptions = MODEL_DEFAULTS
+) -> DataFrame:
     """Each day of the training table with the discharge that a recurrent network predicts for it."""
-    days = training_data_from_tables(spark, data_dir).table
+    days = training_data_from_tables(spark, data_dir, TABLE_SETTINGS).table
     attributes = read_table(spark, data_dir, "basin_attributes")
-    return predict_discharge(days, attributes, _model_path(spark, output_dir, "recurrent_readout"))
+    return fit_and_predict_discharge(days, attributes, _model_path(spark, output_dir, "recurrent_network"), options)

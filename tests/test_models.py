@@ -1,5 +1,6 @@
 """The models against direct solutions and on held-out basins."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from basinflow.models.clusters import TRAITS, cluster_basins
+from basinflow.models.recurrent import TABLE_SETTINGS, Reservoir, predict_discharge
+from basinflow.models.runoff import fit_and_predict_runoff
+from basinflow.plans.training import training_data_from_tables
 from basinflow.queries import common_sql, conversion_sql, models
-from basinflow.sources.tables import SCHEMAS
-from tests.support import assert_same_table, rows_of, run_sql, table
+from basinflow.settings import DEFAULTS
+from basinflow.sources.tables import SCHEMAS, read_table
+from tests.support import assert_same_table, at, rows_of, run_sql, table, write_data_set
 
 DAY = ["country", "station_id", "date"]
 WITH = f"""
@@ -27,6 +32,18 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def saved_network(spark, data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("model")
+    fitted = models.sequence_discharge_model(spark, f"{data_root}/sf0.001", str(folder))
+    return f"{folder}/recurrent_network", fitted.toArrow()
+
+
+def predict_with(spark, data_dir, model_dir):
+    days = training_data_from_tables(spark, data_dir, TABLE_SETTINGS).table
+    return predict_discharge(days, read_table(spark, data_dir, "basin_attributes"), model_dir)
+
+
 def error_ratio(rows):
     """The held-out squared error over that of always predicting the training rows' mean."""
     rows = rows.dropna(subset="runoff_mm")
@@ -91,6 +108,54 @@ def test_the_recurrent_network_predicts_every_day_of_the_training_table(spark, f
         assert error_ratio(rows) < 0.5
 
 
+def test_a_flood_beyond_any_fixed_limit_is_learned_from_but_an_absurd_value_cannot_take_over(spark, tmp_path):
+    def prediction(name, *floods):
+        rows = [(False, 10.0 * rain, [float(rain)]) for rain in range(1, 41)] * 25
+        rows += [(False, flood, [40.0]) for flood in floods] + [(True, None, [20.0])]
+        days = spark.createDataFrame(rows, "held_out boolean, runoff_mm double, features array<float>")
+        return fit_and_predict_runoff(days, f"{tmp_path}/{name}").where("held_out").first().predicted_mm
+
+    usual = prediction("usual")
+    assert prediction("flood", 900.0) > usual + 0.3
+    assert prediction("absurd", 1e12, float("inf")) == pytest.approx(usual, rel=0.01)
+
+
+def test_basins_advance_together_as_each_would_alone():
+    draw = np.random.default_rng(0)
+    weights, recurrent, leak = draw.normal(size=(2, 3)), draw.normal(size=(3, 3)), np.array([1, 0.5, 0.1])
+    dates = [[0, 1, 2, 40, 45], [46], [3, 4]]
+    inputs, expected = [draw.normal(size=(len(days), 2)).tolist() for days in dates], []
+    for days, values in zip(dates, inputs):
+        state = np.zeros(3)
+        for gap, value in zip(np.diff(days, prepend=0), values):
+            state = state * (gap <= 5)
+            state = state + leak * (np.tanh(value @ weights + state @ recurrent) - state)
+            expected.append(state)
+    reservoir = Reservoir([], [], [], weights.tolist(), recurrent.tolist(), leak.tolist(), max_gap_days=5)
+    states = reservoir.states(pa.array(dates), pa.array(inputs))
+    assert states.value_lengths().to_pylist() == [5, 1, 2]
+    np.testing.assert_allclose(states.flatten().to_pylist(), expected, atol=1e-6)
+
+
+def test_the_saved_network_predicts_as_when_it_was_fitted(spark, data_root, saved_network):
+    model_dir, fitted = saved_network
+    assert_same_table(predict_with(spark, f"{data_root}/sf0.001", model_dir).toArrow(), fitted)
+    assert Reservoir.load(spark, f"{model_dir}/reservoir").columns == DEFAULTS.value_columns[:-1]
+
+
+def test_the_sampling_step_does_not_matter_to_the_network_but_any_weather_column_does(spark, tmp_path, saved_network):
+    start, kinds = at("1980-06-01"), {"hourly": (1, 0.1), "sparse": (3, 0.1), "humid": (1, 0.9)}
+    samples = [
+        {"station_id": name, "ts": start + timedelta(hours=hour), "mtpr": 2**-11, "t": 290, "rh": humidity}
+        for name, (step, humidity) in kinds.items()
+        for hour in range(0, 24, step)
+    ]
+    entries = [{"station_id": name, "ts": start} for name in kinds]
+    folder = write_data_set(tmp_path, era5_forcing=samples, flow_observations=entries)
+    found = dict(rows_of(predict_with(spark, folder, saved_network[0]), "station_id", "predicted_mm"))
+    assert 0 < found["hourly"] == found["sparse"] != found["humid"]
+
+
 def with_observations(data_dir, folder, replacements):
     """The data set with some columns of its discharge entries replaced."""
     changed = run_sql(f"SELECT * REPLACE ({replacements}) FROM flow_observations", data_dir)
