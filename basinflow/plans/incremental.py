@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
+from basinflow.functions.dates import from_micros, to_micros
 from basinflow.operators.daily import dated_samples, zero_empty_sums
 from basinflow.operators.selection import finished_samples
 from basinflow.settings import BASIN, BASIN_DAY, Rule
 from basinflow.sources.batch_tables import KeyedTable
 
 _SAMPLE = (*BASIN, "hru", "ts")
+# In a batch's name, this separates the month from the microsecond up to which it was loaded.
+_UNTIL = ".until."
 
 
-def monthly_batches(samples: DataFrame, first_before: date | None = None) -> Iterator[tuple[str, DataFrame]]:
+def monthly_batches(
+    samples: DataFrame, first_before: date | None = None, taken: Iterable[str] = ()
+) -> Iterator[tuple[str, DataFrame]]:
     """Split samples into named batches by the calendar month of `loaded_at`, in order.
 
-    Everything loaded before `first_before`, the first day of a month, makes one initial batch. A store takes each
-    batch once, so offer it a month only when that month is over; samples that are still arriving call for a stream.
+    Everything loaded before `first_before`, the first day of a month, makes one initial batch. A name says how far
+    its batch reached in `loaded_at`. Given the names that a store has `taken`, a month that was still open then
+    yields just the samples loaded since.
     """
+    reached = dict(name.split(_UNTIL) for name in taken if _UNTIL in name)
+    loaded, month = to_micros("loaded_at"), F.expr("left(string(loaded_at), 7)")
     if first_before:
-        yield f"before-{first_before}", samples.where(f"loaded_at < TIMESTAMP_NTZ '{first_before}'")
-        samples = samples.where(f"loaded_at >= TIMESTAMP_NTZ '{first_before}'")
-    months = samples.selectExpr("trunc(date(loaded_at), 'month') AS start", "add_months(start, 1) AS end")
-    for start, end in sorted(months.distinct().collect()):
-        within = f"loaded_at >= TIMESTAMP_NTZ '{start}' AND loaded_at < TIMESTAMP_NTZ '{end}'"
-        yield f"{start:%Y-%m}", samples.where(within)
+        month = F.when(F.expr(f"loaded_at < TIMESTAMP_NTZ '{first_before}'"), f"before-{first_before}").otherwise(month)
+    spans = samples.groupBy(month.alias("month")).agg(F.min(loaded).alias("first"), F.max(loaded).alias("last"))
+    for first, last, name in sorted(spans.select("first", "last", "month").collect()):
+        first = int(reached[name]) + 1 if name in reached else first
+        if first <= last:
+            within = F.col("loaded_at").between(from_micros(F.lit(first)), from_micros(F.lit(last)))
+            yield f"{name}{_UNTIL}{last}", samples.where(within)
 
 
 class RunningDays:
@@ -74,7 +83,7 @@ class DailyStore:
         self._running = RunningDays(rules)
         schema = (
             f"country string, station_id string, date date, n_samples bigint, {self._running.schema}, "
-            "last_loaded_at timestamp_ntz, n_batches int"
+            "last_loaded_at timestamp_ntz, n_batches int, last_batch bigint"
         )
         self.table = KeyedTable(spark, path, schema, BASIN_DAY, along="date")
 
@@ -85,6 +94,7 @@ class DailyStore:
             *self._running.from_samples(),
             F.expr("max(loaded_at) AS last_loaded_at"),
             F.expr("1 AS n_batches"),
+            F.xxhash64(F.lit(batch.partition(_UNTIL)[0])).alias("last_batch"),
         )
         self.table.merge(batch, days, self._combine)
 
@@ -97,7 +107,9 @@ class DailyStore:
             F.expr("sum(n_samples) AS n_samples"),
             *self._running.combined(),
             F.expr("max(last_loaded_at) AS last_loaded_at"),
-            F.expr("int(sum(n_batches)) AS n_batches"),
+            # The rest of a month that was taken while still open is no further batch.
+            F.expr("int(if(min(last_batch) = max(last_batch), max(n_batches), sum(n_batches))) AS n_batches"),
+            F.expr("max_by(last_batch, last_loaded_at) AS last_batch"),
         )
 
 

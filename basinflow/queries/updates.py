@@ -34,7 +34,7 @@ def upsert_late_forcing(
 ) -> DataFrame:
     """Daily EM-Earth, stored from the first load and then updated with each month's late files."""
     store = DailyStore(spark, output_dir or scratch_path(spark, "daily-store"), DEFAULTS.rules(EM_EARTH))
-    for batch, samples in monthly_batches(read_samples(spark, data_dir, EM_EARTH), first_before):
+    for batch, samples in monthly_batches(read_samples(spark, data_dir, EM_EARTH), first_before, store.table.batches()):
         store.add(batch, samples)
     return store.read()
 
@@ -42,7 +42,7 @@ def upsert_late_forcing(
 def merge_reissued_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """EM-Earth samples merged month by month, so that a reissued value replaces the earlier one."""
     store = SampleStore(spark, output_dir or scratch_path(spark, "sample-store"), EM_EARTH.variables)
-    for batch, samples in monthly_batches(read_samples(spark, data_dir, EM_EARTH)):
+    for batch, samples in monthly_batches(read_samples(spark, data_dir, EM_EARTH), taken=store.table.batches()):
         store.add(batch, samples)
     return store.read()
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +20,20 @@ from pyspark.sql.types import StructType
 
 from basinflow.functions.columns import quoted
 from basinflow.operators.joins import lookup_join, sized
+from basinflow.settings import BASIN
 from basinflow.storage import Folder, materialize
 
 DELETED = "_deleted"
+# Session options that say how a new keyed table is partitioned, with their defaults. A table keeps its layout.
+LAYOUT_OPTIONS = {"spark.basinflow.store.yearsPerPartition": "10", "spark.basinflow.store.buckets": "4"}
+
+_REWRITTEN = "-rewritten"
 
 
 class _Commit(NamedTuple):
     """The parts of the name that a batch's folder and marker share. Names sort in the order of commits."""
 
     version: str
-    kind: str
     attempt: str
     batch: str
 
@@ -41,23 +47,27 @@ class _BatchTable:
         self._markers = Folder(spark, f"{path}/commits")
         self._known: list[_Commit] = []
 
+    def batches(self) -> list[str]:
+        """The names of the batches taken so far."""
+        return [commit.batch for commit in self._commits()]
+
     def has_batch(self, batch: str) -> bool:
-        return any(commit.batch == batch for commit in self._commits())
+        return batch in self.batches()
 
     def _commits(self) -> list[_Commit]:
         """All commits in order. Markers are only ever added, so just those after the known ones are fetched."""
         commits = list(self._known)
         while names := self._markers.names(f"{len(commits):09d}-*" if commits else "*"):
-            commits += [_Commit(*name.split("-", 3)) for name in names]
+            commits += [_Commit(*name.split("-", 2)) for name in names]
         self._known = commits
         return commits
 
-    def _commit(self, batch: str, kind: str, rows: DataFrame) -> None:
+    def _commit(self, batch: str, rows: DataFrame, *partition_by: str) -> None:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"{batch!r} cannot be part of a file name")
         version = len(self._commits())
-        commit = _Commit(f"{version:09d}", kind, uuid.uuid4().hex, batch)
-        rows.selectExpr("*", f"{version} AS _version").write.parquet(self._folder_of(commit))
+        commit = _Commit(f"{version:09d}", uuid.uuid4().hex, batch)
+        rows.selectExpr("*", f"{version} AS _version").write.partitionBy(*partition_by).parquet(self._folder_of(commit))
         self._markers.touch("-".join(commit))
 
     def _folder_of(self, commit: _Commit) -> str:
@@ -69,7 +79,7 @@ class AppendTable(_BatchTable):
 
     def append(self, batch: str, rows: DataFrame) -> None:
         if not self.has_batch(batch):
-            self._commit(batch, "rows", rows.selectExpr(*self._columns))
+            self._commit(batch, rows.selectExpr(*self._columns))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(self._folder_of, self._commits()))
@@ -78,9 +88,10 @@ class AppendTable(_BatchTable):
 class KeyedTable(_BatchTable):
     """A table with one row per non-null key, in which each named batch replaces or adds rows exactly once.
 
-    A batch writes only the rows that it changes. After `max_changes` such batches the next one writes the
-    whole table afresh, so that reading stays cheap. Files are sorted by the time column `along`, if given,
-    which lets a merge skip what lies outside the period of its batch.
+    Rows are partitioned by a hash of their basin and by the years of the key column `along`, if given. A merge reads
+    only the partitions that its batch touches, and within them only the period that it covers, since files are
+    sorted by time. It writes only the rows that it changes. A partition that has been changed `max_changes` times is
+    written afresh with the next batch, so that reading stays cheap.
     """
 
     def __init__(
@@ -92,44 +103,66 @@ class KeyedTable(_BatchTable):
         along: str | None = None,
         max_changes: int = 32,
     ) -> None:
+        if along and along not in keys:
+            raise ValueError(f"{along} must be part of the key, so that a row never changes its partition")
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.along = along
         self.max_changes = max_changes
+        self._layout_folder = Folder(spark, f"{path}/layout")
+        wanted = "-".join(spark.conf.get(*option) for option in LAYOUT_OPTIONS.items())
+        (self._layout,) = self._layout_folder.names() or [wanted]
+        self._years, n_buckets = map(int, self._layout.split("-"))
+        self._bucket = f"pmod(xxhash64({', '.join(self.keys[: len(BASIN)])}), {n_buckets})"
+        self._period = f"year({along}) - pmod(year({along}), {self._years})" if along else "0"
+        self._live: dict[tuple[int, int], list[str]] = {}
+        self._n_listed = 0
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changed ones are grouped; the bulk is just checked against their keys."""
-        live = self._live_commits()
-        whole = self._scan(live[:1]).selectExpr(*self._columns)
-        if len(live) <= 1:
-            return whole
-        changes = self._scan(live[1:])
-        return self._newest(changes).unionByName(self._unchanged(whole, changes))
-
-    def lookup(self, groups: DataFrame, since: str | None = None) -> DataFrame:
-        """The current rows of some groups, such as basins, which are given by distinct leading key columns.
-
-        Rows whose `along` lies before `since` are not read. For that, an update must never move a row back in time.
-        """
-        versions = self._scan(self._live_commits())
+        """The current rows."""
+        return self._current(self._partitions())
+
+    def lookup(self, basins: DataFrame, since: str | None = None) -> DataFrame:
+        """The current rows of some distinct basins, without those whose `along` lies before the time `since`."""
+        buckets = {bucket for (bucket,) in basins.selectExpr(self._bucket).distinct().collect()}
+        year = int(since.partition("-")[0]) if since else 0
+        periods = {period for period, _ in self._partitions() if period + self._years > year}
+        versions = self._versions((period, bucket) for period in periods for bucket in buckets)
         if since:
             versions = versions.where(F.col(self.along) >= self._time(since))
-        return self._newest(lookup_join(versions, groups, groups.columns, "left_semi", spread_by=self.keys[-1]))
+        return self._newest(lookup_join(versions, basins, basins.columns, "left_semi", spread_by=self.keys[-1]))
+
+    def counterparts(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the key of one of `rows`, which are one per key."""
+        time = self.along or "NULL"
+        touched = (
+            rows.selectExpr(f"{self._period} AS period", f"{self._bucket} AS bucket", f"{time} AS time")
+            .groupBy("period")
+            .agg(*map(F.expr, ["collect_set(bucket) buckets", "string(min(time)) first", "string(max(time)) last"]))
+            .collect()
+        )
+        versions = self._versions((span.period, bucket) for span in touched for bucket in span.buckets)
+        if self.along and touched:
+            spans = (F.col(self.along).between(self._time(span.first), self._time(span.last)) for span in touched)
+            versions = versions.where(reduce(or_, spans))
+        return self._newest(versions.join(sized(rows.select(*self.keys)), self.keys, "left_semi"))
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Replace or add rows by key. A row whose optional column `DELETED` is true removes its key."""
         if self.has_batch(batch):
             return
-        deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
-        changes, live = rows.selectExpr(*self._columns, deleted), self._live_commits()
-        if 0 < len(live) <= self.max_changes:
-            # Changes are usually few, and should not be scattered over a file per shuffle partition.
-            kind, content = "changes", changes.hint("rebalance")
-        else:
-            kind, content = "whole", changes.where(f"NOT {DELETED}")
-            if live:
-                content = content.unionByName(self._unchanged(self.read(), changes).withColumn(DELETED, F.lit(False)))
-        self._commit(batch, kind, content.sortWithinPartitions(self.along) if self.along else content)
+        if not self._layout_folder.names():
+            self._layout_folder.touch(self._layout)
+        content = rows.selectExpr(*self._columns, DELETED if DELETED in rows.columns else f"false AS {DELETED}")
+        name = F.expr(f"concat({self._period}, '-', {self._bucket})")
+        if worn := [partition for partition, folders in self._partitions().items() if len(folders) > self.max_changes]:
+            unchanged = self._unchanged(self._current(worn), content)
+            content = content.unionByName(unchanged.withColumn(DELETED, F.lit(False)))
+            is_worn = name.isin([f"{period}-{bucket}" for period, bucket in worn])
+            name = F.concat(name, F.when(is_worn, _REWRITTEN).otherwise(""))
+        # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
+        dealt = content.withColumn("part", name).hint("rebalance", "part")
+        self._commit(batch, dealt.sortWithinPartitions("part", self.along or self.keys[-1]), "part")
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert `rows`, one per key, after `combine` has folded each together with the stored row of its key."""
@@ -137,35 +170,48 @@ class KeyedTable(_BatchTable):
             return
         if self._commits():
             rows = materialize(rows, "batch")
-            versions = self._scan(self._live_commits()).where(self._period_of(rows))
-            stored = self._newest(versions.join(sized(rows.select(*self.keys)), self.keys, "left_semi"))
-            rows = combine(stored.unionByName(rows))
+            rows = combine(self.counterparts(rows).unionByName(rows))
         self.upsert(batch, rows)
 
     def superseded_folders(self) -> list[str]:
         """Folders that are no longer read, which their owner may clear away. The markers must stay."""
-        live = {self._folder_of(commit) for commit in self._live_commits()}
-        return [folder for folder in map(self._folder_of, self._commits()) if folder not in live]
+        live = {folder for folders in self._partitions().values() for folder in folders}
+        return [folder for commit in self._commits() for folder in self._written_by(commit) if folder not in live]
 
-    def _period_of(self, rows: DataFrame) -> Column | str:
-        if not self.along:
-            return "true"
-        first, last = rows.selectExpr(f"string(min({self.along}))", f"string(max({self.along}))").first()
-        return F.col(self.along).between(self._time(first), self._time(last))
-
-    def _time(self, text: str | None) -> Column:
+    def _time(self, text: str) -> Column:
         """Times pass through Python as text, which no time zone can shift."""
         return F.lit(text).cast(self.schema[self.along].dataType)
 
-    def _live_commits(self) -> list[_Commit]:
-        """The last commit of the whole table, and the changes since."""
-        commits = self._commits()
-        start = max((place for place, commit in enumerate(commits) if commit.kind == "whole"), default=0)
-        return commits[start:]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _written_by(self, commit: _Commit) -> list[str]:
+        folder = self._folder_of(commit)
+        return [f"{folder}/{name}" for name in Folder(self.spark, folder).names("part=*")]
+
+    def _partitions(self) -> dict[tuple[int, int], list[str]]:
+        """By first year and bucket, the folder that last held the whole partition, and those of the changes since."""
+        for commit in self._commits()[self._n_listed :]:
+            for folder in self._written_by(commit):
+                period, bucket = map(int, folder.rpartition("=")[2].split("-")[:2])
+                earlier = [] if folder.endswith(_REWRITTEN) else self._live.get((period, bucket), [])
+                self._live[period, bucket] = [*earlier, folder]
+            self._n_listed += 1
+        return self._live
+
+    def _current(self, partitions: Iterable[tuple[int, int]]) -> DataFrame:
+        """Only the changed rows are grouped; the bulk is just checked against their keys."""
+        histories = [self._live[partition] for partition in partitions]
+        bulk = self._scan([folders[0] for folders in histories]).where(f"NOT {DELETED}").selectExpr(*self._columns)
+        if not (later := [folder for folders in histories for folder in folders[1:]]):
+            return bulk
+        changes = self._scan(later)
+        return self._newest(changes).unionByName(self._unchanged(bulk, changes))
+
+    def _versions(self, partitions: Iterable[tuple[int, int]]) -> DataFrame:
+        live = self._partitions()
+        return self._scan([folder for partition in partitions for folder in live.get(partition, [])])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(DELETED, "boolean").add("_version", "integer")
-        return self.spark.read.schema(schema).parquet(*map(self._folder_of, commits))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [quoted(name) for name in (*self.schema.names, DELETED) if name not in self.keys]

@@ -35,13 +35,13 @@ class StormStore:
     def __init__(self, spark: SparkSession, path: str, gap_hours: int = 6) -> None:
         self.gap_hours = gap_hours
         self._gap = f"INTERVAL '{gap_hours}' HOUR"
-        self.table = KeyedTable(spark, path, _SCHEMA, (*BASIN, "storm_start"), along="storm_end")
+        self.table = KeyedTable(spark, path, _SCHEMA, (*BASIN, "storm_end"), along="storm_end")
 
     def add(self, batch: str, samples: DataFrame) -> None:
         spells = materialize(self._spells(samples), "spells")
         (within_reach,) = spells.selectExpr(f"string(min(storm_start) - {self._gap})").first()
         stored = self.table.lookup(spells.select(*BASIN).distinct(), since=within_reach)
-        stretches = union_all([stored.selectExpr("*", "storm_start AS stored_start"), spells])
+        stretches = union_all([stored.selectExpr("*", "storm_end AS stored_end"), spells])
         self.table.upsert(batch, self._changes(stretches))
 
     def read(self) -> DataFrame:
@@ -70,7 +70,7 @@ class StormStore:
         )
 
     def _changes(self, stretches: DataFrame) -> DataFrame:
-        """The storms that new spells take part in, and a deletion for each stored start that they swallow."""
+        """The storms that new spells take part in, and a deletion for each stored end that they swallow."""
         in_order = Window.partitionBy(*BASIN).orderBy("storm_start")
         wet_until = F.max("storm_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         follows_dry_spell = F.expr(f"storm_start > wet_until + {self._gap}")
@@ -80,10 +80,10 @@ class StormStore:
             .groupBy(*BASIN, "storm")
             .agg(
                 *map(F.expr, _JOINED),
-                F.expr("collect_list(stored_start) AS stored_starts"),
-                F.expr("bool_or(stored_start IS NULL) AS changed"),
+                F.expr("collect_list(stored_end) AS stored_ends"),
+                F.expr("bool_or(stored_end IS NULL) AS changed"),
             )
             .where("changed")
-            .selectExpr("*", "explode(array_union(array(storm_start), stored_starts)) AS key")
-            .withColumns({DELETED: F.expr("key <> storm_start"), "storm_start": F.col("key")})
+            .selectExpr("*", "explode(array_union(array(storm_end), stored_ends)) AS key")
+            .withColumns({DELETED: F.expr("key <> storm_end"), "storm_end": F.col("key")})
         )

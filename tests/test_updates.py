@@ -1,5 +1,6 @@
 """Stored tables under repeated batches, stops and restarts."""
 
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from basinflow.plans.incremental import SampleStore, monthly_batches
 from basinflow.queries import updates, updates_sql
 from basinflow.settings import EM_EARTH
-from basinflow.sources.batch_tables import DELETED, AppendTable, KeyedTable
+from basinflow.sources.batch_tables import DELETED, LAYOUT_OPTIONS, AppendTable, KeyedTable
 from basinflow.sources.tables import SCHEMAS, read_table
 from basinflow.storage import Folder
 from basinflow.streaming import runner
@@ -26,11 +27,14 @@ from tests.support import (
     arrow_table,
     assert_same_table,
     at,
+    configured,
+    day,
     rows_of,
     run_sql,
     snapshot,
     sql_of,
     table,
+    write_data_set,
     write_files,
 )
 
@@ -66,7 +70,8 @@ def run_through_stops(query, *arguments):
 
 
 def test_a_keyed_table_follows_upserts_and_deletions_across_rewrites(spark, tmp_path):
-    stored, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], max_changes=2), {}
+    with configured(spark, dict.fromkeys(LAYOUT_OPTIONS, 1)):
+        stored, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], max_changes=2), {}
     assert stored.read().isEmpty()
     batches = [{1: 1, 2: 2, 9: None}, {2: 3, 3: 3}, {1: None, 3: 4}, {1: 5, 2: None}, {}, {2: 6, 3: None}]
     for number, changes in enumerate(batches):
@@ -78,6 +83,35 @@ def test_a_keyed_table_follows_upserts_and_deletions_across_rewrites(spark, tmp_
     assert all(Path(folder).exists() for folder in stored.superseded_folders())
 
 
+def test_a_merge_reads_and_rewrites_only_the_partitions_that_its_batch_touches(spark, tmp_path):
+    schema, keys = "country string, station_id string, date date, n bigint", ["country", "station_id", "date"]
+
+    def days(stations, years):
+        return spark.createDataFrame([("USA", s, day(f"{year}-06-01"), 1) for s in stations for year in years], schema)
+
+    def partitions(paths):
+        return {re.search(r"part=(\d+)-(\d+)", path).groups() for path in paths}
+
+    with configured(spark, dict(zip(LAYOUT_OPTIONS, [1, 3]))):
+        KeyedTable(spark, str(tmp_path), schema, keys, "date").upsert("all", days("abcdefgh", [1950, 1951, 1987, 2023]))
+    stored, late = KeyedTable(spark, str(tmp_path), schema, keys, "date", max_changes=1), days("a", [1950, 2023])
+    touched = partitions(stored.counterparts(late).inputFiles())
+    assert sorted(year for year, _ in touched) == ["1950", "2023"] and len(partitions(stored.read().inputFiles())) == 12
+    for batch in ("late", "later"):
+        stored.merge(batch, late, lambda rows: rows.groupBy(*keys).agg(F.sum("n").alias("n")))
+    assert partitions(stored.superseded_folders()) == touched
+    assert rows_of(stored.read().groupBy("n").count()) == [(1, 30), (3, 2)]
+
+
+@pytest.mark.parametrize("query", [updates.upsert_late_forcing, updates.merge_reissued_samples])
+def test_a_rerun_takes_in_the_rest_of_a_month_that_was_still_open(spark, tmp_path, query):
+    arrivals = [("01", "02-10"), ("01", "04-02"), ("01", "04-20"), ("02", "04-20"), ("01", "05-01")]
+    rows = [{"ts": at(f"1980-01-{date}"), "prcp": 1, "loaded_at": at(f"2024-{loaded}")} for date, loaded in arrivals]
+    query(spark, write_data_set(tmp_path / "early", em_earth_forcing=rows[:2]), f"{tmp_path}/store")
+    later = write_data_set(tmp_path / "later", em_earth_forcing=rows)
+    assert_same_table(query(spark, later, f"{tmp_path}/store").toArrow(), run_sql(sql_of(query), later))
+
+
 def test_an_append_table_takes_each_batch_once(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path), "id bigint")
     for batch in ("a-1", "a", "a-1"):
