@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinflow.llm.arrays import first_of_runs, run_owners, sorted_distinct
-from basinflow.llm.sampling import balanced_sample, within_characters
+from basinflow.llm.sampling import balanced_sample, store_bounded
 from basinflow.llm.text import Characters, map_texts, text_chunks, utf8
-from basinflow.storage import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -75,7 +74,7 @@ def fit_language_model(
     """
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     sample = balanced_sample(labelled, ["lang"], max_rows).where(F.col("text").rlike(r"\p{L}"))
-    sample = materialize(within_characters(sample, max_characters).repartition(_FITTING_TASKS), "language-sample")
+    sample = store_bounded(sample.repartition(_FITTING_TASKS), max_rows, max_characters)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     turns = sample.select(turn.alias("turn"), "draw", "lang").toArrow().sort_by("draw").sort_by("turn")
     languages = tuple(sorted(set(turns["lang"].to_pylist())))

@@ -4,33 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basinflow.storage import materialize
 
-def balanced_sample(rows: DataFrame, classes: Sequence[str], max_rows: int) -> DataFrame:
-    """At most `max_rows` distinct rows, drawn by their hash, with an equal quota for each class.
+
+def uniform_hash(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random and follows from the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def balanced_sample(rows: DataFrame, classes: Sequence[str], n_rows: int) -> DataFrame:
+    """About `n_rows` distinct rows at most, drawn by their hash, with an equal quota for each class.
 
     A class is a combination of values of the columns `classes`; rows with a null there are left out. Rows are
     thinned where they are read, so only the sample is shuffled. The added column `draw` orders it at random.
     """
     rows = rows.dropna(subset=list(classes))
     counts = rows.groupBy(*classes).agg(F.count("*").alias("class_rows"))
-    sizes = counts.orderBy(F.desc("class_rows"), *classes).limit(max_rows).toArrow()
-    quota = max_rows / max(sizes.num_rows, 1)
-    uniform = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
+    sizes = counts.orderBy(F.desc("class_rows"), *classes).limit(n_rows).toArrow()
+    surplus = F.greatest(F.col("class_rows") * sizes.num_rows / n_rows, F.lit(1.0))
     return (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes, counts.schema)), list(classes))
-        .select(*rows.columns, (uniform * F.greatest(F.col("class_rows") / quota, F.lit(1.0))).alias("draw"))
+        .select(*rows.columns, (uniform_hash(*rows.columns) * surplus).alias("draw"))
         .where("draw < 1")
         .distinct()
-        .orderBy("draw")
-        .limit(max_rows)
     )
 
 
-def within_characters(sample: DataFrame, max_characters: int) -> DataFrame:
-    """Take whole rows of a bounded sample in the order of `draw`, until their `text` reaches `max_characters`."""
-    earlier = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))
-    return sample.withColumn("taken", taken).where(F.col("taken") < max_characters).drop("taken")
+def store_bounded(sample: DataFrame, max_rows: int, max_characters: int) -> DataFrame:
+    """Store a sample, and take up to `max_rows` whole rows by `draw`, until their `text` reaches `max_characters`.
+
+    Only lengths are ordered, so that long texts never gather in one task.
+    """
+    stored = materialize(sample, "training-sample")
+    sizes = stored.selectExpr("draw", "coalesce(length(text), 0L) AS size").orderBy("draw").limit(max_rows).toArrow()
+    taken = np.cumsum(sizes["size"]) - np.asarray(sizes["size"]) < max_characters
+    return stored.where(F.col("draw") <= float(np.asarray(sizes["draw"])[taken].max(initial=-1)))

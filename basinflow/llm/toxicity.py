@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.columns import quoted
 from basinflow.llm.arrays import KeySet, as_matrix, run_owners
 from basinflow.llm.logistic import ElasticNet, SparseColumns, fit_logistic, sigmoid
-from basinflow.llm.sampling import balanced_sample, within_characters
+from basinflow.llm.sampling import balanced_sample, store_bounded, uniform_hash
 from basinflow.llm.text import Characters, Tokens, map_texts
 
 STEM_LENGTHS = (3, 5, 7)
@@ -76,30 +76,30 @@ def fit_classifier_chain(
 
     At most `max_rows` labels are drawn, equally from every combination of categories, and no more whole texts are
     taken once they hold `max_characters`; one task fits that sample. Labels with a null, or without a document, are
-    ignored. Equal texts with equal labels count once, and equal texts share a fold. A category without a positive
-    example gets a probability near 0.
+    ignored. Equal texts with equal labels count once. A category without a positive example
+    gets a probability near 0.
     """
     if not categories or n_folds < 2:
         raise ValueError("A chain needs a category and two folds at least")
     names = [f"label_{place}" for place in range(len(categories))]
     flags = [(F.col(quoted(category)).cast("int") != 0).alias(name) for category, name in zip(categories, names)]
     drawn = balanced_sample(labels.select("doc_id", *flags).dropna(), names, max_rows)
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")
-    distinct = texts.groupBy("text", *names).agg(F.min("draw").alias("draw")).orderBy("draw", "text").limit(max_rows)
-    sample = within_characters(distinct, max_characters).select(
-        map_texts("text", _examples, _EXAMPLE_SCHEMA).alias("example"),
-        F.array(*names).cast("array<double>").alias("labels"),
-        F.pmod(F.xxhash64("text"), n_folds).alias("fold"),
-    ).select("example.*", "labels", "fold")
+    drawn = F.broadcast(drawn.orderBy("draw").limit(max_rows))
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(drawn, "doc_id").select("text", *names).distinct()
+    sample = (
+        store_bounded(texts.withColumn("draw", uniform_hash("text")), max_rows, max_characters)
+        .select("*", map_texts("text", _examples, _EXAMPLE_SCHEMA).alias("example"))
+        .select("draw", "example.*", F.array(*names).cast("array<double>").alias("labels"))
+    )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            rows = pa.Table.from_batches(batches)
+            rows = pa.Table.from_batches(batches).sort_by("draw")
             owners = run_owners(np.asarray(pc.list_value_length(rows["values"])))
             entries = (np.asarray(pc.list_flatten(rows[name])) for name in ("features", "values"))
             matrix = SparseColumns.of_entries(rows.num_rows, owners, *entries)
             inputs, targets = as_matrix(rows["inputs"]), as_matrix(rows["labels"])
-            weights, dense = fit_links(matrix, inputs, targets, rows["fold"].to_numpy(), net)
+            weights, dense = fit_links(matrix, inputs, targets, np.arange(rows.num_rows) % n_folds, net)
             used = weights.any(axis=1)
             parts = {"features": matrix.features[used], "weights": weights[used], "dense_weights": dense}
             yield pa.record_batch({name: [part.ravel()] for name, part in parts.items()})

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from basinflow.llm.arrays import KeySet
 from basinflow.llm.components import Forest, connected_components
-from basinflow.llm.sampling import balanced_sample, within_characters
+from basinflow.llm.sampling import balanced_sample, store_bounded
 from basinflow.llm.text import Characters, Tokens, text_chunks
 from basinflow.llm.tiles import NO_CLIQUE, group_into_tiles
 from tests.llm.support import bag, frame, least_reachable
@@ -72,6 +72,7 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     labelled = frame(spark, rows, "text string, kind string")
     sample = balanced_sample(labelled, ["kind"], 200)
     kinds = Counter(kind for _, kind, _ in bag(sample))
-    assert kinds.total() <= 200 and set(kinds) == {"common", "rare"} and min(kinds.values()) > 75
+    assert set(kinds) == {"common", "rare"} and all(75 < drawn < 125 for drawn in kinds.values())
     assert bag(balanced_sample(labelled.repartition(3), ["kind"], 200)) == bag(sample)
-    assert 300 <= sum(len(text) for text, *_ in bag(within_characters(sample, 300))) < 310
+    assert 300 <= sum(len(text) for text, *_ in bag(store_bounded(sample, 200, 300))) < 310
+    assert store_bounded(sample, 50, 10**6).count() == 50
