@@ -56,8 +56,8 @@ def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: floa
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
     out. Character references are decoded, white space within a block becomes one blank, and blocks are joined by
-    line feeds. A surge is a window of `window_lines` lines that reaches `surge_share` of the page's fullest, so
-    equally full parts all stay.
+    line feeds. A surge is a window of `window_lines` lines that reaches `surge_share` of the fullest in the page's
+    largest stretch of text, so equally full parts all stay.
 
     Null and empty pages, and those without an article, give an empty text. Long pages are read whole, and broken
     markup as far as it goes. Repeated rows each get their text, no other column is read, and no rows give no rows.
@@ -71,29 +71,47 @@ def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: floa
 
 def main_text(html: str, window_lines: int = 3, surge_share: float = 0.4) -> str:
     """The article of one page."""
-    blocks = list(_text_blocks(html))
-    if any(element.article for _, _, element in blocks):
-        blocks = [block for block in blocks if block[2].article]
-    lines, lengths, previous = [], [], None
-    for text, unlinked, element in blocks:
+    lines, lengths, headlines, previous = [], [], [], None
+    for text, unlinked, element in _within_articles(list(_text_blocks(html))):
         if not element.article and 2 * unlinked < len(text) and element.block not in ("p", "h1"):
             continue
         gap = 0 if previous is None or _flow_together(previous, element) else window_lines
         lines += [""] * gap + [text]
         lengths += [0] * gap + [max(unlinked, element.article is not None)]
+        headlines += [len(lines) - 1] * (element.block == "h1")
         previous = element
-    surge, dive = surge_and_dive(lengths, window_lines, surge_share)
+    surge, dive = surge_and_dive(lengths, window_lines, surge_share, headlines)
     return "\n".join(filter(None, lines[surge:dive]))
 
 
-def surge_and_dive(lengths: Sequence[int], window_lines: int, surge_share: float) -> tuple[int, int]:
-    """The line at which the first surge begins to rise, and that at which the last one has dived to nothing."""
+def surge_and_dive(
+    lengths: Sequence[int], window_lines: int, surge_share: float, headlines: Sequence[int] = ()
+) -> tuple[int, int]:
+    """The line at which the first surge begins to rise, and that at which the last one has dived to nothing.
+
+    If the largest hill of text, or the one before it, has one of the `headlines`, the first surge is that hill.
+    """
     totals = [0] * window_lines + list(accumulate([*lengths, *[0] * (window_lines - 1)]))
     sums = [ahead - behind for ahead, behind in zip(totals[window_lines:], totals)]
-    threshold = surge_share * max(sums, default=0)
-    hills = (list(lines) for filled, lines in groupby(range(len(sums)), lambda line: sums[line] > 0) if filled)
-    surges = [hill for hill in hills if max(sums[hill[0] : hill[-1] + 1]) >= threshold]
-    return (surges[0][0], surges[-1][-1] + 2 - window_lines) if surges else (0, 0)
+    hills = [list(lines) for filled, lines in groupby(range(len(sums)), lambda line: sums[line] > 0) if filled]
+    if not hills:
+        return 0, 0
+    profiles = [sums[hill[0] : hill[-1] + 1] for hill in hills]
+    largest = max(range(len(hills)), key=lambda place: sum(profiles[place]))
+    threshold = surge_share * max(profiles[largest])
+    surges = [hill for hill, profile in zip(hills, profiles) if max(profile) >= threshold]
+    titled = [hill for hill in hills[max(largest - 1, 0) : largest + 1] if not set(hill).isdisjoint(headlines)]
+    return (titled[-1] if titled else surges[0])[0], surges[-1][-1] + 2 - window_lines
+
+
+def _within_articles(blocks: list[tuple[str, int, _Element]]) -> list[tuple[str, int, _Element]]:
+    """The articles if they have the headline, or else all main content if it has that or a third of the text."""
+    declared = [block for block in blocks if block[2].article]
+    for chosen in [block for block in declared if block[2].article.tag == "article"], declared:
+        has_headline = any(element.block == "h1" for _, _, element in chosen)
+        if has_headline or chosen is declared and 3 * sum(n for _, n, _ in chosen) > sum(n for _, n, _ in blocks):
+            return chosen
+    return blocks
 
 
 @dataclass(eq=False, slots=True)
@@ -117,7 +135,8 @@ class _Element:
         child.in_link = self.in_link or tag == "a" and "href" in attributes.lower()
         child.furniture = self.furniture or tag in _FURNITURE or hidden or tag == "header" and not self.article
         named = not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and not self.article
-        child.suspect = self.suspect or tag == "form" or named
+        is_reply = tag == "article" and self.article is not None and self.article.tag == tag
+        child.suspect = self.suspect or tag == "form" or named or is_reply
         if tag in _LAYOUT and not (tag == "td" and self.box):
             child.box = child
         if is_main or tag == "article":
@@ -143,7 +162,7 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], bool, bool]:
 
 def _flow_together(first: _Element, second: _Element) -> bool:
     """Whether two blocks in a row are of one article, of one box or a box within it, or of boxes of one kind."""
-    if first.article:
+    if first.article and second.article:
         return first.article is second.article or "articlebody" in second.article.attributes.lower()
     one, other = first.box, second.box
     if one is None or other is None:
