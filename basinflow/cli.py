@@ -6,22 +6,24 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.operators.catalog import BASIN_FOLDER, basin_files
 from basinflow.operators.selection import restrict_to_stations
-from basinflow.plans.conversion import convert_archive
+from basinflow.plans.conversion import BARRED, Inputs, convert_archive, refresh_outputs, save_for_review
 from basinflow.plans.ingest import ingest_archive, ingest_shapefile
-from basinflow.plans.reports import report_on_outputs, write_coverage_report
+from basinflow.plans.reports import read_coverage_report, report_on_outputs, write_atlas, write_coverage_report
 from basinflow.plans.training import RejectedBasinError
 from basinflow.queries import all_queries
 from basinflow.session import build_session
 from basinflow.settings import DEFAULTS, Settings
+from basinflow.sources.basin_csv import list_basin_csvs
 from basinflow.sources.files import UnreadableFile, list_files
 from basinflow.sources.shapefiles import BASIN_FIELDS
-from basinflow.sources.tables import SCHEMAS, table_path
+from basinflow.sources.tables import SCHEMAS, read_table, table_path
 from basinflow.sources.text_files import copy_csv, read_attributes, read_flagged_lists, read_id_lists, read_register
 from basinflow.storage import Folder, empty_table, write_table
 
@@ -46,12 +48,33 @@ def _convert(options: argparse.Namespace) -> None:
     report = convert_archive(
         spark, options.archive, options.output, options.settings, register=register, listing=listing
     )
-    for status, count in sorted(report.groupBy("status").count().collect()):
-        print(f"{status}: {count}")
+    obsolete = report.where("status = 'obsolete'").selectExpr("file_path", "'remove' action", f"'{BARRED}' reason")
+    _summarise(report, "status", save_for_review(obsolete, options.output))
     if options.save:
         report.write.parquet(options.save)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Convert again the basins whose input files are younger than their CSV. The input is an archive or its tables."""
+    spark = build_session()
+    if Folder(spark, table_path(options.input, "archive_listing")).exists():
+        inputs = Inputs.of_tables(spark, options.input)
+    else:
+        _require_folder(spark, options.input)
+        inputs = Inputs.of_archive(spark, options.input)
+    if options.register:
+        inputs = replace(inputs, register=read_register(spark, options.register))
+    report, to_review = refresh_outputs(inputs, options.output, options.settings)
+    _summarise(report, "action", to_review)
+
+
+def _summarise(report: DataFrame, outcome: str, to_review: str | None) -> None:
+    for name, count in sorted(report.groupBy(outcome).count().collect()):
+        print(f"{name}: {count}")
+    if to_review:
+        print(f"outputs to remove or review are listed in {to_review}")
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Decode an archive and its side files into the Parquet tables that the queries read."""
     spark, data_dir = build_session(), options.data_dir
@@ -74,8 +97,19 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _coverage(options: argparse.Namespace) -> None:
     """Write the coverage report of a conversion's CSV files."""
-    report = report_on_outputs(build_session(), options.output, options.settings)
-    print(write_coverage_report(report, options.report_dir))
+    spark, settings = build_session(), options.settings
+    if options.manifest:
+        files = spark.read.parquet(options.manifest).where("size_bytes IS NOT NULL")
+    else:
+        files = list_basin_csvs(spark, options.output, settings.output_label)
+    print(write_coverage_report(report_on_outputs(files, options.output, settings), options.report_dir))
+
+
+def _atlas(options: argparse.Namespace) -> None:
+    """Turn a written coverage report and the tables' basin outlines into histograms, a legend and a map layer."""
+    spark = build_session()
+    outlines = read_table(spark, options.data_dir, "basin_outlines")
+    write_atlas(read_coverage_report(spark, options.report), outlines, options.output)
 
 
 def _copy_csv(options: argparse.Namespace) -> None:
@@ -128,16 +162,20 @@ def _parser() -> argparse.ArgumentParser:
     convert = command("convert", _convert, "archive", "output")
     convert.add_argument("--register", help="CSV exclusion register whose barred stations are left out")
     convert.add_argument("--lists", help="folder of allow_*.txt or ids_*.txt; convert only their stations")
-    convert.add_argument("--save", help="new folder for each basin's status, as Parquet")
+    convert.add_argument("--save", help="new folder for each basin's status and file, as Parquet")
+    refresh = command("refresh", _refresh, "input", "output")
+    refresh.add_argument("--register", help="CSV exclusion register, in place of any that the tables have")
     ingest = command("ingest", _ingest, "archive", "data_dir")
     ingest.add_argument("--register", help="CSV exclusion register")
     ingest.add_argument("--flagged", help="basin,count CSV of badly modelled basins, or a folder of them")
-    ingest.add_argument("--attributes", help="CSV with row_id and any other columns of basin_attributes")
+    ingest.add_argument("--attributes", help="CSV with any columns of basin_attributes")
     ingest.add_argument("--outlines", help="shapefile of basins, in degrees, with fields Country and Station_id")
     ingest.add_argument("--borders", help="shapefile of states and provinces, in degrees")
     ingest.add_argument("--name-field", default="NAME", help="the field of --borders that names a division")
     coverage = command("coverage", _coverage, "output", "report_dir")
-    for own in (convert, ingest, coverage):
+    coverage.add_argument("--manifest", help="what `convert --save` wrote; it spares listing the output folder")
+    command("atlas", _atlas, "report", "data_dir", "output")
+    for own in (convert, refresh, ingest, coverage):
         own.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of settings")
     command("copy-csv", _copy_csv, "source", "target")
     query = command("query", _query)

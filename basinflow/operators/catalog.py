@@ -137,7 +137,16 @@ def pending_basins(listing: DataFrame, register: DataFrame, settings: Settings =
 
 def stale_outputs(listing: DataFrame, register: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Outputs whose basin is `unusable`, or that are `outdated` by a newer input. Nothing is deleted."""
-    outputs = finished_outputs(listing, settings).selectExpr(*BASIN, "file_path", "modified_at AS written_at")
+    return (
+        mark_unusable(count_newer_inputs(finished_outputs(listing, settings), listing, settings), register)
+        .where("unusable OR n_newer > 0")
+        .selectExpr("file_path", *BASIN, "if(unusable, 'unusable', 'outdated') AS reason", "n_newer")
+    )
+
+
+def count_newer_inputs(outputs: DataFrame, listing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each output's basin and `file_path`, with `n_newer`: its basin's finished files that are younger than it."""
+    outputs = outputs.selectExpr(*BASIN, "file_path", "modified_at AS written_at")
     inputs = basin_files(listing, settings).where("(in_forcing OR in_target) AND NOT unfinished")
     newer = (
         lookup_join(inputs, outputs.drop("file_path"), BASIN, spread_by="file_name")
@@ -145,12 +154,7 @@ def stale_outputs(listing: DataFrame, register: DataFrame, settings: Settings =
         .groupBy(*BASIN)
         .agg(F.count("*").alias("n_newer"))
     )
-    return (
-        mark_unusable(outputs.join(newer, list(BASIN), "left"), register)
-        .fillna({"n_newer": 0})
-        .where("unusable OR n_newer > 0")
-        .selectExpr("file_path", *BASIN, "if(unusable, 'unusable', 'outdated') AS reason", "n_newer")
-    )
+    return outputs.join(newer, list(BASIN), "left").fillna({"n_newer": 0}).drop("written_at")
 
 
 def reconcile(

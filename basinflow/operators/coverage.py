@@ -13,6 +13,7 @@ from basinflow.functions.columns import nan_to_null
 from basinflow.functions.dates import decade_of, floor_to_day, span_years, ten_year_marks
 from basinflow.functions.ids import decade_label
 from basinflow.functions.stats import histogram_bin, histogram_edges
+from basinflow.operators.joins import lookup_join
 from basinflow.settings import BASIN
 
 DECADES = ("start_decade", "end_decade")
@@ -96,6 +97,21 @@ def coverage_histogram(report: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataF
     )
 
 
+def with_histogram_bins(report: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Add the bins of its country's histograms in which each basin counts: `start_bin`, `end_bin` and `years_bin`."""
+    measures = {"start_bin": "unix_date(start_date)", "end_bin": "unix_date(end_date)", "years_bin": "total_years"}
+    extremes = (f"double({end}({value})) AS {end}_{name}" for name, value in measures.items() for end in ("min", "max"))
+    ranges = report.groupBy("country").agg(*map(F.expr, extremes))
+
+    def bin_of(name: str) -> Column:
+        least, greatest = F.col(f"min_{name}"), F.col(f"max_{name}")
+        counted = histogram_bin(F.expr(measures[name]), histogram_edges(least, greatest, n_bins))
+        return F.when(least < greatest, counted).otherwise(n_bins // 2).alias(name)
+
+    ranged = lookup_join(report, ranges, ["country"], spread_by="station_id")
+    return ranged.select(*report.columns, *map(bin_of, measures))
+
+
 def decade_pair_counts(report: DataFrame) -> DataFrame:
     return report.groupBy(*DECADES).agg(F.count("*").alias("n_basins"))
 

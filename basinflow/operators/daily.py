@@ -63,15 +63,23 @@ def reduce_to_daily(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def pass_through_daily(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Move the samples of basins with a daily cadence to their dates unchanged, and reduce the others."""
+    """Move the samples of basins with a daily cadence to their dates unchanged, and reduce the others.
+
+    One aggregate serves both kinds: in a daily basin a sample's values are part of its key, and a group of equal
+    samples is repeated afterwards. The values are thus read once, after a scan of the stamps for the cadence.
+    """
     dated = dated_samples(samples)
     cadence = infer_cadence(dated, BASIN).selectExpr(*BASIN, "is_daily AS passed_through")
-    marked = lookup_join(dated, materialize(cadence, "cadence"), BASIN, spread_by="date")
     keys = (*BASIN, "hru", "date", "passed_through")
-    unchanged = marked.where("passed_through").selectExpr(
-        *keys, *(f"{quoted(rule.variable)} AS {quoted(rule.output)}" for rule in rules)
+    own = {f"_own_{place}": rule for place, rule in enumerate(rules)}
+    outputs = [quoted(rule.output) for rule in rules]
+    return (
+        lookup_join(dated, materialize(cadence, "cadence"), BASIN, spread_by="date")
+        .selectExpr("*", *(f"if(passed_through, {quoted(rule.variable)}, NULL) {name}" for name, rule in own.items()))
+        .transform(_reduce, rules, (*keys, *own))
+        .selectExpr("*", "explode(sequence(1, if(passed_through, n_samples, 1)))")
+        .selectExpr(*keys, *(f"if(passed_through, {name}, {out}) AS {out}" for name, out in zip(own, outputs)))
     )
-    return unchanged.unionByName(_reduce(marked.where("NOT passed_through"), rules, keys).drop("n_samples"))
 
 
 def reduce_local_days(samples: DataFrame, attributes: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.dates import water_year
 from basinflow.functions.stats import correlation, nearest_rank, share, varies
-from basinflow.operators.joins import join_days
-from basinflow.operators.ranking import rank_few
+from basinflow.operators.joins import join_days, union_all
+from basinflow.operators.ranking import rank_few, rank_within
 from basinflow.operators.selection import basin_attributes
 from basinflow.settings import BASIN, BASIN_DAY
+from basinflow.storage import materialize
 
 FLOW_DURATION_PERCENTILES = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 # One m³/s for a day, spread over one km², is this many millimetres.
@@ -195,7 +196,16 @@ def persistence_failures(discharge: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
-def worst_basins(failures: DataFrame, count: int = 20) -> DataFrame:
-    """The basins with the most failures, with their `position` from 1. Only those are ranked in one task."""
-    top = failures.orderBy(F.desc("fail_count"), *BASIN).limit(count)
-    return rank_few(top, "-fail_count", *BASIN).select(*BASIN, "position", "n_cases", "fail_count")
+def worst_basins(failures: DataFrame, count: int = 20, map_country: str = "USA") -> DataFrame:
+    """The `count` basins with the most failures overall, and the `count` of the country that the marker map draws.
+
+    `position` is a basin's place among all, and `map_position` that within the country, both from 1.
+    """
+    keyed = failures.selectExpr("*", "0 AS everyone", "struct(-fail_count, country, station_id) AS key")
+    keyed = materialize(keyed, "failures")
+    ranked = materialize(rank_within(keyed, ["everyone"], "key", "place").drop("key"), "ranked")
+    mapped = rank_few(ranked.where(F.col("country") == map_country).orderBy("place").limit(count), "place")
+    others = ranked.where((F.col("country") != map_country) & (F.col("place") <= count))
+    return union_all([mapped, others]).selectExpr(
+        *BASIN, "int(place) AS position", "position AS map_position", "n_cases", "fail_count"
+    )

@@ -95,9 +95,12 @@ def scale_fail_counts(flagged: DataFrame) -> DataFrame:
     )
 
 
-def station_places(outlines: DataFrame, country: str = "USA") -> DataFrame:
-    """The `feature_id` and centroid of each station's first outline in one country."""
-    centres = with_centroid(in_countries(outlines, [country])).select("station_id", "feature_id", "lon", "lat")
+def station_places(outlines: DataFrame, stations: DataFrame, country: str = "USA") -> DataFrame:
+    """The `feature_id` and centroid of the first outline, in one country, of each station that `stations` names."""
+    wanted = lookup_join(
+        in_countries(outlines, [country]), stations.select("station_id"), ["station_id"], "semi", spread_by="feature_id"
+    )
+    centres = with_centroid(wanted).select("station_id", "feature_id", "lon", "lat")
     return first_rows(centres, "feature_id", keys=["station_id"])
 
 
@@ -111,7 +114,7 @@ def marker_layer(flagged: DataFrame, outlines: DataFrame, register: DataFrame, s
 
     A basin that is unusable or has no outline with an area is left out, or is an error if `strict`.
     """
-    places = exclude_unusable(station_places(outlines), register)
+    places = exclude_unusable(station_places(outlines, flagged), register)
     located = locate_flagged(scale_fail_counts(flagged), places)
     if strict and (lost := located.where("lon IS NULL").first()):
         raise UnplacedBasinError(f"Flagged basin {lost.station_id} has no usable outline")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import nan_to_null, quoted
 from basinflow.functions.dates import floor_to_day
-from basinflow.functions.ids import is_unfinished
+from basinflow.functions.ids import basin_name, is_unfinished
 from basinflow.operators.joins import lookup_join, union_tagged
+from basinflow.operators.ranking import rank_within
 from basinflow.settings import BARRING_PHRASE, BASIN, DEFAULTS, Settings, Source
 
 
@@ -19,8 +20,8 @@ class UnknownBasinError(LookupError):
     """The basin that was asked for has no samples."""
 
 
-def in_countries(rows: DataFrame, countries: Sequence[str] = DEFAULTS.countries) -> DataFrame:
-    return rows.where(F.col("country").isin(list(countries)))
+def in_countries(rows: DataFrame, countries: Sequence[str] | None = DEFAULTS.countries) -> DataFrame:
+    return rows if countries is None else rows.where(F.col("country").isin(list(countries)))
 
 
 def with_known_basin(rows: DataFrame) -> DataFrame:
@@ -100,6 +101,13 @@ def restrict_to_stations(rows: DataFrame, stations: DataFrame, spread_by: str) -
     return kept.select(*map(quoted, rows.columns))
 
 
+def usable_basin_lines(stations: DataFrame, register: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """The distinct basins that the register does not bar, each with its `line` and `position` in its country's list."""
+    basins = in_countries(stations, countries).where("station_id <> ''").select(*BASIN).distinct()
+    numbered = rank_within(exclude_unusable(basins, register), ["country"], "station_id", "position")
+    return numbered.select(*BASIN, "position", basin_name().alias("line"))
+
+
 def first_rows(rows: DataFrame, order_by: str, count: int = 1, keys: Sequence[str] = BASIN) -> DataFrame:
     """The first rows of each basin. Spark trims every input partition to `count` per key before shuffling."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(order_by))
@@ -121,20 +129,37 @@ def busiest_basin(samples: DataFrame) -> tuple[str, str]:
 
 
 def basin_series(samples: DataFrame, country: str, station_id: str, variable: str) -> DataFrame:
-    """One variable of one basin, with each sample's `position` in time order.
+    """One weather variable of one basin, with each sample's `position` in time order."""
+    own = finished_samples(_one_basin(samples, country, station_id))
+    series = own.select(*BASIN, "hru", "ts", F.col(quoted(variable)).alias("value"))
+    return _numbered_in_time(series, "hru", "value").select(*BASIN, "position", "hru", "ts", "value")
 
-    Samples are numbered within their day and shifted by the number on earlier days, so that even the longest
-    series is never sorted in one task. The calendar bounds the table of days, which is broadcast.
-    """
-    own = samples.where((F.col("country") == country) & (F.col("station_id") == station_id))
-    series = finished_samples(own).select(
-        *BASIN, "hru", "ts", F.col(quoted(variable)).alias("value"), floor_to_day().alias("date")
-    )
+
+def discharge_series(observations: DataFrame, basin: tuple[str, str] | None, variables: Sequence[str]) -> DataFrame:
+    """A row per entry of one basin and variable, with the entry's `position` in time order. No basin gives no rows."""
+    if unknown := sorted(set(variables) - (set(observations.columns) - {*BASIN, "seq", "ts"})):
+        raise ValueError(f"The observations have no variables {unknown}")
+    own = nan_to_null(_one_basin(observations, *basin) if basin else observations.limit(0))
+    values = [F.col(quoted(name)).cast("double").alias(name) for name in dict.fromkeys(variables)]
+    series = _numbered_in_time(own, "seq").unpivot([*BASIN, "position", "seq", "ts"], values, "variable", "value")
+    return series.select(*BASIN, "variable", "position", "seq", "ts", "value")
+
+
+def _one_basin(rows: DataFrame, country: str, station_id: str) -> DataFrame:
+    own = rows.where((F.col("country") == country) & (F.col("station_id") == station_id))
     if own.isEmpty():
         raise UnknownBasinError(f"Basin {country}_{station_id} has no samples")
+    return own
+
+
+def _numbered_in_time(series: DataFrame, *ties: str) -> DataFrame:
+    """Add `position`, from 1, to one basin's rows.
+
+    Rows are numbered within their day and shifted by the number on earlier days, so that even the longest series is
+    never sorted in one task. The calendar bounds the table of days, which is broadcast.
+    """
+    series = series.withColumn("date", floor_to_day())
     earlier = F.sum("count").over(Window.partitionBy(*BASIN).orderBy("date")) - F.col("count")
     offsets = series.groupBy(*BASIN, "date").count().select("date", earlier.alias("offset"))
-    in_day = F.row_number().over(Window.partitionBy("date").orderBy("ts", "hru", "value"))
-    return series.join(F.broadcast(offsets), "date").select(
-        *BASIN, (F.col("offset") + in_day).alias("position"), "hru", "ts", "value"
-    )
+    in_day = F.row_number().over(Window.partitionBy("date").orderBy("ts", *ties))
+    return series.join(F.broadcast(offsets), "date").withColumn("position", F.col("offset") + in_day)

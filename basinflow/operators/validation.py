@@ -75,8 +75,9 @@ def judge_basins(
 
     verdicts = verdicts_on(series)
     undecided = verdicts.selectExpr(*BASIN, "explode(undecided_sources) AS source")
-    if not undecided.isEmpty():
-        stamps = stack_sources(forcing, "ts").where("ts IS NOT NULL")
+    if names := undecided.selectExpr("collect_set(source)").first()[0]:
+        concerned = {source: samples for source, samples in forcing.items() if source.name in names}
+        stamps = stack_sources(concerned, "ts").where("ts IS NOT NULL")
         cadence = infer_cadence(lookup_join(stamps, undecided, SERIES, "left_semi", spread_by="ts"))
         series = series.join(cadence.selectExpr(*SERIES, "is_daily AS exact"), list(SERIES), "left")
         verdicts = verdicts_on(series.withColumn("is_daily", F.coalesce("is_daily", "exact")))

@@ -6,27 +6,70 @@ point and started again, and a run that finds nothing to do changes no file.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.operators.catalog import basin_files, finished_outputs, listed_basins
-from basinflow.operators.joins import fits_broadcast, lookup_join, union_all
+from basinflow.operators.catalog import basin_files, count_newer_inputs, finished_outputs, listed_basins
+from basinflow.operators.joins import lookup_join, union_all
 from basinflow.operators.selection import mark_unusable
 from basinflow.plans.ingest import BasinData, decode_basins
 from basinflow.plans.training import build_training_data, stop_if_strict
 from basinflow.settings import BASIN, DEFAULTS, Settings
-from basinflow.sources.basin_csv import write_basin_csvs
-from basinflow.sources.files import list_files
-from basinflow.sources.tables import read_forcing, read_table
+from basinflow.sources.basin_csv import basin_csv_path
+from basinflow.sources.files import list_files, look_up_files
+from basinflow.sources.tables import read_forcing, read_table, read_tables
+from basinflow.sources.text_files import write_csv
 from basinflow.storage import Folder, empty_table, materialize
 
-REJECTIONS_FOLDER = "rejections"
+REJECTIONS_FOLDER, REVIEW_FOLDER, SUPERSEDED_FOLDER = "rejections", "to_review", "superseded"
+BARRED = "barred by the exclusion register"
 
 Remover = Callable[[DataFrame], None]
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What a conversion reads: the archive's `listing`, a way to `load` some basins, and any exclusion `register`."""
+
+    listing: DataFrame
+    load: Callable[[DataFrame, Settings], BasinData]
+    register: DataFrame | None = None
+
+    @classmethod
+    def of_archive(
+        cls, spark: SparkSession, archive_dir: str, register: DataFrame | None = None, listing: DataFrame | None = None
+    ) -> Inputs:
+        """A folder tree of NetCDF files. Only those of the basins that are loaded are opened."""
+        listing = list_files(spark, archive_dir) if listing is None else listing
+
+        def load(basins: DataFrame, settings: Settings) -> BasinData:
+            own = lookup_join(basin_files(listing, settings), basins, BASIN, "left_semi", spread_by="file_path")
+            return decode_basins(own.select("file_path", "size_bytes"), archive_dir, settings)
+
+        return cls(listing, load, register)
+
+    @classmethod
+    def of_tables(cls, spark: SparkSession, data_dir: str) -> Inputs:
+        """An archive that has been decoded into tables, which the training plan narrows down to the wanted basins."""
+        listing, register = read_tables(spark, data_dir, "archive_listing", "exclusion_register")
+
+        def load(_: DataFrame, settings: Settings) -> BasinData:
+            forcing = read_forcing(spark, data_dir, settings.sources, settings.sought_variables)
+            return BasinData(forcing, read_table(spark, data_dir, "flow_observations"))
+
+        return cls(listing, load, register)
+
+    def mark_unusable(self, basins: DataFrame) -> DataFrame:
+        if self.register is None:
+            return basins.withColumn("unusable", F.lit(False))
+        return mark_unusable(basins, self.register)
+
+
 def convert_archive(
     spark: SparkSession,
     archive_dir: str,
@@ -40,21 +83,16 @@ def convert_archive(
     """Convert a folder tree of NetCDF files, and report each basin's `status` and `n_rows` written.
 
     The status is `written`, `rejected` (see `read_rejections`), `kept` (done before), `skipped` (barred by the
-    register), or `obsolete` (done before, but barred now). Only the files of basins still to do are opened.
+    register), or `obsolete` (done before, but barred now). Only the files of basins still to do are opened. The
+    report also has each basin's `file_path` and, if that file exists, its `size_bytes`, for `read_basin_csvs`.
 
     Args:
         register: An exclusion register.
         listing: The files to consider, with `file_path` and `size_bytes`. By default all below `archive_dir`.
         remove_outputs: This job deletes nothing. To be rid of obsolete outputs, pass a function that removes
-            them; it gets their `file_path` relative to `output_dir`, and their status becomes `removed`.
+            them; it gets their `file_path` relative to `output_dir`, and those that are then gone are `removed`.
     """
-    listing = list_files(spark, archive_dir) if listing is None else listing
-
-    def load(pending: DataFrame) -> BasinData:
-        own = lookup_join(basin_files(listing, settings), pending, BASIN, "left_semi", spread_by="file_path")
-        return decode_basins(own.select("file_path", "size_bytes"), archive_dir, settings)
-
-    return _resume(listing, load, output_dir, settings, register, remove_outputs)
+    return _resume(Inputs.of_archive(spark, archive_dir, register, listing), output_dir, settings, remove_outputs)
 
 
 def convert_tables(
@@ -66,21 +104,47 @@ def convert_tables(
     remove_outputs: Remover | None = None,
 ) -> DataFrame:
     """As `convert_archive`, for an archive that has already been decoded into the tables in `data_dir`."""
+    return _resume(Inputs.of_tables(spark, data_dir), output_dir, settings, remove_outputs)
 
-    def load(pending: DataFrame) -> BasinData:
-        # A short list filters the samples as they are scanned. A long one is cheaper to apply to their days.
-        few = fits_broadcast(pending)
 
-        def own(rows: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(pending), list(BASIN), "left_semi") if few else rows
+def refresh_outputs(inputs: Inputs, output_dir: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, str | None]:
+    """Convert again the basins, of any country, that have an input file younger than their output.
+
+    Returns each output's `action` and new `n_rows`, and what `save_for_review` returns. The action is `remove` (barred
+    now, and for the user to delete), `keep`, `reject` (outdated, but it fails validation) or `rebuild`. Only rebuilt
+    outputs are touched, and their earlier files are kept below `superseded`.
+    """
+    settings = replace(settings, countries=None)
+    known = union_all([listed_basins(inputs.listing, settings), finished_outputs(inputs.listing, settings)])
+    outputs = _look_up_outputs(known.select(*BASIN).distinct(), output_dir, settings)
+    outputs = materialize(outputs, "outputs").where("size_bytes IS NOT NULL")
+    plan = materialize(inputs.mark_unusable(count_newer_inputs(outputs, inputs.listing, settings)), "plan")
+    outdated = plan.where("n_newer > 0 AND NOT unusable").select(*BASIN)
+    written, rejected = _convert(inputs, outdated, output_dir, settings, f"{SUPERSEDED_FOLDER}/{_run_name()}")
+
+    faults = F.expr("array_join(sort_array(collect_set(source || ': ' || substring_index(reason, ': ', -1))), '; ')")
+    report = (
+        plan.join(written.select(*BASIN, "n_rows"), list(BASIN), "left")
+        .join(rejected.groupBy(*BASIN).agg(faults.alias("reason")), list(BASIN), "left")
+        .selectExpr(
+            "file_path",
+            *BASIN,
+            "if(unusable, 'remove', if(n_newer = 0, 'keep', if(n_rows IS NULL, 'reject', 'rebuild'))) AS action",
+            "n_rows",
+            f"if(unusable, '{BARRED}', reason) AS reason",
+        )
+    )
+    report = materialize(report, "refresh")
+    return report, save_for_review(report.where("reason IS NOT NULL"), output_dir)
 
-        forcing = read_forcing(spark, data_dir, settings.sources)
-        observations = read_table(spark, data_dir, "flow_observations")
-        return BasinData({source: own(rows) for source, rows in forcing.items()}, own(observations))
 
-    listing = read_table(spark, data_dir, "archive_listing")
-    register = read_table(spark, data_dir, "exclusion_register")
-    return _resume(listing, load, output_dir, settings, register, remove_outputs)
+def save_for_review(outputs: DataFrame, output_dir: str) -> str | None:
+    """Save outputs' `file_path`, `action` and `reason` as CSV, and return the new folder, or None without any."""
+    if outputs.isEmpty():
+        return None
+    folder = f"{output_dir}/{REVIEW_FOLDER}/{_run_name()}"
+    write_csv(outputs.select("file_path", "action", "reason"), folder)
+    return folder
 
 
 def read_rejections(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -90,48 +154,48 @@ def read_rejections(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else empty_table(spark, schema)
 
 
-def _resume(
-    listing: DataFrame,
-    load: Callable[[DataFrame], BasinData],
-    output_dir: str,
-    settings: Settings,
-    register: DataFrame | None,
-    remove_outputs: Remover | None,
-) -> DataFrame:
-    plan = materialize(_plan(listing, output_dir, settings, register), "plan")
-    pending = plan.where("status = 'pending'").select(*BASIN)
-    written = _convert(load(pending), pending, output_dir, settings)
+def _resume(inputs: Inputs, output_dir: str, settings: Settings, remove_outputs: Remover | None) -> DataFrame:
+    basins = inputs.mark_unusable(_look_up_outputs(listed_basins(inputs.listing, settings), output_dir, settings))
+    status = "if(size_bytes IS NULL, if(unusable, 'skipped', 'pending'), if(unusable, 'obsolete', 'kept')) AS status"
+    plan = materialize(basins.selectExpr(*BASIN, status, "file_path", "size_bytes"), "plan")
+    written, _ = _convert(inputs, plan.where("status = 'pending'").select(*BASIN), output_dir, settings)
     if remove_outputs:
-        remove_outputs(plan.where("status = 'obsolete'").select(*BASIN, "file_path"))
-        plan = plan.replace("obsolete", "removed", "status")
-    return plan.join(written.drop("file_path"), list(BASIN), "left").selectExpr(
+        obsolete = plan.where("status = 'obsolete'").select(*BASIN, "file_path")
+        remove_outputs(obsolete)
+        left = materialize(look_up_files(obsolete, output_dir), "obsolete")
+        left = left.withColumn("status", F.expr("if(size_bytes IS NULL, 'removed', 'obsolete')"))
+        plan = union_all([plan.where("status <> 'obsolete'"), left])
+    return plan.join(written.selectExpr(*BASIN, "n_rows", "size_bytes AS new_bytes"), list(BASIN), "left").selectExpr(
         *BASIN,
         "CASE WHEN status <> 'pending' THEN status WHEN n_rows IS NULL THEN 'rejected' ELSE 'written' END AS status",
         "n_rows",
+        "file_path",
+        "coalesce(new_bytes, size_bytes) AS size_bytes",
     )
 
 
-def _plan(listing: DataFrame, output_dir: str, settings: Settings, register: DataFrame | None) -> DataFrame:
-    outputs = finished_outputs(list_files(listing.sparkSession, output_dir), settings, prefix="")
-    basins = listed_basins(listing, settings).join(outputs.select(*BASIN, "file_path"), list(BASIN), "left")
-    basins = basins.withColumn("unusable", F.lit(False)) if register is None else mark_unusable(basins, register)
-    return basins.selectExpr(
-        *BASIN,
-        "file_path",
-        "if(file_path IS NULL, if(unusable, 'skipped', 'pending'), if(unusable, 'obsolete', 'kept')) AS status",
-    )
+def _look_up_outputs(basins: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
+    """The basins tell where their outputs would lie, so tasks look there and the folder is never listed."""
+    return look_up_files(basins.withColumn("file_path", basin_csv_path(settings.output_label)), output_dir)
 
 
-def _convert(data: BasinData, basins: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
-    """Write the sound basins and record the others. Returns the list of written files."""
-    failures = []
+def _convert(
+    inputs: Inputs, basins: DataFrame, output_dir: str, settings: Settings, keep_older_in: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write the sound basins and record the others. Returns the written files, and the failures."""
+    data, failures = inputs.load(basins, settings), []
     if data.failures is not None:
         stop_if_strict(data.failures, settings)
         failures.append(data.failures)
         basins = basins.join(data.failures, list(BASIN), "left_anti")
     training = build_training_data(data.forcing, data.observations, settings, basins=basins)
-    _record_rejections(union_all([*failures, training.rejected]), output_dir)
-    return write_basin_csvs(training.table, output_dir, settings.output_label, basins=training.accepted, resume=True)
+    rejected = union_all([*failures, training.rejected])
+    _record_rejections(rejected, output_dir)
+    return training.write(output_dir, settings.output_label, resume=True, keep_older_in=keep_older_in), rejected
+
+
+def _run_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def _record_rejections(rejected: DataFrame, output_dir: str) -> None:

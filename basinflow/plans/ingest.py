@@ -6,19 +6,24 @@ import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basinflow.functions.columns import column_name
 from basinflow.operators.catalog import basin_files
 from basinflow.operators.joins import union_all
 from basinflow.settings import BASIN, DEFAULTS, DISCHARGE_FLAGS, Settings, Source
 from basinflow.sources import netcdf
 from basinflow.sources.files import UnreadableFile, list_files, unpack_files
-from basinflow.sources.shapefiles import read_outlines
+from basinflow.sources.shapefiles import IN_DEGREES, read_map_shapes, read_outlines
 from basinflow.sources.tables import SCHEMAS, read_delivered, table_path
 from basinflow.storage import Folder, materialize, scratch_path, write_table
 
+_DISCHARGE, _SEVERAL = "observations", "several-sources"
+_SOURCES_OF_FILE = f"explode(if(is_discharge, array('{_DISCHARGE}'), sources))"
+_FINISHED_INPUT = "(size(sources) > 0 OR is_discharge) AND NOT unfinished"
+
 
 @dataclass(frozen=True)
 class BasinData:
@@ -35,12 +40,17 @@ def unpack_delivery(spark: SparkSession, data_dir: str, pattern: str) -> tuple[s
     return root, unpack_files(read_delivered(spark, data_dir, pattern), root)
 
 
-def _decode(listing: DataFrame, root: str, settings: Settings, wanted: str) -> DataFrame:
-    """The blocks of the files that meet `wanted`, with what their paths say. An unfinished file gives a blank."""
+def _decode(listing: DataFrame, root: str, settings: Settings, wanted: str, by_source: bool = False) -> DataFrame:
+    """The blocks of the files that meet `wanted`, with what their paths say. An unfinished file gives a blank.
+
+    Stored `by_source`, one source's blocks can be read without the others.
+    """
     files = basin_files(listing, settings).where(wanted)
     decoded = netcdf.decode_listed(files.where("NOT unfinished"), root)
     blocks = basin_files(union_all([decoded, files.where("unfinished").select("file_path")]), settings)
-    return materialize(netcdf.require_variables(blocks, settings.targets, where="is_discharge"), "blocks")
+    blocks = netcdf.require_variables(blocks, settings.targets, where="is_discharge")
+    stored_as = f"if(is_discharge, '{_DISCHARGE}', if(size(sources) > 1, '{_SEVERAL}', sources[0]))"
+    return materialize(blocks.withColumn("stored_as", F.expr(stored_as)), "blocks", ["stored_as"] if by_source else [])
 
 
 def _target_types(names: Sequence[str]) -> dict[str, str]:
@@ -62,21 +72,61 @@ def decode_observations(listing: DataFrame, root: str, settings: Settings = DEFA
     return entries, netcdf.unreadable_files(blocks)
 
 
+def inventory_headers(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """Each way in which a source's finished files declare a variable, and the unreadable files with a reason.
+
+    Discharge files are the source `observations`. `n_lacking` counts the source's files without the variable.
+    """
+    wanted = basin_files(listing, settings).where(_FINISHED_INPUT)
+    declared = materialize(netcdf.read_declarations(wanted, root), "declarations")
+    files = basin_files(declared.where("reason IS NULL"), settings).withColumn("source", F.expr(_SOURCES_OF_FILE))
+    ways = ["source", "variable", "dimensions", "stored_type", "units"]
+    inventory = (
+        files.select("source", "basin", "file_path", F.inline("variables"))
+        .groupBy(*ways)
+        .agg(*map(F.expr, ["count(*) n_files", "count(DISTINCT basin) n_basins", "min(file_path) first_file"]))
+        .join(F.broadcast(files.groupBy("source").count()), "source")
+        .withColumn("n_lacking", F.col("count") - F.sum("n_files").over(Window.partitionBy("source", "variable")))
+    )
+    return inventory.drop("count"), declared.where("reason IS NOT NULL").drop("variables")
+
+
+def _with_variables_in(blocks: DataFrame, settings: Settings) -> Settings:
+    """The settings, knowing which sources' files have the variables that only the data can tell of."""
+    if not settings.sought_variables:
+        return settings
+    carried = (
+        blocks.select("sources", F.explode("by_unit.variable").alias("variable"))
+        .select(F.explode("sources").alias("source"), column_name("variable").alias("variable"))
+        .where(F.col("variable").isin(settings.sought_variables))
+    )
+    return settings.with_variables_of(dict(carried.groupBy("source").agg(F.collect_set("variable")).collect()))
+
+
+def _blocks_of(blocks: DataFrame, source: Source) -> DataFrame:
+    return blocks.where(F.col("stored_as").isin(source.name, _SEVERAL) & F.array_contains("sources", source.name))
+
+
+def _discharge_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.where(F.col("stored_as") == _DISCHARGE)
+
+
 def decode_basins(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> BasinData:
     """Everything that the conversion of the listed basins needs, reading each file once."""
-    blocks = _decode(listing, root, settings, "size(sources) > 0 OR is_discharge")
+    blocks = _decode(listing, root, settings, "size(sources) > 0 OR is_discharge", by_source=True)
+    settings = _with_variables_in(blocks, settings)
 
     # Every block also gives one row without a stamp, so that validation knows of files that have no samples.
     def samples_of(source: Source) -> DataFrame:
-        own = blocks.where(F.array_contains("sources", source.name))
-        samples = netcdf.weather_samples(own, source.variables, *BASIN, "file_name")
+        own = _blocks_of(blocks, source)
+        samples = netcdf.weather_samples(own, settings.used_variables(source), *BASIN, "file_name")
         return union_all([samples, own.select(*BASIN, "file_name")])
 
-    discharge = blocks.where("is_discharge")
+    discharge = _discharge_blocks(blocks)
     entries = netcdf.discharge_entries(discharge, _target_types(settings.targets), *BASIN)
     failures = netcdf.unreadable_files(blocks, *BASIN, "file_name", "is_discharge", "sources").selectExpr(
         *BASIN,
-        "explode(if(is_discharge, array('observations'), sources)) AS source",
+        f"{_SOURCES_OF_FILE} AS source",
         "concat(file_name, ': ', reason) AS reason",
     )
     return BasinData(
@@ -92,29 +142,37 @@ def ingest_archive(spark: SparkSession, archive_dir: str, data_dir: str, setting
     Unfinished files and steps without a time are left out. Returns the quarantine, which is written beside them.
     """
     listing = write_table(list_files(spark, archive_dir), table_path(data_dir, "archive_listing"))
-    blocks = _decode(listing, archive_dir, settings, "(size(sources) > 0 OR is_discharge) AND NOT unfinished")
+    blocks = _decode(listing, archive_dir, settings, _FINISHED_INPUT, by_source=True)
+    settings = _with_variables_in(blocks, settings)
     blocks = blocks.withColumnRenamed("modified_at", "loaded_at")
     types = _target_types([*settings.targets, *DISCHARGE_FLAGS])
-    tables = {"flow_observations": netcdf.discharge_entries(blocks.where("is_discharge"), types, *BASIN)}
+    tables = {"flow_observations": netcdf.discharge_entries(_discharge_blocks(blocks), types, *BASIN)}
     for source in settings.sources:
-        own = blocks.where(F.array_contains("sources", source.name))
-        tables[source.table] = netcdf.weather_samples(own, source.variables, *BASIN, "file_name", "loaded_at")
+        own, variables = _blocks_of(blocks, source), settings.variables(source)
+        tables[source.table] = netcdf.weather_samples(own, variables, *BASIN, "file_name", "loaded_at")
     for name, rows in tables.items():
         write_table(rows.where("ts IS NOT NULL"), table_path(data_dir, name))
     return write_table(netcdf.unreadable_files(blocks), table_path(data_dir, "quarantine"))
 
 
+def load_map_layer(listing: DataFrame, root: str, fields: Mapping[str, str], path: str) -> DataFrame:
+    """Write the listed shapefiles as one table in the map's projection, and beside it the files that were refused."""
+    shapes, quarantine = read_map_shapes(listing, root, fields)
+    write_table(quarantine, f"{path}_quarantine")
+    return write_table(shapes, path)
+
+
 def ingest_shapefile(spark: SparkSession, path: str, data_dir: str, table: str, fields: Mapping[str, str]) -> None:
     """Store one `.shp` in degrees as `basin_outlines` or `border_outlines`, numbering its shapes by position.
 
-    `fields` names the shapefile's field for each of the table's text columns.
+    `fields` names the shapefile's field for each of the table's text columns. A projected file is refused.
     """
     folder, stem = posixpath.dirname(path) or ".", posixpath.basename(path).removesuffix(".shp")
-    names = Folder(spark, folder).names(stem + ".{shp,dbf}")
+    names = Folder(spark, folder).names(stem + ".{shp,dbf,prj}")
     if not names:
         raise FileNotFoundError(f"{path} does not exist")
     listing = spark.createDataFrame([(name, 0) for name in names], "file_path string, size_bytes bigint")
-    outlines, quarantine = read_outlines(listing, folder, fields)
+    outlines, quarantine = read_outlines(listing, folder, fields, accept=IN_DEGREES)
     if damaged := quarantine.first():
         raise UnreadableFile(f"{path}: {damaged.reason}")
     key = StructType.fromDDL(SCHEMAS[table]).names[0]

@@ -8,19 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinflow.functions.ids import is_unfinished
-from basinflow.operators.coverage import REPORT_COLUMNS, REPORT_SCHEMA, record_spans
+from basinflow.operators.coverage import (
+    DECADES,
+    REPORT_COLUMNS,
+    REPORT_SCHEMA,
+    coverage_histogram,
+    decade_grid,
+    record_spans,
+    with_histogram_bins,
+)
+from basinflow.operators.layers import coverage_layer
 from basinflow.operators.quality import ERA5_LIMITS, out_of_range, range_violations
 from basinflow.operators.selection import in_countries
 from basinflow.settings import BASIN, DEFAULTS, Settings
 from basinflow.sources.basin_csv import read_basin_csvs
 from basinflow.sources.text_files import read_csv, write_single_csv
-from basinflow.storage import materialize
+from basinflow.storage import materialize, write_table
 
 
-def report_on_outputs(spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The coverage report of a conversion's CSV files. Only their date column is parsed."""
-    days = read_basin_csvs(spark, output_dir, settings.output_label, settings.value_columns)
-    return record_spans(in_countries(days, settings.countries), "date")
+def report_on_outputs(files: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The coverage report of the CSV files that a manifest or listing names. Only their date column is parsed."""
+    return record_spans(in_countries(read_basin_csvs(files, output_dir, []), settings.countries), "date")
 
 
 def write_coverage_report(report: DataFrame, folder: str) -> str:
@@ -34,10 +42,33 @@ def read_coverage_report(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, REPORT_SCHEMA)
 
 
-def write_flagged_list(ranked: DataFrame, folder: str, list_name: str) -> str:
-    """Write ranked basins as the `basin,count` file that `read_flagged_lists` reads, and return its path."""
+def write_atlas(report: DataFrame, outlines: DataFrame, folder: str) -> DataFrame:
+    """Write the `histograms`, the `legend` and the map `layer` of one coverage report as tables in a folder.
+
+    Returns each basin's label, class and histogram bins, and its number of outlines on the map.
+    """
+    report = materialize(report.hint("rebalance"), "coverage")
+    write_table(coverage_histogram(report), f"{folder}/histograms")
+    legend = decade_grid(report).where("n_basins > 0").withColumnRenamed("grid_index", "class_index")
+    legend = write_table(legend.drop("observed_index"), f"{folder}/legend")
+    drawn = write_table(coverage_layer(outlines, report), f"{folder}/layer").groupBy(*BASIN).count()
+    return (
+        with_histogram_bins(report)
+        .join(F.broadcast(legend), list(DECADES))
+        .join(drawn, list(BASIN), "left")
+        .selectExpr(
+            *(*BASIN, "start_date", "end_date", "label", "class_index", "start_bin", "end_bin", "years_bin"),
+            "coalesce(count, 0) AS n_outlines",
+        )
+    )
+
+
+def write_worst_lists(ranked: DataFrame, folder: str, list_name: str, count: int = 20) -> None:
+    """Write the first basins as `ranking/{list_name}.csv`, and the map's own as a list for `read_flagged_lists`."""
     columns = ("station_id AS basin", "fail_count AS count")
-    return write_single_csv(ranked, folder, f"{list_name}.csv", ["position"], columns)
+    overall, mapped = (ranked.where(F.col(place) <= count) for place in ("position", "map_position"))
+    write_single_csv(overall, f"{folder}/ranking", f"{list_name}.csv", ["position"], ("country", *columns))
+    write_single_csv(mapped, folder, f"{list_name}.csv", ["map_position"], columns)
 
 
 def screen_samples(

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from basinflow.functions.columns import nan_to_null, quoted, text_literal
 from basinflow.functions.dates import floor_to_day, is_midnight
 from basinflow.operators.daily import aggregates, gather_days
+from basinflow.operators.joins import sized
 from basinflow.operators.observations import first_values
 from basinflow.operators.selection import exclude_unusable, in_countries
 from basinflow.operators.validation import days_with_facts, judge_basins
-from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS, Rule, Settings, Source
+from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS, DISCHARGE_FLAGS, Rule, Settings, Source
+from basinflow.sources.basin_csv import write_basin_csvs
 from basinflow.sources.tables import read_forcing, read_table
 from basinflow.storage import materialize
 
@@ -36,6 +38,10 @@ class TrainingData:
     accepted: DataFrame
     rejected: DataFrame
 
+    def write(self, folder: str, label: str, **options) -> DataFrame:
+        """Give each accepted basin its CSV file, as `write_basin_csvs` does with the `options`."""
+        return write_basin_csvs(self.table, folder, label, basins=self.accepted, **options)
+
 
 def build_training_data(
     forcing: Mapping[Source, DataFrame],
@@ -58,6 +64,7 @@ def build_training_data(
     """
     if absent := [name for name in settings.targets if name not in observations.columns]:
         raise ValueError(f"The observations lack the target variables {absent}")
+    settings = settings.with_variables_of({source.name: forcing[source].columns for source in settings.sources})
     rules = {
         source: [rule for rule in settings.rules(source) if rule.variable in forcing[source].columns]
         for source in settings.sources
@@ -67,12 +74,16 @@ def build_training_data(
         for source, own in rules.items()
     }
     days = gather_days({**tables, "target": _target_days(observations, settings)})
-    days = materialize(in_countries(days, settings.countries), "aligned-days")
-
-    observed = days.where("target.n_entries > 0")
-    verdicts = judge_basins(_day_facts(days, settings), observed, basins, forcing, settings)
-    if register is not None:
-        verdicts = exclude_unusable(verdicts, register)
+    # Only wanted basins are stored. Where these lists are short, the planner applies them as samples are scanned.
+    days = in_countries(days, settings.countries)
+    if basins is not None:
+        basins = basins if register is None else exclude_unusable(basins, register)
+        days = days.join(sized(basins.select(*BASIN)), list(BASIN), "left_semi")
+    elif register is not None:
+        days = exclude_unusable(days, register)
+    days = materialize(days, "aligned-days")
+
+    verdicts = judge_basins(_day_facts(days, settings), _observed(days, settings), basins, forcing, settings)
     rejected = verdicts.select(*BASIN, F.inline("failures"))
     stop_if_strict(rejected, settings)
 
@@ -83,7 +94,7 @@ def build_training_data(
 def training_data_from_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> TrainingData:
     """`build_training_data` for all usable basins of the tables in a folder."""
     return build_training_data(
-        read_forcing(spark, data_dir, settings.sources),
+        read_forcing(spark, data_dir, settings.sources, settings.sought_variables),
         read_table(spark, data_dir, "flow_observations"),
         settings,
         register=read_table(spark, data_dir, "exclusion_register"),
@@ -99,7 +110,21 @@ def _target_days(observations: DataFrame, settings: Settings) -> DataFrame:
     """Each day's first entry. Entries that match no day only show that the basin has observations."""
     date = floor_to_day() if settings.floor_targets else F.when(is_midnight(), floor_to_day())
     days = nan_to_null(observations).groupBy(*BASIN, date.alias("date"))
-    return days.agg(F.expr("count(*) AS n_entries"), *first_values(settings.targets)).drop("seq")
+    counts = (F.count(flag).alias(f"n_{flag}") for flag in _target_flags(settings))
+    return days.agg(F.expr("count(*) AS n_entries"), *first_values(settings.targets), *counts).drop("seq")
+
+
+def _target_flags(settings: Settings) -> list[str]:
+    return [name for name in settings.targets if name in DISCHARGE_FLAGS]
+
+
+def _observed(days: DataFrame, settings: Settings) -> DataFrame:
+    """Rows of the basins that have every target. A flag that is null throughout is one that the file lacks."""
+    observed = days.where("target.n_entries > 0")
+    if flags := _target_flags(settings):
+        complete = F.expr(" AND ".join(f"sum(target.n_{flag}) > 0" for flag in flags))
+        return observed.groupBy(*BASIN).agg(complete.alias("complete")).where("complete")
+    return observed
 
 
 def _day_facts(days: DataFrame, settings: Settings) -> DataFrame:

@@ -11,31 +11,47 @@ from basinflow.operators.observations import midnight_entries
 from basinflow.plans.conversion import convert_archive
 from basinflow.plans.ingest import unpack_delivery
 from basinflow.plans.training import training_data_from_tables
-from basinflow.settings import DAYMET, DEFAULTS, Settings
+from basinflow.settings import DAYMET, DEFAULTS, RDRS, Settings
 from basinflow.sources import basin_csv
 from basinflow.sources.tables import SCHEMAS, read_forcing, read_samples, read_table, read_tables
 from basinflow.sources.text_files import copy_csv, read_csv, write_csv
 from basinflow.storage import scratch_path, write_table
 
+# Two sources with inputs spelt as in their files, and two of the discharge flags as further targets.
+TWO_SOURCES = Settings(
+    sources=(RDRS, DAYMET),
+    inputs=(
+        *("RDRS_v2.1_A_PR0_SFC", "RDRS_v2.1_P_TT_1.5m", "e", "phi", "pet", "latitude"),
+        *("prcp", "tmax", "tmin", "pet", "latitude"),
+    ),
+    summed=("prcp",),
+    targets=("q_obs", "q_obs_is_ice_affected", "q_obs_is_estimated_value"),
+)
+
 
 def training_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Daily weather of all sources with observed discharge for every usable basin, also written per basin."""
-    output_dir = output_dir or scratch_path(spark, "training")
     training = training_data_from_tables(spark, data_dir, settings)
-    basin_csv.write_basin_csvs(training.table, output_dir, settings.output_label, basins=training.accepted)
+    training.write(output_dir or scratch_path(spark, "training"), settings.output_label)
     return training.table
 
 
+def training_table_two_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The training table of RDRS and Daymet alone, with a few chosen inputs and discharge flags as further targets."""
+    return training_table(spark, data_dir, output_dir, TWO_SOURCES)
+
+
 def convert_raw_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Convert delivered NetCDF files into per-basin CSVs, skipping basins done before, and read the CSVs."""
     output_dir = output_dir or scratch_path(spark, "converted")
     root, listing = unpack_delivery(spark, data_dir, path_pattern(settings.forcing_folder, settings.target_folder))
-    convert_archive(spark, root, output_dir, settings, listing=listing)
-    return basin_csv.read_basin_csvs(spark, output_dir, settings.output_label, settings.value_columns)
+    files = convert_archive(spark, root, output_dir, settings, listing=listing).where("size_bytes IS NOT NULL")
+    columns = basin_csv.common_columns(files, output_dir) if settings.sought_variables else settings.value_columns
+    return basin_csv.read_basin_csvs(files, output_dir, columns)
 
 
 def rejected_basins(
@@ -53,21 +69,20 @@ def basin_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | N
     """Export daily discharge as one CSV per basin, and load that folder back."""
     output_dir = output_dir or scratch_path(spark, "discharge")
     days = midnight_entries(read_table(spark, data_dir, "flow_observations"))
-    basin_csv.write_basin_csvs(days, output_dir, "discharge")
-    return basin_csv.read_basin_csvs(spark, output_dir, "discharge", ["q_obs"])
+    return basin_csv.read_basin_csvs(basin_csv.write_basin_csvs(days, output_dir, "discharge"), output_dir, ["q_obs"])
 
 
 def write_basin_csvs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export daily Daymet weather as one CSV per basin, and list the files with their row counts."""
     days = reduce_days(read_samples(spark, data_dir, DAYMET), DEFAULTS.rules(DAYMET))
-    return basin_csv.write_basin_csvs(days, output_dir or scratch_path(spark, "daymet"), DAYMET.name)
+    return basin_csv.write_basin_csvs(days, output_dir or scratch_path(spark, "daymet"), DAYMET.name).drop("size_bytes")
 
 
 def scan_basin_csvs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the training CSVs, and load all their columns back as one table."""
     output_dir = output_dir or scratch_path(spark, "training")
-    training_table(spark, data_dir, output_dir)
-    return basin_csv.read_basin_csvs(spark, output_dir, DEFAULTS.output_label, DEFAULTS.value_columns)
+    files = training_data_from_tables(spark, data_dir).write(output_dir, DEFAULTS.output_label)
+    return basin_csv.read_basin_csvs(files, output_dir, DEFAULTS.value_columns)
 
 
 def copy_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

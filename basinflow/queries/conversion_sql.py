@@ -9,8 +9,11 @@ from basinflow.queries.common_sql import (
     FINISHED,
     RDRS_OWN_VARIABLES,
     averaged,
+    measured,
 )
 
+_RDRS_CHOSEN = ("rdrs_v2_1_a_pr0_sfc", "rdrs_v2_1_p_tt_1_5m", "e", "phi")
+
 TRAINING_TABLE = f"""
 WITH {FINISHED}, {FAULTS}, {BARRED}, {ENTRIES},
 era5_days AS (
@@ -39,6 +42,33 @@ JOIN midnights USING (country, station_id, date)
 JOIN sound USING (country, station_id)
 WHERE country IN ('USA', 'CAN') AND station_id NOT IN (FROM barred)"""
 
+TRAINING_TABLE_TWO_SOURCES = f"""
+WITH {FAULTS}, {BARRED}, {ENTRIES},
+rdrs_days AS (
+    SELECT country, station_id, ts::DATE AS date, {averaged(*_RDRS_CHOSEN)},
+           avg(pet) AS pet_rdrs, avg(latitude) AS latitude_rdrs
+    FROM (SELECT * REPLACE ({measured(*_RDRS_CHOSEN, "pet", "latitude")}) FROM rdrs_forcing)
+    WHERE NOT contains(file_name, '.tmp') GROUP BY ALL),
+daymet_days AS (
+    SELECT country, station_id, ts::DATE AS date, coalesce(sum(prcp), if(bool_or(is_daily), NULL, 0)) AS prcp,
+           {averaged("tmax", "tmin")}, avg(pet) AS pet_daymet, avg(latitude) AS latitude_daymet
+    FROM (SELECT * REPLACE ({measured("prcp", "tmax", "tmin", "pet", "latitude")}) FROM daymet_forcing)
+    JOIN cadence USING (country, station_id)
+    WHERE source = 'daymet' AND NOT contains(file_name, '.tmp') GROUP BY ALL),
+chosen AS (
+    SELECT country, station_id FROM faults WHERE source IN ('RDRS', 'daymet') GROUP BY ALL HAVING count(reason) = 0
+    INTERSECT
+    SELECT country, station_id FROM entries GROUP BY ALL
+    HAVING count(q_obs_is_ice_affected) > 0 AND count(q_obs_is_estimated_value) > 0),
+targets AS (
+    SELECT country, station_id, ts::DATE AS date, q_obs, q_obs_is_ice_affected, q_obs_is_estimated_value
+    FROM first_entries WHERE ts = ts::DATE)
+SELECT * FROM rdrs_days
+FULL JOIN daymet_days USING (country, station_id, date)
+JOIN targets USING (country, station_id, date)
+JOIN chosen USING (country, station_id)
+WHERE country IN ('USA', 'CAN') AND station_id NOT IN (FROM barred)"""
+
 SCAN_BASIN_CSVS = TRAINING_TABLE
 
 REJECTED_BASINS = f"""

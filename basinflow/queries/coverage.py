@@ -1,23 +1,29 @@
-"""When the basins' records start and end, one by one and as a collection."""
+"""When the basins' records start and end, one by one and as a collection.
+
+The queries that take `countries` report by default on those that are converted, USA and CAN, and given None on all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.functions.ids import basin_name
 from basinflow.operators import coverage
-from basinflow.operators.joins import union_tagged
 from basinflow.operators.selection import in_countries
 from basinflow.plans import reports
-from basinflow.queries.conversion import training_table
+from basinflow.plans.training import training_data_from_tables
 from basinflow.settings import BASIN, DEFAULTS, Settings
 from basinflow.sources.tables import read_table
 from basinflow.sources.text_files import source_file_name
 from basinflow.storage import scratch_path
 
+Countries = Sequence[str] | None
 
-def _discharge_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.record_spans(in_countries(read_table(spark, data_dir, "flow_observations")), "ts")
+
+def _discharge_report(spark: SparkSession, data_dir: str, countries: Countries) -> DataFrame:
+    return coverage.record_spans(in_countries(read_table(spark, data_dir, "flow_observations"), countries), "ts")
 
 
 def coverage_report(
@@ -25,39 +31,48 @@ def coverage_report(
 ) -> DataFrame:
     """Write each converted basin's dates as CSV, read those files, and write the report on their spans."""
     output_dir = output_dir or scratch_path(spark, "coverage")
-    settings = settings.without_weather_columns()
-    training_table(spark, data_dir, output_dir, settings)
-    path = reports.write_coverage_report(reports.report_on_outputs(spark, output_dir, settings), output_dir)
-    return reports.read_coverage_report(spark, path)
+    training = training_data_from_tables(spark, data_dir, settings.without_weather_columns())
+    report = reports.report_on_outputs(training.write(output_dir, settings.output_label), output_dir, settings)
+    return reports.read_coverage_report(spark, reports.write_coverage_report(report, output_dir))
+
 
+def coverage_atlas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Turn the written report on the converted basins into histograms, legend and map, and list each basin's place."""
+    output_dir = output_dir or scratch_path(spark, "atlas")
+    report = coverage_report(spark, data_dir, output_dir, settings)
+    return reports.write_atlas(report, read_table(spark, data_dir, "basin_outlines"), output_dir)
 
-def write_coverage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def write_coverage_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, countries: Countries = DEFAULTS.countries
+) -> DataFrame:
     """Write the report on the discharge records as one CSV, and read it back with the file's name."""
     output_dir = output_dir or scratch_path(spark, "coverage")
-    path = reports.write_coverage_report(_discharge_report(spark, data_dir), output_dir)
+    path = reports.write_coverage_report(_discharge_report(spark, data_dir, countries), output_dir)
     return reports.read_coverage_report(spark, path).withColumn("file_name", source_file_name())
 
 
-def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_report(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """The report on the discharge records, ordered by country and station id."""
-    return coverage.sort_report(_discharge_report(spark, data_dir))
+    return coverage.sort_report(_discharge_report(spark, data_dir, countries))
 
 
-def union_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_countries(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """Each country's own report on its discharge records, stacked into one that names the country."""
-    report = _discharge_report(spark, data_dir)
-    national = {country: in_countries(report, [country]).drop("country") for country in DEFAULTS.countries}
-    return union_tagged(national, "country").select(*coverage.REPORT_COLUMNS)
+    # The country is part of every basin's key, so one aggregate gives all the countries' reports, already stacked.
+    return _discharge_report(spark, data_dir, countries)
 
 
 def span_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of each discharge record in years."""
-    return _discharge_report(spark, data_dir).drop(*coverage.DECADES)
+    return _discharge_report(spark, data_dir, None).drop(*coverage.DECADES)
 
 
 def decade_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decades in which each discharge record starts and ends."""
-    return _discharge_report(spark, data_dir).drop("total_years")
+    return _discharge_report(spark, data_dir, None).drop("total_years")
 
 
 def coverage_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,45 +80,45 @@ def coverage_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.record_completeness(read_table(spark, data_dir, "flow_observations"))
 
 
-def coverage_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_histogram(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """Each country's histograms of record start, end and length."""
-    return coverage.coverage_histogram(_discharge_report(spark, data_dir))
+    return coverage.coverage_histogram(_discharge_report(spark, data_dir, countries))
 
 
-def global_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_extent(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """The first and last date of the whole collection."""
-    return coverage.global_extent(_discharge_report(spark, data_dir))
+    return coverage.global_extent(_discharge_report(spark, data_dir, countries))
 
 
-def decades_covered(spark: SparkSession, data_dir: str) -> DataFrame:
+def decades_covered(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """The ten-year marks that the whole collection covers."""
-    return coverage.decades_covered(_discharge_report(spark, data_dir))
+    return coverage.decades_covered(_discharge_report(spark, data_dir, countries))
 
 
-def distinct_decades(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_decades(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """The decades in which any record starts, and those in which any ends."""
-    return coverage.distinct_decades(_discharge_report(spark, data_dir))
+    return coverage.distinct_decades(_discharge_report(spark, data_dir, countries))
 
 
-def decade_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_pair_counts(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """The number of basins for each pair of start and end decade that occurs."""
-    return coverage.decade_pair_counts(_discharge_report(spark, data_dir))
+    return coverage.decade_pair_counts(_discharge_report(spark, data_dir, countries))
 
 
-def decade_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_grid(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """The map legend: every pair of start and end decade with its count, class numbers and label."""
-    return coverage.decade_grid(_discharge_report(spark, data_dir))
+    return coverage.decade_grid(_discharge_report(spark, data_dir, countries))
 
 
-def decade_class_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_class_index(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """Each basin's two class numbers: in the whole legend, and among the classes that occur."""
-    classed = coverage.with_decade_class(_discharge_report(spark, data_dir))
+    classed = coverage.with_decade_class(_discharge_report(spark, data_dir, countries))
     return classed.select(*BASIN, *coverage.DECADES, "grid_index", "observed_index")
 
 
-def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_labels(spark: SparkSession, data_dir: str, countries: Countries = DEFAULTS.countries) -> DataFrame:
     """Each basin's name and legend label."""
-    classed = coverage.with_decade_class(_discharge_report(spark, data_dir))
+    classed = coverage.with_decade_class(_discharge_report(spark, data_dir, countries))
     return classed.select(basin_name().alias("basin"), "label")
 
 

@@ -21,6 +21,30 @@ SELECT country, station_id, {SPAN_COLUMNS}
 FROM samples NATURAL JOIN midnights NATURAL JOIN sound
 WHERE country IN ('USA', 'CAN') AND station_id NOT IN (FROM barred) GROUP BY ALL"""
 
+_BINS = ", ".join(
+    f"""(SELECT if(lo = hi, 10, count(*) FILTER (lo + i * ((hi - lo) / 20) <= value))::INT
+         FROM (SELECT min({measure})::DOUBLE AS lo, max({measure})::DOUBLE AS hi FROM report WHERE country = r.country),
+              (SELECT r.{measure} AS value), range(1, 20) edges(i) GROUP BY lo, hi) AS {name}_bin"""
+    for name, measure in {"start": "start_day", "end": "end_day", "years": "total_years"}.items()
+)
+
+COVERAGE_ATLAS = f"""
+WITH report AS (
+    SELECT *, start_date - DATE '1970-01-01' AS start_day, end_date - DATE '1970-01-01' AS end_day
+    FROM ({COVERAGE_REPORT})),
+drawn AS (
+    FROM basin_outlines
+    WHERE len(flatten(rings)) > 0 AND list_count(rings) = len(rings)
+      AND len([p FOR p IN flatten(rings) IF NOT isnan(p.x + p.y)]) = len(flatten(rings)))
+SELECT country, station_id, start_date, end_date,
+       format('{{}}-{{}} ({{}})', start_decade, end_decade, count(*) OVER (PARTITION BY start_decade, end_decade))
+           AS label,
+       ((dense_rank() OVER (ORDER BY start_decade) - 1) * (SELECT count(DISTINCT end_decade) FROM report)
+        + dense_rank() OVER (ORDER BY end_decade) - 1)::INT AS class_index,
+       {_BINS},
+       (SELECT count(*) FROM drawn WHERE country = r.country AND station_id = r.station_id) AS n_outlines
+FROM report r"""
+
 WRITE_COVERAGE_REPORT = f"""
 WITH {_REPORT} SELECT *, 'coverage_' || count(*) OVER () || '_basins.csv' AS file_name FROM report"""
 
@@ -28,9 +52,9 @@ SORT_REPORT = f"WITH {_REPORT} FROM report ORDER BY country, station_id"
 
 UNION_COUNTRIES = f"WITH {_REPORT} FROM report"
 
-SPAN_YEARS = f"WITH {_REPORT} SELECT * EXCLUDE (start_decade, end_decade) FROM report"
+SPAN_YEARS = f"WITH {SPANS} SELECT * EXCLUDE (start_decade, end_decade) FROM spans"
 
-DECADE_OF = f"WITH {_REPORT} SELECT * EXCLUDE (total_years) FROM report"
+DECADE_OF = f"WITH {SPANS} SELECT * EXCLUDE (total_years) FROM spans"
 
 COVERAGE_SPAN = f"""
 WITH {SPANS}, {ENTRIES}

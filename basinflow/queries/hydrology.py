@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.operators import hydrology, network, weather
 from basinflow.operators.observations import daily_discharge
-from basinflow.plans.reports import write_flagged_list
+from basinflow.plans.reports import write_worst_lists
 from basinflow.settings import DAYMET, EM_EARTH, ERA5
 from basinflow.sources.tables import read_forcing, read_samples, read_table, read_tables
 from basinflow.storage import materialize, scratch_path
@@ -52,10 +52,10 @@ def rain_flow_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_basins_by_nse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The 20 basins where "as yesterday" most often has negative skill, also written for the marker map."""
+    """The 20 basins, and the 20 US basins, where "as yesterday" most often has negative skill, also as CSV lists."""
     failures = hydrology.persistence_failures(_discharge(spark, data_dir))
     worst = materialize(hydrology.worst_basins(failures), "worst")
-    write_flagged_list(worst, output_dir or scratch_path(spark, "flagged"), "worst_by_persistence")
+    write_worst_lists(worst, output_dir or scratch_path(spark, "flagged"), "worst_by_persistence")
     return worst
 
 

@@ -62,10 +62,12 @@ cases AS (
     SELECT country, station_id, month, 1 - sum((q_obs - yesterday) ** 2) / sum((q_obs - usual) ** 2) AS nse
     FROM days GROUP BY ALL HAVING count(*) >= 10 AND count(DISTINCT q_obs) > 1)
 SELECT country, station_id, (row_number() OVER (ORDER BY fail_count DESC, country, station_id))::INT AS position,
+       if(country = 'USA', row_number() OVER (PARTITION BY country ORDER BY fail_count DESC, station_id), NULL)::INT
+           AS map_position,
        n_cases, fail_count
 FROM (SELECT country, station_id, count(*)::INT AS n_cases, (count(*) FILTER (nse < 0))::INT AS fail_count
       FROM cases GROUP BY ALL)
-QUALIFY position <= 20"""
+QUALIFY position <= 20 OR map_position <= 20"""
 
 RIVER_OUTLETS = f"""
 WITH RECURSIVE {ATTRIBUTES},

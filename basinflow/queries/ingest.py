@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinflow.operators.catalog import basin_files, path_pattern
 from basinflow.operators.outlines import outline_vertices
-from basinflow.plans.ingest import decode_forcing, decode_observations, unpack_delivery
+from basinflow.operators.selection import usable_basin_lines
+from basinflow.plans.ingest import decode_forcing, decode_observations, inventory_headers, unpack_delivery
 from basinflow.settings import BASIN, DEFAULTS, ERA5
 from basinflow.sources import netcdf
+from basinflow.sources.files import unpack_files
 from basinflow.sources.shapefiles import read_outlines
-from basinflow.sources.tables import read_table
-from basinflow.sources.text_files import read_id_lists, read_station_metadata
-from basinflow.storage import Folder, materialize, scratch_path, write_table
+from basinflow.sources.tables import read_delivered, read_table
+from basinflow.sources.text_files import read_id_lists, read_station_metadata, write_basin_lists
+from basinflow.storage import materialize, scratch_path, write_table
 
 
 def _store(rows: DataFrame, quarantine: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -22,10 +26,20 @@ def _store(rows: DataFrame, quarantine: DataFrame, output_dir: str | None, name:
     return write_table(rows, f"{output_dir}/{name}")
 
 
-def _unpack_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
-    root, _ = unpack_delivery(spark, data_dir, f"{folder}/[^/]+")
-    Folder(spark, f"{root}/{folder}").create()
-    return f"{root}/{folder}"
+def _read_folder(
+    spark: SparkSession, data_dir: str, folder: str, read: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
+    """Lay out a delivered folder and `read` it, with each row's `file_path` in place of its `file_name`.
+
+    Spark hides names that begin with `_` or `.` and refuses colons, so these characters are escaped on the way.
+    """
+    name = F.substring_index("file_path", "/", -1)
+    for pattern, escape in ("%", "%25"), (r"\+", "%2B"), (":", "%3A"), ("^_", "%5F"), (r"^\.", "%2E"):
+        name = F.regexp_replace(name, pattern, escape)
+    root = scratch_path(spark, folder)
+    unpack_files(read_delivered(spark, data_dir, f"{folder}/[^/]+").withColumn("file_path", name), root)
+    path = f"concat('{folder}/', url_decode(file_name)) AS file_path"
+    return read(spark, root).selectExpr(path, "* EXCEPT (file_name)")
 
 
 def scan_forcing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,17 +71,29 @@ def scan_outlines(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def scan_csv_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the station metadata CSV files, and quarantine malformed records with their file and text."""
-    records = read_station_metadata(spark, _unpack_folder(spark, data_dir, "metadata"))
-    records = records.selectExpr("concat('metadata/', file_name) AS file_path", "* EXCEPT (file_name)")
-    records = materialize(records, "records")
+    records = materialize(_read_folder(spark, data_dir, "metadata", read_station_metadata), "records")
     malformed = records.where("malformed IS NOT NULL").selectExpr("file_path", "malformed AS text")
     return _store(records.where("malformed IS NULL").drop("malformed"), malformed, output_dir, "stations")
 
 
 def scan_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct station ids of each list file, with how many lines name them."""
-    return (
-        read_id_lists(spark, _unpack_folder(spark, data_dir, "lists"))
-        .groupBy(F.expr("concat('lists/', file_name) AS file_path"), "station_id")
-        .agg(F.count("*").alias("n_lines"))
-    )
+    ids = _read_folder(spark, data_dir, "lists", read_id_lists)
+    return ids.groupBy("file_path", "station_id").agg(F.count("*").alias("n_lines"))
+
+
+def usable_basin_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, countries: Sequence[str] = DEFAULTS.countries
+) -> DataFrame:
+    """Write each country's list of the usable basins in the station metadata, which a model run takes."""
+    records = materialize(_read_folder(spark, data_dir, "metadata", read_station_metadata), "records")
+    lines = usable_basin_lines(records, read_table(spark, data_dir, "exclusion_register"), countries)
+    lines = materialize(lines, "basin-lines")
+    write_basin_lists(lines, output_dir or scratch_path(spark, "lists"), countries)
+    return lines
+
+
+def netcdf_header_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The names, dimensions, types and units that each source's files declare, to find files that disagree."""
+    root, listing = unpack_delivery(spark, data_dir, path_pattern(DEFAULTS.forcing_folder, DEFAULTS.target_folder))
+    return _store(*inventory_headers(listing, root), output_dir, "header_inventory")

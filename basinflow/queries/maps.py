@@ -72,15 +72,17 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first outline and its centroid for each badly modelled basin, null where there is none."""
-    places = layers.station_places(read_table(spark, data_dir, "basin_outlines"))
-    located = layers.locate_flagged(_flagged(spark, data_dir), places)
+    flagged = _flagged(spark, data_dir)
+    places = layers.station_places(read_table(spark, data_dir, "basin_outlines"), flagged)
+    located = layers.locate_flagged(flagged, places)
     return located.select("list_name", "station_id", "fail_count", "feature_id", "lon", "lat")
 
 
 def outlines_with_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outline with the span of its basin's discharge record."""
     shapes, entries = read_tables(spark, data_dir, "basin_outlines", "flow_observations")
-    return layers.outlines_with_coverage(shapes, record_spans(entries, "ts")).select("feature_id", *REPORT_COLUMNS)
+    report = materialize(record_spans(entries, "ts"), "coverage")
+    return layers.outlines_with_coverage(shapes, report).select("feature_id", *REPORT_COLUMNS)
 
 
 def assign_crs(spark: SparkSession, data_dir: str) -> DataFrame:

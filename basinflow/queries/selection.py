@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.functions.columns import columns_like, nan_to_null
@@ -81,3 +83,12 @@ def basin_series(
     """One variable of one basin over time; by default Daymet's evaporation in the basin with most samples."""
     samples = read_samples(spark, data_dir, source)
     return selection.basin_series(samples, *(basin or selection.busiest_basin(samples)), variable)
+
+
+def basin_discharge_series(
+    spark: SparkSession, data_dir: str, basin: tuple[str, str] | None = None, variables: Sequence[str] = ()
+) -> DataFrame:
+    """One basin's discharge and flags over time; by default all of them, in the US basin with the least id."""
+    observations = read_table(spark, data_dir, "flow_observations")
+    basin = basin or selection.in_countries(observations, ["USA"]).select(*BASIN).orderBy("station_id").first()
+    return selection.discharge_series(observations, basin, variables or columns_like(observations, "obs"))

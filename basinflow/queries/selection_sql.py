@@ -39,3 +39,11 @@ busiest AS (SELECT country, station_id FROM daymet GROUP BY ALL ORDER BY count(*
 SELECT country, station_id, row_number() OVER (ORDER BY ts, hru, pet NULLS FIRST) AS position, hru, ts,
        pet AS value
 FROM daymet JOIN busiest USING (country, station_id)"""
+
+BASIN_DISCHARGE_SERIES = f"""
+WITH {ENTRIES},
+series AS (
+    SELECT country, station_id, row_number() OVER (ORDER BY ts, seq) AS position, seq, ts, COLUMNS('obs')::DOUBLE
+    FROM entries WHERE country = 'USA' AND station_id = (SELECT min(station_id) FROM entries WHERE country = 'USA'))
+SELECT country, station_id, variable, position, seq, ts, value
+FROM series UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS('obs')))"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import takewhile
 from typing import Any
 
 BASIN = ("country", "station_id")
@@ -57,6 +58,10 @@ RDRS = Source(
 DAYMET = Source("daymet", ("prcp", "tmax", "tmin", "srad", "vp", "dayl", "pet"))
 SOURCES = (ERA5, EM_EARTH, RDRS, DAYMET)
 
+# What two of the sources carry besides their model inputs.
+COORDINATES = ("latitude", "longitude")
+FURTHER_VARIABLES = {RDRS.name: COORDINATES, DAYMET.name: COORDINATES}
+
 # The quality flags that a discharge file may carry beside q_obs.
 DISCHARGE_FLAGS = (
     "q_obs_is_ice_affected",
@@ -77,9 +82,10 @@ class Settings:
     """The choices of a conversion. The defaults give 42 weather columns and `q_obs`.
 
     Attributes:
-        countries: Countries whose basins are converted.
+        countries: Countries whose basins are converted, or None for all.
         sources: Weather products, in column order. A basin needs all of them, or exactly one.
-        inputs: Variables to keep as daily means. A name listed more than once gets its source as a suffix.
+        inputs: Variables to keep as daily means, from every source whose data has them. They may be spelt as in the
+            files. A name listed more than once gets its source as a suffix.
         summed: Variables to keep as daily totals instead, whether or not they are inputs.
         extremes: Variables that also get a daily maximum and minimum, with the pattern that names them.
         targets: Observed variables to attach.
@@ -88,9 +94,10 @@ class Settings:
         trial: Write to `{country}_testing` folders, apart from the real outputs.
         forcing_folder: Where weather files lie inside a basin's folder.
         target_folder: Where the discharge file lies inside a basin's folder.
+        further_variables: By source name, variables that its data is known to have beyond those it declares.
     """
 
-    countries: tuple[str, ...] = ("USA", "CAN")
+    countries: tuple[str, ...] | None = ("USA", "CAN")
     sources: tuple[Source, ...] = SOURCES
     inputs: tuple[str, ...] = tuple(variable for source in SOURCES for variable in source.variables)
     summed: tuple[str, ...] = ("prcp", "mtpr")
@@ -101,10 +108,15 @@ class Settings:
     trial: bool = False
     forcing_folder: str = "forcing/lumped"
     target_folder: str = "observations"
+    further_variables: Mapping[str, tuple[str, ...]] = field(default_factory=FURTHER_VARIABLES.copy)
 
     def __post_init__(self) -> None:
         if not self.sources:
             raise ValueError("At least one weather source is needed")
+        declared = {variable for source in self.sources for variable in source.variables}
+        for listed in ("inputs", "summed"):
+            spelt = (name if name in declared else name.lower().replace(".", "_") for name in getattr(self, listed))
+            object.__setattr__(self, listed, tuple(spelt))
         names = Counter(name.lower() for name in (*BASIN_DAY, *self.value_columns))
         clashes = sorted(name for name, uses in names.items() if uses > 1)
         if clashes:
@@ -138,13 +150,33 @@ class Settings:
         """The columns of a training table that follow its date."""
         return [*(rule.output for source in self.sources for rule in self.rules(source)), *self.targets]
 
+    @property
+    def sought_variables(self) -> list[str]:
+        """The inputs that the sources' known variables do not account for, which only the data can tell of."""
+        known = Counter(variable for source in self.sources for variable in self.variables(source))
+        return list(Counter(self.inputs) - known)
+
+    def variables(self, source: Source) -> tuple[str, ...]:
+        return tuple(dict.fromkeys([*source.variables, *self.further_variables.get(source.name, ())]))
+
+    def used_variables(self, source: Source) -> list[str]:
+        """A source's declared variables, and the further ones that are listed."""
+        return list(dict.fromkeys([*source.variables, *(rule.variable for rule in self.rules(source))]))
+
+    def with_variables_of(self, carried: Mapping[str, Collection[str]]) -> Settings:
+        """These settings, knowing the sought variables among those that each source's data has, by source name."""
+        further = dict(self.further_variables)
+        for name, variables in carried.items():
+            further[name] = (*further.get(name, ()), *sorted(set(self.sought_variables) & set(variables)))
+        return replace(self, further_variables=further)
+
     def output_name(self, variable: str, source: Source) -> str:
         return f"{variable}_{source.suffix}" if self.inputs.count(variable) > 1 else variable
 
     def rules(self, source: Source, *variables: str) -> list[Rule]:
         """The daily columns of a source, from all of its variables or only from those named."""
         rules = []
-        for variable in variables or source.variables:
+        for variable in variables or sorted(self.variables(source), key=lambda name: self._place(name, source)):
             name = self.output_name(variable, source)
             if variable in self.summed:
                 rules.append(Rule(variable, "sum", name))
@@ -160,5 +192,11 @@ class Settings:
         """The same basins and dates at a fraction of the cost, for jobs that need no weather values."""
         return replace(self, inputs=(), summed=(), extremes={})
 
+    def _place(self, variable: str, source: Source) -> int:
+        """Where the inputs list a source's variable. Of several mentions, the n-th is for the n-th source with it."""
+        mentions = [place for place, name in enumerate(self.inputs) if name == variable] or [-1]
+        earlier = takewhile(lambda other: other != source, self.sources)
+        return mentions[min(sum(variable in self.variables(other) for other in earlier), len(mentions) - 1)]
+
 
 DEFAULTS = Settings()

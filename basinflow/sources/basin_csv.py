@@ -14,10 +14,13 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -25,23 +28,30 @@ from pyspark.sql.types import NumericType
 from basinflow.functions.columns import nan_to_null, quoted
 from basinflow.operators.joins import union_all
 from basinflow.settings import BASIN, BASIN_DAY
-from basinflow.sources.files import write_once
+from basinflow.sources.files import UnreadableFile, list_files, map_files, spread_by_size, write_once
 from basinflow.storage import Folder, materialize, open_folder
 
-_MANIFEST_SCHEMA = "country string, station_id string, file_path string, n_rows bigint"
+_MANIFEST_SCHEMA = "country string, station_id string, file_path string, n_rows bigint, size_bytes bigint"
 _EMPTY_KEY = "%"
 
 
 def write_basin_csvs(
-    days: DataFrame, folder: str, label: str, *, basins: DataFrame | None = None, resume: bool = False
+    days: DataFrame,
+    folder: str,
+    label: str,
+    *,
+    basins: DataFrame | None = None,
+    resume: bool = False,
+    keep_older_in: str | None = None,
 ) -> DataFrame:
-    """Write each basin's dates and numbers in date order, and return `file_path` and `n_rows` per basin.
+    """Write each basin's dates and numbers in date order, and return its `file_path`, `n_rows` and `size_bytes`.
 
     `days` has one row per basin and date, so the calendar bounds the size of a file.
 
     Args:
         basins: Basins that get a file, if only a header, even when they have no day.
         resume: Add to the files of an earlier run, none of which is replaced. Otherwise they are an error.
+        keep_older_in: When resuming, write the basins afresh, and keep their earlier files in this new subfolder.
     """
     values = [field for field in days.schema if field.name not in BASIN_DAY]
     if texts := [field.name for field in values if not isinstance(field.dataType, NumericType)]:
@@ -57,25 +67,56 @@ def write_basin_csvs(
     if basins is not None:
         lines = union_all([lines, basins.selectExpr(*BASIN, "'' AS line")])
     ordered = lines.repartition(*BASIN).sortWithinPartitions("station_id", "country", "date").drop("date")
-    write = partial(_write_partition, target.uri, label, _header(columns))
+    write = partial(_write_partition, target.uri, label, _header(columns), keep_older_in)
     return materialize(ordered.mapInArrow(write, _MANIFEST_SCHEMA), "written-files")
 
 
-def read_basin_csvs(spark: SparkSession, folder: str, label: str, columns: Sequence[str]) -> DataFrame:
-    """Read the files back as one table, taking each row's basin from its path.
+def read_basin_csvs(files: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Read the files that a listing or manifest of `folder` names as one table, in as many tasks as their sizes need.
 
-    `columns` names the numeric columns that follow the date. A file with another header is an error.
+    The table has each row's basin, `date` and the numeric `columns`; no other column is parsed, and a file whose header
+    lacks one is an error. The country begins the folder's name, and the id follows the last `_` of the file's.
     """
-    schema = ", ".join(["date date", *(f"{quoted(name)} double" for name in columns)])
-    countries = [f"{folder}/{name}" for name in _country_folders(Folder(spark, folder), label)]
-    rows = spark.read.csv(
-        countries, schema=schema, header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
-    )
-    return rows.select(
-        _unescaped("substring_index(substring_index(_metadata.file_path, '/', -2), '_', 1)").alias("country"),
-        _unescaped("substring_index(_metadata.file_name, '.', 1)").alias("station_id"),
-        "*",
-    )
+    schema = ", ".join(["country string, station_id string, date date", *(f"{quoted(c)} double" for c in columns)])
+    read = partial(_read_partition, Folder(files.sparkSession, folder).uri, list(columns))
+    return spread_by_size(files).select("file_path").mapInArrow(read, schema)
+
+
+def common_columns(files: DataFrame, folder: str) -> list[str]:
+    """The columns beside the date that the headers of all the listed files have."""
+    headers = map_files(spread_by_size(files).select("file_path"), folder, _read_header, "names array<string>")
+    first, *others = sorted(names for (names,) in headers.distinct().collect()) or [[]]
+    return [name for name in first if name != "date" and all(name in names for names in others)]
+
+
+def list_basin_csvs(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """The listing of a folder's per-basin files, where no manifest or list of basins is at hand."""
+    return list_files(spark, folder).where(F.col("file_path").rlike(rf"^[^/]*_{re.escape(label)}/[^/]*\.csv\z"))
+
+
+def basin_csv_path(label: str) -> Column:
+    """Where the file of an archive's basin lies. Such a basin's keys are letters and digits, and need no escapes."""
+    return F.concat("country", F.lit(f"_{label}/"), "station_id", F.lit(".csv"))
+
+
+def _read_header(folder: fs.FileSystem, file_path: str) -> Iterator[dict]:
+    with io.TextIOWrapper(folder.open_input_file(file_path), "utf-8", newline="") as file:
+        yield {"names": next(csv.reader(file), [])}
+
+
+def _read_partition(uri: str, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder, types = open_folder(uri), {"date": pa.date32(), **dict.fromkeys(columns, pa.float64())}
+    wanted = arrow_csv.ConvertOptions(column_types=types, include_columns=list(types))
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        try:
+            with folder.open_input_file(path) as file:
+                days = arrow_csv.read_csv(file, arrow_csv.ReadOptions(use_threads=False), convert_options=wanted)
+        except (KeyError, pa.ArrowInvalid) as error:
+            raise UnreadableFile(f"{path} has another header or a malformed line: {error}") from error
+        parent, name = path.split("/")[-2:]
+        keys = (parent.partition("_")[0], name.rpartition("_")[2].partition(".")[0])
+        basin = [pa.repeat(_unescaped(key), len(days)) for key in keys]
+        yield from pa.table([*basin, *days.columns], names=[*BASIN, *types]).to_batches()
 
 
 def _country_folders(folder: Folder, label: str) -> list[str]:
@@ -89,14 +130,15 @@ def _header(columns: Sequence[str]) -> bytes:
 
 
 def _write_partition(
-    uri: str, label: str, header: bytes, batches: Iterator[pa.RecordBatch]
+    uri: str, label: str, header: bytes, keep_older_in: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     folder, written = open_folder(uri), []
     pieces = (piece for batch in batches for piece in _text_by_basin(batch))
     for (country, station_id), own in groupby(pieces, key=itemgetter(0, 1)):
         path, text = f"{_escaped(country)}_{label}/{_escaped(station_id)}.csv", b"".join(map(itemgetter(2), own))
-        write_once(folder, path, header + text)
-        written.append({"country": country, "station_id": station_id, "file_path": path, "n_rows": text.count(b"\n")})
+        write_once(folder, path, header + text, keep_older_in)
+        sizes = {"n_rows": text.count(b"\n"), "size_bytes": len(header) + len(text)}
+        written.append({"country": country, "station_id": station_id, "file_path": path, **sizes})
     if written:
         yield pa.RecordBatch.from_pylist(written)
 
@@ -114,7 +156,5 @@ def _escaped(key: str) -> str:
     return re.sub("[^A-Za-z0-9-]", lambda other: "%" + other[0].encode().hex("%").upper(), key) or _EMPTY_KEY
 
 
-def _unescaped(reported: str) -> Column:
-    """The key behind part of a path as Spark reports it, that is, with each percent sign escaped once more."""
-    decoded = f"if(url_decode({reported}) = '{_EMPTY_KEY}', '', url_decode(url_decode({reported})))"
-    return F.expr(f"if(contains({reported}, '%'), {decoded}, {reported})")
+def _unescaped(part: str) -> str:
+    return "" if part == _EMPTY_KEY else unquote(part)

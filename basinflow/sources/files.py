@@ -11,11 +11,13 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timezone
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,11 +60,15 @@ def read_bytes(folder: fs.FileSystem, path: str) -> bytes:
         return file.read()
 
 
-def write_once(folder: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write a file unless it exists. It gets its name only when whole, so a task may die or run twice."""
+def write_once(folder: fs.FileSystem, path: str, content: bytes, keep_older_in: str | None = None) -> None:
+    """Write a file unless it exists. It gets its name only when whole, so a task may die or run twice.
+
+    With `keep_older_in`, an existing file makes way: it is kept, whole, under the same path below that folder.
+    """
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"{path!r} is not a plain relative path")
-    if folder.get_file_info(path).is_file:
+    exists, kept = folder.get_file_info(path).is_file, f"{keep_older_in}/{path}"
+    if exists and (not keep_older_in or folder.get_file_info(kept).is_file):
         return
     parent = posixpath.dirname(path)
     if parent:
@@ -70,39 +76,59 @@ def write_once(folder: fs.FileSystem, path: str, content: bytes) -> None:
     unfinished = posixpath.join(parent, uuid.uuid4().hex + UNFINISHED_MARK)
     with folder.open_output_stream(unfinished) as file:
         file.write(content)
+    if exists:
+        folder.create_dir(posixpath.dirname(kept))
+        folder.move(path, kept)
     folder.move(unfinished, path)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`, with its relative `file_path`, `size_bytes` and `modified_at` in UTC.
+def look_up_files(rows: DataFrame, root: str) -> DataFrame:
+    """Add `size_bytes` and `modified_at` to rows with a `file_path` below `root`; both are null if it is no file.
 
-    One task lists the top two levels, which reach the basin folders; those are then listed in parallel.
+    Where the paths are known, this takes the place of a listing, because any number of tasks can share it.
     """
-    schema = f"{SCHEMAS['archive_listing']}, is_folder boolean"
-    if not Folder(spark, root).exists():
-        return empty_table(spark, SCHEMAS["archive_listing"])
-    top = map_files(spark.range(1, numPartitions=1), root, _list_top_levels, schema)
-    files = map_files(top.repartition(spark.sparkContext.defaultParallelism), root, _list_below, schema)
-    return materialize(files.where("NOT is_folder").drop("is_folder"), "listing")
+    uri = Folder(rows.sparkSession, root).uri
 
+    @F.arrow_udf("size_bytes bigint, modified_at timestamp_ntz")
+    def look_up(paths: pa.Array) -> pa.Array:
+        found = (info if info.is_file else None for info in open_folder(uri).get_file_info(paths.to_pylist()))
+        kind = pa.struct({"size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
+        return pa.array([info and _entry(info) for info in found], kind)
 
-def _entries(folder: fs.FileSystem, path: str, recursive: bool = False) -> Iterator[dict]:
-    for info in folder.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        yield {
-            "file_path": info.path,
-            "size_bytes": info.size,
-            "modified_at": info.mtime and info.mtime.astimezone(timezone.utc).replace(tzinfo=None),
-            "is_folder": info.type == fs.FileType.Directory,
-        }
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return spread.withColumn("_file", look_up("file_path")).select(*rows.columns, "_file.*")
 
 
-def _list_top_levels(folder: fs.FileSystem, **_) -> Iterator[dict]:
-    for entry in _entries(folder, ""):
-        yield from _entries(folder, entry["file_path"]) if entry["is_folder"] else [entry]
-
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below `root`, with its relative `file_path`, `size_bytes` and `modified_at` in UTC.
 
-def _list_below(folder: fs.FileSystem, **entry) -> Iterable[dict]:
-    return _entries(folder, entry["file_path"], recursive=True) if entry["is_folder"] else [entry]
+    The folders of the first and the second level are dealt out to tasks. A file system gives the names in one folder
+    only as one stream, so for a folder with very many children prefer `look_up_files`.
+    """
+    schema = f"{SCHEMAS['archive_listing']}, is_folder boolean"
+    if not Folder(spark, root).exists():
+        return empty_table(spark, SCHEMAS["archive_listing"])
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
+    entries = map_files(top, root, partial(_list_below, False), schema)
+    for recursive in (False, True):
+        spread = entries.repartition(spark.sparkContext.defaultParallelism)
+        entries = map_files(spread, root, partial(_list_below, recursive), schema)
+    return materialize(entries.where("NOT is_folder").drop("is_folder"), "listing")
+
+
+def _entry(info: fs.FileInfo) -> dict:
+    return {
+        "file_path": info.path,
+        "size_bytes": info.size,
+        "modified_at": info.mtime and info.mtime.astimezone(timezone.utc).replace(tzinfo=None),
+        "is_folder": info.type == fs.FileType.Directory,
+    }
+
+
+def _list_below(recursive: bool, folder: fs.FileSystem, **entry) -> Iterable[dict]:
+    if not entry["is_folder"]:
+        return [entry]
+    return map(_entry, folder.get_file_info(fs.FileSelector(entry["file_path"], recursive=recursive)))
 
 
 def spread_by_size(listing: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import column_name, columns_like, nan_to_null, quoted, text_literal
-from basinflow.sources.files import map_files, read_bytes, spread_by_size
+from basinflow.sources.files import UnreadableFile, map_files, read_bytes, spread_by_size
 from basinflow.sources.netcdf_format import read_stamps, read_variables
 
 CELLS_PER_BLOCK = 4096
 
+_BAD_CONTENT = (ValueError, TypeError, OverflowError)
 _VARIABLES = "array<struct<variable: string, cells: array<double>>>"
 # `by_unit` holds the variables over (time, hru) and `by_time` those over time alone. A file gives at least one
 # block. An unreadable file gives exactly one, with only `file_path` and `error`.
@@ -43,13 +44,33 @@ def decode_contents(files: DataFrame) -> DataFrame:
     return map_files(files.select("file_path", "file_bytes"), None, _decode, _BLOCK_SCHEMA)
 
 
+def read_declarations(listing: DataFrame, root: str) -> DataFrame:
+    """A row per listed file, with the `variables` that it declares or the `reason` why it is unreadable."""
+    variables = "array<struct<variable: string, dimensions: string, stored_type: string, units: string>>"
+    schema = f"file_path string, reason string, variables {variables}"
+    return map_files(spread_by_size(listing).select("file_path"), root, _declarations, schema)
+
+
+def _declarations(folder: fs.FileSystem, file_path: str) -> Iterator[dict]:
+    content = read_bytes(folder, file_path)
+    try:
+        variables = read_variables(content)
+        if "time" not in variables:
+            raise UnreadableFile("no time variable")
+    except _BAD_CONTENT as error:
+        yield {"file_path": file_path, "reason": str(error)}
+        return
+    declared = [(name, ",".join(each.dimensions), each.stored_type, each.units) for name, each in variables.items()]
+    yield {"file_path": file_path, "variables": declared}
+
+
 def _decode(folder: fs.FileSystem | None, file_path: str, file_bytes: bytes | None = None, **kept) -> Iterator[dict]:
     # Storage errors are left to fail the task, which Spark retries. Only bad content goes to quarantine.
     blocks = _blocks(read_bytes(folder, file_path) if file_bytes is None else file_bytes)
     try:
         # Whatever is wrong with a file shows by its first block.
         first = next(blocks)
-    except (ValueError, TypeError, OverflowError) as error:
+    except _BAD_CONTENT as error:
         first = {"error": str(error)}
     for block in chain([first], blocks):
         yield {"file_path": file_path, **kept, **block}

@@ -20,6 +20,7 @@ _HDF5_SIGNATURE = b"\x89HDF\r\n\x1a\n"
 _OFFSET_BYTES = {b"CDF\x01": 4, b"CDF\x02": 8}
 # The classic type codes: byte, char, short, int, float and double.
 _TYPES = {1: ">i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
+_TYPE_NAMES = {"i1": "byte", "S1": "char", "i2": "short", "i4": "int", "f4": "float", "f8": "double"}
 
 _UNIT_MICROS = {"day": 86_400_000_000, "hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000}
 _TIME_UNITS = re.compile(
@@ -34,6 +35,15 @@ class Variable(NamedTuple):
     attributes: dict
     stored: np.ndarray
 
+    @property
+    def stored_type(self) -> str:
+        return _TYPE_NAMES.get(self.stored.dtype.str[1:], self.stored.dtype.name)
+
+    @property
+    def units(self) -> str:
+        units = self.attributes.get("units")
+        return units if isinstance(units, str) else ""
+
     def values(self, steps: slice = slice(None)) -> np.ndarray:
         """The values at some time steps as flat doubles, scaled and offset, with NaN for the fill value."""
         stored = self.stored[steps].ravel()

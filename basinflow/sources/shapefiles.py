@@ -8,8 +8,10 @@ into stretches of records, and the stretches are then decoded in parallel.
 from __future__ import annotations
 
 import io
+import math
+import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 from typing import BinaryIO
 
@@ -19,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
-from basinflow.functions.geometry import RINGS_TYPE
-from basinflow.sources.files import UnreadableFile, map_files, spread_by_size
+from basinflow.functions.geometry import RINGS_TYPE, closed_rings
+from basinflow.functions.projection import NORTH_AMERICA_ALBERS
+from basinflow.sources.files import UnreadableFile, map_files, read_bytes, spread_by_size
 from basinflow.storage import materialize
 
 # The fields that identify a basin, by the column that each becomes.
 BASIN_FIELDS = {"country": "Country", "station_id": "Station_id"}
 RECORDS_PER_STRETCH = 64
+# A file without a `.prj` is taken to hold degrees.
+UNDECLARED, GEOGRAPHIC = IN_DEGREES = ("none", "geographic")
 
 _SHP_SIGNATURE = (9994).to_bytes(4, "big")
 _SHP_HEADER_BYTES = 100
@@ -37,49 +42,102 @@ _DBF_VERSIONS = (0x03, 0x83, 0x8B)
 
 
 def read_outlines(
-    listing: DataFrame, root: str, fields: Mapping[str, str] = BASIN_FIELDS
+    listing: DataFrame,
+    root: str,
+    fields: Mapping[str, str] = BASIN_FIELDS,
+    *,
+    accept: Collection[str] | None = None,
+    keep_indent: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Decode the shapefiles that a listing of `root` names.
 
-    Returns the outlines (`stem`, `record_no` from 1, the `fields` as text, `rings`), without null shapes and
-    deleted records, and the files that are unpaired or damaged (`file_path`, `reason`). A pair gives either
-    all of its outlines or none.
+    Returns the outlines (`stem`, `record_no` from 1, the `fields` as text, `rings`, and the system that the `.prj`
+    `declared`), without null shapes and deleted records, and the files that are unpaired or damaged (`file_path`,
+    `reason`). A pair gives either all of its outlines or none.
+
+    Args:
+        accept: The values of `declared` to read; other files are set aside. By default coordinates are taken as stored.
+        keep_indent: Keep the blanks before a field's text. Those after it are always padding.
     """
     pairs = (
-        listing.where(F.col("file_path").rlike(r"\.(shp|dbf)\z"))
+        listing.where(F.col("file_path").rlike(r"\.(shp|dbf|prj)\z"))
         .groupBy(F.expr("left(file_path, length(file_path) - 4) AS base"))
         .agg(F.expr("collect_list(file_path) AS paths"), F.expr("sum(size_bytes) AS size_bytes"))
     )
     stretches = map_files(
         spread_by_size(pairs).select("base", "paths"),
         root,
-        _check_and_cut,
-        "file_path string, reason string, base string, first int, offsets array<bigint>, size_bytes bigint",
+        partial(_check_and_cut, accept),
+        "file_path string, reason string, base string, declared string, first int, offsets array<bigint>, "
+        "size_bytes bigint",
     )
     stretches = materialize(stretches, "stretches")
     records = map_files(
-        spread_by_size(stretches.where("reason IS NULL")).select("base", "first", "offsets"),
+        spread_by_size(stretches.where("reason IS NULL")).select("base", "declared", "first", "offsets"),
         root,
         partial(_decode_stretch, list(fields.values())),
-        "base string, record_no int, fields array<string>, xs array<array<double>>, ys array<array<double>>",
+        "base string, declared string, record_no int, fields array<string>, "
+        "xs array<array<double>>, ys array<array<double>>",
     )
+    text = "fields[{}]" if keep_indent else "ltrim(fields[{}])"
     outlines = records.selectExpr(
         "substring_index(base, '/', -1) AS stem",
         "record_no",
-        *(f"fields[{place}] AS {quoted(column)}" for place, column in enumerate(fields)),
+        *(f"{text.format(place)} AS {quoted(column)}" for place, column in enumerate(fields)),
         f"CAST(zip_with(xs, ys, (x, y) -> arrays_zip(x, y)) AS {RINGS_TYPE}) AS rings",
+        "declared",
     )
     return outlines, stretches.where("reason IS NOT NULL").select("file_path", "reason")
 
 
+def read_map_shapes(listing: DataFrame, root: str, fields: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """As `read_outlines`, with closed rings in the map's projection, which `crs` names.
+
+    Files in degrees, or without a `.prj`, are projected. Those in any other projection are set aside.
+    """
+    albers = NORTH_AMERICA_ALBERS
+    shapes, quarantine = read_outlines(listing, root, fields, accept=(*IN_DEGREES, albers.crs), keep_indent=True)
+    shapes = shapes.withColumn("rings", F.filter(closed_rings(), lambda ring: F.size(ring) > 0))
+    projected = F.when(F.col("declared") == albers.crs, F.col("rings")).otherwise(albers.rings("rings"))
+    return shapes.withColumns({"rings": projected, "crs": F.lit(albers.crs)}), quarantine
+
+
+def declared_system(prj: str) -> str:
+    """What the well-known text of a `.prj` declares: `geographic` degrees, the map's projection, or `other`."""
+    text, albers = prj.lstrip("\ufeff \r\n").lower(), NORTH_AMERICA_ALBERS
+    # Each number by its parameter's name or its keyword. The last unit is that of the coordinates.
+    found = re.findall(r'(\w+)\s*\[\s*"([^"]*)"\s*,\s*(-?\d+\.?\d*)', text)
+    numbers = {name if keyword == "parameter" else keyword: float(number) for keyword, name, number in found}
+
+    def has(value: float, *names: str) -> bool:
+        return any(math.isclose(numbers.get(name, math.nan), value, rel_tol=1e-9) for name in names)
+
+    if text.startswith(("geogcs", "geogcrs")) and has(0, "primem") and has(math.radians(1), "unit", "angleunit"):
+        return GEOGRAPHIC
+    signs = [
+        re.search(r'projection\s*\[\s*"albers', text),
+        {numbers.get("standard_parallel_1"), numbers.get("standard_parallel_2")} == set(albers.parallels),
+        has(albers.origin_lon, "central_meridian", "longitude_of_center"),
+        has(albers.origin_lat, "latitude_of_origin", "latitude_of_center"),
+        has(albers.axis, "spheroid") and has(1, "unit"),
+        not any(map(numbers.get, ("primem", "false_easting", "false_northing"))),
+    ]
+    return albers.crs if all(signs) else "other"
+
+
 def _open(folder: fs.FileSystem, path: str) -> BinaryIO:
     return io.BufferedReader(folder.open_input_file(path), 2**16)
 
 
-def _check_and_cut(folder: fs.FileSystem, base: str, paths: list[str]) -> Iterator[dict]:
+def _check_and_cut(
+    accept: Collection[str] | None, folder: fs.FileSystem, base: str, paths: list[str]
+) -> Iterator[dict]:
     try:
-        if len(paths) < 2:
-            raise UnreadableFile("no .dbf file" if paths[0].endswith(".shp") else "no .shp file")
+        if lacking := [extension for extension in (".shp", ".dbf") if base + extension not in paths]:
+            raise UnreadableFile(f"no {lacking[0]} file")
+        declared = declared_system(_text(read_bytes(folder, f"{base}.prj")) or "") if len(paths) > 2 else UNDECLARED
+        if accept is not None and declared not in accept:
+            raise UnreadableFile(f"the coordinate system of the .prj is '{declared}', and not one of {list(accept)}")
         with _open(folder, f"{base}.shp") as shp, _open(folder, f"{base}.dbf") as dbf:
             bounds, n_records = _shape_bounds(shp), _FieldTable(dbf).n_records
         if len(bounds) - 1 != n_records:
@@ -89,11 +147,11 @@ def _check_and_cut(folder: fs.FileSystem, base: str, paths: list[str]) -> Iterat
         return
     for first in range(0, n_records, RECORDS_PER_STRETCH):
         *offsets, end = bounds[first : first + RECORDS_PER_STRETCH + 1]
-        yield {"base": base, "first": first, "offsets": offsets, "size_bytes": end - offsets[0]}
+        yield {"base": base, "declared": declared, "first": first, "offsets": offsets, "size_bytes": end - offsets[0]}
 
 
 def _decode_stretch(
-    fields: list[str], folder: fs.FileSystem, base: str, first: int, offsets: list[int]
+    fields: list[str], folder: fs.FileSystem, base: str, declared: str, first: int, offsets: list[int]
 ) -> Iterator[dict]:
     with _open(folder, f"{base}.shp") as shp, _open(folder, f"{base}.dbf") as dbf:
         table = _FieldTable(dbf)
@@ -105,7 +163,7 @@ def _decode_stretch(
             starts = np.frombuffer(shp.read(4 * n_rings), "<i4")
             points = np.frombuffer(shp.read(16 * n_points), "<f8")
             xs, ys = (np.split(points[axis::2], starts)[1:] for axis in (0, 1))
-            yield {"base": base, "record_no": place + 1, "fields": texts, "xs": xs, "ys": ys}
+            yield {"base": base, "declared": declared, "record_no": place + 1, "fields": texts, "xs": xs, "ys": ys}
 
 
 def _shape_bounds(shp: BinaryIO) -> list[int]:
@@ -152,7 +210,9 @@ class _FieldTable:
         if dbf.seek(0, io.SEEK_END) < self._start + self.n_records * self._record_bytes:
             raise UnreadableFile(".dbf file cut off")
         self._dbf, self._spans, offset = dbf, {}, 1
-        for name, width in struct.iter_unpack("11s5xB15x", descriptors):
+        for name, kind, width, decimals in struct.iter_unpack("11sc4xBB14x", descriptors):
+            # A text field has no decimals, and uses their byte for widths beyond 255.
+            width += 256 * decimals if kind == b"C" else 0
             self._spans[_text(name.partition(b"\0")[0])] = slice(offset, offset + width)
             offset += width
 
@@ -167,7 +227,7 @@ class _FieldTable:
 
 def _text(padded: bytes) -> str | None:
     """A field without its padding. The format names no encoding; what is not UTF-8 is usually Latin-1."""
-    raw = padded.strip(b" \0")
+    raw = padded.lstrip(b"\0").rstrip(b" \0")
     try:
         return raw.decode() or None
     except UnicodeDecodeError:

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
 from basinflow.functions.geometry import RINGS_TYPE
-from basinflow.settings import DAYMET, DISCHARGE_FLAGS, EM_EARTH, ERA5, RDRS, SOURCES, Source
-
-COORDINATES = ("latitude", "longitude")
+from basinflow.settings import (
+    COORDINATES,
+    DAYMET,
+    DISCHARGE_FLAGS,
+    EM_EARTH,
+    ERA5,
+    FURTHER_VARIABLES,
+    RDRS,
+    SOURCES,
+    Source,
+)
 
 
 def forcing_schema(variables: Sequence[str]) -> str:
@@ -59,17 +67,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_samples(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """The weather samples of one source, built-in or your own."""
-    schema = SCHEMAS[source.table] if source in SOURCES else forcing_schema(source.variables)
-    return spark.read.schema(schema).parquet(table_path(data_dir, source.table))
+def read_samples(spark: SparkSession, data_dir: str, source: Source, sought: Sequence[str] = ()) -> DataFrame:
+    """The weather samples of one source, built-in or your own, with any `sought` variables that its table has."""
+    path = table_path(data_dir, source.table)
+    found = [name for name in spark.read.parquet(path).columns if name in sought] if sought else []
+    variables = dict.fromkeys([*source.variables, *FURTHER_VARIABLES.get(source.name, ()), *found])
+    return spark.read.schema(forcing_schema(list(variables))).parquet(path)
 
 
 def read_forcing(
-    spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES
+    spark: SparkSession, data_dir: str, sources: Sequence[Source] = SOURCES, sought: Sequence[str] = ()
 ) -> dict[Source, DataFrame]:
     """The weather samples of several sources."""
-    return {source: read_samples(spark, data_dir, source) for source in sources}
+    return {source: read_samples(spark, data_dir, source, sought) for source in sources}
 
 
 def read_delivered(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:

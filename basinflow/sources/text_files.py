@@ -58,17 +58,33 @@ def write_single_csv(
     return f"{folder}/{name}"
 
 
+def write_basin_lists(basins: DataFrame, folder: str, countries: Sequence[str]) -> None:
+    """Write each country's `line`s, in the order of `position`, as `allow_{country}.txt`. A task writes one file."""
+    spark, staging = basins.sparkSession, f"_staging-{uuid.uuid4().hex}"
+    ordered = basins.repartition("country").sortWithinPartitions("country", "position").select("country", "line")
+    ordered.write.partitionBy("country").text(f"{folder}/{staging}")
+    for country in countries:
+        if parts := Folder(spark, f"{folder}/{staging}/country={country}").names("part-*"):
+            (part,) = parts
+            Folder(spark, folder).rename(f"{staging}/country={country}/{part}", f"{_PREFIXED_LIST}{country}.txt")
+        else:
+            Folder(spark, folder).touch(f"{_PREFIXED_LIST}{country}.txt")
+
+
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """Read an exclusion register: country, station id, what is missing, and why."""
     return read_csv(spark, path, SCHEMAS["exclusion_register"])
 
 
 def read_attributes(spark: SparkSession, path: str) -> DataFrame:
-    """Read those columns of `basin_attributes` that a CSV's header names. It must name `row_id`."""
+    """Read those columns of `basin_attributes` that a CSV's header names. By default `row_id` follows the lines."""
     rows = read_csv(spark, path)
+    named = {name.lower() for name in rows.columns}
+    if "row_id" not in named:
+        rows = rows.withColumn("row_id", F.monotonically_increasing_id())
     fields = StructType.fromDDL(SCHEMAS["basin_attributes"])
-    wanted = [field for field in fields if field.name in ("row_id", *rows.columns)]
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in wanted))
+    wanted = [field for field in fields if field.name in {"row_id", *named}]
+    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in wanted))
 
 
 def read_flagged_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -81,9 +97,10 @@ def read_station_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of station metadata CSV files.
 
     A sound record has five fields, of which the last two are numbers or empty. Any other record has its text
-    in `malformed`.
+    in `malformed`, beside the fields that it has. Spark passes over names that begin with `_` or `.`.
     """
     fields = ("country", "station_id", "station_name", "lat", "lon")
+    ends_with_id = r"coalesce(station_name, lat, lon) IS NULL AND endswith(station_id, '\r')"
     # Records end at the line feed, so that a line break inside quotes stays as it is. The carriage return
     # of a CRLF line end is then taken off the last field.
     records = spark.read.csv(
@@ -99,6 +116,8 @@ def read_station_metadata(spark: SparkSession, folder: str) -> DataFrame:
     records = records.withColumns(
         {"file_name": source_file_name(), "lon": F.nullif(F.regexp_replace("lon", r"\r\z", ""), F.lit(""))}
     )
+    trimmed_id = F.expr(f"if({ends_with_id}, left(station_id, length(station_id) - 1), station_id)")
+    records = records.withColumn("station_id", trimmed_id)
     not_numbers = ~F.col("lat").rlike(_DECIMAL) | ~F.col("lon").rlike(_DECIMAL)
     text = F.to_csv(F.struct(*fields), {"escape": '"'})
     return records.select(

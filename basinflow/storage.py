@@ -1,6 +1,7 @@
 """Access to shared storage, and scratch space in the folder that `spark.checkpoint.dir` names.
 
-Nothing here overwrites or deletes existing data: writing a table where one already lies is an error.
+Nothing here overwrites or deletes existing data: writing a table where one already lies is an error. Only the
+intermediate tables of `materialize` are removed again, by the application that wrote them.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyarrow import fs
@@ -51,6 +52,10 @@ class Folder:
         if not self._fs.rename(self._child(old), target):
             raise OSError(f"Could not rename {old} to {new} in {self.uri}")
 
+    def clear_on_exit(self) -> None:
+        """Have a folder that this application has just made removed when the application ends."""
+        self._fs.deleteOnExit(self._location)
+
     def _child(self, name: str):
         return self._new_path(self._location, name)
 
@@ -66,7 +71,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="basinflow-"))
     return context.getCheckpointDir()
@@ -82,19 +87,22 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, for use by several later steps.
 
     Unlike a cache, a written table outlives lost executors, cuts the lineage, can be read by column and
-    shows the planner its true size.
+    shows the planner its true size. It is cleared away when the application ends.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, name))
+    path = scratch_path(rows.sparkSession, name)
+    table = write_table(rows, path, partition_by)
+    Folder(rows.sparkSession, path).clear_on_exit()
+    return table
 
 
 @contextmanager

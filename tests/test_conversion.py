@@ -1,23 +1,30 @@
 """Converting a folder tree from end to end, and resuming."""
 
 import json
+import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from basinflow.cli import main
 from basinflow.plans.conversion import convert_archive, convert_tables, read_rejections
+from basinflow.plans.ingest import ingest_archive
 from basinflow.plans.training import RejectedBasinError
 from basinflow.queries import conversion_sql
-from basinflow.queries.conversion import training_table
+from basinflow.queries.conversion import convert_raw_files, training_table
 from basinflow.queries.maps import flagged_marker_layer, gauges_per_division
-from basinflow.settings import DEFAULTS, Settings
+from basinflow.settings import DEFAULTS, RDRS, Settings
 from basinflow.sources.basin_csv import read_basin_csvs
 from basinflow.sources.tables import read_table
+from basinflow.sources.text_files import read_csv
+from basinflow.storage import scratch_root
 from tests.file_formats import dbf_bytes, series_file, shp_bytes
-from tests.support import assert_same_table, at, rows_of, run_sql, snapshot, table, write_files
+from tests.support import assert_same_table, at, box, rows_of, run_sql, snapshot, table, write_data_set, write_files
 
 DAYS = [at("1999-12-30") + timedelta(days=offset) for offset in range(4)]
+FATE = ("country", "station_id", "status", "n_rows")
+REGISTER = b"Country,Station_id,Missing,Reason\nCAN,02,dv,No discharge values available\n"
 
 
 def basin_files(basin, weather=None, observed=DAYS):
@@ -46,7 +53,7 @@ def test_a_stopped_conversion_resumes_and_a_finished_one_changes_nothing(spark,
     notes = [{"station_id": station, "reason": "No discharge values available"} for station in ("03", "04")]
     register = table(spark, "exclusion_register", notes)
 
-    assert rows_of(convert_archive(spark, archive, output, register=register)) == [
+    assert rows_of(convert_archive(spark, archive, output, register=register), *FATE) == [
         ("CAN", "01", "written", 4),
         ("USA", "01", "written", 4),
         ("USA", "02", "kept", None),
@@ -66,13 +73,68 @@ def test_a_stopped_conversion_resumes_and_a_finished_one_changes_nothing(spark,
 
     handed_over = []
     again = convert_archive(spark, archive, output, register=register, remove_outputs=handed_over.append)
-    assert rows_of(again.groupBy("status").count()) == [("kept", 4), ("rejected", 2), ("removed", 1), ("skipped", 1)]
+    assert rows_of(again.groupBy("status").count()) == [("kept", 4), ("obsolete", 1), ("rejected", 2), ("skipped", 1)]
     assert rows_of(*handed_over, "file_path") == [("USA_4sources/03.csv",)]
     assert snapshot(output) == after
 
     write_files(archive, basin_files("USA_06"))
-    repaired = convert_archive(spark, archive, output, register=register)
-    assert rows_of(repaired.where("status = 'written'")) == [("USA", "06", "written", 4)]
+    obsolete = tmp_path / "output/USA_4sources/03.csv"
+    repaired = convert_archive(spark, archive, output, register=register, remove_outputs=lambda _: obsolete.unlink())
+    changed = rows_of(repaired.where("status IN ('written', 'removed')"), *FATE)
+    assert changed == [("USA", "03", "removed", None), ("USA", "06", "written", 4)]
+
+
+def test_no_finished_or_barred_basin_reaches_the_stored_days(spark, tmp_path, as_if_large):
+    stations = ("done", "barred", "pending")
+    tables = write_data_set(
+        tmp_path / "tables",
+        archive_listing=[{"file_path": f"basin_data/USA_{station}/notes.txt"} for station in stations],
+        daymet_forcing=[{"station_id": station, "ts": stamp} for station in stations for stamp in DAYS],
+        flow_observations=[{"station_id": station, "ts": stamp} for station in stations for stamp in DAYS],
+        exclusion_register=[{"station_id": "barred", "reason": "No discharge values available"}],
+    )
+    output = write_files(tmp_path / "output", {"USA_4sources/done.csv": b"date\n"})
+    scratch = Path(scratch_root(spark))
+    earlier = set(scratch.glob("aligned-days-*"))
+    convert_tables(spark, tables, output)
+    stored = spark.read.parquet(*map(str, set(scratch.glob("aligned-days-*")) - earlier))
+    assert rows_of(stored, "station_id") == [("pending",)] * len(DAYS)
+
+
+def test_listed_variables_are_found_in_files_and_in_tables(spark, tmp_path):
+    weather = series_file(DAYS, {"RDRS_v2.1_P_TT_1.5m": [1.0] * 4, "latitude": [2.0] * 4, "Snow.Depth": [3.0] * 4}, 1)
+    files = {path.replace("daymet", "RDRS"): content for path, content in basin_files("USA_01", weather).items()}
+    settings = Settings(sources=(RDRS,), inputs=("RDRS_v2.1_P_TT_1.5m", "latitude", "Snow.Depth", "absent"))
+    delivered = write_data_set(tmp_path / "in", raw_files=[{"file_path": p, "file_bytes": b} for p, b in files.items()])
+    ingest_archive(spark, write_files(tmp_path / "archive", files), f"{tmp_path}/tables", settings)
+    table(spark, "exclusion_register", []).write.parquet(f"{tmp_path}/tables/exclusion_register.parquet")
+
+    for query, folder in (convert_raw_files, delivered), (training_table, f"{tmp_path}/tables"):
+        days = query(spark, folder, settings=settings)
+        assert days.columns[3:] == ["rdrs_v2_1_p_tt_1_5m", "latitude", "snow_depth", "q_obs"]
+        assert rows_of(days) == [("USA", "01", stamp.date(), 1, 2, 3, 0.5) for stamp in DAYS]
+
+
+def test_the_command_line_rebuilds_outdated_outputs_and_keeps_the_old_ones(spark, archive, tmp_path, capsys):
+    names = ("USA_4sources/01.csv", "USA_4sources/03.csv", "USA_4sources/06.csv", "MEX_4sources/05.csv")
+    output = write_files(tmp_path / "output", dict.fromkeys([*names, "USA_4sources/02.csv"], b"old"))
+    for name in names:
+        os.utime(f"{output}/{name}", (0, 0))
+    write_files(tmp_path, {"register.csv": REGISTER.replace(b"02", b"03")})
+    command = ["refresh", archive, output, "--register", f"{tmp_path}/register.csv"]
+    main(command)
+
+    *counts, pointer = capsys.readouterr().out.splitlines()
+    assert counts == ["keep: 1", "rebuild: 2", "reject: 1", "remove: 1"]
+    assert rows_of(read_csv(spark, pointer.split()[-1])) == [
+        (names[1], "remove", "barred by the exclusion register"),
+        (names[2], "reject", "daymet: empty file"),
+    ]
+    files = {path: content for path, (content, _) in snapshot(output).items() if "_4sources" in path}
+    assert sorted(path for path, content in files.items() if content != b"old") == [names[3], names[0]]
+    assert files[names[0]].count(b"\n") == 5 and sum(path.startswith("superseded/") for path in files) == 2
+    main(command)
+    assert capsys.readouterr().out.splitlines()[:-1] == ["keep: 3", "reject: 1", "remove: 1"]
 
 
 def test_a_strict_conversion_writes_nothing_if_a_file_is_unreadable(spark, archive, tmp_path):
@@ -86,29 +148,40 @@ def test_decoded_tables_convert_to_the_training_rows_of_their_listed_basins(spar
     assert len(list(tmp_path.rglob("*.csv"))) == written.count()
     listed = "country || '_' || station_id IN (SELECT split_part(file_path, '/', 2) FROM archive_listing)"
     expected = run_sql(f"FROM ({conversion_sql.TRAINING_TABLE}) WHERE {listed}", awkward_dir)
-    assert_same_table(read_basin_csvs(spark, str(tmp_path), "4sources", DEFAULTS.value_columns).toArrow(), expected)
+    assert_same_table(read_basin_csvs(written, str(tmp_path), DEFAULTS.value_columns).toArrow(), expected)
 
 
 def test_the_command_line_converts_and_reports(spark, archive, tmp_path, capsys):
     settings = {"countries": ["USA", "MEX"], "sources": ["daymet"], "inputs": ["prcp"]}
     inputs = {
         "settings.json": json.dumps(settings).encode(),
-        "register.csv": b"Country,Station_id,Missing,Reason\nCAN,02,dv,No discharge values available\n",
+        "register.csv": REGISTER,
+        "out/USA_1sources/02.csv": b"date,prcp,q_obs\n",
         "lists/allow_study.txt": b"USA_01\nUSA_02\nMEX_05\n",
     }
     write_files(tmp_path, inputs)
     chosen = ["--settings", f"{tmp_path}/settings.json"]
     filters = ["--register", f"{tmp_path}/register.csv", "--lists", f"{tmp_path}/lists"]
-    main(["convert", archive, f"{tmp_path}/out", *filters, *chosen])
+    main(["convert", archive, f"{tmp_path}/out", *filters, *chosen, "--save", f"{tmp_path}/manifest"])
     main(["coverage", f"{tmp_path}/out", f"{tmp_path}/reports", *chosen])
 
     printed = capsys.readouterr().out.splitlines()
-    assert printed == ["skipped: 1", "written: 2", f"{tmp_path}/reports/coverage_2_basins.csv"]
+    assert rows_of(read_csv(spark, printed.pop(2).split()[-1]), "file_path") == [("USA_1sources/02.csv",)]
+    assert printed == ["obsolete: 1", "written: 2", f"{tmp_path}/reports/coverage_2_basins.csv"]
     lines = (tmp_path / "out/MEX_1sources/05.csv").read_text().splitlines()
     assert lines[:3] == ["date,prcp,q_obs", "1999-12-30,1.0,0.5", "1999-12-31,,0.5"]
     report = (tmp_path / "reports/coverage_2_basins.csv").read_text().splitlines()
     assert report[1:] == [f"{basin},1999-12-30,2000-01-02,0.0,1990,2000" for basin in ("MEX,05", "USA,01")]
 
+    main(["coverage", f"{tmp_path}/out", f"{tmp_path}/again", *chosen, "--manifest", f"{tmp_path}/manifest"])
+    assert (tmp_path / "again/coverage_2_basins.csv").read_text().splitlines() == report
+    tables = write_data_set(tmp_path / "tables", basin_outlines=[{"rings": [box(-97, 39, -95, 41)]}, {"rings": []}])
+    main(["atlas", printed[-1], tables, f"{tmp_path}/atlas"])
+    histograms, legend, layer = (spark.read.parquet(f"{tmp_path}/atlas/{n}") for n in ("histograms", "legend", "layer"))
+    assert rows_of(histograms.groupBy("n_basins").count()) == [(0, 114), (1, 6)]
+    assert rows_of(legend) == [(1990, 2000, 2, 0, "1990-2000 (2)")]
+    assert rows_of(layer, "station_id", "class_index", "label", "crs") == [("01", 0, "1990-2000 (2)", "ESRI:102008")]
+
 
 def test_an_ingested_archive_serves_the_queries(spark, archive, tmp_path, capsys):
     square = shp_bytes([[[(-98, 38), (-98, 42), (-94, 42), (-94, 38), (-98, 38)]]])
@@ -117,7 +190,7 @@ def test_an_ingested_archive_serves_the_queries(spark, archive, tmp_path, capsys
         "basins.dbf": dbf_bytes([{"Country": "USA", "Station_id": "00000001"}]),
         "states.shp": square,
         "states.dbf": dbf_bytes([{"NAME": "Midland"}], fields=[("NAME", 20)]),
-        "attributes.csv": b"station_id,country,geology,gauge_lon,gauge_lat,row_id\n007,USA,chalk,-96,40.5,1\n",
+        "attributes.csv": b"Station_id,Country,geology,gauge_lon,gauge_lat\n007,USA,chalk,-96,40.5\n007,USA,,0,0\n",
         "worst.csv": b"basin,count\n1,50\n2,10\n",
     }
     side, tables = write_files(tmp_path / "side", side_files), f"{tmp_path}/tables"
@@ -132,7 +205,7 @@ def test_an_ingested_archive_serves_the_queries(spark, archive, tmp_path, capsys
     assert rows == [(*basin, *day) for basin in basins for day in days]
     assert read_table(spark, tables, "daymet_forcing").where("loaded_at IS NULL").isEmpty()
     assert rows_of(flagged_marker_layer(spark, tables)) == [("worst", "00000001", 50, 1, -96, 40, 41)]
-    assert rows_of(read_table(spark, tables, "basin_attributes"), "station_id", "area_km2") == [("007", None)]
+    assert rows_of(read_table(spark, tables, "basin_attributes"), "row_id", "area_km2") == [(0, None), (1, None)]
     assert rows_of(gauges_per_division(spark, tables)) == [(1, None, "Midland", 1)]
 
 

@@ -66,6 +66,26 @@ def test_malformed_metadata_records_go_to_quarantine(spark, tmp_path):
     assert rows_of(quarantine) == [(path, text.decode()) for path in paths for text in malformed]
 
 
+def test_no_metadata_file_is_hidden_by_its_name(spark, tmp_path):
+    paths = sorted(f"metadata/{name}.csv" for name in ("a", "_b", ".c", "%5Fb", "d:e+f", "[g]"))
+    files = [{"file_path": path, "file_bytes": HEADER + b"\nUSA,01,x,1,2"} for path in paths]
+    stations = ingest.scan_csv_table(spark, write_data_set(tmp_path, raw_files=files))
+    assert rows_of(stations, "file_path") == [(path,) for path in paths]
+
+
+def test_each_country_gets_a_sorted_list_of_its_usable_basins(spark, tmp_path):
+    records = [b"USA,10,x,1,2", b"USA,02", b"USA,", b'"USA"," 3","a\r\nb",north,2,3', b"CAN,02,", b"USA,10", b"USA,04"]
+    folder = write_data_set(
+        tmp_path / "in",
+        raw_files=[{"file_path": "metadata/a.csv", "file_bytes": b"\r\n".join([HEADER, *records, b"FRA,05", b""])}],
+        exclusion_register=[{"country": "CAN", "station_id": "04", "reason": "no discharge values AVAILABLE"}],
+    )
+    lines = ingest.usable_basin_lists(spark, folder, f"{tmp_path}/out", ["USA", "CAN", "MEX"])
+    assert rows_of(lines, "line", "position") == [("CAN_02", 1), ("USA_ 3", 1), ("USA_02", 2), ("USA_10", 3)]
+    written = {path.name: path.read_text() for path in tmp_path.glob("out/*.txt")}
+    assert written == {"allow_USA.txt": "USA_ 3\nUSA_02\nUSA_10\n", "allow_CAN.txt": "CAN_02\n", "allow_MEX.txt": ""}
+
+
 def test_sample_metadata_is_read_as_by_the_csv_module(spark, data_dir):
     actual, expected = ingest.scan_csv_table(spark, data_dir).toArrow(), []
     for file in pq.read_table(f"{data_dir}/raw_files.parquet").to_pylist():
@@ -94,7 +114,10 @@ def test_the_coverage_report_is_one_sorted_file_named_by_its_size(spark, awkward
 
 def test_the_worst_basins_are_written_as_a_flagged_list(spark, data_dir, tmp_path):
     ranked = hydrology.worst_basins_by_nse(spark, data_dir, str(tmp_path))
-    worst = rows_of(ranked, "position", "station_id", "fail_count")
+    overall = rows_of(ranked.where("position <= 20"), "position", "country", "station_id", "fail_count")
+    header, *records = records_in(*tmp_path.glob("ranking/*.csv"))
+    assert header == ["country", "basin", "count"] and records == [list(map(str, row[1:])) for row in overall]
+    worst = rows_of(ranked.where("map_position <= 20"), "map_position", "station_id", "fail_count")
     (path,) = tmp_path.glob("*.csv")
     assert records_in(path) == [["basin", "count"], *([station, str(count)] for _, station, count in worst)]
     assert rows_of(read_flagged_lists(spark, str(tmp_path))) == sorted((path.stem, *row[1:]) for row in worst)

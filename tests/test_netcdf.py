@@ -267,3 +267,31 @@ def test_stream_raw_ingest(spark, delivery, tmp_path):
     n_entries = sum(len(file.stamps) for file in files if file.finished and "q_obs" in file.variables)
     assert store.values.read().where("variable = 'q_obs'").count() == n_entries
     assert rows_of(store.quarantine.read(), "file_path") == paths_of(f for f in files if f.finished and not f.variables)
+
+
+def test_the_inventory_shows_how_files_differ_in_what_they_declare(spark, tmp_path):
+    other_units = time_only([1], " days since 1980-01-01", kind="i")
+    files = {
+        "USA_01/forcing/lumped/ERA5_a.nc": packed_file(),
+        "USA_01/forcing/lumped/ERA5_b.nc": packed_file(version=2),
+        "USA_01/forcing/lumped/ERA5_c.nc.tmp": other_units,
+        "USA_01/forcing/lumped/ERA5_d.nc": packed_file()[:-9],
+        "MEX_02/forcing/lumped/ERA5_RDRS.nc": other_units,
+        "MEX_02/observations/MEX_02_daily_flow_observations.nc": other_units,
+    }
+    rows = [{"file_path": f"basin_data/{path}", "file_bytes": content} for path, content in files.items()]
+    inventory = ingest.netcdf_header_inventory(spark, write_data_set(tmp_path / "in", raw_files=rows), str(tmp_path))
+    odd_time = ("time", "time", "int", " days since 1980-01-01", 1, 1, 0)
+    assert rows_of(inventory.drop("first_file")) == [
+        ("ERA5", "T_1.5m", "time,hru", "short", "", 2, 1, 1),
+        ("ERA5", "flag", "time", "byte", "", 2, 1, 1),
+        ("ERA5", "latitude", "hru", "double", "", 2, 1, 1),
+        ("ERA5", "mtpr", "time,hru", "float", "", 2, 1, 1),
+        ("ERA5", *odd_time),
+        ("ERA5", "time", "time", "int", "hours since 1950-01-01 06:00:00", 2, 1, 0),
+        ("ERA5", "time_bnds", "time,bounds", "double", "", 2, 1, 1),
+        ("RDRS", *odd_time),
+        ("observations", *odd_time),
+    ]
+    assert rows_of(inventory.where("variable = 'flag'"), "first_file") == [(rows[0]["file_path"],)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/*_quarantine")) == [(rows[3]["file_path"], "cut off")]

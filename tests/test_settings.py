@@ -37,3 +37,14 @@ def test_settings_come_from_plain_values():
     values = {"countries": ["MEX"], "sources": ["daymet", {"name": "Own", "variables": ["x"]}], "inputs": ["x"]}
     expected = Settings(countries=("MEX",), sources=(DAYMET, Source("Own", ("x",))), inputs=("x",))
     assert Settings.from_mapping(values) == expected
+
+
+def test_inputs_may_be_spelt_as_in_the_files_and_come_in_the_order_listed():
+    settings = Settings.from_mapping({"sources": ["RDRS"], "inputs": ["RDRS_v2.1_P_TT_1.5m", "latitude", "pet"]})
+    assert settings.value_columns == ["rdrs_v2_1_p_tt_1_5m", "latitude", "pet", "q_obs"]
+
+
+def test_a_variable_that_no_source_declares_is_taken_from_those_that_turn_out_to_have_it():
+    settings = Settings(sources=(ERA5, DAYMET), inputs=("SWE", "tmax", "absent"), summed=(), extremes={})
+    assert (settings.sought_variables, DEFAULTS.sought_variables) == (["swe", "absent"], [])
+    assert settings.with_variables_of({"daymet": ["swe", "other"]}).value_columns == ["swe", "tmax", "q_obs"]

@@ -1,18 +1,29 @@
 """Decoding shapefiles. All damaged files here are made up for the tests."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from basinflow.functions.geometry import area_and_centroid, closed_rings
+from basinflow.plans.ingest import ingest_shapefile, load_map_layer
 from basinflow.queries.ingest import scan_outlines
-from basinflow.sources.files import list_files
-from basinflow.sources.shapefiles import RECORDS_PER_STRETCH, read_outlines
+from basinflow.sources.files import UnreadableFile, list_files
+from basinflow.sources.shapefiles import BASIN_FIELDS, RECORDS_PER_STRETCH, declared_system, read_outlines
 from tests.file_formats import dbf_bytes, shp_bytes
 from tests.support import rows_of, write_data_set, write_files
 
 TRIANGLE = [(0.1, 0.2), (0.0, 4.0), (4.0, 0.0), (0.1, 0.2)]
 HOLE = [(1.0, 1.0), (2.0, 1.0), (1.0, 2.0)]
 RECORD = {"Country": "USA", "Station_id": "00123"}
+DEGREES = (
+    'GEOGCS["NAD83",DATUM["NAD83",SPHEROID["GRS_1980",6378137.0,298.257222101]],PRIMEM["Greenwich",0.0],'
+    'UNIT["Degree",0.0174532925199433]]'
+)
+ALBERS = (
+    f'PROJCS["Any name",{DEGREES},PROJECTION["Albers"],PARAMETER["False_Easting",0.0],'
+    'PARAMETER["Central_Meridian",-96.0],PARAMETER["Standard_Parallel_1",20.0],PARAMETER["Standard_Parallel_2",60.0],'
+    'PARAMETER["Latitude_Of_Origin",40.0],UNIT["Meter",1.0]]'
+)
 
 
 def test_sound_pairs_are_decoded_and_the_others_quarantined(spark, tmp_path):
@@ -63,6 +74,42 @@ def test_borders_make_an_exact_round_trip_with_their_own_fields(spark, data_dir,
     assert quarantine.isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("prj", "declared"),
+    [
+        ("\ufeff" + DEGREES, "geographic"),
+        (ALBERS, "ESRI:102008"),
+        (ALBERS.replace("Central_Meridian", "longitude_of_center").replace(",", ", "), "ESRI:102008"),
+        (ALBERS.replace("20.0", "29.5"), "other"),
+        (ALBERS.replace('"Meter",1.0', '"Foot",0.3048'), "other"),
+        (ALBERS.replace('"False_Easting",0.0', '"False_Easting",1000.0'), "other"),
+        (ALBERS.replace('["Albers"]', '["Lambert_Conformal_Conic"]'), "other"),
+        (DEGREES.replace('"Greenwich",0.0', '"Paris",2.337'), "other"),
+        ("", "other"),
+    ],
+    ids=range(9),
+)
+def test_a_coordinate_system_is_told_by_its_numbers_and_not_its_name(prj, declared):
+    assert declared_system(prj) == declared
+
+
+def test_degrees_are_projected_metres_stay_and_other_projections_are_refused(spark, tmp_path):
+    shape = {"shp": shp_bytes([[[(-96.0, 40.0), (-96.0, 41.0)], []]]), "dbf": dbf_bytes([{"Station_id": " 07"}])}
+    files = {f"{stem}.{extension}": content for stem in "abcd" for extension, content in shape.items()}
+    systems = {"b.prj": DEGREES, "c.prj": ALBERS, "d.prj": ALBERS.replace("-96", "-90")}
+    root = write_files(tmp_path / "in", files | {path: text.encode() for path, text in systems.items()})
+
+    layer = load_map_layer(list_files(spark, root), root, {"name": "Station_id"}, f"{tmp_path}/layer")
+    assert rows_of(layer.selectExpr("stem", "declared", "name", "transform(rings, r -> size(r))", "rings[0][0].x")) == [
+        ("a", "none", " 07", [3], 0),
+        ("b", "geographic", " 07", [3], 0),
+        ("c", "ESRI:102008", " 07", [3], -96),
+    ]
+    assert {path for path, _ in rows_of(spark.read.parquet(f"{tmp_path}/layer_*"))} == {"d.dbf", "d.prj", "d.shp"}
+    with pytest.raises(UnreadableFile, match="coordinate system"):
+        ingest_shapefile(spark, f"{root}/c.shp", f"{tmp_path}/tables", "basin_outlines", BASIN_FIELDS)
+
+
 def test_the_sample_delivery_gives_closed_clockwise_outlines(spark, data_dir, tmp_path):
     vertices = scan_outlines(spark, data_dir, str(tmp_path))
     assert rows_of(vertices.selectExpr("x BETWEEN -130 AND -60 AND y BETWEEN 20 AND 70").distinct()) == [(True,)]

@@ -5,8 +5,8 @@ import pytest
 
 from basinflow.plans.training import RejectedBasinError, build_training_data
 from basinflow.settings import DAYMET, ERA5, Settings, Source
-from basinflow.sources.basin_csv import read_basin_csvs, write_basin_csvs
-from tests.support import NAN, at, day, rows_of, snapshot, table
+from basinflow.sources.basin_csv import list_basin_csvs, read_basin_csvs, write_basin_csvs
+from tests.support import NAN, at, day, rows_of, snapshot, table, write_files
 
 SETTINGS = Settings(sources=(ERA5, DAYMET), inputs=("t", "e", "e", "prcp", "prcp"))
 
@@ -114,7 +114,14 @@ def test_any_key_comes_back_from_its_path(spark, tmp_path):
     keys = sorted(["", "..", "_hidden", "a/b", "a_b.csv", "50%25 é+", "x:*[y]"])
     rows = [(key, key, day("1950-01-01")) for key in keys]
     write_basin_csvs(spark.createDataFrame(rows, "country string, station_id string, date date"), str(tmp_path), "x")
-    assert rows_of(read_basin_csvs(spark, str(tmp_path), "x", [])) == rows
+    assert rows_of(read_basin_csvs(list_basin_csvs(spark, str(tmp_path), "x"), str(tmp_path), [])) == rows
+
+
+def test_the_id_follows_the_last_underscore_of_a_file_name(spark, tmp_path):
+    content = b"t,date\n1.5,1950-01-01\n"
+    root = write_files(tmp_path, {"USA_x/USA_01013500.csv": content, "CAN_x/a_b_02.v2.csv": content, "US_y/3.csv": b""})
+    days = read_basin_csvs(list_basin_csvs(spark, root, "x"), root, ["t"])
+    assert rows_of(days) == [("CAN", "02", day("1950-01-01"), 1.5), ("USA", "01013500", day("1950-01-01"), 1.5)]
 
 
 def test_numbers_come_back_from_csv_to_the_last_digit(spark, tmp_path):
@@ -122,7 +129,7 @@ def test_numbers_come_back_from_csv_to_the_last_digit(spark, tmp_path):
     rows = [("USA", f"00{place}", day("1950-01-01"), number) for place, number in enumerate(numbers)]
     days = spark.createDataFrame(rows, "country string, station_id string, date date, q_obs double")
     folder = f"{tmp_path}/with blank é"
-    write_basin_csvs(days, folder, "export")
-    assert rows_of(read_basin_csvs(spark, folder, "export", ["q_obs"])) == rows
+    files = write_basin_csvs(days, folder, "export")
+    assert rows_of(read_basin_csvs(files, folder, ["q_obs"])) == rows
     with pytest.raises(Exception, match="header"):
-        read_basin_csvs(spark, folder, "export", ["other"]).collect()
+        read_basin_csvs(files, folder, ["other"]).collect()
