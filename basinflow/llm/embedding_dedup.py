@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basinflow.llm.arrays import as_matrix
 from basinflow.llm.components import NODE, Forest, name_groups
 from basinflow.llm.tiles import NO_CLIQUE, group_into_tiles
-from basinflow.operators.joins import lookup_join
+from basinflow.operators.joins import lookup_join, union_all
 from basinflow.storage import materialize
 
 _DIGEST = ["digest_a", "digest_b"]
@@ -79,6 +79,7 @@ def group_similar_vectors(
     recall: float = 0.999,
     n_lines: int = 32,
     block_rows: int = 8192,
+    deals_per_pass: int = 12,
     seed: int = 0,
 ) -> DataFrame:
     """Return `vec_id`, `n_links`, `component_id` and `kept` for every row of (`vec_id`, `embedding`).
@@ -90,7 +91,8 @@ def group_similar_vectors(
     other. A row without an id links but is never kept. Other columns are ignored, and no rows give no rows.
 
     Equal vectors are searched once, and tasks return counts and spanning forests, never pairs. A cell holds about
-    half of `block_rows`, and a crowded one is cut into blocks of that size.
+    half of `block_rows`, and a crowded one is cut into blocks of that size. Every deal shuffles the vectors once, and
+    a larger table needs more deals, so `deals_per_pass` of them are searched and stored before the next begin.
     """
     rows = embeddings.selectExpr("cast(vec_id AS long)", "cast(embedding AS array<double>) AS vector").selectExpr(
         "*", *(f"if({_USABLE}, xxhash64({salt}, vector), NULL) AS {name}" for salt, name in enumerate(_DIGEST))
@@ -102,7 +104,12 @@ def group_similar_vectors(
     cell_bits = max(_MIN_CELL_BITS, (2 * n_nodes // block_rows).bit_length())
     plan = CollisionPlan.calibrate(min_cosine, recall, n_lines, cell_bits, seed)
 
-    found = materialize(_search(nodes, plan, _crowd_centres(nodes, n_nodes, plan, block_rows), block_rows), "links")
+    centres = _crowd_centres(nodes, n_nodes, plan, block_rows)
+    routed = _route(nodes, plan, centres)
+    passes = [range(first, first + deals_per_pass) for first in range(0, plan.n_deals, deals_per_pass)]
+    found = union_all(materialize(_search(routed, deals, plan, block_rows), "links") for deals in passes)
+    if centres:
+        found = found.unionByName(materialize(_link_cliques(routed), "links"))
     degrees = found.groupBy(NODE).agg(F.sum("n_links").alias("n_links"))
     groups = name_groups(nodes.drop("vector"), found.where("node != other").select(NODE, "other"))
     groups = groups.join(degrees, NODE, "left").selectExpr(
@@ -116,8 +123,8 @@ def group_similar_vectors(
     )
 
 
-def _search(nodes: DataFrame, plan: CollisionPlan, centres: list[np.ndarray], block_rows: int) -> DataFrame:
-    """Rows of `node`, some of its `n_links`, and an `other` node that it is connected with."""
+def _route(nodes: DataFrame, plan: CollisionPlan, centres: list[np.ndarray]) -> DataFrame:
+    """Add each vector's `cells`, one per deal, and the `clique` of the first crowd that it belongs to."""
 
     def route(vectors: pa.Array) -> pa.Array:
         cells, cliques = np.zeros((len(vectors), plan.n_deals), np.int64), np.full(len(vectors), NO_CLIQUE, np.int32)
@@ -130,16 +137,23 @@ def _search(nodes: DataFrame, plan: CollisionPlan, centres: list[np.ndarray], bl
         return pa.StructArray.from_arrays([lists, pa.array(cliques)], ["cells", "clique"])
 
     routes = F.arrow_udf(route, "cells array<long>, clique int")("vector")
-    routed = nodes.select(NODE, "copies", "vector", routes.alias("route")).select("*", "route.clique")
-    dealt = routed.selectExpr("*", "size(vector) AS length", "posexplode(route.cells) AS (deal, cell)").drop("route")
+    return nodes.withColumn("route", routes).select(NODE, "copies", "vector", "route.*")
+
+
+def _search(routed: DataFrame, deals: range, plan: CollisionPlan, block_rows: int) -> DataFrame:
+    """Rows of `node`, those of its `n_links` that these deals find first, and an `other` node connected with it."""
+    cells = f"posexplode_outer(slice(cells, {deals.start + 1}, {len(deals)})) AS (deal, cell)"
+    dealt = routed.selectExpr("* EXCEPT (cells)", "size(vector) AS length", cells)
+    dealt = dealt.withColumn("deal", F.col("deal") + deals.start)
     tiles = group_into_tiles(dealt, ["length", "deal", "cell"], block_rows)
-    found = tiles.applyInArrow(lambda tile: _link_tile(tile, plan), "node long, n_links long, other long")
-    if not centres:
-        return found
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, plan), "node long, n_links long, other long")
+
+
+def _link_cliques(routed: DataFrame) -> DataFrame:
+    """Such rows for the links within cliques, whose number the sample bounds."""
     members = routed.where(F.col("clique") != NO_CLIQUE)
     cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min(NODE).alias("other"))
-    within = members.join(F.broadcast(cliques), "clique").selectExpr(NODE, "size - copies AS n_links", "other")
-    return found.unionByName(within)
+    return members.join(F.broadcast(cliques), "clique").selectExpr(NODE, "size - copies AS n_links", "other")
 
 
 def _crowd_centres(nodes: DataFrame, n_nodes: int, plan: CollisionPlan, block_rows: int) -> list[np.ndarray]:
