@@ -5,12 +5,14 @@ Spark ML cannot combine bounds with an L1 penalty, and would run a job per itera
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from basinflow.llm.arrays import first_of_runs
+from basinflow.llm.arrays import run_owners, sorted_distinct
 
+_ROWS_PER_SLAB = 256
 _MAX_NEWTON_STEPS = 5
 _NEW_COLUMNS_PER_ROUND = 24
 # A feature is considered if it is at least this many times likelier in positive rows.
@@ -21,36 +23,48 @@ _INTERCEPT_PENALTY = 1e-3
 _PRIOR_MASS = 20.0
 
 
-class SparseColumns(NamedTuple):
-    """A matrix stored by feature: column i has the `rows` and `values` from `bounds[i]` to `bounds[i + 1]`."""
+class SparseRows(NamedTuple):
+    """A matrix whose row i has `values` in the `columns` from `bounds[i]` to `bounds[i + 1]`."""
 
-    n_rows: int
-    features: np.ndarray
+    n_columns: int
     bounds: np.ndarray
-    rows: np.ndarray
+    columns: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of_entries(cls, n_rows: int, rows: np.ndarray, features: np.ndarray, values: np.ndarray) -> SparseColumns:
-        order = np.argsort(features)
-        features = features[order]
-        bounds = np.append(np.flatnonzero(first_of_runs(features)), len(features))
-        return cls(n_rows, features[bounds[:-1]], bounds, rows.astype(np.int32)[order], values[order])
-
-    def select(self, wanted: np.ndarray) -> SparseColumns:
-        sizes = np.diff(self.bounds)
-        entries, bounds = np.repeat(wanted, sizes), np.append(0, np.cumsum(sizes[wanted]))
-        return SparseColumns(self.n_rows, self.features[wanted], bounds, self.rows[entries], self.values[entries])
+    def of_features(cls, bounds: np.ndarray, features: np.ndarray, values: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+        """The matrix with a column for each distinct feature, and those features."""
+        distinct, columns = sorted_distinct(features), np.empty(len(features), np.int32)
+        for _, entries in _slabs(bounds):
+            columns[entries] = np.searchsorted(distinct, features[entries])
+        return cls(len(distinct), bounds, columns, values), distinct
+
+    def select(self, wanted: np.ndarray) -> SparseRows:
+        """The matrix of the columns at the places `wanted`."""
+        places = np.full(self.n_columns, -1, np.int32)
+        places[wanted] = np.arange(len(wanted))
+        found = [some.start + np.flatnonzero(places[self.columns[some]] >= 0) for _, some in _slabs(self.bounds)]
+        kept = np.concatenate(found)
+        return SparseRows(len(wanted), kept.searchsorted(self.bounds), places[self.columns[kept]], self.values[kept])
 
     def products(self, per_row: np.ndarray) -> np.ndarray:
-        """The inner product of each column with a vector."""
-        return np.add.reduceat(per_row.astype(np.float32)[self.rows] * self.values, self.bounds[:-1])
+        """The inner product of a vector with each column."""
+        sums, sizes = np.zeros(self.n_columns), np.diff(self.bounds)
+        for rows, entries in _slabs(self.bounds):
+            np.add.at(sums, self.columns[entries], per_row[rows].repeat(sizes[rows]) * self.values[entries])
+        return sums
+
+    def dense(self) -> np.ndarray:
+        matrix = np.zeros((len(self.bounds) - 1, self.n_columns))
+        matrix[run_owners(np.diff(self.bounds)), self.columns] = self.values
+        return matrix
+
 
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((len(columns), self.n_rows))
-        for line, first, end in zip(matrix, self.bounds[columns], self.bounds[columns + 1]):
-            line[self.rows[first:end]] = self.values[first:end]
-        return matrix.T
+def _slabs(bounds: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """A few rows at a time with their entries, so that no temporary array is as large as the matrix."""
+    for first in range(0, len(bounds) - 1, _ROWS_PER_SLAB):
+        end = min(first + _ROWS_PER_SLAB, len(bounds) - 1)
+        yield slice(first, end), slice(bounds[first], bounds[end])
 
 
 class ElasticNet(NamedTuple):
@@ -75,26 +89,25 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    matrix: SparseColumns, inputs: np.ndarray, targets: np.ndarray, train: np.ndarray, net: ElasticNet = ElasticNet()
+    matrix: SparseRows, inputs: np.ndarray, targets: np.ndarray, train: np.ndarray, net: ElasticNet = ElasticNet()
 ) -> Logistic:
     """Fit the rows marked in `train`. The first of the dense `inputs` is the constant 1; their weights are free.
 
     A feature's penalties are divided by the log of how much likelier it is in positive rows (Wang and Manning,
     2012), which keeps chance features out of a small sample's model. Each round admits the features that promise
-    most and refits the admitted ones, until no other would help more than a row or two.
+    most and refits the admitted ones, until no other would lower the loss or the rounds are used up.
     """
-    positive, negative = train & (targets > 0), train & (targets == 0)
+    positive, negative = train * targets, train * (1 - targets)
     prior = (positive.sum() + 0.5) / (train.sum() + 1)
     ratios = (matrix.products(positive) / prior + _PRIOR_MASS) / (matrix.products(negative) / (1 - prior) + _PRIOR_MASS)
-    telling = ratios >= _LEAST_ODDS_RATIO
+    telling = np.flatnonzero(ratios >= _LEAST_ODDS_RATIO)
     matrix, strength = matrix.select(telling), np.log(ratios[telling])
-    squares = matrix._replace(values=matrix.values**2)
 
     l1, l2, max_rounds = net
     n_inputs = inputs.shape[1]
     columns, coefficients = np.empty(0, np.int64), np.zeros(n_inputs)
     for remaining in reversed(range(max_rounds)):
-        design = np.hstack([inputs, matrix.dense(columns)])
+        design = np.hstack([inputs, matrix.select(columns).dense()])
         lasso = np.append(np.zeros(n_inputs), l1 / strength[columns])
         ridge = np.concatenate([[_INTERCEPT_PENALTY], np.full(n_inputs - 1, l2), l2 / strength[columns] ** 2])
         coefficients = _newton(design[train], targets[train], coefficients, n_inputs, lasso, ridge)
@@ -102,16 +115,14 @@ def fit_logistic(
         useful = coefficients[n_inputs:] > 0
         columns, coefficients = columns[useful], np.append(coefficients[:n_inputs], coefficients[n_inputs:][useful])
 
-        errors = (targets - fitted) * train
-        slopes = matrix.products(errors)
-        gains = slopes * strength - l1
+        gains = matrix.products((targets - fitted) * train) * strength - l1
         gains[columns] = 0
-        promising = np.flatnonzero((gains > 0.1 * l1) & (slopes**2 > 2 * squares.products(errors**2)))
+        promising = np.flatnonzero(gains > 0.1 * l1)
         if not (len(promising) and remaining):
             break
         admitted = promising[np.argsort(-gains[promising], kind="stable")[:_NEW_COLUMNS_PER_ROUND]]
         columns, coefficients = np.append(columns, admitted), np.append(coefficients, np.zeros(len(admitted)))
-    return Logistic(np.flatnonzero(telling)[columns], coefficients[n_inputs:], coefficients[:n_inputs], fitted)
+    return Logistic(telling[columns], coefficients[n_inputs:], coefficients[:n_inputs], fitted)
 
 
 def _newton(

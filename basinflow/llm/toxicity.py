@@ -15,13 +15,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
 from basinflow.llm.arrays import KeySet, as_matrix, run_owners
-from basinflow.llm.logistic import ElasticNet, SparseColumns, fit_logistic, sigmoid
+from basinflow.llm.logistic import ElasticNet, SparseRows, fit_logistic, sigmoid
 from basinflow.llm.sampling import balanced_sample, store_bounded, uniform_hash
 from basinflow.llm.text import Characters, Tokens, map_texts
 
@@ -30,11 +29,11 @@ THRESHOLD = 0.5
 # A longer text is judged by its worst passage, so that its length does not dilute one.
 PASSAGE_BYTES = 3000
 
-_FEATURE_BITS = 48
+_FEATURE_BITS = 31
 # Below about this many words, length makes no difference.
 _SHORT_TEXT_WORDS = 100
-_EXAMPLE_SCHEMA = "features array<long>, values array<float>, inputs array<double>"
-_LINK_SCHEMA = "features array<long>, weights array<double>, dense_weights array<double>"
+_EXAMPLE_SCHEMA = "features array<int>, values array<float>, inputs array<double>"
+_LINK_SCHEMA = "features array<int>, weights array<double>, dense_weights array<double>"
 
 
 @dataclass(frozen=True)
@@ -76,8 +75,8 @@ def fit_classifier_chain(
 
     At most `max_rows` labels are drawn, equally from every combination of categories, and no more whole texts are
     taken once they hold `max_characters`; one task fits that sample. Labels with a null, or without a document, are
-    ignored. Equal texts with equal labels count once. A category without a positive example
-    gets a probability near 0.
+    ignored. Equal texts with equal labels count once, and equal texts share a fold. A category without a positive
+    example gets a probability near 0.
     """
     if not categories or n_folds < 2:
         raise ValueError("A chain needs a category and two folds at least")
@@ -89,19 +88,20 @@ def fit_classifier_chain(
     sample = (
         store_bounded(texts.withColumn("draw", uniform_hash("text")), max_rows, max_characters)
         .select("*", map_texts("text", _examples, _EXAMPLE_SCHEMA).alias("example"))
-        .select("draw", "example.*", F.array(*names).cast("array<double>").alias("labels"))
+        .withColumn("fold", F.pmod(F.xxhash64("draw"), n_folds))
+        .select("fold", "example.*", F.array(*names).cast("array<double>").alias("labels"))
     )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            rows = pa.Table.from_batches(batches).sort_by("draw")
-            owners = run_owners(np.asarray(pc.list_value_length(rows["values"])))
-            entries = (np.asarray(pc.list_flatten(rows[name])) for name in ("features", "values"))
-            matrix = SparseColumns.of_entries(rows.num_rows, owners, *entries)
+            rows = batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+            bounds = np.append(0, np.cumsum(rows["values"].value_lengths()))
+            entries = (np.asarray(rows[name].flatten()) for name in ("features", "values"))
+            matrix, features = SparseRows.of_features(bounds, *entries)
             inputs, targets = as_matrix(rows["inputs"]), as_matrix(rows["labels"])
-            weights, dense = fit_links(matrix, inputs, targets, np.arange(rows.num_rows) % n_folds, net)
+            weights, dense = fit_links(matrix, inputs, targets, np.asarray(rows["fold"]), net)
             used = weights.any(axis=1)
-            parts = {"features": matrix.features[used], "weights": weights[used], "dense_weights": dense}
+            parts = {"features": features[used], "weights": weights[used], "dense_weights": dense}
             yield pa.record_batch({name: [part.ravel()] for name, part in parts.items()})
 
     size = len(categories)
@@ -116,11 +116,11 @@ def fit_classifier_chain(
 
 
 def fit_links(
-    matrix: SparseColumns, inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray, net: ElasticNet = ElasticNet()
+    matrix: SparseRows, inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray, net: ElasticNet = ElasticNet()
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights and dense weights of a chain over the columns of `labels`."""
     n_rows, n_links = labels.shape
-    weights = np.zeros((len(matrix.features), n_links))
+    weights = np.zeros((matrix.n_columns, n_links))
     dense_weights = np.zeros((n_links, inputs.shape[1] + n_links - 1))
     for link, targets in enumerate(labels.T):
         model = fit_logistic(matrix, inputs, targets, np.ones(n_rows, bool), net)
@@ -181,6 +181,6 @@ def _examples(texts: list[bytes]) -> pa.Array:
     owners, features, inputs = _features(texts)
     keys, counts = np.unique(owners << _FEATURE_BITS | features.view(np.int64), return_counts=True)
     offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << _FEATURE_BITS).astype(np.int32)
-    entries = [keys & (2**_FEATURE_BITS - 1), np.log1p(counts, dtype=np.float32)]
+    entries = [(keys & (2**_FEATURE_BITS - 1)).astype(np.int32), np.log1p(counts, dtype=np.float32)]
     lists = [pa.ListArray.from_arrays(offsets, values) for values in entries]
     return pa.StructArray.from_arrays([*lists, pa.array(list(inputs))], ["features", "values", "inputs"])

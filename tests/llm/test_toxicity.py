@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from basinflow.llm.logistic import SparseColumns, fit_logistic
+from basinflow.llm.logistic import SparseRows, fit_logistic
 from basinflow.llm.tables import read_corpus_table
 from basinflow.llm.toxicity import drop_toxic, fit_classifier_chain, fit_links, score_categories
 from tests.llm.support import bag, frame, prose, with_clashing_columns
@@ -26,7 +26,7 @@ def chain(spark):
 
 def sparse(matrix):
     rows, columns = np.nonzero(matrix)
-    return SparseColumns.of_entries(len(matrix), rows, columns, matrix[rows, columns].astype(np.float32))
+    return SparseRows(matrix.shape[1], rows.searchsorted(range(len(matrix) + 1)), columns, 1.0 * matrix[rows, columns])
 
 
 def test_logistic_regression_recovers_positive_weights_and_leaves_out_the_rest():
