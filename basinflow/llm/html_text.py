@@ -47,8 +47,8 @@ _FURNITURE_WORDS = frozenset(
     "related share social cookie cookies consent notice popup modal newsletter subscribe comment comments "
     "replies".split()
 )
-# Classes such as `has-sidebar` and `tag-cookies` describe an element without saying what it is.
-_DESCRIBING_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+# Classes such as `has-sidebar`, `tag-cookies` and `post-header` have such a word without marking furniture.
+_HARMLESS_CLASS = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|(?:post|entry|article)[-_]+header)")
 
 
 def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: float = 0.4) -> DataFrame:
@@ -154,7 +154,7 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], bool, bool]:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
     return (
-        frozenset(re.findall("[a-z]+", _DESCRIBING_CLASS.sub("", names)) if names else ()),
+        frozenset(re.findall("[a-z]+", _HARMLESS_CLASS.sub("", names)) if names else ()),
         "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""),
         values.get("role") == "main" or values.get("itemprop") == "articlebody",
     )

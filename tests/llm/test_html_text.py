@@ -54,7 +54,7 @@ def test_furniture_goes_wherever_it_stands(holder, furniture):
         f"<form><div class='sidebar-layout'><article>{BODY}</article></div></form>",
         f"<div class='post has-sidebar tag-cookies'><h1>Title</h1><div>{BODY.partition('</h1>')[2]}</div></div>",
         f"<div><div><p>{FIRST}</div></div><div>{BODY}</div><div><article><p>{ASIDE}</article></div>",
-        f"<div>{ASIDE}</div><div><h1>Title</h1></div><div>{BODY.partition('</h1>')[2]}</div>",
+        f"<div>{ASIDE}</div><div class=post-header><h1>Title</h1></div><div>{BODY.partition('</h1>')[2]}</div>",
         f"<main><article>{BODY}<article><p>{FIRST}</article></article><div><p>{FIRST}</div></main>",
     ],
     ids=range(10),
