@@ -52,7 +52,7 @@ class Folder:
         if not self._fs.rename(self._child(old), target):
             raise OSError(f"Could not rename {old} to {new} in {self.uri}")
 
-    def clear_on_exit(self) -> None:
+    def _clear_on_exit(self) -> None:
         """Have a folder that this application has just made removed when the application ends."""
         self._fs.deleteOnExit(self._location)
 
@@ -101,7 +101,7 @@ def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     """
     path = scratch_path(rows.sparkSession, name)
     table = write_table(rows, path, partition_by)
-    Folder(rows.sparkSession, path).clear_on_exit()
+    Folder(rows.sparkSession, path)._clear_on_exit()
     return table
 
 
