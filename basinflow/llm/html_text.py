@@ -8,11 +8,13 @@ nothing. Blank lines come from the tags and not from line breaks in the source,
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +39,7 @@ _PARAGRAPHS = frozenset(
     "summary fieldset br hr".split()
 )
 _BLOCKS = _LAYOUT | _PARAGRAPHS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WITHOUT_CONTENT = frozenset("html head body br hr img input meta link base area col embed source track wbr".split())
 _ENDED_BY_NEXT = frozenset("a li dt dd tr td th option".split())
 # Elements, and words of a class, id or role, that mark the furniture around an article.
@@ -45,10 +48,19 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
     "breadcrumb breadcrumbs pagination masthead footer contentinfo copyright sidebar aside complementary widget "
     "related share social cookie cookies consent notice popup modal newsletter subscribe comment comments "
-    "replies".split()
+    "replies commentlist disqus adsbygoogle topbar topnav sidenav navbox sharing cookiebar gdpr alertdialog".split()
 )
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as `has-sidebar`, `tag-cookies` and `post-header` have such a word without marking furniture.
 _HARMLESS_CLASS = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*|(?:post|entry|article)[-_]+header)")
+# The usual headings of reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?"
+    r"|(?:1|leave a) (?:comment|reply)",
+    re.IGNORECASE,
+)
+_LONGEST_BYLINE = 60
 
 
 def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: float = 0.4) -> DataFrame:
@@ -57,7 +69,8 @@ def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: floa
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
     out. Character references are decoded, white space within a block becomes one blank, and blocks are joined by
     line feeds. A surge is a window of `window_lines` lines that reaches `surge_share` of the fullest in the page's
-    largest stretch of text, so equally full parts all stay.
+    largest stretch of text, so equally full parts all stay. Comments that no tag or class marks are known by their
+    heading, or by being a run of boxes behind the article that each begin with a byline.
 
     Null and empty pages, and those without an article, give an empty text. Long pages are read whole, and broken
     markup as far as it goes. Repeated rows each get their text, no other column is read, and no rows give no rows.
@@ -72,7 +85,7 @@ def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: floa
 def main_text(html: str, window_lines: int = 3, surge_share: float = 0.4) -> str:
     """The article of one page."""
     lines, lengths, headlines, previous = [], [], [], None
-    for text, unlinked, element in _within_articles(list(_text_blocks(html))):
+    for text, unlinked, element in _within_articles(_without_comments(list(_text_blocks(html)))):
         if not element.article and 2 * unlinked < len(text) and element.block not in ("p", "h1"):
             continue
         gap = 0 if previous is None or _flow_together(previous, element) else window_lines
@@ -104,19 +117,76 @@ def surge_and_dive(
     return (titled[-1] if titled else surges[0])[0], surges[-1][-1] + 2 - window_lines
 
 
-def _within_articles(blocks: list[tuple[str, int, _Element]]) -> list[tuple[str, int, _Element]]:
+def _without_comments(blocks: list[_Block]) -> list[_Block]:
+    """Leave out, after the headline, the boxes headed as comments, and the threads that follow the article's body."""
+    headline = next((line for line, block in enumerate(blocks) if block.element.block == "h1"), len(blocks))
+    kept, line = blocks[: headline + 1], headline + 1
+    body_end = _body_end(blocks[line:])
+    posts = {first: post for first in range(line, len(blocks)) if (post := _post_begun_by(blocks[first], first))}
+    while line < len(blocks):
+        text, _, element = blocks[line]
+        heads_box = element.block in _HEADINGS and element.box is not None and element.box.first_line == line
+        if heads_box and _COMMENTS_HEADING.fullmatch(text):
+            line = max(element.box.end_line, line + 1)
+        elif thread_end := _thread_end(posts, line + heads_box):
+            kept += blocks[line:thread_end] if line < body_end else []
+            line = thread_end
+        else:
+            kept.append(blocks[line])
+            line += 1
+    return kept
+
+
+def _body_end(after_headline: list[_Block]) -> int:
+    """Where the article or box with the second paragraph ends. The first may be a lead that stands apart."""
+    paragraphs = [block.element for block in after_headline if len(block.text) > _LONGEST_BYLINE]
+    if len(paragraphs) < 2:
+        return sys.maxsize
+    article, box = paragraphs[1].article, paragraphs[1].box
+    holder = article if article and article.tag == "article" else box
+    return holder.end_line if holder else sys.maxsize
+
+
+def _post_begun_by(block: _Block, line: int) -> _Element | None:
+    """The box or list item of several lines that has this block as its byline: a short first line, not a sentence."""
+    text, _, element = block
+    if len(text) > _LONGEST_BYLINE or text[-1] in ".?!" or element.block in _HEADINGS:
+        return None
+    while element.first_line == line and element.end_line <= line + 1:
+        element = element.parent
+    return element if element.first_line == line and element.tag in ("div", "section", "li") else None
+
+
+def _thread_end(posts: dict[int, _Element], line: int) -> int | None:
+    """Where the run of two or more sibling posts ends that begins at this line, if there is one."""
+    run = []
+    while (post := posts.get(line)) and (not run or (post.parent, post.tag) == (run[0].parent, run[0].tag)):
+        run.append(post)
+        line = post.end_line
+    return line if len(run) > 1 else None
+
+
+def _within_articles(blocks: list[_Block]) -> list[_Block]:
     """The articles if they have the headline, or else all main content if it has that or a third of the text."""
-    declared = [block for block in blocks if block[2].article]
-    for chosen in [block for block in declared if block[2].article.tag == "article"], declared:
+    declared = [block for block in blocks if block.element.article]
+    for chosen in [block for block in declared if block.element.article.tag == "article"], declared:
         has_headline = any(element.block == "h1" for _, _, element in chosen)
         if has_headline or chosen is declared and 3 * sum(n for _, n, _ in chosen) > sum(n for _, n, _ in blocks):
             return chosen
     return blocks
 
 
+class _Block(NamedTuple):
+    """A line of text, its length without links, and the element in which it begins."""
+
+    text: str
+    unlinked: int
+    element: _Element
+
+
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An open element, with the nearest `block` tag, layout `box` and declared `article` at or above it."""
+    """An element, with the nearest `block` tag, layout `box` and declared `article` at or above it, and its lines."""
 
     tag: str = ""
     attributes: str = ""
@@ -124,17 +194,22 @@ class _Element:
     block: str = ""
     box: _Element | None = None
     article: _Element | None = None
+    first_line: int = 0
+    end_line: int = sys.maxsize
     in_link: bool = False
+    in_code: bool = False
     furniture: bool = False
     suspect: bool = False
 
     def child(self, tag: str, attributes: str) -> _Element:
-        words, hidden, is_main = _read_attributes(attributes) if attributes else (frozenset(), False, False)
+        words, hidden, is_main = _read_attributes(tag, attributes) if attributes else (frozenset(), False, False)
         is_main |= tag == "main"
         child = _Element(tag, attributes, self, tag if tag in _BLOCKS else self.block, self.box, self.article)
         child.in_link = self.in_link or tag == "a" and "href" in attributes.lower()
         child.furniture = self.furniture or tag in _FURNITURE or hidden or tag == "header" and not self.article
-        named = not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and not self.article
+        # In a listing, a class such as `comment` only colours the code.
+        child.in_code = self.in_code and tag not in _LAYOUT or tag in ("pre", "code")
+        named = not words.isdisjoint(_FURNITURE_WORDS) and not child.in_code or "header" in words and not self.article
         is_reply = tag == "article" and self.article is not None and self.article.tag == tag
         child.suspect = self.suspect or tag == "form" or named or is_reply
         if tag in _LAYOUT and not (tag == "td" and self.box):
@@ -149,14 +224,17 @@ class _Element:
         return child
 
 
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool, bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[frozenset[str], bool, bool]:
     """The words that name an element, whether it is hidden, and whether it declares itself the main content."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if tag in _HEADINGS and values.get("id", "").lower() not in _FURNITURE_WORDS:
+        # An anchor such as `market-share` is made from the heading's own words.
+        values.pop("id", None)
+    names = _CAMEL_HUMP.sub("-", " ".join(filter(None, map(values.get, ("class", "id", "role"))))).lower()
     return (
         frozenset(re.findall("[a-z]+", _HARMLESS_CLASS.sub("", names)) if names else ()),
-        "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""),
-        values.get("role") == "main" or values.get("itemprop") == "articlebody",
+        "hidden" in values or "style" in values and bool(_HIDING_STYLE.search(values["style"])),
+        values.get("role", "").lower() == "main" or values.get("itemprop", "").lower() == "articlebody",
     )
 
 
@@ -175,21 +253,23 @@ class _OpenElements:
     """Follows the nesting of tags, and forgives end tags that are missing or stray."""
 
     def __init__(self) -> None:
-        self.innermost, self._counts = _Element(), Counter()
+        self.innermost, self.n_lines, self._counts = _Element(), 0, Counter()
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCKS and tag != "br":
+            self.end("p")
         if tag in _ENDED_BY_NEXT and self.innermost.tag == tag:
             self.end(tag)
-        elif tag in _BLOCKS and tag != "br":
-            self.end("p")
         if tag not in _WITHOUT_CONTENT and not _SELF_CLOSING.search(attributes[-2:]):
             self.innermost = self.innermost.child(tag, attributes)
+            self.innermost.first_line = self.n_lines
             self._counts[tag] += 1
 
     def end(self, tag: str) -> None:
         remaining = max(self._counts[tag] - 1, 0)
         while self._counts[tag] > remaining:
             self._counts[self.innermost.tag] -= 1
+            self.innermost.end_line = self.n_lines
             self.innermost = self.innermost.parent
 
 
@@ -198,8 +278,8 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 
-def _text_blocks(html: str) -> Iterator[tuple[str, int, _Element]]:
-    """Each block's text, its length without links, and the element in which it begins. Furniture is left out."""
+def _text_blocks(html: str) -> Iterator[_Block]:
+    """The blocks of a page in their order, without those of furniture."""
     # Splitting gives text, then the four groups of a piece of markup, and so on. A last rule ends the last block.
     parts = [*_MARKUP.split(html), None, "", "hr", ""]
     elements, pieces = _OpenElements(), []
@@ -213,7 +293,8 @@ def _text_blocks(html: str) -> Iterator[tuple[str, int, _Element]]:
         if tag in _BLOCKS and pieces:
             if line := " ".join("".join(piece for piece, _ in pieces).split()):
                 linked = sum(len(" ".join(piece.split())) for piece, home in pieces if home.in_link)
-                yield line, len(line) - linked, pieces[0][1]
+                yield _Block(line, len(line) - linked, pieces[0][1])
+                elements.n_lines += 1
             pieces = []
         if closing:
             elements.end(tag)

@@ -3,6 +3,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from basinflow.llm.html_text import extract_main_text, main_text, surge_and_dive
 from basinflow.llm.queries import html_main_text
@@ -23,6 +25,8 @@ FURNITURE = [
     f"<form><label>Mail</label><input name=a><p>{FIRST}</p><textarea></form></textarea></form>",
     f'<section class="comments"><article><p>{FIRST * 3}</p></article></section>',
     f'<p style="display: none">{FIRST}</p><div hidden>{FIRST}</div>',
+    f'<div class="siteFooter">{FIRST}</div><ol id=commentList><li>{FIRST}</ol>',
+    f'<p style="VISIBILITY : hidden">{FIRST}</p><h2 id=comments>{ASIDE}</h2>',
     f"<script>if (a < b) write('<p>{FIRST}</p>')</script><style>p > a {{}}</style><!-- <p>{FIRST}</p> -->",
 ]
 
@@ -63,6 +67,41 @@ def test_the_distribution_of_text_finds_an_article_that_no_name_gives_away(page)
     assert main_text(page) == main_text(page.replace("><", ">\n\n  <")) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f"<div class=k><span>reader 7, 3 May</span><p>{FIRST}</p></div>" * 3,
+        "<div><h3>Your say</h3><ol>" + f"<li><div><b>Ana</b> wrote:</div><p>{FIRST}<p>{SECOND}" * 2 + "</ol></div>",
+        f"<div><p>ana<p>{FIRST}</p><div><p>bo<p>{SECOND}</div></div><div><p>cy<p>{FIRST}</div>",
+        f"<section><h2>12 Comments</h2><p>{FIRST * 4}</p></section>",
+    ],
+    ids=["bylines", "list", "replies", "heading"],
+)
+@pytest.mark.parametrize("holder", ["main", "div"])
+def test_comments_that_no_name_marks_go_even_if_they_outweigh_the_article(holder, comments):
+    assert main_text(f"<{holder}><div class=x>{BODY}</div>{comments}</{holder}>") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><h1>Title</h1><p>{lead}</p>{parts}</div>",
+        "<main><div><h1>Title</h1><p>{lead}</p></div><div>{parts}</div></main>",
+        "<article><div><h1>Title</h1><p>{lead}</p></div>{parts}</article>",
+    ],
+)
+def test_an_article_made_of_labelled_parts_is_no_thread(page):
+    parts = "".join(f"<div class=s><b>Step {step}</b><p>{SECOND}</p></div>" for step in range(3))
+    expected = "\n".join(["Title", FIRST, *(f"Step {step}\n{SECOND}" for step in range(3))])
+    assert main_text(page.format(lead=FIRST, parts=parts)) == expected
+
+
+def test_anchors_of_headings_and_colours_of_code_are_not_furniture():
+    listing = "<pre><code>x = 1 <span class='token comment'># why</span></code></pre>"
+    page = f"<article>{BODY}<h2 id=market-share>Market share</h2>{listing}</article>"
+    assert main_text(page) == f"{ARTICLE}\nMarket share\nx = 1 # why"
+
+
 def test_blocks_references_and_white_space():
     page = (
         "<article><header><h1>A &amp;amp; B</h1></header><p title='1 > 0'> un<b>bro</b>ken\n\t text&nbsp;&#x1F600; "
@@ -76,6 +115,18 @@ def test_broken_markup_takes_linear_time(broken):
     assert main_text("<p>kept</p>" + broken * 50_000) == "kept"
 
 
+TAGS = "div section article main h1 h2 p li td span pre a form".split()
+SOUP = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<div><h2> Comments ", " ana ", f" {FIRST} "]
+
+
+@settings(max_examples=300)
+@given(st.lists(st.sampled_from(SOUP), max_size=60))
+def test_any_soup_of_tags_gives_some_of_its_words_in_their_order(pieces):
+    page = "<h1>Title</h1>" + "".join(pieces)
+    words = iter(re.sub("<.*?>", " ", page).split())
+    assert all(word in words for word in main_text(page).split())
+
+
 def test_an_endless_number_in_a_reference_is_no_error():
     assert main_text(f"<p>a&#{'9' * 5000};b &#{'0' * 5000}65;") == "a�b A"
 
