@@ -2,7 +2,8 @@
 
 Documents are cut only where they exceed the longest sequence (Ding et al., 2024). The pieces are hashed into shards
 of bounded size, each a fair sample of all lengths, and every shard is packed by best-fit decreasing with a choice of
-bins (Crainic, Perboli, Rei and Tadei, 2011). Only ids and lengths are shuffled.
+bins (Crainic, Perboli, Rei and Tadei, 2011). Only ids and lengths are shuffled to find the places, and
+`fill_sequences` then moves the tokens there.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinflow.llm.tokens import count_tokens
+from basinflow.llm.tokens import count_tokens, encode_tokens
 from basinflow.operators.ranking import rank_within
 from basinflow.storage import materialize
 
@@ -47,6 +48,42 @@ def pack_documents(
     return pack_sequences(docs.select("doc_id", (count_tokens("text", vocabulary) + 1).alias("n_tokens")), costs)
 
 
+def fill_sequences(
+    docs: DataFrame, costs: Mapping[int, float] | None = None, vocabulary: str | None = None, padding: int = 0
+) -> DataFrame:
+    """Pack (`doc_id`, `text`) as `pack_documents` does, and return the training sequences themselves.
+
+    A row has its `sequence_id`, its `input_ids` filled up to a permitted length with `padding`, and the `pieces`
+    in it (`offset`, `doc_id`, `token_start`, `n_tokens`), from which a trainer builds its attention mask. Texts are
+    encoded once, and no group is larger than a sequence.
+
+    A null or empty text is its end-of-text token alone, and a long one is cut into pieces. Repeated rows and null
+    ids are all packed. Equal lengths go in the order of the rows. Other columns are ignored, and no rows give no rows.
+    """
+    costs = training_costs() if costs is None else costs
+    encoded = docs.select(F.col("doc_id").cast("long"), encode_tokens("text", vocabulary).alias("tokens"))
+    numbered = encoded.selectExpr("*", "size(tokens) AS n_tokens", "monotonically_increasing_id() AS row")
+    stored = materialize(numbered, "tokens")
+    places = pack_sequences(stored.selectExpr("row AS doc_id", "n_tokens"), costs).withColumnRenamed("doc_id", "row")
+    longest = max(costs)
+    return (
+        stored.withColumn("token_start", F.expr(f"explode(sequence(0L, n_tokens - 1, {longest}))"))
+        .selectExpr("row", "doc_id", "token_start", f"slice(tokens, int(token_start) + 1, {longest}) AS tokens")
+        .join(places.hint("merge"), ["row", "token_start"])
+        .withColumn("piece", F.struct("offset", "doc_id", "token_start", "n_tokens"))
+        .groupBy("sequence_id", "capacity")
+        .agg(
+            F.expr("sort_array(collect_list(struct(piece, tokens))) AS held"),
+            F.expr("int(capacity - sum(n_tokens)) AS room"),
+        )
+        .select(
+            "sequence_id",
+            F.concat(F.flatten("held.tokens"), F.array_repeat(F.lit(padding), "room")).alias("input_ids"),
+            F.col("held.piece").alias("pieces"),
+        )
+    )
+
+
 def pack_sequences(
     lengths: DataFrame, costs: Mapping[int, float] | None = None, *, shard_pieces: int = 4096
 ) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Counting a text's tokens under a byte-level BPE vocabulary."""
+"""A text's tokens, or just their number, under a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from basinflow.llm.text import utf8
 
@@ -32,13 +35,28 @@ def count_tokens(text: Column | str, vocabulary: str | None = None) -> Column:
     variable TOKENIZER_DIR names. It is read once and travels with the tasks. A stretch of over `LONGEST_STRETCH`
     characters without a break between words is encoded in parts of that length.
     """
+    return _map_tokens(text, vocabulary, lambda parts, _: sum(map(len, parts)), pa.int64())
+
+
+def encode_tokens(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The ids of the tokens that `count_tokens` counts, and after them the first free id, which ends a text."""
+
+    def ended(parts: Iterator[list[int]], end_of_text: int) -> np.ndarray:
+        return np.fromiter(chain(chain.from_iterable(parts), [end_of_text]), np.int32)
+
+    return _map_tokens(text, vocabulary, ended, pa.list_(pa.int32()))
+
+
+def _map_tokens(text: Column | str, vocabulary: str | None, handle: Callable, result_type: pa.DataType) -> Column:
+    """A column of what `handle` makes of the ids of a text's stretches, and of the vocabulary's first free id."""
     lines = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
             texts = (_STRETCH.findall(each.as_py().decode(errors="replace")) for each in batch)
-            yield pa.array([sum(map(len, map(encoding.encode_ordinary, stretches))) for stretches in texts], pa.int64())
+            results = [handle(map(encoding.encode_ordinary, stretches), encoding.n_vocab) for stretches in texts]
+            yield pa.array(results, result_type)
 
-    return F.arrow_udf(count, "long")(utf8(text))
+    return F.arrow_udf(run, from_arrow_type(result_type))(utf8(text))

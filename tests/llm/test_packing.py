@@ -5,11 +5,12 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basinflow.llm.packing import best_fit, pack_documents, pack_sequences, training_costs
+from basinflow.llm.packing import best_fit, fill_sequences, pack_documents, pack_sequences, training_costs
 from basinflow.llm.tokens import DEFAULT_VOCABULARY, SPLIT_PATTERN, count_tokens
 from tests.llm.support import bag, frame, prose, with_clashing_columns
 
@@ -77,10 +78,32 @@ def test_odd_rows(spark):
     assert packed_lengths(pack_sequences(docs, COSTS).collect(), COSTS) == Counter(rows)
 
 
-def test_texts_are_counted_as_the_tokenizer_counts_them_and_packed_with_an_end_token(spark):
+@pytest.fixture(scope="module")
+def encoding():
     lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_filled_sequences_decode_to_exactly_the_texts(spark, encoding):
+    rows = [(doc, prose(doc, 3 * doc, "south")) for doc in range(40)] + [(50, prose(50, 9000)), (51, None)]
+    rows += [(None, "漢字 😀"), rows[1], rows[1], (1, "another text")]
+    costs, cut = training_costs([64, 256]), defaultdict(dict)
+    for sequence, ids, pieces in fill_sequences(with_clashing_columns(frame(spark, rows)), costs, padding=-1).collect():
+        assert len(ids) in costs and set(ids[sum(piece.n_tokens for piece in pieces) :]) <= {-1}
+        for offset, doc_id, start, n_tokens in pieces:
+            # The rows that share an id are one piece each.
+            cut[doc_id, doc_id == 1 and (sequence, offset)][start] = ids[offset : offset + n_tokens]
+    texts = []
+    for (doc_id, _), parts in cut.items():
+        *tokens, last = (token for start in sorted(parts) for token in parts[start])
+        assert last == encoding.n_vocab
+        texts.append((doc_id, encoding.decode(tokens)))
+    assert Counter(texts) == Counter((doc_id, text or "") for doc_id, text in rows)
+    assert fill_sequences(frame(spark, [])).collect() == []
+
+
+def test_texts_are_counted_as_the_tokenizer_counts_them_and_packed_with_an_end_token(spark, encoding):
     texts = [None, "", "Hello, world!  ", "<|endoftext|> 漢字 😀", prose(0, 20_000, "south").replace("a ", "a \n\n  ")]
     expected = Counter((doc, len(encoding.encode_ordinary(text or "")) + 1) for doc, text in enumerate(texts))
     packed = pack_documents(with_clashing_columns(frame(spark, enumerate(texts))))
