@@ -94,7 +94,9 @@ def group_similar_vectors(
     half of `block_rows`, and a crowded one is cut into blocks of that size. Every deal shuffles the vectors once, and
     a larger table needs more deals, so `deals_per_pass` of them are searched and stored before the next begin.
     """
-    rows = embeddings.selectExpr("cast(vec_id AS long)", "cast(embedding AS array<double>) AS vector").selectExpr(
+    # Floats are stored and shuffled as they are, and only widened where a cosine is computed.
+    kind = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    rows = embeddings.selectExpr("cast(vec_id AS long)", f"cast(embedding AS {kind}) AS vector").selectExpr(
         "*", *(f"if({_USABLE}, xxhash64({salt}, vector), NULL) AS {name}" for salt, name in enumerate(_DIGEST))
     )
     distinct = rows.dropna(subset=_DIGEST).groupBy(*_DIGEST)
@@ -180,8 +182,8 @@ def _clique_cosine(plan: CollisionPlan) -> float:
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms, after scaling by powers of two so that no square overflows or vanishes."""
-    matrix = as_matrix(vectors)
+    """The vectors and their norms as doubles, scaled by powers of two so that no square overflows or vanishes."""
+    matrix = as_matrix(vectors).astype(np.float64, copy=False)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.linalg.norm(matrix, axis=1)
 

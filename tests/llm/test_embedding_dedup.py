@@ -59,6 +59,15 @@ def test_chains_near_misses_and_a_crowd_match_brute_force(spark, block_rows):
     assert bag(group_similar_vectors(rows, recall=1 - 1e-6, block_rows=block_rows)) == brute_force(vectors)
 
 
+def test_floats_are_compared_in_double_precision(spark):
+    draw = np.random.default_rng(3)
+    starts = unit(draw.normal(size=(200, 24)))
+    # Rounding to floats leaves each cosine about 1e-8 above or below the threshold.
+    vectors = np.vstack([starts, turned(starts, 0.9, draw)]).astype(np.float32).astype(np.float64)
+    rows = frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    assert bag(group_similar_vectors(rows, recall=1 - 1e-6)) == brute_force(vectors)
+
+
 def test_odd_rows(spark, as_if_large):
     lonely = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [*enumerate(lonely), (None, None), (20, [1.0] * 5000)]
