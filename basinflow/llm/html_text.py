@@ -121,7 +121,7 @@ def _without_comments(blocks: list[_Block]) -> list[_Block]:
     """Leave out, after the headline, the boxes headed as comments, and the threads that follow the article's body."""
     headline = next((line for line, block in enumerate(blocks) if block.element.block == "h1"), len(blocks))
     kept, line = blocks[: headline + 1], headline + 1
-    body_end = _body_end(blocks[line:])
+    body_end = _body_end(blocks, headline)
     posts = {first: post for first in range(line, len(blocks)) if (post := _post_begun_by(blocks[first], first))}
     while line < len(blocks):
         text, _, element = blocks[line]
@@ -137,14 +137,19 @@ def _without_comments(blocks: list[_Block]) -> list[_Block]:
     return kept
 
 
-def _body_end(after_headline: list[_Block]) -> int:
-    """Where the article or box with the second paragraph ends. The first may be a lead that stands apart."""
-    paragraphs = [block.element for block in after_headline if len(block.text) > _LONGEST_BYLINE]
+def _body_end(blocks: list[_Block], headline: int) -> int:
+    """Where the least element ends that holds the headline and two paragraphs, since the first may be just a lead.
+
+    A declared article counts whole, and a section is only a part of one.
+    """
+    paragraphs = [block.element for block in blocks[headline + 1 :] if len(block.text) > _LONGEST_BYLINE]
     if len(paragraphs) < 2:
-        return sys.maxsize
-    article, box = paragraphs[1].article, paragraphs[1].box
-    holder = article if article and article.tag == "article" else box
-    return holder.end_line if holder else sys.maxsize
+        return len(blocks)
+    article = paragraphs[1].article
+    holder = article if article and article.tag == "article" else paragraphs[1]
+    while holder.first_line > headline or holder.tag == "section":
+        holder = holder.parent
+    return holder.end_line
 
 
 def _post_begun_by(block: _Block, line: int) -> _Element | None:

@@ -96,6 +96,16 @@ def test_an_article_made_of_labelled_parts_is_no_thread(page):
     assert main_text(page.format(lead=FIRST, parts=parts)) == expected
 
 
+@pytest.mark.parametrize(
+    "body",
+    [f"<section><h1>Title</h1><p>{FIRST}<p>{SECOND}</section>", f"<h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div>"],
+    ids=["sections", "boxes"],
+)
+def test_a_nested_list_further_down_the_article_is_no_thread(body):
+    page = f"<main>{body}<section><ul><li>Fruit<ul><li>fig</ul><li>Roots<ul><li>yam</ul></ul></section></main>"
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}\nFruit\nfig\nRoots\nyam"
+
+
 def test_anchors_of_headings_and_colours_of_code_are_not_furniture():
     listing = "<pre><code>x = 1 <span class='token comment'># why</span></code></pre>"
     page = f"<article>{BODY}<h2 id=market-share>Market share</h2>{listing}</article>"
