@@ -116,24 +116,18 @@ def decode_basins(listing: DataFrame, root: str, settings: Settings = DEFAULTS)
     blocks = _decode(listing, root, settings, "size(sources) > 0 OR is_discharge", by_source=True)
     settings = _with_variables_in(blocks, settings)
 
-    # Every block also gives one row without a stamp, so that validation knows of files that have no samples.
+    # A file without samples gives a blank row, so that validation knows of it.
     def samples_of(source: Source) -> DataFrame:
         own = _blocks_of(blocks, source)
-        samples = netcdf.weather_samples(own, settings.used_variables(source), *BASIN, "file_name")
-        return union_all([samples, own.select(*BASIN, "file_name")])
+        return netcdf.weather_samples(own, settings.used_variables(source), *BASIN, "file_name", blanks=True)
 
-    discharge = _discharge_blocks(blocks)
-    entries = netcdf.discharge_entries(discharge, _target_types(settings.targets), *BASIN)
+    entries = netcdf.discharge_entries(_discharge_blocks(blocks), _target_types(settings.targets), *BASIN, blanks=True)
     failures = netcdf.unreadable_files(blocks, *BASIN, "file_name", "is_discharge", "sources").selectExpr(
         *BASIN,
         f"{_SOURCES_OF_FILE} AS source",
         "concat(file_name, ': ', reason) AS reason",
     )
-    return BasinData(
-        forcing={source: samples_of(source) for source in settings.sources},
-        observations=union_all([entries, discharge.select(*BASIN)]),
-        failures=failures,
-    )
+    return BasinData({source: samples_of(source) for source in settings.sources}, entries, failures)
 
 
 def ingest_archive(spark: SparkSession, archive_dir: str, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -165,23 +165,35 @@ def _cells_by_column(blocks: DataFrame, group: str, columns: Sequence[str]) -> D
     return named.withColumns({column: cells(column) for column in columns})
 
 
-def weather_samples(blocks: DataFrame, variables: Sequence[str], *keep: str) -> DataFrame:
-    """One row per time step and unit, with a column per variable that is null where a file lacks it."""
+def _side_by_side(generator: str, arrays: Sequence[str], readable: str, blanks: bool) -> str:
+    """SQL that makes rows of the arrays of `readable` blocks, and with `blanks` a row of nulls where there is none."""
+    return f"{generator}{'_outer' if blanks else ''}(if({readable}, arrays_zip({', '.join(arrays)}), NULL))"
+
+
+def weather_samples(blocks: DataFrame, variables: Sequence[str], *keep: str, blanks: bool = False) -> DataFrame:
+    """One row per time step and unit, with a column per variable that is null where a file lacks it.
+
+    With `blanks`, a block without samples gives one row that has only the columns `keep`.
+    """
     names = list(map(quoted, variables))
-    samples = (
-        _cells_by_column(blocks.where("error IS NULL AND n_hru > 0"), "by_unit", variables)
-        .selectExpr(*keep, _POSITIONS, *names)
-        .selectExpr(*keep, f"inline(arrays_zip({', '.join(['positions', *names])}))")
+    return (
+        _cells_by_column(blocks, "by_unit", variables)
+        .selectExpr(*keep, "error IS NULL AND n_hru > 0 AS _readable", _POSITIONS, *names)
+        .selectExpr(*keep, _side_by_side("inline", ["positions", *names], "_readable", blanks))
+        .selectExpr(*keep, "positions.hru", "positions.ts", *(f"nanvl({name}, NULL) AS {name}" for name in names))
     )
-    return nan_to_null(samples.selectExpr(*keep, "positions.hru", "positions.ts", *names))
 
 
-def discharge_entries(blocks: DataFrame, types: Mapping[str, str], *keep: str) -> DataFrame:
-    """One row per time step, with its position `seq` in the file and the variables cast to their `types`."""
+def discharge_entries(blocks: DataFrame, types: Mapping[str, str], *keep: str, blanks: bool = False) -> DataFrame:
+    """One row per time step, with its position `seq` in the file and the variables cast to their `types`.
+
+    With `blanks`, a block without entries gives one row that has only the columns `keep`.
+    """
     names = list(map(quoted, types))
+    entries = _side_by_side("posexplode", ["stamps", *names], "error IS NULL", blanks)
     values = (f"try_cast(nanvl(entry.{name}, NULL) AS {kind}) AS {name}" for name, kind in zip(names, types.values()))
     return (
-        _cells_by_column(blocks.where("error IS NULL"), "by_time", list(types))
-        .selectExpr(*keep, "first_step", f"posexplode(arrays_zip({', '.join(['stamps', *names])})) AS (step, entry)")
+        _cells_by_column(blocks, "by_time", list(types))
+        .selectExpr(*keep, "first_step", f"{entries} AS (step, entry)")
         .selectExpr(*keep, "bigint(first_step + step) AS seq", "entry.stamps AS ts", *values)
     )
