@@ -13,6 +13,7 @@ from basinflow.operators.outlines import NAD83, assign_crs, project_outlines, wi
 from basinflow.operators.ranking import rank_few
 from basinflow.operators.selection import exclude_unusable, first_rows, in_countries
 from basinflow.settings import BASIN
+from basinflow.storage import materialize
 
 # Colours by their Matplotlib names, and the continental map's window in projected metres.
 COUNTRY_COLOURS = {"CAN": "r", "USA": "b"}
@@ -105,8 +106,8 @@ def station_places(outlines: DataFrame, stations: DataFrame, country: str = "USA
 
 
 def locate_flagged(flagged: DataFrame, places: DataFrame) -> DataFrame:
-    """Each flagged row with its station's place, which is null if there is none."""
-    return lookup_join(flagged, places, ["station_id"], "left", spread_by="list_name")
+    """Each flagged row with its station's place, which is null if there is none. The places are computed once."""
+    return lookup_join(flagged, materialize(places, "places"), ["station_id"], "left", spread_by="list_name")
 
 
 def marker_layer(flagged: DataFrame, outlines: DataFrame, register: DataFrame, strict: bool = False) -> DataFrame:

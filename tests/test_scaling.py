@@ -62,6 +62,7 @@ def test_a_key_that_is_hot_on_either_side_of_a_join_is_spread(spark, skewed, as_
         (daily.daily_passthrough, "daymet_forcing", 1),
         (coverage.union_countries, "flow_observations", 1),
         (maps.outlines_with_coverage, "flow_observations", 0),
+        (maps.flagged_marker_layer, "basin_outlines", 0),
     ],
 )
 def test_a_result_scans_its_table_once_or_reads_what_was_stored_of_it(spark, data_dir, query, name, n_scans):
