@@ -17,7 +17,7 @@ from basinflow.storage import cached, materialize
 def watch_archive(spark: SparkSession, root: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """A stream of `file_path`, `file_bytes` and `modified_at` of the files that appear in basin folders.
 
-    Spark's file source passes over empty files.
+    Spark's file source passes over empty files; `IngestStore.add_empty` takes them in from a listing.
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -119,5 +119,10 @@ class IngestStore:
             self.quarantine.append(batch, netcdf.unreadable_files(blocks))
             self.log.append(batch, union_all([netcdf.file_summaries(blocks), skipped]))
 
+    def add_empty(self, batch: str, listing: DataFrame) -> None:
+        """Take in the empty files of a listing that the log lacks. Call it between runs of the stream."""
+        missed = listing.where("size_bytes = 0").join(self.log.read(), "file_path", "left_anti")
+        self.add(batch, materialize(missed.selectExpr("file_path", "X'' AS file_bytes"), "empty-files"))
+
     def read(self) -> DataFrame:
         return self.log.read()

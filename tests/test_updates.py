@@ -15,6 +15,7 @@ from basinflow.plans.incremental import SampleStore, monthly_batches
 from basinflow.queries import updates, updates_sql
 from basinflow.settings import EM_EARTH
 from basinflow.sources.batch_tables import DELETED, LAYOUT_OPTIONS, AppendTable, KeyedTable
+from basinflow.sources.files import list_files
 from basinflow.sources.tables import SCHEMAS, read_table
 from basinflow.storage import Folder
 from basinflow.streaming import runner
@@ -211,3 +212,13 @@ def test_a_watched_archive_is_ingested_as_files_appear(spark, tmp_path):
         root = write_files(tmp_path / "archive", {paths[-1]: series_file([at("1950-01-01")], {"t": [1.0]}, n_hru=1)})
         runner.start_feeding(watch_archive(spark, root), store.add, f"{tmp_path}/checkpoint").awaitTermination()
         assert rows_of(store.read(), "file_path", "status") == [(path, "loaded") for path in paths]
+
+
+def test_empty_files_that_a_stream_passes_over_are_quarantined_once(spark, tmp_path):
+    empty, unfinished, other = (f"basin_data/USA_01/forcing/lumped/ERA5_{name}" for name in ("a.nc", "b.tmp", "c.nc"))
+    root = write_files(tmp_path / "archive", {empty: b"", unfinished: b"", other: b"left to the stream"})
+    store, listing = IngestStore(spark, f"{tmp_path}/table"), list_files(spark, root)
+    for batch in ("sweep-1", "sweep-2"):
+        store.add_empty(batch, listing)
+    assert rows_of(store.read(), "file_path", "status") == [(empty, "unreadable"), (unfinished, "skipped")]
+    assert rows_of(store.quarantine.read(), "file_path") == [(empty,)]
