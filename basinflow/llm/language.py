@@ -7,8 +7,11 @@ the presence matrix of a batch and L that of the landmarks, the scores are (P L'
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basinflow.llm.arrays import first_of_runs, run_owners, sorted_distinct
 from basinflow.llm.sampling import balanced_sample, store_bounded
-from basinflow.llm.text import Characters, map_texts, text_chunks, utf8
+from basinflow.llm.text import CHUNK_BYTES, Characters, map_texts, piece_chunks, text_chunks, utf8
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -27,6 +30,7 @@ LONGEST_NGRAM = 4
 _SYMBOL_BITS = 13
 _GRAM_BITS = LONGEST_NGRAM * _SYMBOL_BITS
 _PADDING, _BLANK = 0, 1
+_WORD = re.compile(r"\b\w+")
 _FITTING_TASKS, _FITTING_CHUNK_BYTES = 8, 2**19
 
 
@@ -157,24 +161,40 @@ def _symbol(character: str) -> int:
     return 2 + ord(character.lower()[0]) % (2**_SYMBOL_BITS - 2) if character.isalpha() else _BLANK
 
 
-def _ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number once for every distinct n-gram in it, and those n-grams.
+def _stretches(text: bytes) -> Iterator[bytes]:
+    """Parts that each share a word with the next. No n-gram touches three words, so they have just the text's own."""
+    decoded, start = text.decode(errors="replace"), 0
+    while shared := next((word for word in _WORD.finditer(decoded, start + CHUNK_BYTES) if word[0].isalpha()), None):
+        yield decoded[start : shared.end()].encode()
+        start = shared.start()
+    yield decoded[start:].encode() if start else text
 
-    Texts are in lower case, with one blank at each end and for every run of anything but letters. Only the longest
-    n-grams need sorting, as the shorter ones are their beginnings.
-    """
+
+def _longest_ngrams(numbers: list[int], texts: list[bytes]) -> np.ndarray:
+    """The sorted, distinct keys of a text's number and one of its longest n-grams, which are padded at its end."""
     characters = Characters(texts, gap=LONGEST_NGRAM)
     symbols = characters.translate(_symbol)
     for back in range(1, LONGEST_NGRAM):
         symbols[characters.ends - back] = _PADDING
     symbols = symbols.compress((symbols != _BLANK) | first_of_runs(symbols))
     ends = np.flatnonzero(symbols == _PADDING)[LONGEST_NGRAM - 2 :: LONGEST_NGRAM - 1] + 1
-    keys = run_owners(np.diff(ends, prepend=0)).view(np.uint64)[: 1 - LONGEST_NGRAM]
+    keys = np.array(numbers, np.uint64).repeat(np.diff(ends, prepend=0))[: 1 - LONGEST_NGRAM]
     for skip in range(LONGEST_NGRAM):
         keys <<= _SYMBOL_BITS
         keys |= symbols[skip : skip + len(keys)]
     keys[symbols[: len(keys)] == _PADDING] = _PADDING
-    keys, found = sorted_distinct(keys), []
+    return sorted_distinct(keys)
+
+
+def _ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number once for every distinct n-gram in it, and those n-grams.
+
+    Texts are in lower case, with one blank at each end and for every run of anything but letters. Only the longest
+    n-grams need sorting, as the shorter ones are their beginnings.
+    """
+    chunks = piece_chunks((number, stretch) for number, text in enumerate(texts) for stretch in _stretches(text))
+    keys = reduce(lambda known, more: sorted_distinct(np.append(known, more)), starmap(_longest_ngrams, chunks))
+    found = []
     for dropped in range(0, _GRAM_BITS, _SYMBOL_BITS):
         alone = dropped == _GRAM_BITS - _SYMBOL_BITS
         found.append(keys.compress(keys & (2**_SYMBOL_BITS - 1) > (_BLANK if alone else _PADDING)) << dropped)

@@ -9,6 +9,7 @@ from below, and the bound gives the number of bands.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -20,12 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from basinflow.llm.arrays import GOLDEN, KeySet, run_owners, run_positions, scramble
 from basinflow.llm.license_templates import TEMPLATES, Template
-from basinflow.llm.text import Characters, Tokens, map_texts
+from basinflow.llm.text import CHUNK_BYTES, Characters, Tokens, map_texts, piece_chunks
 
 # Two 32-bit minima make a band, which is then read as one 64-bit key.
 ROWS_PER_BAND = 2
 
-_BANDS_AT_ONCE = 32
+_BANDS_AT_ONCE = 16
+_WORDS_AT_ONCE = 2**14
+_NEXT_WORD = r"(?:[\W_]*+[^\W_]++)"
 _MATCHES = pa.list_(
     pa.struct(
         {
@@ -105,13 +108,38 @@ class TemplateIndex:
             for key in signature.view(np.uint64)[: self.bands[level]].tolist():
                 self._postings[level][key].append(number)
         self._keys = {level: KeySet(np.array(sorted(keys), np.uint64)) for level, keys in self._postings.items()}
+        widest = 2 << max(self.bands, default=0)
+        step, overlap = max(_WORDS_AT_ONCE, widest), widest + shingle_words
+        self._stretch = re.compile(f"({_NEXT_WORD}{{{step}}}){_NEXT_WORD}{{{overlap}}}")
 
     def scan(self, texts: list[bytes]) -> pa.Array:
         """A list of matches for each text."""
+        decoded = [text.decode(errors="replace") for text in texts]
+        stretches = (
+            ((number, start), text[start:end].encode())
+            for number, text in enumerate(decoded)
+            for start, end in self._stretches(text)
+        )
+        found = [set() for _ in texts]
+        for places, chunk in piece_chunks(stretches):
+            for stretch, n_shared, size, start, end, template in self._verified(chunk):
+                number, origin = places[stretch]
+                found[number].add((-n_shared, size, origin + start, origin + end, template))
+        return pa.array(list(map(_best_matches, found, decoded)), _MATCHES)
+
+    def _stretches(self, text: str) -> Iterator[tuple[int, int]]:
+        """Overlapping spans of a long text, laid so that each of its windows is also a window of one of them."""
+        start = 0
+        while len(text) - start > CHUNK_BYTES and (words := self._stretch.match(text, start)):
+            yield start, words.end()
+            start = words.end(1)
+        yield start, len(text)
+
+    def _verified(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int, Template]]:
+        """For each window that contains a template: its text, the shingles found and wanted, their span, and which."""
         characters = Characters(texts)
         words = Tokens(characters)
-        word_ends = np.cumsum(words.per_text)
-        found = [set() for _ in texts]
+        word_ends, origins = np.cumsum(words.per_text), characters.ends - characters.lengths + 1
         for text, first, width, number in set(self._retrieve(*self._hashed_shingles(words))):
             first += word_ends[text] - words.per_text[text]
             end = min(first + width + self.shingle_words - 1, word_ends[text])
@@ -119,10 +147,8 @@ class TemplateIndex:
             shared = wanted.intersection(window)
             if len(shared) >= self.min_containment * len(wanted) - 1e-9:
                 low, high = _shortest_cover(window, shared)
-                span = words.starts[first + low], words.ends[first + high + self.shingle_words - 1]
-                found[text].add((-len(shared), len(wanted), *map(int, span), self.templates[number]))
-        origins = (characters.ends - characters.lengths + 1).tolist()
-        return pa.array([_best_matches(*each, characters.joined) for each in zip(found, origins)], _MATCHES)
+                span = np.array([words.starts[first + low], words.ends[first + high + self.shingle_words - 1]])
+                yield text, len(shared), len(wanted), *(span - origins[text]).tolist(), self.templates[number]
 
     def _retrieve(self, shingles: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The text, first shingle and width of each window that shares a band with a template, and that template.
@@ -182,17 +208,18 @@ def _shortest_cover(window: list[tuple[str, ...]], shared: set[tuple[str, ...]])
     return min(covers, key=lambda cover: cover[1] - cover[0])
 
 
-def _best_matches(found: set[tuple], origin: int, joined: str) -> list[dict]:
-    """The matches that no better one overlaps, in the order of the text, which begins at `origin`."""
-    kept = {}
+def _best_matches(found: set[tuple], text: str) -> list[dict]:
+    """The matches that no better one overlaps, in the order of the text."""
+    kept, taken = {}, np.zeros(len(text), bool)
     for minus_shared, size, start, end, template in sorted(found):
-        if all(end <= other_start or other_end <= start for other_start, other_end in kept):
+        if not taken[start:end].any():
+            taken[start:end] = True
             kept[start, end] = {
                 "license": template.license,
                 "kind": template.kind,
                 "containment": -minus_shared / size,
-                "start": start - origin,
-                "end": end - origin,
-                "passage": joined[start:end],
+                "start": start,
+                "end": end,
+                "passage": text[start:end],
             }
     return [kept[span] for span in sorted(kept)]

@@ -10,6 +10,7 @@ their distance is taken. No link is lost.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice, pairwise, product, repeat
@@ -22,12 +23,13 @@ from xxhash import xxh64_intdigest
 
 from basinflow.llm.arrays import run_owners
 from basinflow.llm.components import NODE, Forest, name_groups
-from basinflow.llm.text import map_texts, utf8
+from basinflow.llm.text import CHUNK_BYTES, map_texts, utf8
 from basinflow.llm.tiles import group_into_tiles
 from basinflow.operators.joins import lookup_join
 from basinflow.storage import materialize
 
 _HASH_SEED = 42
+_STRETCH = re.compile(rb".{1,%d}\S*" % CHUNK_BYTES, re.DOTALL)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 # How many segments of a chain make up the key of the shuffle.
 _KEY_SEGMENTS = 2
@@ -186,8 +188,18 @@ def _bucket_sizes(keys: np.ndarray) -> np.ndarray:
 
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
+    """Words are held for one stretch of the text at a time. Those that begin no shingle yet go on to the next."""
+    hashes, words = [], []
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        if len(words) >= shingle_words:
+            hashes.append(_hash_runs(words, shingle_words))
+            del words[: len(hashes[-1])]
+    return np.concatenate(hashes) if hashes else _hash_runs(words, len(words))
+
+
+def _hash_runs(words: list[bytes], length: int) -> np.ndarray:
+    shingles = zip(*(islice(words, skip, None) for skip in range(length)))
     return np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED)), np.uint64)
 
 

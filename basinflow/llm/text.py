@@ -1,9 +1,9 @@
-"""Handing texts to NumPy a few at a time, so that a task's memory follows its longest text and not its input."""
+"""Handing texts to NumPy a few at a time, and long ones piece by piece, so that a task's arrays stay small."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,20 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[lis
         yield chunk
 
 
+def piece_chunks(pieces: Iterable[tuple[object, bytes]]) -> Iterator[tuple[list, list[bytes]]]:
+    """Gather tagged pieces of texts into lists of tags and pieces. Those of a chunk of short texts stay together."""
+    tags, chunk, size = [], [], 0
+    for tag, piece in pieces:
+        tags.append(tag)
+        chunk.append(piece)
+        size += len(piece)
+        if size >= 2 * CHUNK_BYTES:
+            yield tags, chunk
+            tags, chunk, size = [], [], 0
+    if chunk:
+        yield tags, chunk
+
+
 def map_texts(text: Column | str, handle: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
     """A column of what `handle` returns, one value per text, for chunks of UTF-8 texts. Null counts as empty."""
 

@@ -22,7 +22,7 @@ from basinflow.functions.columns import quoted
 from basinflow.llm.arrays import KeySet, as_matrix, run_owners
 from basinflow.llm.logistic import ElasticNet, SparseRows, fit_logistic, sigmoid
 from basinflow.llm.sampling import balanced_sample, store_bounded, uniform_hash
-from basinflow.llm.text import Characters, Tokens, map_texts
+from basinflow.llm.text import Characters, Tokens, map_texts, piece_chunks
 
 STEM_LENGTHS = (3, 5, 7)
 THRESHOLD = 0.5
@@ -50,15 +50,20 @@ class ClassifierChain:
         return map_texts(text, self._predict, ", ".join(f"{quoted(name)} double" for name in self.categories))
 
     def _predict(self, texts: list[bytes]) -> pa.Array:
-        passages = [_passages(text) for text in texts]
-        owners, features, inputs = _features([passage for of_text in passages for passage in of_text])
+        passages = ((number, passage) for number, text in enumerate(texts) for passage in _passages(text))
+        worst = np.zeros((len(texts), len(self.categories)))
+        for numbers, chunk in piece_chunks(passages):
+            np.maximum.at(worst, numbers, self._probabilities(chunk))
+        return pa.StructArray.from_arrays(list(worst.T.round(6)), self.categories)
+
+    def _probabilities(self, passages: list[bytes]) -> np.ndarray:
+        owners, features, inputs = _features(passages)
         hits, known = self.features.find(features)
         counts = np.zeros((len(inputs), len(self.weights)))
         np.add.at(counts, (owners[hits], known), 1)
         for evidence, dense in zip((np.log1p(counts) @ self.weights).T, self.dense_weights):
             inputs = np.column_stack([inputs, sigmoid(evidence + inputs @ dense[: inputs.shape[1]])])
-        worst = np.maximum.reduceat(inputs[:, -len(self.categories) :], np.cumsum([0, *map(len, passages[:-1])]))
-        return pa.StructArray.from_arrays(list(worst.T.round(6)), self.categories)
+        return inputs[:, -len(self.categories) :]
 
 
 def fit_classifier_chain(
