@@ -57,7 +57,7 @@ def scan_licenses(
     punctuation between them. One that is no longer than the template, plus what it may lack, is retrieved with
     probability `recall` at least. Each match is a row of `doc_id`, `license`, `kind`, `containment`, `start` and
     `end` (code points from 0, the end excluded) and `passage`. Of matches that overlap, that with the most shingles
-    found stays, then the most complete, the earliest and the first by name.
+    found stays, then the most complete, the shortest, the earliest and the first by name.
 
     Null and empty texts and an empty table give no rows. Long texts are scanned whole, repeated rows each give
     their matches, a null id is passed on, and other columns are ignored.
@@ -124,7 +124,7 @@ class TemplateIndex:
         for places, chunk in piece_chunks(stretches):
             for stretch, n_shared, size, start, end, template in self._verified(chunk):
                 number, origin = places[stretch]
-                found[number].add((-n_shared, size, origin + start, origin + end, template))
+                found[number].add((-n_shared, size, end - start, origin + start, template))
         return pa.array(list(map(_best_matches, found, decoded)), _MATCHES)
 
     def _stretches(self, text: str) -> Iterator[tuple[int, int]]:
@@ -211,7 +211,8 @@ def _shortest_cover(window: list[tuple[str, ...]], shared: set[tuple[str, ...]])
 def _best_matches(found: set[tuple], text: str) -> list[dict]:
     """The matches that no better one overlaps, in the order of the text."""
     kept, taken = {}, np.zeros(len(text), bool)
-    for minus_shared, size, start, end, template in sorted(found):
+    for minus_shared, size, length, start, template in sorted(found):
+        end = start + length
         if not taken[start:end].any():
             taken[start:end] = True
             kept[start, end] = {
