@@ -101,25 +101,28 @@ def overlapping_files(forcing: Mapping[Source, DataFrame]) -> DataFrame:
 
     Only samples of days with several files are shuffled. Stamps that lie in the same set of files are counted
     together, so a set is expanded into its pairs, which are result rows, once rather than once per stamp, and by as
-    many tasks as it has files.
+    many tasks as it has files. A set is known by a 128-bit digest of its names, and its members are read off its
+    first stamp, so that no row or group ever holds them all.
     """
     samples = stack_sources(forcing, "file_name", "hru", "ts").withColumn("date", floor_to_day())
     day = (*SERIES, "date")
     contested = samples.select(*day, "file_name").distinct().groupBy(*day).count().where("count > 1")
+    held = lookup_join(samples, materialize(contested.select(*day), "contested"), day, "left_semi", spread_by="ts")
+    stamp, file_set = (*SERIES, "hru", "ts"), (*SERIES, "digest_0", "digest_1")
+    held = materialize(held.select(*stamp, "file_name").distinct(), "contested-stamps")
     file_sets = (
-        lookup_join(samples, materialize(contested.select(*day), "contested"), day, "left_semi", spread_by="ts")
-        .groupBy(*SERIES, "hru", "ts")
-        .agg(F.expr("sort_array(collect_set(file_name)) AS files"))
-        .where("size(files) > 1")
-        .groupBy(*SERIES, "files")
-        .agg(F.expr("count(*) AS n_shared"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
+        held.groupBy(*stamp)
+        .agg(F.expr("count(*) n_files"), *(F.expr(f"bit_xor(xxhash64({n}, file_name)) digest_{n}") for n in (0, 1)))
+        .where("n_files > 1")
+        .groupBy(*file_set)
+        .agg(*map(F.expr, ["count(*) n_shared", "min_by(hru, ts) hru", "min(ts) ts", "max(ts) last_ts"]))
     )
-    members = file_sets.withColumn("file_set", F.expr("md5(to_json(files))"))
-    members = materialize(members.withColumn("file_a", F.explode("files")).drop("files"), "file-sets")
-    partners = members.selectExpr(*SERIES, "file_set", "file_a AS file_b")
+    members = lookup_join(held, materialize(file_sets, "file-sets"), stamp, spread_by="file_name")
+    members = materialize(members.withColumnsRenamed({"file_name": "file_a", "ts": "first_ts"}), "members")
+    partners = members.selectExpr(*file_set, "file_a AS file_b")
     spread = members.repartition(*SERIES, "file_a")
     return (
-        many_to_many_join(spread, partners, [*SERIES, "file_set"], spread_by=("file_a", "file_b"))
+        many_to_many_join(spread, partners, file_set, spread_by=("file_a", "file_b"))
         .where("file_a < file_b")
         .groupBy(*SERIES, "file_a", "file_b")
         .agg(

@@ -141,6 +141,18 @@ def test_files_overlap_only_in_the_same_unit_and_stamp(run):
     assert pairs == [("USA", "01", "RDRS", "B", "a", 2, at("1950-01-01 02:00"), at("1950-01-01 04:00"))]
 
 
+def test_a_pair_of_files_adds_up_its_stamps_whichever_other_files_share_them(run, as_if_large):
+    hours = {("a", 0): [0, 1, 2], ("b", 0): [0, 1, 2, 3], ("c", 0): [1, 3], ("a", 1): [0], ("b", 1): [0]}
+    rows = [
+        {"file_name": name, "hru": hru, "ts": at(f"1950-01-01 0{hour}:00")}
+        for (name, hru), own in hours.items()
+        for hour in own
+    ]
+    pairs = rows_of(run(quality.overlapping_files, rdrs_forcing=rows))
+    found = [(a, b, n_shared, first.hour, last.hour) for *_, a, b, n_shared, first, last in pairs]
+    assert found == [("a", "b", 4, 0, 2), ("a", "c", 1, 1, 1), ("b", "c", 2, 1, 3)]
+
+
 def test_a_day_is_partial_unless_all_24_clock_hours_have_a_value(run):
     rows = [{"ts": at("1950-01-01") + timedelta(hours=hour), "prcp": NAN if hour == 47 else 0} for hour in range(48)]
     rows += [{"ts": at(f"1950-01-03 05:{minute}"), "prcp": 1} for minute in range(30, 60)]
