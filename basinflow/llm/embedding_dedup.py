@@ -2,9 +2,9 @@
 
 Unit vectors are projected on random lines. Two collide on a line if one lies in a window centred on the other, and
 a pair that collides on enough lines has its cosine computed. Unrelated vectors collide on some line almost surely,
-so counting over the whole table would be quadratic. Vectors are therefore first dealt into cells by random
-hyperplanes, several times over, and collisions are counted within cells. The number of deals and the required count
-both follow from the recall that is asked for.
+so counting over the whole table would be quadratic. Vectors are therefore first dealt into cells by the random
+directions on which they project farthest (Andoni et al., NeurIPS 2015), several times over, and collisions are
+counted within cells. The number of deals and the required count both follow from the recall that is asked for.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from basinflow.storage import materialize
 _DIGEST = ["digest_a", "digest_b"]
 _USABLE = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 _MIN_CELL_BITS = 4
+# One choice of a direction and its sign gives at most this many bits of a cell's number.
+_BITS_PER_CHOICE = 8
 _QUERIES_AT_ONCE = 64
 # Crowds are looked for among this many vectors, of which one must hold the second number at least.
 _CROWD_SAMPLE, _CROWD_MIN_SAMPLED = 2048, 8
@@ -57,21 +59,44 @@ class CollisionPlan:
         collide = math.erf(half_window / near / math.sqrt(2))
         chances = [math.comb(n_lines, n) * collide**n * (1 - collide) ** (n_lines - n) for n in range(n_lines)]
         min_collisions = int(np.searchsorted(np.cumsum(chances), miss, "right"))
-        same_cell = (1 - math.acos(min_cosine) / math.pi) ** cell_bits
+        same_cell = math.prod(same_choice_chance(min_cosine, bits) for bits in _choice_bits(cell_bits))
         n_deals = math.ceil(math.log(miss) / math.log1p(-same_cell))
         return cls(min_cosine, n_lines, half_window, min_collisions, cell_bits, n_deals, seed)
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's cell in each deal. Whole numbers make the sums exact, so all tasks agree on them."""
-        planes = np.random.default_rng([self.seed, 0]).normal(size=(units.shape[1], self.n_deals * self.cell_bits))
-        sides = np.rint(units * 2**20) @ np.rint(planes * 2**12) > 0
-        return sides.reshape(len(units), self.n_deals, self.cell_bits) @ (1 << np.arange(self.cell_bits))
+    def cells(self, units: np.ndarray, deals: range | None = None) -> np.ndarray:
+        """Each vector's cell in some deals, by default all. Whole numbers make the sums exact, so all tasks agree."""
+        deals = range(self.n_deals) if deals is None else deals
+        rounded, cells = np.rint(units * 2**20), np.zeros((len(deals), len(units)), np.int64)
+        for deal, cell in zip(deals, cells):
+            draw = np.random.default_rng([self.seed, 0, deal])
+            for bits in _choice_bits(self.cell_bits):
+                reach = rounded @ np.rint(draw.normal(size=(units.shape[1], 2 ** (bits - 1))) * 2**12)
+                farthest = np.abs(reach).argmax(axis=1)
+                cell[:] = cell << bits | farthest << 1 | (reach[np.arange(len(units)), farthest] > 0)
+        return cells.T
 
     def project(self, units: np.ndarray) -> np.ndarray:
         """A row of positions for each line."""
         return np.random.default_rng([self.seed, 1]).normal(size=(self.n_lines, units.shape[1])) @ units.T
 
 
+def same_choice_chance(cosine: float, bits: int) -> float:
+    """How likely two vectors project farthest, and with one sign, on the same of 2 ** (`bits` - 1) normal directions.
+
+    In any dimension their projections are pairs of normal variables with the correlation `cosine`. The integral over
+    the winning pair is taken on a grid, and counts a tie there as lost, so that it errs on the low side.
+    """
+    x, y = np.meshgrid(*[np.arange(0.005, 6, 0.01)] * 2)
+    alike, opposed = (np.exp(-((x - sign * cosine * y) ** 2 / (1 - cosine**2) + y**2) / 2) for sign in (1, -1))
+    below = (alike + opposed).cumsum(axis=0).cumsum(axis=1)
+    total, n_directions = below[-1, -1], 2 ** (bits - 1)
+    return n_directions * float((alike[1:, 1:] / total * (below[:-1, :-1] / total) ** (n_directions - 1)).sum())
+
+
+def _choice_bits(cell_bits: int) -> list[int]:
+    return [min(left, _BITS_PER_CHOICE) for left in range(cell_bits, 0, -_BITS_PER_CHOICE)]
+
+
 def group_similar_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
@@ -104,14 +129,15 @@ def group_similar_vectors(
     nodes = materialize(distinct.withColumn(NODE, F.monotonically_increasing_id()), "vectors")
     n_nodes = nodes.count()
     cell_bits = max(_MIN_CELL_BITS, (2 * n_nodes // block_rows).bit_length())
-    plan = CollisionPlan.calibrate(min_cosine, recall, n_lines, cell_bits, seed)
+    # Random directions make uneven cells, which one more bit for each choice makes up for.
+    plan = CollisionPlan.calibrate(min_cosine, recall, n_lines, cell_bits + cell_bits // _BITS_PER_CHOICE, seed)
 
     centres = _crowd_centres(nodes, n_nodes, plan, block_rows)
-    routed = _route(nodes, plan, centres)
-    passes = [range(first, first + deals_per_pass) for first in range(0, plan.n_deals, deals_per_pass)]
-    found = union_all(materialize(_search(routed, deals, plan, block_rows), "links") for deals in passes)
+    passes = [range(plan.n_deals)[first : first + deals_per_pass] for first in range(0, plan.n_deals, deals_per_pass)]
+    searches = (_search(_route(nodes, deals, plan, centres), deals, plan, block_rows) for deals in passes)
+    found = union_all(materialize(links, "links") for links in searches)
     if centres:
-        found = found.unionByName(materialize(_link_cliques(routed), "links"))
+        found = found.unionByName(materialize(_link_cliques(_route(nodes, range(1), plan, centres)), "links"))
     degrees = found.groupBy(NODE).agg(F.sum("n_links").alias("n_links"))
     groups = name_groups(nodes.drop("vector"), found.where("node != other").select(NODE, "other"))
     groups = groups.join(degrees, NODE, "left").selectExpr(
@@ -125,17 +151,17 @@ def group_similar_vectors(
     )
 
 
-def _route(nodes: DataFrame, plan: CollisionPlan, centres: list[np.ndarray]) -> DataFrame:
-    """Add each vector's `cells`, one per deal, and the `clique` of the first crowd that it belongs to."""
+def _route(nodes: DataFrame, deals: range, plan: CollisionPlan, centres: list[np.ndarray]) -> DataFrame:
+    """Add each vector's `cells`, one for each of `deals`, and the `clique` of the first crowd that it belongs to."""
 
     def route(vectors: pa.Array) -> pa.Array:
-        cells, cliques = np.zeros((len(vectors), plan.n_deals), np.int64), np.full(len(vectors), NO_CLIQUE, np.int32)
+        cells, cliques = np.zeros((len(vectors), len(deals)), np.int64), np.full(len(vectors), NO_CLIQUE, np.int32)
         for places, units in _units_by_length(vectors):
-            cells[places] = plan.cells(units)
+            cells[places] = plan.cells(units, deals)
             for clique, centre in enumerate(centres):
                 if len(centre) == units.shape[1]:
                     cliques[places[(units @ centre >= _clique_cosine(plan)) & (cliques[places] == NO_CLIQUE)]] = clique
-        lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), plan.n_deals).cast(pa.list_(pa.int64()))
+        lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), len(deals)).cast(pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([lists, pa.array(cliques)], ["cells", "clique"])
 
     routes = F.arrow_udf(route, "cells array<long>, clique int")("vector")
@@ -144,8 +170,7 @@ def _route(nodes: DataFrame, plan: CollisionPlan, centres: list[np.ndarray]) ->
 
 def _search(routed: DataFrame, deals: range, plan: CollisionPlan, block_rows: int) -> DataFrame:
     """Rows of `node`, those of its `n_links` that these deals find first, and an `other` node connected with it."""
-    cells = f"posexplode_outer(slice(cells, {deals.start + 1}, {len(deals)})) AS (deal, cell)"
-    dealt = routed.selectExpr("* EXCEPT (cells)", "size(vector) AS length", cells)
+    dealt = routed.selectExpr("* EXCEPT (cells)", "size(vector) AS length", "posexplode_outer(cells) AS (deal, cell)")
     dealt = dealt.withColumn("deal", F.col("deal") + deals.start)
     tiles = group_into_tiles(dealt, ["length", "deal", "cell"], block_rows)
     return tiles.applyInArrow(lambda tile: _link_tile(tile, plan), "node long, n_links long, other long")
@@ -200,19 +225,18 @@ def _link_tile(tile: pa.Table, plan: CollisionPlan) -> pa.Table:
     deal, low_block, high_block = (tile[name][0].as_py() for name in ("deal", "low_block", "high_block"))
     nodes, copies, blocks = (tile[name].to_numpy() for name in (NODE, "copies", "block"))
     vectors, norms = _scaled(tile["vector"])
-    units = vectors / norms[:, None]
-    positions, earlier_cells = plan.project(units), plan.cells(units).T[:deal]
     queries, others = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
+    verified = list(_verify(vectors, norms, queries, others, plan))
+    in_pair = np.zeros(len(nodes), bool)
+    for some, partners, _ in verified:
+        in_pair[some] = in_pair[partners] = True
+    earlier_cells = np.zeros((deal, len(nodes)), np.int64)
+    if verified:
+        earlier_cells[:, in_pair] = plan.cells(vectors[in_pair] / norms[in_pair, None], range(deal)).T
 
     forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    for some, partners, collisions in count_collisions(positions, queries, others, plan.half_window):
-        passed = collisions >= plan.min_collisions
-        if low_block == high_block:
-            passed &= some[:, None] < partners
-        wanted = passed.any(axis=0)
-        partners, passed = partners[wanted], passed[:, wanted]
-        cosines = vectors[some] @ vectors[partners].T / np.outer(norms[some], norms[partners])
-        row, column = np.nonzero(passed & (cosines >= plan.min_cosine))
+    for some, partners, close in verified:
+        row, column = np.nonzero(np.unpackbits(close, axis=1))
         left, right = some[row], partners[column]
         # A pair counts in the first deal that brings it together.
         for cells in earlier_cells:
@@ -225,6 +249,24 @@ def _link_tile(tile: pa.Table, plan: CollisionPlan) -> pa.Table:
     return pa.table({NODE: nodes[linked], "n_links": n_links[linked], "other": nodes[forest.roots[linked]]})
 
 
+def _verify(
+    vectors: np.ndarray, norms: np.ndarray, queries: np.ndarray, others: np.ndarray, plan: CollisionPlan
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield a few linked queries, their partners, and a bit for each pair that has both the count and the cosine."""
+    positions = plan.project(vectors / norms[:, None])
+    same = np.array_equal(queries, others)
+    for some, partners, collisions in count_collisions(positions, queries, others, plan.half_window):
+        passed = collisions >= plan.min_collisions
+        if same:
+            passed &= some[:, None] < partners
+        wanted = passed.any(axis=0)
+        partners, passed = partners[wanted], passed[:, wanted]
+        passed &= vectors[some] @ vectors[partners].T / np.outer(norms[some], norms[partners]) >= plan.min_cosine
+        rows, columns = passed.any(axis=1), passed.any(axis=0)
+        if rows.any():
+            yield some[rows], partners[columns], np.packbits(passed[rows][:, columns], axis=1)
+
+
 def count_collisions(
     positions: np.ndarray, queries: np.ndarray, others: np.ndarray, half_window: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from basinflow.llm.embedding_dedup import CollisionPlan, count_collisions, group_similar_vectors
+from basinflow.llm.embedding_dedup import CollisionPlan, count_collisions, group_similar_vectors, same_choice_chance
 from tests.llm.support import bag, frame, least_reachable, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -47,6 +47,23 @@ def test_pairs_at_the_threshold_are_found_as_often_as_asked_and_strangers_rarely
     assert np.mean(found) >= recall and np.mean(strangers) < 0.005
 
 
+@pytest.mark.parametrize(("length", "cosine", "bits"), [(2, 0.9, 8), (64, 0.9, 8), (64, 0.5, 1), (16, 0.9999, 4)])
+def test_the_chance_of_sharing_a_cell_is_that_seen_in_any_dimension(length, cosine, bits):
+    draw = np.random.default_rng(4)
+    left = unit(draw.normal(size=(200, length)))
+    plan, deals = CollisionPlan.calibrate(cosine, 0.9, 32, bits), range(1000)
+    seen = (plan.cells(left, deals) == plan.cells(turned(left, cosine, draw), deals)).mean()
+    assert seen - 0.025 < same_choice_chance(cosine, bits) < seen + 0.005
+
+
+def test_links_count_once_however_the_deals_are_shared_between_passes(spark):
+    draw = np.random.default_rng(5)
+    starts = unit(draw.normal(size=(100, 24)))
+    vectors = np.vstack([starts, turned(starts, 0.93, draw)])
+    rows = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    assert bag(group_similar_vectors(rows, recall=1 - 1e-6, deals_per_pass=5)) == brute_force(vectors)
+
+
 @pytest.mark.parametrize("block_rows", [8192, 24])
 def test_chains_near_misses_and_a_crowd_match_brute_force(spark, block_rows):
     draw = np.random.default_rng(2)
