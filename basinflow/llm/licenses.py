@@ -26,7 +26,8 @@ from basinflow.llm.text import CHUNK_BYTES, Characters, Tokens, map_texts, piece
 # Two 32-bit minima make a band, which is then read as one 64-bit key.
 ROWS_PER_BAND = 2
 
-_BANDS_AT_ONCE = 16
+# Bands are signed in batches that give about this many keys, which stay in the processor's cache.
+_KEYS_AT_ONCE, _MIN_BANDS_AT_ONCE = 2**16, 16
 _WORDS_AT_ONCE = 2**14
 _NEXT_WORD = r"(?:[\W_]*+[^\W_]++)"
 _MATCHES = pa.list_(
@@ -167,8 +168,9 @@ class TemplateIndex:
             neighbours = np.arange(len(places)) + (places + 1 < per_text[owners])
             layouts.append((owners, places, neighbours, np.flatnonzero(places % 2 == 0)))
             per_text = (per_text + 1) // 2
-        for done in range(0, max(self.bands.values(), default=0), _BANDS_AT_ONCE):
-            multipliers = self._multipliers[ROWS_PER_BAND * done : ROWS_PER_BAND * (done + _BANDS_AT_ONCE)]
+        at_once = max(_MIN_BANDS_AT_ONCE, _KEYS_AT_ONCE // len(shingles))
+        for done in range(0, max(self.bands.values(), default=0), at_once):
+            multipliers = self._multipliers[ROWS_PER_BAND * done : ROWS_PER_BAND * (done + at_once)]
             blocks = np.multiply.outer(shingles, multipliers)
             for level, (owners, places, neighbours, evens) in enumerate(layouts):
                 windows = blocks.take(neighbours, axis=0)
