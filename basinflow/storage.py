@@ -1,7 +1,8 @@
 """Access to shared storage, and scratch space in the folder that `spark.checkpoint.dir` names.
 
 Nothing here overwrites or deletes existing data: writing a table where one already lies is an error. Only the
-intermediate tables of `materialize` are removed again, by the application that wrote them.
+intermediate tables of `materialize` are removed again, by the application that wrote them: when they are released,
+when the `intermediates` block that wrote them ends, or else when the application does.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +55,6 @@ class Folder:
         if not self._fs.rename(self._child(old), target):
             raise OSError(f"Could not rename {old} to {new} in {self.uri}")
 
-    def _clear_on_exit(self) -> None:
-        """Have a folder that this application has just made removed when the application ends."""
-        self._fs.deleteOnExit(self._location)
-
     def _child(self, name: str):
         return self._new_path(self._location, name)
 
@@ -93,18 +92,87 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class _OwnFolder(Folder):
+    """A new, uniquely named folder in the scratch space: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.path = scratch_path(spark, name)
+        super().__init__(spark, self.path)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
+
+
+class Scope:
+    """The intermediate tables that an `intermediates` block has written so far."""
+
+    def __init__(self, outer: Scope | None) -> None:
+        self._outer = outer
+        self._folders: set[_OwnFolder] = set()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a result of `materialize` outlive the block. It passes to the block around this one, if there is any."""
+        folder = _folder_of(table)
+        if folder in self._folders and self._outer:
+            self._outer._folders.add(folder)
+        self._folders.discard(folder)
+        return table
+
+
+_SCOPE: ContextVar[Scope | None] = ContextVar("scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, _OwnFolder] = WeakKeyDictionary()
+
+
 def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, for use by several later steps.
 
-    Unlike a cache, a written table outlives lost executors, cuts the lineage, can be read by column and
-    shows the planner its true size. It is cleared away when the application ends.
+    Unlike a cache, a written table outlives lost executors, cuts the lineage, can be read by column and shows the
+    planner its true size. It lasts as long as the innermost `intermediates` block, or else the application.
     """
-    path = scratch_path(rows.sparkSession, name)
-    table = write_table(rows, path, partition_by)
-    Folder(rows.sparkSession, path)._clear_on_exit()
+    folder = _OwnFolder(rows.sparkSession, name)
+    if scope := _SCOPE.get():
+        scope._folders.add(folder)
+    table = write_table(rows, folder.path, partition_by)
+    folder.remove_on_exit()
+    _FOLDERS[table] = folder
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Any other DataFrame is an error."""
+    for table in tables:
+        _folder_of(table).remove()
+
+
+@contextmanager
+def intermediates() -> Iterator[Scope]:
+    """Remove the intermediate tables that this thread writes inside the block as it ends, in success or failure.
+
+    Wrap each job of a long-lived session in one, and write or `keep` its result before the block ends:
+
+        with intermediates():
+            build_training_data(forcing, observations).table.write.parquet(path)
+    """
+    scope = Scope(_SCOPE.get())
+    token = _SCOPE.set(scope)
+    try:
+        yield scope
+    finally:
+        _SCOPE.reset(token)
+        for folder in scope._folders:
+            folder.remove()
+
+
+def _folder_of(table: DataFrame) -> _OwnFolder:
+    if table not in _FOLDERS:
+        raise ValueError("Only a table that materialize returned can be kept or released")
+    return _FOLDERS[table]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache while a few actions use them. A lost part is computed again."""
