@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinflow.llm.clustering import cluster_vectors, exact_sum
 from basinflow.llm.embedding_dedup import group_similar_vectors
 from basinflow.llm.html_text import extract_main_text
 from basinflow.llm.language import fit_language_model, identify_languages
 from basinflow.llm.licenses import scan_licenses
 from basinflow.llm.mixing import ADDED_COLUMNS, mix_sources
 from basinflow.llm.packing import pack_documents
+from basinflow.llm.pii import find_personal_data, fit_span_model, span_list
+from basinflow.llm.pii_candidates import RULES
+from basinflow.llm.pii_examples import example_sentences
 from basinflow.llm.simhash import group_near_duplicates
 from basinflow.llm.tables import read_corpus_table
 from basinflow.llm.top_k import quantize, top_inner_products
 from basinflow.llm.toxicity import THRESHOLD, ClassifierChain, fit_classifier_chain, score_categories
 from basinflow.llm.warc import read_archives, resolve_revisits, write_archives
-from basinflow.storage import scratch_path
+from basinflow.storage import materialize, scratch_path
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +84,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_toxic, "toxic_probability", "spam_probability")
 
 
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantised vector's cluster of 16 after three rounds of k-means, with its distance and the inertias."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    clustering = cluster_vectors(vectors, dimensions=64, k=16, rounds=3, seed=1)
+    clusters = materialize(clustering.clusters(), "clusters")
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.select(exact_sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = clustering.assignments.join(F.broadcast(described), "cluster")
+    return joined.select(*clustering.assignments.columns, *described.columns[1:])
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `spans` of personal data in every document, with the counts and a digest of those that the rules find."""
+    model = fit_span_model(example_sentences(spark))
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), model)
+    counts = (f"bigint(size(filter(base, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in RULES)
+    return found.withColumn("base", F.expr("filter(spans, span -> span.by_rule)")).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(span_list("base"), 256).alias("base_sha256"),
+        span_list("spans").alias("spans"),
+        (F.size("spans") - F.size("base")).cast("long").alias("n_added"),
+    )
+
+
 def fit_corpus_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
     """Fit the two categories that a corpus's labels tell: spam, which is text of quality 0, and then toxic."""
     labels = read_corpus_table(spark, data_dir, "labels").withColumn("spam", F.col("quality") == 0)
