@@ -25,6 +25,11 @@ def column_name(variable: Column | str) -> Column:
     return F.translate(variable, "ABCDEFGHIJKLMNOPQRSTUVWXYZ.", "abcdefghijklmnopqrstuvwxyz_")
 
 
+def plain_name(variable: str) -> str:
+    """As `column_name`, for a name that is at hand."""
+    return variable.lower().replace(".", "_")
+
+
 def columns_like(rows: DataFrame, text: str) -> list[str]:
     return [name for name in rows.columns if text in name]
 

@@ -3,6 +3,9 @@
 Model trainers expect exactly these names. Spark's partitioned writer cannot give them, and it would finish no
 basin before the whole job commits. So Spark formats and sorts the lines, and each task writes its basins' files
 itself, one whole file at a time: a stopped run keeps what it finished, and a repeated task does no harm.
+
+Folders that other tools wrote can be read too. Their country folders may be named otherwise, and each file's columns
+are found by its own header.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from basinflow.functions.columns import nan_to_null, quoted
+from basinflow.functions.columns import nan_to_null, plain_name, quoted
 from basinflow.operators.joins import union_all
 from basinflow.settings import BASIN, BASIN_DAY
-from basinflow.sources.files import UnreadableFile, list_files, map_files, spread_by_size, write_once
+from basinflow.sources.files import (
+    UnreadableFile,
+    list_files,
+    map_files,
+    measure_files,
+    read_bytes,
+    replace_file,
+    spread_by_size,
+    write_once,
+)
 from basinflow.storage import Folder, materialize, open_folder
 
+COUNTRY_MARK = "{country}"
+
 _MANIFEST_SCHEMA = "country string, station_id string, file_path string, n_rows bigint, size_bytes bigint"
 _EMPTY_KEY = "%"
+_HEADER_BYTES = 4096
+_REASON_LENGTH = 300
 
 
 def write_basin_csvs(
@@ -71,27 +86,91 @@ def write_basin_csvs(
     return materialize(ordered.mapInArrow(write, _MANIFEST_SCHEMA), "written-files")
 
 
-def read_basin_csvs(files: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read the files that a listing or manifest of `folder` names as one table, in as many tasks as their sizes need.
+def read_basin_csvs(
+    files: DataFrame, folder: str, columns: Sequence[str], *, allow_absent: bool = False, skip_damaged: bool = False
+) -> DataFrame:
+    """Read the files of a manifest or of `find_basin_csvs` as one table, in as many tasks as their sizes need.
 
-    The table has each row's basin, `date` and the numeric `columns`; no other column is parsed, and a file whose header
-    lacks one is an error. The country begins the folder's name, and the id follows the last `_` of the file's.
+    The table has each row's basin, `date` and the numeric `columns`; no other column is parsed. A file's own header
+    tells where they are: spelt exactly, or else in any case and with dots for underscores. An empty field is null. A
+    file is damaged if a line has the wrong number of fields, or a date or number cannot be read.
+
+    Args:
+        allow_absent: Give nulls for a column that a file lacks. Otherwise that is an error.
+        skip_damaged: Take no row of a damaged file, and add each row's `file_path`. Otherwise it is an error.
     """
-    schema = ", ".join(["country string, station_id string, date date", *(f"{quoted(c)} double" for c in columns)])
-    read = partial(_read_partition, Folder(files.sparkSession, folder).uri, list(columns))
-    return spread_by_size(files).select("file_path").mapInArrow(read, schema)
+    if len({name.lower() for name in (*BASIN_DAY, "file_path", *columns)}) < len(BASIN_DAY) + 1 + len(columns):
+        raise ValueError(f"The columns {list(columns)} repeat a name, or that of a key")
+    keys = ["file_path", *BASIN] if skip_damaged else list(BASIN)
+    schema = ", ".join([*(f"{key} string" for key in keys), "date date", *(f"{quoted(c)} double" for c in columns)])
+    uri = Folder(files.sparkSession, folder).uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = open_folder(uri)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            try:
+                days = _read_days(opened, file["file_path"], columns, allow_absent)
+            except UnreadableFile as error:
+                if skip_damaged:
+                    continue
+                raise UnreadableFile(f"{file['file_path']}: {error}") from error
+            own = [pa.repeat(file[key], len(days)) for key in keys]
+            yield from pa.table([*own, *days.columns], names=[*keys, "date", *columns]).to_batches()
+
+    return spread_by_size(files).select("file_path", *BASIN).mapInArrow(read, schema)
+
+
+def inspect_basin_csvs(files: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Each file with the `reason` why it is damaged, or else with those of the `columns` that its header has.
+
+    Of a file that the boolean column `is_sound` vouches for, only the header is read.
+    """
+
+    def inspect(opened: fs.FileSystem, is_sound: bool | None, **file) -> list[dict]:
+        try:
+            if not is_sound:
+                _read_days(opened, file["file_path"], columns, allow_absent=True)
+            with opened.open_input_file(file["file_path"]) as content:
+                return [{**file, "columns": list(_headings(_read_header(content), columns))}]
+        except UnreadableFile as error:
+            return [{**file, "reason": str(error)}]
+
+    weighed = files.withColumn("size_bytes", F.expr("if(is_sound, 0, size_bytes)"))
+    schema = "country string, station_id string, file_path string, reason string, columns array<string>"
+    return map_files(spread_by_size(weighed).select(*BASIN, "file_path", "is_sound"), folder, inspect, schema)
 
 
 def common_columns(files: DataFrame, folder: str) -> list[str]:
     """The columns beside the date that the headers of all the listed files have."""
-    headers = map_files(spread_by_size(files).select("file_path"), folder, _read_header, "names array<string>")
-    first, *others = sorted(names for (names,) in headers.distinct().collect()) or [[]]
-    return [name for name in first if name != "date" and all(name in names for names in others)]
+
+    def names_in(opened: fs.FileSystem, file_path: str) -> list[dict]:
+        with opened.open_input_file(file_path) as content:
+            return [{"names": list(dict.fromkeys(_read_header(content)))}]
+
+    volume = measure_files(files)
+    headers = map_files(spread_by_size(files, volume).select("file_path"), folder, names_in, "names array<string>")
+    uses = headers.selectExpr("posexplode(names)").groupBy("col").agg(F.expr("count(*) n"), F.expr("min(pos) pos"))
+    common = uses.where((F.col("n") == volume.n_files) & (F.col("col") != "date"))
+    return [name for _, name in sorted(common.select("pos", "col").collect())]
+
+
+def find_basin_csvs(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The listing of a folder's per-basin files, each with its basin, where no manifest is at hand.
+
+    `pattern` is the name of a country's folder, with `{country}` in place of the country. The id is the text that
+    follows the last `_` of a file's name, up to the next dot.
+    """
+    if pattern.count(COUNTRY_MARK) != 1:
+        raise ValueError(f"The folder pattern {pattern!r} must contain {COUNTRY_MARK} once")
+    before, after = map(re.escape, pattern.split(COUNTRY_MARK))
+    layout = rf"\A{before}([^/]*){after}/(?=[^/]*\.csv\z)(?:[^/]*_)?([^._]*)"
+    keys = {key: _unescaped(F.regexp_extract("file_path", layout, group)) for group, key in enumerate(BASIN, 1)}
+    return list_files(spark, folder).where(F.col("file_path").rlike(layout)).withColumns(keys)
 
 
 def list_basin_csvs(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """The listing of a folder's per-basin files, where no manifest or list of basins is at hand."""
-    return list_files(spark, folder).where(F.col("file_path").rlike(rf"^[^/]*_{re.escape(label)}/[^/]*\.csv\z"))
+    """`find_basin_csvs` for a folder that `write_basin_csvs` has filled."""
+    return find_basin_csvs(spark, folder, f"{COUNTRY_MARK}_{label}")
 
 
 def basin_csv_path(label: str) -> Column:
@@ -99,24 +178,47 @@ def basin_csv_path(label: str) -> Column:
     return F.concat("country", F.lit(f"_{label}/"), "station_id", F.lit(".csv"))
 
 
-def _read_header(folder: fs.FileSystem, file_path: str) -> Iterator[dict]:
-    with io.TextIOWrapper(folder.open_input_file(file_path), "utf-8", newline="") as file:
-        yield {"names": next(csv.reader(file), [])}
-
-
-def _read_partition(uri: str, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder, types = open_folder(uri), {"date": pa.date32(), **dict.fromkeys(columns, pa.float64())}
-    wanted = arrow_csv.ConvertOptions(column_types=types, include_columns=list(types))
-    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-        try:
-            with folder.open_input_file(path) as file:
-                days = arrow_csv.read_csv(file, arrow_csv.ReadOptions(use_threads=False), convert_options=wanted)
-        except (KeyError, pa.ArrowInvalid) as error:
-            raise UnreadableFile(f"{path} has another header or a malformed line: {error}") from error
-        parent, name = path.split("/")[-2:]
-        keys = (parent.partition("_")[0], name.rpartition("_")[2].partition(".")[0])
-        basin = [pa.repeat(_unescaped(key), len(days)) for key in keys]
-        yield from pa.table([*basin, *days.columns], names=[*BASIN, *types]).to_batches()
+def _read_header(file: pa.NativeFile) -> list[str]:
+    """The names on a file's first line, of which little more is read."""
+    start = b""
+    while not re.search(b"[\r\n]", start) and len(start) < file.size():
+        start = file.read_at(min(max(4 * len(start), _HEADER_BYTES), file.size()), 0)
+    try:
+        return next(csv.reader(line.decode("utf-8-sig", "replace") for line in start.splitlines()[:1]), [])
+    except csv.Error as error:
+        raise UnreadableFile(f"unreadable header: {error}") from error
+
+
+def _headings(header: Sequence[str], columns: Sequence[str]) -> dict[str, str]:
+    """How a header spells each of the columns that it has."""
+    found = {}
+    for column in columns:
+        alike = (name for name in header if plain_name(name) == plain_name(column) and name not in columns)
+        if len(spellings := [name for name in header if name == column] or list(alike)) > 1:
+            raise UnreadableFile(f"the header has {column} twice")
+        found |= dict(zip([column], spellings))
+    return found
+
+
+def _read_days(folder: fs.FileSystem, path: str, columns: Sequence[str], allow_absent: bool) -> pa.Table:
+    """A whole file's dates and `columns`. Only bad content is an `UnreadableFile`; storage errors fail the task."""
+    content = read_bytes(folder, path)
+    wanted = {"date": pa.date32(), **dict.fromkeys(columns, pa.float64())}
+    headings = _headings(_read_header(pa.BufferReader(content)), list(wanted))
+    if lacking := [name for name in (["date"] if allow_absent else wanted) if name not in headings]:
+        raise UnreadableFile(f"the header lacks {', '.join(lacking)}" if content else "empty file")
+    types = {heading: wanted[name] for name, heading in headings.items()}
+    options = arrow_csv.ConvertOptions(column_types=types, include_columns=list(types), null_values=[""])
+    try:
+        # A header is not recognised without the end of its line.
+        ended = pa.BufferReader(content if content.endswith(b"\n") else content + b"\n")
+        days = arrow_csv.read_csv(ended, arrow_csv.ReadOptions(use_threads=False), convert_options=options)
+    except pa.ArrowInvalid as error:
+        raise UnreadableFile(f"malformed line: {error}"[:_REASON_LENGTH]) from error
+    if days[headings["date"]].null_count:
+        raise UnreadableFile("a line has no date")
+    found = (days[headings[name]] if name in headings else pa.nulls(len(days), kind) for name, kind in wanted.items())
+    return pa.table(list(found), names=list(wanted))
 
 
 def _country_folders(folder: Folder, label: str) -> list[str]:
@@ -136,7 +238,10 @@ def _write_partition(
     pieces = (piece for batch in batches for piece in _text_by_basin(batch))
     for (country, station_id), own in groupby(pieces, key=itemgetter(0, 1)):
         path, text = f"{_escaped(country)}_{label}/{_escaped(station_id)}.csv", b"".join(map(itemgetter(2), own))
-        write_once(folder, path, header + text, keep_older_in)
+        if keep_older_in:
+            replace_file(folder, path, header + text, keep_older_in)
+        else:
+            write_once(folder, path, header + text)
         sizes = {"n_rows": text.count(b"\n"), "size_bytes": len(header) + len(text)}
         written.append({"country": country, "station_id": station_id, "file_path": path, **sizes})
     if written:
@@ -156,5 +261,6 @@ def _escaped(key: str) -> str:
     return re.sub("[^A-Za-z0-9-]", lambda other: "%" + other[0].encode().hex("%").upper(), key) or _EMPTY_KEY
 
 
-def _unescaped(part: str) -> str:
-    return "" if part == _EMPTY_KEY else unquote(part)
+def _unescaped(part: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    return F.when(part == _EMPTY_KEY, "").otherwise(F.coalesce(decoded, part))

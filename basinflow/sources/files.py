@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import timezone
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,12 +31,23 @@ _ROWS_PER_BATCH = 128
 _BYTES_PER_TASK = 128 * 2**20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST_BYTES = 64 * 2**10
+_ENTRY_SCHEMA = f"{SCHEMAS['archive_listing']}, is_folder boolean"
+# Where a new file waits, whole, until the old one has made way.
+_WAITING_FOLDER = "_waiting"
 
 
 class UnreadableFile(ValueError):
     """A file's content is damaged or of another format. The message is the reason given in quarantine."""
 
 
+class Volume(NamedTuple):
+    """The number of some files, their bytes, and the bytes of the largest."""
+
+    n_files: int
+    n_bytes: int
+    largest: int
+
+
 def map_files(
     rows: DataFrame, root: str | None, handle: Callable[..., Iterable[dict]], schema: str
 ) -> DataFrame:
@@ -60,28 +73,67 @@ def read_bytes(folder: fs.FileSystem, path: str) -> bytes:
         return file.read()
 
 
-def write_once(folder: fs.FileSystem, path: str, content: bytes, keep_older_in: str | None = None) -> None:
-    """Write a file unless it exists. It gets its name only when whole, so a task may die or run twice.
-
-    With `keep_older_in`, an existing file makes way: it is kept, whole, under the same path below that folder.
-    """
+def write_once(folder: fs.FileSystem, path: str, content: bytes) -> None:
+    """Write a file unless it exists. It gets its name only when whole, so a task may die or run twice."""
     if {"", ".", ".."} & set(path.split("/")):
         raise ValueError(f"{path!r} is not a plain relative path")
-    exists, kept = folder.get_file_info(path).is_file, f"{keep_older_in}/{path}"
-    if exists and (not keep_older_in or folder.get_file_info(kept).is_file):
+    if folder.get_file_info(path).is_file:
         return
-    parent = posixpath.dirname(path)
-    if parent:
-        folder.create_dir(parent)
-    unfinished = posixpath.join(parent, uuid.uuid4().hex + UNFINISHED_MARK)
+    unfinished = posixpath.join(_parent(folder, path), uuid.uuid4().hex + UNFINISHED_MARK)
     with folder.open_output_stream(unfinished) as file:
         file.write(content)
-    if exists:
-        folder.create_dir(posixpath.dirname(kept))
-        folder.move(path, kept)
     folder.move(unfinished, path)
 
 
+def replace_file(folder: fs.FileSystem, path: str, content: bytes, keep_older_in: str) -> None:
+    """Write a file in place of any that exists, which is kept under the same path below the folder `keep_older_in`.
+
+    The new file is stored whole before the old one moves. So if the job stops between the two moves, the same call or
+    `finish_replacements` can complete them.
+    """
+    if not folder.get_file_info(f"{keep_older_in}/{path}").is_file:
+        write_once(folder, _waiting_path(keep_older_in, path), content)
+    _swap(folder, keep_older_in, path)
+
+
+def finish_replacements(spark: SparkSession, root: str) -> int:
+    """Put in place the files that a stopped job's `replace_file` left waiting below `root`, and count them."""
+
+    def finish(folder: fs.FileSystem, file_path: str) -> Iterator[dict]:
+        keep_older_in, _, path = file_path.partition("/")
+        if _swap(folder, unquote(keep_older_in), path):
+            yield {"file_path": path}
+
+    if not Folder(spark, f"{root}/{_WAITING_FOLDER}").exists():
+        return 0
+    waiting = list_files(spark, f"{root}/{_WAITING_FOLDER}").where(~F.col("file_path").endswith(UNFINISHED_MARK))
+    return map_files(waiting.select("file_path"), root, finish, "file_path string").count()
+
+
+def _waiting_path(keep_older_in: str, path: str) -> str:
+    return f"{_WAITING_FOLDER}/{quote(keep_older_in, safe='')}/{path}"
+
+
+def _swap(folder: fs.FileSystem, keep_older_in: str, path: str) -> bool:
+    """Make whichever of the two moves are still due, and tell whether any were."""
+    new, kept = _waiting_path(keep_older_in, path), f"{keep_older_in}/{path}"
+    is_waiting, is_taken, is_kept = (info.is_file for info in folder.get_file_info([new, path, kept]))
+    if not is_waiting or (is_taken and is_kept):
+        return False
+    _parent(folder, kept if is_taken else path)
+    if is_taken:
+        folder.move(path, kept)
+    folder.move(new, path)
+    return True
+
+
+def _parent(folder: fs.FileSystem, path: str) -> str:
+    """The folder that a file lies in, which is created if need be."""
+    if parent := posixpath.dirname(path):
+        folder.create_dir(parent)
+    return parent
+
+
 def look_up_files(rows: DataFrame, root: str) -> DataFrame:
     """Add `size_bytes` and `modified_at` to rows with a `file_path` below `root`; both are null if it is no file.
 
@@ -103,16 +155,26 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`, with its relative `file_path`, `size_bytes` and `modified_at` in UTC.
 
     The folders of the first and the second level are dealt out to tasks. A file system gives the names in one folder
-    only as one stream, so for a folder with very many children prefer `look_up_files`.
+    only as one stream, so for a folder with very many children prefer `list_folders` or `look_up_files`.
     """
-    schema = f"{SCHEMAS['archive_listing']}, is_folder boolean"
     if not Folder(spark, root).exists():
         return empty_table(spark, SCHEMAS["archive_listing"])
     top = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
-    entries = map_files(top, root, partial(_list_below, False), schema)
+    entries = map_files(top, root, partial(_list_below, False), _ENTRY_SCHEMA)
     for recursive in (False, True):
         spread = entries.repartition(spark.sparkContext.defaultParallelism)
-        entries = map_files(spread, root, partial(_list_below, recursive), schema)
+        entries = map_files(spread, root, partial(_list_below, recursive), _ENTRY_SCHEMA)
+    return materialize(entries.where("NOT is_folder").drop("is_folder"), "listing")
+
+
+def list_folders(folders: DataFrame, root: str) -> DataFrame:
+    """As `list_files`, but only below the folders of `root` that the column `file_path` names, each once.
+
+    Tasks share these folders, and nothing above them is listed. A folder that does not exist has no files.
+    """
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    spread = folders.selectExpr("file_path", "true AS is_folder").repartition(tasks, "file_path").distinct()
+    entries = map_files(spread, root, partial(_list_below, True), _ENTRY_SCHEMA)
     return materialize(entries.where("NOT is_folder").drop("is_folder"), "listing")
 
 
@@ -128,12 +190,21 @@ def _entry(info: fs.FileInfo) -> dict:
 def _list_below(recursive: bool, folder: fs.FileSystem, **entry) -> Iterable[dict]:
     if not entry["is_folder"]:
         return [entry]
-    return map(_entry, folder.get_file_info(fs.FileSelector(entry["file_path"], recursive=recursive)))
+    try:
+        below = folder.get_file_info(fs.FileSelector(entry["file_path"], allow_not_found=True, recursive=recursive))
+    except NotADirectoryError:
+        return []
+    return map(_entry, below)
+
+
+def measure_files(listing: DataFrame) -> Volume:
+    sizes = (f"coalesce({statistic}(size_bytes), 0)" for statistic in ("sum", "max"))
+    return Volume(*listing.selectExpr("count(*)", *sizes).first())
 
 
-def spread_by_size(listing: DataFrame) -> DataFrame:
+def spread_by_size(listing: DataFrame, volume: Volume | None = None) -> DataFrame:
     """Deal out a listing to as many tasks as the files' contents call for; the listing itself is tiny."""
-    n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+    n_files, n_bytes, _ = volume or measure_files(listing)
     by_volume = (n_bytes + n_files * _OPEN_COST_BYTES) // _BYTES_PER_TASK + 1
     by_cores = min(n_files, listing.sparkSession.sparkContext.defaultParallelism)
     return listing.repartition(max(by_volume, by_cores))

@@ -2,22 +2,32 @@
 
 Tasks only turn each file into *blocks*: rows that hold a stretch of its time axis, with an array per variable.
 Blocks are compact to store, and Spark flattens them into whichever shape a job needs.
+
+Spark cannot push a projection through a Python step, so a job names the variables that it wants, and tasks read and
+decode no others. A large file is cut along its time axis and shared among tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import chain
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basinflow.functions.columns import column_name, columns_like, nan_to_null, quoted, text_literal
-from basinflow.sources.files import UnreadableFile, map_files, read_bytes, spread_by_size
-from basinflow.sources.netcdf_format import read_stamps, read_variables
+from basinflow.functions.columns import column_name, columns_like, nan_to_null, plain_name, quoted, text_literal
+from basinflow.operators.joins import union_all
+from basinflow.sources.files import UnreadableFile, map_files, measure_files, spread_by_size
+from basinflow.sources.netcdf_format import allows_ranges, read_stamps, read_variables
+from basinflow.storage import materialize
 
 CELLS_PER_BLOCK = 4096
+# How much of one file a task holds at a time, and a session option that replaces it.
+PART_BYTES = 32 * 2**20
+PART_BYTES_OPTION = "spark.basinflow.netcdf.partBytes"
 
 _BAD_CONTENT = (ValueError, TypeError, OverflowError)
 _VARIABLES = "array<struct<variable: string, cells: array<double>>>"
@@ -27,34 +37,57 @@ _BLOCK_SCHEMA = (
     "file_path string, error string, n_variables int, first_step int, n_hru int, "
     f"stamps array<timestamp_ntz>, by_unit {_VARIABLES}, by_time {_VARIABLES}"
 )
+_PART_SCHEMA = (
+    "file_path string, wanted array<string>, modified_at timestamp_ntz, size_bytes bigint, error string, "
+    "first_step int, end_step int"
+)
 _POSITIONS = """
     flatten(transform(stamps, (ts, step) ->
         transform(sequence(0L, n_hru - 1), hru -> struct(first_step + step AS time_index, hru, ts))))
     AS positions"""
 
 
-def decode_listed(listing: DataFrame, root: str) -> DataFrame:
-    """The blocks of the files that a listing of `root` names, with their `modified_at` if it is listed."""
-    paths = spread_by_size(listing).select("file_path", *columns_like(listing, "modified_at"))
-    return map_files(paths, root, _decode, f"{_BLOCK_SCHEMA}, modified_at timestamp_ntz")
+def decode_listed(listing: DataFrame, root: str, wanted: Column | None = None, *, exact: bool = False) -> DataFrame:
+    """The blocks of the files that a listing of `root` names, with their `modified_at` if it is listed.
 
+    Args:
+        wanted: The names of the variables to decode, as an array that may differ from row to row; by default all.
+            Whether a file is readable, and which stamps and units it has, does not depend on them.
+        exact: Match the names letter by letter. Otherwise case is ignored, and a dot matches an underscore.
+    """
+    wanted = F.lit(wanted).cast("array<string>").alias("wanted")
+    files = listing.select("file_path", "size_bytes", wanted, *columns_like(listing, "modified_at"))
+    part_bytes, volume = int(listing.sparkSession.conf.get(PART_BYTES_OPTION, str(PART_BYTES))), measure_files(files)
+    if volume.largest > part_bytes:
+        large = spread_by_size(files.where(F.col("size_bytes") > part_bytes))
+        parts = materialize(map_files(large, root, partial(_cut, part_bytes), _PART_SCHEMA), "file-parts")
+        files, volume = union_all([files.where(F.col("size_bytes") <= part_bytes), parts]), None
+    decode = partial(_decode, str if exact else plain_name)
+    spread = spread_by_size(files, volume).drop("size_bytes")
+    return map_files(spread, root, decode, f"{_BLOCK_SCHEMA}, modified_at timestamp_ntz")
 
-def decode_contents(files: DataFrame) -> DataFrame:
-    """The blocks of files that are given as rows of `file_path` and `file_bytes`."""
-    return map_files(files.select("file_path", "file_bytes"), None, _decode, _BLOCK_SCHEMA)
+
+def decode_contents(files: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
+    """The blocks of files that are given as rows of `file_path` and `file_bytes`, with all variables or the wanted."""
+    decode = partial(_decode, plain_name, wanted=wanted)
+    return map_files(files.select("file_path", "file_bytes"), None, decode, _BLOCK_SCHEMA)
 
 
 def read_declarations(listing: DataFrame, root: str) -> DataFrame:
-    """A row per listed file, with the `variables` that it declares or the `reason` why it is unreadable."""
+    """A row per listed file, with the `variables` that it declares or the `reason` why it is unreadable.
+
+    Only headers are read. A file that is cut off shows by its size.
+    """
     variables = "array<struct<variable: string, dimensions: string, stored_type: string, units: string>>"
     schema = f"file_path string, reason string, variables {variables}"
-    return map_files(spread_by_size(listing).select("file_path"), root, _declarations, schema)
+    headers = spread_by_size(listing.selectExpr("file_path", "0 AS size_bytes"))
+    return map_files(headers.select("file_path"), root, _declarations, schema)
 
 
 def _declarations(folder: fs.FileSystem, file_path: str) -> Iterator[dict]:
-    content = read_bytes(folder, file_path)
     try:
-        variables = read_variables(content)
+        with folder.open_input_file(file_path) as file:
+            variables = read_variables(file)
         if "time" not in variables:
             raise UnreadableFile("no time variable")
     except _BAD_CONTENT as error:
@@ -64,41 +97,73 @@ def _declarations(folder: fs.FileSystem, file_path: str) -> Iterator[dict]:
     yield {"file_path": file_path, "variables": declared}
 
 
-def _decode(folder: fs.FileSystem | None, file_path: str, file_bytes: bytes | None = None, **kept) -> Iterator[dict]:
-    # Storage errors are left to fail the task, which Spark retries. Only bad content goes to quarantine.
-    blocks = _blocks(read_bytes(folder, file_path) if file_bytes is None else file_bytes)
+def _cut(part_bytes: int, folder: fs.FileSystem, size_bytes: int, **listed) -> list[dict]:
+    """The parts of a large file. Its whole time axis is checked here, so that it gives either all its rows or none."""
+    parts = []
     try:
-        # Whatever is wrong with a file shows by its first block.
-        first = next(blocks)
+        with folder.open_input_file(listed["file_path"]) as file:
+            if not allows_ranges(file):
+                return [{**listed, "size_bytes": size_bytes}]
+            variables = read_variables(file)
+            n_steps = max(variables["time"].n_rows if "time" in variables else 0, 1)
+            length = max(n_steps * part_bytes // size_bytes, 1)
+            for first in range(0, n_steps, length):
+                read_stamps(variables, slice(first, first + length))
+                parts.append({**listed, "size_bytes": part_bytes, "first_step": first, "end_step": first + length})
     except _BAD_CONTENT as error:
-        first = {"error": str(error)}
-    for block in chain([first], blocks):
-        yield {"file_path": file_path, **kept, **block}
-
-
-def _blocks(content: bytes) -> Iterator[dict]:
-    variables = read_variables(content)
-    stamps = read_stamps(variables)
-
-    def numbers_over(*dimensions: str) -> dict:
+        return [{**listed, "size_bytes": 0, "error": str(error)}]
+    return parts
+
+
+def _decode(
+    spelling: Callable[[str], str],
+    folder: fs.FileSystem | None,
+    *,
+    wanted: Sequence[str] | None,
+    file_bytes: bytes | None = None,
+    first_step: int | None = None,
+    end_step: int | None = None,
+    **listed,
+) -> Iterator[dict]:
+    if listed.get("error"):
+        yield listed
+        return
+    names = set(map(spelling, wanted or ()))
+    # Storage errors are left to fail the task, which Spark retries. Only bad content goes to quarantine.
+    with folder.open_input_file(listed["file_path"]) if file_bytes is None else pa.BufferReader(file_bytes) as file:
+        blocks = _blocks(file, slice(first_step or 0, end_step), lambda name: wanted is None or spelling(name) in names)
+        try:
+            # Whatever is wrong with a file shows by its first block.
+            first = next(blocks)
+        except _BAD_CONTENT as error:
+            first = {"error": str(error)}
+        for block in chain([first], blocks):
+            yield {**listed, **block}
+
+
+def _blocks(file: pa.NativeFile, steps: slice, is_wanted: Callable[[str], bool]) -> Iterator[dict]:
+    variables = read_variables(file)
+    stamps = read_stamps(variables, steps)
+    numbers = {name: variable for name, variable in variables.items() if name != "time" and variable.kind.kind in "iuf"}
+
+    def rows_over(*dimensions: str) -> dict:
         return {
-            name: variable
-            for name, variable in variables.items()
-            if name != "time" and variable.dimensions == dimensions and variable.stored.dtype.kind in "iuf"
+            name: variable.values(steps).reshape(len(stamps), variable.row_length)
+            for name, variable in numbers.items()
+            if variable.dimensions == dimensions and is_wanted(name)
         }
 
-    by_unit, by_time = numbers_over("time", "hru"), numbers_over("time")
-    n_hru = max((variable.stored.shape[1] for variable in by_unit.values()), default=0)
+    groups = {"by_unit": rows_over("time", "hru"), "by_time": rows_over("time")}
+    n_hru = max((each.row_length for each in numbers.values() if each.dimensions == ("time", "hru")), default=0)
     steps_per_block = max(CELLS_PER_BLOCK // max(n_hru, 1), 1)
     for first in range(0, max(len(stamps), 1), steps_per_block):
-        steps = slice(first, first + steps_per_block)
+        own = slice(first, first + steps_per_block)
         yield {
             "n_variables": len(variables),
-            "first_step": first,
+            "first_step": steps.start + first,
             "n_hru": n_hru,
-            "stamps": stamps[steps],
-            "by_unit": [(name, variable.values(steps)) for name, variable in by_unit.items()],
-            "by_time": [(name, variable.values(steps)) for name, variable in by_time.items()],
+            "stamps": stamps[own],
+            **{group: [(name, rows[own].ravel()) for name, rows in read.items()] for group, read in groups.items()},
         }
 
 
@@ -151,6 +216,27 @@ def time_values(blocks: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def blocks_by_variable(blocks: DataFrame, *keep: str) -> DataFrame:
+    """A row per readable block and `variable`, still compact. `n_hru` is null for a variable over time alone."""
+    return (
+        blocks.where("error IS NULL")
+        .selectExpr("*", "size(by_unit) AS n_by_unit", "posexplode(concat(by_unit, by_time)) AS (place, own)")
+        .selectExpr(*keep, "own.*", "first_step", "stamps", "if(place < n_by_unit, n_hru, NULL) AS n_hru")
+    )
+
+
+def variable_samples(blocks: DataFrame, *keep: str) -> DataFrame:
+    """The rows of `blocks_by_variable`, in their order, as a row per stored number."""
+    step = "int(cell div coalesce(n_hru, 1))"
+    return blocks.selectExpr(*keep, "first_step", "stamps", "n_hru", "posexplode(cells) AS (cell, value)").selectExpr(
+        *keep,
+        f"first_step + {step} AS time_index",
+        "bigint(cell % n_hru) AS hru",
+        f"stamps[{step}] AS ts",
+        "nanvl(value, NULL) AS value",
+    )
+
+
 def _cells_by_column(blocks: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Add each column with the cells of the variable in `group` that it is named after, or none if there is none.
 
@@ -158,7 +244,7 @@ def _cells_by_column(blocks: DataFrame, group: str, columns: Sequence[str]) -> D
     """
 
     def cells(column: str) -> Column:
-        place = f"array_position(_names, {text_literal(column.lower().replace('.', '_'))})"
+        place = f"array_position(_names, {text_literal(plain_name(column))})"
         return F.expr(f"coalesce(get({group}, int({place}) - 1).cells, array())")
 
     named = blocks.withColumn("_names", F.transform(f"{group}.variable", column_name))

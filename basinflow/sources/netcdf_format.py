@@ -1,20 +1,29 @@
-"""Turning the bytes of one NetCDF file into NumPy arrays, by the CF conventions.
+"""Reading the variables of one NetCDF file as NumPy arrays, by the CF conventions.
 
-Classic files (versions 1 and 2) are a short header followed by plain big-endian arrays, and are read here.
-NetCDF-4 files are HDF5 containers, and need the optional `netCDF4` package on the executors.
+Classic files (versions 1 and 2) are a short header followed by plain big-endian arrays. The header tells where each
+number lies, so only it is read at first, and then the byte ranges of the variables and time steps that are asked for.
+NetCDF-4 files are HDF5 containers. They are fetched whole, and need the optional `netCDF4` package on the executors.
 """
 
 from __future__ import annotations
 
-import io
 import math
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from basinflow.sources.files import UnreadableFile
 
+# The first read of a header. A longer one is read in steps that double.
+HEADER_BYTES = 4096
+# Reading over a hole of this size is cheaper than a second request.
+HOLE_BYTES = 64 * 2**10
+
 _HDF5_SIGNATURE = b"\x89HDF\r\n\x1a\n"
 # The signature of each classic version, and the width of its file offsets.
 _OFFSET_BYTES = {b"CDF\x01": 4, b"CDF\x02": 8}
@@ -31,13 +40,18 @@ _FIRST_STAMP, _LAST_STAMP = np.datetime64("0001-01-01", "us"), np.datetime64("99
 
 
 class Variable(NamedTuple):
+    """A declared variable of `n_rows` along its first dimension. `fetch(first, end)` reads some of them."""
+
     dimensions: tuple[str, ...]
     attributes: dict
-    stored: np.ndarray
+    kind: np.dtype
+    n_rows: int
+    row_length: int
+    fetch: Callable[[int, int], np.ndarray]
 
     @property
     def stored_type(self) -> str:
-        return _TYPE_NAMES.get(self.stored.dtype.str[1:], self.stored.dtype.name)
+        return _TYPE_NAMES.get(self.kind.str[1:], self.kind.name)
 
     @property
     def units(self) -> str:
@@ -45,8 +59,9 @@ class Variable(NamedTuple):
         return units if isinstance(units, str) else ""
 
     def values(self, steps: slice = slice(None)) -> np.ndarray:
-        """The values at some time steps as flat doubles, scaled and offset, with NaN for the fill value."""
-        stored = self.stored[steps].ravel()
+        """Read the values at some time steps as flat doubles, scaled and offset, with NaN for the fill value."""
+        first, end, _ = steps.indices(self.n_rows)
+        stored = self.fetch(first, end).ravel() if first < end else np.empty(0, self.kind)
         values = stored.astype(np.float64)
         if "_FillValue" in self.attributes:
             values[stored == self.attributes["_FillValue"]] = np.nan
@@ -57,22 +72,32 @@ class Variable(NamedTuple):
         return values
 
 
-def read_variables(content: bytes) -> dict[str, Variable]:
-    """All variables of a file, by name. Raises `UnreadableFile` unless the file is whole."""
-    if not content:
+def read_variables(file: pa.NativeFile | bytes) -> dict[str, Variable]:
+    """What a file declares, by name. Raises `UnreadableFile` unless it is as long as its header demands.
+
+    No value is read until it is asked for, so the file has to stay open.
+    """
+    file = pa.BufferReader(file) if isinstance(file, bytes) else file
+    header = _Header(file)
+    if not header.content:
         raise UnreadableFile("empty file")
-    if content.startswith(_HDF5_SIGNATURE):
-        return _read_netcdf4(content)
-    if content[:4] not in _OFFSET_BYTES:
+    if header.content.startswith(_HDF5_SIGNATURE):
+        return _read_netcdf4(file.read_at(header.file_bytes, 0))
+    if header.content[:4] not in _OFFSET_BYTES:
         raise UnreadableFile("not NetCDF")
     try:
-        return _read_classic(content)
+        return _read_classic(file, header)
     except LookupError as error:
         raise UnreadableFile("damaged header") from error
 
 
-def read_stamps(variables: dict[str, Variable]) -> np.ndarray:
-    """The file's time axis, to the nearest microsecond. A missing time becomes NaT."""
+def allows_ranges(file: pa.NativeFile) -> bool:
+    """Whether some of a file's values can be read without the others."""
+    return file.read_at(4, 0) in _OFFSET_BYTES
+
+
+def read_stamps(variables: dict[str, Variable], steps: slice = slice(None)) -> np.ndarray:
+    """Some steps of the file's time axis, to the nearest microsecond. A missing time becomes NaT."""
     time = variables.get("time")
     if time is None or time.dimensions != ("time",):
         raise UnreadableFile("no time variable")
@@ -83,7 +108,7 @@ def read_stamps(variables: dict[str, Variable]) -> np.ndarray:
     origin = np.datetime64(f"{year:0>4}-{month:0>2}-{day:0>2}T{hour:0>2}:{minute:0>2}", "us")
     origin += round(float(second) * 1e6)
 
-    counts, micros = time.values(), _UNIT_MICROS[unit]
+    counts, micros = time.values(steps), _UNIT_MICROS[unit]
     low, high = ((limit - origin).astype(np.int64) / micros for limit in (_FIRST_STAMP, _LAST_STAMP))
     if ((counts < low) | (counts > high)).any():
         raise UnreadableFile("time out of range")
@@ -93,14 +118,21 @@ def read_stamps(variables: dict[str, Variable]) -> np.ndarray:
     return np.where(np.isnan(counts), np.datetime64("NaT"), stamps)
 
 
-class _Header(io.BytesIO):
+class _Header:
     """Reads the fields of a classic header, each of which is padded to four bytes."""
 
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._position, self.file_bytes = file, 0, file.size()
+        self.content = file.read_at(min(HEADER_BYTES, self.file_bytes), 0)
+
     def take(self, size: int) -> bytes:
-        field = self.read(_padded(size))
-        if len(field) < size:
+        start, end, n_read = self._position, self._position + size, len(self.content)
+        if end > self.file_bytes:
             raise UnreadableFile("cut off")
-        return field[:size]
+        if end > n_read:
+            self.content += self._file.read_at(min(max(end, 2 * n_read), self.file_bytes) - n_read, n_read)
+        self._position += _padded(size)
+        return self.content[start:end]
 
     def number(self, size: int = 4) -> int:
         return int.from_bytes(self.take(size), "big")
@@ -128,8 +160,7 @@ def _padded(size: int) -> int:
     return size + -size % 4
 
 
-def _read_classic(content: bytes) -> dict[str, Variable]:
-    header = _Header(content)
+def _read_classic(file: pa.NativeFile, header: _Header) -> dict[str, Variable]:
     offset_bytes, n_records = _OFFSET_BYTES[header.take(4)], header.number()
     dimensions = [(header.text(), header.number()) for _ in header.entries()]
     header.attributes()
@@ -143,21 +174,49 @@ def _read_classic(content: bytes) -> dict[str, Variable]:
         declared[name] = (axes, attributes, kind, row_bytes, header.number(offset_bytes))
 
     # The unlimited dimension has length 0. Its variables are interleaved row by row, padded unless alone.
-    record = [row_bytes for axes, _, _, row_bytes, _ in declared.values() if axes and axes[0][1] == 0]
-    record_bytes = record[0] if len(record) == 1 else sum(map(_padded, record))
-    variables = {}
+    record = [(begin, row_bytes) for axes, _, _, row_bytes, begin in declared.values() if axes and axes[0][1] == 0]
+    record_bytes = record[0][1] if len(record) == 1 else sum(_padded(row_bytes) for _, row_bytes in record)
+    # The variables of one record ask for the same range in turn.
+    read_at, variables = lru_cache(maxsize=1)(file.read_at), {}
     for name, (axes, attributes, kind, row_bytes, begin) in declared.items():
         length = axes[0][1] if axes else 1
         n_rows, stride = (length, row_bytes) if length else (n_records, record_bytes)
-        if n_rows and begin + (n_rows - 1) * stride + row_bytes > len(content):
+        if n_rows and begin + (n_rows - 1) * stride + row_bytes > header.file_bytes:
             raise UnreadableFile("cut off")
-        shape = (n_rows, row_bytes // kind.itemsize)
-        stored = np.ndarray(shape, kind, content, begin if n_rows else 0, (stride, kind.itemsize))
-        variables[name] = Variable(tuple(axis for axis, _ in axes), attributes, stored)
+        own = range(begin, begin + row_bytes)
+        shared = own if length else range(min(record)[0], max(map(sum, record)))
+        fetch, names = partial(_read_rows, read_at, kind, own, shared, stride), tuple(axis for axis, _ in axes)
+        variables[name] = Variable(names, attributes, kind, n_rows, row_bytes // kind.itemsize, fetch)
     return variables
 
 
+def _read_rows(
+    read_at: Callable[[int, int], bytes], kind: np.dtype, own: range, shared: range, stride: int, first: int, end: int
+) -> np.ndarray:
+    """Rows of a variable whose first one has the bytes `own`, within a record of the bytes `shared`."""
+    if stride - len(own) > HOLE_BYTES:
+        rows = (read_at(len(own), own.start + row * stride) for row in range(first, end))
+        return np.frombuffer(b"".join(rows), kind)
+    records = read_at((end - first - 1) * stride + len(shared), shared.start + first * stride)
+    shape = (end - first, len(own) // kind.itemsize)
+    return np.ndarray(shape, kind, records, own.start - shared.start, (stride, kind.itemsize))
+
+
 def _read_netcdf4(content: bytes) -> dict[str, Variable]:
+    def fetch(name: str, first: int, end: int) -> np.ndarray:
+        with _open_netcdf4(content) as items:
+            return items[name][first:end]
+
+    def declared(name: str, item) -> Variable:
+        attributes, (n_rows, *row) = {key: item.getncattr(key) for key in item.ncattrs()}, item.shape or (1,)
+        return Variable(item.dimensions, attributes, np.dtype(item.dtype), n_rows, math.prod(row), partial(fetch, name))
+
+    with _open_netcdf4(content) as items:
+        return {name: declared(name, item) for name, item in items.items()}
+
+
+@contextmanager
+def _open_netcdf4(content: bytes) -> Iterator[dict]:
     try:
         import netCDF4
     except ImportError as error:
@@ -165,9 +224,6 @@ def _read_netcdf4(content: bytes) -> dict[str, Variable]:
     try:
         with netCDF4.Dataset("delivered.nc", memory=content) as dataset:
             dataset.set_auto_maskandscale(False)
-            return {
-                name: Variable(item.dimensions, {a: item.getncattr(a) for a in item.ncattrs()}, item[...])
-                for name, item in dataset.variables.items()
-            }
+            yield dataset.variables
     except (OSError, RuntimeError) as error:
         raise UnreadableFile("damaged NetCDF-4") from error
