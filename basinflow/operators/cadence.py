@@ -1,8 +1,11 @@
 """The steps between the stamps of a series: its sampling cadence and its gaps.
 
-Sorting a whole series would put the longest one in a single task, and would shuffle every sample. Instead
-stamps are folded into bit masks of their day's hours before any shuffle, steps are found week by week, and only
-one row per week is ever ordered along the series.
+Sorting a whole series would put the longest one in a single task, and would shuffle every sample. Instead time is cut
+into *slots* of the step that a series is expected to have, and before any shuffle the stamps are folded into bit masks
+over *spans* of 24 slots: a day of an hourly series, or 24 days of a daily one. Steps are found within *periods* of
+seven spans, and only one row per period is ever ordered along the series.
+
+The result is exact whatever step is expected. A series that has another one just folds less well.
 """
 
 from __future__ import annotations
@@ -12,79 +15,92 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinflow.functions.columns import text_literal
 from basinflow.functions.dates import DAY_US, HOUR_US, from_micros, to_micros
 from basinflow.operators.joins import lookup_join
-from basinflow.settings import SERIES
+from basinflow.settings import SERIES, SOURCES
 from basinflow.storage import materialize
 
+_SLOTS_PER_SPAN, _SPANS_PER_PERIOD = 24, 7
+
+
+def _slot_length(keys: Sequence[str], expected_us: int | None) -> str:
+    """SQL for the microseconds of a slot: as expected, or else the nominal step of a series' built-in source."""
+    if expected_us or "source" not in keys:
+        return f"{expected_us or HOUR_US:d}L"
+    cases = " ".join(f"WHEN {text_literal(source.name)} THEN {source.step_us}L" for source in SOURCES)
+    return f"CASE source {cases} ELSE {HOUR_US}L END"
+
 
-def _hour_masks(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series, `day` and `phase` past the hour; bit h of `hours` is set if hour h has a stamp."""
+def _slot_masks(samples: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
+    """One row per series, `span` and `phase` within a slot; bit n of `slots` is set if slot n has a stamp."""
+    span = f"{_SLOTS_PER_SPAN} * {slot}"
     return (
         samples.select(*keys, to_micros("ts").alias("us"))
         .selectExpr(
             *keys,
-            f"us - pmod(us, {DAY_US}) AS day",
-            f"pmod(us, {HOUR_US}) AS phase",
-            f"shiftleft(1, int(pmod(us, {DAY_US}) div {HOUR_US})) AS hour_bit",
+            f"us - pmod(us, {span}) AS span",
+            f"pmod(us, {slot}) AS phase",
+            f"shiftleft(1, int(pmod(us, {span}) div {slot})) AS slot_bit",
         )
-        .groupBy(*keys, "day", "phase")
-        .agg(F.expr("bit_or(hour_bit) AS hours"))
+        .groupBy(*keys, "span", "phase")
+        .agg(F.expr("bit_or(slot_bit) AS slots"))
         .selectExpr(
             "*",
-            f"day - pmod(day, {7 * DAY_US}) AS week",
-            "bit_count((hours & -hours) - 1) AS first_hour",
-            "length(bin(hours)) - 1 AS last_hour",
+            f"span - pmod(span, {_SPANS_PER_PERIOD} * {span}) AS period",
+            "bit_count((slots & -slots) - 1) AS first_slot",
+            "length(bin(slots)) - 1 AS last_slot",
         )
     )
 
 
-def _steps_into_weeks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    weeks = masks.groupBy("week", *keys).agg(
-        F.expr(f"min(day + phase + first_hour * {HOUR_US}) AS end_us"),
-        F.expr(f"max(day + phase + last_hour * {HOUR_US}) AS last_us"),
+def _steps_into_periods(masks: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
+    periods = masks.groupBy("period", *keys).agg(
+        F.expr(f"min(span + phase + first_slot * {slot}) AS end_us"),
+        F.expr(f"max(span + phase + last_slot * {slot}) AS last_us"),
     )
-    step = F.col("end_us") - F.lag("last_us").over(Window.partitionBy(*keys).orderBy("week"))
-    return weeks.select(*keys, "end_us", step.alias("step_us"), F.expr("1 AS n_stamps"))
+    step = F.col("end_us") - F.lag("last_us").over(Window.partitionBy(*keys).orderBy("period"))
+    return periods.select(*keys, "end_us", step.alias("step_us"), F.expr("1 AS n_stamps"))
 
 
-def _steps_within_weeks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    week = Window.partitionBy("week", *keys)
-    earlier, later = (neighbour("day").over(week.orderBy("day")) for neighbour in (F.lag, F.lead))
-    # The usual day, an unbroken stretch of hourly stamps, stays one block. Others give a block per stamp.
-    only_phase = ~(earlier.eqNullSafe(F.col("day")) | later.eqNullSafe(F.col("day")))
+def _steps_within_periods(masks: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
+    period = Window.partitionBy("period", *keys)
+    earlier, later = (neighbour("span").over(period.orderBy("span")) for neighbour in (F.lag, F.lead))
+    # The usual span, an unbroken stretch of stamps a slot apart, stays one block. Others give a block per stamp.
+    only_phase = ~(earlier.eqNullSafe(F.col("span")) | later.eqNullSafe(F.col("span")))
     blocks = (
-        masks.withColumn("unbroken", only_phase & F.expr("bit_count(hours) = last_hour - first_hour + 1"))
+        masks.withColumn("unbroken", only_phase & F.expr("bit_count(slots) = last_slot - first_slot + 1"))
         .selectExpr(
             "*",
-            "explode(if(unbroken, array(first_hour), sequence(first_hour, last_hour))) AS hour",
-            "if(unbroken, last_hour - first_hour, 0) AS n_hourly",
+            "explode(if(unbroken, array(first_slot), sequence(first_slot, last_slot))) AS place",
+            "if(unbroken, last_slot - first_slot, 0) AS n_expected",
         )
-        .where("getbit(hours, hour) = 1")
+        .where("getbit(slots, place) = 1")
         .selectExpr(
             "*",
-            f"day + phase + hour * {HOUR_US} AS first_us",
-            f"day + phase + (hour + n_hourly) * {HOUR_US} AS last_us",
+            f"span + phase + place * {slot} AS first_us",
+            f"span + phase + (place + n_expected) * {slot} AS last_us",
         )
     )
     return (
-        blocks.withColumn("previous_us", F.lag("last_us").over(week.orderBy("first_us")))
+        blocks.withColumn("previous_us", F.lag("last_us").over(period.orderBy("first_us")))
         .selectExpr(
             *keys,
-            f"""stack(2, first_us, first_us - previous_us, 1, last_us, {HOUR_US}, n_hourly)
+            f"""stack(2, first_us, first_us - previous_us, 1, last_us, {slot}, n_expected)
                 AS (end_us, step_us, n_stamps)""",
         )
         .where("step_us IS NOT NULL AND n_stamps > 0")
     )
 
 
-def _step_runs(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _step_runs(samples: DataFrame, keys: Sequence[str], expected_us: int | None = None) -> DataFrame:
     """Every distinct stamp once, in runs of `n_stamps` up to `end_us` that each follow a step of `step_us`.
 
     The first stamp of a series is a run with a null step.
     """
-    masks = _hour_masks(samples, keys)
-    return _steps_into_weeks(masks, keys).unionByName(_steps_within_weeks(masks, keys))
+    slot = _slot_length(keys, expected_us)
+    masks = _slot_masks(samples, keys, slot)
+    return _steps_into_periods(masks, keys, slot).unionByName(_steps_within_periods(masks, keys, slot))
 
 
 def _single_steps(runs: DataFrame) -> DataFrame:
@@ -120,9 +136,9 @@ def time_steps(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return steps.select(*keys, from_micros("end_us").alias("ts"), "step_us")
 
 
-def infer_cadence(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def infer_cadence(samples: DataFrame, keys: Sequence[str] = SERIES, expected_us: int | None = None) -> DataFrame:
     """The commonest step between the distinct stamps of each series, the shortest on ties."""
-    return _cadence_of(_step_runs(samples, keys), keys)
+    return _cadence_of(_step_runs(samples, keys, expected_us), keys)
 
 
 def series_gaps(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from basinflow.functions.columns import quoted
 from basinflow.functions.dates import floor_to_day
 from basinflow.operators.cadence import infer_cadence
-from basinflow.operators.joins import lookup_join, union_all
+from basinflow.operators.joins import lookup_join, split_by_lookup, union_all
 from basinflow.operators.selection import basin_attributes, finished_samples
 from basinflow.settings import BASIN, BASIN_DAY, Rule, Source
 from basinflow.storage import materialize
@@ -51,35 +52,48 @@ def reduce_days(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _reduce(dated_samples(samples), rules, BASIN_DAY).drop("n_samples")
 
 
-def reduce_to_daily(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def reduce_to_daily(samples: DataFrame, rules: Sequence[Rule], source: Source | None = None) -> DataFrame:
     """One row per basin, spatial unit and date with samples. Repeats count and partial days stay.
 
-    A total over missing samples is 0, except in a basin sampled once a day, where the value is just missing.
+    A total over missing samples is 0, except in a basin sampled once a day, where the value is just missing. Which
+    basins those are is inferred, unless the `source` declares its cadence.
     """
     dated = dated_samples(samples)
-    cadence = infer_cadence(dated, BASIN).select(*BASIN, "is_daily")
-    days = dated.groupBy(*BASIN, "hru", "date").agg(*aggregates(rules)).join(cadence, list(BASIN))
+    days = dated.groupBy(*BASIN, "hru", "date").agg(*aggregates(rules))
+    if source and source.regular:
+        return days.withColumns(zero_empty_sums(rules, F.lit(not source.is_daily)))
+    days = days.join(_daily_or_not(dated, source), list(BASIN))
     return days.withColumns(zero_empty_sums(rules, ~F.col("is_daily"))).drop("is_daily")
 
 
-def pass_through_daily(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def pass_through_daily(samples: DataFrame, rules: Sequence[Rule], source: Source | None = None) -> DataFrame:
     """Move the samples of basins with a daily cadence to their dates unchanged, and reduce the others.
 
-    One aggregate serves both kinds: in a daily basin a sample's values are part of its key, and a group of equal
-    samples is repeated afterwards. The values are thus read once, after a scan of the stamps for the cadence.
+    Daily samples are only projected, and never shuffled. If the `source` declares its cadence, that one scan is all.
+    Otherwise a scan of the stamps sorts the basins, and the samples are parted by the shorter of the two lists. Only
+    if there are basins of both kinds are the values scanned twice.
     """
-    dated = dated_samples(samples)
-    cadence = infer_cadence(dated, BASIN).selectExpr(*BASIN, "is_daily AS passed_through")
-    keys = (*BASIN, "hru", "date", "passed_through")
-    own = {f"_own_{place}": rule for place, rule in enumerate(rules)}
-    outputs = [quoted(rule.output) for rule in rules]
-    return (
-        lookup_join(dated, materialize(cadence, "cadence"), BASIN, spread_by="date")
-        .selectExpr("*", *(f"if(passed_through, {quoted(rule.variable)}, NULL) {name}" for name, rule in own.items()))
-        .transform(_reduce, rules, (*keys, *own))
-        .selectExpr("*", "explode(sequence(1, if(passed_through, n_samples, 1)))")
-        .selectExpr(*keys, *(f"if(passed_through, {name}, {out}) AS {out}" for name, out in zip(own, outputs)))
-    )
+    dated, keys = dated_samples(samples), (*BASIN, "hru", "date", "passed_through")
+
+    def moved(own: DataFrame, is_daily: bool) -> DataFrame:
+        own = own.withColumn("passed_through", F.lit(is_daily))
+        if is_daily:
+            return own.selectExpr(*keys, *(f"{quoted(rule.variable)} AS {quoted(rule.output)}" for rule in rules))
+        return _reduce(own, rules, keys).drop("n_samples")
+
+    if source and source.regular:
+        return moved(dated, source.is_daily)
+    basins = materialize(_daily_or_not(dated, source), "cadence")
+    n_daily, n_others = basins.selectExpr("count_if(is_daily)", "count_if(NOT is_daily)").first()
+    usual = n_daily >= n_others
+    if not (n_daily and n_others):
+        return moved(dated, usual)
+    few, many = split_by_lookup(dated, basins.where(F.col("is_daily") != usual).select(*BASIN), spread_by="date")
+    return moved(many, usual).unionByName(moved(few, not usual))
+
+
+def _daily_or_not(samples: DataFrame, source: Source | None) -> DataFrame:
+    return infer_cadence(samples, BASIN, source and source.step_us).select(*BASIN, "is_daily")
 
 
 def reduce_local_days(samples: DataFrame, attributes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -100,15 +114,31 @@ def gather_days(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per basin and date of any table, with each table's values as a struct under its name.
 
     This is a full outer join, but a chain of those would shuffle again at every link. Stacking the tables and
-    grouping them reuses the partitioning that their own reductions left behind.
+    grouping them reuses the partitioning that their own reductions left behind. The values travel as flat columns,
+    because Spark can hold those in a hash table, whereas it would have to sort structs.
     """
-    packed = (
-        rows.selectExpr(*BASIN_DAY, f"struct(* EXCEPT ({', '.join(BASIN_DAY)})) AS {quoted(name)}")
-        for name, rows in tables.items()
-    )
-    found = (F.expr(f"any_value({name}, true) AS {name}") for name in map(quoted, tables))
-    # This grouping sorts, which goes faster when the first key tells most rows apart.
-    return union_all(packed).groupBy("station_id", "country", "date").agg(*found)
+    flat, found, rebuilt = [], [], []
+
+    def nested(fields: Sequence[StructField], path: str, leaves: list[str]) -> str:
+        """SQL that puts a struct together again from its flat columns, whose own SQL is added to `leaves`."""
+        members = []
+        for field in fields:
+            if isinstance(field.dataType, StructType):
+                value = nested(field.dataType, f"{path}{quoted(field.name)}.", leaves)
+            else:
+                value = f"_{len(found)}"
+                found.append(value)
+                leaves.append(f"{path}{quoted(field.name)} AS {value}")
+            members.append(f"{value} AS {quoted(field.name)}")
+        return f"struct({', '.join(members)})"
+
+    for number, (name, rows) in enumerate(tables.items()):
+        leaves = [f"{1 << number}L AS _tables"]
+        values = nested([field for field in rows.schema if field.name not in BASIN_DAY], "", leaves)
+        flat.append(rows.selectExpr(*BASIN_DAY, *leaves))
+        rebuilt.append(f"if(getbit(_tables, {number}) = 1, {values}, NULL) AS {quoted(name)}")
+    gathered = map(F.expr, ["bit_or(_tables) AS _tables", *(f"max({name}) AS {name}" for name in found)])
+    return union_all(flat).groupBy(*BASIN_DAY).agg(*gathered).selectExpr(*BASIN_DAY, *rebuilt)
 
 
 def align_days(tables: Sequence[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
 from basinflow.settings import BASIN_DAY
+from basinflow.storage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 # A session option that replaces the limit above.
@@ -53,7 +54,7 @@ def sized(side: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str | None
 ) -> DataFrame:
     """Join rows, any number of which may share a key, to a lookup such as a list of stations.
 
@@ -65,6 +66,13 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
+def split_by_lookup(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the `keys`, and the others, as `lookup_join` would find them."""
+    if fits_broadcast(keys):
+        return tuple(rows.join(F.broadcast(keys), keys.columns, how) for how in ("semi", "anti"))
+    return tuple(salted_join(rows, keys, keys.columns, how, spread_by=spread_by) for how in ("semi", "anti"))
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], *, spread_by: tuple[str, str]) -> DataFrame:
     """An inner join in which a key may be hot on either side. `right` is broadcast if it measures small."""
     if fits_broadcast(right):
@@ -76,12 +84,17 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], *, s
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str | None
 ) -> DataFrame:
     """An inner or left join in which the rows of each hot key are spread over tasks by the column `spread_by`.
 
     A key is cut into as many pieces as its share of the rows calls for, and only then is its lookup row repeated.
+    Where no column varies among the rows of a key, pass None. They are then numbered and stored first, so that a
+    repeated task sends each of them the same way.
     """
+    if spread_by is None:
+        numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), "numbered")
+        return salted_join(numbered, lookup, on, how, spread_by="_number").drop("_number")
     salted, repeated = _salt(rows, lookup, _hot_keys(rows, on), spread_by, "_salt")
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -90,7 +90,7 @@ def scale_fail_counts(flagged: DataFrame) -> DataFrame:
         F.min("fail_count").alias("_least"), F.max("fail_count").alias("_greatest")
     )
     return (
-        lookup_join(flagged, limits, ["list_name"], spread_by="station_id")
+        lookup_join(flagged, limits, ["list_name"], spread_by=None)
         .withColumn("scaled_count", minmax_scale("fail_count", "_least", "_greatest"))
         .drop("_least", "_greatest")
     )
@@ -107,7 +107,7 @@ def station_places(outlines: DataFrame, stations: DataFrame, country: str = "USA
 
 def locate_flagged(flagged: DataFrame, places: DataFrame) -> DataFrame:
     """Each flagged row with its station's place, which is null if there is none. The places are computed once."""
-    return lookup_join(flagged, materialize(places, "places"), ["station_id"], "left", spread_by="list_name")
+    return lookup_join(flagged, materialize(places, "places"), ["station_id"], "left", spread_by=None)
 
 
 def marker_layer(flagged: DataFrame, outlines: DataFrame, register: DataFrame, strict: bool = False) -> DataFrame:

@@ -62,9 +62,13 @@ def judge_basins(
         days: The `_facts` of every basin, source and day, from `days_with_facts`.
         observed: Any number of rows of each basin that has discharge entries.
         basins: The basins to judge, whether or not they have data. By default all that have.
-        forcing: The samples, which are read again only for the rare series whose cadence the facts leave open.
+        forcing: The samples, which are read again only for the rare series whose cadence the facts leave open
+            and its source does not declare.
     """
     series = _profile(days.select(*SERIES, "_facts.*"))
+    for source in (source for source in settings.sources if source.regular):
+        declared = F.when(F.col("source") == source.name, source.is_daily)
+        series = series.withColumn("is_daily", F.coalesce(declared, "is_daily"))
     mentions = observed.selectExpr(*BASIN, "true AS observed", "false AS listed").distinct()
     if basins is not None:
         mentions = union_all([mentions, basins.selectExpr(*BASIN, "true AS listed")])

@@ -52,12 +52,12 @@ def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERA5 reduced to daily values, with a rule per variable."""
-    return daily.reduce_to_daily(read_samples(spark, data_dir, ERA5), DEFAULTS.rules(ERA5))
+    return daily.reduce_to_daily(read_samples(spark, data_dir, ERA5), DEFAULTS.rules(ERA5), ERA5)
 
 
 def daily_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daymet on calendar dates, aggregated only in basins that are not sampled once a day."""
-    return daily.pass_through_daily(read_samples(spark, data_dir, DAYMET), DEFAULTS.rules(DAYMET))
+    return daily.pass_through_daily(read_samples(spark, data_dir, DAYMET), DEFAULTS.rules(DAYMET), DAYMET)
 
 
 def local_day_forcing(spark: SparkSession, data_dir: str) -> DataFrame:

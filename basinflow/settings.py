@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 from itertools import takewhile
 from typing import Any
 
@@ -15,10 +16,30 @@ SERIES = (*BASIN, "source")
 
 @dataclass(frozen=True)
 class Source:
-    """A weather product: the text that marks its file names, and the variables that it carries."""
+    """A weather product: the text that marks its file names, and the variables that it carries.
+
+    Attributes:
+        step_hours: The product's nominal cadence. Each series' own is still inferred, fastest where it is this one.
+        regular: Declares that every series has the nominal cadence, so that none is inferred.
+    """
 
     name: str
     variables: tuple[str, ...]
+    step_hours: float = 1
+    regular: bool = False
+
+    def __post_init__(self) -> None:
+        if self.step_us < 1:
+            raise ValueError(f"The step of source {self.name} must be positive")
+
+    @property
+    def step_us(self) -> int:
+        return timedelta(hours=self.step_hours) // timedelta(microseconds=1)
+
+    @property
+    def is_daily(self) -> bool | None:
+        """Whether a series has one sample a day, or None if only its stamps can tell."""
+        return self.step_hours == 24 if self.regular else None
 
     @property
     def suffix(self) -> str:
@@ -55,7 +76,7 @@ RDRS = Source(
         "rdrs_v2_1_p_uuc_10m", "rdrs_v2_1_p_uvc_10m", "rdrs_v2_1_p_vvc_10m", "e", "pet", "phi",
     ),
 )
-DAYMET = Source("daymet", ("prcp", "tmax", "tmin", "srad", "vp", "dayl", "pet"))
+DAYMET = Source("daymet", ("prcp", "tmax", "tmin", "srad", "vp", "dayl", "pet"), step_hours=24)
 SOURCES = (ERA5, EM_EARTH, RDRS, DAYMET)
 
 # What two of the sources carry besides their model inputs.
@@ -124,16 +145,24 @@ class Settings:
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
-        """Build settings from parsed JSON or YAML. A source is a built-in name or `{name, variables}`."""
+        """Build settings from parsed JSON or YAML.
+
+        A source is a built-in name, or a mapping of a `name` and other fields of `Source`. Without `variables`, such a
+        mapping changes a built-in source.
+        """
         built_in = {source.name: source for source in SOURCES}
+
+        def source_of(item: str | Mapping[str, Any]) -> Source:
+            fields = {"name": item} if isinstance(item, str) else item
+            if "variables" in fields:
+                return Source(**{**fields, "variables": tuple(fields["variables"])})
+            if fields.get("name") not in built_in:
+                raise ValueError(f"Source {fields.get('name')!r} is not among the built-in {list(built_in)}")
+            return replace(built_in[fields["name"]], **fields)
+
         chosen = {key: tuple(value) if isinstance(value, list) else value for key, value in values.items()}
-        if unknown := [item for item in chosen.get("sources", ()) if isinstance(item, str) and item not in built_in]:
-            raise ValueError(f"Sources {unknown} are not among the built-in {list(built_in)}")
         if "sources" in chosen:
-            chosen["sources"] = tuple(
-                built_in[item] if isinstance(item, str) else Source(item["name"], tuple(item["variables"]))
-                for item in chosen["sources"]
-            )
+            chosen["sources"] = tuple(map(source_of, chosen["sources"]))
         return cls(**chosen)
 
     @property
@@ -160,8 +189,8 @@ class Settings:
         return tuple(dict.fromkeys([*source.variables, *self.further_variables.get(source.name, ())]))
 
     def used_variables(self, source: Source) -> list[str]:
-        """A source's declared variables, and the further ones that are listed."""
-        return list(dict.fromkeys([*source.variables, *(rule.variable for rule in self.rules(source))]))
+        """Those of a source's variables that any daily column is made from."""
+        return list(dict.fromkeys(rule.variable for rule in self.rules(source)))
 
     def with_variables_of(self, carried: Mapping[str, Collection[str]]) -> Settings:
         """These settings, knowing the sought variables among those that each source's data has, by source name."""

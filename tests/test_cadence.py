@@ -51,8 +51,9 @@ def test_steps_cadence_and_gaps(spark, series):
                 gaps.append(("USA", station, earlier, later, -((earlier - later) // cadence) - 1))
 
     samples = samples_of(spark, series)
-    found = infer_cadence(samples, BASIN)
-    assert rows_of(found, "station_id", "n_stamps", "cadence_us", "n_at_cadence", "is_daily") == cadences
+    for expected in (HOUR, DAY, 7 * MICROSECOND):
+        found = infer_cadence(samples, BASIN, expected // MICROSECOND)
+        assert rows_of(found, "station_id", "n_stamps", "cadence_us", "n_at_cadence", "is_daily") == cadences
     assert rows_of(time_steps(samples, BASIN)) == steps
     assert rows_of(series_gaps(samples, BASIN)) == gaps
 

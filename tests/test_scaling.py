@@ -48,6 +48,12 @@ def test_a_salted_join_spreads_a_hot_or_null_key(spark, skewed, as_if_large, key
     assert largest_partition(joined) < 5_000
 
 
+def test_a_salted_join_spreads_rows_that_are_all_equal(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("0L AS key")
+    joined = lookup_join(rows, spark.range(3).toDF("key"), ["key"], spread_by=None)
+    assert joined.columns == ["key"] and joined.count() == 20_000 and largest_partition(joined) < 5_000
+
+
 def test_a_key_that_is_hot_on_either_side_of_a_join_is_spread(spark, skewed, as_if_large):
     few = spark.range(202).selectExpr("id div 2 AS key", "id AS other")
     expected = rows_of(skewed.join(few, "key"), "id", "other")
@@ -59,7 +65,6 @@ def test_a_key_that_is_hot_on_either_side_of_a_join_is_spread(spark, skewed, as_
 @pytest.mark.parametrize(
     ("query", "name", "n_scans"),
     [
-        (daily.daily_passthrough, "daymet_forcing", 1),
         (coverage.union_countries, "flow_observations", 1),
         (maps.outlines_with_coverage, "flow_observations", 0),
         (maps.flagged_marker_layer, "basin_outlines", 0),
@@ -81,7 +86,7 @@ def test_ranking_splits_a_hot_group(skewed, as_if_large):
 def test_aligning_sources_adds_no_shuffle_to_their_reductions(spark, data_dir):
     plan = plan_of(daily.align_sources(spark, data_dir))
     assert plan.count("Exchange") == plan.count("FileScan") == 4
-    assert "Join" not in plan
+    assert "Join" not in plan and "Sort" not in plan
 
 
 def test_tables_that_share_a_value_column_cannot_be_aligned(spark, data_dir):

@@ -48,3 +48,12 @@ def test_a_variable_that_no_source_declares_is_taken_from_those_that_turn_out_to
     settings = Settings(sources=(ERA5, DAYMET), inputs=("SWE", "tmax", "absent"), summed=(), extremes={})
     assert (settings.sought_variables, DEFAULTS.sought_variables) == (["swe", "absent"], [])
     assert settings.with_variables_of({"daymet": ["swe", "other"]}).value_columns == ["swe", "tmax", "q_obs"]
+
+
+def test_a_source_can_declare_its_cadence():
+    own = {"name": "Own", "variables": ["x"], "step_hours": 3, "regular": True}
+    settings = Settings.from_mapping({"sources": ["ERA5", {"name": "daymet", "regular": True}, own]})
+    assert [source.is_daily for source in settings.sources] == [None, True, False]
+    assert settings.sources[1].variables == DAYMET.variables
+    with pytest.raises(ValueError, match="built-in"):
+        Settings.from_mapping({"sources": [{"name": "Other", "regular": True}]})
