@@ -42,12 +42,36 @@ class Albers:
 
         return F.transform(rings, project)
 
+    def degrees(self, rings: Column | str) -> Column:
+        """A projected outline taken back to longitude and latitude, to within a few millimetres."""
+        (n, c), e2 = self._cone(), self.eccentricity_squared
+        # Snyder's series (3-18) for the latitude, in the sines of 2, 4 and 6 times the authalic latitude.
+        series = (
+            e2 / 3 + 31 * e2**2 / 180 + 517 * e2**3 / 5040,
+            23 * e2**2 / 360 + 251 * e2**3 / 3780,
+            761 * e2**3 / 45360,
+        )
+
+        def on_sphere(p: Column) -> Column:
+            east, south = n * p.x, n * (self._origin_radius() - p.y)
+            sine = (c - (F.hypot(east, south) / self.axis) ** 2) / n / self._q(90)
+            lon = F.pmod(self.origin_lon + F.degrees(F.atan2(east, south)) / n + 180, 360) - 180
+            return F.struct(lon.alias("x"), F.asin(F.greatest(F.least(sine, F.lit(1)), F.lit(-1))).alias("authalic"))
+
+        def on_ellipsoid(p: Column) -> Column:
+            lat = p.authalic + sum(term * F.sin(2 * order * p.authalic) for order, term in enumerate(series, 1))
+            return F.struct(p.x.alias("x"), F.degrees(lat).alias("y"))
+
+        return F.transform(rings, lambda ring: F.transform(F.transform(ring, on_sphere), on_ellipsoid))
+
     def _to_plane(self, radius: Column, angle: Column) -> Column:
-        n, c = self._cone()
-        origin_radius = self.axis * math.sqrt(c - n * self._q(self.origin_lat)) / n
-        x, y = radius * F.sin(angle), origin_radius - radius * F.cos(angle)
+        x, y = radius * F.sin(angle), self._origin_radius() - radius * F.cos(angle)
         return F.struct(x.alias("x"), y.alias("y"))
 
+    def _origin_radius(self) -> float:
+        n, c = self._cone()
+        return self.axis * math.sqrt(c - n * self._q(self.origin_lat)) / n
+
     def _radius(self, lat: Column) -> Column:
         n, c = self._cone()
         q = self._q_of_sine(F.sin(F.radians(lat)), F.atanh)

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basinflow.functions.ids import country_of, is_unfinished, sources_of, station_of
+from basinflow.functions.ids import basin_name, country_of, is_unfinished, sources_of, station_of
 from basinflow.operators.joins import lookup_join, union_tagged
 from basinflow.operators.ranking import rank_within
 from basinflow.operators.selection import exclude_unusable, in_countries, mark_unusable, with_known_basin
@@ -34,6 +34,12 @@ def path_pattern(*folders: str) -> str:
     return f"{BASIN_FOLDER}/{_COUNTRY}_{_STATION}/({'|'.join(map(re.escape, folders))})/[^/]+"
 
 
+def basin_folders(basins: DataFrame) -> DataFrame:
+    """The `file_path` of each basin's folder. Keys that no such folder can have give no row."""
+    fitting = basins.where(basin_name().rlike(rf"\A{_COUNTRY}_{_STATION}\z"))
+    return fitting.select(F.concat(F.lit(f"{BASIN_FOLDER}/"), basin_name()).alias("file_path"))
+
+
 def basin_files(listing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The files below a basin's folder, with what their paths say.
 

@@ -2,6 +2,8 @@
 
 A basin is done when its file exists, and files appear only when they are whole. So a run can be stopped at any
 point and started again, and a run that finds nothing to do changes no file.
+
+Of the intermediate tables of a run, only the report that it returns is left in the scratch space.
 """
 
 from __future__ import annotations
@@ -17,14 +19,15 @@ from pyspark.sql import functions as F
 from basinflow.operators.catalog import basin_files, count_newer_inputs, finished_outputs, listed_basins
 from basinflow.operators.joins import lookup_join, union_all
 from basinflow.operators.selection import mark_unusable
+from basinflow.plans.discovery import list_archive
 from basinflow.plans.ingest import BasinData, decode_basins
 from basinflow.plans.training import build_training_data, stop_if_strict
 from basinflow.settings import BASIN, DEFAULTS, Settings
 from basinflow.sources.basin_csv import basin_csv_path
-from basinflow.sources.files import list_files, look_up_files
+from basinflow.sources.files import finish_replacements, list_files, look_up_files
 from basinflow.sources.tables import read_forcing, read_table, read_tables
 from basinflow.sources.text_files import write_csv
-from basinflow.storage import Folder, empty_table, materialize
+from basinflow.storage import Folder, empty_table, intermediates, materialize
 
 REJECTIONS_FOLDER, REVIEW_FOLDER, SUPERSEDED_FOLDER = "rejections", "to_review", "superseded"
 BARRED = "barred by the exclusion register"
@@ -77,6 +80,7 @@ def convert_archive(
     settings: Settings = DEFAULTS,
     *,
     register: DataFrame | None = None,
+    basins: DataFrame | None = None,
     listing: DataFrame | None = None,
     remove_outputs: Remover | None = None,
 ) -> DataFrame:
@@ -88,11 +92,16 @@ def convert_archive(
 
     Args:
         register: An exclusion register.
-        listing: The files to consider, with `file_path` and `size_bytes`. By default all below `archive_dir`.
+        basins: The basins to convert, as `list_archive` takes them. No other folder is listed. By default all.
+        listing: The files to consider, with `file_path` and `size_bytes`, in place of any listing and of `basins`.
         remove_outputs: This job deletes nothing. To be rid of obsolete outputs, pass a function that removes
             them; it gets their `file_path` relative to `output_dir`, and those that are then gone are `removed`.
+            The table that it gets can be read only during the call.
     """
-    return _resume(Inputs.of_archive(spark, archive_dir, register, listing), output_dir, settings, remove_outputs)
+    with intermediates() as scope:
+        listing = list_archive(spark, archive_dir, basins, settings.countries) if listing is None else listing
+        inputs = Inputs.of_archive(spark, archive_dir, register, listing)
+        return scope.keep(materialize(_resume(inputs, output_dir, settings, remove_outputs), "report"))
 
 
 def convert_tables(
@@ -104,7 +113,9 @@ def convert_tables(
     remove_outputs: Remover | None = None,
 ) -> DataFrame:
     """As `convert_archive`, for an archive that has already been decoded into the tables in `data_dir`."""
-    return _resume(Inputs.of_tables(spark, data_dir), output_dir, settings, remove_outputs)
+    with intermediates() as scope:
+        report = _resume(Inputs.of_tables(spark, data_dir), output_dir, settings, remove_outputs)
+        return scope.keep(materialize(report, "report"))
 
 
 def refresh_outputs(inputs: Inputs, output_dir: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, str | None]:
@@ -112,9 +123,16 @@ def refresh_outputs(inputs: Inputs, output_dir: str, settings: Settings = DEFAUL
 
     Returns each output's `action` and new `n_rows`, and what `save_for_review` returns. The action is `remove` (barred
     now, and for the user to delete), `keep`, `reject` (outdated, but it fails validation) or `rebuild`. Only rebuilt
-    outputs are touched, and their earlier files are kept below `superseded`.
+    outputs are touched, and their earlier files are kept below `superseded`. Outputs that a stopped run had rebuilt but
+    not yet put in place are put there first, and then judged like the others.
     """
-    settings = replace(settings, countries=None)
+    with intermediates() as scope:
+        finish_replacements(inputs.listing.sparkSession, output_dir)
+        report = scope.keep(materialize(_refresh(inputs, output_dir, replace(settings, countries=None)), "report"))
+    return report, save_for_review(report.where("reason IS NOT NULL"), output_dir)
+
+
+def _refresh(inputs: Inputs, output_dir: str, settings: Settings) -> DataFrame:
     known = union_all([listed_basins(inputs.listing, settings), finished_outputs(inputs.listing, settings)])
     outputs = _look_up_outputs(known.select(*BASIN).distinct(), output_dir, settings)
     outputs = materialize(outputs, "outputs").where("size_bytes IS NOT NULL")
@@ -123,7 +141,7 @@ def refresh_outputs(inputs: Inputs, output_dir: str, settings: Settings = DEFAUL
     written, rejected = _convert(inputs, outdated, output_dir, settings, f"{SUPERSEDED_FOLDER}/{_run_name()}")
 
     faults = F.expr("array_join(sort_array(collect_set(source || ': ' || substring_index(reason, ': ', -1))), '; ')")
-    report = (
+    return (
         plan.join(written.select(*BASIN, "n_rows"), list(BASIN), "left")
         .join(rejected.groupBy(*BASIN).agg(faults.alias("reason")), list(BASIN), "left")
         .selectExpr(
@@ -134,8 +152,6 @@ def refresh_outputs(inputs: Inputs, output_dir: str, settings: Settings = DEFAUL
             f"if(unusable, '{BARRED}', reason) AS reason",
         )
     )
-    report = materialize(report, "refresh")
-    return report, save_for_review(report.where("reason IS NOT NULL"), output_dir)
 
 
 def save_for_review(outputs: DataFrame, output_dir: str) -> str | None:

@@ -6,23 +6,25 @@ import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basinflow.functions.columns import column_name
+from basinflow.functions.projection import NORTH_AMERICA_ALBERS
 from basinflow.operators.catalog import basin_files
 from basinflow.operators.joins import union_all
+from basinflow.plans.discovery import list_archive
 from basinflow.settings import BASIN, DEFAULTS, DISCHARGE_FLAGS, Settings, Source
 from basinflow.sources import netcdf
 from basinflow.sources.files import UnreadableFile, list_files, unpack_files
 from basinflow.sources.shapefiles import IN_DEGREES, read_map_shapes, read_outlines
 from basinflow.sources.tables import SCHEMAS, read_delivered, table_path
-from basinflow.storage import Folder, materialize, scratch_path, write_table
+from basinflow.storage import Folder, cluster_by, intermediates, materialize, scratch_path, write_table
 
-_DISCHARGE, _SEVERAL = "observations", "several-sources"
-_SOURCES_OF_FILE = f"explode(if(is_discharge, array('{_DISCHARGE}'), sources))"
-_FINISHED_INPUT = "(size(sources) > 0 OR is_discharge) AND NOT unfinished"
+DISCHARGE_SOURCE, _SEVERAL = "observations", "several-sources"
+SOURCES_OF_FILE = f"explode(if(is_discharge, array('{DISCHARGE_SOURCE}'), sources))"
+FINISHED_INPUT = "(size(sources) > 0 OR is_discharge) AND NOT unfinished"
 
 
 @dataclass(frozen=True)
@@ -40,26 +42,34 @@ def unpack_delivery(spark: SparkSession, data_dir: str, pattern: str) -> tuple[s
     return root, unpack_files(read_delivered(spark, data_dir, pattern), root)
 
 
-def _decode(listing: DataFrame, root: str, settings: Settings, wanted: str, by_source: bool = False) -> DataFrame:
-    """The blocks of the files that meet `wanted`, with what their paths say. An unfinished file gives a blank.
+def _decode(
+    listing: DataFrame, root: str, settings: Settings, where: str, variables: Column | None, by_source: bool = False
+) -> DataFrame:
+    """The blocks of some `variables` of the files that meet `where`, with what their paths say.
 
-    Stored `by_source`, one source's blocks can be read without the others.
+    An unfinished file gives a blank. Stored `by_source`, one source's blocks can be read without the others.
     """
-    files = basin_files(listing, settings).where(wanted)
-    decoded = netcdf.decode_listed(files.where("NOT unfinished"), root)
+    files = basin_files(listing, settings).where(where)
+    decoded = netcdf.decode_listed(files.where("NOT unfinished"), root, variables)
     blocks = basin_files(union_all([decoded, files.where("unfinished").select("file_path")]), settings)
     blocks = netcdf.require_variables(blocks, settings.targets, where="is_discharge")
-    stored_as = f"if(is_discharge, '{_DISCHARGE}', if(size(sources) > 1, '{_SEVERAL}', sources[0]))"
+    stored_as = f"if(is_discharge, '{DISCHARGE_SOURCE}', if(size(sources) > 1, '{_SEVERAL}', sources[0]))"
     return materialize(blocks.withColumn("stored_as", F.expr(stored_as)), "blocks", ["stored_as"] if by_source else [])
 
 
+def _variables_of_file(weather: Mapping[Source, Sequence[str]], targets: Sequence[str]) -> Column:
+    """What to decode of a file: the targets of a discharge file, and else what any of its sources is to give."""
+    of_sources = (F.when(F.array_contains("sources", each.name), F.lit(list(own))) for each, own in weather.items())
+    return F.flatten(F.array_compact(F.array(F.when(F.col("is_discharge"), F.lit(list(targets))), *of_sources)))
+
+
 def _target_types(names: Sequence[str]) -> dict[str, str]:
     return {name: "int" if name in DISCHARGE_FLAGS else "double" for name in names}
 
 
 def decode_forcing(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """Every value of the finished weather files as a row, and the unreadable files with a reason."""
-    blocks = _decode(listing, root, settings, "size(sources) > 0 AND NOT unfinished")
+    blocks = _decode(listing, root, settings, "size(sources) > 0 AND NOT unfinished", variables=None)
     values = netcdf.unit_values(blocks.withColumn("source", F.explode("sources")), "file_path", "source", *BASIN)
     ordered = values.select("file_path", "source", "variable", "time_index", "hru", *BASIN, "ts", "value")
     return ordered, netcdf.unreadable_files(blocks)
@@ -67,9 +77,9 @@ def decode_forcing(listing: DataFrame, root: str, settings: Settings = DEFAULTS)
 
 def decode_observations(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """The discharge files' entries with their flags, and the files that are unreadable or lack a target."""
-    blocks = _decode(listing, root, settings, "is_discharge")
-    entries = netcdf.discharge_entries(blocks, _target_types([*settings.targets, *DISCHARGE_FLAGS]), *BASIN)
-    return entries, netcdf.unreadable_files(blocks)
+    types = _target_types([*settings.targets, *DISCHARGE_FLAGS])
+    blocks = _decode(listing, root, settings, "is_discharge", F.lit(list(types)))
+    return netcdf.discharge_entries(blocks, types, *BASIN), netcdf.unreadable_files(blocks)
 
 
 def inventory_headers(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
@@ -77,9 +87,9 @@ def inventory_headers(listing: DataFrame, root: str, settings: Settings = DEFAUL
 
     Discharge files are the source `observations`. `n_lacking` counts the source's files without the variable.
     """
-    wanted = basin_files(listing, settings).where(_FINISHED_INPUT)
+    wanted = basin_files(listing, settings).where(FINISHED_INPUT)
     declared = materialize(netcdf.read_declarations(wanted, root), "declarations")
-    files = basin_files(declared.where("reason IS NULL"), settings).withColumn("source", F.expr(_SOURCES_OF_FILE))
+    files = basin_files(declared.where("reason IS NULL"), settings).withColumn("source", F.expr(SOURCES_OF_FILE))
     ways = ["source", "variable", "dimensions", "stored_type", "units"]
     inventory = (
         files.select("source", "basin", "file_path", F.inline("variables"))
@@ -108,12 +118,14 @@ def _blocks_of(blocks: DataFrame, source: Source) -> DataFrame:
 
 
 def _discharge_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.where(F.col("stored_as") == _DISCHARGE)
+    return blocks.where(F.col("stored_as") == DISCHARGE_SOURCE)
 
 
 def decode_basins(listing: DataFrame, root: str, settings: Settings = DEFAULTS) -> BasinData:
-    """Everything that the conversion of the listed basins needs, reading each file once."""
-    blocks = _decode(listing, root, settings, "size(sources) > 0 OR is_discharge", by_source=True)
+    """Everything that the conversion of the listed basins needs. Each file is read once, and only for that."""
+    needed = {source: [*settings.used_variables(source), *settings.sought_variables] for source in settings.sources}
+    variables = _variables_of_file(needed, settings.targets)
+    blocks = _decode(listing, root, settings, "size(sources) > 0 OR is_discharge", variables, by_source=True)
     settings = _with_variables_in(blocks, settings)
 
     # A file without samples gives a blank row, so that validation knows of it.
@@ -124,29 +136,39 @@ def decode_basins(listing: DataFrame, root: str, settings: Settings = DEFAULTS)
     entries = netcdf.discharge_entries(_discharge_blocks(blocks), _target_types(settings.targets), *BASIN, blanks=True)
     failures = netcdf.unreadable_files(blocks, *BASIN, "file_name", "is_discharge", "sources").selectExpr(
         *BASIN,
-        f"{_SOURCES_OF_FILE} AS source",
+        f"{SOURCES_OF_FILE} AS source",
         "concat(file_name, ': ', reason) AS reason",
     )
     return BasinData({source: samples_of(source) for source in settings.sources}, entries, failures)
 
 
-def ingest_archive(spark: SparkSession, archive_dir: str, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Decode an archive once into the listing, weather and discharge tables that the queries read.
+def ingest_archive(
+    spark: SparkSession, archive_dir: str, data_dir: str, settings: Settings = DEFAULTS, basins: DataFrame | None = None
+) -> DataFrame:
+    """Decode an archive, or some of its `basins`, once into the listing, weather and discharge tables of the queries.
 
-    Unfinished files and steps without a time are left out. Returns the quarantine, which is written beside them.
+    The tables are clustered by country, station and time, so that reading one country or basin skips the files of the
+    others. It is the compact blocks that are sorted for this, and not the samples. Unfinished files and steps without
+    a time are left out. Returns the quarantine, which is written beside the tables.
     """
-    listing = write_table(list_files(spark, archive_dir), table_path(data_dir, "archive_listing"))
-    blocks = _decode(listing, archive_dir, settings, _FINISHED_INPUT, by_source=True)
-    settings = _with_variables_in(blocks, settings)
-    blocks = blocks.withColumnRenamed("modified_at", "loaded_at")
-    types = _target_types([*settings.targets, *DISCHARGE_FLAGS])
-    tables = {"flow_observations": netcdf.discharge_entries(_discharge_blocks(blocks), types, *BASIN)}
-    for source in settings.sources:
-        own, variables = _blocks_of(blocks, source), settings.variables(source)
-        tables[source.table] = netcdf.weather_samples(own, variables, *BASIN, "file_name", "loaded_at")
-    for name, rows in tables.items():
-        write_table(rows.where("ts IS NOT NULL"), table_path(data_dir, name))
-    return write_table(netcdf.unreadable_files(blocks), table_path(data_dir, "quarantine"))
+    with intermediates():
+        listing = list_archive(spark, archive_dir, basins, settings.countries)
+        listing = write_table(listing, table_path(data_dir, "archive_listing"))
+        types = _target_types([*settings.targets, *DISCHARGE_FLAGS])
+        kept = {source: [*settings.variables(source), *settings.sought_variables] for source in settings.sources}
+        variables = _variables_of_file(kept, list(types))
+        blocks = _decode(listing, archive_dir, settings, FINISHED_INPUT, variables, by_source=True)
+        settings = _with_variables_in(blocks, settings)
+        blocks = blocks.withColumnRenamed("modified_at", "loaded_at")
+        in_file_order = cluster_by(_discharge_blocks(blocks), *BASIN, "first_step")
+        tables = {"flow_observations": netcdf.discharge_entries(in_file_order, types, *BASIN)}
+        for source in settings.sources:
+            own = cluster_by(_blocks_of(blocks, source), *BASIN, F.get("stamps", 0), "file_name", "first_step")
+            keys = (*BASIN, "file_name", "loaded_at")
+            tables[source.table] = netcdf.weather_samples(own, settings.variables(source), *keys)
+        for name, rows in tables.items():
+            write_table(rows.where("ts IS NOT NULL"), table_path(data_dir, name))
+        return write_table(netcdf.unreadable_files(blocks), table_path(data_dir, "quarantine"))
 
 
 def load_map_layer(listing: DataFrame, root: str, fields: Mapping[str, str], path: str) -> DataFrame:
@@ -156,18 +178,33 @@ def load_map_layer(listing: DataFrame, root: str, fields: Mapping[str, str], pat
     return write_table(shapes, path)
 
 
-def ingest_shapefile(spark: SparkSession, path: str, data_dir: str, table: str, fields: Mapping[str, str]) -> None:
-    """Store one `.shp` in degrees as `basin_outlines` or `border_outlines`, numbering its shapes by position.
-
-    `fields` names the shapefile's field for each of the table's text columns. A projected file is refused.
-    """
+def list_shapefiles(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """The listing of one `.shp` with its side files, or of a folder of shapefiles, and the folder that it is of."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    if not path.endswith(".shp"):
+        return list_files(spark, path), path
     folder, stem = posixpath.dirname(path) or ".", posixpath.basename(path).removesuffix(".shp")
     names = Folder(spark, folder).names(stem + ".{shp,dbf,prj}")
-    if not names:
-        raise FileNotFoundError(f"{path} does not exist")
-    listing = spark.createDataFrame([(name, 0) for name in names], "file_path string, size_bytes bigint")
-    outlines, quarantine = read_outlines(listing, folder, fields, accept=IN_DEGREES)
+    return spark.createDataFrame([(name, 0) for name in names], "file_path string, size_bytes bigint"), folder
+
+
+def require_readable(quarantine: DataFrame) -> None:
+    """Stop at the first file that a reader has set aside."""
     if damaged := quarantine.first():
-        raise UnreadableFile(f"{path}: {damaged.reason}")
-    key = StructType.fromDDL(SCHEMAS[table]).names[0]
-    write_table(outlines.selectExpr(f"bigint(record_no) AS {key}", *fields, "rings"), table_path(data_dir, table))
+        raise UnreadableFile(f"{damaged.file_path}: {damaged.reason}")
+
+
+def ingest_shapefile(spark: SparkSession, path: str, data_dir: str, table: str, fields: Mapping[str, str]) -> None:
+    """Store one `.shp` as `basin_outlines` or `border_outlines`, numbering its shapes by position.
+
+    `fields` names the shapefile's field for each of the table's text columns. The tables hold degrees, so a file in the
+    map's projection is taken back to those, and one in any other projection is refused.
+    """
+    albers, (listing, folder) = NORTH_AMERICA_ALBERS, list_shapefiles(spark, path.removesuffix(".shp") + ".shp")
+    with intermediates():
+        outlines, quarantine = read_outlines(listing, folder, fields, accept=(*IN_DEGREES, albers.crs))
+        require_readable(quarantine)
+        key = F.col("record_no").cast("long").alias(StructType.fromDDL(SCHEMAS[table]).names[0])
+        rings = F.when(F.col("declared") == albers.crs, albers.degrees("rings")).otherwise(F.col("rings"))
+        write_table(outlines.select(key, *fields, rings.alias("rings")), table_path(data_dir, table))

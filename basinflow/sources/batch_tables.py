@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from basinflow.functions.columns import quoted
 from basinflow.operators.joins import lookup_join, sized
 from basinflow.settings import BASIN
-from basinflow.storage import Folder, materialize
+from basinflow.storage import Folder, intermediates, materialize
 
 DELETED = "_deleted"
 # Session options that say how a new keyed table is partitioned, with their defaults. A table keeps its layout.
@@ -164,6 +164,7 @@ class KeyedTable(_BatchTable):
         dealt = content.withColumn("part", name).hint("rebalance", "part")
         self._commit(batch, dealt.sortWithinPartitions("part", self.along or self.keys[-1]), "part")
 
+    @intermediates()
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert `rows`, one per key, after `combine` has folded each together with the stored row of its key."""
         if self.has_batch(batch):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basinflow.functions.columns import nan_to_null
-from basinflow.functions.ids import listed_station_id
+from basinflow.functions.ids import country_of, listed_station_id, station_of
 from basinflow.sources.tables import SCHEMAS
 from basinflow.storage import Folder
 
@@ -134,6 +134,13 @@ def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
     return _listed_ids(lines.select(source_file_name().alias("file_name"), F.col("value").alias("line")))
 
 
+def read_basin_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read a text file with a `{country}_{station_id}` on each line. A bare id has a null country."""
+    names = spark.read.text(path).selectExpr(r"btrim(value, ' \t\uFEFF') AS name").where("name <> ''")
+    country = F.when(F.col("name").contains("_"), country_of("name"))
+    return names.select(country.alias("country"), station_of("name").alias("station_id"))
+
+
 def parse_id_lists(files: DataFrame) -> DataFrame:
     """As `read_id_lists`, for lists that are given as rows of `file_path` and `file_bytes`."""
     lines = files.selectExpr(

@@ -11,7 +11,7 @@ from basinflow.operators.joins import lookup_join, union_all
 from basinflow.settings import BASIN, DEFAULTS, Settings
 from basinflow.sources import netcdf
 from basinflow.sources.batch_tables import AppendTable, KeyedTable
-from basinflow.storage import cached, materialize
+from basinflow.storage import cached, intermediates, materialize
 
 
 def watch_archive(spark: SparkSession, root: str, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -56,6 +56,7 @@ class ReadinessStore:
             BASIN,
         )
 
+    @intermediates()
     def add(self, batch: str, listing: DataFrame) -> None:
         arrived = basin_files(listing, self.settings)
         arrived = arrived.withColumn("sources", F.expr("if(unfinished, array(), sources)"))
@@ -119,6 +120,7 @@ class IngestStore:
             self.quarantine.append(batch, netcdf.unreadable_files(blocks))
             self.log.append(batch, union_all([netcdf.file_summaries(blocks), skipped]))
 
+    @intermediates()
     def add_empty(self, batch: str, listing: DataFrame) -> None:
         """Take in the empty files of a listing that the log lacks. Call it between runs of the stream."""
         missed = listing.where("size_bytes = 0").join(self.log.read(), "file_path", "left_anti")

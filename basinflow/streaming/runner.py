@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from basinflow.storage import Folder
+from basinflow.storage import Folder, intermediates
 
 DELIVERIES = 3
 
@@ -35,16 +35,22 @@ def start_feeding(
 ) -> StreamingQuery:
     """Pass each micro-batch to a store's `add`, under a name that stays the same when the batch is repeated.
 
-    A store and its checkpoint belong together, because batch names count from the checkpoint's start.
+    A store and its checkpoint belong together, because batch names count from the checkpoint's start. A batch's
+    intermediate tables are removed when it ends.
 
     Args:
         every: The interval between batches, such as `5 minutes`. Without one the query stops once it has caught up.
         partitions: The stream's own number of shuffle partitions. Those of a stateful stream are never coalesced,
             and each writes files for every batch, so the session's number can be far too many.
     """
+
+    def feed(rows: DataFrame, number: int) -> None:
+        with intermediates():
+            add(f"stream-{number}", rows)
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda rows, number: add(f"stream-{number}", rows))
+    writer = writer.foreachBatch(feed)
     if partitions is None:
         return writer.start()
     # A query copies the session's options as it starts.

@@ -10,7 +10,7 @@ from basinflow.operators.joins import union_all
 from basinflow.operators.selection import finished_samples
 from basinflow.settings import BASIN
 from basinflow.sources.batch_tables import DELETED, KeyedTable
-from basinflow.storage import materialize
+from basinflow.storage import intermediates, materialize
 
 _SCHEMA = (
     "country string, station_id string, storm_start timestamp_ntz, storm_end timestamp_ntz, "
@@ -37,6 +37,7 @@ class StormStore:
         self._gap = f"INTERVAL '{gap_hours}' HOUR"
         self.table = KeyedTable(spark, path, _SCHEMA, (*BASIN, "storm_end"), along="storm_end")
 
+    @intermediates()
     def add(self, batch: str, samples: DataFrame) -> None:
         spells = materialize(self._spells(samples), "spells")
         (within_reach,) = spells.selectExpr(f"string(min(storm_start) - {self._gap})").first()

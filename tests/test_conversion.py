@@ -72,9 +72,13 @@ def test_a_stopped_conversion_resumes_and_a_finished_one_changes_nothing(spark,
     assert before.items() <= after.items()
 
     handed_over = []
-    again = convert_archive(spark, archive, output, register=register, remove_outputs=handed_over.append)
+
+    def note(outputs):
+        handed_over.extend(rows_of(outputs, "file_path"))
+
+    again = convert_archive(spark, archive, output, register=register, remove_outputs=note)
     assert rows_of(again.groupBy("status").count()) == [("kept", 4), ("obsolete", 1), ("rejected", 2), ("skipped", 1)]
-    assert rows_of(*handed_over, "file_path") == [("USA_4sources/03.csv",)]
+    assert handed_over == [("USA_4sources/03.csv",)]
     assert snapshot(output) == after
 
     write_files(archive, basin_files("USA_06"))
@@ -95,10 +99,14 @@ def test_no_finished_or_barred_basin_reaches_the_stored_days(spark, tmp_path, as
     )
     output = write_files(tmp_path / "output", {"USA_4sources/done.csv": b"date\n"})
     scratch = Path(scratch_root(spark))
-    earlier = set(scratch.glob("aligned-days-*"))
-    convert_tables(spark, tables, output)
-    stored = spark.read.parquet(*map(str, set(scratch.glob("aligned-days-*")) - earlier))
-    assert rows_of(stored, "station_id") == [("pending",)] * len(DAYS)
+    earlier, stored = set(scratch.glob("aligned-days-*")), []
+
+    def look_before_the_run_ends(_):
+        days = spark.read.parquet(*map(str, set(scratch.glob("aligned-days-*")) - earlier))
+        stored.extend(rows_of(days, "station_id"))
+
+    convert_tables(spark, tables, output, remove_outputs=look_before_the_run_ends)
+    assert stored == [("pending",)] * len(DAYS)
 
 
 def test_listed_variables_are_found_in_files_and_in_tables(spark, tmp_path):

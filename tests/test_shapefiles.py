@@ -5,12 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from basinflow.functions.geometry import area_and_centroid, closed_rings
+from basinflow.operators.outlines import project_outlines
 from basinflow.plans.ingest import ingest_shapefile, load_map_layer
 from basinflow.queries.ingest import scan_outlines
 from basinflow.sources.files import UnreadableFile, list_files
 from basinflow.sources.shapefiles import BASIN_FIELDS, RECORDS_PER_STRETCH, declared_system, read_outlines
+from basinflow.sources.tables import read_table
 from tests.file_formats import dbf_bytes, shp_bytes
-from tests.support import rows_of, write_data_set, write_files
+from tests.support import ring, rows_of, table, write_data_set, write_files
 
 TRIANGLE = [(0.1, 0.2), (0.0, 4.0), (4.0, 0.0), (0.1, 0.2)]
 HOLE = [(1.0, 1.0), (2.0, 1.0), (1.0, 2.0)]
@@ -107,7 +109,16 @@ def test_degrees_are_projected_metres_stay_and_other_projections_are_refused(spa
     ]
     assert {path for path, _ in rows_of(spark.read.parquet(f"{tmp_path}/layer_*"))} == {"d.dbf", "d.prj", "d.shp"}
     with pytest.raises(UnreadableFile, match="coordinate system"):
-        ingest_shapefile(spark, f"{root}/c.shp", f"{tmp_path}/tables", "basin_outlines", BASIN_FIELDS)
+        ingest_shapefile(spark, f"{root}/d.shp", f"{tmp_path}/tables", "basin_outlines", BASIN_FIELDS)
+
+
+def test_borders_in_the_maps_projection_are_ingested_as_degrees(spark, tmp_path):
+    corners = [(-96.0, 40.0), (-141.0, 69.5), (172.5, 52.9), (-52.6, 47.5), (-87.0, 14.5), (-70.0, 83.0)]
+    (projected,) = project_outlines(table(spark, "border_outlines", [{"rings": [ring(*corners)]}])).first().rings
+    files = {"b.shp": shp_bytes([[projected]]), "b.dbf": dbf_bytes([{}]), "b.prj": ALBERS.encode()}
+    ingest_shapefile(spark, f"{write_files(tmp_path, files)}/b.shp", str(tmp_path), "border_outlines", {})
+    (stored,) = read_table(spark, str(tmp_path), "border_outlines").first().rings
+    assert list(map(tuple, stored)) == [pytest.approx(corner, abs=1e-7) for corner in corners]
 
 
 def test_the_sample_delivery_gives_closed_clockwise_outlines(spark, data_dir, tmp_path):
