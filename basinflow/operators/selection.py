@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basinflow.functions.columns import nan_to_null, quoted
+from basinflow.functions.columns import float_columns, nan_to_null, quoted
 from basinflow.functions.dates import floor_to_day
 from basinflow.functions.ids import basin_name, is_unfinished
 from basinflow.operators.joins import lookup_join, union_tagged
@@ -20,6 +20,10 @@ class UnknownBasinError(LookupError):
     """The basin that was asked for has no samples."""
 
 
+class UnknownVariableError(ValueError):
+    """The variable that was asked for is not among those stored."""
+
+
 def in_countries(rows: DataFrame, countries: Sequence[str] | None = DEFAULTS.countries) -> DataFrame:
     return rows if countries is None else rows.where(F.col("country").isin(list(countries)))
 
@@ -130,6 +134,8 @@ def busiest_basin(samples: DataFrame) -> tuple[str, str]:
 
 def basin_series(samples: DataFrame, country: str, station_id: str, variable: str) -> DataFrame:
     """One weather variable of one basin, with each sample's `position` in time order."""
+    if variable not in float_columns(samples):
+        raise UnknownVariableError(f"The samples have no variable {variable}")
     own = finished_samples(_one_basin(samples, country, station_id))
     series = own.select(*BASIN, "hru", "ts", F.col(quoted(variable)).alias("value"))
     return _numbered_in_time(series, "hru", "value").select(*BASIN, "position", "hru", "ts", "value")
@@ -138,7 +144,7 @@ def basin_series(samples: DataFrame, country: str, station_id: str, variable: st
 def discharge_series(observations: DataFrame, basin: tuple[str, str] | None, variables: Sequence[str]) -> DataFrame:
     """A row per entry of one basin and variable, with the entry's `position` in time order. No basin gives no rows."""
     if unknown := sorted(set(variables) - (set(observations.columns) - {*BASIN, "seq", "ts"})):
-        raise ValueError(f"The observations have no variables {unknown}")
+        raise UnknownVariableError(f"The observations have no variables {unknown}")
     own = nan_to_null(_one_basin(observations, *basin) if basin else observations.limit(0))
     values = [F.col(quoted(name)).cast("double").alias(name) for name in dict.fromkeys(variables)]
     series = _numbered_in_time(own, "seq").unpivot([*BASIN, "position", "seq", "ts"], values, "variable", "value")

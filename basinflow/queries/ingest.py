@@ -11,6 +11,7 @@ from basinflow.operators.catalog import basin_files, path_pattern
 from basinflow.operators.outlines import outline_vertices
 from basinflow.operators.selection import usable_basin_lines
 from basinflow.plans.ingest import decode_forcing, decode_observations, inventory_headers, unpack_delivery
+from basinflow.plans.series_store import SeriesStore
 from basinflow.settings import BASIN, DEFAULTS, ERA5
 from basinflow.sources import netcdf
 from basinflow.sources.files import unpack_files
@@ -19,6 +20,9 @@ from basinflow.sources.tables import read_delivered, read_table
 from basinflow.sources.text_files import read_id_lists, read_station_metadata, write_basin_lists
 from basinflow.storage import materialize, scratch_path, write_table
 
+# The water balance's variables, spelt as in the files: precipitation, potential evaporation and discharge.
+WATER_VARIABLES = ("prcp", "pet", "mtpr", "RDRS_v2.1_A_PR0_SFC", "q_obs")
+
 
 def _store(rows: DataFrame, quarantine: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     output_dir = output_dir or scratch_path(rows.sparkSession, name)
@@ -57,7 +61,8 @@ def scan_observations(spark: SparkSession, data_dir: str, output_dir: str | None
 def concat_time_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of all readable ERA5 files as one table. Stamps that several files cover stay repeated."""
     files = basin_files(read_table(spark, data_dir, "raw_files"))
-    blocks = netcdf.decode_contents(files.where(F.array_contains("sources", ERA5.name) & ~F.col("unfinished")))
+    own = files.where(F.array_contains("sources", ERA5.name) & ~F.col("unfinished"))
+    blocks = netcdf.decode_contents(own, ERA5.variables)
     return netcdf.weather_samples(basin_files(blocks), ERA5.variables, *BASIN, "file_name")
 
 
@@ -97,3 +102,13 @@ def netcdf_header_inventory(spark: SparkSession, data_dir: str, output_dir: str
     """The names, dimensions, types and units that each source's files declare, to find files that disagree."""
     root, listing = unpack_delivery(spark, data_dir, path_pattern(DEFAULTS.forcing_folder, DEFAULTS.target_folder))
     return _store(*inventory_headers(listing, root), output_dir, "header_inventory")
+
+
+def build_series_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variables: Sequence[str] = WATER_VARIABLES
+) -> DataFrame:
+    """Extract some variables from the NetCDF files into a store that serves single series, and give its index."""
+    root, listing = unpack_delivery(spark, data_dir, path_pattern(DEFAULTS.forcing_folder, DEFAULTS.target_folder))
+    store = SeriesStore(spark, output_dir or scratch_path(spark, "series-store"))
+    store.build(listing, root, variables)
+    return store.index().drop("parts")

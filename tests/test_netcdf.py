@@ -3,6 +3,7 @@
 import random
 import re
 import sys
+from collections import defaultdict
 from contextlib import nullcontext
 from datetime import timedelta
 from types import SimpleNamespace
@@ -114,6 +115,7 @@ def test_netcdf4_goes_through_the_optional_package(monkeypatch):
         def __init__(self, dimensions, stored, **attributes):
             self.dimensions, self.ncattrs, self.getncattr = dimensions, attributes.keys, attributes.get
             self.stored = np.array(stored)
+            self.shape, self.dtype = self.stored.shape, self.stored.dtype
 
         def __getitem__(self, index):
             return self.stored[index]
@@ -248,6 +250,30 @@ def test_convert_raw_files(spark, delivery, tmp_path):
     assert_rows(conversion.convert_raw_files(spark, folder), expected.to_pylist())
 
 
+def test_build_series_store(spark, delivery, tmp_path):
+    folder, files = delivery
+    series, keys = defaultdict(list), ("country", "station_id", "source", "variable")
+    for file in (file for file in files if file.finished):
+        for source in ["observations"] if file.is_discharge else [source.name for source in file.sources]:
+            for name in set(ingest.WATER_VARIABLES) & set(file.variables):
+                dimensions, rows = file.variables[name]
+                for step, (ts, row) in enumerate(zip(file.stamps, rows)):
+                    shared = {**file.keys, "source": source, "variable": name, "time_index": step, "ts": ts}
+                    own = ({**shared, "hru": n if "hru" in dimensions else None, "value": v} for n, v in enumerate(row))
+                    series[tuple(map(shared.get, keys))] += own
+
+    def entry(samples):
+        values, stamps = [s["value"] for s in samples if s["value"] is not None], [s["ts"] for s in samples]
+        counts = {"n_files": len({s["file_name"] for s in samples}), "n_missing": len(samples) - len(values)}
+        ends = {"min_value": min(values, default=None), "max_value": max(values, default=None)}
+        return samples[0] | counts | ends | {"n_samples": len(samples), "first_ts": min(stamps), "last_ts": max(stamps)}
+
+    assert_rows(ingest.build_series_store(spark, folder, str(tmp_path)), list(map(entry, series.values())))
+    assert_rows(spark.read.parquet(f"{tmp_path}/samples"), [sample for own in series.values() for sample in own])
+    unreadable = [f for f in files if (f.sources or f.is_discharge) and f.finished and not f.variables]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "file_path") == paths_of(unreadable)
+
+
 def test_stream_raw_ingest(spark, delivery, tmp_path):
     folder, files = delivery
     log = []
