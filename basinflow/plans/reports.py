@@ -17,13 +17,19 @@ from basinflow.operators.coverage import (
     record_spans,
     with_histogram_bins,
 )
+from basinflow.operators.gap_filling import estimate_gaps, filled_records, find_donors
 from basinflow.operators.layers import coverage_layer
+from basinflow.operators.observations import daily_discharge
+from basinflow.operators.outlines import project_outlines
+from basinflow.operators.overlay import area_shares
 from basinflow.operators.quality import ERA5_LIMITS, out_of_range, range_violations
 from basinflow.operators.selection import in_countries
+from basinflow.plans.ingest import require_readable
 from basinflow.settings import BASIN, DEFAULTS, Settings
 from basinflow.sources.basin_csv import read_basin_csvs
+from basinflow.sources.shapefiles import read_map_shapes
 from basinflow.sources.text_files import read_csv, write_single_csv
-from basinflow.storage import materialize, write_table
+from basinflow.storage import intermediates, materialize, write_table
 
 
 def report_on_outputs(files: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,6 +69,30 @@ def write_atlas(report: DataFrame, outlines: DataFrame, folder: str) -> DataFram
     )
 
 
+def write_division_shares(
+    outlines: DataFrame, borders: DataFrame, root: str, fields: Mapping[str, str], path: str
+) -> DataFrame:
+    """Write how the area of each basin outline, in degrees, is split among the divisions of a border layer.
+
+    `borders` lists the layer's shapefiles below `root`. One in degrees is projected like the basins, one that is in the
+    map's projection already is taken as it is, and any other is an error. `fields` names the shapefiles' field for each
+    column that is to describe a division.
+    """
+    with intermediates():
+        divisions, quarantine = read_map_shapes(borders, root, fields)
+        require_readable(quarantine)
+        basins = project_outlines(outlines).select("feature_id", *BASIN, "rings")
+        return write_table(area_shares(basins, divisions.drop("declared", "crs")), path)
+
+
+def write_filled_records(observations: DataFrame, attributes: DataFrame, path: str, **criteria) -> DataFrame:
+    """Write every basin's observed days together with estimates for its gaps. `criteria` go to `find_donors`."""
+    with intermediates():
+        discharge = materialize(daily_discharge(observations), "discharge")
+        estimates = estimate_gaps(discharge, find_donors(discharge, attributes, **criteria))
+        return write_table(filled_records(discharge, estimates), path)
+
+
 def write_worst_lists(ranked: DataFrame, folder: str, list_name: str, count: int = 20) -> None:
     """Write the first basins as `ranking/{list_name}.csv`, and the map's own as a list for `read_flagged_lists`."""
     columns = ("station_id AS basin", "fail_count AS count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.operators import hydrology, network, weather
 from basinflow.operators.observations import daily_discharge
-from basinflow.plans.reports import write_worst_lists
+from basinflow.plans.reports import write_filled_records, write_worst_lists
 from basinflow.settings import DAYMET, EM_EARTH, ERA5
 from basinflow.sources.tables import read_forcing, read_samples, read_table, read_tables
 from basinflow.storage import materialize, scratch_path
@@ -64,6 +64,13 @@ def river_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.river_outlets(read_table(spark, data_dir, "basin_attributes"))
 
 
+def fill_discharge_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimates for each record's missing days, from its best neighbouring gauge, written beside the observed days."""
+    tables = read_tables(spark, data_dir, "flow_observations", "basin_attributes")
+    filled = write_filled_records(*tables, f"{output_dir or scratch_path(spark, 'filled')}/filled_discharge")
+    return filled.where("estimated").drop("q_obs", "estimated")
+
+
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basin's usual weather by calendar month."""
     return weather.monthly_climatology(read_samples(spark, data_dir, DAYMET))

@@ -69,6 +69,26 @@ FROM (SELECT country, station_id, count(*)::INT AS n_cases, (count(*) FILTER (ns
       FROM cases GROUP BY ALL)
 QUALIFY position <= 20 OR map_position <= 20"""
 
+FILL_DISCHARGE_GAPS = f"""
+WITH {ENTRIES}, {ATTRIBUTES},
+neighbours AS (
+    SELECT country, station_id, downstream_id AS donor_id FROM attributes
+    UNION SELECT country, downstream_id, station_id FROM attributes),
+offered AS (SELECT country, station_id AS donor_id, date, q_obs AS q_donor FROM discharge),
+donors AS (
+    SELECT country, station_id, donor_id, count(*) AS n_shared, sum(q_obs) / sum(q_donor) AS ratio,
+           corr(q_obs, q_donor) AS correlation
+    FROM neighbours NATURAL JOIN discharge NATURAL JOIN offered WHERE station_id <> donor_id GROUP BY ALL
+    HAVING n_shared >= 30 AND count(DISTINCT q_obs) > 1 AND count(DISTINCT q_donor) > 1 AND correlation >= 0.7),
+spans AS (SELECT country, station_id, min(date) AS first_date, max(date) AS last_date FROM discharge GROUP BY ALL),
+options AS (
+    SELECT *, max(correlation) OVER (PARTITION BY country, station_id, date) AS best
+    FROM (FROM donors NATURAL JOIN offered NATURAL JOIN spans WHERE date BETWEEN first_date AND last_date)
+    ANTI JOIN discharge USING (country, station_id, date))
+SELECT country, station_id, date, donor_id, n_shared, correlation, q_donor * ratio AS q_filled
+FROM options WHERE correlation >= best - 1e-9
+QUALIFY row_number() OVER (PARTITION BY country, station_id, date ORDER BY donor_id) = 1"""
+
 RIVER_OUTLETS = f"""
 WITH RECURSIVE {ATTRIBUTES},
 links AS (
