@@ -3,36 +3,66 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinflow.operators.catalog import BASIN_FOLDER, basin_files
-from basinflow.operators.selection import restrict_to_stations
+from basinflow.functions.columns import plain_name
+from basinflow.operators.catalog import BASIN_FOLDER
+from basinflow.operators.comparison import THRESHOLD
+from basinflow.operators.selection import UnknownBasinError, UnknownVariableError, basin_series, discharge_series
 from basinflow.plans.conversion import BARRED, Inputs, convert_archive, refresh_outputs, save_for_review
-from basinflow.plans.ingest import ingest_archive, ingest_shapefile
-from basinflow.plans.reports import read_coverage_report, report_on_outputs, write_atlas, write_coverage_report
+from basinflow.plans.discovery import list_archive
+from basinflow.plans.ingest import DISCHARGE_SOURCE, ingest_archive, ingest_shapefile, list_shapefiles
+from basinflow.plans.outputs import compare_runs, import_outputs, read_run
+from basinflow.plans.reports import (
+    read_coverage_report,
+    report_on_outputs,
+    write_atlas,
+    write_coverage_report,
+    write_division_shares,
+)
+from basinflow.plans.series_store import SeriesStore
 from basinflow.plans.training import RejectedBasinError
 from basinflow.queries import all_queries
 from basinflow.session import build_session
 from basinflow.settings import DEFAULTS, Settings
-from basinflow.sources.basin_csv import list_basin_csvs
-from basinflow.sources.files import UnreadableFile, list_files
+from basinflow.sources.basin_csv import COUNTRY_MARK, find_basin_csvs
+from basinflow.sources.files import UnreadableFile
 from basinflow.sources.shapefiles import BASIN_FIELDS
-from basinflow.sources.tables import SCHEMAS, read_table, table_path
-from basinflow.sources.text_files import copy_csv, read_attributes, read_flagged_lists, read_id_lists, read_register
-from basinflow.storage import Folder, empty_table, write_table
+from basinflow.sources.tables import SCHEMAS, read_samples, read_table, table_path
+from basinflow.sources.text_files import (
+    copy_csv,
+    read_attributes,
+    read_basin_list,
+    read_flagged_lists,
+    read_id_lists,
+    read_register,
+)
+from basinflow.storage import Folder, empty_table, intermediates, write_table
+
+_USER_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    RejectedBasinError,
+    UnknownBasinError,
+    UnknownVariableError,
+    UnreadableFile,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
-        options.run(options)
-    except (FileExistsError, FileNotFoundError, RejectedBasinError, UnreadableFile) as error:
+        with intermediates():
+            options.run(options)
+    except _USER_ERRORS as error:
         raise SystemExit(f"basinflow: {error}") from error
 
 
@@ -40,20 +70,21 @@ def _convert(options: argparse.Namespace) -> None:
     """Convert an archive of NetCDF files into one CSV per basin, resuming an earlier run."""
     spark = build_session()
     _require_folder(spark, options.archive)
-    listing = list_files(spark, options.archive)
-    if options.lists:
-        allowed = read_id_lists(spark, options.lists)
-        listing = restrict_to_stations(basin_files(listing, options.settings), allowed, spread_by="file_path")
     register = read_register(spark, options.register) if options.register else None
-    report = convert_archive(
-        spark, options.archive, options.output, options.settings, register=register, listing=listing
-    )
+    basins = _chosen_basins(spark, options)
+    report = convert_archive(spark, options.archive, options.output, options.settings, register=register, basins=basins)
     obsolete = report.where("status = 'obsolete'").selectExpr("file_path", "'remove' action", f"'{BARRED}' reason")
     _summarise(report, "status", save_for_review(obsolete, options.output))
     if options.save:
         report.write.parquet(options.save)
 
 
+def _chosen_basins(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    if options.basins:
+        return read_basin_list(spark, options.basins)
+    return read_id_lists(spark, options.lists) if options.lists else None
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Convert again the basins whose input files are younger than their CSV. The input is an archive or its tables."""
     spark = build_session()
@@ -68,7 +99,7 @@ def _refresh(options: argparse.Namespace) -> None:
     _summarise(report, "action", to_review)
 
 
-def _summarise(report: DataFrame, outcome: str, to_review: str | None) -> None:
+def _summarise(report: DataFrame, outcome: str, to_review: str | None = None) -> None:
     for name, count in sorted(report.groupBy(outcome).count().collect()):
         print(f"{name}: {count}")
     if to_review:
@@ -79,7 +110,8 @@ def _ingest(options: argparse.Namespace) -> None:
     """Decode an archive and its side files into the Parquet tables that the queries read."""
     spark, data_dir = build_session(), options.data_dir
     _require_folder(spark, options.archive)
-    print(f"unreadable files: {ingest_archive(spark, options.archive, data_dir, options.settings).count()}")
+    quarantine = ingest_archive(spark, options.archive, data_dir, options.settings, _chosen_basins(spark, options))
+    print(f"unreadable files: {quarantine.count()}")
     if options.register:
         register = read_register(spark, options.register)
     else:
@@ -95,13 +127,84 @@ def _ingest(options: argparse.Namespace) -> None:
         ingest_shapefile(spark, options.borders, data_dir, "border_outlines", {"division_name": options.name_field})
 
 
+def _store(options: argparse.Namespace) -> None:
+    """Extract some variables from an archive into an indexed store, for the command `series`."""
+    spark = build_session()
+    _require_folder(spark, options.archive)
+    listing = list_archive(spark, options.archive, _chosen_basins(spark, options), options.settings.countries)
+    store = SeriesStore(spark, options.store)
+    store.build(listing, options.archive, options.variables, options.settings)
+    print(f"series: {store.index().count()}")
+    print(f"unreadable files: {store.quarantine().count()}")
+
+
+def _series(options: argparse.Namespace) -> None:
+    """Print one variable of one basin in time order, as CSV, from a store or from the tables of `ingest`."""
+    spark, (country, _, station_id) = build_session(), options.basin.partition("_")
+    if Folder(spark, table_path(options.store, "flow_observations")).exists():
+        series = _series_in_tables(spark, options, (country, station_id)).orderBy("position")
+    else:
+        series = SeriesStore(spark, options.store).series(country, station_id, options.source, options.variable)
+    if options.save:
+        series.write.parquet(options.save)
+        return
+    lines = csv.writer(sys.stdout, lineterminator="\n")
+    lines.writerow(series.columns)
+    lines.writerows(series.toLocalIterator())
+
+
+def _series_in_tables(spark: SparkSession, options: argparse.Namespace, basin: tuple[str, str]) -> DataFrame:
+    if options.source == DISCHARGE_SOURCE:
+        return discharge_series(read_table(spark, options.store, "flow_observations"), basin, [options.variable])
+    for source in options.settings.sources:
+        if source.name == options.source:
+            variable = options.variable if options.variable in source.variables else plain_name(options.variable)
+            return basin_series(read_samples(spark, options.store, source, [variable]), *basin, variable)
+    raise UnknownVariableError(f"There is no source {options.source}")
+
+
+def _import(options: argparse.Namespace) -> None:
+    """Load an existing folder of per-basin CSV files as one table, setting damaged files aside."""
+    spark = build_session()
+    if not Folder(spark, options.folder).exists():
+        raise FileNotFoundError(f"{options.folder} does not exist")
+    report = import_outputs(spark, options.folder, _folder_pattern(options), options.variables, options.target)
+    files = report.selectExpr("file_path", "if(status = 'damaged', 'damaged files', 'loaded files') AS kind")
+    _summarise(files.distinct(), "kind")
+
+
+def _compare(options: argparse.Namespace) -> None:
+    """Write what differs between the outputs of two runs: folders of per-basin CSV files, or Parquet tables."""
+    spark, pattern = build_session(), _folder_pattern(options)
+    old = read_run(spark, options.old, options.variables, options.old_pattern or pattern)
+    new = read_run(spark, options.new, options.variables, pattern)
+    summary = compare_runs(old, new, options.variables, options.target, options.threshold)
+    totals = summary.selectExpr(*(f"sum(n_{kind}) AS {kind}" for kind in ("added", "removed", "changed", "same")))
+    for kind, total in totals.first().asDict().items():
+        print(f"{kind}: {total or 0}")
+
+
+def _folder_pattern(options: argparse.Namespace) -> str:
+    return options.pattern or f"{COUNTRY_MARK}_{options.settings.output_label}"
+
+
+def _shares(options: argparse.Namespace) -> None:
+    """Split the area of the tables' basins among the divisions of a border layer, in degrees or in ESRI:102008."""
+    spark = build_session()
+    named = {"name": options.name_field, "id": options.id_field, "country": options.country_field}
+    fields = {f"division_{column}": field for column, field in named.items() if field}
+    outlines = read_table(spark, options.data_dir, "basin_outlines")
+    shares = write_division_shares(outlines, *list_shapefiles(spark, options.borders), fields, options.target)
+    print(f"shares: {shares.count()}")
+
+
 def _coverage(options: argparse.Namespace) -> None:
     """Write the coverage report of a conversion's CSV files."""
     spark, settings = build_session(), options.settings
     if options.manifest:
         files = spark.read.parquet(options.manifest).where("size_bytes IS NOT NULL")
     else:
-        files = list_basin_csvs(spark, options.output, settings.output_label)
+        files = find_basin_csvs(spark, options.output, _folder_pattern(options))
     print(write_coverage_report(report_on_outputs(files, options.output, settings), options.report_dir))
 
 
@@ -148,6 +251,12 @@ def _settings_file(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _pattern(text: str) -> str:
+    if text.count(COUNTRY_MARK) != 1:
+        raise argparse.ArgumentTypeError(f"it must contain {COUNTRY_MARK} once")
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="basinflow", description="Prepare river-basin records on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -161,7 +270,6 @@ def _parser() -> argparse.ArgumentParser:
 
     convert = command("convert", _convert, "archive", "output")
     convert.add_argument("--register", help="CSV exclusion register whose barred stations are left out")
-    convert.add_argument("--lists", help="folder of allow_*.txt or ids_*.txt; convert only their stations")
     convert.add_argument("--save", help="new folder for each basin's status and file, as Parquet")
     refresh = command("refresh", _refresh, "input", "output")
     refresh.add_argument("--register", help="CSV exclusion register, in place of any that the tables have")
@@ -169,13 +277,32 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--register", help="CSV exclusion register")
     ingest.add_argument("--flagged", help="basin,count CSV of badly modelled basins, or a folder of them")
     ingest.add_argument("--attributes", help="CSV with any columns of basin_attributes")
-    ingest.add_argument("--outlines", help="shapefile of basins, in degrees, with fields Country and Station_id")
-    ingest.add_argument("--borders", help="shapefile of states and provinces, in degrees")
+    ingest.add_argument("--outlines", help="shapefile of basins, with fields Country and Station_id")
+    ingest.add_argument("--borders", help="shapefile of states and provinces, in degrees or ESRI:102008")
     ingest.add_argument("--name-field", default="NAME", help="the field of --borders that names a division")
     coverage = command("coverage", _coverage, "output", "report_dir")
     coverage.add_argument("--manifest", help="what `convert --save` wrote; it spares listing the output folder")
     command("atlas", _atlas, "report", "data_dir", "output")
-    for own in (convert, refresh, ingest, coverage):
+    store = command("store", _store, "archive", "store")
+    series = command("series", _series, "store", "basin", "source", "variable")
+    series.add_argument("--save", help="new folder for the series, as Parquet, instead of printing it")
+    takeover = command("import", _import, "folder", "target")
+    compare = command("compare", _compare, "old", "new", "target")
+    compare.add_argument("--threshold", type=float, default=THRESHOLD, help="the greatest difference that is none")
+    compare.add_argument("--old-pattern", type=_pattern, help="as --pattern, for the old run alone")
+    shares = command("shares", _shares, "data_dir", "borders", "target")
+    shares.add_argument("--name-field", default="NAME", help="the field of the borders that names a division")
+    shares.add_argument("--id-field", help="the field of the borders that identifies a division")
+    shares.add_argument("--country-field", help="the field of the borders that holds a division's country")
+    for own in (convert, ingest, store):
+        only = own.add_mutually_exclusive_group()
+        only.add_argument("--basins", help="text file of names such as USA_01013500; no other folder is looked into")
+        only.add_argument("--lists", help="folder of allow_*.txt or ids_*.txt; the same, in the settings' countries")
+    for own in (store, takeover, compare):
+        own.add_argument("--variables", nargs="+", required=True, help="the variables, spelt as in the files")
+    for own in (coverage, takeover, compare):
+        own.add_argument("--pattern", type=_pattern, help="how country folders are named, such as set_{country}_v2")
+    for own in (convert, refresh, ingest, coverage, store, series, takeover, compare):
         own.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of settings")
     command("copy-csv", _copy_csv, "source", "target")
     query = command("query", _query)
