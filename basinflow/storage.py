@@ -16,7 +16,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 class Folder:
@@ -92,6 +92,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Order rows for writing, so that each file and row group holds one range of the keys and a filter skips the rest.
+
+    End with a key that varies within a basin, which lets a large one spread over several tasks. The ranges are found by
+    sampling, which computes `rows` once more.
+    """
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 class _OwnFolder(Folder):
     """A new, uniquely named folder in the scratch space: the only kind that this library ever removes."""
 
