@@ -4,14 +4,15 @@ Each category has a logistic model over the log counts of a text's words, word s
 length, and over the probabilities of the categories before it. In training, those probabilities come from models
 that did not see the row, so that a later link trusts them no more than they deserve on new texts.
 
-The weights of counts are sparse and never negative, so no choice of harmless words outweighs an insult.
+The weights of counts are sparse and never negative, so no choice of harmless words outweighs an insult. A long text
+is read piece by piece and its counts are added up, in the fit and in a prediction alike.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import quoted
-from basinflow.llm.arrays import KeySet, as_matrix, run_owners
+from basinflow.llm.arrays import KeySet, as_matrix
 from basinflow.llm.logistic import ElasticNet, SparseRows, fit_logistic, sigmoid
 from basinflow.llm.sampling import balanced_sample, store_bounded, uniform_hash
-from basinflow.llm.text import Characters, Tokens, map_texts, piece_chunks
+from basinflow.llm.text import CHUNK_BYTES, Characters, Tokens, map_texts, piece_chunks
 
 STEM_LENGTHS = (3, 5, 7)
 THRESHOLD = 0.5
-# A longer text is judged by its worst passage, so that its length does not dilute one.
-PASSAGE_BYTES = 3000
 
 _FEATURE_BITS = 31
 # Below about this many words, length makes no difference.
 _SHORT_TEXT_WORDS = 100
+# A character that no word and no run of symbols goes on from.
+_TOKEN_END = re.compile(r"\s|[^\W_](?=[\W_])")
 _EXAMPLE_SCHEMA = "features array<int>, values array<float>, inputs array<double>"
 _LINK_SCHEMA = "features array<int>, weights array<double>, dense_weights array<double>"
 
@@ -46,24 +47,19 @@ class ClassifierChain:
     dense_weights: np.ndarray
 
     def predict(self, text: Column | str) -> Column:
-        """A struct with each category's highest probability in any passage of the text."""
+        """A struct with each category's probability."""
         return map_texts(text, self._predict, ", ".join(f"{quoted(name)} double" for name in self.categories))
 
     def _predict(self, texts: list[bytes]) -> pa.Array:
-        passages = ((number, passage) for number, text in enumerate(texts) for passage in _passages(text))
-        worst = np.zeros((len(texts), len(self.categories)))
-        for numbers, chunk in piece_chunks(passages):
-            np.maximum.at(worst, numbers, self._probabilities(chunk))
-        return pa.StructArray.from_arrays(list(worst.T.round(6)), self.categories)
-
-    def _probabilities(self, passages: list[bytes]) -> np.ndarray:
-        owners, features, inputs = _features(passages)
-        hits, known = self.features.find(features)
-        counts = np.zeros((len(inputs), len(self.weights)))
-        np.add.at(counts, (owners[hits], known), 1)
+        counts, n_words = np.zeros((len(texts), len(self.weights))), np.zeros(len(texts))
+        for owners, features, n_more in _features(texts):
+            hits, known = self.features.find(features)
+            np.add.at(counts, (owners[hits], known), 1)
+            n_words += n_more
+        inputs = _dense_inputs(n_words)
         for evidence, dense in zip((np.log1p(counts) @ self.weights).T, self.dense_weights):
             inputs = np.column_stack([inputs, sigmoid(evidence + inputs @ dense[: inputs.shape[1]])])
-        return inputs[:, -len(self.categories) :]
+        return pa.StructArray.from_arrays(list(inputs.T[-len(self.categories) :].round(6)), self.categories)
 
 
 def fit_classifier_chain(
@@ -157,35 +153,46 @@ def drop_toxic(
     return docs.where(F.array_max(F.array(*(prediction[name] for name in reject))) <= threshold)
 
 
-def _passages(text: bytes) -> list[bytes]:
-    """The whole text in equal parts of up to about `PASSAGE_BYTES`, cut at a blank where one is near."""
-    n_parts = -(-len(text) // PASSAGE_BYTES)
-    marks = (len(text) * part // n_parts for part in range(1, n_parts))
-    cuts = [max(mark, text.find(b" ", mark, mark + PASSAGE_BYTES // 16)) for mark in marks]
-    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """A text in parts that together have exactly its words and runs of symbols."""
+    decoded, start = text.decode(errors="replace") if len(text) > CHUNK_BYTES else "", 0
+    while cut := _TOKEN_END.search(decoded, start + CHUNK_BYTES):
+        yield decoded[start : cut.end()].encode()
+        start = cut.end()
+    yield decoded[start:].encode() if start else text
 
 
 def _symbol_character(character: str) -> int:
     return 0 if character.isalnum() or character.isspace() else ord(character)
 
 
-def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of every word, stem and run of symbols, repeats included, and each text's dense inputs."""
-    characters = Characters(texts)
-    words, symbols = Tokens(characters), Tokens(characters, _symbol_character)
-    owners, hashes = [run_owners(words.per_text), run_owners(symbols.per_text)], [words.hashes(), symbols.hashes()]
-    for length in STEM_LENGTHS:
-        longer, stems = words.stems(length)
-        owners.append(owners[0][longer])
-        hashes.append(~stems)
-    inputs = np.column_stack([np.ones(len(texts)), np.log1p(words.per_text / _SHORT_TEXT_WORDS)])
-    return np.concatenate(owners), np.concatenate(hashes) & (2**_FEATURE_BITS - 1), inputs
+def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A few pieces at a time: the text and hash of every word, stem and run of symbols, and each text's words there."""
+    for numbers, pieces in piece_chunks((number, own) for number, text in enumerate(texts) for own in _pieces(text)):
+        characters = Characters(pieces)
+        words, symbols = Tokens(characters), Tokens(characters, _symbol_character)
+        owners = [np.repeat(numbers, tokens.per_text) for tokens in (words, symbols)]
+        hashes = [words.hashes(), symbols.hashes()]
+        for length in STEM_LENGTHS:
+            longer, stems = words.stems(length)
+            owners.append(owners[0][longer])
+            hashes.append(~stems)
+        n_words = np.bincount(numbers, words.per_text, len(texts))
+        yield np.concatenate(owners), np.concatenate(hashes) & (2**_FEATURE_BITS - 1), n_words
+
+
+def _dense_inputs(n_words: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(n_words)), np.log1p(n_words / _SHORT_TEXT_WORDS)])
 
 
 def _examples(texts: list[bytes]) -> pa.Array:
-    owners, features, inputs = _features(texts)
-    keys, counts = np.unique(owners << _FEATURE_BITS | features.view(np.int64), return_counts=True)
+    keys, counts, n_words = np.empty(0, np.int64), np.empty(0), np.zeros(len(texts))
+    for owners, features, n_more in _features(texts):
+        more_keys, more_counts = np.unique(owners << _FEATURE_BITS | features.view(np.int64), return_counts=True)
+        keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts, n_words = np.bincount(places, np.append(counts, more_counts)), n_words + n_more
     offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << _FEATURE_BITS).astype(np.int32)
     entries = [(keys & (2**_FEATURE_BITS - 1)).astype(np.int32), np.log1p(counts, dtype=np.float32)]
     lists = [pa.ListArray.from_arrays(offsets, values) for values in entries]
-    return pa.StructArray.from_arrays([*lists, pa.array(list(inputs))], ["features", "values", "inputs"])
+    inputs = pa.array(list(_dense_inputs(n_words)))
+    return pa.StructArray.from_arrays([*lists, inputs], ["features", "values", "inputs"])
