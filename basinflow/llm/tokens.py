@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import base64
+import heapq
 import os
-import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,19 +23,19 @@ from basinflow.llm.text import utf8
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The usual rule by which byte-level BPE cuts a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging takes quadratic time in the length of a word.
-LONGEST_STRETCH = 10_000
 
-# Under the pattern above, no token crosses the start of the blank before a word.
-_STRETCH = re.compile(rf".{{1,{LONGEST_STRETCH}}}(?= \S|\Z)|.{{{LONGEST_STRETCH}}}", re.DOTALL)
+# The tokenizer is handed about this many characters at a time. Its merging is quadratic in the length of a word.
+_STRETCH = 10_000
+# A character with which a word of the pattern above must end, whatever stands around it.
+_WORD_END = regex.compile(r"\p{L}(?=\P{L})|\p{N}(?=\P{N})|\S(?=\s)|\Z")
 
 
 def count_tokens(text: Column | str, vocabulary: str | None = None) -> Column:
     """The number of tokens in a whole text, 0 if it is null or empty.
 
     `vocabulary` is a file of tiktoken ranks, by default `DEFAULT_VOCABULARY` in the folder that the environment
-    variable TOKENIZER_DIR names. It is read once and travels with the tasks. A stretch of over `LONGEST_STRETCH`
-    characters without a break between words is encoded in parts of that length.
+    variable TOKENIZER_DIR names. It is read once and travels with the tasks. The count is the tokenizer's own for a
+    text of any length, and for a word of any length.
     """
     return _map_tokens(text, vocabulary, lambda parts, _: sum(map(len, parts)), pa.int64())
 
@@ -55,8 +57,44 @@ def _map_tokens(text: Column | str, vocabulary: str | None, handle: Callable, re
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
-            texts = (_STRETCH.findall(each.as_py().decode(errors="replace")) for each in batch)
-            results = [handle(map(encoding.encode_ordinary, stretches), encoding.n_vocab) for stretches in texts]
-            yield pa.array(results, result_type)
+            texts = (each.as_py().decode(errors="replace") for each in batch)
+            yield pa.array([handle(_encode(own, encoding, ranks), encoding.n_vocab) for own in texts], result_type)
 
     return F.arrow_udf(run, from_arrow_type(result_type))(utf8(text))
+
+
+def _encode(text: str, encoding: tiktoken.Encoding, ranks: Mapping[bytes, int]) -> Iterator[list[int]]:
+    """The ids of a text, a stretch of whole words at a time."""
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, min(start + _STRETCH, len(text))).end()
+        if end - start <= 2 * _STRETCH:
+            yield encoding.encode_ordinary(text[start:end])
+        else:
+            yield from (_merge(word.encode(), ranks) for word in regex.findall(SPLIT_PATTERN, text[start:end]))
+        start = end
+
+
+def _merge(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The ids of one word, in time n log n. The pair with the least rank merges first, and the leftmost on ties."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    # For the first byte of each part: where the part ends, and where the one before it starts. Other bytes end at 0.
+    ends, before = array("q", range(1, size + 1)), array("q", range(-1, size))
+
+    def key(start: int) -> int | None:
+        """The rank and the place, as one number, of the pair that begins with a part."""
+        rank = ranks.get(word[start : ends[ends[start]]]) if start >= 0 and 0 < ends[start] < size else None
+        return None if rank is None else rank * size + start
+
+    waiting = sorted(own for own in map(key, range(size)) if own is not None)
+    while waiting:
+        if key(start := (least := heapq.heappop(waiting)) % size) == least:
+            middle = ends[start]
+            ends[start], before[ends[middle]] = ends[middle], start
+            ends[middle] = 0
+            for own in key(before[start]), key(start):
+                if own is not None:
+                    heapq.heappush(waiting, own)
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]

@@ -1,5 +1,6 @@
 import base64
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basinflow.llm.packing import best_fit, fill_sequences, pack_documents, pack_sequences, training_costs
-from basinflow.llm.tokens import DEFAULT_VOCABULARY, SPLIT_PATTERN, count_tokens
+from basinflow.llm.tokens import DEFAULT_VOCABULARY, SPLIT_PATTERN, count_tokens, encode_tokens
 from tests.llm.support import bag, frame, prose, with_clashing_columns
 
 SCHEMA = "doc_id long, n_tokens long"
@@ -61,6 +62,21 @@ def test_no_bin_overflows_and_none_is_larger_than_it_must_be(lengths):
     assert capacities == [min(size for size in COSTS if size >= loads[chosen]) for chosen in range(len(loads))]
 
 
+@settings(max_examples=200)
+@given(st.lists(st.integers(1, 16), max_size=40))
+def test_the_packing_is_that_of_trying_every_bin_and_size(lengths):
+    lengths.sort(reverse=True)
+    rooms, chosen = [], []
+    for n_placed, length in enumerate(lengths):
+        if not any(room >= length for room in rooms):
+            small = {size: sum(n for n in lengths if n <= size % length) for size in COSTS if size >= length}
+            fills = {size: min(size, size // length * length + small[size], sum(lengths[n_placed:])) for size in small}
+            rooms.append(min(fills, key=lambda size: COSTS[size] / fills[size]))
+        chosen.append(min((room, number) for number, room in enumerate(rooms) if room >= length)[1])
+        rooms[chosen[-1]] -= length
+    assert best_fit(lengths, COSTS)[0] == chosen
+
+
 def test_shards_pack_tightly_and_alike_under_any_partitioning(spark):
     rows = list(enumerate(np.random.default_rng(0).lognormal(6.3, 1.1, 4000).astype(int).tolist())) + [(7, 300)] * 2000
     packed = pack_sequences(frame(spark, rows, SCHEMA), shard_pieces=1000)
@@ -110,3 +126,11 @@ def test_texts_are_counted_as_the_tokenizer_counts_them_and_packed_with_an_end_t
     assert packed_lengths(packed.collect(), training_costs()) == expected
     (unbroken,) = frame(spark, [(0, " " * 2_000_000)]).select(count_tokens("text")).first()
     assert unbroken == 200 * len(encoding.encode_ordinary(" " * 10_000))
+
+
+def test_long_texts_without_blanks_get_exactly_the_tokenizers_ids(spark, encoding):
+    draw = random.Random(0)
+    texts = ["information\n" * 10_000, "information" * 3000 + "'s 12", "=" * 25_000 + "'ll", " \n" * 15_000 + "x"]
+    texts += ["".join(draw.choices(own, k=30_000)) for own in ("ACGT", "漢字語。", "0123456789", "'st \x1c\u00a0\n7²é-")]
+    found = frame(spark, enumerate(texts)).select("doc_id", encode_tokens("text")).collect()
+    assert [ids[:-1] for _, ids in sorted(found)] == list(map(encoding.encode_ordinary, texts))
