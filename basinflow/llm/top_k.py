@@ -3,25 +3,31 @@
 Blocks of queries meet blocks of candidates in tasks. Each pass scores every pair and returns only histograms, whose
 sums narrow the interval that holds each query's k-th score. When every interval is a single value, a last pass
 returns the pairs that reach it. No score is stored or shuffled before then, and nothing is broadcast or collected.
+
+The candidates are dealt into files once. A task holds one block of queries and streams those files past it from shared
+storage, so what is shuffled does not grow with the product of queries and candidates.
 """
 
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import as_column
 from basinflow.llm.arrays import as_matrix, run_positions
-from basinflow.storage import materialize
+from basinflow.storage import materialize, open_folder, release
 
-# Scores are held within this bound, so that the difference of two fits a long.
-MAX_SCORE = 2**62 - 1
+MIN_SCORE, MAX_SCORE = -(2**63), 2**63 - 1
 
 _SCORES_AT_ONCE = 2**18
 _NORM = "sqrt(aggregate(vector, 0d, (total, x) -> total + double(x) * x))"
@@ -41,36 +47,40 @@ def top_inner_products(
     `queries` has `query_id` and an integer `vector`; `candidates` has `vec_id` and `vector`. Other columns are
     ignored. A query meets every candidate of its own length and another id, and ties go to the smaller `vec_id`.
     With fewer than `k` candidates it gets them all, and with none no row. Rows with a null id, vector or component
-    take no part. A repeated query is answered once, whereas repeated candidates each take a rank. Scores beyond
-    `MAX_SCORE` in size count as that.
+    take no part. A repeated query is answered once, whereas repeated candidates each take a rank. Every score that
+    a long can hold is exact. One beyond that range counts as the nearer end of it, and so ties with others like it.
 
     A histogram has 2 ** `bin_bits` bins, and a task holds about `block_rows` vectors of each side.
     """
     if k < 1 or bin_bits < 1:
         raise ValueError("k and bin_bits must be positive")
-    candidates = materialize(_usable(candidates, "vec_id"), "candidates")
-    n_candidates, longest = candidates.selectExpr("count(*)", f"coalesce(max({_NORM}), 0)").first()
+    given = materialize(_usable(candidates, "vec_id"), "candidates")
+    n_candidates, longest = given.selectExpr("count(*)", f"coalesce(max({_NORM}), 0)").first()
     # By Cauchy and Schwarz, a query's k-th score lies in [low, low + 2 ** bits).
     bounded = (
         _usable(queries, "query_id")
         .distinct()
         .withColumn("query", F.monotonically_increasing_id())
-        .withColumn("low", -F.least(F.ceil(F.expr(_NORM) * longest * (1 + 1e-9)), F.lit(MAX_SCORE)))
-        .withColumn("bits", F.expr("length(bin(-2 * low))"))
+        .withColumn("bits", F.length(F.bin(F.ceil(F.expr(_NORM) * longest * (1 + 1e-9)))) + 1)
+        .withColumn("low", F.expr("shiftleft(-1L, bits - 1)"))
     )
     intervals = materialize(bounded, "intervals")
     n_queries, most_bits = intervals.selectExpr("count(*)", "coalesce(max(bits), 0)").first()
     query_blocks = max(1, math.ceil(n_queries / block_rows))
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = math.ceil(max(n_candidates / block_rows, cores / query_blocks))
-    scan = partial(_scan, candidates=candidates, query_blocks=query_blocks, candidate_blocks=candidate_blocks)
+    # Where there are too few blocks of queries to keep the cores busy, each is copied for a share of the files.
+    n_shares = math.ceil(given.sparkSession.sparkContext.defaultParallelism / query_blocks)
+    dealt = materialize(given.repartition(n_shares * (n_candidates // (n_shares * block_rows) + 1)), "candidate-blocks")
+    release(given)
+    scan = partial(_scan, uri=posixpath.dirname(dealt.inputFiles()[0]), query_blocks=query_blocks, n_shares=n_shares)
 
     for _ in range(math.ceil(most_bits / bin_bits)):
-        intervals = intervals.withColumn("bits", F.greatest(F.col("bits") - bin_bits, F.lit(0)))
-        counts = scan(intervals, partial(_histograms, k=k, n_bins=2**bin_bits), ["query", "bin", "n"])
-        narrowed = intervals.join(_bin_of_kth(counts, k).hint("merge"), "query")
-        narrowed = narrowed.withColumn("low", F.expr("low + shiftleft(bin, bits)")).drop("bin")
+        coarse = intervals
+        finer = coarse.withColumn("bits", F.greatest(F.col("bits") - bin_bits, F.lit(0)))
+        counts = scan(finer, partial(_histograms, k=k, n_bins=2**bin_bits), ["query", "bin", "n"])
+        narrowed = finer.join(_bin_of_kth(counts, k).hint("merge"), "query")
+        narrowed = narrowed.withColumn("low", F.expr("shiftleft(shiftright(low, bits) + bin, bits)")).drop("bin")
         intervals = materialize(narrowed, "intervals")
+        release(coarse)
 
     finalists = scan(intervals, partial(_finalists, k=k), ["query", "query_id", "vec_id", "score"])
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
@@ -95,31 +105,30 @@ def _scan(
     reduce: Callable[..., list[np.ndarray]],
     columns: list[str],
     *,
-    candidates: DataFrame,
+    uri: str,
     query_blocks: int,
-    candidate_blocks: int,
+    n_shares: int,
 ) -> DataFrame:
-    """Score all pairs, and return the long `columns` that `reduce` makes of a few queries' scores at a time."""
-    tile = ["length", "query_block", "candidate_block"]
-    left = queries.selectExpr(
+    """Score the queries against the candidates at `uri`, and return the long `columns` that `reduce` makes of that."""
+    tiles = queries.selectExpr(
         "*",
         "size(vector) AS length",
         f"int(pmod(xxhash64(query), {query_blocks})) AS query_block",
-        f"explode(sequence(0, {candidate_blocks - 1})) AS candidate_block",
-    )
-    # A row's place in the stored table spreads even repeated rows, and is the same when a task runs again.
-    right = candidates.selectExpr(
-        "*",
-        "size(vector) AS length",
-        f"int(pmod(xxhash64(_metadata.file_name, _metadata.row_index), {candidate_blocks})) AS candidate_block",
-    ).selectExpr("*", f"explode(sequence(0, {query_blocks - 1})) AS query_block")
+        f"explode(sequence(0, {n_shares - 1})) AS share",
+    ).withColumn("task", F.expr(f"query_block * {n_shares} + share"))
 
-    def run(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        parts = [np.stack(reduce(*scored)) for scored in _scored(asked, offered.sort_by("vec_id"))]
-        return pa.table(list(np.hstack([np.empty((len(columns), 0), np.int64), *parts])), names=columns)
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (task, length), asked, folder = (own.as_py() for own in key), pa.Table.from_batches(batches), open_folder(uri)
+        paths = sorted(file.path for file in folder.get_file_info(fs.FileSelector("")) if file.extension == "parquet")
+        for path in paths[task % n_shares :: n_shares]:
+            with folder.open_input_file(path) as file:
+                offered = pq.ParquetFile(file).read(use_threads=False)
+            offered = offered.filter(pc.equal(pc.list_value_length(offered["vector"]), length)).sort_by("vec_id")
+            if parts := [np.stack(reduce(*scored)) for scored in _scored(asked, offered)]:
+                yield pa.record_batch(list(np.hstack(parts)), names=columns)
 
-    schema = ", ".join(f"{name} long" for name in columns)
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(run, schema)
+    spread = tiles.repartitionById(query_blocks * n_shares, "task")
+    return spread.groupBy("task", "length").applyInArrow(run, ", ".join(f"{name} long" for name in columns))
 
 
 def _scored(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
@@ -136,16 +145,19 @@ def _scored(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[dict, np.
     step = max(1, _SCORES_AT_ONCE // len(ids))
     for first in range(0, len(left), step):
         scores = left[first : first + step] @ right
-        scores = scores.clip(-MAX_SCORE, MAX_SCORE) if exact is object else scores
+        scores = scores.clip(MIN_SCORE, MAX_SCORE) if exact is object else scores
         yield {name: values[first : first + step] for name, values in columns.items()}, ids, scores.astype(np.int64)
 
 
 def _histograms(queries: dict, ids: np.ndarray, scores: np.ndarray, k: int, n_bins: int) -> list[np.ndarray]:
     """Count scores in bins of 2 ** bits from `low` upwards. One more bin takes all that lie above those."""
+    left_out = (scores < queries["low"][:, None]) | (queries["query_id"][:, None] == ids)
+    # The distance between two longs needs all 64 bits.
     scores -= queries["low"][:, None]
-    scores >>= queries["bits"][:, None]
-    bins = scores.clip(-1, n_bins, out=scores)
-    bins[queries["query_id"][:, None] == ids] = -1
+    heights = scores.view(np.uint64)
+    heights >>= queries["bits"][:, None].astype(np.uint64)
+    bins = np.minimum(heights, n_bins, out=heights).view(np.int64)
+    np.copyto(bins, -1, where=left_out)
     bins += 1 + (n_bins + 2) * np.arange(len(bins))[:, None]
     counts = np.bincount(bins.ravel(), minlength=len(bins) * (n_bins + 2)).reshape(len(bins), -1)[:, 1:]
     # A bin with k scores above it in this task alone cannot hold the k-th of all.

@@ -7,7 +7,7 @@ import pytest
 
 from basinflow.llm.queries import exact_top_k
 from basinflow.llm.queries_sql import EXACT_TOP_K
-from basinflow.llm.top_k import MAX_SCORE, quantize, top_inner_products
+from basinflow.llm.top_k import quantize, top_inner_products
 from tests.llm.support import bag, frame, with_clashing_columns
 from tests.support import assert_same_table, plan_of
 
@@ -19,7 +19,7 @@ def brute_force(queries, candidates, k):
     expected = Counter()
     for query_id, query in set(usable(queries)):
         scores = sorted(
-            (-max(-MAX_SCORE, min(MAX_SCORE, sum(x * y for x, y in zip(query, vector)))), vec_id)
+            (-sum(x * y for x, y in zip(query, vector)), vec_id)
             for vec_id, vector in usable(candidates)
             if vec_id != query_id and len(vector) == len(query)
         )
@@ -44,7 +44,7 @@ def test_ties_go_to_the_least_ids_across_many_blocks_and_passes(spark):
     rows = [(1000 - number, vector if number % 3 else [2, 2, 1, 1]) for number, vector in enumerate(vectors)]
     found = search(spark, rows[:90], rows, 7, bin_bits=2, block_rows=40)
     assert bag(found) == brute_force(rows[:90], rows, 7)
-    assert not any(node in plan_of(found) for node in ("Cartesian", "Broadcast"))
+    assert not any(node in plan_of(found) for node in ("Cartesian", "Broadcast", "CoGroup"))
 
 
 def test_odd_rows_and_scores_of_any_size(spark):
@@ -52,11 +52,18 @@ def test_odd_rows_and_scores_of_any_size(spark):
         *[(1, [1, 2]), (1, [1, 2]), (2, [0, 0]), (3, [-5, -5]), (3, [4, 1]), (4, [3, 3])],
         *[(None, [9, 9]), (5, None), (6, [1, None]), (7, []), (8, []), (9, [1] * 5000)],
         *[(10, [2**30 + 1, 1, 0]), (11, [2**30 + 1, 2, 0]), (12, [2**30 + 1, 3, 0])],
-        *[(13, [2**62]), (14, [-(2**62)]), (15, [7]), (16, [4097, 0, 0, 1]), (17, [4097, 0, 0, 2])],
+        *[(16, [4097, 0, 0, 1]), (17, [4097, 0, 0, 2])],
+        *[(20, [2**31]), (21, [5 * 2**29]), (22, [3 * 2**30]), (23, [-(2**31) - 1])],
     ]
     assert bag(search(spark, rows, rows, 3, bin_bits=16)) == brute_force(rows, rows, 3)
 
 
+def test_a_score_beyond_a_long_counts_as_the_nearer_end_of_its_range(spark):
+    candidates = [(1, [2**62]), (2, [2**63 - 1]), (3, [2**62 - 1]), (4, [-(2**63)]), (5, [1 - 2**62])]
+    found = search(spark, [(0, [2])], candidates, 5, bin_bits=16).orderBy("rank").select("vec_id", "score").collect()
+    assert found == [(1, 2**63 - 1), (2, 2**63 - 1), (3, 2**63 - 2), (5, 2 - 2**63), (4, -(2**63))]
+
+
 def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
     vectors = frame(spark, [([0.999, -0.001, 0.5, math.nan, -math.inf, None, 1e38],), (None,)], "v array<float>")
     assert [row[0] for row in vectors.select(quantize("v")).collect()] == [[63, -1, 32, *[None] * 3, 2**63 - 1], None]
