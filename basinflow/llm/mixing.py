@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import as_column
+from basinflow.llm.tables import row_salt
 from basinflow.operators.joins import lookup_join
 from basinflow.storage import materialize
 
@@ -79,6 +80,7 @@ def _draws(docs: DataFrame, mixture: Mixture, tokens: Column | str | None) -> Da
         F.expr("coalesce('=' || string(source), '') AS source_key"),
         F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("doc_key"),
         F.greatest(length.cast("long"), F.lit(0)).alias("n_tokens"),
+        row_salt(docs, "doc_id", "text").alias("salt"),
     )
     lengths = materialize(rows.drop("row"), "lengths")
     plan = _with_stopping_points(_source_budgets(lengths, mixture), lengths, mixture.seed)
@@ -159,7 +161,7 @@ def _with_stopping_points(budgets: DataFrame, lengths: DataFrame, seed: int) ->
         "last-blocks",
     )
     last_docs = (
-        lookup_join(in_last_epoch, last_blocks, ["source_key", "last_block"], spread_by="doc_key")
+        lookup_join(in_last_epoch, last_blocks, ["source_key", "last_block"], spread_by="salt")
         .groupBy("source_key", "room", "doc_key")
         .agg(F.sum("n_tokens").alias("tokens"))
         .withColumn("filled", F.sum("tokens").over(Window.partitionBy("source_key").orderBy("doc_key")))
@@ -172,7 +174,7 @@ def _with_stopping_points(budgets: DataFrame, lengths: DataFrame, seed: int) ->
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, sources, ["source_key"], spread_by="doc_key")
+    joined = lookup_join(rows, sources, ["source_key"], spread_by="salt")
     return joined.withColumn("block", F.expr("pmod(doc_key, n_blocks)"))
 
 

@@ -19,7 +19,7 @@ from basinflow.llm.simhash import group_near_duplicates
 from basinflow.llm.tables import read_corpus_table
 from basinflow.llm.top_k import quantize, top_inner_products
 from basinflow.llm.toxicity import THRESHOLD, ClassifierChain, fit_classifier_chain, score_categories
-from basinflow.llm.warc import read_archives, resolve_revisits, write_archives
+from basinflow.llm.warc import LARGEST_RECORD, read_archives, resolve_revisits, write_archives
 from basinflow.storage import materialize, scratch_path
 
 
@@ -44,7 +44,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive the pages, storing equal ones once, and report each record as it is read back."""
     root = output_dir or scratch_path(spark, "warc")
     listing = write_archives(read_corpus_table(spark, data_dir, "pages"), root, min_revisit_bytes=0)
-    records = resolve_revisits(read_archives(listing, root, with_payload=False))
+    records = resolve_revisits(read_archives(listing, root, with_payload=False, max_record_bytes=LARGEST_RECORD))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 

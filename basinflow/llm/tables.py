@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basinflow.sources.tables import table_path
 
@@ -17,3 +19,17 @@ COLUMNS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the `COLUMNS` of one table, in the types that its files have."""
     return spark.read.parquet(table_path(data_dir, name)).select(*COLUMNS[name])
+
+
+def row_salt(rows: DataFrame, *columns: str) -> Column:
+    """A hash that spreads the rows of a hot key, and is the same when a task runs again.
+
+    It is that of the `columns` and, for rows that come straight from Parquet, of their place there, which tells apart
+    even exact copies.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        rows.select(salt := F.xxhash64(*columns, file["file_name"], file["row_index"]))
+    except AnalysisException:
+        return F.xxhash64(*columns)
+    return salt

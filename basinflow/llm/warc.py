@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinflow.llm.tables import row_salt
 from basinflow.llm.text import utf8
 from basinflow.llm.warc_format import compress_archive, format_record, labelled_digest, read_records
 from basinflow.operators.joins import lookup_join
@@ -23,6 +24,8 @@ from basinflow.sources.files import list_files, map_files, spread_by_size, write
 from basinflow.storage import Folder, materialize, open_folder
 
 SUFFIX = ".warc.zst"
+# No row of Spark's makes a larger record, even if all of its address has to be percent-encoded.
+LARGEST_RECORD = 2**33
 RECORD_SCHEMA = (
     "file_path string, offset long, frame_bytes long, record_type string, record_id string, refers_to_id string, "
     "date string, url string, page_id long, payload_bytes long, payload_digest string, payload binary, error string"
@@ -64,7 +67,7 @@ def write_archives(
         .where("copies > 1")
         .drop("copies")
     )
-    rows = rows.withColumn("origin", F.xxhash64("page_id", "url"))
+    rows = rows.withColumn("origin", row_salt(rows, "page_id", "url"))
     marked = lookup_join(rows, materialize(repeated, "repeated-payloads"), ["content"], "left", spread_by="origin")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from basinflow.llm.arrays import KeySet
 from basinflow.llm.components import Forest, connected_components
 from basinflow.llm.sampling import balanced_sample, store_bounded
+from basinflow.llm.tables import row_salt
 from basinflow.llm.text import Characters, Tokens, text_chunks
 from basinflow.llm.tiles import NO_CLIQUE, group_into_tiles
 from tests.llm.support import bag, frame, least_reachable
@@ -76,3 +77,12 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     assert bag(balanced_sample(labelled.repartition(3), ["kind"], 200)) == bag(sample)
     assert 300 <= sum(len(text) for text, *_ in bag(store_bounded(sample, 200, 300))) < 310
     assert store_bounded(sample, 50, 10**6).count() == 50
+
+
+def test_a_salt_tells_apart_copies_in_a_file_and_needs_no_file(spark, tmp_path):
+    copies = frame(spark, [(1, "same")] * 50)
+    copies.write.parquet(f"{tmp_path}/copies")
+    stored = spark.read.parquet(f"{tmp_path}/copies").select("doc_id").where("doc_id > 0")
+    tables = stored, copies, stored.union(stored), stored.selectExpr("*", "1 AS _metadata")
+    assert [rows.select(row_salt(rows, "doc_id")).distinct().count() > 1 for rows in tables[:3]] == [True, False, False]
+    assert tables[3].select(row_salt(tables[3], "doc_id")).count() == 50
