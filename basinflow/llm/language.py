@@ -30,6 +30,8 @@ LONGEST_NGRAM = 4
 _SYMBOL_BITS = 13
 _GRAM_BITS = LONGEST_NGRAM * _SYMBOL_BITS
 _PADDING, _BLANK = 0, 1
+# The outputs of a text like those learned from add up to about 1. Less than this is taken as lack of evidence.
+_FULL_SUPPORT = 0.5
 _WORD = re.compile(r"\b\w+")
 _FITTING_TASKS, _FITTING_CHUNK_BYTES = 8, 2**19
 
@@ -58,7 +60,7 @@ class LanguageModel:
             names[has_letter] = np.array(self.languages, object)[outputs.argmax(axis=1)][has_letter]
             support = outputs.clip(min=0)
             # Rounding hides the last bits, which depend on the other texts of the batch.
-            scores = (support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-30)).round(4)
+            scores = (support.max(axis=1) / np.maximum(support.sum(axis=1), _FULL_SUPPORT)).round(4)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
@@ -101,10 +103,11 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score` to rows with a `text`, in place of any columns of those names.
 
-    `score`, from 0 to 1, is the winning language's share of all positive outputs. It is 0 for a text that has
-    nothing in common with the landmarks, and ties go to the first language by name. A text that is null or has no
-    letter, and any text if the model has learned nothing, gets `und` and 0. Long texts count whole, repeated rows
-    each get their result, no other column is read, and no rows give no rows.
+    `score`, from 0 to 1, is the winning language's share of all positive outputs, lowered where these are all small,
+    as for a text that is mostly in an unseen script. It is 0 for a text that has nothing in common with the landmarks,
+    and ties go to the first language by name. A text that is null or has no letter, and any text if the model has
+    learned nothing, gets `und` and 0. Long texts count whole, repeated rows each get their result, no other column is
+    read, and no rows give no rows.
     """
     prediction = model.predict("text")
     return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})

@@ -20,12 +20,14 @@ def balanced_sample(rows: DataFrame, classes: Sequence[str], n_rows: int) -> Dat
     """About `n_rows` distinct rows at most, drawn by their hash, with an equal quota for each class.
 
     A class is a combination of values of the columns `classes`; rows with a null there are left out. Rows are
-    thinned where they are read, so only the sample is shuffled. The added column `draw` orders it at random.
+    thinned where they are read, so only the sample is shuffled. A class's rate follows from a sketch of its distinct
+    rows, so copies of one row crowd out no others. The added column `draw` orders the sample at random, in such a way
+    that its beginning is balanced too.
     """
     rows = rows.dropna(subset=list(classes))
-    counts = rows.groupBy(*classes).agg(F.count("*").alias("class_rows"))
+    counts = rows.groupBy(*classes).agg(F.approx_count_distinct(F.xxhash64(*rows.columns)).alias("class_rows"))
     sizes = counts.orderBy(F.desc("class_rows"), *classes).limit(n_rows).toArrow()
-    surplus = F.greatest(F.col("class_rows") * sizes.num_rows / n_rows, F.lit(1.0))
+    surplus = F.col("class_rows") * sizes.num_rows / n_rows
     return (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes, counts.schema)), list(classes))
         .select(*rows.columns, (uniform_hash(*rows.columns) * surplus).alias("draw"))

@@ -54,6 +54,18 @@ def test_odd_rows(spark, model):
     assert plan_of(kept).count("run(") == 1
 
 
+def test_an_unseen_script_with_a_few_known_letters_is_rejected(spark):
+    latin = fit_language_model(frame(spark, [row for row in EXAMPLES if row[1] != "east"], LABELLED))
+    docs = frame(spark, [(seed, f"{prose(seed, 30, 'east')} vor") for seed in range(50)] + [(99, prose(99, 30))])
+    assert bag(keep_languages(docs, latin).select("doc_id")) == {(99,): 1}
+
+
+def test_copies_of_one_text_do_not_crowd_out_its_language(spark):
+    few = [row for row in EXAMPLES if row[1] != "east"] + EXAMPLES[-5:]
+    copies = spark.range(100_000).selectExpr(f"'{few[-1][0]}'", "'east'")
+    assert fit_language_model(frame(spark, few, LABELLED).union(copies)).languages == ("east", "north", "south")
+
+
 def test_without_labels_nothing_is_predicted_and_nothing_with_a_letter_rejected(spark):
     docs = frame(spark, [("some words", None), ("123", None)], LABELLED)
     ignorant = fit_language_model(docs)
