@@ -2,18 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
+# The kind of a template that is a machine-readable identifier, as against a `notice` or a `grant`.
+TAG = "tag"
+
 
 class Template(NamedTuple):
-    """One wording of a license. `license` is its SPDX identifier where it has one."""
+    """One wording of a license. `license` is its SPDX identifier where it has one.
+
+    Related licenses share most of their words, so a passage must also have each of the `deciding` phrases, which give
+    the name, the variant and the version.
+    """
 
     license: str
     kind: str
     text: str
+    deciding: tuple[str, ...] = ()
+
 
+# The conditions of the Creative Commons licenses, and the combinations and versions in which they are published.
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CC_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("3.0", "4.0")
 
-# The names by which one-line notices refer to common licenses.
+# The GNU licenses: each one's name, and its version as its notices spell it.
+_GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+
+# The names by which one-line notices refer to common licenses. A family stands for a version that is not listed.
 _TITLES = {
     "Apache-2.0": "the Apache License, Version 2.0",
     "MIT": "the MIT License",
@@ -21,12 +47,13 @@ _TITLES = {
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
     "MPL-2.0": "the Mozilla Public License, version 2.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
+    **{license: f"the {name}, version {version}" for license, (name, version) in _GNU.items()},
     "CC0-1.0": "CC0 1.0",
-    **{f"CC-{terms}-4.0": f"CC {terms} 4.0" for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
+    **{f"CC-{terms}-{version}": f"CC {terms} {version}" for terms in _CC_TERMS for version in _CC_VERSIONS},
+    "LicenseRef-Apache-Family": "the Apache License",
+    "LicenseRef-GPL-Family": "the GNU General Public License",
+    "LicenseRef-LGPL-Family": "the GNU Lesser General Public License",
+    "LicenseRef-AGPL-Family": "the GNU Affero General Public License",
 }
 
 # The granting sentences of common licenses and of their standard file headers.
@@ -54,18 +81,34 @@ _GRANTS = {
         "was not distributed with this file, You can obtain one at"
     ),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
-    **{
-        f"GPL-{version}.0": (
-            "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
-            "version."
-        )
-        for version in (2, 3)
-    },
 }
-
-TEMPLATES = (
-    Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved."),
-    *(Template(license, "notice", f"under {title}") for license, title in _TITLES.items()),
-    *(Template(license, "grant", text) for license, text in _GRANTS.items()),
+_DECIDING_IN_GRANTS = {"Apache-2.0": ("Apache License, Version 2.0",), "MPL-2.0": ("Mozilla Public License, v. 2.0",)}
+_GNU_GRANT = (
+    "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation, "
+    "either version {} of the License, or (at your option) any later version."
 )
+
+
+def _spelt_out(terms: str, version: str) -> str:
+    """The full name of a Creative Commons license. Before version 4.0, one condition had a shorter name."""
+    name = f"Creative Commons {'-'.join(map(_CC_CONDITIONS.get, terms.split('-')))} {version}"
+    return name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+
+
+def _templates() -> Iterator[Template]:
+    yield Template("LicenseRef-All-Rights-Reserved", "notice", "All rights reserved.")
+    for license, title in _TITLES.items():
+        yield Template(license, "notice", f"under {title}", (title,))
+        if title.startswith("the "):
+            yield Template(license, "notice", f"terms of {title}", (title,))
+        if not license.startswith("LicenseRef"):
+            yield Template(license, TAG, f"SPDX-License-Identifier: {license}", (f"Identifier: {license}",))
+    for terms, version in product(_CC_TERMS, _CC_VERSIONS):
+        yield Template(f"CC-{terms}-{version}", "notice", _spelt_out(terms, version), (_spelt_out(terms, version),))
+    for license, text in _GRANTS.items():
+        yield Template(license, "grant", text, _DECIDING_IN_GRANTS.get(license, ()))
+    for license, (name, version) in _GNU.items():
+        yield Template(license, "grant", _GNU_GRANT.format(name, version), (name, f"version {version}"))
+
+
+TEMPLATES = tuple(_templates())

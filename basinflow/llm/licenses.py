@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from basinflow.llm.arrays import GOLDEN, KeySet, run_owners, run_positions, scramble
-from basinflow.llm.license_templates import TEMPLATES, Template
+from basinflow.llm.license_templates import TAG, TEMPLATES, Template
 from basinflow.llm.text import CHUNK_BYTES, Characters, Tokens, map_texts, piece_chunks
 
 # Two 32-bit minima make a band, which is then read as one 64-bit key.
@@ -29,6 +29,8 @@ ROWS_PER_BAND = 2
 # Bands are signed in batches that give about this many keys, which stay in the processor's cache.
 _KEYS_AT_ONCE, _MIN_BANDS_AT_ONCE = 2**16, 16
 _WORDS_AT_ONCE = 2**14
+# This many characters behind a passage show whether its last word really ends a name or a version.
+_LOOK_AHEAD = 12
 _NEXT_WORD = r"(?:[\W_]*+[^\W_]++)"
 _MATCHES = pa.list_(
     pa.struct(
@@ -54,11 +56,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Find license passages in (`doc_id`, `text`), in one pass without a shuffle.
 
-    A passage matches if it has `min_containment` of a template's word shingles, whatever their case and the
-    punctuation between them. One that is no longer than the template, plus what it may lack, is retrieved with
-    probability `recall` at least. Each match is a row of `doc_id`, `license`, `kind`, `containment`, `start` and
-    `end` (code points from 0, the end excluded) and `passage`. Of matches that overlap, that with the most shingles
-    found stays, then the most complete, the shortest, the earliest and the first by name.
+    A passage matches if it has `min_containment` of a template's word shingles and all its deciding phrases, whatever
+    their case and the punctuation between them. One that is no longer than the template, plus what it may lack, is
+    retrieved with probability `recall` at least, and a verbatim one is missed a thousand times more rarely. Each match
+    is a row of `doc_id`, `license`, `kind`, `containment`, `start` and `end` (code points from 0, the end excluded) and
+    `passage`. Of matches that overlap, that with the most shingles found stays, less any by which it is longer than
+    its template; then the most complete, the shortest, the earliest and the first by name.
 
     Null and empty texts and an empty table give no rows. Long texts are scanned whole, repeated rows each give
     their matches, a null id is passed on, and other columns are ignored.
@@ -84,7 +87,8 @@ class TemplateIndex:
             raise ValueError("min_containment and recall must lie between 0 and 1")
         self.templates, self.shingle_words, self.min_containment = list(templates), shingle_words, min_containment
         self.bands: dict[int, int] = {}
-        self._shingles, hashes, levels = [], [], []
+        self._deciding = [[_phrase_pattern(phrase, each.kind) for phrase in each.deciding] for each in self.templates]
+        self._shingles, self._lengths, hashes, levels = [], [], [], []
         for template in templates:
             characters = Characters([template.text.encode()])
             words = Tokens(characters)
@@ -94,9 +98,11 @@ class TemplateIndex:
             size = len(set(shingles))
             needed = math.ceil(min_containment * size - 1e-9)
             level = (len(shingles) + size - needed - 1).bit_length()
-            least_similarity = needed / (2 ** (level + 1) + size - needed)
-            self.bands[level] = max(self.bands.get(level, 0), bands_needed(least_similarity, recall))
+            for_edited = bands_needed(needed / (2 ** (level + 1) + size - needed), recall)
+            for_verbatim = bands_needed(size / 2 ** (level + 1), 1 - (1 - recall) / 1000)
+            self.bands[level] = max(self.bands.get(level, 0), for_edited, for_verbatim)
             self._shingles.append(set(shingles))
+            self._lengths.append(len(shingles))
             hashes.append(self._hashed_shingles(words)[0])
             levels.append(level)
 
@@ -123,9 +129,9 @@ class TemplateIndex:
         )
         found = [set() for _ in texts]
         for places, chunk in piece_chunks(stretches):
-            for stretch, n_shared, size, start, end, template in self._verified(chunk):
+            for stretch, n_shared, size, n_beyond, start, end, template in self._verified(chunk):
                 number, origin = places[stretch]
-                found[number].add((-n_shared, size, end - start, origin + start, template))
+                found[number].add((n_beyond - n_shared, -n_shared / size, end - start, origin + start, template))
         return pa.array(list(map(_best_matches, found, decoded)), _MATCHES)
 
     def _stretches(self, text: str) -> Iterator[tuple[int, int]]:
@@ -136,8 +142,11 @@ class TemplateIndex:
             start = words.end(1)
         yield start, len(text)
 
-    def _verified(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int, Template]]:
-        """For each window that contains a template: its text, the shingles found and wanted, their span, and which."""
+    def _verified(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int, int, Template]]:
+        """A match for each window that contains a template.
+
+        That is its text, the shingles found and wanted, by how many the passage is longer, its span, and the template.
+        """
         characters = Characters(texts)
         words = Tokens(characters)
         word_ends, origins = np.cumsum(words.per_text), characters.ends - characters.lengths + 1
@@ -149,7 +158,10 @@ class TemplateIndex:
             if len(shared) >= self.min_containment * len(wanted) - 1e-9:
                 low, high = _shortest_cover(window, shared)
                 span = np.array([words.starts[first + low], words.ends[first + high + self.shingle_words - 1]])
-                yield text, len(shared), len(wanted), *(span - origins[text]).tolist(), self.templates[number]
+                reach = min(span[1] + _LOOK_AHEAD, characters.ends[text])
+                if all(phrase.search(characters.joined, span[0], reach) for phrase in self._deciding[number]):
+                    counts = len(shared), len(wanted), max(high + 1 - low - self._lengths[number], 0)
+                    yield text, *counts, *(span - origins[text]).tolist(), self.templates[number]
 
     def _retrieve(self, shingles: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The text, first shingle and width of each window that shares a band with a template, and that template.
@@ -198,6 +210,13 @@ class TemplateIndex:
         return list(zip(*(spelt[skip:] for skip in range(self.shingle_words))))
 
 
+def _phrase_pattern(phrase: str, kind: str) -> re.Pattern:
+    """A phrase's words with any punctuation between them, and not continued as in `version 2.1` or the tag `MIT-0`."""
+    words = r"[\W_]+".join(re.findall(r"[^\W_]+", phrase))
+    variant = r"|-(?!only|or-later)[^\W_]" if kind == TAG else ""
+    return re.compile(rf"(?<![^\W_]){words}(?![^\W_]|(?<=[0-9])\.0*[1-9]{variant})", re.IGNORECASE)
+
+
 def _shortest_cover(window: list[tuple[str, ...]], shared: set[tuple[str, ...]]) -> tuple[int, int]:
     """The first and last place of the shortest stretch of `window` that holds all of `shared`."""
     latest, covers = {}, []
@@ -213,14 +232,14 @@ def _shortest_cover(window: list[tuple[str, ...]], shared: set[tuple[str, ...]])
 def _best_matches(found: set[tuple], text: str) -> list[dict]:
     """The matches that no better one overlaps, in the order of the text."""
     kept, taken = {}, np.zeros(len(text), bool)
-    for minus_shared, size, length, start, template in sorted(found):
+    for _, minus_containment, length, start, template in sorted(found):
         end = start + length
         if not taken[start:end].any():
             taken[start:end] = True
             kept[start, end] = {
                 "license": template.license,
                 "kind": template.kind,
-                "containment": -minus_shared / size,
+                "containment": -minus_containment,
                 "start": start,
                 "end": end,
                 "passage": text[start:end],
