@@ -3,6 +3,9 @@
 Stripping the markup leaves a line for each block of text, and blank lines where the layout changes. The lengths of
 the lines are summed over a sliding window. The article begins where that sum surges and ends where it dives to
 nothing. Blank lines come from the tags and not from line breaks in the source, so minified pages work as well.
+
+Only what is never shown as text is stripped. Links, and tags and names that speak of furniture, lower a line's weight.
+Such a name is not believed of an element that holds the headline and most of the page's text.
 """
 
 from __future__ import annotations
@@ -42,8 +45,9 @@ _BLOCKS = _LAYOUT | _PARAGRAPHS
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WITHOUT_CONTENT = frozenset("html head body br hr img input meta link base area col embed source track wbr".split())
 _ENDED_BY_NEXT = frozenset("a li dt dd tr td th option".split())
+_NEVER_TEXT = frozenset("button select label svg template object video audio".split())
 # Elements, and words of a class, id or role, that mark the furniture around an article.
-_FURNITURE = frozenset("nav aside footer menu dialog button select label svg template object video audio".split())
+_FURNITURE = frozenset("nav aside footer menu dialog".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
     "breadcrumb breadcrumbs pagination masthead footer contentinfo copyright sidebar aside complementary widget "
@@ -60,7 +64,9 @@ _COMMENTS_HEADING = re.compile(
     r"|(?:1|leave a) (?:comment|reply)",
     re.IGNORECASE,
 )
-_LONGEST_BYLINE = 60
+_LONGEST_BYLINE, _FULL_PARAGRAPH, _SHORTEST_MENU = 60, 200, 3
+# The weight of a character in the few lines that follow the box of an article.
+_TRAILER_WEIGHT = 0.1
 
 
 def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: float = 0.4) -> DataFrame:
@@ -84,21 +90,25 @@ def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: floa
 
 def main_text(html: str, window_lines: int = 3, surge_share: float = 0.4) -> str:
     """The article of one page."""
+    blocks = _text_blocks(html)
+    weights = _line_weights(blocks)
+    first, last = min(weights, default=0), max(weights, default=0)
     lines, lengths, headlines, previous = [], [], [], None
-    for text, unlinked, element in _within_articles(_without_comments(list(_text_blocks(html)))):
-        if not element.article and 2 * unlinked < len(text) and element.block not in ("p", "h1"):
-            continue
-        gap = 0 if previous is None or _flow_together(previous, element) else window_lines
-        lines += [""] * gap + [text]
-        lengths += [0] * gap + [max(unlinked, element.article is not None)]
-        headlines += [len(lines) - 1] * (element.block == "h1")
-        previous = element
+    for number, text, unlinked, element in blocks:
+        weight = weights.get(number, 0)
+        # Furniture that is set into the text must not cut it in two.
+        if weight or not first < number < last:
+            flows = previous is None or (weight == previous[0] and _flow_together(previous[1], element))
+            lines += [""] * (0 if flows else window_lines) + [text]
+            lengths += [0] * (0 if flows else window_lines) + [weight * max(unlinked, element.article is not None)]
+            headlines += [len(lines) - 1] * (element.block == "h1" and weight > 0)
+            previous = weight, element
     surge, dive = surge_and_dive(lengths, window_lines, surge_share, headlines)
     return "\n".join(filter(None, lines[surge:dive]))
 
 
 def surge_and_dive(
-    lengths: Sequence[int], window_lines: int, surge_share: float, headlines: Sequence[int] = ()
+    lengths: Sequence[float], window_lines: int, surge_share: float, headlines: Sequence[int] = ()
 ) -> tuple[int, int]:
     """The line at which the first surge begins to rise, and that at which the last one has dived to nothing.
 
@@ -117,6 +127,65 @@ def surge_and_dive(
     return (titled[-1] if titled else surges[0])[0], surges[-1][-1] + 2 - window_lines
 
 
+def _line_weights(blocks: list[_Block]) -> dict[int, float]:
+    """What a character counts for in each block, by its number. Those that count for nothing are left out."""
+    unmarked = [block for block in blocks if not block.element.is_marked]
+    weights = {block.number: 1.0 for block in _without_menus(_within_articles(_without_comments(unmarked)))}
+    return weights | {block.number: _TRAILER_WEIGHT for block in _trailer(unmarked) if block.number in weights}
+
+
+def _without_menus(blocks: list[_Block]) -> Iterator[_Block]:
+    """Leave out lines that are mostly links. In a declared article, only a run of lines that are nothing else."""
+
+    def is_link(block: _Block) -> bool:
+        linked = block.unlinked < 3 <= len(block.text) or not block.unlinked
+        mostly = linked if block.element.article else 2 * block.unlinked < len(block.text)
+        return mostly and block.element.block not in ("p", "h1")
+
+    for are_links, run in groupby(blocks, is_link):
+        run = list(run)
+        if not are_links or len(run) < _SHORTEST_MENU:
+            yield from (block for block in run if block.element.article or not are_links)
+
+
+def _trailer(blocks: list[_Block]) -> list[_Block]:
+    """What follows the box that holds the last headline and its text, unless it is as much as two full paragraphs."""
+    headline = max((line for line, block in enumerate(blocks[:-1]) if block.element.block == "h1"), default=None)
+    if headline is None or blocks[headline].element.article:
+        return []
+    holder = blocks[headline + 1].element
+    while holder.first_line > headline or holder.tag == "section":
+        holder = holder.parent
+    body, rest = blocks[headline + 1 : holder.end_line], blocks[holder.end_line :]
+    is_byline = len(body) == 1 and len(body[0].text) <= _LONGEST_BYLINE and body[0].text[-1] not in ".?!"
+    return [] if is_byline or sum(block.unlinked >= _FULL_PARAGRAPH for block in rest) >= 2 else rest
+
+
+def _acquit_wrapper(blocks: list[_Block], elements: list[_Element]) -> None:
+    """Clear the suspects around a headline if they hold, beside it, more text than the rest of the page.
+
+    A second-rank heading will do on a page that shows no other sign of an article.
+    """
+    blocks, held = [block for block in blocks if not block.element.furniture], Counter()
+    for block in blocks:
+        held[block.element.mark] += block.unlinked * block.element.is_marked
+    for element in elements:
+        if element.suspect:
+            held[element] += held[element.parent.mark]
+    free = [block for block in blocks if not block.element.is_marked]
+    is_declared = any(block.element.article for block in free)
+    has_prose = any(block.unlinked > _LONGEST_BYLINE for block in free)
+
+    def is_headline(element: _Element) -> bool:
+        may_be_lesser = not is_declared and (element.mark.tag == "article" or not has_prose)
+        return element.block == "h1" or element.block == "h2" and may_be_lesser
+
+    headed = [block for block in blocks if block.element.is_marked and is_headline(block.element)]
+    best = max(headed, key=lambda block: held[block.element.mark], default=None)
+    if best and held[best.element.mark] - best.unlinked > sum(block.unlinked for block in free):
+        best.element.acquit()
+
+
 def _without_comments(blocks: list[_Block]) -> list[_Block]:
     """Leave out, after the headline, the boxes headed as comments, and the threads that follow the article's body."""
     headline = next((line for line, block in enumerate(blocks) if block.element.block == "h1"), len(blocks))
@@ -124,7 +193,7 @@ def _without_comments(blocks: list[_Block]) -> list[_Block]:
     body_end = _body_end(blocks, headline)
     posts = {first: post for first in range(line, len(blocks)) if (post := _post_begun_by(blocks[first], first))}
     while line < len(blocks):
-        text, _, element = blocks[line]
+        _, text, _, element = blocks[line]
         heads_box = element.block in _HEADINGS and element.box is not None and element.box.first_line == line
         if heads_box and _COMMENTS_HEADING.fullmatch(text):
             line = max(element.box.end_line, line + 1)
@@ -154,7 +223,7 @@ def _body_end(blocks: list[_Block], headline: int) -> int:
 
 def _post_begun_by(block: _Block, line: int) -> _Element | None:
     """The box or list item of several lines that has this block as its byline: a short first line, not a sentence."""
-    text, _, element = block
+    _, text, _, element = block
     if len(text) > _LONGEST_BYLINE or text[-1] in ".?!" or element.block in _HEADINGS:
         return None
     while element.first_line == line and element.end_line <= line + 1:
@@ -175,15 +244,16 @@ def _within_articles(blocks: list[_Block]) -> list[_Block]:
     """The articles if they have the headline, or else all main content if it has that or a third of the text."""
     declared = [block for block in blocks if block.element.article]
     for chosen in [block for block in declared if block.element.article.tag == "article"], declared:
-        has_headline = any(element.block == "h1" for _, _, element in chosen)
-        if has_headline or chosen is declared and 3 * sum(n for _, n, _ in chosen) > sum(n for _, n, _ in blocks):
+        own, total = (sum(block.unlinked for block in some) for some in (chosen, blocks))
+        if any(block.element.block == "h1" for block in chosen) or chosen is declared and 3 * own > total:
             return chosen
     return blocks
 
 
 class _Block(NamedTuple):
-    """A line of text, its length without links, and the element in which it begins."""
+    """A line's number in the page, its text, its length without links, and the element in which it begins."""
 
+    number: int
     text: str
     unlinked: int
     element: _Element
@@ -191,7 +261,11 @@ class _Block(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element, with the nearest `block` tag, layout `box` and declared `article` at or above it, and its lines."""
+    """An element, with the nearest `block` tag, layout `box` and declared `article` at or above it, and its lines.
+
+    `furniture` is what lies in a tag that says so. A form, or an element whose name says so, is only `suspect`, and
+    `mark` is the nearest element that ever was.
+    """
 
     tag: str = ""
     attributes: str = ""
@@ -203,37 +277,55 @@ class _Element:
     end_line: int = sys.maxsize
     in_link: bool = False
     in_code: bool = False
+    in_entry: bool = False
     furniture: bool = False
+    hidden: bool = False
     suspect: bool = False
+    mark: _Element | None = None
+    n_paragraphs: int = 0
+
+    @property
+    def is_marked(self) -> bool:
+        return self.furniture or self.mark is not None and self.mark.suspect
 
     def child(self, tag: str, attributes: str) -> _Element:
-        words, hidden, is_main = _read_attributes(tag, attributes) if attributes else (frozenset(), False, False)
-        is_main |= tag == "main"
         child = _Element(tag, attributes, self, tag if tag in _BLOCKS else self.block, self.box, self.article)
+        is_anchor = child.block in _HEADINGS or tag == "section" and self.article is not None
+        words, hidden, is_main = _read_attributes(attributes, is_anchor) if attributes else (frozenset(), False, False)
+        is_main |= tag == "main"
         child.in_link = self.in_link or tag == "a" and "href" in attributes.lower()
-        child.furniture = self.furniture or tag in _FURNITURE or hidden or tag == "header" and not self.article
+        child.hidden = self.hidden or hidden or tag in _NEVER_TEXT
+        child.furniture = self.furniture or tag in _FURNITURE or tag == "header" and not self.article
         # In a listing, a class such as `comment` only colours the code.
         child.in_code = self.in_code and tag not in _LAYOUT or tag in ("pre", "code")
-        named = not words.isdisjoint(_FURNITURE_WORDS) and not child.in_code or "header" in words and not self.article
-        is_reply = tag == "article" and self.article is not None and self.article.tag == tag
-        child.suspect = self.suspect or tag == "form" or named or is_reply
+        in_article = self.article is not None and self.article.tag == "article"
+        named = not words.isdisjoint(_FURNITURE_WORDS) and not child.in_code
+        is_page_header = (tag == "header" or "header" in words) and not in_article
+        # Articles within one that has no body of its own are its entries.
+        child.in_entry = self.in_entry or tag == "article" and in_article
+        is_reply = tag == "article" and in_article and self.article.n_paragraphs >= 2
+        child.suspect = tag == "form" or named or is_page_header or is_reply
+        child.mark = child if child.suspect else self.mark
         if tag in _LAYOUT and not (tag == "td" and self.box):
             child.box = child
-        if is_main or tag == "article":
+        if is_main or tag == "article" and not in_article:
             child.article = child
-        if child.suspect and (is_main or tag == "h1" and self.article):
-            # A form or a misleading class may wrap the whole page. What holds the article is not furniture.
-            wrapper = child
-            while wrapper.suspect:
-                wrapper.suspect, wrapper = False, wrapper.parent
+        if is_main or tag == "h1" and self.article:
+            child.acquit()
         return child
 
+    def acquit(self) -> None:
+        """A form or a misleading name may wrap the whole page. What holds the article is not furniture."""
+        wrapper = self.mark
+        while wrapper and wrapper.suspect:
+            wrapper.suspect, wrapper = False, wrapper.parent.mark
 
-def _read_attributes(tag: str, attributes: str) -> tuple[frozenset[str], bool, bool]:
+
+def _read_attributes(attributes: str, is_anchor: bool) -> tuple[frozenset[str], bool, bool]:
     """The words that name an element, whether it is hidden, and whether it declares itself the main content."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    if tag in _HEADINGS and values.get("id", "").lower() not in _FURNITURE_WORDS:
-        # An anchor such as `market-share` is made from the heading's own words.
+    if is_anchor and not _FURNITURE_WORDS.issuperset(re.findall("[a-z]+", values.get("id", "").lower())):
+        # The id of a heading or a section, such as `market-share`, is made from its own words.
         values.pop("id", None)
     names = _CAMEL_HUMP.sub("-", " ".join(filter(None, map(values.get, ("class", "id", "role"))))).lower()
     return (
@@ -258,7 +350,7 @@ class _OpenElements:
     """Follows the nesting of tags, and forgives end tags that are missing or stray."""
 
     def __init__(self) -> None:
-        self.innermost, self.n_lines, self._counts = _Element(), 0, Counter()
+        self.innermost, self.n_lines, self.opened, self._counts = _Element(), 0, [], Counter()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and tag != "br":
@@ -268,6 +360,7 @@ class _OpenElements:
         if tag not in _WITHOUT_CONTENT and not _SELF_CLOSING.search(attributes[-2:]):
             self.innermost = self.innermost.child(tag, attributes)
             self.innermost.first_line = self.n_lines
+            self.opened.append(self.innermost)
             self._counts[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -283,25 +376,37 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 
-def _text_blocks(html: str) -> Iterator[_Block]:
-    """The blocks of a page in their order, without those of furniture."""
+def _text_blocks(html: str) -> list[_Block]:
+    """The blocks of a page in their order. The lines of their elements count only those that are not marked."""
     # Splitting gives text, then the four groups of a piece of markup, and so on. A last rule ends the last block.
     parts = [*_MARKUP.split(html), None, "", "hr", ""]
-    elements, pieces = _OpenElements(), []
+    elements, pieces, blocks = _OpenElements(), [], []
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         element = elements.innermost
-        if text and not (element.furniture or element.suspect):
+        if text and not element.hidden:
             pieces.append((_decode(text), element))
         if not tag:
             continue
         tag = tag.lower()
         if tag in _BLOCKS and pieces:
+            # Furniture within a line, such as a link for sharing, is no part of it.
+            free = [(piece, home) for piece, home in pieces if not home.is_marked]
+            pieces = free if any(not piece.isspace() for piece, _ in free) else pieces
             if line := " ".join("".join(piece for piece, _ in pieces).split()):
                 linked = sum(len(" ".join(piece.split())) for piece, home in pieces if home.in_link)
-                yield _Block(line, len(line) - linked, pieces[0][1])
+                home = next(home for piece, home in pieces if not piece.isspace())
+                blocks.append(_Block(len(blocks), line, len(line) - linked, home))
                 elements.n_lines += 1
+                if home.article and len(line) > _LONGEST_BYLINE and not (home.is_marked or home.in_entry):
+                    home.article.n_paragraphs += 1
             pieces = []
         if closing:
             elements.end(tag)
         else:
             elements.start(tag, attributes)
+    _acquit_wrapper(blocks, elements.opened)
+    unmarked_before = dict(enumerate(accumulate((not block.element.is_marked for block in blocks), initial=0)))
+    for element in elements.opened:
+        element.first_line = unmarked_before[element.first_line]
+        element.end_line = unmarked_before.get(element.end_line, element.end_line)
+    return blocks

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 from collections import Counter
 
@@ -106,6 +107,52 @@ def test_a_nested_list_further_down_the_article_is_no_thread(body):
     assert main_text(page) == f"Title\n{FIRST}\n{SECOND}\nFruit\nfig\nRoots\nyam"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content-sidebar-wrap"><div class=post>{BODY}</div><div class=sidebar>{FIRST * 3}</div></div>',
+        f'<h1>Site</h1><div>{LINKS}</div><div><div class="post comments-open">{BODY}</div></div>',
+        f'<div>{ASIDE}</div><article class="post topic-social">{BODY.replace("h1", "h2")}</article>',
+        f'<div class=with-widget><div class=widget>{BODY.replace("h1", "h2")}</div></div>',
+        f"<form><nav>{LINKS}</nav><div>{BODY}</div><button>Go</button></form>",
+        f"<div class=modal><h1>Cookies</h1><p>{SECOND}</div><div>{BODY}</div>",
+        f"<main><header><b>Site</b>{LINKS}</header>{BODY}</main>",
+        f"<main><header><h1>Title</h1></header>{LINKS}{BODY.partition('</h1>')[2]}</main>",
+        f"<article><h1>Title</h1><article><p>{FIRST}<p>So.</article><article><p>{SECOND}</article><article>End.",
+        f'<article>{BODY.replace("<p>So.</p>", "<section id=market-share><p>So.</p></section>")}</article>',
+        f'<div>{BODY.replace("<p>So.</p>", "<h2><span id=Social_history>So.</span></h2>")}</div>',
+        f'<div>{BODY.replace("So.", "So.<span class=share> Share this</span>")}</div>',
+        f"<div>{BODY}</div><div><span>reader 7, 3 May</span><p>{FIRST * 2}</p></div>",
+    ],
+    ids=range(13),
+)
+def test_the_distribution_of_text_overrules_names_and_finds_what_has_none(page):
+    assert main_text(page) == ARTICLE
+
+
+def test_a_short_article_ends_with_its_box_but_not_with_its_byline():
+    boxes = f"<div><p>{ASIDE}</p></div><div><p>© {ASIDE}</p></div>"
+    assert main_text(f"<div><h1>Title</h1><p>{ASIDE}.</p></div>{boxes}") == f"Title\n{ASIDE}."
+    assert main_text(f"<div id=a><h1>Title</h1><p>By Ana</div><div id=b><p>{ASIDE}</div>") == f"Title\nBy Ana\n{ASIDE}"
+
+
+def test_generated_layouts_give_what_the_plain_method_gives():
+    for draw in map(random.Random, range(300)):
+        sizes = [[draw.choice([2, 9, 80]) for _ in range(draw.randint(1, 5))] for _ in range(draw.randint(1, 7))]
+        boxes = [[prose(draw.random(), size) for size in own] for own in sizes]
+        fullest = [max(len("".join(box[line : line + 3])) for line in range(len(box))) for box in boxes]
+        threshold = 0.4 * fullest[boxes.index(max(boxes, key=lambda box: len("".join(box))))]
+        surges = [number for number, height in enumerate(fullest) if height >= threshold]
+        page = "".join(f"<div id=n{number}><p>{'<p>'.join(box)}</div>" for number, box in enumerate(boxes))
+        assert main_text(page).split("\n") == sum(boxes[surges[0] : surges[-1] + 1], [])
+
+
+def test_the_distribution_alone_finds_the_articles_of_the_sample_pages(data_dir):
+    pages = [page for (page,) in read_rows(data_dir, "pages", "html")]
+    nameless = [re.sub(r"(</?)(?:nav|article|footer|div)\b[^>]*", r"\1div", page) for page in pages]
+    assert sum(main_text(bare) == main_text(page) for bare, page in zip(nameless, pages)) >= 0.97 * len(pages)
+
+
 def test_anchors_of_headings_and_colours_of_code_are_not_furniture():
     listing = "<pre><code>x = 1 <span class='token comment'># why</span></code></pre>"
     page = f"<article>{BODY}<h2 id=market-share>Market share</h2>{listing}</article>"
