@@ -5,13 +5,15 @@ a pair that collides on enough lines has its cosine computed. Unrelated vectors
 so counting over the whole table would be quadratic. Vectors are therefore first dealt into cells by the random
 directions on which they project farthest (Andoni et al., NeurIPS 2015), several times over, and collisions are
 counted within cells. The number of deals and the required count both follow from the recall that is asked for.
+Vectors that lean in a common direction, as those of texts often do, share cells more readily and so get finer ones.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,12 @@ from basinflow.storage import materialize
 
 _DIGEST = ["digest_a", "digest_b"]
 _USABLE = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-_MIN_CELL_BITS = 4
+_MIN_CELL_BITS, _MAX_CELL_BITS = 4, 56
 # One choice of a direction and its sign gives at most this many bits of a cell's number.
 _BITS_PER_CHOICE = 8
 _QUERIES_AT_ONCE = 64
-# Crowds are looked for among this many vectors, of which one must hold the second number at least.
-_CROWD_SAMPLE, _CROWD_MIN_SAMPLED = 2048, 8
+# Cells are sized and crowds are looked for among this many vectors. A crowd must hold the second number at least.
+_SAMPLE_ROWS, _CROWD_MIN_SAMPLED = 2048, 8
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,7 @@ class CollisionPlan:
         collide = math.erf(half_window / near / math.sqrt(2))
         chances = [math.comb(n_lines, n) * collide**n * (1 - collide) ** (n_lines - n) for n in range(n_lines)]
         min_collisions = int(np.searchsorted(np.cumsum(chances), miss, "right"))
-        same_cell = math.prod(same_choice_chance(min_cosine, bits) for bits in _choice_bits(cell_bits))
-        n_deals = math.ceil(math.log(miss) / math.log1p(-same_cell))
+        n_deals = math.ceil(math.log(miss) / math.log1p(-_same_cell_chance(min_cosine, cell_bits)))
         return cls(min_cosine, n_lines, half_window, min_collisions, cell_bits, n_deals, seed)
 
     def cells(self, units: np.ndarray, deals: range | None = None) -> np.ndarray:
@@ -80,6 +81,30 @@ class CollisionPlan:
         return np.random.default_rng([self.seed, 1]).normal(size=(self.n_lines, units.shape[1])) @ units.T
 
 
+def cheapest_plan(
+    sample: np.ndarray, n_vectors: int, block_rows: int, calibrate: Callable[[int], CollisionPlan]
+) -> CollisionPlan:
+    """Of the plans that `calibrate` gives for some bits of a cell, the one with least work for vectors like `sample`.
+
+    Finer cells hold fewer unrelated pairs, but need more deals for the same recall. Dealing a vector is taken to cost
+    as much as counting its collisions with half a block. The sample of unit vectors thus decides only the speed.
+    """
+    bits = max(_MIN_CELL_BITS, (2 * n_vectors // block_rows).bit_length())
+    # Random directions make uneven cells, which one more bit for each choice makes up for.
+    plan = calibrate(bits + bits // _BITS_PER_CHOICE)
+    cosines = (sample @ sample.T)[np.triu_indices(len(sample), 1)]
+    counts, edges = np.histogram(cosines.clip(min=0), 12, (0, plan.min_cosine))
+    unlinked = [(low + edges[1] / 2, count / len(cosines)) for count, low in zip(counts, edges) if count]
+
+    def work(plan: CollisionPlan) -> float:
+        met = n_vectors * sum(share * _same_cell_chance(cosine, plan.cell_bits) for cosine, share in unlinked)
+        return plan.n_deals * (block_rows / 2 + met)
+
+    finer = range(plan.cell_bits // 4 * 4 + 4, _MAX_CELL_BITS + 1, 4) if unlinked else ()
+    return min([plan, *map(calibrate, finer)], key=work)
+
+
+@cache
 def same_choice_chance(cosine: float, bits: int) -> float:
     """How likely two vectors project farthest, and with one sign, on the same of 2 ** (`bits` - 1) normal directions.
 
@@ -93,6 +118,10 @@ def same_choice_chance(cosine: float, bits: int) -> float:
     return n_directions * float((alike[1:, 1:] / total * (below[:-1, :-1] / total) ** (n_directions - 1)).sum())
 
 
+def _same_cell_chance(cosine: float, cell_bits: int) -> float:
+    return math.prod(same_choice_chance(cosine, bits) for bits in _choice_bits(cell_bits))
+
+
 def _choice_bits(cell_bits: int) -> list[int]:
     return [min(left, _BITS_PER_CHOICE) for left in range(cell_bits, 0, -_BITS_PER_CHOICE)]
 
@@ -128,11 +157,12 @@ def group_similar_vectors(
     distinct = distinct.agg(*map(F.expr, ["first(vector) AS vector", "min(vec_id) AS least_id", "count(*) AS copies"]))
     nodes = materialize(distinct.withColumn(NODE, F.monotonically_increasing_id()), "vectors")
     n_nodes = nodes.count()
-    cell_bits = max(_MIN_CELL_BITS, (2 * n_nodes // block_rows).bit_length())
-    # Random directions make uneven cells, which one more bit for each choice makes up for.
-    plan = CollisionPlan.calibrate(min_cosine, recall, n_lines, cell_bits + cell_bits // _BITS_PER_CHOICE, seed)
+    sample = nodes.orderBy(*_DIGEST).limit(_SAMPLE_ROWS if n_nodes > block_rows else 0).toArrow()["vector"]
+    samples = [units for _, units in _units_by_length(sample)]
+    calibrate = partial(CollisionPlan.calibrate, min_cosine, recall, n_lines, seed=seed)
+    plan = cheapest_plan(max(samples, key=len, default=np.empty((0, 0))), n_nodes, block_rows, calibrate)
 
-    centres = _crowd_centres(nodes, n_nodes, plan, block_rows)
+    centres = _crowd_centres(samples, n_nodes, plan, block_rows)
     passes = [range(plan.n_deals)[first : first + deals_per_pass] for first in range(0, plan.n_deals, deals_per_pass)]
     searches = (_search(_route(nodes, deals, plan, centres), deals, plan, block_rows) for deals in passes)
     found = union_all(materialize(links, "links") for links in searches)
@@ -183,18 +213,15 @@ def _link_cliques(routed: DataFrame) -> DataFrame:
     return members.join(F.broadcast(cliques), "clique").selectExpr(NODE, "size - copies AS n_links", "other")
 
 
-def _crowd_centres(nodes: DataFrame, n_nodes: int, plan: CollisionPlan, block_rows: int) -> list[np.ndarray]:
+def _crowd_centres(samples: list[np.ndarray], n_nodes: int, plan: CollisionPlan, block_rows: int) -> list[np.ndarray]:
     """The centres of groups of near copies that would overfill a block, as a bounded sample shows them.
 
     Vectors within half the linking angle of one centre all link with each other, so their pairs are counted without
     being visited. A crowd that the sample misses only costs time.
     """
-    if n_nodes <= block_rows:
-        return []
-    sample = nodes.orderBy(*_DIGEST).limit(_CROWD_SAMPLE).select("vector").toArrow()["vector"]
-    enough = max(_CROWD_MIN_SAMPLED, block_rows * len(sample) / n_nodes)
+    enough = max(_CROWD_MIN_SAMPLED, block_rows * sum(map(len, samples)) / max(n_nodes, 1))
     centres = []
-    for _, units in _units_by_length(sample):
+    for units in samples:
         close = units @ units.T >= _clique_cosine(plan)
         while (crowd := close[close.sum(axis=1).argmax()].copy()).sum() >= enough:
             centres.append(units[crowd].sum(axis=0) / np.linalg.norm(units[crowd].sum(axis=0)))

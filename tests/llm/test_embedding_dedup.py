@@ -1,11 +1,19 @@
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
-from basinflow.llm.embedding_dedup import CollisionPlan, count_collisions, group_similar_vectors, same_choice_chance
-from tests.llm.support import bag, frame, least_reachable, with_clashing_columns
+from basinflow.llm.embedding_dedup import (
+    CollisionPlan,
+    cheapest_plan,
+    count_collisions,
+    group_similar_vectors,
+    same_choice_chance,
+)
+from basinflow.llm.queries import embedding_groups
+from tests.llm.support import bag, frame, least_reachable, with_clashing_columns, write_corpus
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -56,6 +64,28 @@ def test_the_chance_of_sharing_a_cell_is_that_seen_in_any_dimension(length, cosi
     assert seen - 0.025 < same_choice_chance(cosine, bits) < seen + 0.005
 
 
+def test_vectors_that_lean_one_way_get_finer_cells_in_which_far_fewer_pairs_meet():
+    spread = unit(np.random.default_rng(6).normal(size=(2000, 64)))
+    leaning, calibrate = unit(spread + np.eye(64)[0]), partial(CollisionPlan.calibrate, 0.9, 0.999, 32)
+
+    def pairs_met(plan):
+        sizes = np.concatenate([np.unique(deal, return_counts=True)[1] for deal in plan.cells(leaning).T])
+        return (sizes * (sizes - 1)).sum()
+
+    usual, fitted = (cheapest_plan(sample, 10**8, 8192, calibrate) for sample in (spread[:0], leaning))
+    assert pairs_met(usual) > 5 * pairs_met(fitted)
+
+
+def test_the_query_finds_planted_pairs_and_no_others(spark, tmp_path):
+    draw = np.random.default_rng(7)
+    starts = unit(unit(draw.normal(size=(1000, 64))) + np.eye(64)[0])
+    vectors = np.vstack([starts, turned(starts, draw.uniform(0.89, 0.92, (1000, 1)), draw)]).astype(np.float32)
+    found = sorted(embedding_groups(spark, write_corpus(tmp_path, embeddings=enumerate(vectors.tolist()))).collect())
+    expected = sorted(brute_force(vectors.astype(np.float64)))
+    links, true_links = (np.array([row[1] for row in rows]) for rows in (found, expected))
+    assert (links <= true_links).all() and links.sum() >= 0.99 * true_links.sum() > 1000
+
+
 def test_links_count_once_however_the_deals_are_shared_between_passes(spark):
     draw = np.random.default_rng(5)
     starts = unit(draw.normal(size=(100, 24)))
