@@ -3,6 +3,8 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus's tables. All but the last
 return rows of `docs`. Every stage's result is stored as Parquet before the next reads it, so a lost executor repeats
 no finished stage.
+
+Every stage reads long texts whole, and gives no rows for none. All but the last pass further columns on unchanged.
 """
 
 from __future__ import annotations
@@ -16,11 +18,14 @@ from basinflow.llm.queries import fit_corpus_chain
 from basinflow.llm.simhash import drop_near_duplicates
 from basinflow.llm.tables import read_corpus_table
 from basinflow.llm.toxicity import drop_toxic
-from basinflow.storage import materialize
+from basinflow.storage import intermediates, materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted to the corpus's labels takes for toxic. Without labels, everything stays."""
+    """Drop what a chain fitted to the corpus's labels takes for toxic.
+
+    Without labels, everything stays. A null or empty text is judged by the base rate, and repeated rows alike.
+    """
     return drop_toxic(docs, fit_corpus_chain(spark, sf_dir))
 
 
@@ -30,17 +35,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of near copies, and one of rows that are repeated."""
+    """Keep the row with the least id of each group of near copies, and one of rows that are repeated.
+
+    Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat documents of small ones, up to twice. A null source is one of its own."""
+    """Thin out large sources and repeat documents of small ones, up to twice.
+
+    A null source is one of its own. A null or empty text weighs nothing, and is drawn with the rest of its block.
+    """
     return mix_rows(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in training sequences. A document that is there twice is packed twice."""
+    """Place every row's tokens in training sequences.
+
+    A document that is there twice is packed twice, and a null or empty text as its end-of-text token alone.
+    """
     return pack_documents(docs)
 
 
@@ -54,8 +68,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents, and return where each piece of a kept document is packed."""
+    """Apply the stages to the corpus's documents, and return where each piece of a kept document is packed.
+
+    A stage's table is removed once the next is written, so the scratch space holds two copies of the texts at most.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        with intermediates() as scope:
+            read, docs = docs, scope.keep(materialize(stage(spark, docs, sf_dir), name))
+        if number:
+            release(read)
     return docs

@@ -1,17 +1,18 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from basinflow.llm import queries
-from basinflow.storage import materialize
+from basinflow.storage import materialize, release, scratch_root
 from tests.llm.support import SCHEMAS, frame, prose, with_clashing_columns, write_corpus
 
 # The insult is made up for the test.
 INSULT = "blorgish zibbet"
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     languages = enumerate(["north", "south", "east"] * 40)
     clean = [(doc, prose(doc, 200, lang), lang, "web" if doc % 4 else "books") for doc, lang in languages]
     toxic = [(doc, f"{prose(doc, 150)} {INSULT}", "north", "web") for doc in range(200, 240)]
@@ -34,7 +35,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     mixed, packed = kept[3:]
     assert set(mixed) < set(kept[2]) and max(mixed.values()) == 2 and all(mixed[doc] for doc in range(0, 120, 4))
     assert packed == mixed
+
+    scratch, held = Path(scratch_root(spark)), []
+    earlier = set(scratch.iterdir())
+
+    def count_and_release(table):
+        held.append(len(set(scratch.iterdir()) - earlier))
+        release(table)
+
+    monkeypatch.setattr(corpus_pipeline, "release", count_and_release)
     assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(docs.collect())
+    assert held == [2] * 4 and len(set(scratch.iterdir()) - earlier) == 1
 
 
 @pytest.mark.parametrize(
