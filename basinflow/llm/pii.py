@@ -88,9 +88,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, *, min_probability: fl
     """Add `spans` to rows with a `text`, in place of any column of that name: its personal data, ordered by start.
 
     A span has `kind`, `start`, `end` (code points from 0, the end exclusive), `by_rule` and `probability`. All spans of
-    the rules stay, even where they overlap, and have no probability. A candidate is added if it has `min_probability`,
-    unless it lies within another span; of equal ones the likelier stays, and then the first kind by name. The default
-    suits a miss that costs twice as much as a needless redaction.
+    the rules stay, even where they overlap; they have a probability only if the model selects them too. A candidate is
+    added if it has `min_probability`, unless it lies within another span; of equal ones the likelier stays, and then
+    the first kind by name. The default suits a miss that costs twice as much as a needless redaction.
 
     A null or empty text has no spans, and a long one is read whole. Bytes that are not UTF-8 count as replacement
     characters. Repeated rows each get their result, no other column is read, and no rows give no rows.
@@ -105,11 +105,14 @@ def find_personal_data(docs: DataFrame, model: SpanModel, *, min_probability: fl
     scored = keyed(matches(PROPOSALS, "whole"), model.probability("each"))
     selected = f"filter({scored}, each -> -each.minus_probability >= {float(min_probability)!r}D)"
     stays = "each.minus_probability IS NULL OR -each.minus_end > coalesce(get(reach, n - 1), 0)"
-    span = """named_struct(
-        'kind', each.kind, 'start', each.start, 'end', -each.minus_end,
-        'by_rule', each.minus_probability IS NULL, 'probability', round(-each.minus_probability, 6))"""
+    # A rule's span is followed by the model's own of the same extent, if there is one.
+    twin = "get(ordered, n + 1)"
+    of_twin = f"if({twin}.start = each.start AND {twin}.minus_end = each.minus_end, {twin}.minus_probability, NULL)"
+    span = f"""named_struct(
+        'kind', each.kind, 'start', each.start, 'end', -each.minus_end, 'by_rule', each.minus_probability IS NULL,
+        'probability', round(-coalesce(each.minus_probability, {of_twin}), 6))"""
     spans = let(
-        f"transform(filter(ordered, (each, n) -> {stays}), each -> {span})",
+        f"filter(transform(ordered, (each, n) -> if({stays}, {span}, NULL)), each -> each IS NOT NULL)",
         whole=_whole("text"),
         ordered=f"sort_array(concat({certain}, {selected}))",
         reach=running("transform(ordered, each -> -each.minus_end)", _REACH),

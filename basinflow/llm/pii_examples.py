@@ -31,10 +31,10 @@ ALWAYS = {
         "ES?? #### #### #### #### ####", "NL??BANK##########", "BE?? #### #### ####",
     ),
 }
-# Formats that are personal data unless a word says otherwise. A card number with a mistyped digit is one of them.
+# Formats that are personal data unless a word says otherwise. So is a grouped card number with a mistyped digit.
 USUALLY = {
-    "ip": ("1##.1#.%#.1##", "%#.1##.1##.%", "2#.%.1##.%#", "1##.1##.1##.1##"),
-    "card": ("%###############", "%### #### #### ####", "%###-####-####-####"),
+    "ip": ("1##.1#.%#.1##", "%#.1##.1##.%", "2#.%.1##.%#", "1##.1##.1##.1##", "%.1##.%#.1##", "%.%#.1##.%#"),
+    "card": ("%### #### #### ####", "%###-####-####-####"),
     "phone": (
         "%##-###-####", "%##.###.####", "1-%##-###-####", "0% ## ## ## ##", "0%.##.##.##.##", "0%# #### ####",
         "0%##/#######", "0%## ######", "00%# ### ### ###",
@@ -44,7 +44,7 @@ USUALLY = {
 # Formats that are personal data only where a word announces it.
 SOMETIMES = {
     "email": ("~~~~~ at ~~~~~~.com", "~~~.~~~~ at ~~~~.org"),
-    "card": ("%############", "%##################", "%#############"),
+    "card": ("%############", "%#############", "################", "%###############", "%##################"),
     "phone": ("%#########", "0##########", "%########", "%#######", "%##-####", "%## ### ###", "%## ### ####"),
     "iban": ("DE## #### #### #### #### ##", "GB##BANK##############"),
     "ssn": ("%########", "%## ## ####"),
@@ -64,6 +64,7 @@ _OPENINGS = ("", "", "Here is the ", "As we said, ", "Siehe unten.\n", "Voici ",
 _LINKS = (" ", ": ", " number ", " is ", " no. ", ":\n", " = ", " us on ", " #", ":")
 _CLOSINGS = ("", ".", ". Thank you.", ", and so on", " for now", " und mehr", "\nNext line", ")", "!", '"')
 _IMPERSONAL, _NEUTRAL, _QUANTITY = "impersonal", "neutral", "quantity"
+_BEFORE_NUMBER, _AFTER_NUMBER = "before a number", "after a number"
 
 
 def example_sentences(spark: SparkSession, n_rows: int = 12_000, seed: int = 0) -> DataFrame:
@@ -87,9 +88,9 @@ def example_sentences(spark: SparkSession, n_rows: int = 12_000, seed: int = 0)
         .selectExpr("id", "parts[0] AS kind", "parts[1] AS context", "parts[2] AS mask")
         .selectExpr(
             "kind",
-            f"{opening} || coalesce({cue} || {link}, '') AS head",
+            f"{opening} || coalesce({cue} || {link}, if(context = '{_AFTER_NUMBER}', id || ' ', '')) AS head",
             f"array_join(transform(split(mask, ''), (sign, place) -> coalesce({symbol}, sign)), '') AS drawn",
-            f"if(context = '{_QUANTITY}', ' ' || {unit}, '') || {closing} AS tail",
+            f"decode(context, '{_QUANTITY}', ' ' || {unit}, '{_BEFORE_NUMBER}', ' ' || id, '') || {closing} AS tail",
         )
         .withColumn("blank", F.translate("drawn", "!?", "00"))
         .selectExpr(
@@ -100,13 +101,15 @@ def example_sentences(spark: SparkSession, n_rows: int = 12_000, seed: int = 0)
 
 
 def _cases() -> Iterator[tuple[str, str, str]]:
-    """What a value is (nothing, if it is not personal), which words announce it, and its mask."""
+    """What a value is (nothing, if it is not personal), what stands around it, and its mask."""
     for formats, personal_in in (ALWAYS, (_NEUTRAL, _IMPERSONAL)), (USUALLY, (_NEUTRAL,)), (SOMETIMES, ()):
         for kind, mask in ((kind, mask) for kind, masks in formats.items() for mask in masks):
             yield kind, kind, mask
             yield from ((kind if context in personal_in else "", context, mask) for context in (_NEUTRAL, _IMPERSONAL))
             if set(mask) <= set("%# ") and formats is not ALWAYS:
                 yield "", _QUANTITY, mask
+            if kind in ("ip", "card", "ssn"):
+                yield from ((kind if personal_in else "", context, mask) for context in (_BEFORE_NUMBER, _AFTER_NUMBER))
     for place, mask in enumerate(NEVER):
         yield from (("", context, mask) for context in (_NEUTRAL, _IMPERSONAL, "phone", list(CUES)[place % len(CUES)]))
 

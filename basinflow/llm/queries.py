@@ -100,7 +100,10 @@ def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `spans` of personal data in every document, with the counts and a digest of those that the rules find."""
+    """The `spans` of personal data in every document, with the counts and a digest of those that the rules find.
+
+    `n_selected` counts the spans that the model selects, and `n_added` those of them that no rule finds.
+    """
     model = fit_span_model(example_sentences(spark))
     found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), model)
     counts = (f"bigint(size(filter(base, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in RULES)
@@ -109,7 +112,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(F.expr, counts),
         F.sha2(span_list("base"), 256).alias("base_sha256"),
         span_list("spans").alias("spans"),
-        (F.size("spans") - F.size("base")).cast("long").alias("n_added"),
+        F.expr("bigint(size(array_compact(spans.probability))) AS n_selected"),
+        F.expr("bigint(size(spans) - size(base)) AS n_added"),
     )
 
 

@@ -13,7 +13,7 @@ from basinflow.llm.logistic import sigmoid
 from basinflow.llm.pii import find_personal_data, fit_span_model, redact
 from basinflow.llm.pii_examples import example_sentences
 from basinflow.llm.queries import personal_data
-from tests.llm.support import frame, read_rows, with_clashing_columns
+from tests.llm.support import frame, read_rows, with_clashing_columns, write_corpus
 from tests.support import plan_of
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -32,6 +32,8 @@ REDACTED = {
     "Téléphone : 01 99 00 12 34": "Téléphone : [PHONE]",
     "My mobile is 4155550132 these days": "My mobile is [PHONE] these days",
     "😀 paid with 4111 1111 1111 1112 yesterday": "😀 paid with [CARD] yesterday",
+    "Her Visa, 4111111111111112, was refused": "Her Visa, [CARD], was refused",
+    "4111111111111111 5500000000000004": "[CARD] [CARD]",
     "seen from 2001:db8::8a2e:370:7334 twice": "seen from [IP] twice",
     "blocked 192[.]0[.]2[.]44 at once": "blocked [IP] at once",
     "Bitte an DE89 3704 0044 0532 0130 00 überweisen": "Bitte an [IBAN] überweisen",
@@ -41,6 +43,7 @@ REDACTED = {
 }
 CLEAN = [
     "Your order 4155550132 has shipped",
+    "Record 9807915762804490 was merged",
     "Tracking code 9400111899223198 was issued",
     "The city had 12 345 678 people",
     "It opened on 2019-03-14 at 12:30:45, and closed on 01.02.2021",
@@ -89,8 +92,18 @@ def test_the_query_keeps_the_rules_spans_and_leaves_prose_alone(spark, data_dir)
         assert row.base_sha256 == hashlib.sha256(",".join(spelt).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span[0] == kind for span in expected) for kind in PLAIN_PATTERNS]
         assert [span for span in row.spans.split(",") if span in spelt] == spelt
-        assert bool(row.spans) == bool(expected or re.search(r"\b[0-9]{16}\b", texts[row.doc_id]))
+        # The rule takes two card numbers in a row for one that is too long.
+        numbers = re.finditer(r"\b[0-9]{16}\b", texts[row.doc_id])
+        cards = {f"card:{number.start()}:{number.end()}" for number in numbers if any(plain_spans(number[0]))}
+        assert set(filter(None, row.spans.split(","))) == {*spelt, *cards}
     assert sum(row.n_added for row in rows) > 0
+    assert sum(row.n_selected for row in rows) >= 0.95 * sum(sum(row[1:5]) for row in rows) > 0
+
+
+def test_the_query_lists_added_spans_among_those_of_the_rules(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "Call 415-555-0132, or write to a@b.co"), (2, None)])
+    rows = [(*row[:5], *row[6:]) for row in sorted(personal_data(spark, folder).collect())]
+    assert rows == [(1, 1, 0, 0, 0, "email:31:37,phone:5:17", 2, 1), (2, 0, 0, 0, 0, "", 0, 0)]
 
 
 def test_the_rules_equal_the_plain_patterns_on_random_text(spark, model):
