@@ -1,9 +1,10 @@
 import math
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basinflow.llm.mixing import Mixture, mix_rows, mix_sources, solve_exponent
 from tests.llm.support import bag, frame, prose, with_clashing_columns
@@ -53,6 +54,20 @@ def test_each_source_fills_its_budget_with_whole_epochs_and_permuted_blocks(spar
     assert bag(mix_rows(reshuffled, mixture)) == bag(mixed.select("doc_id", "text", "source"))
 
 
+def test_the_draws_are_those_of_walking_through_the_permuted_blocks_until_the_budget_is_spent(spark):
+    docs, mixture = frame(spark, DOCS[:400], SCHEMA), Mixture(target_entropy=0.95, max_epochs=10, token_budget=9000)
+    draws = mix_sources(docs, mixture).collect()
+    weights, expected = {draw.source: draw.weight for draw in draws}, []
+    walk = docs.selectExpr("*", "xxhash64(0, doc_id, text) AS key", "count(*) OVER (PARTITION BY source) AS n")
+    block = F.expr("xxhash64(0, coalesce('=' || source, ''), epoch, pmod(key, ceil(sqrt(n)))) >>> 12")
+    walk = walk.withColumn("epoch", F.expr("explode(sequence(0, 9))")).orderBy("epoch", block, "key").collect()
+    for source, weight in weights.items():
+        own = [step for step in walk if step.source == source]
+        spent = accumulate(len(step.text.split()) for step in own)
+        expected += [(step.doc_id, step.epoch) for step, total in zip(own, spent) if total <= round(9000 * weight)]
+    assert sorted((draw.doc_id, draw.epoch) for draw in draws) == sorted(expected)
+
+
 def test_no_document_is_repeated_beyond_the_limit_however_large_the_budget(spark):
     mixed = mix_rows(frame(spark, DOCS[:200], SCHEMA), Mixture(max_epochs=3, token_budget=10**9))
     assert bag(mixed) == Counter(DOCS[:200] * 3)

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 
 from basinflow.llm.logistic import SparseRows, fit_logistic
 from basinflow.llm.tables import read_corpus_table
-from basinflow.llm.toxicity import drop_toxic, fit_classifier_chain, fit_links, score_categories
+from basinflow.llm.toxicity import _features, drop_toxic, fit_classifier_chain, fit_links, score_categories
 from tests.llm.support import bag, frame, prose, with_clashing_columns
 
 # These insults and threats are made up for the test.
@@ -60,6 +61,21 @@ def test_each_category_is_recognised_in_unseen_and_odd_rows(spark, chain):
     assert {row.doc_id for row in drop_toxic(docs, chain, ["threat"]).collect()} == {1, 2, 3, 4}
 
 
+def test_probabilities_are_those_of_applying_the_links_word_by_word(spark, chain):
+    texts = ["", f"{INSULT}, {INSULT}!! {prose(1, 40)}", f"{prose(2, 900)} {THREAT} ..."]
+    weights, expected = dict(zip(chain.features.keys.tolist(), chain.weights)), []
+    for text in texts:
+        tokens = re.findall(r"[^\W_]+|[^\w\s]+", text)
+        counts = Counter(feature for token in tokens for feature in next(_features([token.encode()]))[1].tolist())
+        inputs = [1, np.log1p(sum(map(str.isalnum, tokens)) / 100)]
+        for link, dense in enumerate(chain.dense_weights):
+            odds = sum(np.log1p(counts[feature]) * own[link] for feature, own in weights.items())
+            inputs.append(1 / (1 + np.exp(-odds - np.dot(inputs, dense[: len(inputs)]))))
+        expected.append(inputs[2:])
+    scored = sorted(score_categories(frame(spark, enumerate(texts)), chain).collect())
+    np.testing.assert_allclose([row[2:] for row in scored], expected, atol=1e-6)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 0), (2, 0)]])
 def test_without_a_positive_example_nothing_is_rejected(spark, labels):
     docs = frame(spark, [(1, None), (2, INSULT)])
