@@ -18,7 +18,7 @@ from basinflow.operators.catalog import BASIN_FOLDER
 from basinflow.operators.comparison import THRESHOLD
 from basinflow.operators.selection import UnknownBasinError, UnknownVariableError, basin_series, discharge_series
 from basinflow.plans.conversion import BARRED, Inputs, convert_archive, refresh_outputs, save_for_review
-from basinflow.plans.discovery import list_archive
+from basinflow.plans.discovery import list_archive, narrow_listing
 from basinflow.plans.ingest import DISCHARGE_SOURCE, ingest_archive, ingest_shapefile, list_shapefiles
 from basinflow.plans.outputs import compare_runs, import_outputs, read_run
 from basinflow.plans.reports import (
@@ -88,11 +88,14 @@ def _chosen_basins(spark: SparkSession, options: argparse.Namespace) -> DataFram
 def _refresh(options: argparse.Namespace) -> None:
     """Convert again the basins whose input files are younger than their CSV. The input is an archive or its tables."""
     spark = build_session()
+    basins = _chosen_basins(spark, options)
     if Folder(spark, table_path(options.input, "archive_listing")).exists():
         inputs = Inputs.of_tables(spark, options.input)
+        inputs = inputs if basins is None else replace(inputs, listing=narrow_listing(inputs.listing, basins))
     else:
         _require_folder(spark, options.input)
-        inputs = Inputs.of_archive(spark, options.input)
+        listing = list_archive(spark, options.input, basins, options.settings.countries)
+        inputs = Inputs.of_archive(spark, options.input, listing=listing)
     if options.register:
         inputs = replace(inputs, register=read_register(spark, options.register))
     report, to_review = refresh_outputs(inputs, options.output, options.settings)
@@ -294,7 +297,7 @@ def _parser() -> argparse.ArgumentParser:
     shares.add_argument("--name-field", default="NAME", help="the field of the borders that names a division")
     shares.add_argument("--id-field", help="the field of the borders that identifies a division")
     shares.add_argument("--country-field", help="the field of the borders that holds a division's country")
-    for own in (convert, ingest, store):
+    for own in (convert, refresh, ingest, store):
         only = own.add_mutually_exclusive_group()
         only.add_argument("--basins", help="text file of names such as USA_01013500; no other folder is looked into")
         only.add_argument("--lists", help="folder of allow_*.txt or ids_*.txt; the same, in the settings' countries")

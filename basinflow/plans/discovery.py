@@ -30,17 +30,22 @@ def list_archive(
     """
     if basins is None:
         return list_files(spark, archive_dir)
-    if "country" not in basins.columns:
-        basins = basins.withColumn("country", F.lit(None).cast("string"))
+    basins = _with_country(basins)
     if countries is None and not basins.where("country IS NULL").isEmpty():
-        return _narrowed(list_files(spark, archive_dir), basins)
+        return narrow_listing(list_files(spark, archive_dir), basins)
     possible = F.when(F.col("country").isNull(), F.lit(list(countries or ()))).otherwise(F.array("country"))
     return list_folders(basin_folders(basins.withColumn("country", F.explode(possible))), archive_dir)
 
 
-def _narrowed(listing: DataFrame, basins: DataFrame) -> DataFrame:
+def narrow_listing(listing: DataFrame, basins: DataFrame) -> DataFrame:
+    """The part of an existing listing that lies in the folders of some basins. An id without a country fits any."""
+    basins = _with_country(basins)
     stations = basins.groupBy("station_id").agg(
         F.expr("bool_or(country IS NULL) AS anywhere"), F.expr("collect_set(country) AS countries")
     )
     files = lookup_join(basin_files(listing), stations, ["station_id"], spread_by="file_path")
     return files.where("anywhere OR array_contains(countries, country)").select(*listing.columns)
+
+
+def _with_country(basins: DataFrame) -> DataFrame:
+    return basins if "country" in basins.columns else basins.withColumn("country", F.lit(None).cast("string"))

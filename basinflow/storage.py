@@ -1,8 +1,8 @@
 """Access to shared storage, and scratch space in the folder that `spark.checkpoint.dir` names.
 
-Nothing here overwrites or deletes existing data: writing a table where one already lies is an error. Only the
-intermediate tables of `materialize` are removed again, by the application that wrote them: when they are released,
-when the `intermediates` block that wrote them ends, or else when the application does.
+Nothing here overwrites or deletes existing data: writing a table where one already lies is an error. Only scratch
+folders that this application has named and made itself are removed again. Those of `materialize` go when they are
+released, when the `intermediates` block that wrote them ends, or else when the application does.
 """
 
 from __future__ import annotations
@@ -77,8 +77,8 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the scratch space that nothing else uses."""
-    return f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new path in the scratch space. What is written there goes with the innermost `intermediates` block, if any."""
+    return _OwnFolder(spark, name).path
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -105,8 +105,10 @@ class _OwnFolder(Folder):
     """A new, uniquely named folder in the scratch space: the only kind that this library ever removes."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
-        self.path = scratch_path(spark, name)
+        self.path = f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
+        if scope := _SCOPE.get():
+            scope._folders.add(self)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._location)
@@ -143,8 +145,6 @@ def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     planner its true size. It lasts as long as the innermost `intermediates` block, or else the application.
     """
     folder = _OwnFolder(rows.sparkSession, name)
-    if scope := _SCOPE.get():
-        scope._folders.add(folder)
     table = write_table(rows, folder.path, partition_by)
     folder.remove_on_exit()
     _FOLDERS[table] = folder

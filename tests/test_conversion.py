@@ -143,6 +143,8 @@ def test_the_command_line_rebuilds_outdated_outputs_and_keeps_the_old_ones(spark
     assert files[names[0]].count(b"\n") == 5 and sum(path.startswith("superseded/") for path in files) == 2
     main(command)
     assert capsys.readouterr().out.splitlines()[:-1] == ["keep: 3", "reject: 1", "remove: 1"]
+    main([*command, "--basins", f"{write_files(tmp_path, {'basins.txt': b'MEX_05'})}/basins.txt"])
+    assert capsys.readouterr().out == "keep: 1\n"
 
 
 def test_a_strict_conversion_writes_nothing_if_a_file_is_unreadable(spark, archive, tmp_path):

@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from basinflow.plans.conversion import Inputs, convert_archive, refresh_outputs
+from basinflow.queries.conversion import training_table
 from basinflow.sources.files import finish_replacements, replace_file
 from basinflow.sources.tables import SCHEMAS
 from basinflow.storage import intermediates, materialize, open_folder, release, scratch_root, write_table
 from basinflow.streaming.runner import start_feeding, watch_parquet
 from basinflow.streaming.storms import StormStore
-from tests.support import at, rows_of, table, write_files
-from tests.test_conversion import basin_files
+from tests.support import at, rows_of, table, write_data_set, write_files
+from tests.test_conversion import DAYS, basin_files
 
 OUTPUT = "USA_4sources/01.csv"
 
@@ -62,6 +63,16 @@ def test_repeated_conversions_do_not_grow_the_scratch_space(spark, tmp_path, new
     assert new_tables() == ["report"]
 
 
+def test_a_query_in_a_block_leaves_only_the_outputs_that_it_was_given_a_folder_for(spark, tmp_path, new_tables):
+    days = [{"ts": stamp} for stamp in DAYS]
+    tables = write_data_set(tmp_path / "tables", daymet_forcing=days, flow_observations=days)
+    for output_dir in (None, f"{tmp_path}/output"):
+        with intermediates():
+            assert training_table(spark, tables, output_dir).count() == len(DAYS)
+        assert new_tables() == []
+    assert (tmp_path / "output" / OUTPUT).exists()
+
+
 def test_batches_do_not_grow_the_scratch_space(spark, tmp_path, new_tables):
     store = StormStore(spark, f"{tmp_path}/storms")
     early, late = (table(spark, "em_earth_forcing", [{"ts": at(f"2000-01-0{n}"), "prcp": 5.0}]) for n in (1, 9))
