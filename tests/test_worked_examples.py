@@ -4,8 +4,8 @@ from datetime import timedelta
 
 import pytest
 
-from basinflow.queries import archive, coverage, daily, hydrology, quality, selection
-from tests.support import NAN, at, day, rows_of, write_data_set
+from basinflow.queries import archive, conversion, coverage, daily, hydrology, maps, quality, selection
+from tests.support import NAN, at, box, day, rows_of, write_data_set
 
 BARRED = [{"country": "MEX", "station_id": "03", "reason": "Alas, NO DISCHARGE VALUES AVAILABLE."}]
 
@@ -199,3 +199,177 @@ def test_a_basin_for_the_map_keeps_its_place_among_all(run):
     worst = run(hydrology.worst_basins_by_nse, flow_observations=zigzag + series("1950-01-01", range(12)))
     expected = [*((place, None, 1) for place in range(1, 21)), (26, 1, 0)]
     assert rows_of(worst, "position", "map_position", "fail_count") == expected
+
+
+def test_the_catalog_counts_files_at_any_depth_and_knows_discharge_by_its_exact_path(run):
+    listing = [
+        weather_file("MEX_01", "old/ERA5.nc.tmp", size_bytes=5, modified_at=at("2024-02-01")),
+        {"file_path": "basin_data/MEX_01/observations/MEX_01_daily_flow_observations.nc"},
+        {"file_path": "basin_data/USA_02/observations/USA_01_daily_flow_observations.nc"},
+        {"file_path": "basin_data/USA_03"},
+        {"file_path": "basin_data/usa_04/notes.txt"},
+    ]
+    assert rows_of(run(archive.basin_catalog, archive_listing=listing)) == [
+        ("MEX", "01", "MEX_01", 2, 6, at("2024-02-01"), True),
+        ("USA", "02", "USA_02", 1, 1, at("2024-01-01"), False),
+    ]
+
+
+def test_files_load_in_code_point_order_for_every_source_that_they_name(run):
+    names = ("a_ERA5.nc", "Z_ERA5_RDRS.nc", "ERA5.tmp.nc", "era5.nc", "old/ERA5.nc")
+    listing = [weather_file("USA_01", name) for name in names] + [weather_file("MEX_01", "ERA5.nc")]
+    manifest = run(archive.forcing_manifest, archive_listing=listing)
+    expected = [("ERA5", 1, names[1]), ("ERA5", 2, names[0]), ("RDRS", 1, names[1])]
+    assert rows_of(manifest, "source", "load_order", "file_name") == expected
+
+
+def test_completeness_counts_both_end_days_and_any_value_of_a_day(run):
+    record = entries(("2000-01-01 23:00", None), ("2000-01-02", NAN), ("2000-01-02 05:00", -1), ("2000-01-20", 0))
+    (span,) = rows_of(run(coverage.coverage_span, flow_observations=record))
+    assert span[2:] == (day("2000-01-01"), day("2000-01-20"), 0.1, 3, 2, 0.1)
+
+
+def test_ten_year_marks_start_at_the_first_year_and_may_end_on_the_last(run):
+    record = entries(("1987-12-31", None), ("2007-01-01", 1)) + entries(("2023-01-01", 1), country="MEX")
+    marks = run(coverage.decades_covered, flow_observations=record)
+    assert rows_of(marks, "decade_year") == [(1987,), (1997,), (2007,)]
+
+
+def test_countries_rank_by_outlines_and_then_by_name(run):
+    basins = [("USA", "01"), ("USA", "01"), ("CAN", "01"), ("CAN", None), ("MEX", "02"), ("USA", "03"), (None, "04")]
+    outlines = [{"country": country, "station_id": station} for country, station in basins]
+    counts = run(maps.basins_per_country, basin_outlines=outlines, exclusion_register=BARRED)
+    assert rows_of(counts) == [("CAN", 2, 1, 1), ("MEX", 1, 1, 3), ("TOTAL", 5, 3, None), ("USA", 2, 1, 2)]
+
+
+def test_a_variable_is_shared_by_its_name_even_without_values(run):
+    samples = series("2000-01-01", [2, 2, NAN, -1], "prcp") + series("2000-01-01", [None], "prcp", station_id="02")
+    samples += series("2000-01-01", [99], "prcp", file_name="a.tmp")
+    catalog = run(quality.variable_catalog, daymet_forcing=samples)
+    assert catalog.count() == 38
+    assert rows_of(catalog.where("variable IN ('prcp', 'tmax')")) == [
+        ("EM_Earth", "prcp", 0, 0, None, None, True, "prcp_em_earth"),
+        ("daymet", "prcp", 3, 1, -1, 2, True, "prcp_daymet"),
+        ("daymet", "tmax", 0, 0, None, None, False, "tmax"),
+    ]
+
+
+def test_only_the_exact_words_bar_a_station_in_any_case(run):
+    notes = [("03", None), ("04", "No  discharge values available"), ("", BARRED[0]["reason"])]
+    register = BARRED * 2 + [{"station_id": station, "reason": reason} for station, reason in notes]
+    assert rows_of(run(selection.unusable_stations, exclusion_register=register)) == [("03", 2, 3)]
+
+
+def test_an_allow_list_matches_whole_ids_in_any_country_and_adds_no_rows(run):
+    lists = {"lists/allow_a.txt": b"CAN_01 \r\nUSA_01\n\nUSA_2", "lists/ids_a.txt": b"02"}
+    files = [{"file_path": path, "file_bytes": content} for path, content in lists.items()]
+    record = entries(("2000-01-01", NAN), ("2000-01-01", 1)) + entries(("2000-01-01", 2), station_id="02")
+    kept = run(selection.restrict_to_list, raw_files=files, flow_observations=record)
+    assert rows_of(kept, "station_id", "q_obs") == [("01", None), ("01", 1)]
+
+
+def test_a_basin_is_consistent_only_if_every_table_knows_it_and_none_twice(run):
+    reconciled = run(
+        archive.catalog_reconciliation,
+        archive_listing=[weather_file(name, "x") for name in ("USA_01", "USA_02")],
+        flow_observations=series("2000-01-01", [1, 2]) + series("2000-01-01", [1], station_id="02"),
+        basin_attributes=[{}, {"station_id": "02"}, {"country": "CAN"}, {"country": None}],
+        basin_outlines=[{}, {"station_id": "02"}, {"station_id": "02"}],
+    )
+    assert rows_of(reconciled) == [
+        ("CAN", "01", False, 0, 1, 0, False),
+        ("USA", "01", True, 2, 1, 1, True),
+        ("USA", "02", True, 1, 1, 2, False),
+    ]
+
+
+def test_a_lost_value_comes_before_a_conflict(run):
+    repeats = {1: [NAN, 2, 3], 2: [5, 4, None], 3: [7, None, 7], 4: [None, None], 5: [1]}
+    record = entries(*((f"2000-01-0{number}", q_obs) for number, values in repeats.items() for q_obs in values))
+    assert [row[3:] for row in rows_of(run(quality.conflicting_observations, flow_observations=record))] == [
+        (3, None, 3, 2, 3, "lost_value"),
+        (3, 5, None, 4, 5, "conflict"),
+        (3, 7, 7, 7, 7, "harmless"),
+        (2, None, None, None, None, "harmless"),
+    ]
+
+
+def test_a_flagged_basin_is_profiled_by_the_first_entries_of_its_us_record(run):
+    named = [("a", "7", 3), ("a", "007", None), ("b", "7", 9), ("b", "123456789", None), ("b", None, 1)]
+    flagged = [dict(zip(("list_name", "basin", "fail_count"), row)) for row in named]
+    record = series("2000-01-01", [NAN, 0, 0], station_id="00000007")
+    record += series("2000-01-01", [5, ..., ..., 5], station_id="00000007", q_obs_is_estimated_value=1)
+    record += series("2000-01-01", [1], country="CAN", station_id="123456789")
+    profile = run(quality.flagged_basin_profile, flagged_basins=flagged, flow_observations=record)
+    assert rows_of(profile) == [("00000007", 2, 9, 4, 0.25, 0.5, 0.25), ("123456789", 1, None, 0, None, None, None)]
+
+
+def test_the_flow_duration_curve_of_evenly_spread_days(run):
+    record = series("2000-01-01", [*range(200, 0, -1), -5, NAN])
+    curve = run(hydrology.flow_duration_quantiles, flow_observations=record)
+    percentiles = (1, 5, 10, 25, 50, 75, 90, 95, 99)
+    assert [row[2:] for row in rows_of(curve)] == [(n, 200, pytest.approx(2 * n, abs=3)) for n in percentiles]
+
+
+def test_the_water_balance_uses_days_with_both_and_the_first_area(run):
+    balance = run(
+        hydrology.monthly_water_balance,
+        flow_observations=series("2000-01-28", [1, -1, 9, 2, 5]),
+        daymet_forcing=series("2000-01-28 12:00", [4, 50, NAN, 8, 0], "prcp"),
+        basin_attributes=[{"area_km2": 43.2}, {"area_km2": 1}],
+    )
+    expected = [(day("2000-01-01"), 2, 12, 6, 0.5), (day("2000-02-01"), 1, 0, 10, None)]
+    assert [row[2:] for row in rows_of(balance)] == list(map(pytest.approx, expected))
+
+
+def test_every_date_weighs_the_same_in_a_climatology_and_one_millimetre_is_wet(run):
+    samples = series("2000-03-01", [0, 5, NAN], "prcp") + series("2000-03-01", [2], "prcp")
+    months = run(hydrology.monthly_climatology, daymet_forcing=samples + series("2001-03-30", [0, 0.8], "prcp"))
+    assert [row[2:] for row in rows_of(months)] == [(3, 5, pytest.approx(1.7), None, None, None, 0.5)]
+
+
+def test_products_are_compared_in_millimetres_from_five_shared_days(run):
+    agreement = run(
+        hydrology.precipitation_agreement,
+        era5_forcing=series("2000-01-01", [mm / 86_400 for mm in (1, 2, 3, 4, 5)], "mtpr"),
+        em_earth_forcing=series("2000-01-01", [1.5] * 5, "prcp") * 2,
+        rdrs_forcing=series("2000-01-01", [mm / 24_000 for mm in (5, 4, 3, 2, 1)], "rdrs_v2_1_a_pr0_sfc"),
+        daymet_forcing=series("2000-01-01", [1, 2, 3, 4, NAN], "prcp"),
+    )
+    expected = [("EM_Earth", "RDRS", 2**0.5, None), ("ERA5", "EM_Earth", 2**0.5, None), ("ERA5", "RDRS", 8**0.5, -1)]
+    assert [row[2:] for row in rows_of(agreement)] == [pytest.approx((*row[:2], 5, 3, 3, *row[2:])) for row in expected]
+
+
+def test_a_bias_is_fitted_in_celsius_where_five_days_vary(run):
+    kelvin = {"01": [273.15 + n for n in range(5)], "flat": [280] * 5, "short": [270, 271, 272, 273]}
+    era5 = [row for station, own in kelvin.items() for row in series("2000-01-01", own, "t", station_id=station)]
+    other = [row for station in kelvin for row in series("2000-01-01", [1, 3, 5, 7, 9], "tmean", station_id=station)]
+    (fit,) = rows_of(run(hydrology.temperature_bias_fit, era5_forcing=era5, em_earth_forcing=other))
+    assert fit == pytest.approx(("USA", "01", 5, 2, 1, 11**0.5, 0), abs=1e-6)
+
+
+def test_an_outline_is_suspect_beyond_a_quarter_more_or_a_fifth_less_than_reported(run):
+    # At 40 degrees north, a tenth of a degree is 8.539 km of longitude and 11.103 km of latitude.
+    cell, area = box(-96.05, 39.95, -95.95, 40.05), 8.539 * 11.103
+    ratios = {"a": 0.79, "b": 0.81, "c": 1.24, "d": 1.26}
+    attributes = [{"station_id": station, "area_km2": area / ratio} for station, ratio in ratios.items()]
+    outlines = [{"station_id": station, "rings": [cell]} for station in ratios]
+    outlines.append({"station_id": "e", "rings": [cell[:-1], box(-96.05, 39.95, -96, 40.05)[::-1]]})
+    checked = run(maps.outline_area_check, basin_outlines=outlines, basin_attributes=attributes)
+    expected = [(station, area, station in "ad") for station in ratios] + [("e", area / 2, None)]
+    rows = rows_of(checked, "station_id", "outline_km2", "suspect")
+    assert rows == [(station, pytest.approx(km2, 1e-3), suspect) for station, km2, suspect in expected]
+
+
+def test_other_settings_change_columns_and_ask_for_every_target_flag(run):
+    flags = {"q_obs_is_ice_affected": 1, "q_obs_is_estimated_value": 0}
+    hourly = [{"ts": at(f"2000-01-01 0{hour}:00"), "pet": hour, "latitude": 45, "e": NAN} for hour in (1, 3)]
+    weather = [row for station in ("01", "02") for row in series("2000-01-01", [2, NAN], "prcp", station_id=station)]
+    record = series("2000-01-01", [None]) + series("2000-01-01", [5, 6, 7], **flags)
+    record += series("2000-01-01", [1], station_id="02", q_obs_is_ice_affected=0)
+    tables = {"rdrs_forcing": hourly, "daymet_forcing": weather, "flow_observations": record}
+    days = run(conversion.training_table_two_sources, **tables)
+    assert rows_of(days, "station_id", "date", "pet_rdrs", "latitude_rdrs", "e", "prcp", "q_obs", *flags) == [
+        ("01", day("2000-01-01"), 2, 45, None, 2, None, None, None),
+        ("01", day("2000-01-02"), None, None, None, None, 6, 1, 0),
+    ]
