@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.operators import validation
-from basinflow.operators.catalog import listed_basins, path_pattern
+from basinflow.operators.catalog import BASIN_FOLDER, basin_files, listed_basins, path_pattern
 from basinflow.operators.daily import reduce_days
 from basinflow.operators.observations import midnight_entries
 from basinflow.plans.conversion import convert_archive
 from basinflow.plans.ingest import unpack_delivery
 from basinflow.plans.training import training_data_from_tables
-from basinflow.settings import DAYMET, DEFAULTS, RDRS, Settings
+from basinflow.settings import BASIN, DAYMET, DEFAULTS, RDRS, Settings
 from basinflow.sources import basin_csv
 from basinflow.sources.tables import SCHEMAS, read_forcing, read_samples, read_table, read_tables
 from basinflow.sources.text_files import copy_csv, read_csv, write_csv
@@ -27,6 +27,8 @@ TWO_SOURCES = Settings(
     summed=("prcp",),
     targets=("q_obs", "q_obs_is_ice_affected", "q_obs_is_estimated_value"),
 )
+# What a plain rainfall-runoff model takes: each source's precipitation, and one air temperature.
+RAIN_AND_TEMPERATURE = Settings(inputs=("prcp", "tmean", "RDRS_v2.1_A_PR0_SFC", "prcp"), extremes={})
 
 
 def training_table(
@@ -54,6 +56,21 @@ def convert_raw_files(
     return basin_csv.read_basin_csvs(files, output_dir, columns)
 
 
+def convert_chosen_variables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert the precipitation and temperature of delivered NetCDF files, decoding no other variable."""
+    return convert_raw_files(spark, data_dir, output_dir, RAIN_AND_TEMPERATURE)
+
+
+def convert_gauged_basins(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Convert the basins whose discharge file was delivered, listing only their folders, and report their fates."""
+    root, delivered = unpack_delivery(spark, data_dir, f"{BASIN_FOLDER}/.*")
+    gauged = basin_files(delivered, settings).where("is_discharge").select(*BASIN)
+    report = convert_archive(spark, root, output_dir or scratch_path(spark, "converted"), settings, basins=gauged)
+    return report.drop("size_bytes")
+
+
 def rejected_basins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

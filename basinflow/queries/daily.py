@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.operators import cadence, daily, observations
@@ -60,6 +62,12 @@ def daily_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.pass_through_daily(read_samples(spark, data_dir, DAYMET), DEFAULTS.rules(DAYMET), DAYMET)
 
 
+def declared_daily_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daymet on calendar dates, trusting that every basin is sampled once a day: one scan, and no shuffle."""
+    declared = replace(DAYMET, regular=True)
+    return daily.pass_through_daily(read_samples(spark, data_dir, declared), DEFAULTS.rules(DAYMET), declared)
+
+
 def local_day_forcing(spark: SparkSession, data_dir: str) -> DataFrame:
     """EM-Earth reduced to days of each gauge's local standard time."""
     rules = [Rule("prcp", "sum", "prcp"), *DEFAULTS.rules(EM_EARTH, "tmean")]

@@ -63,6 +63,12 @@ SELECT country, station_id, hru, date, false, coalesce(sum(prcp), 0),
        {averaged("tmax", "tmin", "srad", "vp", "dayl", "pet")}
 FROM marked WHERE NOT is_daily GROUP BY ALL"""
 
+DECLARED_DAILY_PASSTHROUGH = f"""
+WITH {FINISHED}
+SELECT country, station_id, hru, date, true AS passed_through, prcp AS prcp_daymet, tmax, tmin, srad, vp, dayl,
+       pet AS pet_daymet
+FROM daymet"""
+
 LOCAL_DAY_FORCING = f"""
 WITH {FINISHED}, {ATTRIBUTES}
 SELECT country, station_id, (ts + to_minutes(coalesce(utc_offset_min, 0)))::DATE AS local_date,

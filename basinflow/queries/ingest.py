@@ -7,16 +7,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.operators.catalog import basin_files, path_pattern
+from basinflow.operators.catalog import BASIN_FOLDER, basin_files, path_pattern
+from basinflow.operators.joins import union_tagged
 from basinflow.operators.outlines import outline_vertices
 from basinflow.operators.selection import usable_basin_lines
-from basinflow.plans.ingest import decode_forcing, decode_observations, inventory_headers, unpack_delivery
+from basinflow.plans.ingest import (
+    DISCHARGE_SOURCE,
+    decode_forcing,
+    decode_observations,
+    ingest_archive,
+    inventory_headers,
+    unpack_delivery,
+)
 from basinflow.plans.series_store import SeriesStore
-from basinflow.settings import BASIN, DEFAULTS, ERA5
+from basinflow.settings import BASIN, DEFAULTS, ERA5, SERIES
 from basinflow.sources import netcdf
 from basinflow.sources.files import unpack_files
 from basinflow.sources.shapefiles import read_outlines
-from basinflow.sources.tables import read_delivered, read_table
+from basinflow.sources.tables import read_delivered, read_forcing, read_table
 from basinflow.sources.text_files import read_id_lists, read_station_metadata, write_basin_lists
 from basinflow.storage import materialize, scratch_path, write_table
 
@@ -104,6 +112,17 @@ def netcdf_header_inventory(spark: SparkSession, data_dir: str, output_dir: str
     return _store(*inventory_headers(listing, root), output_dir, "header_inventory")
 
 
+def ingest_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the NetCDF files into tables clustered by basin, and give the size and span of each stored series."""
+    root, _ = unpack_delivery(spark, data_dir, f"{BASIN_FOLDER}/.*")
+    tables = output_dir or scratch_path(spark, "tables")
+    ingest_archive(spark, root, tables)
+    stored = {source.name: samples for source, samples in read_forcing(spark, tables).items()}
+    stored[DISCHARGE_SOURCE] = read_table(spark, tables, "flow_observations")
+    stamps = union_tagged({name: rows.select(*BASIN, "ts") for name, rows in stored.items()}, "source")
+    return stamps.groupBy(*SERIES).agg(*map(F.expr, ["count(*) n_rows", "min(ts) first_ts", "max(ts) last_ts"]))
+
+
 def build_series_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, variables: Sequence[str] = WATER_VARIABLES
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import nullcontext
 from datetime import timedelta
 from types import SimpleNamespace
@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from basinflow.queries import conversion, conversion_sql, ingest, updates
-from basinflow.settings import DISCHARGE_FLAGS, ERA5, SOURCES
+from basinflow.settings import BASIN, DISCHARGE_FLAGS, ERA5, SOURCES
 from basinflow.sources import netcdf
 from basinflow.sources.files import UnreadableFile
 from basinflow.sources.netcdf_format import read_stamps, read_variables
@@ -249,6 +249,26 @@ def test_convert_raw_files(spark, delivery, tmp_path):
     expected = run_sql(conversion_sql.TRAINING_TABLE, write_data_set(tmp_path, **tables))
     assert_rows(conversion.convert_raw_files(spark, folder), expected.to_pylist())
 
+    chosen = conversion.convert_chosen_variables(spark, folder)
+    assert chosen.columns[3:] == ["mtpr", "prcp_em_earth", "tmean", "rdrs_v2_1_a_pr0_sfc", "prcp_daymet", "q_obs"]
+    assert_rows(chosen, expected.to_pylist())
+
+    n_days = Counter(zip(*(expected[key].to_pylist() for key in BASIN)))
+    gauged = sorted(tuple(map(file.keys.get, BASIN)) for file in files if file.is_discharge)
+    fates = conversion.convert_gauged_basins(spark, folder).selectExpr(*BASIN, "if(status = 'rejected', 0, n_rows)")
+    assert rows_of(fates) == [(*basin, n_days[basin]) for basin in gauged if basin[0] != "MEX"]
+
+
+def test_ingest_raw_files(spark, delivery):
+    folder, files = delivery
+    series = defaultdict(list)
+    for file in files:
+        rows = {source.name: samples_of(file) for source in file.sources} | {"observations": entries_of(file)}
+        for source, row in ((source, row) for source, own in rows.items() for row in own):
+            series[row["country"], row["station_id"], source].append(row["ts"])
+    expected = sorted((*key, len(stamps), min(stamps), max(stamps)) for key, stamps in series.items())
+    assert rows_of(ingest.ingest_raw_files(spark, folder)) == expected
+
 
 def test_build_series_store(spark, delivery, tmp_path):
     folder, files = delivery
