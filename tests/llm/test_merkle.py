@@ -70,7 +70,7 @@ def test_a_leaf_spells_byte_counts_and_nulls(spark):
     [
         ({"en": 1}, 8),
         ({"en": 9}, 8),
-        ({None: 1, "": 8, "en": 65, "Z": 2, "é": 64, "￿": 1, "😀": 3, "top": 1, "+": 1, "a/1": 17}, 8),
+        ({None: 1, "": 8, "en": 65, "Z": 2, "é": 64, "\uffff": 1, "😀": 3, "top": 1, "+": 1, "a/1": 17}, 8),
     ],
 )
 def test_trees_of_any_shape_equal_the_plain_ones(spark, sizes, fanout):

@@ -39,7 +39,7 @@ REDACTED = {
     "Bitte an DE89 3704 0044 0532 0130 00 überweisen": "Bitte an [IBAN] überweisen",
     "applicant 078-05-1120 was born here": "applicant [SSN] was born here",
     "a@b.co,10.0.0.1;+1 (415) 555-0132": "[EMAIL],[IP];[PHONE]",
-    "﻿x a@b.co﻿ y": "﻿x [EMAIL]﻿ y",
+    "\ufeffx a@b.co\ufeff y": "\ufeffx [EMAIL]\ufeff y",
 }
 CLEAN = [
     "Your order 4155550132 has shipped",
