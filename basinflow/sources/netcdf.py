@@ -59,9 +59,10 @@ def decode_listed(listing: DataFrame, root: str, wanted: Column | None = None, *
     files = listing.select("file_path", "size_bytes", wanted, *columns_like(listing, "modified_at"))
     part_bytes, volume = int(listing.sparkSession.conf.get(PART_BYTES_OPTION, str(PART_BYTES))), measure_files(files)
     if volume.largest > part_bytes:
-        large = spread_by_size(files.where(F.col("size_bytes") > part_bytes))
+        is_large = F.expr(f"coalesce(size_bytes, 0) > {part_bytes}")
+        large = spread_by_size(files.where(is_large))
         parts = materialize(map_files(large, root, partial(_cut, part_bytes), _PART_SCHEMA), "file-parts")
-        files, volume = union_all([files.where(F.col("size_bytes") <= part_bytes), parts]), None
+        files, volume = union_all([files.where(~is_large), parts]), None
     decode = partial(_decode, str if exact else plain_name)
     spread = spread_by_size(files, volume).drop("size_bytes")
     return map_files(spread, root, decode, f"{_BLOCK_SCHEMA}, modified_at timestamp_ntz")

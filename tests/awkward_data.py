@@ -45,7 +45,7 @@ def tables(seed=0):
     dice = random.Random(seed)
     years, days = [1955, 1969, 1979, 2007, 2019], [(3, 9), (9, 20), (12, 28)]
     starts = {basin: datetime(dice.choice(years), *dice.choice(days)) for basin in BASINS}
-    return {
+    rows = {
         **_forcing(dice, starts),
         "flow_observations": [row for basin in BASINS[1:] for row in _entries(dice, basin, starts[basin])],
         "archive_listing": _listing(dice),
@@ -56,6 +56,18 @@ def tables(seed=0):
         "basin_outlines": _outlines(dice),
         "border_outlines": _borders(),
     }
+    _add_tributaries(dice, rows)
+    return rows
+
+
+def _add_tributaries(dice, rows):
+    """Gauges above a few others, whose discharge is more or less half of theirs, and has other gaps."""
+    for number, (country, station) in enumerate(BASINS[1:7] * 2):
+        key = _key((country, f"T{number}"))
+        rows["basin_attributes"].append({**key, "row_id": 10**6 + number, "downstream_id": station})
+        below = [row for row in rows["flow_observations"] if (row["country"], row["station_id"]) == (country, station)]
+        for row in (row for row in below if dice.random() < 0.9):
+            rows["flow_observations"].append({**row, **key, "q_obs": (row["q_obs"] or 0) / 2 + dice.randrange(4) / 4})
 
 
 def _key(basin):

@@ -204,7 +204,7 @@ def test_a_store_serves_one_series_from_the_parts_that_its_index_names(spark, ar
 
 def test_a_store_of_listed_basins_has_no_others(spark, archive, tmp_path, monkeypatch):
     monkeypatch.delattr(discovery, "list_files")
-    write_files(tmp_path, {"basins.txt": "﻿MEX_01 \r\n\nMEX_01\n02\nUSA_none".encode()})
+    write_files(tmp_path, {"basins.txt": "\ufeffMEX_01 \r\n\nMEX_01\n02\nUSA_none".encode()})
     main(["store", archive, f"{tmp_path}/store", "--variables", "u", "--basins", f"{tmp_path}/basins.txt"])
     index = SeriesStore(spark, f"{tmp_path}/store").index()
     assert rows_of(index, "country", "station_id") == [("CAN", "02"), ("MEX", "01"), ("USA", "02")]
