@@ -4,8 +4,9 @@ Each category has a logistic model over the log counts of a text's words, word s
 length, and over the probabilities of the categories before it. In training, those probabilities come from models
 that did not see the row, so that a later link trusts them no more than they deserve on new texts.
 
-The weights of counts are sparse and never negative, so no choice of harmless words outweighs an insult. A long text
-is read piece by piece and its counts are added up, in the fit and in a prediction alike.
+The weights of counts are sparse and never negative. A long text is read piece by piece and its counts are added up, in
+the fit and in a prediction alike. So that harmless pages do not dilute one toxic passage, overlapping windows of a text
+are each judged as a text too, and the worst verdict stands.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from basinflow.llm.text import CHUNK_BYTES, Characters, Tokens, map_texts, piece
 
 STEM_LENGTHS = (3, 5, 7)
 THRESHOLD = 0.5
+WINDOW_WORDS = 500
 
 _FEATURE_BITS = 31
 # Below about this many words, length makes no difference.
@@ -39,27 +41,43 @@ _LINK_SCHEMA = "features array<int>, weights array<double>, dense_weights array<
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """A fitted chain. A row of `dense_weights` has a link's intercept, and its weights for length and earlier links."""
+    """A fitted chain. A row of `dense_weights` has a link's intercept, and its weights for length and earlier links.
+
+    Windows of `window_words` overlap by half, so a passage of up to half as many lies whole in one, wherever it is.
+    """
 
     categories: tuple[str, ...]
     features: KeySet
     weights: np.ndarray
     dense_weights: np.ndarray
+    window_words: int = WINDOW_WORDS
 
     def predict(self, text: Column | str) -> Column:
-        """A struct with each category's probability."""
+        """A struct with each category's highest probability, in the whole text or any of its windows."""
         return map_texts(text, self._predict, ", ".join(f"{quoted(name)} double" for name in self.categories))
 
     def _predict(self, texts: list[bytes]) -> pa.Array:
-        counts, n_words = np.zeros((len(texts), len(self.weights))), np.zeros(len(texts))
-        for owners, features, n_more in _features(texts):
+        found, n_words = [], np.zeros(len(texts), np.int64)
+        for owners, features, places, n_more in _features(texts):
             hits, known = self.features.find(features)
-            np.add.at(counts, (owners[hits], known), 1)
             n_words += n_more
-        inputs = _dense_inputs(n_words)
-        for evidence, dense in zip((np.log1p(counts) @ self.weights).T, self.dense_weights):
-            inputs = np.column_stack([inputs, sigmoid(evidence + inputs @ dense[: inputs.shape[1]])])
-        return pa.StructArray.from_arrays(list(inputs.T[-len(self.categories) :].round(6)), self.categories)
+            found.append([owners[hits], known, places[hits] + (n_words - n_more.cumsum())[owners[hits]]])
+        owners, known, places = np.hstack(found)
+        worst, in_long = self._probabilities(owners, known, n_words), n_words[owners] > self.window_words
+        for shift in (0, self.window_words // 2):
+            windows, rows = np.unique_inverse((owners << 32 | (places + shift) // self.window_words)[in_long])
+            lengths = np.full(len(windows), self.window_words)
+            np.maximum.at(worst, windows >> 32, self._probabilities(rows, known[in_long], lengths))
+        return pa.StructArray.from_arrays(list(worst.T.round(6)), self.categories)
+
+    def _probabilities(self, rows: np.ndarray, known: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The links' results for texts of `n_words`, from the row and the number of each feature that occurs."""
+        keys, counts = np.unique(rows << 32 | known, return_counts=True)
+        evidence, inputs = np.zeros((len(n_words), len(self.categories))), _dense_inputs(n_words)
+        np.add.at(evidence, keys >> 32, np.log1p(counts)[:, None] * self.weights[keys % 2**32])
+        for own, dense in zip(evidence.T, self.dense_weights):
+            inputs = np.column_stack([inputs, sigmoid(own + inputs @ dense[: inputs.shape[1]])])
+        return inputs[:, -len(self.categories) :]
 
 
 def fit_classifier_chain(
@@ -71,6 +89,7 @@ def fit_classifier_chain(
     max_characters: int = 40_000_000,
     n_folds: int = 3,
     net: ElasticNet = ElasticNet(),
+    window_words: int = WINDOW_WORDS,
 ) -> ClassifierChain:
     """Learn `categories`, in their order, from (`doc_id`, `text`) and labels of `doc_id` and a 0 or 1 for each.
 
@@ -113,6 +132,7 @@ def fit_classifier_chain(
         KeySet(np.array(features, np.uint64)),
         np.reshape(weights, (-1, size)),
         np.reshape(dense, (size, -1)),
+        window_words,
     )
 
 
@@ -166,19 +186,24 @@ def _symbol_character(character: str) -> int:
     return 0 if character.isalnum() or character.isspace() else ord(character)
 
 
-def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A few pieces at a time: the text and hash of every word, stem and run of symbols, and each text's words there."""
+def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every word, stem and run of symbols, repeats included, a few pieces at a time.
+
+    Yields each one's text, its hash, and the number of words before it in these pieces; and each text's words there.
+    """
     for numbers, pieces in piece_chunks((number, own) for number, text in enumerate(texts) for own in _pieces(text)):
         characters = Characters(pieces)
         words, symbols = Tokens(characters), Tokens(characters, _symbol_character)
         owners = [np.repeat(numbers, tokens.per_text) for tokens in (words, symbols)]
         hashes = [words.hashes(), symbols.hashes()]
+        places = [np.arange(len(words.starts)), words.starts.searchsorted(symbols.starts)]
         for length in STEM_LENGTHS:
             longer, stems = words.stems(length)
             owners.append(owners[0][longer])
             hashes.append(~stems)
-        n_words = np.bincount(numbers, words.per_text, len(texts))
-        yield np.concatenate(owners), np.concatenate(hashes) & (2**_FEATURE_BITS - 1), n_words
+            places.append(longer)
+        features, n_words = np.concatenate(hashes) & (2**_FEATURE_BITS - 1), np.bincount(owners[0], None, len(texts))
+        yield np.concatenate(owners), features, np.concatenate(places), n_words
 
 
 def _dense_inputs(n_words: np.ndarray) -> np.ndarray:
@@ -187,7 +212,7 @@ def _dense_inputs(n_words: np.ndarray) -> np.ndarray:
 
 def _examples(texts: list[bytes]) -> pa.Array:
     keys, counts, n_words = np.empty(0, np.int64), np.empty(0), np.zeros(len(texts))
-    for owners, features, n_more in _features(texts):
+    for owners, features, _, n_more in _features(texts):
         more_keys, more_counts = np.unique(owners << _FEATURE_BITS | features.view(np.int64), return_counts=True)
         keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
         counts, n_words = np.bincount(places, np.append(counts, more_counts)), n_words + n_more

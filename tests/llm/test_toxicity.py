@@ -62,7 +62,7 @@ def test_each_category_is_recognised_in_unseen_and_odd_rows(spark, chain):
 
 
 def test_probabilities_are_those_of_applying_the_links_word_by_word(spark, chain):
-    texts = ["", f"{INSULT}, {INSULT}!! {prose(1, 40)}", f"{prose(2, 900)} {THREAT} ..."]
+    texts = ["", f"{INSULT}, {INSULT}!! {prose(1, 40)}", f"{prose(2, 490)} {THREAT} ..."]
     weights, expected = dict(zip(chain.features.keys.tolist(), chain.weights)), []
     for text in texts:
         tokens = re.findall(r"[^\W_]+|[^\w\s]+", text)
