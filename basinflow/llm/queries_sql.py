@@ -14,3 +14,31 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 20
 """
+
+_ASSIGNED = """
+assigned_{0} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c)) AS distance FROM components NATURAL JOIN centroids_{0}
+    GROUP BY vec_id, cluster QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+_MOVED = """
+centroids_{1} AS MATERIALIZED (
+    SELECT cluster, dimension, coalesce(floor(sum(x) / count(x))::BIGINT, any_value(c)) AS c
+    FROM centroids_{0} NATURAL LEFT JOIN (FROM assigned_{0} NATURAL JOIN components) GROUP BY ALL
+)"""
+
+CENTROID_CLUSTERS = f"""
+WITH kept AS (
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), components AS (
+    SELECT vec_id, unnest(range(64)) AS dimension, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x FROM kept
+), seeds AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster FROM kept
+), centroids_0 AS (
+    SELECT cluster, dimension, x AS c FROM seeds NATURAL JOIN components WHERE cluster < 16
+), {", ".join(f"{_ASSIGNED}, {_MOVED}".format(done, done + 1) for done in range(3))}, {_ASSIGNED.format(3)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 NATURAL JOIN (
+    SELECT cluster, sha256(string_agg(c, ',' ORDER BY dimension)) AS centroid_sha256 FROM centroids_3 GROUP BY ALL)
+"""

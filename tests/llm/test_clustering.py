@@ -3,12 +3,15 @@ import math
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 
 from basinflow.llm.clustering import cluster_vectors, encode_chunks, read_chunks
 from basinflow.llm.queries import centroid_clusters
+from basinflow.llm.queries_sql import CENTROID_CLUSTERS
 from tests.llm.support import bag, frame, read_rows, with_clashing_columns, write_corpus
+from tests.support import assert_same_table
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -48,9 +51,13 @@ def expected_report(embeddings):
     return Counter((*row, inertia[row[1]], inertia.total(), digests[row[1]]) for row in assigned)
 
 
-def test_the_query_equals_plain_k_means(spark, data_dir):
+def test_the_query_equals_plain_k_means_and_its_sql(spark, data_dir):
     expected = expected_report(read_rows(data_dir, "embeddings", "vec_id", "embedding"))
-    assert bag(centroid_clusters(spark, data_dir)) == expected
+    result = centroid_clusters(spark, data_dir)
+    assert bag(result) == expected
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW embeddings AS FROM '{data_dir}/embeddings.parquet'")
+        assert_same_table(result.toArrow(), connection.sql(CENTROID_CLUSTERS).to_arrow_table())
 
 
 def test_the_query_leaves_out_unusable_vectors_and_takes_an_empty_table(spark, tmp_path_factory):

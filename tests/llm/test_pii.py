@@ -157,6 +157,13 @@ def test_null_empty_repeated_and_very_long_texts(spark, model):
     assert [row.redacted for row in rows] == [*texts[:6], *["[EMAIL]"] * 3, "é [EMAIL]" * 20_000]
 
 
+def test_bytes_that_are_not_utf8_count_as_one_character_each(spark, model):
+    # The text is deliberately corrupted for the test.
+    docs = spark.range(1).selectExpr("string(X'FFFE') || ' a@b.co' AS text", "'mine' AS spans", "0 AS value")
+    found = find_personal_data(docs, model).select("spans.start", redact())
+    assert tuple(found.first()) == ([3], "\ufffd\ufffd [EMAIL]")
+
+
 def test_trees_learn_an_interaction_and_score_alike_in_sql(spark):
     patterns = np.array([(a, b) for a in range(6) for b in range(5)])
     positive = (patterns[:, 0] > 1) ^ (patterns[:, 1] > 2)
