@@ -6,7 +6,7 @@ samples is spread over as many tasks as it has days.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,12 +110,15 @@ def reduce_local_days(samples: DataFrame, attributes: DataFrame, rules: Sequence
     return _reduce(local, rules, (*BASIN, "local_date", "utc_offset_min"))
 
 
-def gather_days(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per basin and date of any table, with each table's values as a struct under its name.
+def gather_days(
+    tables: Mapping[str, DataFrame], while_flat: Callable[[DataFrame], DataFrame] = lambda days: days
+) -> DataFrame:
+    """One row per basin and date of any table, with `n_tables` that have it, and each table's values as a struct.
 
     This is a full outer join, but a chain of those would shuffle again at every link. Stacking the tables and
     grouping them reuses the partitioning that their own reductions left behind. The values travel as flat columns,
-    because Spark can hold those in a hash table, whereas it would have to sort structs.
+    which Spark can hold in a hash table, whereas it would have to sort structs. They are also stored and read much
+    faster so, for which a caller can filter and store the days `while_flat`.
     """
     flat, found, rebuilt = [], [], []
 
@@ -132,13 +135,13 @@ def gather_days(tables: Mapping[str, DataFrame]) -> DataFrame:
             members.append(f"{value} AS {quoted(field.name)}")
         return f"struct({', '.join(members)})"
 
-    for number, (name, rows) in enumerate(tables.items()):
-        leaves = [f"{1 << number}L AS _tables"]
+    for name, rows in tables.items():
+        leaves = []
         values = nested([field for field in rows.schema if field.name not in BASIN_DAY], "", leaves)
         flat.append(rows.selectExpr(*BASIN_DAY, *leaves))
-        rebuilt.append(f"if(getbit(_tables, {number}) = 1, {values}, NULL) AS {quoted(name)}")
-    gathered = map(F.expr, ["bit_or(_tables) AS _tables", *(f"max({name}) AS {name}" for name in found)])
-    return union_all(flat).groupBy(*BASIN_DAY).agg(*gathered).selectExpr(*BASIN_DAY, *rebuilt)
+        rebuilt.append(f"{values} AS {quoted(name)}")
+    gathered = map(F.expr, ["int(count(*)) AS n_tables", *(f"max({name}) AS {name}" for name in found)])
+    return while_flat(union_all(flat).groupBy(*BASIN_DAY).agg(*gathered)).selectExpr(*BASIN_DAY, "n_tables", *rebuilt)
 
 
 def align_days(tables: Sequence[DataFrame]) -> DataFrame:
@@ -147,8 +150,7 @@ def align_days(tables: Sequence[DataFrame]) -> DataFrame:
     if len(set(values)) < len(values):
         raise ValueError("Tables to be aligned must not share a value column")
     named = {f"table_{place}": rows for place, rows in enumerate(tables)}
-    n_tables = " + ".join(f"int({name} IS NOT NULL)" for name in named)
-    return gather_days(named).selectExpr(*BASIN_DAY, f"{n_tables} AS n_tables", *(f"{name}.*" for name in named))
+    return gather_days(named).selectExpr(*BASIN_DAY, "n_tables", *(f"{name}.*" for name in named))
 
 
 def align_sources(

@@ -73,16 +73,19 @@ def build_training_data(
         source.suffix: days_with_facts(nan_to_null(forcing[source]), *aggregates(own))
         for source, own in rules.items()
     }
-    days = gather_days({**tables, "target": _target_days(observations, settings)})
-    # Only wanted basins are stored. Where these lists are short, the planner applies them as samples are scanned.
-    days = in_countries(days, settings.countries)
-    if basins is not None:
-        basins = basins if register is None else exclude_unusable(basins, register)
-        days = days.join(sized(basins.select(*BASIN)), list(BASIN), "left_semi")
-    elif register is not None:
-        days = exclude_unusable(days, register)
-    days = materialize(days, "aligned-days")
-
+    if basins is not None and register is not None:
+        basins = exclude_unusable(basins, register)
+
+    # Where these lists are short, the planner applies them as the samples are scanned.
+    def store_wanted(days: DataFrame) -> DataFrame:
+        days = in_countries(days, settings.countries)
+        if basins is not None:
+            days = days.join(sized(basins.select(*BASIN)), list(BASIN), "left_semi")
+        elif register is not None:
+            days = exclude_unusable(days, register)
+        return materialize(days, "aligned-days")
+
+    days = gather_days({**tables, "target": _target_days(observations, settings)}, store_wanted)
     verdicts = judge_basins(_day_facts(days, settings), _observed(days, settings), basins, forcing, settings)
     rejected = verdicts.select(*BASIN, F.inline("failures"))
     stop_if_strict(rejected, settings)
@@ -130,7 +133,7 @@ def _observed(days: DataFrame, settings: Settings) -> DataFrame:
 def _day_facts(days: DataFrame, settings: Settings) -> DataFrame:
     cells = ", ".join(f"{text_literal(source.name)}, {quoted(source.suffix)}._facts" for source in settings.sources)
     stacked = days.selectExpr(*BASIN, f"stack({len(settings.sources)}, {cells}) AS (source, _facts)")
-    return stacked.where("_facts IS NOT NULL")
+    return stacked.where("_facts.n_rows IS NOT NULL")
 
 
 def _training_rows(

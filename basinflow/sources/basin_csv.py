@@ -77,8 +77,8 @@ def write_basin_csvs(
     target.create()
 
     columns = ["date", *(field.name for field in values)]
-    fields = ", ".join(map(quoted, columns))
-    lines = nan_to_null(days).selectExpr(*BASIN_DAY, rf"to_csv(struct({fields})) || '\n' AS line")
+    fields = ", ".join(f"coalesce(string({quoted(name)}), '')" for name in columns)
+    lines = nan_to_null(days).selectExpr(*BASIN_DAY, rf"concat_ws(',', {fields}) || '\n' AS line")
     if basins is not None:
         lines = union_all([lines, basins.selectExpr(*BASIN, "'' AS line")])
     ordered = lines.repartition(*BASIN).sortWithinPartitions("station_id", "country", "date").drop("date")

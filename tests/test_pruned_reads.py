@@ -121,6 +121,9 @@ def test_a_conversion_decodes_only_its_inputs_and_gives_the_same_rows_and_reject
         ("daymet.nc", "tmax"),
     ]
 
+    stamps_only = decode_basins(list_files(spark, archive), archive, narrow.without_weather_columns()).forcing[DAYMET]
+    assert rows_of(stamps_only) == [("USA", "01", "daymet.nc", 0, stamp) for stamp in DAYS]
+
     def outcome(settings, output):
         written = convert_archive(spark, archive, output, settings).where("status = 'written'")
         days = read_basin_csvs(written, output, narrow.value_columns)
