@@ -87,7 +87,7 @@ def cheapest_plan(
     """Of the plans that `calibrate` gives for some bits of a cell, the one with least work for vectors like `sample`.
 
     Finer cells hold fewer unrelated pairs, but need more deals for the same recall. Dealing a vector is taken to cost
-    as much as counting its collisions with half a block. The sample of unit vectors thus decides only the speed.
+    as much as counting its collisions with a block. The sample of unit vectors thus decides only the speed.
     """
     bits = max(_MIN_CELL_BITS, (2 * n_vectors // block_rows).bit_length())
     # Random directions make uneven cells, which one more bit for each choice makes up for.
@@ -98,7 +98,7 @@ def cheapest_plan(
 
     def work(plan: CollisionPlan) -> float:
         met = n_vectors * sum(share * _same_cell_chance(cosine, plan.cell_bits) for cosine, share in unlinked)
-        return plan.n_deals * (block_rows / 2 + met)
+        return plan.n_deals * (block_rows + met)
 
     finer = range(plan.cell_bits // 4 * 4 + 4, _MAX_CELL_BITS + 1, 4) if unlinked else ()
     return min([plan, *map(calibrate, finer)], key=work)

@@ -72,7 +72,8 @@ def test_vectors_that_lean_one_way_get_finer_cells_in_which_far_fewer_pairs_meet
         sizes = np.concatenate([np.unique(deal, return_counts=True)[1] for deal in plan.cells(leaning).T])
         return (sizes * (sizes - 1)).sum()
 
-    usual, fitted = (cheapest_plan(sample, 10**8, 8192, calibrate) for sample in (spread[:0], leaning))
+    usual, fitted = (cheapest_plan(sample, 10**8, 8192, calibrate) for sample in (spread, leaning))
+    assert usual == cheapest_plan(spread[:0], 10**8, 8192, calibrate)
     assert pairs_met(usual) > 5 * pairs_met(fitted)
 
 
