@@ -61,6 +61,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
         queries.embedding_groups,
         queries.temperature_mix,
         queries.toxicity_scores,
+        queries.personal_data,
         corpus_pipeline.run,
     ],
 )
