@@ -149,12 +149,12 @@ def _blocks(file: pa.NativeFile, steps: slice, is_wanted: Callable[[str], bool])
 
     def rows_over(*dimensions: str) -> dict:
         return {
-            name: variable.values(steps).reshape(len(stamps), variable.row_length)
+            name: variable.stored(steps)
             for name, variable in numbers.items()
             if variable.dimensions == dimensions and is_wanted(name)
         }
 
-    groups = {"by_unit": rows_over("time", "hru"), "by_time": rows_over("time")}
+    by_unit, by_time = rows_over("time", "hru"), rows_over("time")
     n_hru = max((each.row_length for each in numbers.values() if each.dimensions == ("time", "hru")), default=0)
     steps_per_block = max(CELLS_PER_BLOCK // max(n_hru, 1), 1)
     for first in range(0, max(len(stamps), 1), steps_per_block):
@@ -164,7 +164,8 @@ def _blocks(file: pa.NativeFile, steps: slice, is_wanted: Callable[[str], bool])
             "first_step": steps.start + first,
             "n_hru": n_hru,
             "stamps": stamps[own],
-            **{group: [(name, rows[own].ravel()) for name, rows in read.items()] for group, read in groups.items()},
+            "by_unit": [(name, numbers[name].meaning(rows[own])) for name, rows in by_unit.items()],
+            "by_time": [(name, numbers[name].meaning(rows[own])) for name, rows in by_time.items()],
         }
 
 

@@ -58,10 +58,18 @@ class Variable(NamedTuple):
         units = self.attributes.get("units")
         return units if isinstance(units, str) else ""
 
-    def values(self, steps: slice = slice(None)) -> np.ndarray:
-        """Read the values at some time steps as flat doubles, scaled and offset, with NaN for the fill value."""
+    def stored(self, steps: slice) -> np.ndarray:
+        """Read the numbers at some time steps as the file has them, a row for each step."""
         first, end, _ = steps.indices(self.n_rows)
-        stored = self.fetch(first, end).ravel() if first < end else np.empty(0, self.kind)
+        numbers = self.fetch(first, end) if first < end else np.empty(0, self.kind)
+        return numbers.reshape(end - first, self.row_length)
+
+    def values(self, steps: slice = slice(None)) -> np.ndarray:
+        return self.meaning(self.stored(steps))
+
+    def meaning(self, rows: np.ndarray) -> np.ndarray:
+        """Stored numbers as flat doubles, scaled and offset, with NaN for the fill value."""
+        stored = rows.ravel()
         values = stored.astype(np.float64)
         if "_FillValue" in self.attributes:
             values[stored == self.attributes["_FillValue"]] = np.nan
