@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.columns import as_column
 from basinflow.llm.tables import row_salt
 from basinflow.operators.joins import lookup_join
+from basinflow.operators.ranking import rank_within
 from basinflow.storage import materialize
 
 ADDED_COLUMNS = ("n_tokens", "exponent", "weight", "epoch", "block", "position")
@@ -34,17 +35,21 @@ class Mixture:
     The weights are flattened until their entropy reaches `target_entropy`, given as a share of the entropy of equal
     weights, or until the smallest source would be repeated more than `max_epochs` times, whichever comes first.
     `token_budget` is the size of the mix, by default that of the corpus. It is lowered to `max_epochs` times the
-    corpus if it asks for more.
+    corpus if it asks for more. `n_blocks` is the number of blocks of every source, by default the square root of its
+    rows; `restore_positions` needs it stated.
     """
 
     target_entropy: float = 0.999
     max_epochs: float = 2.0
     token_budget: int | None = None
     seed: int = 0
+    n_blocks: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.target_entropy <= 1 or self.max_epochs <= 0 or (self.token_budget or 0) < 0:
             raise ValueError("target_entropy must be from 0 to 1, max_epochs positive and token_budget not negative")
+        if self.n_blocks is not None and self.n_blocks < 1:
+            raise ValueError("n_blocks must be positive")
 
 
 def count_words(text: Column | str) -> Column:
@@ -73,12 +78,43 @@ def mix_rows(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | str
     return _draws(docs, mixture, tokens).select("row.*")
 
 
+def restore_positions(drawn: DataFrame, mixture: Mixture, *columns: Column | str) -> DataFrame:
+    """Select `columns` of the rows that `mix_rows` drew, and give each row its `position` in the mix again.
+
+    So a stored mix needs neither a further column nor a sort of its texts. The n-th copy of a document belongs to the
+    n-th epoch, and hashes tell its block and that block's turn. If the mix was made of distinct rows, every source
+    gets exactly its order back, stretched to end at 1. Rows that were repeated before it count as further epochs.
+
+    Nulls and empty texts are values like any other, a selected `position` is replaced, and no rows give no rows.
+    """
+    if mixture.n_blocks is None:
+        raise ValueError("The order can be restored only of a mixture that states its n_blocks")
+    keyed = materialize(drawn.select(F.struct(*columns).alias("row"), *_keys(mixture.seed)), "draws")
+    placed = keyed.withColumn("place", row_salt(keyed, "doc_key"))
+    timed = materialize(
+        rank_within(placed, ["source_key", "doc_key"], "place", "copy")
+        .withColumns({"epoch": F.expr("int(copy - 1)"), "block": F.pmod("doc_key", F.lit(mixture.n_blocks))})
+        .select("row", "source_key", "place", (F.col("epoch") + _block_key("epoch", mixture.seed)).alias("epochs")),
+        "timed-draws",
+    )
+    ends = timed.groupBy("source_key").agg(F.max("epochs").alias("all_epochs"))
+    selected = [F.col("row")[name].alias(name) for name in keyed.select("row.*").drop("position").columns]
+    joined = lookup_join(timed, ends, ["source_key"], spread_by="place")
+    return joined.select(*selected, F.expr("epochs / all_epochs AS position"))
+
+
+def _keys(seed: int) -> list[Column]:
+    return [
+        F.expr("coalesce('=' || string(source), '') AS source_key"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("doc_key"),
+    ]
+
+
 def _draws(docs: DataFrame, mixture: Mixture, tokens: Column | str | None) -> DataFrame:
     length = count_words("text") if tokens is None else as_column(tokens)
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.expr("coalesce('=' || string(source), '') AS source_key"),
-        F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("doc_key"),
+        *_keys(mixture.seed),
         F.greatest(length.cast("long"), F.lit(0)).alias("n_tokens"),
         row_salt(docs, "doc_id", "text").alias("salt"),
     )
@@ -132,6 +168,7 @@ def _source_budgets(lengths: DataFrame, mixture: Mixture) -> DataFrame:
     (scale,) = shares.select(F.sum(F.pow("share", exponent))).first()
     allowed = F.least(F.round(F.col("weight") * budget), F.col("tokens") * float(mixture.max_epochs)).cast("long")
     # The square root keeps both a block's documents and a source's blocks few, however large the source.
+    n_blocks = mixture.n_blocks or "ceil(sqrt(n_docs))"
     budgets = (
         shares.withColumns({"exponent": F.lit(exponent), "weight": F.pow("share", exponent) / (scale or 1.0)})
         .withColumn("budget", allowed)
@@ -139,7 +176,7 @@ def _source_budgets(lengths: DataFrame, mixture: Mixture) -> DataFrame:
             "source_key",
             "exponent",
             "weight",
-            "ceil(sqrt(n_docs)) AS n_blocks",
+            f"{n_blocks} AS n_blocks",
             "int(budget div tokens) AS full_epochs",
             "budget % tokens AS remainder",
         )

@@ -3,7 +3,8 @@
 Documents are cut only where they exceed the longest sequence (Ding et al., 2024). The pieces are hashed into shards
 of bounded size, each a fair sample of all lengths, and every shard is packed by best-fit decreasing with a choice of
 bins (Crainic, Perboli, Rei and Tadei, 2011). Only ids and lengths are shuffled to find the places, and
-`fill_sequences` then moves the tokens there.
+`fill_sequences` then moves the tokens there. Where the documents have an order, such as that of a mix, the shards are
+consecutive stretches of it instead.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basinflow.functions.columns import as_column
 from basinflow.llm.tokens import count_tokens, encode_tokens
 from basinflow.operators.ranking import rank_within
 from basinflow.storage import materialize
@@ -38,18 +40,33 @@ def training_costs(
     return {length: overhead + length + length**2 / attention_length for length in lengths}
 
 
+def packed_length(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The room that a text takes: its tokens under `vocabulary`, and one end-of-text token."""
+    return (count_tokens(text, vocabulary) + 1).alias("n_tokens")
+
+
 def pack_documents(
-    docs: DataFrame, costs: Mapping[int, float] | None = None, vocabulary: str | None = None
+    docs: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    vocabulary: str | None = None,
+    *,
+    order: Column | str | None = None,
 ) -> DataFrame:
-    """Apply `pack_sequences` to (`doc_id`, `text`), as `count_tokens` measures it under `vocabulary`.
+    """Apply `pack_sequences` to (`doc_id`, `text`), as `packed_length` measures it under `vocabulary`.
 
     Every text is followed by one end-of-text token, so a null or empty one is packed as that token alone.
     """
-    return pack_sequences(docs.select("doc_id", (count_tokens("text", vocabulary) + 1).alias("n_tokens")), costs)
+    lengths = docs.select("doc_id", packed_length("text", vocabulary), *_sort_key(order))
+    return pack_sequences(lengths, costs, order=None if order is None else "sort_key")
 
 
 def fill_sequences(
-    docs: DataFrame, costs: Mapping[int, float] | None = None, vocabulary: str | None = None, padding: int = 0
+    docs: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    vocabulary: str | None = None,
+    padding: int = 0,
+    *,
+    order: Column | str | None = None,
 ) -> DataFrame:
     """Pack (`doc_id`, `text`) as `pack_documents` does, and return the training sequences themselves.
 
@@ -61,15 +78,17 @@ def fill_sequences(
     ids are all packed. Equal lengths go in the order of the rows. Other columns are ignored, and no rows give no rows.
     """
     costs = training_costs() if costs is None else costs
-    encoded = docs.select(F.col("doc_id").cast("long"), encode_tokens("text", vocabulary).alias("tokens"))
+    tokens = encode_tokens("text", vocabulary).alias("tokens")
+    encoded = docs.select(F.col("doc_id").cast("long"), tokens, *_sort_key(order))
     numbered = encoded.selectExpr("*", "size(tokens) AS n_tokens", "monotonically_increasing_id() AS row")
     stored = materialize(numbered, "tokens")
-    places = pack_sequences(stored.selectExpr("row AS doc_id", "n_tokens"), costs).withColumnRenamed("doc_id", "row")
+    lengths = stored.withColumn("doc_id", F.col("row"))
+    places = pack_sequences(lengths, costs, order=None if order is None else "sort_key")
     longest = max(costs)
     return (
         stored.withColumn("token_start", F.expr(f"explode(sequence(0L, n_tokens - 1, {longest}))"))
         .selectExpr("row", "doc_id", "token_start", f"slice(tokens, int(token_start) + 1, {longest}) AS tokens")
-        .join(places.hint("merge"), ["row", "token_start"])
+        .join(places.withColumnRenamed("doc_id", "row").hint("merge"), ["row", "token_start"])
         .withColumn("piece", F.struct("offset", "doc_id", "token_start", "n_tokens"))
         .groupBy("sequence_id", "capacity")
         .agg(
@@ -85,7 +104,11 @@ def fill_sequences(
 
 
 def pack_sequences(
-    lengths: DataFrame, costs: Mapping[int, float] | None = None, *, shard_pieces: int = 4096
+    lengths: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    *,
+    order: Column | str | None = None,
+    shard_pieces: int = 4096,
 ) -> DataFrame:
     """Place every token of the documents (`doc_id`, `n_tokens`) in a sequence: a row per piece of a document.
 
@@ -93,6 +116,10 @@ def pack_sequences(
     `n_tokens` tokens from `token_start` of the document lie at `offset` in sequence `sequence_id`, whose length is
     `capacity`. A document longer than the longest sequence is cut into full sequences and a rest.
 
+    With an `order`, in which nulls come first and hashes break ties, every `shard_pieces` consecutive pieces are packed
+    together, and the sequences are numbered in the order of their earliest pieces. Reading them by `sequence_id` thus
+    keeps every piece within its own stretch of that order.
+
     Rows that share an id, null included, are all packed and told apart by `copy`, from 1, shortest first. A length
     that is null, 0 or less gives no piece. Equal lengths go in order of id, so the result does not depend on the
     order or partitioning of the rows. Other columns are ignored, and no rows give no rows.
@@ -101,29 +128,51 @@ def pack_sequences(
     if not costs or min(costs) < 1:
         raise ValueError("There must be a permitted length, and all must be positive")
     longest = max(costs)
-    docs = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long"))
+    docs = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long"), *_sort_key(order))
     docs = materialize(docs, "lengths").where("n_tokens > 0")
-    (n_pieces,) = docs.selectExpr(f"coalesce(sum(ceil(n_tokens / {longest})), 1)").first()
     # A row's place in the stored table orders rows that are otherwise equal.
-    place = F.struct("n_tokens", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    place = F.struct(*docs.columns[1:], F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     placed = docs.select("*", F.xxhash64("doc_id").alias("id_key"), place.alias("place"))
     pieces = (
         rank_within(placed, ["id_key"], "place", "copy")
         .withColumn("token_start", F.expr(f"explode(sequence(0, n_tokens - 1, {longest}))"))
-        .select(*_PIECE, F.expr(f"least(n_tokens - token_start, {longest}) AS n_tokens"))
-        .withColumn("shard", F.pmod(F.xxhash64(*_PIECE), math.ceil(n_pieces / shard_pieces)))
+        .withColumn("n_tokens", F.expr(f"least(n_tokens - token_start, {longest})"))
+        .drop("id_key", "place")
     )
+    if order is None:
+        (n_pieces,) = docs.selectExpr(f"coalesce(sum(ceil(n_tokens / {longest})), 1)").first()
+        pieces = pieces.withColumn("shard", F.pmod(F.xxhash64(*_PIECE), math.ceil(n_pieces / shard_pieces)))
+    else:
+        pieces = _with_turns(pieces).withColumn("shard", F.expr(f"(turn - 1) div {shard_pieces}"))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)])
         bins, offsets, capacities = map(np.array, best_fit(shard["n_tokens"].to_pylist(), costs))
         first_id = shard["shard"][0].as_py() << 32
-        places = {"sequence_id": first_id + bins, "capacity": capacities[bins], "offset": offsets}
+        numbers = bins if order is None else _by_earliest_turn(bins, shard["turn"].to_numpy())
+        places = {"sequence_id": first_id + numbers, "capacity": capacities[bins], "offset": offsets}
         return pa.table(places | {name: shard[name] for name in [*_PIECE, "n_tokens"]})
 
     return pieces.groupBy("shard").applyInArrow(pack_shard, _SCHEMA)
 
 
+def _sort_key(order: Column | str | None) -> list[Column]:
+    return [] if order is None else [as_column(order).alias("sort_key")]
+
+
+def _with_turns(pieces: DataFrame) -> DataFrame:
+    """Replace each piece's `sort_key` by its `turn` among all, from 1. Any number of them may share a key."""
+    key = F.struct("sort_key", F.xxhash64(*_PIECE).alias("lot"), *_PIECE)
+    keyed = pieces.select(*_PIECE, "n_tokens", F.lit(0).alias("everyone"), key.alias("key"))
+    return rank_within(keyed, ["everyone"], "key", "turn").drop("everyone", "key")
+
+
+def _by_earliest_turn(bins: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """Each item's bin, renumbered in the order in which the bins first get a turn."""
+    _, first_seen = np.unique(bins[np.argsort(turns)], return_index=True)
+    return np.argsort(np.argsort(first_seen))[bins]
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """Pack lengths that are sorted longest first. Return each one's bin and offset, and each bin's capacity.
 

@@ -11,7 +11,7 @@ from basinflow.llm.html_text import extract_main_text
 from basinflow.llm.language import fit_language_model, identify_languages
 from basinflow.llm.licenses import scan_licenses
 from basinflow.llm.mixing import ADDED_COLUMNS, mix_sources
-from basinflow.llm.packing import pack_documents
+from basinflow.llm.packing import fill_sequences, pack_documents
 from basinflow.llm.pii import find_personal_data, fit_span_model, span_list
 from basinflow.llm.pii_candidates import RULES
 from basinflow.llm.pii_examples import example_sentences
@@ -61,6 +61,11 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir, "documents"))
 
 
+def mixed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded token ids that a trainer reads: the documents mixed by source, and packed in the mix's order."""
+    return fill_sequences(mix_sources(read_corpus_table(spark, data_dir, "documents")), order="position")
+
+
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without the furniture around it."""
     articles = extract_main_text(read_corpus_table(spark, data_dir, "pages"))

@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinflow.llm.language import fit_language_model, keep_languages
-from basinflow.llm.mixing import mix_rows
-from basinflow.llm.packing import pack_documents
+from basinflow.llm.mixing import Mixture, mix_rows, restore_positions
+from basinflow.llm.packing import pack_sequences, packed_length
 from basinflow.llm.queries import fit_corpus_chain
 from basinflow.llm.simhash import drop_near_duplicates
 from basinflow.llm.tables import read_corpus_table
 from basinflow.llm.toxicity import drop_toxic
 from basinflow.storage import intermediates, materialize, release
 
+# With a stated number of blocks, the packing stage can tell the mix's order from the drawn documents alone.
+MIXTURE = Mixture(n_blocks=4096)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain fitted to the corpus's labels takes for toxic.
@@ -47,15 +50,15 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A null source is one of its own. A null or empty text weighs nothing, and is drawn with the rest of its block.
     """
-    return mix_rows(docs)
+    return mix_rows(docs, MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in training sequences.
+    """Place every row's tokens in training sequences, whose ids follow the order of the mix.
 
     A document that is there twice is packed twice, and a null or empty text as its end-of-text token alone.
     """
-    return pack_documents(docs)
+    return pack_sequences(restore_positions(docs, MIXTURE, "doc_id", packed_length("text")), order="position")
 
 
 STAGES = [

@@ -57,6 +57,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
         queries.warc_round_trip,
         queries.language_id,
         queries.best_fit_packing,
+        queries.mixed_sequences,
         queries.html_main_text,
         queries.embedding_groups,
         queries.temperature_mix,
