@@ -17,7 +17,7 @@ from basinflow.functions.columns import plain_name
 from basinflow.operators.catalog import BASIN_FOLDER
 from basinflow.operators.comparison import THRESHOLD
 from basinflow.operators.selection import UnknownBasinError, UnknownVariableError, basin_series, discharge_series
-from basinflow.plans.conversion import BARRED, Inputs, convert_archive, refresh_outputs, save_for_review
+from basinflow.plans.conversion import BARRED, Inputs, convert_archive, list_converted, refresh_outputs, save_for_review
 from basinflow.plans.discovery import list_archive, narrow_listing
 from basinflow.plans.ingest import DISCHARGE_SOURCE, ingest_archive, ingest_shapefile, list_shapefiles
 from basinflow.plans.outputs import compare_runs, import_outputs, read_run
@@ -94,7 +94,7 @@ def _refresh(options: argparse.Namespace) -> None:
         inputs = inputs if basins is None else replace(inputs, listing=narrow_listing(inputs.listing, basins))
     else:
         _require_folder(spark, options.input)
-        listing = list_archive(spark, options.input, basins, options.settings.countries)
+        listing = list_converted(spark, options.input, options.output, options.settings, basins)
         inputs = Inputs.of_archive(spark, options.input, listing=listing)
     if options.register:
         inputs = replace(inputs, register=read_register(spark, options.register))

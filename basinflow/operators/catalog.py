@@ -40,6 +40,12 @@ def basin_folders(basins: DataFrame) -> DataFrame:
     return fitting.select(F.concat(F.lit(f"{BASIN_FOLDER}/"), basin_name()).alias("file_path"))
 
 
+def folder_basins(folders: DataFrame) -> DataFrame:
+    """The basin of each `file_path` that is a basin's folder. Other folders give no row."""
+    basin = F.regexp_extract("file_path", rf"\A{BASIN_FOLDER}/({_COUNTRY}_{_STATION})\z", 1)
+    return folders.where(basin != "").select(country_of(basin).alias("country"), station_of(basin).alias("station_id"))
+
+
 def basin_files(listing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The files below a basin's folder, with what their paths say.
 

@@ -1,7 +1,8 @@
 """The resumable conversion of a whole archive into one training CSV per basin.
 
 A basin is done when its file exists, and files appear only when they are whole. So a run can be stopped at any
-point and started again, and a run that finds nothing to do changes no file.
+point and started again, and a run that finds nothing to do changes no file. A basin that is done or barred costs
+one look-up: its folder is not even listed.
 
 Of the intermediate tables of a run, only the report that it returns is left in the scratch space.
 """
@@ -16,15 +17,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.operators.catalog import basin_files, count_newer_inputs, finished_outputs, listed_basins
+from basinflow.operators.catalog import (
+    OUTPUT_PREFIX,
+    basin_files,
+    basin_folders,
+    count_newer_inputs,
+    finished_outputs,
+    listed_basins,
+)
 from basinflow.operators.joins import lookup_join, union_all
-from basinflow.operators.selection import mark_unusable
-from basinflow.plans.discovery import list_archive
+from basinflow.operators.selection import in_countries, mark_unusable
+from basinflow.plans.discovery import find_basins
 from basinflow.plans.ingest import BasinData, decode_basins
 from basinflow.plans.training import build_training_data, stop_if_strict
 from basinflow.settings import BASIN, DEFAULTS, Settings
 from basinflow.sources.basin_csv import basin_csv_path
-from basinflow.sources.files import finish_replacements, list_files, look_up_files
+from basinflow.sources.files import finish_replacements, list_files, list_folders, look_up_files
 from basinflow.sources.tables import read_forcing, read_table, read_tables
 from basinflow.sources.text_files import write_csv
 from basinflow.storage import Folder, empty_table, intermediates, materialize
@@ -67,11 +75,6 @@ class Inputs:
 
         return cls(listing, load, register)
 
-    def mark_unusable(self, basins: DataFrame) -> DataFrame:
-        if self.register is None:
-            return basins.withColumn("unusable", F.lit(False))
-        return mark_unusable(basins, self.register)
-
 
 def convert_archive(
     spark: SparkSession,
@@ -87,7 +90,7 @@ def convert_archive(
     """Convert a folder tree of NetCDF files, and report each basin's `status` and `n_rows` written.
 
     The status is `written`, `rejected` (see `read_rejections`), `kept` (done before), `skipped` (barred by the
-    register), or `obsolete` (done before, but barred now). Only the files of basins still to do are opened. The
+    register), or `obsolete` (done before, but barred now). Only the folders of basins still to do are listed. The
     report also has each basin's `file_path` and, if that file exists, its `size_bytes`, for `read_basin_csvs`.
 
     Args:
@@ -99,9 +102,13 @@ def convert_archive(
             The table that it gets can be read only during the call.
     """
     with intermediates() as scope:
-        listing = list_archive(spark, archive_dir, basins, settings.countries) if listing is None else listing
+        if listing is None:
+            found = in_countries(find_basins(spark, archive_dir, basins, settings.countries), settings.countries)
+            plan, listing = _list_pending(_plan(found, register, output_dir, settings), archive_dir, settings)
+        else:
+            plan = _plan(listed_basins(listing, settings), register, output_dir, settings)
         inputs = Inputs.of_archive(spark, archive_dir, register, listing)
-        return scope.keep(materialize(_resume(inputs, output_dir, settings, remove_outputs), "report"))
+        return scope.keep(materialize(_resume(plan, inputs, output_dir, settings, remove_outputs), "report"))
 
 
 def convert_tables(
@@ -114,8 +121,27 @@ def convert_tables(
 ) -> DataFrame:
     """As `convert_archive`, for an archive that has already been decoded into the tables in `data_dir`."""
     with intermediates() as scope:
-        report = _resume(Inputs.of_tables(spark, data_dir), output_dir, settings, remove_outputs)
-        return scope.keep(materialize(report, "report"))
+        inputs = Inputs.of_tables(spark, data_dir)
+        plan = _plan(listed_basins(inputs.listing, settings), inputs.register, output_dir, settings)
+        return scope.keep(materialize(_resume(plan, inputs, output_dir, settings, remove_outputs), "report"))
+
+
+def list_converted(
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    basins: DataFrame | None = None,
+) -> DataFrame:
+    """The part of an archive's listing that `refresh_outputs` needs: the folders of the basins that have an output.
+
+    Unless some `basins` are named, it also has the archive's own `output` folder, which may know basins that are gone.
+    """
+    outputs = _look_up_outputs(find_basins(spark, archive_dir, basins, settings.countries), output_dir, settings)
+    folders = basin_folders(outputs.where("size_bytes IS NOT NULL"))
+    if basins is None:
+        folders = folders.union(spark.range(1, numPartitions=1).select(F.lit(OUTPUT_PREFIX.rstrip("/"))))
+    return list_folders(folders, archive_dir)
 
 
 def refresh_outputs(inputs: Inputs, output_dir: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, str | None]:
@@ -136,7 +162,7 @@ def _refresh(inputs: Inputs, output_dir: str, settings: Settings) -> DataFrame:
     known = union_all([listed_basins(inputs.listing, settings), finished_outputs(inputs.listing, settings)])
     outputs = _look_up_outputs(known.select(*BASIN).distinct(), output_dir, settings)
     outputs = materialize(outputs, "outputs").where("size_bytes IS NOT NULL")
-    plan = materialize(inputs.mark_unusable(count_newer_inputs(outputs, inputs.listing, settings)), "plan")
+    plan = materialize(_mark_barred(count_newer_inputs(outputs, inputs.listing, settings), inputs.register), "plan")
     outdated = plan.where("n_newer > 0 AND NOT unusable").select(*BASIN)
     written, rejected = _convert(inputs, outdated, output_dir, settings, f"{SUPERSEDED_FOLDER}/{_run_name()}")
 
@@ -170,10 +196,28 @@ def read_rejections(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else empty_table(spark, schema)
 
 
-def _resume(inputs: Inputs, output_dir: str, settings: Settings, remove_outputs: Remover | None) -> DataFrame:
-    basins = inputs.mark_unusable(_look_up_outputs(listed_basins(inputs.listing, settings), output_dir, settings))
+def _mark_barred(basins: DataFrame, register: DataFrame | None) -> DataFrame:
+    return basins.withColumn("unusable", F.lit(False)) if register is None else mark_unusable(basins, register)
+
+
+def _plan(basins: DataFrame, register: DataFrame | None, output_dir: str, settings: Settings) -> DataFrame:
+    """Each basin's output file, and its `status` as far as that file and the register settle it, or else `pending`."""
+    basins = _mark_barred(_look_up_outputs(basins, output_dir, settings), register)
     status = "if(size_bytes IS NULL, if(unusable, 'skipped', 'pending'), if(unusable, 'obsolete', 'kept')) AS status"
-    plan = materialize(basins.selectExpr(*BASIN, status, "file_path", "size_bytes"), "plan")
+    return materialize(basins.selectExpr(*BASIN, status, "file_path", "size_bytes"), "plan")
+
+
+def _list_pending(plan: DataFrame, archive_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The plan without the pending basins whose folder has no file, and the listing of the other pending ones."""
+    pending = plan.where("status = 'pending'")
+    listing = list_folders(basin_folders(pending), archive_dir)
+    delivered = pending.join(listed_basins(listing, settings).hint("merge"), list(BASIN), "left_semi")
+    return materialize(union_all([plan.where("status <> 'pending'"), delivered]), "plan"), listing
+
+
+def _resume(
+    plan: DataFrame, inputs: Inputs, output_dir: str, settings: Settings, remove_outputs: Remover | None
+) -> DataFrame:
     written, _ = _convert(inputs, plan.where("status = 'pending'").select(*BASIN), output_dir, settings)
     if remove_outputs:
         obsolete = plan.where("status = 'obsolete'").select(*BASIN, "file_path")

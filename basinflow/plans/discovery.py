@@ -2,6 +2,9 @@
 
 A file system gives the names in one folder as a single stream, so listing `basin_data` is one task's work however many
 basins it holds. A table of basins tells the folders' names beforehand, and any number of tasks can look into them.
+
+A basin has thousands of files, so a job that will pass over most basins starts with `find_basins`, which looks into no
+folder, and lists only those of the basins that are then left.
 """
 
 from __future__ import annotations
@@ -11,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinflow.operators.catalog import basin_files, basin_folders
+from basinflow.operators.catalog import BASIN_FOLDER, basin_files, basin_folders, folder_basins
 from basinflow.operators.joins import lookup_join
 from basinflow.settings import DEFAULTS
-from basinflow.sources.files import list_files, list_folders
+from basinflow.sources.files import existing_folders, list_files, list_folders, list_subfolders
 
 
 def list_archive(
@@ -30,21 +33,44 @@ def list_archive(
     """
     if basins is None:
         return list_files(spark, archive_dir)
-    basins = _with_country(basins)
-    if countries is None and not basins.where("country IS NULL").isEmpty():
+    if (folders := _possible_folders(basins, countries)) is None:
         return narrow_listing(list_files(spark, archive_dir), basins)
-    possible = F.when(F.col("country").isNull(), F.lit(list(countries or ()))).otherwise(F.array("country"))
-    return list_folders(basin_folders(basins.withColumn("country", F.explode(possible))), archive_dir)
+    return list_folders(folders, archive_dir)
+
+
+def find_basins(
+    spark: SparkSession,
+    archive_dir: str,
+    basins: DataFrame | None = None,
+    countries: Sequence[str] | None = DEFAULTS.countries,
+) -> DataFrame:
+    """The basins whose folders `list_archive` would list, each once, found without looking into any of them."""
+    if basins is not None and (folders := _possible_folders(basins, countries)) is not None:
+        return folder_basins(existing_folders(folders, archive_dir))
+    everyone = folder_basins(list_subfolders(spark, archive_dir, BASIN_FOLDER))
+    return everyone if basins is None else _of_basins(everyone, basins, "country").select(*everyone.columns)
 
 
 def narrow_listing(listing: DataFrame, basins: DataFrame) -> DataFrame:
     """The part of an existing listing that lies in the folders of some basins. An id without a country fits any."""
+    return _of_basins(basin_files(listing), basins, "file_path").select(*listing.columns)
+
+
+def _possible_folders(basins: DataFrame, countries: Sequence[str] | None) -> DataFrame | None:
+    """The folders that the basins may have, or None if some id could lie in any country."""
     basins = _with_country(basins)
-    stations = basins.groupBy("station_id").agg(
+    if countries is None and not basins.where("country IS NULL").isEmpty():
+        return None
+    possible = F.when(F.col("country").isNull(), F.lit(list(countries or ()))).otherwise(F.array("country"))
+    return basin_folders(basins.withColumn("country", F.explode(possible)))
+
+
+def _of_basins(rows: DataFrame, basins: DataFrame, spread_by: str) -> DataFrame:
+    stations = _with_country(basins).groupBy("station_id").agg(
         F.expr("bool_or(country IS NULL) AS anywhere"), F.expr("collect_set(country) AS countries")
     )
-    files = lookup_join(basin_files(listing), stations, ["station_id"], spread_by="file_path")
-    return files.where("anywhere OR array_contains(countries, country)").select(*listing.columns)
+    named = lookup_join(rows, stations, ["station_id"], spread_by=spread_by)
+    return named.where("anywhere OR array_contains(countries, country)")
 
 
 def _with_country(basins: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ only the files that are left.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -178,12 +179,47 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
     return materialize(entries.where("NOT is_folder").drop("is_folder"), "listing")
 
 
+def list_subfolders(spark: SparkSession, root: str, parent: str) -> DataFrame:
+    """The `file_path` of each folder directly in the folder `parent` of `root`. None of them is looked into.
+
+    One task reads the names. From a mounted file system it passes them on as they come, and never holds them all.
+    """
+    top = spark.range(1, numPartitions=1).select(F.lit(parent).alias("parent"))
+    return map_files(top, root, _subfolders, "file_path string")
+
+
+def existing_folders(folders: DataFrame, root: str) -> DataFrame:
+    """Each distinct `file_path` that names a folder of `root`. Tasks share the paths, and list nothing."""
+
+    def if_folder(folder: fs.FileSystem, file_path: str) -> list[dict]:
+        return [{"file_path": file_path}] if _is_folder(folder.get_file_info(file_path)) else []
+
+    tasks = folders.sparkSession.sparkContext.defaultParallelism
+    spread = folders.select("file_path").repartition(tasks, "file_path").distinct()
+    return map_files(spread, root, if_folder, "file_path string")
+
+
+def _subfolders(folder: fs.SubTreeFileSystem, parent: str) -> Iterator[dict]:
+    if not _is_folder(folder.get_file_info(parent)):
+        return
+    if folder.base_fs.type_name == "local":
+        with os.scandir(posixpath.join(folder.base_path, parent)) as children:
+            yield from ({"file_path": f"{parent}/{child.name}"} for child in children if child.is_dir())
+    else:
+        children = folder.get_file_info(fs.FileSelector(parent))
+        yield from ({"file_path": child.path} for child in children if _is_folder(child))
+
+
+def _is_folder(info: fs.FileInfo) -> bool:
+    return info.type == fs.FileType.Directory
+
+
 def _entry(info: fs.FileInfo) -> dict:
     return {
         "file_path": info.path,
         "size_bytes": info.size,
         "modified_at": info.mtime and info.mtime.astimezone(timezone.utc).replace(tzinfo=None),
-        "is_folder": info.type == fs.FileType.Directory,
+        "is_folder": _is_folder(info),
     }
 
 
