@@ -101,8 +101,15 @@ def build_manifest(
 
 
 def fold_proof(leaf: Column | str, proof: Column | str = "proof") -> Column:
-    """The root that follows from a leaf: each step is hashed with the digest so far in its `PLACE`."""
-    return F.aggregate(proof, as_column(leaf), lambda node, step: F.sha2(F.replace(step, F.lit(PLACE), node), 256))
+    """The root that follows from a leaf: each step is hashed with the digest so far in its `PLACE`.
+
+    It is null if a step has no such place between whole digests, as that step would lead any leaf to the same root.
+    """
+
+    def climb(node: Column, step: Column) -> Column:
+        return F.when(F.instr(step, PLACE) % _DIGEST_LENGTH == 1, F.sha2(F.replace(step, F.lit(PLACE), node), 256))
+
+    return F.aggregate(proof, as_column(leaf), climb)
 
 
 def proof_digest(proof: Column | str = "proof") -> Column:
@@ -123,6 +130,30 @@ def verify_documents(
     return marked.select(F.col("id").alias(key), F.col("verified").isNotNull().alias("verified"))
 
 
+def audit_copy(
+    docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = COLUMNS["documents"], key: str = "doc_id"
+) -> DataFrame:
+    """How a copy of a data set differs from its manifest: the `key`, `leaf`, `n_listed` and `n_found` of each mismatch.
+
+    Only entries that are proven against the trusted `root` count as listed. A lost row is found less often than it is
+    listed, and an added or repeated one more often; an altered one shows as both. An intact or empty data set gives no
+    rows. A row that is gone from the manifest as well can be told only by building the root anew.
+
+    Nulls and empty texts are values like any other, long texts are hashed whole, and other columns are ignored. Equal
+    rows are counted before they are shuffled.
+    """
+    listed = manifest.where(fold_proof("leaf") == root).select(quoted(key), "leaf", F.lit(True))
+    found = docs.select(quoted(key), leaf_digest(*fields), F.lit(False))
+    return (
+        listed.union(found)
+        .toDF("id", "leaf", "listed")
+        .groupBy("id", "leaf")
+        .agg(F.expr("count_if(listed) AS n_listed"), F.expr("count_if(NOT listed) AS n_found"))
+        .where("n_listed <> n_found")
+        .withColumnRenamed("id", key)
+    )
+
+
 def _leaf_runs(leaves: DataFrame, fanout: int) -> tuple[DataFrame, int, int]:
     """The nodes right above the leaves, each with its rows; the number of trees; and the most such nodes in one."""
     widths = materialize(leaves.groupBy("tree").agg(F.count("*").alias("width")), "widths")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basinflow.llm import merkle
-from basinflow.llm.merkle import build_manifest, fold_proof, leaf_digest, proof_digest, verify_documents
+from basinflow.llm.merkle import audit_copy, build_manifest, fold_proof, leaf_digest, proof_digest, verify_documents
 from tests.llm.support import SCHEMAS, bag, frame, prose, with_clashing_columns
 
 DOCUMENTS = SCHEMAS["documents"]
@@ -104,5 +104,31 @@ def test_verification_finds_altered_and_added_rows_and_forged_proofs(spark):
     assert verdicts == Counter([(0, True), (0, True), (1, False), (2, False), (3, True), (99, False)])
 
 
+def test_a_proof_that_leaves_out_its_leaf_proves_nothing(spark):
+    manifest = build_manifest(frame(spark, documents({"en": 12}), DOCUMENTS))
+    genuine = manifest.first()
+    # The forgery is made up for the test: with a genuine leaf in its own place, the step hashes alike for any leaf.
+    planted = (99, "planted", "en", "web", 7)
+    proof = [genuine.proof[0].replace("*", genuine.leaf), *genuine.proof[1:]]
+    forged = frame(spark, [(leaf_of(*planted), proof)], "leaf string, proof array<string>")
+    assert bag(verify_documents(frame(spark, [planted], DOCUMENTS), forged, genuine.root)) == Counter([(99, False)])
+
+
+def test_an_audit_finds_lost_repeated_and_altered_rows(spark, as_if_large):
+    odd = [(None, None, None, None, None)] * 3 + [(20, "", "en", "web", 0), (21, prose(1, 12_000), "de", "web", 9)]
+    rows = [(number, prose(number, 4), "en", "web", 9) for number in range(6)] + odd
+    manifest = build_manifest(frame(spark, rows, DOCUMENTS))
+    root = manifest.first().root
+    assert audit_copy(with_clashing_columns(frame(spark, rows, DOCUMENTS)), manifest, root).collect() == []
+
+    copy = [rows[0], rows[0], (1, "altered", "en", "web", 9), *rows[3:6], *odd[1:]]
+    forged = manifest.withColumn("proof", F.expr("if(doc_id = 3, array('*'), proof)"))
+    findings = audit_copy(frame(spark, copy, DOCUMENTS), forged, root).drop("leaf")
+    assert bag(findings) == Counter([(0, 1, 2), (1, 1, 0), (1, 0, 1), (2, 1, 0), (3, 0, 1), (None, 3, 2)])
+
+
 def test_no_rows_give_no_rows(spark):
-    assert build_manifest(frame(spark, [], DOCUMENTS)).collect() == []
+    docs = frame(spark, [], DOCUMENTS)
+    manifest = build_manifest(docs)
+    assert manifest.collect() == []
+    assert audit_copy(docs, manifest, "").collect() == []
