@@ -11,23 +11,26 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import as_column
 from basinflow.llm.tokens import count_tokens, encode_tokens
 from basinflow.operators.ranking import rank_within
-from basinflow.storage import materialize
+from basinflow.storage import materialize, open_folder
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
 _SCHEMA = "sequence_id long, capacity long, offset long, doc_id long, copy long, token_start long, n_tokens long"
 _PIECE = ["doc_id", "copy", "token_start"]
+_HOME = ["file_path", "row_index"]
+_ROWS_PER_BATCH = 128
 
 
 def training_costs(
@@ -72,7 +75,7 @@ def fill_sequences(
 
     A row has its `sequence_id`, its `input_ids` filled up to a permitted length with `padding`, and the `pieces`
     in it (`offset`, `doc_id`, `token_start`, `n_tokens`), from which a trainer builds its attention mask. Texts are
-    encoded once, and no group is larger than a sequence.
+    encoded once, their tokens are shuffled once, and no group is larger than a sequence.
 
     A null or empty text is its end-of-text token alone, and a long one is cut into pieces. Repeated rows and null
     ids are all packed. Equal lengths go in the order of the rows. Other columns are ignored, and no rows give no rows.
@@ -84,11 +87,8 @@ def fill_sequences(
     stored = materialize(numbered, "tokens")
     lengths = stored.withColumn("doc_id", F.col("row"))
     places = pack_sequences(lengths, costs, order=None if order is None else "sort_key")
-    longest = max(costs)
     return (
-        stored.withColumn("token_start", F.expr(f"explode(sequence(0L, n_tokens - 1, {longest}))"))
-        .selectExpr("row", "doc_id", "token_start", f"slice(tokens, int(token_start) + 1, {longest}) AS tokens")
-        .join(places.withColumnRenamed("doc_id", "row").hint("merge"), ["row", "token_start"])
+        _with_tokens(places.withColumnRenamed("doc_id", "row"), stored)
         .withColumn("piece", F.struct("offset", "doc_id", "token_start", "n_tokens"))
         .groupBy("sequence_id", "capacity")
         .agg(
@@ -156,6 +156,43 @@ def pack_sequences(
     return pieces.groupBy("shard").applyInArrow(pack_shard, _SCHEMA)
 
 
+def _with_tokens(places: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each piece its `tokens`. The places go to the stored files, since a join would shuffle all the tokens."""
+    homes = stored.select("row", "doc_id", *(F.col("_metadata")[name].alias(name) for name in _HOME))
+    # The upper 31 bits of a row's number tell which task stored it.
+    writer = F.shiftright("row", 33).cast("int")
+    return (
+        places.join(homes.hint("merge"), "row")
+        .repartitionById(len(stored.inputFiles()) or 1, writer)
+        .sortWithinPartitions(*_HOME)
+        .select("sequence_id", "capacity", "offset", *_PIECE, "n_tokens", *_HOME)
+        .mapInArrow(_fetch_tokens, f"{_SCHEMA}, tokens array<int>")
+    )
+
+
+def _fetch_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut out the tokens of pieces that come in the order of their files and rows, passing once through each file."""
+    open_path = None
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_PER_BATCH):
+            pieces, parts = batch.slice(first, _ROWS_PER_BATCH), []
+            for path, row, start, size in zip(*pieces.select([*_HOME, "token_start", "n_tokens"]).to_pydict().values()):
+                if path != open_path:
+                    open_path, texts, reached = path, enumerate(_stored_tokens(path)), -1
+                while reached < row:
+                    reached, tokens = next(texts)
+                parts.append(tokens[start : start + size])
+            yield pieces.drop_columns(_HOME).append_column("tokens", pa.array(parts, pa.list_(pa.int32())))
+
+
+def _stored_tokens(uri: str) -> Iterator[np.ndarray]:
+    folder, _, name = uri.rpartition("/")
+    with open_folder(folder).open_input_file(name) as content:
+        file = pq.ParquetFile(content, buffer_size=2**20)
+        for batch in file.iter_batches(_ROWS_PER_BATCH, columns=["tokens"], use_threads=False):
+            yield from (np.asarray(text.values) for text in batch["tokens"])
+
+
 def _sort_key(order: Column | str | None) -> list[Column]:
     return [] if order is None else [as_column(order).alias("sort_key")]
 
