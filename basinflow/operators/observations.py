@@ -15,6 +15,7 @@ from basinflow.functions.columns import columns_like, nan_to_null, quoted
 from basinflow.functions.dates import floor_to_day, is_midnight
 from basinflow.functions.stats import share
 from basinflow.operators.joins import join_days
+from basinflow.operators.partitions import deal_by_key
 from basinflow.operators.selection import in_countries, restrict_to_stations
 from basinflow.settings import BASIN, BASIN_DAY
 
@@ -94,23 +95,24 @@ def gap_runs(observations: DataFrame) -> DataFrame:
     """Each longest stretch of a record's days that have no midnight entry, or one without a value.
 
     Absent days are never generated. Every valued day opens a group that takes in the valueless entries after
-    it, and the group's gap lasts until the day before the next entry.
+    it, and the group's gap lasts until the day before the next entry. Entries are shuffled once, by basin, so more
+    basins make more tasks rather than larger ones; the calendar bounds what a task holds of each.
     """
     by_date = Window.partitionBy(*BASIN).orderBy("date")
-    entries = midnight_entries(observations).withColumns(
+    entries = midnight_entries(deal_by_key(observations, BASIN)).withColumns(
         {
             "n_valued_so_far": F.count("q_obs").over(by_date),
             "covers_until": F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), "date"),
         }
     )
     return (
-        entries.groupBy(*BASIN, "n_valued_so_far")
+        entries.where("q_obs IS NULL OR covers_until > date")
+        .groupBy(*BASIN, "n_valued_so_far")
         .agg(
             F.expr("min(if(q_obs IS NULL, date, date_add(date, 1))) AS gap_start"),
             F.expr("max(covers_until) AS gap_end"),
             F.expr("int(count_if(q_obs IS NULL)) AS n_null"),
         )
-        .where("gap_start <= gap_end")
         .withColumn("n_days", F.datediff("gap_end", "gap_start") + 1)
         .selectExpr(*BASIN, "gap_start", "gap_end", "n_days", "n_null", "n_days - n_null AS n_absent")
     )

@@ -1,6 +1,7 @@
 """The plans that the jobs rely on at scale, and the paths that only large inputs take."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from basinflow.operators.daily import align_days
 from basinflow.operators.joins import BROADCAST_LIMIT_OPTION, fits_broadcast, lookup_join, many_to_many_join
+from basinflow.operators.observations import gap_runs
+from basinflow.operators.partitions import ROWS_PER_TASK_OPTION
 from basinflow.operators.ranking import rank_within
 from basinflow.operators.selection import UnknownBasinError
 from basinflow.queries import coverage, daily, maps, quality, selection
@@ -83,6 +86,22 @@ def test_ranking_splits_a_hot_group(skewed, as_if_large):
     assert largest_partition(ranked.where("position > 0")) < 10_000
 
 
+@pytest.mark.parametrize("n_basins", [20, 120])
+def test_more_basins_make_more_tasks_for_gap_runs_rather_than_larger_ones(spark, n_basins):
+    entries = spark.range(100 * n_basins).selectExpr(
+        "if(id % 200 < 100, 'USA', 'CAN') AS country",
+        "string(id div 100) AS station_id",
+        "id AS seq",
+        "CAST(date_add('2000-01-01', int(id % 100)) AS timestamp_ntz) AS ts",
+        "if(id % 100 IN (3, 4), NULL, 1D) AS q_obs",
+    )
+    with configured(spark, {ROWS_PER_TASK_OPTION: 500}):
+        gaps = gap_runs(entries)
+    assert plan_of(gaps).count("Exchange") == 1
+    assert gaps.rdd.getNumPartitions() == n_basins // 5
+    assert rows_of(gaps, "gap_start", "n_days", "n_null") == [(date(2000, 1, 4), 2, 2)] * n_basins
+
+
 def test_aligning_sources_adds_no_shuffle_to_their_reductions(spark, data_dir):
     plan = plan_of(daily.align_sources(spark, data_dir))
     assert plan.count("Exchange") == plan.count("FileScan") == 4
