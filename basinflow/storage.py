@@ -92,6 +92,30 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_split(rows: DataFrame, path: str, column: str, n_values: int) -> None:
+    """Write a new Parquet table with a folder for each of the few values of a column, in one pass.
+
+    Each task keeps a file open per value. By default it would instead hold all of its rows, to sort them by folder.
+    """
+    # Spark goes back to sorting as soon as the limit is reached.
+    with session_option(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", n_values + 1):
+        rows.write.partitionBy(column).parquet(path)
+
+
+@contextmanager
+def session_option(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Set an option for the jobs that start inside the block."""
+    usual = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, usual)
+
+
 def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Order rows for writing, so that each file and row group holds one range of the keys and a filter skips the rest.
 

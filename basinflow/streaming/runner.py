@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from basinflow.storage import Folder, intermediates
+from basinflow.storage import Folder, intermediates, write_split
 
 DELIVERIES = 3
 
@@ -77,7 +77,7 @@ class Replay:
         if not complete.names():
             attempt = f"waiting-{uuid.uuid4().hex}"
             numbered = rows.withColumn("delivery", F.pmod(F.xxhash64(*together), deliveries))
-            numbered.write.partitionBy("delivery").parquet(f"{folder}/{attempt}")
+            write_split(numbered, f"{folder}/{attempt}", "delivery", deliveries)
             Folder(spark, f"{folder}/inbox").create()
             complete.touch(attempt)
         (self._attempt,) = complete.names()

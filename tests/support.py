@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import time
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -106,6 +107,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def written_on_arrival(rows, folder, n_files):
+    """The rows as one task, which fails unless so many files are begun below a folder before its input ends."""
+
+    def relay(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(Path(folder).rglob("*.parquet"))) < n_files:
+            assert time.monotonic() < deadline, "the task holds its rows instead of writing them"
+            time.sleep(0.1)
+
+    return rows.coalesce(1).mapInArrow(relay, rows.schema)
+
+
 def sql_of(query):
     """The SQL that states a query's result, if there is any."""
     module = f"{query.__module__}_sql"

@@ -37,6 +37,7 @@ from tests.support import (
     table,
     write_data_set,
     write_files,
+    written_on_arrival,
 )
 
 HOUR = timedelta(hours=1)
@@ -222,3 +223,11 @@ def test_empty_files_that_a_stream_passes_over_are_quarantined_once(spark, tmp_p
         store.add_empty(batch, listing)
     assert rows_of(store.read(), "file_path", "status") == [(empty, "unreadable"), (unfinished, "skipped")]
     assert rows_of(store.quarantine.read(), "file_path") == [(empty,)]
+
+
+def test_a_replay_writes_its_deliveries_without_holding_their_rows(spark, tmp_path):
+    options = spark.conf.getAll
+    runner.Replay(written_on_arrival(spark.range(50_000), tmp_path, runner.DELIVERIES), str(tmp_path), ["id"])
+    (waiting,) = tmp_path.glob("waiting-*")
+    assert rows_of(spark.read.parquet(str(waiting)), "id") == rows_of(spark.range(50_000))
+    assert spark.conf.getAll == options
