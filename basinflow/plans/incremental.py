@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basinflow.functions.columns import quoted
 from basinflow.functions.dates import from_micros, to_micros
 from basinflow.operators.daily import dated_samples, zero_empty_sums
+from basinflow.operators.partitions import deal_by_key
 from basinflow.operators.selection import finished_samples
 from basinflow.settings import BASIN, BASIN_DAY, Rule
 from basinflow.sources.batch_tables import KeyedTable
@@ -130,7 +131,8 @@ class SampleStore:
         self.table = KeyedTable(spark, path, schema, _SAMPLE, along="ts")
 
     def add(self, batch: str, samples: DataFrame) -> None:
-        self.table.merge(batch, self._winners(finished_samples(samples)), self._winners)
+        if not self.table.has_batch(batch):
+            self.table.merge(batch, self._winners(deal_by_key(finished_samples(samples), _SAMPLE)), self._winners)
 
     def read(self) -> DataFrame:
         return self.table.read()

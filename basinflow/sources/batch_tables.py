@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basinflow.functions.columns import quoted
-from basinflow.operators.joins import lookup_join, sized
+from basinflow.operators.joins import fits_broadcast, lookup_join
+from basinflow.operators.partitions import deal_by_key
 from basinflow.settings import BASIN
-from basinflow.storage import Folder, intermediates, materialize
+from basinflow.storage import Folder, intermediates, materialize, session_option
 
 DELETED = "_deleted"
 # Session options that say how a new keyed table is partitioned, with their defaults. A table keeps its layout.
 LAYOUT_OPTIONS = {"spark.basinflow.store.yearsPerPartition": "10", "spark.basinflow.store.buckets": "4"}
 
 _REWRITTEN = "-rewritten"
+# The shuffled bytes that a writing task is to sort. Unpacked, they take over ten times as much memory.
+_WRITE_TASK_SIZE = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
 
 
 class _Commit(NamedTuple):
@@ -145,7 +148,7 @@ class KeyedTable(_BatchTable):
         if self.along and touched:
             spans = (F.col(self.along).between(self._time(span.first), self._time(span.last)) for span in touched)
             versions = versions.where(reduce(or_, spans))
-        return self._newest(versions.join(sized(rows.select(*self.keys)), self.keys, "left_semi"))
+        return self._newest(self._join(versions, rows.select(*self.keys), "inner"))
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Replace or add rows by key. A row whose optional column `DELETED` is true removes its key."""
@@ -162,7 +165,8 @@ class KeyedTable(_BatchTable):
             name = F.concat(name, F.when(is_worn, _REWRITTEN).otherwise(""))
         # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
         dealt = content.withColumn("part", name).hint("rebalance", "part")
-        self._commit(batch, dealt.sortWithinPartitions("part", self.along or self.keys[-1]), "part")
+        with session_option(dealt.sparkSession, *_WRITE_TASK_SIZE):
+            self._commit(batch, dealt.sortWithinPartitions("part", self.along or self.keys[-1]), "part")
 
     @intermediates()
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -171,7 +175,7 @@ class KeyedTable(_BatchTable):
             return
         if self._commits():
             rows = materialize(rows, "batch")
-            rows = combine(self.counterparts(rows).unionByName(rows))
+            rows = combine(deal_by_key(self.counterparts(rows).unionByName(rows), self.keys, rows.count()))
         self.upsert(batch, rows)
 
     def superseded_folders(self) -> list[str]:
@@ -204,7 +208,7 @@ class KeyedTable(_BatchTable):
         if not (later := [folder for folders in histories for folder in folders[1:]]):
             return bulk
         changes = self._scan(later)
-        return self._newest(changes).unionByName(self._unchanged(bulk, changes))
+        return self._newest(deal_by_key(changes, self.keys)).unionByName(self._unchanged(bulk, changes))
 
     def _versions(self, partitions: Iterable[tuple[int, int]]) -> DataFrame:
         live = self._partitions()
@@ -220,4 +224,16 @@ class KeyedTable(_BatchTable):
         return newest.where(f"NOT {DELETED}").selectExpr(*self._columns)
 
     def _unchanged(self, current: DataFrame, changes: DataFrame) -> DataFrame:
-        return current.join(sized(changes.select(*self.keys)), self.keys, "left_anti")
+        changed = changes.select(*self.keys, F.lit(True).alias("_changed"))
+        return self._join(current, changed, "left").where("_changed IS NULL").drop("_changed")
+
+    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """An inner or left join that broadcasts few keys, and deals both sides into tasks of bounded size otherwise.
+
+        A semi or anti join would not do, because the planner moves it ahead of the dealing.
+        """
+        if fits_broadcast(keys):
+            return stored.join(F.broadcast(keys), self.keys, how)
+        n_rows = max(stored.count(), keys.count())
+        stored, keys = (deal_by_key(side, self.keys, n_rows) for side in (stored, keys))
+        return stored.join(keys.hint("merge"), self.keys, how)
