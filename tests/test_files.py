@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,12 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
+from basinflow.plans.reports import screen_samples
 from basinflow.queries import coverage, hydrology, ingest, maps, quality
 from basinflow.sources.files import list_files, unpack_files
 from basinflow.sources.text_files import copy_csv, read_flagged_lists
 from basinflow.storage import materialize, scratch_root, write_table
-from tests.support import assert_same_table, rows_of, table, write_data_set, write_files
+from tests.support import assert_same_table, rows_of, table, write_data_set, write_files, written_on_arrival
 
 HEADER = b"Country,Station_id,Station_name,Station_lat,Station_lon"
 
@@ -123,6 +126,13 @@ def test_the_worst_basins_are_written_as_a_flagged_list(spark, data_dir, tmp_pat
     assert rows_of(read_flagged_lists(spark, str(tmp_path))) == sorted((path.stem, *row[1:]) for row in worst)
 
 
+def test_samples_are_screened_without_being_held(spark, tmp_path):
+    sample = table(spark, "era5_forcing", [{"ts": datetime(2000, 1, 1)}])
+    samples = sample.withColumn("t", F.expr("explode(flatten(array_repeat(array(290D, 0D), 25000)))"))
+    violations = screen_samples(written_on_arrival(samples, tmp_path, 2), f"{tmp_path}/screened")
+    assert violations.count() == spark.read.parquet(f"{tmp_path}/screened/verdict=clean").count() == 25_000
+
+
 def test_every_checked_sample_is_either_clean_or_in_quarantine(spark, data_dir, tmp_path):
     violations = quality.forcing_range_check(spark, data_dir, str(tmp_path))
     clean, quarantine = (spark.read.parquet(f"{tmp_path}/era5_forcing/verdict={v}") for v in ("clean", "quarantine"))
