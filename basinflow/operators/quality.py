@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinflow.functions.columns import float_columns, nan_to_null, quoted, text_literal
 from basinflow.functions.dates import decade_of, floor_to_day, is_midnight
 from basinflow.operators.joins import lookup_join, many_to_many_join, union_all, union_tagged
 from basinflow.operators.observations import first_values
+from basinflow.operators.partitions import deal_by_key
 from basinflow.operators.selection import finished_samples, stack_sources
 from basinflow.operators.validation import has_enough_sources
 from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS, EM_EARTH, ERA5, RDRS, SERIES, Settings, Source
@@ -104,14 +105,11 @@ def overlapping_files(forcing: Mapping[Source, DataFrame]) -> DataFrame:
     many tasks as it has files. A set is known by a 128-bit digest of its names, and its members are read off its
     first stamp, so that no row or group ever holds them all.
     """
-    samples = stack_sources(forcing, "file_name", "hru", "ts").withColumn("date", floor_to_day())
-    day = (*SERIES, "date")
-    contested = samples.select(*day, "file_name").distinct().groupBy(*day).count().where("count > 1")
-    held = lookup_join(samples, materialize(contested.select(*day), "contested"), day, "left_semi", spread_by="ts")
     stamp, file_set = (*SERIES, "hru", "ts"), (*SERIES, "digest_0", "digest_1")
-    held = materialize(held.select(*stamp, "file_name").distinct(), "contested-stamps")
+    held = materialize(_contested_stamps(stack_sources(forcing, "file_name", "hru", "ts")), "contested-stamps")
     file_sets = (
-        held.groupBy(*stamp)
+        deal_by_key(held, stamp)
+        .groupBy(*stamp)
         .agg(F.expr("count(*) n_files"), *(F.expr(f"bit_xor(xxhash64({n}, file_name)) digest_{n}") for n in (0, 1)))
         .where("n_files > 1")
         .groupBy(*file_set)
@@ -133,6 +131,29 @@ def overlapping_files(forcing: Mapping[Source, DataFrame]) -> DataFrame:
     )
 
 
+def _contested_stamps(samples: DataFrame) -> DataFrame:
+    """Each file's distinct units and stamps on the days that it shares with another file of its series.
+
+    A file's days are noted as bits, 64 days to a row, since a row per day would not reduce a daily source at all.
+    """
+    day_number = F.unix_date(floor_to_day())
+    samples = samples.withColumns({"period": F.shiftright(day_number, 6), "day": day_number.bitwiseAND(63)})
+    period, entry = (*SERIES, "period"), (*SERIES, "hru", "ts", "file_name")
+    earlier_files = Window.partitionBy(*period).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    contested = (
+        samples.groupBy(*period, "file_name")
+        .agg(F.expr("bit_or(shiftleft(1L, day)) AS days"), F.expr("count(*) AS n_rows"))
+        .withColumn("taken", F.bit_or("days").over(earlier_files))
+        .groupBy(*period)
+        .agg(F.expr("bit_or(days & taken) AS shared_days"), F.expr("sum(n_rows) AS n_rows"))
+        .where("shared_days != 0")
+    )
+    contested = materialize(contested, "contested")
+    (n_rows,) = contested.selectExpr("coalesce(sum(n_rows), 0)").first()
+    held = lookup_join(samples, contested.drop("n_rows"), period, spread_by="ts").where("getbit(shared_days, day) = 1")
+    return deal_by_key(held.select(*entry), entry, n_rows).distinct()
+
+
 def out_of_range(limits: Mapping[str, tuple[float, float]] = ERA5_LIMITS) -> Column:
     """Whether any variable of a sample lies outside its limits. Missing values pass."""
     tests = (f"nanvl({quoted(name)}, NULL) NOT BETWEEN {low}D AND {high}D" for name, (low, high) in limits.items())
