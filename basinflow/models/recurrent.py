@@ -7,6 +7,7 @@ on their own, and training is a single pass of least squares rather than thousan
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -18,9 +19,12 @@ from basinflow.functions.columns import finite, quoted
 from basinflow.models.features import MODEL_DEFAULTS, ModelOptions, feature_array, is_held_out, plausible
 from basinflow.models.runoff import BASIN_TRAITS, fit_and_predict_runoff, predict_runoff
 from basinflow.operators.hydrology import MM_PER_DISCHARGE, runoff_mm
+from basinflow.operators.partitions import deal_by_key
 from basinflow.operators.selection import basin_attributes
 from basinflow.operators.weather import ZERO_CELSIUS_K
+from basinflow.session import METHOD_LIMIT
 from basinflow.settings import BASIN, BASIN_DAY, DEFAULTS
+from basinflow.storage import session_option
 
 # The training table that the network reads. ERA5's precipitation is a rate, whose mean suits any sampling step.
 TABLE_SETTINGS = replace(DEFAULTS, summed=("prcp",))
@@ -61,8 +65,9 @@ class Reservoir:
         Many basins lack a source, so a column weighs `column_gain` times as much as the inputs that all can give.
         """
         columns = [name for name in days.columns if name not in BASIN_DAY and not name.startswith("q_obs")]
-        deciles = (F.percentile_approx(finite(name), [0.1, 0.9]) for name in columns)
-        low, high = np.array([found or (0, 0) for found in days.where(~is_held_out()).select(*deciles).first()]).T
+        values = days.where(~is_held_out()).select(*(finite(name).alias(name) for name in columns))
+        deciles = (F.percentile_approx(quoted(name), [0.1, 0.9]) for name in columns)
+        low, high = np.array([found or (0, 0) for found in values.select(*deciles).first()]).T
         random = np.random.default_rng(seed)
         shared = random.uniform(-1, 1, (len(_SHARED_INPUTS), n_units))
         recurrent = random.normal(size=(n_units, n_units))
@@ -103,6 +108,39 @@ class Reservoir:
         by_day = pa.FixedSizeListArray.from_arrays(states.ravel(), len(leak)).cast(pa.list_(pa.float32()))
         return pa.ListArray.from_arrays(np.searchsorted(basin, np.arange(len(dates) + 1)), by_day)
 
+    def run(self, batches: Iterable[pa.RecordBatch], days_at_once: int = 100_000) -> Iterator[pa.RecordBatch]:
+        """Replace the inputs in `features` by the units' values, in a stream of days ordered by basin and date."""
+        for days in _whole_basins(batches, days_at_once):
+            bounds = np.append(_basin_starts(days), len(days))
+            states = self.states(*(pa.ListArray.from_arrays(bounds, days[name]) for name in ("date", "features")))
+            columns = [states.flatten() if name == "features" else days[name] for name in days.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, days.schema.names)
+
+
+def _basin_starts(days: pa.RecordBatch) -> np.ndarray:
+    """The position of each basin's first row."""
+    codes = [np.asarray(days[key].dictionary_encode(null_encoding="encode").indices) for key in BASIN]
+    return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+
+
+def _whole_basins(batches: Iterable[pa.RecordBatch], n_days: int) -> Iterator[pa.RecordBatch]:
+    """Cut a stream of days anew, into batches of about `n_days` that split no basin."""
+
+    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        (whole,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
+        return whole
+
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_days:
+            days = joined(waiting)
+            if last := int(_basin_starts(days)[-1]):
+                yield days[:last]
+            waiting = [days[last:]]
+    if waiting:
+        yield joined(waiting)
+
 
 def fit_and_predict_discharge(
     days: DataFrame,
@@ -116,9 +154,11 @@ def fit_and_predict_discharge(
     `days` is a training table under `TABLE_SETTINGS`. The network predicts runoff (`predicted_mm`), which a basin's
     area turns into discharge (`predicted_q`). Days without an observation are predicted too.
     """
-    (reservoir or Reservoir.draw(days)).save(days.sparkSession, f"{model_dir}/reservoir")
-    states = _with_states(days, attributes, model_dir, options)
-    return _as_discharge(fit_and_predict_runoff(states, f"{model_dir}/readout", options))
+    with session_option(days.sparkSession, *METHOD_LIMIT):
+        reservoir = reservoir or Reservoir.draw(days)
+        reservoir.save(days.sparkSession, f"{model_dir}/reservoir")
+        states = _with_states(days, attributes, model_dir, options)
+        return _as_discharge(fit_and_predict_runoff(states, f"{model_dir}/readout", options))
 
 
 def predict_discharge(
@@ -129,14 +169,9 @@ def predict_discharge(
 
 
 def _with_states(days: DataFrame, attributes: DataFrame, model_dir: str, options: ModelOptions) -> DataFrame:
-    """Each day with the units' values as `features`. The calendar bounds the array of a basin's days."""
+    """Each day with the units' values as `features`. A task streams its basins' days through the layer."""
     reservoir = Reservoir.load(days.sparkSession, f"{model_dir}/reservoir")
-
-    @F.arrow_udf("array<array<float>>")
-    def states(dates: pa.Array, inputs: pa.Array) -> pa.Array:
-        return reservoir.states(dates, inputs)
-
-    return (
+    inputs = (
         days.join(basin_attributes(attributes), list(BASIN), "left")
         .selectExpr(
             "*",
@@ -144,10 +179,11 @@ def _with_states(days: DataFrame, attributes: DataFrame, model_dir: str, options
             f"coalesce({', '.join(plausible(value, *options.warmth_c) for value in _WARMTH)}) AS warmth",
         )
         .select(*BASIN_DAY, "q_obs", "area_km2", feature_array(reservoir.inputs))
-        .groupBy(*BASIN, "area_km2")
-        .agg(F.expr("sort_array(collect_list(struct(date, q_obs, features))) AS days"))
-        .select(*BASIN, "area_km2", "days.date", "days.q_obs", states("days.date", "days.features").alias("features"))
-        .select(*BASIN, "area_km2", F.inline(F.arrays_zip("date", "q_obs", "features")))
+    )
+    return (
+        deal_by_key(inputs, BASIN, days.count())
+        .sortWithinPartitions("station_id", "country", "date", "q_obs", "features")
+        .mapInArrow(lambda batches: reservoir.run(batches), inputs.schema.toNullable())
         .select("*", is_held_out(), F.when(F.col("q_obs") >= 0, runoff_mm()).alias("runoff_mm"))
     )
 

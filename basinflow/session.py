@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a larger method, and a stage over some fifty columns would be one.
+METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -14,8 +17,6 @@ _OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and loops repeat a few hundred generated classes, which should not be compiled each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The JVM never compiles a larger method, and a stage over some fifty columns would be one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,5 +24,5 @@ _OPTIONS = {
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("basinflow").config(map={**_OPTIONS, **(options or {})})
+    builder = SparkSession.builder.appName("basinflow").config(*METHOD_LIMIT).config(map={**_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -16,7 +16,7 @@ from basinflow.plans.training import training_data_from_tables
 from basinflow.queries import common_sql, conversion_sql, models
 from basinflow.settings import DEFAULTS
 from basinflow.sources.tables import SCHEMAS, read_table
-from tests.support import assert_same_table, at, rows_of, run_sql, table, write_data_set
+from tests.support import assert_same_table, at, plan_of, rows_of, run_sql, table, write_data_set
 
 DAY = ["country", "station_id", "date"]
 WITH = f"""
@@ -137,6 +137,32 @@ def test_basins_advance_together_as_each_would_alone():
     np.testing.assert_allclose(states.flatten().to_pylist(), expected, atol=1e-6)
 
 
+@pytest.mark.parametrize("batch_size", [1, 7, 10])
+def test_a_stream_of_days_is_run_a_few_whole_basins_at_a_time(batch_size):
+    draw = np.random.default_rng(0)
+    weights, recurrent = draw.normal(size=(2, 3)).tolist(), draw.normal(size=(3, 3)).tolist()
+    reservoir = Reservoir([], [], [], weights, recurrent, [1, 0.5, 0.1], max_gap_days=5)
+    basins = [(country, station) for station in (None, "01", "02") for country in ("CAN", "USA")]
+    dates, inputs = [list(range(10))] * len(basins), draw.normal(size=(len(basins), 10, 2)).tolist()
+    days = pa.Table.from_pylist(
+        [
+            dict(zip([*DAY, "features"], [*basin, date, features]))
+            for basin, own in zip(basins, inputs)
+            for date, features in enumerate(own)
+        ]
+    )
+    batches = list(reservoir.run(days.to_batches(batch_size), days_at_once=15))
+    result = pa.Table.from_batches(batches)
+    assert max(map(len, batches)) <= 20 and result.select(DAY).equals(days.select(DAY))
+    expected = reservoir.states(pa.array(dates), pa.array(inputs)).flatten()
+    np.testing.assert_allclose(result["features"].to_pylist(), expected.to_pylist(), atol=1e-6)
+
+
+def test_the_network_predicts_without_an_array_per_basin(spark, data_root, saved_network):
+    plan = plan_of(predict_with(spark, f"{data_root}/sf0.001", saved_network[0]))
+    assert "collect_list" not in plan
+
+
 def test_the_saved_network_predicts_as_when_it_was_fitted(spark, data_root, saved_network):
     model_dir, fitted = saved_network
     assert_same_table(predict_with(spark, f"{data_root}/sf0.001", model_dir).toArrow(), fitted)
